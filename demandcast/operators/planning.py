@@ -1,0 +1,128 @@
+"""A planning run: several differently keyed datasets, forecast together and reported as one.
+
+The datasets are stacked under packed keys and fitted in a single pass. Each is a ``section`` of
+the reports, and is judged complete or incomplete against its own series only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demandcast.config import Closure, ForecastConfig, ReportingLag
+from demandcast.functions.keys import series_key, unpack_key
+from demandcast.operators import reports
+from demandcast.operators.forecast import Forecast, forecast_demand
+from demandcast.operators.history import consolidate, drop_immature, exclude_closures, usable_counts
+from demandcast.operators.model import fit_series, lagged_anchors
+from demandcast.operators.seasonal import covered_moys
+from demandcast.operators.years import annualise, monthly_rows
+from demandcast.session import materialise
+
+_SERIES = ("section", "pool", "series")
+_POOL = ("section", "pool")
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """Monthly counts of one kind of demand, with what is special about them."""
+
+    counts: DataFrame
+    keys: Sequence[str]
+    pool_keys: Sequence[str] | None = None
+    closures: Sequence[Closure] = ()
+    lags: Sequence[ReportingLag] = ()
+
+    def clean_counts(self, config: ForecastConfig) -> DataFrame:
+        """The counts without open, abnormal, closed and under-reported months."""
+        usable = usable_counts(self.counts, self.keys, config)
+        return drop_immature(exclude_closures(usable, self.closures), self.lags)
+
+    def forecast(self, config: ForecastConfig) -> Forecast:
+        """This dataset's forecast and uplifts on their own."""
+        open_months = exclude_closures(self.counts, self.closures)
+        return forecast_demand(
+            open_months, self.keys, config, pool_keys=self.pool_keys, lags=self.lags
+        )
+
+
+def _key_columns(datasets: Sequence[Dataset]) -> list[str]:
+    return [f"key_{n + 1}" for n in range(max(len(dataset.keys) for dataset in datasets))]
+
+
+def _stack(datasets: Sequence[Dataset], config: ForecastConfig) -> DataFrame:
+    """A series without a pool is a pool of its own, which gives it its own growth."""
+    packed = [
+        dataset.clean_counts(config).select(
+            series_key(dataset.pool_keys or dataset.keys).alias("pool"),
+            series_key(dataset.keys).alias("series"),
+            lagged_anchors(config.anchor_month, dataset.lags).alias("starts_from"),
+            "month_start",
+            "actual",
+        )
+        for dataset in datasets
+    ]
+    return reports.combine_sections(*packed)
+
+
+def clean_histories(datasets: Sequence[Dataset], config: ForecastConfig) -> DataFrame:
+    """The histories of all datasets, by ``section``, ``key_1``, ``key_2``, ... and month."""
+    history = consolidate(_stack(datasets, config), ["section", "series"])
+    keys = unpack_key("series", _key_columns(datasets))
+    return history.select("section", *keys, "month_start", "actual")
+
+
+@dataclass(frozen=True)
+class PlanningRun:
+    """The report tables of a run, keyed by ``report_keys``."""
+
+    datasets: Sequence[Dataset]
+    years: DataFrame
+    forecast: Forecast
+
+    @property
+    def report_keys(self) -> list[str]:
+        return ["section", *_key_columns(self.datasets)]
+
+    def materialised(self) -> PlanningRun:
+        """Fit now, for a caller that is going to take several reports."""
+        return replace(self, forecast=self.forecast.materialised())
+
+    def monthly(self) -> DataFrame:
+        """The forecast per series and month."""
+        return self._unpacked(self.forecast.monthly(), "series", "method", "forecast")
+
+    def wide(self) -> DataFrame:
+        """The forecast with one row per series and one column per month."""
+        return reports.wide_forecast(self.monthly(), self.report_keys, self.forecast.horizon)
+
+    def uplifts(self) -> DataFrame:
+        """Growth and yearly uplift of every series or pool, under the datasets' own key names."""
+        keys = [dataset.pool_keys or dataset.keys for dataset in self.datasets]
+        return reports.combine_uplifts(self.forecast.uplifts(), "pool", keys)
+
+    def matrix(self) -> DataFrame:
+        """Actuals and forecasts by year and month. Pooled datasets are summed to their pools."""
+        actuals = self._unpacked(monthly_rows(self.years, _POOL), "pool", "actual")
+        forecasts = self._unpacked(self.forecast.monthly(), "pool", "forecast")
+        return reports.year_month_matrix(actuals, forecasts, self.report_keys)
+
+    def _unpacked(self, monthly: DataFrame, packed: str, *measures: str) -> DataFrame:
+        keys = unpack_key(packed, _key_columns(self.datasets))
+        return monthly.select("section", *keys, "month_start", *measures)
+
+
+def planning_run(datasets: Sequence[Dataset], config: ForecastConfig) -> PlanningRun:
+    """Reduce all datasets to year rows, which reads their events once, and fit every series."""
+    years = materialise(annualise(_stack(datasets, config), [*_SERIES, "starts_from"]), "history")
+    model = fit_series(
+        years,
+        _SERIES,
+        F.col("starts_from"),
+        pool_keys=_POOL,
+        covered=covered_moys(years, "section"),
+    )
+    return PlanningRun(datasets, years, Forecast(model, _SERIES, config.horizon, _POOL))
