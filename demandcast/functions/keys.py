@@ -33,6 +33,6 @@ def folder_name(keys: Sequence[str]) -> Column:
     return F.concat_ws("-", hint, digest)
 
 
-def hash_bucket(keys: Sequence[Column | str], n_buckets: int) -> Column:
+def hash_bucket(keys: Sequence[Column | str], n_buckets: Column | int) -> Column:
     """A bucket from 0 to ``n_buckets - 1`` that depends on the keys alone."""
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))

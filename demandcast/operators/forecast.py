@@ -49,9 +49,10 @@ class Forecast:
         """``method`` and ``forecast`` per series and horizon month whose month of year it has."""
         return self.workings().select(*self.keys, "month_start", "method", "forecast")
 
-    def totals(self) -> DataFrame:
-        """Each series' ``method`` and its ``total`` over the horizon."""
-        return self.workings().groupBy(*self.keys, "method").agg(F.try_sum("forecast").alias("total"))
+    def totals(self, *carry: str) -> DataFrame:
+        """Each series' ``total`` over the horizon, beside the model's ``carry`` columns."""
+        per_series = self.workings().groupBy(*self.keys, *carry)
+        return per_series.agg(F.try_sum("forecast").alias("total"))
 
     def timeline(self) -> DataFrame:
         """Each series' path before growth, from its anchor to the end of the horizon."""

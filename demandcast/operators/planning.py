@@ -91,6 +91,10 @@ class PlanningRun:
         """Fit now, for a caller that is going to take several reports."""
         return replace(self, forecast=self.forecast.materialised())
 
+    def history(self) -> DataFrame:
+        """The actuals per series and month."""
+        return self._unpacked(monthly_rows(self.years, _SERIES), "series", "actual")
+
     def monthly(self) -> DataFrame:
         """The forecast per series and month."""
         return self._unpacked(self.forecast.monthly(), "series", "method", "forecast")

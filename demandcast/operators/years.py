@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.cells import cell_count, cell_total, filled_moys, sum_into_cells
+from demandcast.config import MonthSpan
+from demandcast.functions.cells import cell_count, cell_total, cellwise, filled_moys, sum_into_cells
 from demandcast.functions.periods import date_parts
 from demandcast.functions.values import computed_once
 
@@ -33,6 +34,12 @@ def annualise(counts: DataFrame, keys: Sequence[str], measure: str = "actual") -
     return _with_levels(years)
 
 
+def sum_years(years: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the year rows that agree in ``keys``, month by month."""
+    summed = years.groupBy(*keys, "cal_year").agg(cellwise("sum({cell})").alias("cells"))
+    return _with_levels(summed)
+
+
 def keep_months(years: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
     """Blank the cells whose month fails ``keep``, and drop the years that end up empty.
 
@@ -59,6 +66,20 @@ def series_history(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return monthly_rows(annualise(counts, keys).repartition(*keys), keys)
 
 
+def total_within(span: MonthSpan) -> Column:
+    """Aggregate over year rows: the sum of the months of ``span``, 0 if none has a value."""
+    terms = [
+        f"coalesce(if(cal_year = {month.year}, cells[{month.month - 1}], NULL), 0)"
+        for month in span.months
+    ]
+    return F.expr(f"sum({' + '.join(terms)})")
+
+
+def years_in_order() -> Column:
+    """Aggregate over one series' year rows: an array of ``cal_year`` and ``cells``, oldest first."""
+    return F.expr("sort_array(collect_list(struct(cal_year, cells)))")
+
+
 def first_month() -> Column:
     """Aggregate over year rows: the earliest month with a value."""
     return F.min(F.make_date("cal_year", F.array_min(filled_moys()), F.lit(1)))

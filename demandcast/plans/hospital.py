@@ -37,20 +37,18 @@ class Hospital:
         self.warehouse = Warehouse(spark, data_dir)
         self.settings = settings
 
-    def feeds(self, names: Sequence[str]) -> dict[str, DataFrame]:
-        return {name: self.warehouse.table(name) for name in names}
-
     def attendance_events(self, *carry: str) -> DataFrame:
         """The counted attendances of all sites, with the feeds' ``carry`` columns."""
-        feeds, rules = self.feeds(MAIN_SITE_FEEDS + SATELLITE_FEEDS), self.settings.attendance_rules
+        feeds = self.warehouse.tables(MAIN_SITE_FEEDS + SATELLITE_FEEDS)
+        rules = self.settings.attendance_rules
         return extracts.attendance_events(feeds, self.warehouse.calendar, rules, carry)
 
     def attendance_extract(self, names: Sequence[str]) -> DataFrame:
-        rules = self.settings.attendance_rules
-        return extracts.extract_attendances(self.feeds(names), self.warehouse.calendar, rules)
+        feeds, rules = self.warehouse.tables(names), self.settings.attendance_rules
+        return extracts.extract_attendances(feeds, self.warehouse.calendar, rules)
 
     def ambulance_extract(self) -> DataFrame:
-        feeds, rules = self.feeds(MAIN_SITE_FEEDS), self.settings.attendance_rules
+        feeds, rules = self.warehouse.tables(MAIN_SITE_FEEDS), self.settings.attendance_rules
         return extracts.extract_flagged_arrivals(feeds, self.warehouse.calendar, rules)
 
     def admission_events(self, episodes: DataFrame | None = None) -> DataFrame:

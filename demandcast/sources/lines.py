@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return judged.withColumn("_row", accepted).select(*lines.columns, "status", "_row.*")
 
 
-def land_lines(lines: DataFrame, tables: Transaction) -> None:
+def land_lines(tables: Transaction, lines: DataFrame) -> None:
     """Append each line to either the typed table or the reject table, within one commit."""
     parsed = parse_lines(lines)
     good = F.col("status") == OK

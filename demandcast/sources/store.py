@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -164,6 +164,9 @@ class Transaction(Snapshot):
         }
 
 
+Step = Callable[[Transaction, DataFrame], None]
+
+
 class TableStore:
     """Named tables under one folder."""
 
@@ -181,9 +184,6 @@ class TableStore:
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
         return self.snapshot().read(table, partitions)
 
-    def has_applied(self, batch: Batch) -> bool:
-        return self.snapshot().has_applied(batch)
-
     @contextmanager
     def transaction(self, batch: Batch | None = None) -> Iterator[Transaction]:
         """Commit all writes of the block when it ends normally, and none if it does not."""
@@ -192,6 +192,17 @@ class TableStore:
         yield transaction
         self._files.create_text(target, transaction.to_commit(batch))
 
+    def apply_once(self, batch: Batch, step: Step, rows: DataFrame) -> bool:
+        """Commit what ``step`` does with a batch's rows, unless that batch is already in.
+
+        Returns whether the step ran.
+        """
+        if self.snapshot().has_applied(batch):
+            return False
+        with self.transaction(batch) as tables:
+            step(tables, rows)
+        return True
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data, which may go once no job is reading or writing it."""
         used = self.snapshot().used_folders()

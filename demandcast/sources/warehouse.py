@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ class Warehouse:
             self._tables[name] = require_columns(stored, SCHEMAS[name], name)
         return self._tables[name]
 
+    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in names}
+
     def lookup(self, name: str) -> DataFrame:
         """A table to join events to: broadcast if its files are small, else joined by shuffle."""
         table = self.table(name)
