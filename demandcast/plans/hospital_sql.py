@@ -41,7 +41,7 @@ ATTENDANCE_EVENTS = f"""
 """
 
 ADMISSION_EVENTS = f"""
-    SELECT episodes.*, {STAY_CLASS} AS stay_class, month_start
+    SELECT episodes.*, national_code, {STAY_CLASS} AS stay_class, month_start
     FROM episodes
     JOIN ({ACUTE_SPECIALTIES}) USING (local_code)
     LEFT JOIN calendar_days ON cal_date = admit_ts::DATE

@@ -44,6 +44,47 @@ def methods_sql(history: str, keys: str, anchor: str = ANCHOR) -> str:
     """
 
 
+def profile_sql(history: str, keys: str) -> str:
+    return f"""
+        SELECT *,
+               coalesce(lag(moy) OVER in_order, max(moy) OVER series) AS previous_moy,
+               seasonal_mean / coalesce(
+                   lag(seasonal_mean) OVER in_order, arg_max(seasonal_mean, moy) OVER series
+               ) AS ratio
+        FROM (
+            SELECT {keys}, moy, count(*) AS n_months, avg(actual) AS seasonal_mean
+            FROM ({history}) GROUP BY ALL
+        )
+        WINDOW series AS (PARTITION BY {keys}), in_order AS (PARTITION BY {keys} ORDER BY moy)
+    """
+
+
+def timeline_sql(history: str, keys: str, anchor: str = ANCHOR) -> str:
+    """The path before growth, chained month by month as a running product."""
+    return f"""
+        SELECT {keys}, month_start,
+               CASE WHEN month_start = anchor_month THEN 'Current Position'
+                    WHEN month_start < DATE '2025-04-01' THEN 'Interim Period'
+                    ELSE 'Forecast Period' END AS phase,
+               if(month_start = anchor_month, months.anchor_actual, NULL) AS anchor_actual,
+               seasonal_mean, ratio,
+               CASE WHEN method = 'chain'
+                    THEN product(if(month_start = anchor_month, months.anchor_actual, ratio))
+                         OVER (PARTITION BY {keys} ORDER BY month_start)
+                    ELSE seasonal_mean END AS base
+        FROM (
+            SELECT *, month(month_start) AS moy
+            FROM (
+                SELECT *, unnest(range(anchor_month, DATE '2031-04-01', INTERVAL 1 MONTH))::DATE
+                          AS month_start
+                FROM ({methods_sql(history, keys, anchor)})
+            )
+            WHERE month_start > anchor_month OR anchor_actual IS NOT NULL
+        ) months
+        JOIN ({profile_sql(history, keys)}) USING ({keys}, moy)
+    """
+
+
 def workings_sql(
     history: str,
     keys: str,

@@ -8,16 +8,20 @@ from demandcast.plans.model_sql import (
     forecast_sql,
     matrix_sql,
     methods_sql,
+    profile_sql,
+    timeline_sql,
     uplifts_sql,
     workings_sql,
 )
 
-VALID_RETURNS = """
+VALID_MONTH = (
+    "regexp_full_match(month_text, '[0-9]{4}-(0[1-9]|1[0-2])-01') AND month_text >= '0001'"
+)
+VALID_RETURNS = f"""
     SELECT *, TRY_CAST(month_text AS DATE) AS month_start
     FROM monthly_returns
     WHERE provider_id IS NOT NULL AND specialty IS NOT NULL AND stay_class IS NOT NULL
-      AND regexp_full_match(month_text, '[0-9]{4}-(0[1-9]|1[0-2])-01') AND month_text >= '0001'
-      AND admissions > 0
+      AND {VALID_MONTH} AND admissions > 0
 """
 
 
@@ -46,18 +50,7 @@ HISTORY_WITHOUT_OUTAGES = f"""
     SELECT {SERIES}, month_start, actual FROM ({HISTORY}) months WHERE NOT {COVERED_BY_OUTAGE}
 """
 
-SEASONAL_PROFILE = f"""
-    SELECT *,
-           coalesce(lag(moy) OVER in_order, max(moy) OVER series) AS previous_moy,
-           seasonal_mean / coalesce(
-               lag(seasonal_mean) OVER in_order, arg_max(seasonal_mean, moy) OVER series
-           ) AS ratio
-    FROM (
-        SELECT {SERIES}, moy, count(*) AS n_months, avg(actual) AS seasonal_mean
-        FROM ({HISTORY}) GROUP BY ALL
-    )
-    WINDOW series AS (PARTITION BY {SERIES}), in_order AS (PARTITION BY {SERIES} ORDER BY moy)
-"""
+SEASONAL_PROFILE = profile_sql(HISTORY, SERIES)
 
 ANNUAL_LEVELS = f"""
     SELECT *, lag(cal_year) OVER in_order AS previous_year,
@@ -107,32 +100,16 @@ SERIES_DIAGNOSTICS = f"""
     LEFT JOIN lacking USING ({SERIES})
 """
 
-CHAINED_TIMELINE = f"""
-    SELECT {SERIES}, month_start,
-           CASE WHEN step = 0 THEN 'Current Position' WHEN step < 7 THEN 'Interim Period'
-                ELSE 'Forecast Period' END AS phase,
-           if(step = 0, methods.anchor_actual, NULL) AS anchor_actual, seasonal_mean, ratio,
-           CASE WHEN method = 'chain'
-                THEN product(if(step = 0, methods.anchor_actual, ratio))
-                     OVER (PARTITION BY {SERIES} ORDER BY step)
-                ELSE seasonal_mean END AS base
-    FROM ({SEASONAL_PROFILE})
-    JOIN ({methods_sql(HISTORY, SERIES)}) methods USING ({SERIES})
-    JOIN (
-        SELECT step, (DATE '2024-09-01' + to_months(step::INT))::DATE AS month_start
-        FROM range(79) steps(step)
-    ) ON moy = month(month_start)
-    WHERE step > 0 OR methods.anchor_actual IS NOT NULL
-"""
+CHAINED_TIMELINE = timeline_sql(HISTORY, SERIES)
 
-_WITH_LATEST = (
+HISTORY_WITH_LATEST_MONTH = (
     f"SELECT *, max(month_start) OVER (PARTITION BY {POOL}) AS latest FROM ({MATURE_HISTORY})"
 )
 LATEST_MONTH_FORECAST = f"""
     SELECT {SERIES}, month_start, anchor_month,
            (date_diff('month', anchor_month, DATE '2025-04-01') - 1)::INT AS interim_months,
            method, forecast
-    FROM ({workings_sql(_WITH_LATEST, SERIES, anchor="latest", pool=POOL)})
+    FROM ({workings_sql(HISTORY_WITH_LATEST_MONTH, SERIES, anchor="latest", pool=POOL)})
 """
 
 POOL_LINES = f"""
