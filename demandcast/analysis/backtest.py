@@ -7,7 +7,6 @@ fitted and scored where the series already is.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,32 +14,37 @@ from pyspark.sql import functions as F
 from demandcast.config import ForecastConfig
 from demandcast.functions.cells import cell_of, cellwise
 from demandcast.functions.codes import first_match
-from demandcast.functions.periods import months_apart, shift_month
+from demandcast.functions.periods import month_spine, months_apart, shift_month
 from demandcast.operators.forecast import Forecast
 from demandcast.operators.model import fit_series
 from demandcast.operators.ranking import order_statistics
-from demandcast.operators.timeline import project
-from demandcast.operators.years import keep_months, years_in_order
+from demandcast.operators.timeline import apply_uplift, base_path
+from demandcast.operators.years import months_before, years_in_order
 
 PAST_RUNS = range(1, 9)
 
 
-def _moved_back(day: date, years_back: Column | None = None) -> Column:
-    years = F.col("years_back") if years_back is None else years_back
-    return F.add_months(F.lit(day), years * -12)
+def _covered_moys(years: DataFrame, run_dates: Column) -> Column:
+    """The months of year that any series had by a row's ``run_date``."""
 
+    def seen_by(run_date: Column) -> Column:
+        seen = F.filter("first_seen", lambda month: month < shift_month(run_date))
+        return F.transform(seen, F.month)
 
-def _covered_moys(years: DataFrame, config: ForecastConfig, years_back: Sequence[int]) -> Column:
-    """The months of year that any series had by the time of a row's run."""
+    first_seen = cellwise("min(if({cell} IS NULL, NULL, make_date(cal_year, {moy}, 1)))")
+    by_run = F.map_from_arrays(run_dates, F.transform(run_dates, seen_by))
+    return years.agg(first_seen.alias("first_seen")).select(by_run).scalar()[F.col("run_date")]
 
-    def seen_by(run: Column) -> Column:
-        run_month = _moved_back(config.run_month, run)
-        return F.transform(F.filter("first_seen", lambda month: month < run_month), F.month)
 
-    first_seen = cellwise("min(if({cell} IS NULL, NULL, make_date(cal_year, {moy}, 1)))")
-    runs = F.lit(list(years_back))
-    by_run = F.map_from_arrays(runs, F.transform(runs, seen_by))
-    return years.agg(first_seen.alias("first_seen")).select(by_run).scalar()[F.col("years_back")]
+def _run_table(config: ForecastConfig, years_back: Sequence[int]) -> Column:
+    """The runs as a constant array of ``years_back``, ``run_date`` and ``starts_from``."""
+    runs = {years: config.years_earlier(years) for years in years_back}
+    rows = [
+        f"struct({years} AS years_back, DATE '{run.run_date}' AS run_date,"
+        f" DATE '{run.anchor_month}' AS starts_from)"
+        for years, run in runs.items()
+    ]
+    return F.expr(f"array({', '.join(rows)})")
 
 
 def replay_models(
@@ -56,17 +60,13 @@ def replay_models(
     history as a map from year to cells, to score against.
     """
     by_series = years.repartition(*keys)
-    runs = (
-        by_series.withColumn("years_back", F.explode(F.lit(list(years_back))))
-        .withColumn("run_date", _moved_back(config.run_date))
-        .filter(F.col("cal_year") <= F.year("run_date"))
-    )
-    known = keep_months(runs, lambda month: month < shift_month("run_date"))
+    runs = _run_table(config, years_back)
+    repeated = by_series.select("*", F.inline(runs)).filter("cal_year <= year(run_date)")
     models = fit_series(
-        known,
+        months_before(repeated, F.col("run_date")),
         [*keys, "years_back", "run_date"],
-        shift_month("run_date", -1),
-        covered=_covered_moys(years, config, years_back),
+        F.col("starts_from"),
+        covered=_covered_moys(years, runs.run_date),
         extra=extra,
     )
     observed = by_series.groupBy(*keys).agg(F.map_from_entries(years_in_order()).alias("observed"))
@@ -85,9 +85,20 @@ def replay(
     years_back: Sequence[int],
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """The monthly forecasts of earlier runs, each beside the ``actual`` that followed, if any."""
+    """The monthly forecasts of several runs, each beside the ``actual`` that followed, if any.
+
+    A past run's horizon is cut off at the end of the history. Run 0, the present one, is whole.
+    """
+
+    def months_of(back: int) -> Column:
+        horizon = config.years_earlier(back).horizon
+        last = min(horizon.last, config.anchor_month) if back else horizon.last
+        return month_spine(horizon.first, last)
+
+    run = F.col("years_back")
     models = replay_models(years, keys, config, years_back, extra)
-    monthly = project(models, _moved_back(config.horizon.first), _moved_back(config.horizon.last))
+    path = base_path(models, first_match((run == n, months_of(n)) for n in years_back))
+    monthly = apply_uplift(path, config.horizon.first.year - run)
     return monthly.withColumn("actual", observed_actual())
 
 

@@ -12,12 +12,13 @@ from demandcast.config import ForecastConfig, MonthSpan, ReportingLag
 from demandcast.functions.codes import all_of, any_of, first_match
 from demandcast.functions.periods import financial_year, local_time, month_number
 from demandcast.functions.values import wide_integer
-from demandcast.operators.forecast import Forecast, history_years
-from demandcast.operators.history import consolidate, is_immature, usable_counts
+from demandcast.operators.feeds import loaded_between
+from demandcast.operators.forecast import Forecast, forecast_as_of, history_years
+from demandcast.operators.history import usable_counts
 from demandcast.operators.model import fit_series, lagged_anchors
-from demandcast.operators.outages import flag_outages
+from demandcast.operators.outages import attach_outages
 from demandcast.operators.seasonal import covered_moys
-from demandcast.operators.years import annualise, keep_months, monthly_rows
+from demandcast.operators.years import annualise, blank_months, month_bit, monthly_rows, sum_years
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,14 @@ class Scenario:
     excluded_years: Sequence[int] = ()
     lags: Sequence[ReportingLag] = ()
 
-    def keeps(self, month: Column) -> Column:
-        return ~F.year(month).isin(list(self.excluded_years)) & ~is_immature(month, self.lags)
+    def left_out(self) -> Column:
+        """The bits of the months that this scenario takes out of a year row."""
+        year = F.col("cal_year")
+        bits = F.when(year.isin(list(self.excluded_years)), -1).otherwise(0)
+        for lag in self.lags:
+            dropped = lag.applies() & (year == lag.dropped_month.year)
+            bits = bits.bitwiseOR(F.when(dropped, month_bit(F.lit(lag.dropped_month))).otherwise(0))
+        return bits
 
 
 def compare_scenarios(
@@ -47,11 +54,9 @@ def compare_scenarios(
     def by_scenario(value) -> Column:
         return first_match((F.col("scenario") == n, value(s)) for n, s in enumerate(scenarios))
 
-    def variants(years: DataFrame) -> DataFrame:
-        repeated = years.withColumn("scenario", F.explode(F.lit(list(range(len(scenarios))))))
-        return keep_months(repeated, lambda month: by_scenario(lambda s: s.keeps(month)))
-
-    years = variants(history_years(counts, keys, replace(config, excluded_years=())))
+    every_year = history_years(counts, keys, replace(config, excluded_years=())).repartition(*keys)
+    repeated = every_year.withColumn("scenario", F.explode(F.lit(list(range(len(scenarios))))))
+    years = blank_months(repeated, by_scenario(Scenario.left_out))
     series, pools = [*keys, "scenario"], [*pool_keys, "scenario"]
     anchor = by_scenario(lambda s: lagged_anchors(config.anchor_month, s.lags))
     model = fit_series(years, series, anchor, pool_keys=pools, covered=covered_moys(years, "scenario"))
@@ -73,31 +78,21 @@ def compare_scenarios(
 
 
 def _side_by_side(
-    counts: DataFrame, keys: Sequence[str], sides: Mapping[str, tuple[Column, ForecastConfig]]
+    years: DataFrame, keys: Sequence[str], runs: Mapping[str, ForecastConfig], covered: Column
 ) -> DataFrame:
-    """Forecast several selections of the same counts in one pass.
+    """Forecast year rows whose ``side`` names one of ``runs``, all of which share a horizon.
 
-    A side is a row condition and the settings of its run; all have the same horizon. Per series,
-    the result has ``<side>_n_months``, ``<side>_method`` and ``<side>_total``, which are null if
-    the side lacks the series.
+    Per series, the result has ``<side>_n_months``, ``<side>_method`` and ``<side>_total``. They
+    are null where a side lacks the series.
     """
-    side = F.col("side")
-    horizon = next(config.horizon for _, config in sides.values())
-    member_of = F.array(*(F.when(condition, name) for name, (condition, _) in sides.items()))
-    sided = counts.withColumn("side", F.explode(member_of)).filter(side.isNotNull())
-
-    series = [*keys, "side"]
-    years = annualise(sided, series)
-    model = fit_series(
-        years,
-        series,
-        first_match((side == name, config.anchor_month) for name, (_, config) in sides.items()),
-        covered=covered_moys(years, "side"),
-        extra=[F.sum("n_months").alias("n_months")],
-    )
+    side, series = F.col("side"), [*keys, "side"]
+    anchor = first_match((side == name, run.anchor_month) for name, run in runs.items())
+    size = F.sum("n_months").alias("n_months")
+    model = fit_series(years, series, anchor, covered=covered, extra=[size])
+    horizon = next(iter(runs.values())).horizon
     columns = [
         F.max(F.when(side == name, F.col(measure))).alias(f"{name}_{measure}")
-        for name in sides
+        for name in runs
         for measure in ("n_months", "method", "total")
     ]
     totals = Forecast(model, series, horizon).totals("n_months", "method")
@@ -105,24 +100,24 @@ def _side_by_side(
 
 
 def outage_impact(
-    counts: DataFrame, rules: DataFrame, keys: Sequence[str], config: ForecastConfig
+    years: DataFrame, rules: DataFrame, keys: Sequence[str], config: ForecastConfig
 ) -> DataFrame:
     """For each series that closure rules touch, its forecast total with and without those months."""
-    history = consolidate(usable_counts(counts, keys, config), keys)
-    flagged = flag_outages(history, rules, config.anchor_month)
-    sides = {"before": (F.lit(True), config), "after": (~F.col("closed"), config)}
+    runs = {"before": config, "after": config}
+    attached = attach_outages(years, rules, config.anchor_month).repartition(*keys)
+    sides = blank_months(
+        attached.withColumn("side", F.explode(F.lit(list(runs)))),
+        F.when(F.col("side") == "after", F.col("closed_bits")),
+    )
     removed = F.col("before_n_months") - F.zeroifnull("after_n_months")
+    outcomes = [
+        F.col(f"{side}_{measure}").alias(f"{measure}_{side}")
+        for side in runs
+        for measure in ("method", "total")
+    ]
     return (
-        _side_by_side(flagged, keys, sides)
-        .select(
-            *keys,
-            removed.alias("months_removed"),
-            *(
-                F.col(f"{side}_{measure}").alias(f"{measure}_{side}")
-                for side in sides
-                for measure in ("method", "total")
-            ),
-        )
+        _side_by_side(sides, keys, runs, covered_moys(sides, "side"))
+        .select(*keys, removed.alias("months_removed"), *outcomes)
         .filter(F.col("months_removed") > 0)
     )
 
@@ -134,21 +129,24 @@ def forecast_revision(
 
     Each run sees only the counts whose ``loaded_ts`` precedes its date.
     """
+    old = config.months_earlier(months_before)
+    known_then = (F.col("loaded_ts") < local_time(old.run_date)) & (F.col("month_start") < old.run_month)
+    known_now = loaded_between(usable_counts(counts, keys, config), None, config.run_date)
+    layers = annualise(known_now.withColumn("known_then", known_then), [*keys, "known_then"])
+    seen_by = F.when(F.col("known_then"), F.lit(["old", "new"])).otherwise(F.lit(["new"]))
+    sides = sum_years(layers.repartition(*keys).withColumn("side", F.explode(seen_by)), [*keys, "side"])
 
-    def known_to(run: ForecastConfig) -> tuple[Column, ForecastConfig]:
-        loaded = F.col("loaded_ts") < local_time(run.run_date)
-        return loaded & (F.col("month_start") < run.run_month), run
-
-    sides = {"old": known_to(config.months_earlier(months_before)), "new": known_to(config)}
     unchanged = F.col("old_total") == F.col("new_total")
-    return _side_by_side(usable_counts(counts, keys, config), keys, sides).select(
+    status = first_match([(F.isnull("old_method"), "new"), (unchanged, "same")], "revised")
+    runs = {"old": old, "new": config}
+    return _side_by_side(sides, keys, runs, covered_moys(sides, "side")).select(
         *keys,
         "old_method",
         "new_method",
         "old_total",
         "new_total",
         (F.zeroifnull("new_total") - F.zeroifnull("old_total")).alias("revision"),
-        first_match([(F.isnull("old_method"), "new"), (unchanged, "same")], "revised").alias("status"),
+        status.alias("status"),
     )
 
 
@@ -157,9 +155,8 @@ def plan_vs_actual(
 ) -> DataFrame:
     """Track the months so far against the plan that was made a year before this run."""
     earlier = config.years_earlier(1)
-    known = keep_months(years, lambda month: month < earlier.run_month)
     elapsed = MonthSpan(earlier.horizon.first, min(config.anchor_month, earlier.horizon.last))
-    plan = Forecast(fit_series(known, keys, F.lit(earlier.anchor_month)), keys, elapsed).monthly()
+    plan = replace(forecast_as_of(years, keys, earlier), horizon=elapsed).monthly()
     actuals = monthly_rows(years, keys).filter(elapsed.contains())
     months = (
         plan.unionByName(actuals, allowMissingColumns=True)

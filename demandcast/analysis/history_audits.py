@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from demandcast.config import ForecastConfig
 from demandcast.functions.periods import month_number, months_apart, numbered_month
+from demandcast.functions.values import computed_once
 from demandcast.operators.growth import pool_years, yearly_ratios
+from demandcast.operators.history import usable_counts
 from demandcast.operators.outages import flag_outages
 from demandcast.operators.ranking import order_statistics
+from demandcast.operators.years import annualise, first_month, monthly_rows
 from demandcast.session import materialise
 
 
@@ -129,32 +132,39 @@ def abnormal_years(years: DataFrame, keys: Sequence[str], across: str) -> DataFr
     )
 
 
-def cutover_months(returns: DataFrame) -> DataFrame:
-    """For each provider with valid returns from both systems, the first month of the new one."""
+def cutover_months(years: DataFrame) -> DataFrame:
+    """For each provider with year rows from both feeds, the first month of the current one."""
+    feed = F.col("feed")
     return (
-        returns.groupBy("provider_id")
+        years.groupBy("provider_id", "feed")
+        .agg(first_month().alias("first_month"))
+        .groupBy("provider_id")
         .agg(
-            F.min(F.when(F.col("feed") == "current", F.col("month_start"))).alias("cutover_month"),
-            F.bool_or(F.col("feed") == "legacy").alias("had_legacy"),
+            F.min(F.when(feed == "current", F.col("first_month"))).alias("cutover_month"),
+            F.bool_or(feed == "legacy").alias("had_legacy"),
         )
         .filter(F.col("had_legacy") & F.isnotnull("cutover_month"))
         .drop("had_legacy")
     )
 
 
-def cutover_level_shift(history: DataFrame, cutovers: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cutover_level_shift(counts: DataFrame, keys: Sequence[str], config: ForecastConfig) -> DataFrame:
     """Compare the eleven months after a change of systems with the same months a year earlier.
 
-    The month of the change is left out, as both systems report in it.
+    The month of the change is left out, as both systems report in it. It is found among all
+    counts, but only months that the run may learn from are compared.
     """
-    offset = months_apart("cutover_month", "month_start")
+    years = annualise(counts, [*keys, "feed"])
+    months = monthly_rows(years.join(cutover_months(years), "provider_id"), [*keys, "cutover_month"])
+    offset = F.col("offset")
     pairs = (
-        history.join(cutovers, "provider_id")
+        usable_counts(months, keys, config)
+        .withColumn("offset", computed_once(months_apart("cutover_month", "month_start")))
         .filter(F.abs(offset).between(1, 11))
         .groupBy(*keys, "cutover_month", "moy")
         .agg(
-            F.max(F.when(offset < 0, F.col("actual"))).alias("before"),
-            F.max(F.when(offset > 0, F.col("actual"))).alias("after"),
+            F.sum(F.when(offset < 0, F.col("actual"))).alias("before"),
+            F.sum(F.when(offset > 0, F.col("actual"))).alias("after"),
         )
         .dropna(subset=["before", "after"])
     )

@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.config import add_months
 from demandcast.operators.feeds import loaded_between
-
-_MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
+from demandcast.session import scratch_folder
+from demandcast.sources.store import TableStore, partitioned
 
 
 @dataclass(frozen=True)
@@ -27,13 +26,16 @@ class LoadBatch:
 
 
 def load_batches(feed: DataFrame, start: date, unit: str) -> list[LoadBatch]:
-    """The backlog loaded before ``start``, then each later month, quarter or year that has rows."""
-    later = loaded_between(feed, start, None)
-    periods = sorted(row[0] for row in later.select(F.trunc("loaded_ts", unit)).distinct().collect())
-    return [
-        LoadBatch(None, loaded_between(feed, None, start)),
-        *(
-            LoadBatch(period, loaded_between(later, period, add_months(period, _MONTHS_IN[unit])))
-            for period in periods
-        ),
+    """The backlog loaded before ``start``, then each later month, quarter or year that has rows.
+
+    The later rows are sorted into their batches once, so that no batch scans the whole feed.
+    """
+    spark = feed.sparkSession
+    with TableStore(spark, scratch_folder(spark, "batches")).transaction() as sorted_rows:
+        later = partitioned(loaded_between(feed, start, None), F.trunc("loaded_ts", unit))
+        sorted_rows.append("rows", later)
+    batches = [
+        LoadBatch(date.fromisoformat(period), sorted_rows.read("rows", [period]))
+        for period in sorted(sorted_rows.folders("rows"))
     ]
+    return [LoadBatch(None, loaded_between(feed, None, start)), *batches]

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.joins import join_null_safe
-from demandcast.session import cached
-from demandcast.sources.store import Transaction, partitioned, partitions_of
+from demandcast.session import cached, materialise
+from demandcast.sources.store import Transaction, labelled, partitioned, partitions_of
 
 ADMISSIONS_TABLE = "admission_counts"
 EPISODES_TABLE = "episode_versions"
@@ -88,8 +88,12 @@ def upsert_episodes(tables: Transaction, episodes: DataFrame) -> None:
         tables.append(EPISODES_TABLE, partitioned(_newest(arrivals), load_year))
         return
 
-    ids = arrivals.select("episode_id").distinct()
+    batch = materialise(_newest(arrivals), "versions")
+    ids = batch.select("episode_id")
     superseded = tables.read(EPISODES_TABLE).join(ids, "episode_id", "left_semi")
     touched = partitions_of(superseded, load_year)
-    merged = _newest(tables.read(EPISODES_TABLE, touched).unionByName(arrivals))
-    tables.replace(EPISODES_TABLE, partitioned(merged, load_year), touched)
+    stored = tables.read(EPISODES_TABLE, touched)
+    merged = _newest(stored.join(ids, "episode_id", "left_semi").unionByName(batch))
+    unchanged = stored.join(ids, "episode_id", "left_anti")
+    rows = labelled(unchanged, load_year).unionByName(partitioned(merged, load_year))
+    tables.replace(EPISODES_TABLE, rows, touched)

@@ -1,7 +1,8 @@
 """Seasonal profiles that move forward from run to run without the history being read again.
 
 Per series and month of year, the state is a total and the list of years that have contributed. A
-late count can thus tell a top-up, which adds to the total only, from a month not seen before.
+late count can thus tell a top-up, which adds to the total only, from a month not seen before. An
+open month has a row of its own, marked ``waiting_for``, until a run finds it closed.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 
 from demandcast.config import ForecastConfig
 from demandcast.operators.feeds import loaded_between
-from demandcast.operators.history import consolidate, drop_open_month, drop_unkeyed, exclude_years
+from demandcast.operators.history import drop_unkeyed, exclude_years
+from demandcast.operators.years import series_history
 from demandcast.sources.store import TableStore
 
 PROFILE_TABLE = "profile"
-WAITING_TABLE = "open_months"
 
 
 def roll_forward(
@@ -26,8 +27,7 @@ def roll_forward(
 ) -> None:
     """Take in the counts loaded since the last finished run and before this run's date.
 
-    Counts of months that are still open wait in the store until a run finds them closed. A run
-    that is not later than the last finished one changes nothing.
+    A run that is not later than the last finished one changes nothing.
     """
     noted = store.snapshot().note("last_run")
     last_run = noted and date.fromisoformat(noted)
@@ -35,34 +35,33 @@ def roll_forward(
         return
 
     arrivals = drop_unkeyed(loaded_between(counts, last_run, config.run_date), keys)
-    arrivals = exclude_years(arrivals, config.excluded_years).select(*keys, "month_start", "actual")
+    added = series_history(exclude_years(arrivals, config.excluded_years), keys).select(
+        *keys,
+        "moy",
+        F.col("month_start").alias("waiting_for"),
+        F.array(F.year("month_start")).alias("years"),
+        F.col("actual").alias("total"),
+    )
+    still_open = F.when(F.col("waiting_for") >= config.run_month, F.col("waiting_for"))
     with store.transaction() as tables:
-        pending = tables.read(WAITING_TABLE, like=arrivals).unionByName(arrivals)
-        added = (
-            drop_open_month(pending, config.run_date)
-            .groupBy(*keys, F.month("month_start").alias("moy"))
-            .agg(F.collect_set(F.year("month_start")).alias("years"), F.sum("actual").alias("total"))
-        )
-        stored = tables.read(PROFILE_TABLE, like=added)
-        both = stored.join(
-            added.withColumnsRenamed({"years": "added_years", "total": "added_total"}),
-            [*keys, "moy"],
-            "full",
-        )
-        years = F.coalesce(F.array_union("years", "added_years"), "years", "added_years")
-        total = F.zeroifnull("total") + F.zeroifnull("added_total")
-        tables.overwrite(
-            PROFILE_TABLE, both.select(*keys, "moy", years.alias("years"), total.alias("total"))
+        profile = (
+            tables.read(PROFILE_TABLE, like=added)
+            .unionByName(added)
+            .groupBy(*keys, "moy", still_open.alias("waiting_for"))
+            .agg(
+                F.array_distinct(F.flatten(F.collect_list("years"))).alias("years"),
+                F.sum("total").alias("total"),
+            )
         )
-        still_open = pending.filter(F.col("month_start") >= config.run_month)
-        tables.overwrite(WAITING_TABLE, consolidate(still_open, keys))
+        tables.overwrite(PROFILE_TABLE, profile)
         tables.set_note("last_run", config.run_date.isoformat())
 
 
 def stored_profile(store: TableStore, keys: Sequence[str]) -> DataFrame:
     """The seasonal means as of the last finished run."""
     n_months = F.size("years").cast("bigint")
-    return store.read(PROFILE_TABLE).select(
+    closed = store.read(PROFILE_TABLE).filter(F.isnull("waiting_for"))
+    return closed.select(
         *keys,
         "moy",
         n_months.alias("n_months"),

@@ -15,7 +15,7 @@ from demandcast.operators.history import distinct_series, select_series
 from demandcast.operators.model import fit_series
 from demandcast.operators.years import sum_years
 from demandcast.session import cached
-from demandcast.sources.store import Transaction, partition_label, partitioned
+from demandcast.sources.store import Transaction, labelled, partition_label, partitioned
 
 HISTORY_TABLE = "history_years"
 FORECAST_TABLE = "forecast"
@@ -57,11 +57,13 @@ def refresh_forecast(
         model = fit_series(
             affected, keys, F.lit(config.anchor_month), covered=F.lit(covered).cast("array<int>")
         )
-        rows = Forecast(model, keys, config.horizon).monthly().withColumn("revision", F.lit(revision))
+        # Series go to their buckets while each is still one row.
+        forecast = Forecast(partitioned(model, bucket), keys, config.horizon)
+        rows = forecast.monthly().withColumn("revision", F.lit(revision))
         if not everything:
             stored = tables.read(FORECAST_TABLE, touched, like=rows)
             rows = rows.unionByName(stored.join(distinct_series(arrivals, keys), list(keys), "left_anti"))
-        tables.replace(FORECAST_TABLE, partitioned(rows, bucket), touched)
+        tables.replace(FORECAST_TABLE, labelled(rows, bucket), touched)
 
     tables.set_note("setup", setup)
     tables.set_note("covered_moys", covered)

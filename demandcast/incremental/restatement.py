@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from demandcast.config import MonthSpan, add_months
 from demandcast.functions.periods import FINANCIAL_YEAR_START, financial_year
 from demandcast.operators.history import consolidate
-from demandcast.sources.store import Transaction, partitioned
+from demandcast.operators.years import annualise, monthly_rows
+from demandcast.sources.store import Transaction, labelled, partitioned
 
 HISTORY_TABLE = "history"
 
 
-def store_history(tables: Transaction, history: DataFrame) -> None:
+def store_history(tables: Transaction, counts: DataFrame, keys: Sequence[str]) -> None:
     """Store a history as first published: nothing ``restated`` and nothing ``removed``."""
+    history = monthly_rows(annualise(counts, keys).hint("rebalance", "cal_year"), keys).drop("moy")
     original = history.withColumns({"restated": F.lit(False), "removed": F.lit(0).cast("bigint")})
-    tables.overwrite(HISTORY_TABLE, partitioned(original, financial_year()))
+    tables.overwrite(HISTORY_TABLE, labelled(original, financial_year()))
 
 
 def without_resends(returns: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from demandcast.analysis.backtest import PAST_RUNS, replay
 from demandcast.config import ForecastConfig
 from demandcast.functions.keys import hash_bucket
 from demandcast.functions.periods import financial_year
+from demandcast.functions.values import computed_once
 from demandcast.session import materialise
 
 # A group's few errors are mixed with these quantiles of everybody's, which also serve new groups.
@@ -53,7 +54,7 @@ def plan_total_ranges(
     group: str,
     config: ForecastConfig,
     percent: int = 80,
-    n_paths: int = 400,
+    n_paths: int = 201,
 ) -> DataFrame:
     """Per value of the key ``group`` and financial year, the planned total and its likely range.
 
@@ -80,16 +81,21 @@ def plan_total_ranges(
             F.size(own_errors).cast("bigint").alias("n_errors"),
             F.concat(own_errors, everybody[(~is_first).cast("int")]).alias("urn"),
         )
-        .repartition(group)
     )
 
-    draw = F.col("urn")[hash_bucket([group, "fin_year", "path"], F.size("urn")).cast("int")]
-    error = F.sum(draw).over(Window.partitionBy(group, "path").orderBy("fin_year"))
-    paths = plan.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(n_paths))))
+    def simulate(path: Column) -> Column:
+        def add_draw(error: Column, year: Column) -> Column:
+            pick = hash_bucket([group, year.fin_year, path], F.size(year.urn))
+            return error + year.urn[pick.cast("int")]
+
+        return F.aggregate("urns", F.lit(0.0), add_draw)
+
+    urns = F.collect_list(F.struct("fin_year", "urn")).over(Window.partitionBy(group).orderBy("fin_year"))
+    paths = F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(n_paths)), simulate))
     tail = (100 - percent) / 200
-    totals = F.percentile(F.col("forecast_total") * F.exp("error"), [tail, 0.5, 1 - tail])
-    return (
-        paths.withColumn("error", error)
-        .groupBy(group, "fin_year", "forecast_total", "n_errors")
-        .agg(*(totals[n].alias(f"{name}_total") for n, name in enumerate(("lower", "median", "upper"))))
-    )
+    totals = [
+        (F.col("forecast_total") * F.exp(F.col("paths")[round(share * (n_paths - 1))])).alias(name)
+        for name, share in {"lower_total": tail, "median_total": 0.5, "upper_total": 1 - tail}.items()
+    ]
+    simulated = plan.withColumn("urns", urns).withColumn("paths", computed_once(paths))
+    return simulated.select(group, "fin_year", "forecast_total", "n_errors", *totals)

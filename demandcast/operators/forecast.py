@@ -24,7 +24,13 @@ from demandcast.operators.history import drop_immature, usable_counts
 from demandcast.operators.model import fit_series, lagged_anchors
 from demandcast.operators.seasonal import covered_moys
 from demandcast.operators.timeline import build_timeline, project
-from demandcast.operators.years import annualise, first_month, last_month, last_observed_month
+from demandcast.operators.years import (
+    annualise,
+    first_month,
+    last_month,
+    last_observed_month,
+    months_before,
+)
 from demandcast.session import materialise
 
 
@@ -43,7 +49,7 @@ class Forecast:
 
     def workings(self) -> DataFrame:
         """The monthly forecast with every factor that went into it."""
-        return project(self.model, F.lit(self.horizon.first), F.lit(self.horizon.last))
+        return project(self.model, self.horizon)
 
     def monthly(self) -> DataFrame:
         """``method`` and ``forecast`` per series and horizon month whose month of year it has."""
@@ -105,6 +111,12 @@ def forecast_demand(
     return Forecast(model, keys, config.horizon, pool_keys)
 
 
+def forecast_as_of(years: DataFrame, keys: Sequence[str], config: ForecastConfig) -> Forecast:
+    """The own-growth forecast of a run from year rows that may reach beyond its date."""
+    known = months_before(years, F.lit(config.run_month))
+    return Forecast(fit_series(known, keys, F.lit(config.anchor_month)), keys, config.horizon)
+
+
 def forecast_from_latest_month(
     counts: DataFrame,
     keys: Sequence[str],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import Closure, ForecastConfig, ReportingLag, add_months
 from demandcast.functions.codes import all_of, any_of
+from demandcast.operators.years import annualise, monthly_rows
 
 
 def drop_open_month(counts: DataFrame, run_date: date) -> DataFrame:
@@ -63,8 +64,7 @@ def consolidate(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def tidy_history(counts: DataFrame, keys: Sequence[str], config: ForecastConfig) -> DataFrame:
     """The history of a run: keys, ``month_start``, ``moy`` and ``actual``."""
-    history = consolidate(usable_counts(counts, keys, config), keys)
-    return history.select(*keys, "month_start", F.month("month_start").alias("moy"), "actual")
+    return monthly_rows(annualise(usable_counts(counts, keys, config), keys), keys)
 
 
 def distinct_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -62,4 +62,6 @@ def fit_series(
         [(F.isnull("anchor_actual"), MEAN_NO_ANCHOR), (F.col("complete"), CHAIN)], MEAN_INCOMPLETE
     )
     covered = covered_moys(years) if covered is None else covered
-    return season_coverage(series, covered).withColumn("method", method)
+    return season_coverage(series, covered).withColumns(
+        {"method": method, "anchor_mean": cell_of("seasonal_means", "anchor_month")}
+    )

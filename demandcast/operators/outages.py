@@ -1,9 +1,8 @@
 """Closures given as a table of rules, which may be as large as the history itself.
 
 A rule has a ``provider_id``, a ``specialty`` (null for the whole provider), a ``first_month`` and
-a ``last_month`` (null while still closed). Rules are spelt out into distinct closed months and
-matched by equality. Overlapping rules therefore multiply nothing, and the month in the join key
-spreads a large provider over many tasks.
+a ``last_month`` (null while still closed). Rules are merged into one set of closed months per
+service and year, and matched by equality. However many overlap, they multiply no rows.
 """
 
 from __future__ import annotations
@@ -14,34 +13,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.periods import month_spine, shift_month
+from demandcast.operators.years import blank_months, month_bit
 
 
 def closed_months(rules: DataFrame, until: date) -> DataFrame:
-    """Each provider, specialty and ``month_start`` up to ``until`` that some rule covers.
+    """Per provider, specialty and ``cal_year``, the ``bits`` of the covered months up to ``until``.
 
     A rule without a provider or a start, or one that ends before it starts, covers nothing.
     """
     first = shift_month(F.date_sub("first_month", 1), 1)
     last = F.least("last_month", F.lit(until))
-    months = F.explode(month_spine(first, last)).alias("month_start")
-    known = rules.filter(F.isnotnull("provider_id"))
-    return known.select("provider_id", "specialty", months).distinct()
+    return (
+        rules.withColumn("month_start", F.explode(month_spine(first, last)))
+        .groupBy("provider_id", "specialty", F.year("month_start").alias("cal_year"))
+        .agg(F.bit_or(month_bit("month_start")).alias("bits"))
+    )
 
 
-def flag_outages(monthly: DataFrame, rules: DataFrame, until: date) -> DataFrame:
-    """Add ``closed`` to rows of months up to ``until``: whether any rule covers the row."""
+def attach_outages(rows: DataFrame, rules: DataFrame, until: date) -> DataFrame:
+    """Add ``closed_bits``: the months of a row's ``cal_year`` in which its service was closed."""
     closed = closed_months(rules, until)
-    services = closed.filter(F.isnotnull("specialty")).withColumn("_service", F.lit(True))
-    providers = closed.filter(F.isnull("specialty")).select(
-        "provider_id", "month_start", F.lit(True).alias("_provider")
-    )
+    services = closed.withColumnRenamed("bits", "_service")
+    providers = closed.filter(F.isnull("specialty")).selectExpr("provider_id", "cal_year", "bits AS _all")
+    bits = F.zeroifnull("_service").bitwiseOR(F.zeroifnull("_all"))
     return (
-        monthly.join(services, ["provider_id", "specialty", "month_start"], "left")
-        .join(providers, ["provider_id", "month_start"], "left")
-        .select(*monthly.columns, F.coalesce("_service", "_provider", F.lit(False)).alias("closed"))
+        rows.join(services, ["provider_id", "specialty", "cal_year"], "left")
+        .join(providers, ["provider_id", "cal_year"], "left")
+        .select(*rows.columns, bits.alias("closed_bits"))
     )
 
 
-def exclude_outages(history: DataFrame, rules: DataFrame, until: date) -> DataFrame:
-    """The rows of a history, ending by ``until``, that no rule covers."""
-    return flag_outages(history, rules, until).filter(~F.col("closed")).drop("closed")
+def flag_outages(monthly: DataFrame, rules: DataFrame, until: date) -> DataFrame:
+    """Add ``closed`` to rows of months up to ``until``: whether any rule covers the row."""
+    attached = attach_outages(monthly.withColumn("cal_year", F.year("month_start")), rules, until)
+    closed = F.col("closed_bits").bitwiseAND(month_bit("month_start")) != 0
+    return attached.select(*monthly.columns, closed.alias("closed"))
+
+
+def exclude_outages(years: DataFrame, rules: DataFrame, until: date) -> DataFrame:
+    """Year rows that end by ``until``, without the months that a rule covers."""
+    attached = attach_outages(years, rules, until)
+    return blank_months(attached, F.col("closed_bits")).drop("closed_bits")

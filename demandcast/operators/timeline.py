@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import MonthSpan, add_months
-from demandcast.functions.cells import cell_of
 from demandcast.functions.codes import first_match
 from demandcast.functions.periods import month_spine
 from demandcast.functions.values import whole_units
@@ -39,8 +38,7 @@ def chain_forecast() -> Column:
 
     The product of the ratios on the way cancels down to a ratio of two seasonal means.
     """
-    anchor_mean = cell_of("seasonal_means", "anchor_month")
-    return F.try_divide(F.col("anchor_actual") * F.col("seasonal_mean"), anchor_mean)
+    return F.try_divide(F.col("anchor_actual") * F.col("seasonal_mean"), "anchor_mean")
 
 
 def fallback_forecast(chained: Column) -> Column:
@@ -60,9 +58,10 @@ def apply_uplift(path: DataFrame, first_year: Column | int) -> DataFrame:
     return uplifted.withColumn("forecast", whole_units(F.col("base") * F.col("uplift")))
 
 
-def project(model: DataFrame, first: Column, last: Column) -> DataFrame:
-    """The forecast of every series from month ``first`` to ``last``, with all of its factors."""
-    return apply_uplift(base_path(model, month_spine(first, last)), F.year(first))
+def project(model: DataFrame, horizon: MonthSpan) -> DataFrame:
+    """The forecast of every series over the horizon, with all of its factors."""
+    path = base_path(model, month_spine(horizon.first, horizon.last))
+    return apply_uplift(path, horizon.first.year)
 
 
 def build_timeline(model: DataFrame, horizon: MonthSpan) -> DataFrame:

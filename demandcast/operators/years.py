@@ -8,7 +8,7 @@ bring one together in a task, however many events or returns stand behind it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ from demandcast.functions.values import computed_once
 
 
 def _with_levels(years: DataFrame) -> DataFrame:
+    # Dropping empty years also makes every reader of the rows need all cells. Their plans then
+    # agree up to the shuffle, which Spark runs once and shares.
     sized = years.withColumns({"n_months": cell_count(), "total": cell_total()})
-    return sized.withColumn("annual_level", F.try_divide("total", "n_months") * 12)
+    return sized.filter("n_months > 0").withColumn("annual_level", F.expr("total / n_months * 12"))
 
 
 def annualise(counts: DataFrame, keys: Sequence[str], measure: str = "actual") -> DataFrame:
@@ -29,8 +31,8 @@ def annualise(counts: DataFrame, keys: Sequence[str], measure: str = "actual") -
 
     Partial years are scaled to twelve months without any seasonal correction.
     """
-    valued = counts.filter(F.isnotnull(measure)).select(*keys, *date_parts(), measure)
-    years = valued.groupBy(*keys, "cal_year").agg(sum_into_cells(measure).alias("cells"))
+    dated = counts.select(*keys, *date_parts(), measure).filter(F.isnotnull("cal_year"))
+    years = dated.groupBy(*keys, "cal_year").agg(sum_into_cells(measure).alias("cells"))
     return _with_levels(years)
 
 
@@ -40,15 +42,26 @@ def sum_years(years: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _with_levels(summed)
 
 
-def keep_months(years: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
-    """Blank the cells whose month fails ``keep``, and drop the years that end up empty.
+def month_bit(month: Column | str) -> Column:
+    """A month of year as one bit of twelve, January being the lowest."""
+    return F.call_function("shiftleft", F.lit(1), F.month(month) - 1)
 
-    This derives many variants of a history, for scenarios or past run dates, from one scan.
+
+def blank_months(years: DataFrame, bits: Column) -> DataFrame:
+    """Empty the cells whose ``month_bit`` is among ``bits``, and drop years left with none.
+
+    This derives variants of a history, for scenarios or past runs, without another scan.
     """
-    cells = F.transform(
-        "cells", lambda cell, slot: F.when(keep(F.make_date("cal_year", slot + 1, F.lit(1))), cell)
-    )
-    return _with_levels(years.withColumn("cells", computed_once(cells))).filter("n_months > 0")
+    cells = cellwise("if(bit_get(_blanked, {moy} - 1) = 1, NULL, {cell})")
+    blanked = years.withColumn("_blanked", bits).withColumn("cells", computed_once(cells))
+    return _with_levels(blanked.drop("_blanked"))
+
+
+def months_before(years: DataFrame, month: Column) -> DataFrame:
+    """The year rows as they stood before ``month`` began."""
+    ahead = F.col("cal_year") - F.year(month)
+    # Negating a single bit sets it and all higher ones.
+    return blank_months(years, F.when(ahead > 0, -1).when(ahead == 0, -month_bit(month)))
 
 
 def monthly_rows(years: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -92,7 +92,7 @@ def outage_impact(
     """Show how leaving out notified closures changes next year's total of the series they touch."""
     providers = Providers(spark, data_dir, settings)
     config = settings.config.for_plan_year()
-    return comparisons.outage_impact(providers.counts, providers.outage_rules(), SERIES_KEYS, config)
+    return comparisons.outage_impact(providers.years(), providers.outage_rules(), SERIES_KEYS, config)
 
 
 def switch_scenarios(

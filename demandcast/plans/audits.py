@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.analysis import feed_audits, history_audits, maturity, sketches
 from demandcast.config import MonthSpan
 from demandcast.operators.feeds import union_feeds
-from demandcast.operators.years import monthly_rows
 from demandcast.plans.delivery import open_store
 from demandcast.plans.hospital import Hospital
 from demandcast.plans.providers import Providers
@@ -93,10 +92,8 @@ def cutover_level_shift(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
     """Measure each series' jump at a change of recording system, which would pass for growth."""
-    providers = Providers(spark, data_dir, settings)
-    cutovers = history_audits.cutover_months(providers.counts)
-    history = monthly_rows(providers.years(), SERIES_KEYS)
-    return history_audits.cutover_level_shift(history, cutovers, SERIES_KEYS)
+    counts = Providers(spark, data_dir, settings).counts
+    return history_audits.cutover_level_shift(counts, SERIES_KEYS, settings.config)
 
 
 def like_for_like_growth(

@@ -15,6 +15,7 @@ from demandcast.operators.planning import Dataset, PlanningRun
 from demandcast.plans.delivery import deliver_forecast, open_archive, open_store
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
 from demandcast.sources.publication import as_series_reports
+from demandcast.sources.schemas import EVENT_FEEDS
 from demandcast.sources.warehouse import Warehouse
 
 SITE_KEYS = ("dept_type", "site")
@@ -76,7 +77,8 @@ class Hospital:
         return Dataset(counts, ADMISSION_KEYS, pool_keys=["stay_class"], lags=self.settings.lags)
 
     def datasets(self) -> list[Dataset]:
-        """The plan's sections, in order."""
+        """The plan's sections, in order. All inputs are checked before any is worked on."""
+        self.warehouse.tables([*EVENT_FEEDS, "specialties", "calendar_days"])
         return [self.main_site(), self.satellite_sites(), self.ambulance_arrivals(), self.admissions()]
 
     def plan(self) -> PlanningRun:

@@ -17,11 +17,11 @@ from demandcast.functions.periods import FINANCIAL_YEAR_START
 from demandcast.incremental import merge, profiles, refresh, restatement
 from demandcast.incremental.batches import LoadBatch, load_batches
 from demandcast.operators.feeds import loaded_between
-from demandcast.operators.history import consolidate
 from demandcast.plans.delivery import open_store
 from demandcast.plans.hospital import Hospital
 from demandcast.plans.providers import Providers
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
+from demandcast.session import materialise
 from demandcast.sources.returns import SERIES_KEYS
 from demandcast.sources.store import TableStore
 from demandcast.sources.warehouse import Warehouse
@@ -57,7 +57,7 @@ def upsert_episode_versions(
     backlog_until: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Maintain each episode's newest version, quarter by quarter, from a feed that amends rows."""
-    episodes = Warehouse(spark, data_dir).table("episodes")
+    episodes = Warehouse(spark, data_dir).table("episodes").select("episode_id", *merge.VERSION_COLUMNS)
     store = open_store(spark, output)
     for batch in load_batches(episodes, backlog_until, "quarter"):
         store.apply_once(batch.name, merge.upsert_episodes, batch.rows)
@@ -91,8 +91,12 @@ def roll_profile_forward(
     """Advance stored seasonal profiles through the monthly runs that lead up to the run date."""
     counts = Providers(spark, data_dir, settings).counts
     store = open_store(spark, output)
-    for months in reversed(range(n_runs)):
-        profiles.roll_forward(store, counts, SERIES_KEYS, settings.config.months_earlier(months))
+    first, *later = (settings.config.months_earlier(months) for months in reversed(range(n_runs)))
+    profiles.roll_forward(store, counts, SERIES_KEYS, first)
+    recent = loaded_between(counts, first.run_date, None)
+    recent = materialise(recent.select(*SERIES_KEYS, "month_start", "actual", "loaded_ts"), "returns")
+    for run in later:
+        profiles.roll_forward(store, recent, SERIES_KEYS, run)
     return profiles.stored_profile(store, SERIES_KEYS)
 
 
@@ -106,7 +110,7 @@ def restate_history_months(
     """Rebuild one financial year of the stored history without the returns that were sent twice."""
     counts = Providers(spark, data_dir, settings).usable_counts()
     store = open_store(spark, output)
-    store.apply_once("backlog", restatement.store_history, consolidate(counts, SERIES_KEYS))
+    store.apply_once("backlog", partial(restatement.store_history, keys=SERIES_KEYS), counts)
     months = MonthSpan.starting(date(fin_year, FINANCIAL_YEAR_START, 1))
     with store.transaction() as tables:
         corrected = restatement.without_resends(counts, SERIES_KEYS)

@@ -22,6 +22,7 @@ from demandcast.plans.delivery import (
     publish_forecast,
 )
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
+from demandcast.session import concurrently, materialise
 from demandcast.sources.publication import write_export
 from demandcast.sources.returns import POOL_KEYS, SERIES_KEYS, invalid_returns, valid_returns
 from demandcast.sources.warehouse import Warehouse
@@ -78,8 +79,8 @@ def tidy_history(
     store = open_store(spark, output)
     with store.transaction() as tables:
         tidy = history.tidy_history(providers.counts, SERIES_KEYS, settings.config)
-        tables.overwrite(HISTORY_TABLE, tidy)
-        tables.overwrite(QUARANTINE_TABLE, invalid_returns(providers.returns))
+        invalid = invalid_returns(providers.returns)
+        tables.overwrite_all({HISTORY_TABLE: tidy, QUARANTINE_TABLE: invalid})
     return store.read(HISTORY_TABLE)
 
 
@@ -88,8 +89,9 @@ def exclude_outages(
 ) -> DataFrame:
     """Give the history without the months in which a service or provider was notified closed."""
     providers = Providers(spark, data_dir, settings)
-    tidy = history.consolidate(providers.usable_counts(), SERIES_KEYS)
-    return outages.exclude_outages(tidy, providers.outage_rules(), settings.config.anchor_month)
+    rules, until = providers.outage_rules(), settings.config.anchor_month
+    open_months = outages.exclude_outages(providers.years(), rules, until)
+    return monthly_rows(open_months, SERIES_KEYS).drop("moy")
 
 
 def seasonal_profile(
@@ -216,13 +218,11 @@ def resume_publication(
     run dated inside the horizon is refused. On sound storage the audit, per run and provider, is
     that of three undisturbed runs.
     """
-    counts = Providers(spark, data_dir, settings).counts
+    years = materialise(Providers(spark, data_dir, settings).years(), "history")
     archive = open_archive(spark, output)
-    first, second, third = (settings.config.months_earlier(months) for months in (2, 1, 0))
-    fits = {
-        run: forecast.forecast_demand(counts, SERIES_KEYS, run).materialised()
-        for run in (first, second, third)
-    }
+    runs = first, second, third = [settings.config.months_earlier(months) for months in (2, 1, 0)]
+    fitting = [forecast.forecast_as_of(years, SERIES_KEYS, run).materialised for run in runs]
+    fits = dict(zip(runs, concurrently(spark, *fitting)))
 
     for run in (first, second, second):
         publish_forecast(archive, run.run_date, fits[run])
@@ -232,7 +232,7 @@ def resume_publication(
     publish_forecast(archive, third.run_date, fits[third])
     with suppress(ValueError):
         late = replace(third, run_date=add_months(third.horizon.first, 1).replace(day=10))
-        publish_forecast(archive, late.run_date, forecast.forecast_demand(counts, SERIES_KEYS, late))
+        publish_forecast(archive, late.run_date, forecast.forecast_as_of(years, SERIES_KEYS, late))
 
     per_run = ["run_date", "provider_id"]
     forecasts = archive.read(FORECAST_TABLE).groupBy(*per_run)

@@ -17,7 +17,7 @@ from demandcast.plans.delivery import open_store
 from demandcast.plans.hospital import Hospital
 from demandcast.plans.providers import QUARANTINE_TABLE
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
-from demandcast.session import cached
+from demandcast.session import concurrently
 from demandcast.sources import lines
 from demandcast.sources.returns import SERIES_KEYS, invalid_returns, valid_returns
 from demandcast.sources.store import Snapshot, Step, TableStore, Transaction
@@ -103,15 +103,26 @@ def stream_forecast_refresh(
     """Keep every series' forecast current as returns come in, quarantining invalid ones."""
 
     def take_returns(tables: Transaction, returns: DataFrame) -> None:
-        with cached(returns):
-            tables.append(QUARANTINE_TABLE, invalid_returns(returns))
-            refresh.refresh_forecast(tables, valid_returns(returns), SERIES_KEYS, settings.config)
+        valid, invalid = valid_returns(returns), invalid_returns(returns)
+        concurrently(
+            spark,
+            lambda: refresh.refresh_forecast(tables, valid, SERIES_KEYS, settings.config),
+            lambda: tables.append(QUARANTINE_TABLE, invalid),
+        )
 
     feed = Warehouse(spark, data_dir).stream("monthly_returns")
     tables = _follow(feed, open_store(spark, output), take_returns, every)
     return tables.read(refresh.FORECAST_TABLE).drop("revision")
 
 
+def fix_surge_thresholds(
+    warehouse: Warehouse, store: TableStore, settings: PlanSettings = AUTUMN_2024
+) -> None:
+    """Set a store's alert thresholds from the attendances known so far, unless it has some."""
+    step = partial(surges.set_thresholds, excluded_years=settings.config.excluded_years)
+    store.apply_once("thresholds", step, surges.practice_months(warehouse.table("main_current")))
+
+
 def stream_surge_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -125,11 +136,7 @@ def stream_surge_alerts(
     """
     warehouse = Warehouse(spark, data_dir)
     store = open_store(spark, output)
-    store.apply_once(
-        "thresholds",
-        partial(surges.set_thresholds, excluded_years=settings.config.excluded_years),
-        surges.practice_months(warehouse.table("main_current")),
-    )
+    fix_surge_thresholds(warehouse, store, settings)
     feed = surges.practice_months(warehouse.stream("main_current"))
     return _follow(feed, store, surges.raise_alerts, every).read(surges.ALERTS_TABLE)
 

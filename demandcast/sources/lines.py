@@ -55,10 +55,9 @@ def land_lines(tables: Transaction, lines: DataFrame) -> None:
     """Append each line to either the typed table or the reject table, within one commit."""
     parsed = parse_lines(lines)
     good = F.col("status") == OK
-    tables.append(TYPED_TABLE, parsed.filter(good).select("line_id", "file_name", *FIELDS))
-    tables.append(
-        REJECT_TABLE, parsed.filter(~good).select("line_id", "file_name", "line_text", "status")
-    )
+    typed = parsed.filter(good).select("line_id", "file_name", *FIELDS)
+    rejected = parsed.filter(~good).select("line_id", "file_name", "line_text", "status")
+    tables.append_all({TYPED_TABLE: typed, REJECT_TABLE: rejected})
 
 
 def landed_lines(tables: Snapshot) -> DataFrame:

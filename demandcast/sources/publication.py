@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.keys import folder_name, hash_bucket
 from demandcast.operators.feeds import union_feeds
 from demandcast.sources.filesystem import FileSystem
-from demandcast.sources.store import PARTITION, Snapshot, TableStore, partition_label
+from demandcast.sources.store import PARTITION, Snapshot, TableStore, labelled, partition_label
 
 _RUN_PREFIX = "run_date="
 
@@ -33,8 +33,7 @@ class RunArchive:
     def write_run(self, run_date: date, tables: Mapping[str, DataFrame]) -> None:
         """Publish ``tables`` under ``run_date``, in place of what that date had."""
         with self.store(run_date).transaction() as run:
-            for name, table in tables.items():
-                run.overwrite(name, table)
+            run.overwrite_all(tables)
 
     def runs(self, table: str) -> dict[date, Snapshot]:
         """The finished runs that have ``table``, oldest first."""
@@ -73,7 +72,7 @@ def as_series_reports(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
     This suits series that people open one by one. For very many, use ``write_export``.
     """
     return (
-        matrix.withColumn(PARTITION, folder_name(keys))
+        labelled(matrix, folder_name(keys))
         .repartition(PARTITION)
         .sortWithinPartitions(PARTITION, "cal_year", "kind")
     )
@@ -94,7 +93,7 @@ def write_export(
     several tasks.
     """
     order = [PARTITION, recipient, "row_no"]
-    bucketed = report.withColumn(PARTITION, partition_label(hash_bucket([recipient], n_buckets)))
+    bucketed = labelled(report, hash_bucket([recipient], n_buckets))
     with store.transaction() as export:
         export.overwrite(table, bucketed.repartitionByRange(*order).sortWithinPartitions(*order))
         export.set_note(table, {"recipient": recipient, "n_buckets": n_buckets})

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandcast.session import concurrently
 from demandcast.sources.filesystem import FileSystem
 
 PARTITION = "part"
@@ -40,12 +42,17 @@ def partition_label(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit("none"))
 
 
+def labelled(df: DataFrame, value: Column) -> DataFrame:
+    """Mark ``df`` for storing with one partition per ``value``, such as a month or a bucket."""
+    return df.withColumn(PARTITION, partition_label(value))
+
+
 def partitioned(df: DataFrame, value: Column) -> DataFrame:
-    """Lay ``df`` out for storing with one partition per ``value``, such as a month or a bucket.
+    """``labelled``, for rows that do not lie together by ``value`` yet.
 
     Rebalancing gives small partitions one file each and spreads large ones over many tasks.
     """
-    return df.withColumn(PARTITION, partition_label(value)).hint("rebalance", PARTITION)
+    return labelled(df, value).hint("rebalance", PARTITION)
 
 
 def partitions_of(df: DataFrame, value: Column) -> list[str]:
@@ -140,6 +147,14 @@ class Transaction(Snapshot):
         for label, folder in self._write(f"{table}-{uuid.uuid4().hex}", df).items():
             entry["partitions"].setdefault(label, []).append(folder)
 
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several tables side by side."""
+        concurrently(self._spark, *(partial(self.append, *table) for table in tables.items()))
+
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
+        self.drop(*tables)
+        self.append_all(tables)
+
     def set_note(self, name: str, value: Any) -> None:
         self._state["notes"][name] = value
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.session import concurrently
 from demandcast.sources.filesystem import FileSystem
 from demandcast.sources.schemas import SCHEMAS, require_columns, to_ddl
 
@@ -35,7 +37,10 @@ class Warehouse:
             self._tables[name] = require_columns(stored, SCHEMAS[name], name)
         return self._tables[name]
 
-    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+    def tables(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Several tables by name, opened side by side."""
+        unopened = [name for name in names if name not in self._tables]
+        concurrently(self.spark, *(partial(self.table, name) for name in unopened))
         return {name: self.table(name) for name in names}
 
     def lookup(self, name: str) -> DataFrame:
@@ -44,11 +49,11 @@ class Warehouse:
         size = FileSystem(self.spark, self.root).size(self.path(name))
         return F.broadcast(table) if size <= BROADCAST_LIMIT_BYTES else table
 
-    @property
+    @cached_property
     def calendar(self) -> DataFrame:
         return self.lookup("calendar_days")
 
-    @property
+    @cached_property
     def specialties(self) -> DataFrame:
         return self.lookup("specialties")
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.session import cached
 from demandcast.sources.store import Snapshot, Transaction
 
 TALLY_TABLE = "month_tallies"
@@ -38,25 +37,24 @@ def close_months(tables: Transaction, attendances: DataFrame) -> None:
     Rows without a month are tallied too, but never reported: they still show that time has passed.
     """
     late = F.col("loaded_ts") >= _deadline()
-    with cached(attendances):
-        rows = attendances.select(
-            "month_start",
-            "dept_type",
-            (~late).cast("bigint").alias("on_time"),
-            late.cast("bigint").alias("late"),
-            F.col("loaded_ts").alias("last_loaded_ts"),
-        )
-        tallies = (
-            tables.read(TALLY_TABLE, like=rows)
-            .unionByName(rows)
-            .groupBy("month_start", "dept_type")
-            .agg(
-                F.sum("on_time").alias("on_time"),
-                F.sum("late").alias("late"),
-                F.max("last_loaded_ts").alias("last_loaded_ts"),
-            )
+    rows = attendances.select(
+        "month_start",
+        "dept_type",
+        (~late).cast("bigint").alias("on_time"),
+        late.cast("bigint").alias("late"),
+        F.col("loaded_ts").alias("last_loaded_ts"),
+    )
+    tallies = (
+        tables.read(TALLY_TABLE, like=rows)
+        .unionByName(rows)
+        .groupBy("month_start", "dept_type")
+        .agg(
+            F.sum("on_time").alias("on_time"),
+            F.sum("late").alias("late"),
+            F.max("last_loaded_ts").alias("last_loaded_ts"),
         )
-        tables.overwrite(TALLY_TABLE, tallies)
-        tables.append(LATE_TABLE, attendances.filter(late))
+    )
+    tables.drop(TALLY_TABLE)
+    tables.append_all({TALLY_TABLE: tallies, LATE_TABLE: attendances.filter(late)})
     closed = month_status(tables).filter("closed")
     tables.overwrite(CLOSED_TABLE, closed.select("month_start", "dept_type", "on_time"))

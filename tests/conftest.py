@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from demandcast.session import build_session
+from tests.made_up import odd_tables, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +12,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -41,3 +43,13 @@ def sample_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[dict]]:
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_data(odd_rows, tmp_path_factory) -> str:
+    return write_warehouse(tmp_path_factory.mktemp("warehouse"), odd_rows)

@@ -1,10 +1,17 @@
 """Helpers that the tests share: running SQL in DuckDB and comparing tables."""
 
+import inspect
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from demandcast.sources.schemas import SCHEMAS
 
@@ -50,3 +57,41 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+
+
+def frame(spark, schema: str, rows):
+    """A small DataFrame that lives in the plan, so that using it starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def counts_of(spark, series: dict[str, dict[date, int]]):
+    """Monthly counts keyed by ``name``."""
+    rows = [(name, *month) for name, months in series.items() for month in months.items()]
+    return frame(spark, "name string, month_start date, actual bigint", rows)
+
+
+def year_of(year: int, value, moys=range(1, 13)) -> dict[date, int]:
+    """Some months of a year; ``value`` is a number or a function of the month of year."""
+    return {date(year, moy, 1): value(moy) if callable(value) else value for moy in moys}
+
+
+@contextmanager
+def running_ahead(request, test: Callable, work: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``work`` for each selected case of a parametrised test, a few at a time.
+
+    On small data a job mostly waits for Spark to plan, so this shortens the tests severalfold.
+    The results are keyed by the test's parameter values.
+    """
+    names = list(inspect.signature(work).parameters)
+    cases = [
+        tuple(item.callspec.params[name] for name in names)
+        for item in request.session.items
+        if item.function is test
+    ]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(work, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
