@@ -56,21 +56,24 @@ def replay_models(
 ) -> DataFrame:
     """Fit each series as it stood some ``years_back``, seeing only the months before that run.
 
-    Beside ``years_back``, ``run_date`` and the model's columns, a row has ``observed``: the whole
-    history as a map from year to cells, to score against.
+    A row is a series' model with the ``years_back`` and ``run_date`` of its run.
     """
     by_series = years.repartition(*keys)
     runs = _run_table(config, years_back)
     repeated = by_series.select("*", F.inline(runs)).filter("cal_year <= year(run_date)")
-    models = fit_series(
+    return fit_series(
         months_before(repeated, F.col("run_date")),
         [*keys, "years_back", "run_date"],
         F.col("starts_from"),
         covered=_covered_moys(years, runs.run_date),
         extra=extra,
     )
-    observed = by_series.groupBy(*keys).agg(F.map_from_entries(years_in_order()).alias("observed"))
-    return models.join(observed, list(keys))
+
+
+def with_observed(models: DataFrame, years: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``observed``, the series' whole history as a map from year to cells, to score against."""
+    history = F.map_from_entries(years_in_order()).alias("observed")
+    return models.join(years.repartition(*keys).groupBy(*keys).agg(history), list(keys))
 
 
 def observed_actual() -> Column:
@@ -78,14 +81,8 @@ def observed_actual() -> Column:
     return cell_of(F.col("observed")[F.year("month_start")])
 
 
-def replay(
-    years: DataFrame,
-    keys: Sequence[str],
-    config: ForecastConfig,
-    years_back: Sequence[int],
-    extra: Sequence[Column] = (),
-) -> DataFrame:
-    """The monthly forecasts of several runs, each beside the ``actual`` that followed, if any.
+def project_runs(models: DataFrame, config: ForecastConfig, years_back: Sequence[int]) -> DataFrame:
+    """The monthly forecasts of replayed models, each over its own run's horizon.
 
     A past run's horizon is cut off at the end of the history. Run 0, the present one, is whole.
     """
@@ -96,10 +93,20 @@ def replay(
         return month_spine(horizon.first, last)
 
     run = F.col("years_back")
-    models = replay_models(years, keys, config, years_back, extra)
-    path = base_path(models, first_match((run == n, months_of(n)) for n in years_back))
-    monthly = apply_uplift(path, config.horizon.first.year - run)
-    return monthly.withColumn("actual", observed_actual())
+    path = base_path(models, first_match((run == back, months_of(back)) for back in years_back))
+    return apply_uplift(path, config.horizon.first.year - run)
+
+
+def replay(
+    years: DataFrame,
+    keys: Sequence[str],
+    config: ForecastConfig,
+    years_back: Sequence[int],
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """The monthly forecasts of several runs, each beside the ``actual`` that followed, if any."""
+    models = with_observed(replay_models(years, keys, config, years_back, extra), years, keys)
+    return project_runs(models, config, years_back).withColumn("actual", observed_actual())
 
 
 def scored_forecasts(

@@ -30,8 +30,10 @@ def cellwise(template: str, cells: str = "cells") -> Column:
     return F.expr(f"array({_each(template, cells)})")
 
 
-def cell_total(cells: str = "cells") -> Column:
-    return F.expr(_each("coalesce({cell}, 0)", cells, " + "))
+def cell_total(cells: str = "cells", filled_in: str | None = None) -> Column:
+    """The sum of the cells, or of those whose month also has a value in the cells ``filled_in``."""
+    cell = f"if(`{filled_in}`[{{moy}} - 1] IS NULL, NULL, {{cell}})" if filled_in else "{cell}"
+    return F.expr(_each(f"coalesce({cell}, 0)", cells, " + "))
 
 
 def cell_count(cells: str = "cells", test: str = "{cell} IS NOT NULL") -> Column:

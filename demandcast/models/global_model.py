@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.analysis.backtest import observed_actual, replay_models
+from demandcast.analysis.backtest import observed_actual, replay_models, with_observed
 from demandcast.config import ForecastConfig
 from demandcast.functions.cells import cell_of, cellwise
 from demandcast.functions.periods import month_spine, months_apart, shift_month
@@ -67,7 +67,8 @@ def demand_examples(
         _year_before_run(1).alias("year_before"),
     ]
     last_quarter = cellwise("if(pmod(month(run_date) - 1 - {moy}, 12) < 3, {cell}, NULL)", "last_year")
-    series = replay_models(years, keys, config, years_back, extra).withColumns(
+    models = replay_models(years, keys, config, years_back, extra)
+    series = with_observed(models, years, keys).withColumns(
         {
             "level": _typical_level(F.col("last_year")),
             "earlier_level": _typical_level(F.col("year_before")),

@@ -1,10 +1,12 @@
 """Ranges for a group's yearly totals, by resampling the errors of past runs.
 
 A provider's series miss together, so adding up ranges of single series would be wrong. The unit
-that is resampled is therefore a whole past year of the group: its summed actuals over its summed
-forecasts. A simulated future draws one first-year error, and then for each further year one
-*drift*, the change of a past run's error from one horizon year to the next. Errors thus build up
-along the horizon, also beyond the lead times that the history is long enough to show.
+that is resampled is therefore a whole past year of the group: all its actuals over all its
+forecasts, in the months that have both. Services that opened or closed are part of that.
+
+A simulated future draws one first-year error, and then for each further year one *drift*, the
+change of a past run's error from one horizon year to the next. Errors thus build up along the
+horizon, also beyond the lead times that the history is long enough to show.
 """
 
 from __future__ import annotations
@@ -14,37 +16,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.analysis.backtest import PAST_RUNS, replay
+from demandcast.analysis.backtest import PAST_RUNS, project_runs, replay_models
 from demandcast.config import ForecastConfig
+from demandcast.functions.cells import cell_total, sum_into_cells
 from demandcast.functions.keys import hash_bucket
 from demandcast.functions.periods import financial_year
 from demandcast.functions.values import computed_once
+from demandcast.operators.years import monthly_rows
 from demandcast.session import materialise
 
-# A group's few errors are mixed with these quantiles of everybody's, which also serve new groups.
-SHARED_QUANTILES = (0.05, 0.275, 0.5, 0.725, 0.95)
+# A group's own errors are too few to draw from alone. Its urn holds this many quantiles of all
+# groups' errors, and each of its own several times.
+SHARED_QUANTILES = 50
+OWN_COPIES = 4
 
 
 def _yearly_errors(
     years: DataFrame, keys: Sequence[str], group: str, config: ForecastConfig
 ) -> DataFrame:
-    """Per group, run and financial year: the forecast ``total`` and the year's log ``error``."""
-    scored = F.isnotnull("actual") & F.isnotnull("forecast")
-    expected = F.sum(F.when(scored, F.col("forecast").cast("double")))
-    totals = (
-        replay(years, keys, config, [0, *PAST_RUNS])
-        .groupBy(group, "years_back", financial_year().alias("fin_year"))
-        .agg(
-            F.try_sum("forecast").alias("total"),
-            F.ln(F.try_divide(F.sum(F.when(scored, F.col("actual"))), expected)).alias("miss"),
-        )
+    """Per group, run and financial year: the forecast ``total`` and the log ``error`` or drift."""
+    runs, fin_year = [0, *PAST_RUNS], financial_year().alias("fin_year")
+    planned = (
+        project_runs(replay_models(years, keys, config, runs), config, runs)
+        .withColumn("amount", F.col("forecast").cast("double"))
+        .groupBy(group, "years_back", fin_year)
+        .agg(F.try_sum("forecast").alias("total"), sum_into_cells("amount").alias("planned"))
+    )
+    months = monthly_rows(years, [group])
+    reported = months.groupBy(group, fin_year).agg(sum_into_cells("actual").alias("reported"))
+    ratio = F.try_divide(
+        cell_total("reported", filled_in="planned"), cell_total("planned", filled_in="reported")
     )
     in_order = Window.partitionBy(group, "years_back").orderBy("fin_year")
-    return totals.withColumns(
-        {
-            "is_first": F.row_number().over(in_order) == 1,
-            "error": F.col("miss") - F.lag("miss", default=0.0).over(in_order),
-        }
+    return (
+        planned.join(reported, [group, "fin_year"], "left")
+        .select(group, "years_back", "fin_year", "total", F.ln(ratio).alias("miss"))
+        .withColumn("is_first", F.row_number().over(in_order) == 1)
+        .withColumn("error", F.col("miss") - F.lag("miss", default=0.0).over(in_order))
+    )
+
+
+def _brought_up_to_date(yearly: DataFrame, config: ForecastConfig) -> DataFrame:
+    """Rescale each year's errors to the size that their trend points to for the plan year.
+
+    Errors grow as a history ages and collects closed services, so old ones understate new ones.
+    """
+    size = F.abs("error")
+    age = F.col("fin_year") - financial_year(F.lit(config.horizon.first))
+    then = yearly.groupBy("is_first", "fin_year").agg(F.avg(size).alias("size_then"))
+    now = yearly.groupBy("is_first").agg(
+        F.greatest(F.regr_intercept(size, age), F.avg(size)).alias("size_now")
+    )
+    scale = F.round(F.zeroifnull(F.try_divide("size_now", "size_then")), 3)
+    # There are two rows of sizes per financial year.
+    sized = yearly.join(F.broadcast(then.join(now, "is_first")), ["is_first", "fin_year"])
+    return sized.withColumn("error", F.col("error") * scale)
+
+
+def _with_urns(plan: DataFrame, errors: DataFrame, group: str) -> DataFrame:
+    """Add to each planned year the ``urn`` of errors that it draws from, and ``n_errors``."""
+
+    def quantiles(rows: Column) -> Column:
+        # Rounding bounds the number of distinct values that the exact percentile has to hold.
+        shares = [(n + 0.5) / SHARED_QUANTILES for n in range(SHARED_QUANTILES)]
+        return F.coalesce(F.percentile(F.when(rows, F.round("error", 3)), shares), F.lit([0.0]))
+
+    is_first = F.col("is_first")
+    shared = errors.agg(F.array(quantiles(~is_first), quantiles(is_first))).scalar()
+    own = errors.groupBy(group, "is_first").agg(F.sort_array(F.collect_list("error")).alias("own"))
+    urn = F.concat(F.flatten(F.array_repeat("own", OWN_COPIES)), shared[is_first.cast("int")])
+    return plan.join(own, [group, "is_first"]).withColumns(
+        {"urn": urn, "n_errors": F.size("own").cast("bigint")}
     )
 
 
@@ -61,27 +103,6 @@ def plan_total_ranges(
     ``median_total`` differs from the plan where past runs were biased. ``n_errors`` counts the
     group's own past errors behind the year's draw. Draws come from a hash, so results repeat.
     """
-    yearly = materialise(_yearly_errors(years, keys, group, config), "errors")
-    own = yearly.groupBy(group, "is_first").agg(F.sort_array(F.collect_list("error")).alias("own"))
-
-    def shared(rows: Column) -> Column:
-        rounded = F.when(rows, F.round("error", 3))
-        return F.coalesce(F.percentile(rounded, list(SHARED_QUANTILES)), F.array(F.lit(0.0)))
-
-    is_first = F.col("is_first")
-    everybody = yearly.agg(F.array(shared(is_first), shared(~is_first))).scalar()
-    own_errors = F.coalesce("own", F.array().cast("array<double>"))
-    plan = (
-        yearly.filter("years_back = 0")
-        .join(own, [group, "is_first"], "left")
-        .select(
-            group,
-            "fin_year",
-            F.col("total").alias("forecast_total"),
-            F.size(own_errors).cast("bigint").alias("n_errors"),
-            F.concat(own_errors, everybody[(~is_first).cast("int")]).alias("urn"),
-        )
-    )
 
     def simulate(path: Column) -> Column:
         def add_draw(error: Column, year: Column) -> Column:
@@ -90,12 +111,17 @@ def plan_total_ranges(
 
         return F.aggregate("urns", F.lit(0.0), add_draw)
 
-    urns = F.collect_list(F.struct("fin_year", "urn")).over(Window.partitionBy(group).orderBy("fin_year"))
+    yearly = materialise(_yearly_errors(years, keys, group, config), "errors")
+    plan = _with_urns(yearly.filter("years_back = 0"), _brought_up_to_date(yearly, config), group)
+    so_far = Window.partitionBy(group).orderBy("fin_year")
     paths = F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(n_paths)), simulate))
     tail = (100 - percent) / 200
     totals = [
-        (F.col("forecast_total") * F.exp(F.col("paths")[round(share * (n_paths - 1))])).alias(name)
-        for name, share in {"lower_total": tail, "median_total": 0.5, "upper_total": 1 - tail}.items()
+        (F.col("total") * F.exp(F.col("paths")[round(share * (n_paths - 1))])).alias(name)
+        for name, share in (("lower_total", tail), ("median_total", 0.5), ("upper_total", 1 - tail))
     ]
-    simulated = plan.withColumn("urns", urns).withColumn("paths", computed_once(paths))
-    return simulated.select(group, "fin_year", "forecast_total", "n_errors", *totals)
+    return (
+        plan.withColumn("urns", F.collect_list(F.struct("fin_year", "urn")).over(so_far))
+        .withColumn("paths", computed_once(paths))
+        .select(group, "fin_year", F.col("total").alias("forecast_total"), "n_errors", *totals)
+    )
