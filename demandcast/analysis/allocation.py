@@ -45,7 +45,10 @@ def allocate_top_down(
     pools = list(pool_keys)
     recent = total_within(config.recent_year)
     model = fit_series(
-        sum_years(years, pools), pools, F.lit(config.anchor_month), extra=[recent.alias("weight_sum")]
+        sum_years(years, pools),
+        pools,
+        F.lit(config.anchor_month),
+        extra=[recent.alias("weight_sum")],
     )
     pool_months = (
         Forecast(model, pools, config.horizon)
@@ -107,7 +110,9 @@ def monthly_stays(admissions: DataFrame, keys: Sequence[str]) -> DataFrame:
     ended = F.col("discharge_ts") >= F.col("admit_ts")
     nights = F.when(ended, F.datediff("discharge_ts", "admit_ts"))
     return admissions.groupBy("month_start", *keys).agg(
-        F.count("*").alias("actual"), F.count(nights).alias("n_stays"), F.sum(nights).alias("nights")
+        F.count("*").alias("actual"),
+        F.count(nights).alias("n_stays"),
+        F.sum(nights).alias("nights"),
     )
 
 
@@ -128,5 +133,6 @@ def occupied_beds(forecast: DataFrame, stays: DataFrame, typical: MonthSpan) ->
     return (
         forecast.join(lengths, "specialty", "left")
         .withColumns({"mean_nights": mean_nights, "n_stays": F.zeroifnull("n_stays")})
-        .select("specialty", "month_start", "forecast", "n_stays", "mean_nights", beds.alias("beds"))
+        .select("specialty", "month_start", "forecast", "n_stays", "mean_nights")
+        .withColumn("beds", beds)
     )

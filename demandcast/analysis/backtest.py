@@ -115,7 +115,7 @@ def scored_forecasts(
     config: ForecastConfig,
     years_back: Sequence[int] = PAST_RUNS,
 ) -> DataFrame:
-    """The past forecasts that have an actual. A missing month is not a zero, so it is not scored."""
+    """The past forecasts that have an actual. A missing month is no zero, so it is not scored."""
     return replay(years, keys, config, years_back).filter(F.isnotnull("actual"))
 
 
@@ -132,7 +132,7 @@ def errors_by_lead(scored: DataFrame) -> DataFrame:
 
 
 def error_quantiles(scored: DataFrame, groups: Sequence[str], accuracy: int = 1000) -> DataFrame:
-    """Quantiles of the relative error per group, from sketches that are off by 1/accuracy in rank."""
+    """Sketched quantiles of the relative error per group, off by up to 1/accuracy in rank."""
     error = F.try_divide(F.abs(F.col("forecast") - F.col("actual")), "actual")
     quantiles = F.percentile_approx("error", [0.5, 0.8, 0.95], accuracy)
     return (

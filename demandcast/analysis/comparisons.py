@@ -59,7 +59,8 @@ def compare_scenarios(
     years = blank_months(repeated, by_scenario(Scenario.left_out))
     series, pools = [*keys, "scenario"], [*pool_keys, "scenario"]
     anchor = by_scenario(lambda s: lagged_anchors(config.anchor_month, s.lags))
-    model = fit_series(years, series, anchor, pool_keys=pools, covered=covered_moys(years, "scenario"))
+    covered = covered_moys(years, "scenario")
+    model = fit_series(years, series, anchor, pool_keys=pools, covered=covered)
     totals = (
         Forecast(model, series, config.horizon, pools)
         .monthly()
@@ -102,7 +103,7 @@ def _side_by_side(
 def outage_impact(
     years: DataFrame, rules: DataFrame, keys: Sequence[str], config: ForecastConfig
 ) -> DataFrame:
-    """For each series that closure rules touch, its forecast total with and without those months."""
+    """For each series that closure rules touch, its total with and without the closed months."""
     runs = {"before": config, "after": config}
     attached = attach_outages(years, rules, config.anchor_month).repartition(*keys)
     sides = blank_months(
@@ -130,11 +131,13 @@ def forecast_revision(
     Each run sees only the counts whose ``loaded_ts`` precedes its date.
     """
     old = config.months_earlier(months_before)
-    known_then = (F.col("loaded_ts") < local_time(old.run_date)) & (F.col("month_start") < old.run_month)
+    loaded_then = F.col("loaded_ts") < local_time(old.run_date)
+    known_then = loaded_then & (F.col("month_start") < old.run_month)
     known_now = loaded_between(usable_counts(counts, keys, config), None, config.run_date)
     layers = annualise(known_now.withColumn("known_then", known_then), [*keys, "known_then"])
     seen_by = F.when(F.col("known_then"), F.lit(["old", "new"])).otherwise(F.lit(["new"]))
-    sides = sum_years(layers.repartition(*keys).withColumn("side", F.explode(seen_by)), [*keys, "side"])
+    sided = layers.repartition(*keys).withColumn("side", F.explode(seen_by))
+    sides = sum_years(sided, [*keys, "side"])
 
     unchanged = F.col("old_total") == F.col("new_total")
     status = first_match([(F.isnull("old_method"), "new"), (unchanged, "same")], "revised")

@@ -124,7 +124,8 @@ def abnormal_years(years: DataFrame, keys: Sequence[str], across: str) -> DataFr
         F.count_if(total * 8 > around * 5).alias("n_high"),
     )
     middle = {"lower": lambda n: F.shiftright(n + 1, 1), "upper": lambda n: F.shiftright(n, 1) + 1}
-    medians = order_statistics(judged.withColumn("ratio", total * 2 / around), groups, "ratio", middle)
+    ratios = judged.withColumn("ratio", total * 2 / around)
+    medians = order_statistics(ratios, groups, "ratio", middle)
     return verdicts.join(medians, groups).select(
         *verdicts.columns,
         ((F.col("lower") + F.col("upper")) / 2).alias("median_ratio"),
@@ -148,14 +149,17 @@ def cutover_months(years: DataFrame) -> DataFrame:
     )
 
 
-def cutover_level_shift(counts: DataFrame, keys: Sequence[str], config: ForecastConfig) -> DataFrame:
+def cutover_level_shift(
+    counts: DataFrame, keys: Sequence[str], config: ForecastConfig
+) -> DataFrame:
     """Compare the eleven months after a change of systems with the same months a year earlier.
 
     The month of the change is left out, as both systems report in it. It is found among all
     counts, but only months that the run may learn from are compared.
     """
     years = annualise(counts, [*keys, "feed"])
-    months = monthly_rows(years.join(cutover_months(years), "provider_id"), [*keys, "cutover_month"])
+    changed = years.join(cutover_months(years), "provider_id")
+    months = monthly_rows(changed, [*keys, "cutover_month"])
     offset = F.col("offset")
     pairs = (
         usable_counts(months, keys, config)

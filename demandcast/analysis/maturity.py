@@ -14,7 +14,7 @@ from demandcast.session import materialise
 
 
 def lag_triangle(admissions: DataFrame) -> DataFrame:
-    """Per stay class and month, the admissions loaded after each lag and the share known by then."""
+    """Per stay class and month, the admissions loaded at each lag and the share known by then."""
     lag = F.greatest(months_apart("month_start", "loaded_ts"), F.lit(0))
     lagged = admissions.filter(F.isnotnull("month_start")).withColumn("lag_months", lag)
     month = Window.partitionBy("stay_class", "month_start")
@@ -26,7 +26,9 @@ def lag_triangle(admissions: DataFrame) -> DataFrame:
     )
 
 
-def nowcast(admissions: DataFrame, run_date: date, recent: MonthSpan, mature: MonthSpan) -> DataFrame:
+def nowcast(
+    admissions: DataFrame, run_date: date, recent: MonthSpan, mature: MonthSpan
+) -> DataFrame:
     """Scale up the counts of ``recent`` months by how complete ``mature`` ones were at that age.
 
     Completeness is shared by all specialties of a stay class.

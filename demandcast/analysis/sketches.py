@@ -62,7 +62,7 @@ def stay_quantiles(admissions: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 
 def busiest_practices(attendances: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """The practices with at least ``min_share`` of a site's attendances, by a frequent-items sketch.
+    """The practices with ``min_share`` or more of a site's attendances, by a frequency sketch.
 
     The sketch is sized to err by under a twentieth of that share, and the cut is a tenth below
     it, so that no qualifying practice is missed.

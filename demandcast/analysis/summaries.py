@@ -30,22 +30,27 @@ def financial_year_totals(forecast: Forecast, levels: Mapping[str, Sequence[str]
         .agg(
             sum_into_cells("forecast", "fin_month").alias("cells"),
             F.try_sum("forecast").alias("total"),
+            F.min("fin_month").alias("earliest"),
         )
     )
 
     def grouping_id(used: Sequence[str]) -> int:
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in used)
 
-    level = first_match((F.grouping_id() == grouping_id(used), name) for name, used in levels.items())
+    level = first_match(
+        (F.grouping_id() == grouping_id(used), name) for name, used in levels.items()
+    )
+    overflowed = F.isnull("total") & F.isnotnull(F.array_max("cells"))
     groupings = [["fin_year", *used] for used in levels.values()]
     totals = series_years.groupingSets(groupings, "fin_year", *keys).agg(
         level.alias("plan_level"),
-        F.try_sum("total").alias("forecast_total"),
+        F.when(~F.bool_or(overflowed), F.try_sum("total")).alias("forecast_total"),
         F.count("*").alias("n_series"),
         cellwise("try_sum({cell})").alias("months"),
+        F.min("earliest").alias("earliest"),
     )
     peak = F.array_max("months")
-    months_to_peak = F.array_position("months", peak).cast("int") - 1
+    months_to_peak = F.coalesce(F.array_position("months", peak).cast("int"), "earliest") - 1
     return totals.select(
         "plan_level",
         *keys,

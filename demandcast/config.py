@@ -55,7 +55,7 @@ class MonthSpan:
 
 @dataclass(frozen=True)
 class Closure:
-    """Months in which the series with ``column == value`` were shut, and so say nothing of demand."""
+    """Months in which the series with ``column == value`` were shut, and say nothing of demand."""
 
     column: str
     value: object

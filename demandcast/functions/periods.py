@@ -87,6 +87,11 @@ def month_spine(first: Column | date, last: Column | date) -> Column:
     return F.when(first <= last, months).otherwise(F.array().cast("array<date>"))
 
 
+def day_block(day: Column | str, n_days: int) -> Column:
+    """Number the calendar in blocks; two moments in one block are under ``n_days`` apart."""
+    return F.floor(F.datediff(day, F.lit(date(1970, 1, 1))) / n_days)
+
+
 def financial_year(day: Column | str = "month_start") -> Column:
     """The calendar year in which a day's April-to-March year starts."""
     return F.year(F.add_months(day, 1 - FINANCIAL_YEAR_START))

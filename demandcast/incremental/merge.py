@@ -43,7 +43,7 @@ def upsert(
 
 
 def add_admissions(tables: Transaction, counts: DataFrame, period: date | None) -> None:
-    """Add a batch's monthly admission counts to the stored ones, noting what came after the backlog.
+    """Add a batch's admission counts to the stored ones, noting what came after the backlog.
 
     The table has a row per month, specialty and stay class whatever the number of episodes, so it
     is rewritten whole.

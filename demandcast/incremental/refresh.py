@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import ForecastConfig
@@ -21,6 +21,22 @@ HISTORY_TABLE = "history_years"
 FORECAST_TABLE = "forecast"
 
 
+def _require_same_setup(tables: Transaction, *setup: object) -> None:
+    """Rows made under other settings cannot be mixed with the stored ones."""
+    stored = tables.note("setup", repr(setup))
+    if stored != repr(setup):
+        raise ValueError(f"the stored forecast was made with {stored}, not {setup}")
+    tables.set_note("setup", stored)
+
+
+def _reach(arrivals: DataFrame, bucket: Column) -> tuple[list[str], list[int]]:
+    """The buckets, and the months of year, in which year rows have a value."""
+    cells = arrivals.select(
+        partition_label(bucket).alias("bucket"), F.explode(filled_moys()).alias("moy")
+    )
+    return cells.agg(F.collect_set("bucket"), F.collect_set("moy")).first()
+
+
 def refresh_forecast(
     tables: Transaction,
     counts: DataFrame,
@@ -34,37 +50,33 @@ def refresh_forecast(
     buckets. A month of year that no series had before changes what counts as complete, and then
     every series is forecast anew. A row's ``revision`` numbers the batch that made it, from 0.
     """
-    setup = repr((tuple(keys), config, n_buckets))
-    if tables.note("setup", setup) != setup:
-        raise ValueError(f"the stored forecast was made with {tables.note('setup')}, not {setup}")
+    _require_same_setup(tables, list(keys), config, n_buckets)
     bucket = hash_bucket(keys[:1], n_buckets)
-    known_moys = set(tables.note("covered_moys", []))
+    known_moys = tables.note("covered_moys", [])
     revision = tables.note("revision", -1) + 1
 
-    with cached(history_years(counts, keys, config)) as arrivals:
-        reach = arrivals.select(partition_label(bucket).alias("bucket"), F.explode(filled_moys()))
-        touched, moys = reach.agg(F.collect_set("bucket"), F.collect_set("col")).first()
-        covered = sorted(known_moys.union(moys))
-
-        history = sum_years(tables.read(HISTORY_TABLE, touched, like=arrivals).unionByName(arrivals), keys)
-        tables.replace(HISTORY_TABLE, partitioned(history, bucket), touched)
-
-        everything = len(covered) > len(known_moys)
-        if everything:
-            touched = list(tables.folders(HISTORY_TABLE))
-        years = tables.read(HISTORY_TABLE, touched)
-        affected = years if everything else select_series(years, arrivals, keys)
-        model = fit_series(
-            affected, keys, F.lit(config.anchor_month), covered=F.lit(covered).cast("array<int>")
-        )
+    def forecast_rows(years: DataFrame, covered: list[int]) -> DataFrame:
+        anchor, moys = F.lit(config.anchor_month), F.lit(covered).cast("array<int>")
         # Series go to their buckets while each is still one row.
-        forecast = Forecast(partitioned(model, bucket), keys, config.horizon)
-        rows = forecast.monthly().withColumn("revision", F.lit(revision))
-        if not everything:
-            stored = tables.read(FORECAST_TABLE, touched, like=rows)
-            rows = rows.unionByName(stored.join(distinct_series(arrivals, keys), list(keys), "left_anti"))
-        tables.replace(FORECAST_TABLE, labelled(rows, bucket), touched)
-
-    tables.set_note("setup", setup)
+        model = partitioned(fit_series(years, keys, anchor, covered=moys), bucket)
+        monthly = Forecast(model, keys, config.horizon).monthly()
+        return monthly.withColumn("revision", F.lit(revision))
+
+    with cached(history_years(counts, keys, config)) as arrivals:
+        touched, moys = _reach(arrivals, bucket)
+        combined = tables.read(HISTORY_TABLE, touched, like=arrivals).unionByName(arrivals)
+        tables.replace(HISTORY_TABLE, partitioned(sum_years(combined, keys), bucket), touched)
+
+        covered = sorted({*known_moys, *moys})
+        if covered != known_moys:
+            everything = forecast_rows(tables.read(HISTORY_TABLE), covered)
+            tables.overwrite(FORECAST_TABLE, labelled(everything, bucket))
+        else:
+            affected = select_series(tables.read(HISTORY_TABLE, touched), arrivals, keys)
+            fresh = forecast_rows(affected, covered)
+            stored = tables.read(FORECAST_TABLE, touched, like=fresh)
+            kept = stored.join(distinct_series(arrivals, keys), list(keys), "left_anti")
+            tables.replace(FORECAST_TABLE, labelled(kept.unionByName(fresh), bucket), touched)
+
     tables.set_note("covered_moys", covered)
     tables.set_note("revision", revision)

@@ -20,8 +20,10 @@ SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 11))
 ERROR_TOLERANCE = 1e-9
 
 
-def trend_season_regression(history: DataFrame, keys: Sequence[str], horizon: MonthSpan) -> DataFrame:
-    """Forecast by least squares on log demand, with a linear trend and a constant per month of year.
+def trend_season_regression(
+    history: DataFrame, keys: Sequence[str], horizon: MonthSpan
+) -> DataFrame:
+    """Forecast by least squares on log demand, with a trend and a constant per month of year.
 
     The trend comes only from comparing like months, so partial years cannot mislead it. That also
     gives it a closed form: co-moments within each month of year, summed over the series.

@@ -35,7 +35,7 @@ def _log_ratio(value: Column, usual: Column) -> Column:
 
 
 def _year_before_run(years: int) -> Column:
-    """Aggregate over year rows: the cells of the twelve months that ended ``years`` before a run."""
+    """Aggregate over year rows: the cells of the twelve months ending ``years`` before a run."""
     year = f"year(run_date) - {years} - if({{moy}} < month(run_date), 0, 1)"
     return cellwise(f"max(if(cal_year = {year}, {{cell}}, NULL))")
 
@@ -66,7 +66,8 @@ def demand_examples(
         _year_before_run(0).alias("last_year"),
         _year_before_run(1).alias("year_before"),
     ]
-    last_quarter = cellwise("if(pmod(month(run_date) - 1 - {moy}, 12) < 3, {cell}, NULL)", "last_year")
+    months_ago = "pmod(month(run_date) - 1 - {moy}, 12)"
+    last_quarter = cellwise(f"if({months_ago} < 3, {{cell}}, NULL)", "last_year")
     models = replay_models(years, keys, config, years_back, extra)
     series = with_observed(models, years, keys).withColumns(
         {
@@ -75,7 +76,10 @@ def demand_examples(
             "latest_level": _typical_level(last_quarter),
         }
     )
-    months = expand_series(series, month_spine(shift_month("run_date"), shift_month("run_date", 11)))
+    next_year = month_spine(shift_month("run_date"), shift_month("run_date", 11))
+    months = expand_series(series, next_year).withColumn(
+        "baseline", F.coalesce(cell_of("seasonal_means"), "overall_mean")
+    )
     baseline = F.col("baseline")
     season = _log_ratio(baseline, F.col("overall_mean"))
     features = F.array(
@@ -88,7 +92,7 @@ def demand_examples(
         season / F.greatest(cell_of("month_counts"), F.lit(1)),
         season / F.sqrt(baseline + PSEUDO_COUNT),
     )
-    return months.withColumn("baseline", F.coalesce(cell_of("seasonal_means"), "overall_mean")).select(
+    return months.select(
         *keys,
         "years_back",
         "month_start",
@@ -120,4 +124,5 @@ def predict_demand(model: LinearRegressionModel, examples: DataFrame) -> DataFra
     """Add ``predicted``, to a thousandth of an admission."""
     scored = model.transform(examples.withColumn("features", array_to_vector("signals")))
     demand = (F.col("baseline") + PSEUDO_COUNT) * F.exp("prediction") - PSEUDO_COUNT
-    return scored.select(*examples.columns, F.round(F.greatest(demand, F.lit(0.0)), 3).alias("predicted"))
+    predicted = F.round(F.greatest(demand, F.lit(0.0)), 3)
+    return scored.select(*examples.columns, predicted.alias("predicted"))

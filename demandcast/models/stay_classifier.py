@@ -32,7 +32,9 @@ def _describe(admissions: DataFrame) -> DataFrame:
 
 
 def _encode(described: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return hasher.transform(described)
 
 

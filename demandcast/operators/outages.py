@@ -34,7 +34,9 @@ def attach_outages(rows: DataFrame, rules: DataFrame, until: date) -> DataFrame:
     """Add ``closed_bits``: the months of a row's ``cal_year`` in which its service was closed."""
     closed = closed_months(rules, until)
     services = closed.withColumnRenamed("bits", "_service")
-    providers = closed.filter(F.isnull("specialty")).selectExpr("provider_id", "cal_year", "bits AS _all")
+    providers = closed.filter(F.isnull("specialty")).select(
+        "provider_id", "cal_year", F.col("bits").alias("_all")
+    )
     bits = F.zeroifnull("_service").bitwiseOR(F.zeroifnull("_all"))
     return (
         rows.join(services, ["provider_id", "specialty", "cal_year"], "left")

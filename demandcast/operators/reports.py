@@ -94,7 +94,9 @@ def yearly_overlay(matrix: DataFrame, keys: Sequence[str], run_date: date) -> Da
     ``band`` sets the years just after the run apart from past and later ones.
     """
     years_ahead = F.col("cal_year") - run_date.year
-    band = first_match([(years_ahead <= 0, "past"), (years_ahead <= HIGHLIGHTED_YEARS, "next")], "later")
+    band = first_match(
+        [(years_ahead <= 0, "past"), (years_ahead <= HIGHLIGHTED_YEARS, "next")], "later"
+    )
     points = matrix.select("*", F.posexplode(F.array(*MONTH_COLUMNS)).alias("_slot", "demand"))
     return points.select(
         *keys,

@@ -28,7 +28,7 @@ def interim_months(anchor: Column | str, horizon: MonthSpan) -> Column:
 
 
 def expand_series(series: DataFrame, months: Column) -> DataFrame:
-    """Repeat each row for every month in its array of ``months``, as ``month_start`` and ``moy``."""
+    """Repeat each row for every month in its ``months`` array, as ``month_start`` and ``moy``."""
     expanded = series.withColumn("month_start", F.explode(months))
     return expanded.withColumn("moy", F.month("month_start"))
 
@@ -53,7 +53,7 @@ def base_path(model: DataFrame, months: Column) -> DataFrame:
 
 
 def apply_uplift(path: DataFrame, first_year: Column | int) -> DataFrame:
-    """Add the year's ``uplift`` to a base path, and their product in whole units as ``forecast``."""
+    """Add the year's ``uplift`` to a base path, and their truncated product as ``forecast``."""
     uplifted = path.withColumn("uplift", compound_uplift(F.year("month_start"), first_year))
     return uplifted.withColumn("forecast", whole_units(F.col("base") * F.col("uplift")))
 

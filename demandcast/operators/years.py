@@ -89,7 +89,7 @@ def total_within(span: MonthSpan) -> Column:
 
 
 def years_in_order() -> Column:
-    """Aggregate over one series' year rows: an array of ``cal_year`` and ``cells``, oldest first."""
+    """Aggregate over a series' year rows: an array of ``cal_year`` and ``cells``, oldest first."""
     return F.expr("sort_array(collect_list(struct(cal_year, cells)))")
 
 

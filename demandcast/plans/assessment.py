@@ -92,7 +92,8 @@ def outage_impact(
     """Show how leaving out notified closures changes next year's total of the series they touch."""
     providers = Providers(spark, data_dir, settings)
     config = settings.config.for_plan_year()
-    return comparisons.outage_impact(providers.years(), providers.outage_rules(), SERIES_KEYS, config)
+    rules = providers.outage_rules()
+    return comparisons.outage_impact(providers.years(), rules, SERIES_KEYS, config)
 
 
 def switch_scenarios(
@@ -103,7 +104,8 @@ def switch_scenarios(
     for exclude_2020, lag_longer_stays in product((True, False), repeat=2):
         switches = {"exclude_2020": exclude_2020, "lag_longer_stays": lag_longer_stays}
         variant = replace(settings, **switches)
-        scenarios.append(comparisons.Scenario(switches, variant.config.excluded_years, variant.lags))
+        excluded_years = variant.config.excluded_years
+        scenarios.append(comparisons.Scenario(switches, excluded_years, variant.lags))
     counts = Providers(spark, data_dir, settings).counts
     return comparisons.compare_scenarios(counts, SERIES_KEYS, POOL_KEYS, settings.config, scenarios)
 

@@ -23,7 +23,9 @@ def _before_october(year: int) -> str:
 
 def _past_plan(year: int) -> str:
     anchor = f"DATE '{year}-09-01'"
-    return forecast_sql(_before_october(year), SERIES, anchor=anchor, first_year=year + 1, n_months=12)
+    return forecast_sql(
+        _before_october(year), SERIES, anchor=anchor, first_year=year + 1, n_months=12
+    )
 
 
 def _year_totals(history: str, anchor: str = ANCHOR) -> str:
@@ -66,7 +68,7 @@ FORECAST_INTERVALS = f"""
 
 def _candidates(year: int) -> str:
     return f"""
-        SELECT {SERIES}, month_start, unnest([1, 2, 3]) AS preference,
+        SELECT {SERIES}, month_start, unnest([1, 2, 3]) AS priority,
                unnest(['model', 'last_year', 'seasonal_mean']) AS candidate,
                unnest([forecast, latest, mean]) AS forecast
         FROM (SELECT *, month(month_start) AS moy FROM ({_past_plan(year)}))
@@ -83,8 +85,8 @@ BEST_METHODS = f"""
     winners AS (
         SELECT {SERIES}, candidate AS winner, sum(abs(forecast - actual))::BIGINT AS trial_error
         FROM ({_candidates(2022)}) JOIN history USING ({SERIES}, month_start)
-        GROUP BY {SERIES}, candidate, preference
-        QUALIFY row_number() OVER (PARTITION BY {SERIES} ORDER BY trial_error, preference) = 1
+        GROUP BY {SERIES}, candidate, priority
+        QUALIFY row_number() OVER (PARTITION BY {SERIES} ORDER BY trial_error, priority) = 1
     )
     SELECT {SERIES}, month_start, candidate AS winner, trial_error, forecast
     FROM ({_candidates(2024)}) LEFT JOIN winners USING ({SERIES})
@@ -144,7 +146,9 @@ def _scenario(exclude_2020: bool, lag: bool) -> str:
     """
 
 
-_SCENARIOS = " UNION ALL ".join(_scenario(*switches) for switches in product((True, False), repeat=2))
+_SCENARIOS = " UNION ALL ".join(
+    _scenario(*switches) for switches in product((True, False), repeat=2)
+)
 SCENARIO_TOTALS = f"""
     WITH totals AS ({_SCENARIOS})
     SELECT totals.*, totals.forecast_total - both_on.forecast_total AS difference
@@ -245,7 +249,9 @@ _DAY_SHARES = f"""
 """
 DAILY_ATTENDANCES = f"""
     SELECT dept_type, site, plan_date, weight, allocated AS attendances
-    FROM ({_largest_remainders(_DAY_SHARES, "forecast", "dept_type, site, month_start", "plan_date")})
+    FROM (
+        {_largest_remainders(_DAY_SHARES, "forecast", "dept_type, site, month_start", "plan_date")}
+    )
 """
 
 AMBULANCE_SHARE = f"""

@@ -160,4 +160,5 @@ def sampled_admissions_preview(
     with store.transaction() as tables:
         episodes = hospital.warehouse.table("episodes")
         tables.overwrite(SAMPLE_TABLE, sketches.sample_spells(episodes, one_in))
-    return sketches.estimate_from_sample(hospital.admission_events(store.read(SAMPLE_TABLE)), one_in)
+    admissions = hospital.admission_events(store.read(SAMPLE_TABLE))
+    return sketches.estimate_from_sample(admissions, one_in)

@@ -112,7 +112,9 @@ def _expected_months(until: str) -> str:
         WITH history AS ({HISTORY})
         SELECT * FROM (
             SELECT {SERIES}, median(actual) AS median_actual,
-                   unnest(generate_series(min(history.month_start), {until}, INTERVAL 1 MONTH))::DATE
+                   unnest(generate_series(
+                       min(history.month_start), {until}, INTERVAL 1 MONTH
+                   ))::DATE
                    AS month_start
             FROM history GROUP BY {SERIES}
         )

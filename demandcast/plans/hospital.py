@@ -79,7 +79,12 @@ class Hospital:
     def datasets(self) -> list[Dataset]:
         """The plan's sections, in order. All inputs are checked before any is worked on."""
         self.warehouse.tables([*EVENT_FEEDS, "specialties", "calendar_days"])
-        return [self.main_site(), self.satellite_sites(), self.ambulance_arrivals(), self.admissions()]
+        return [
+            self.main_site(),
+            self.satellite_sites(),
+            self.ambulance_arrivals(),
+            self.admissions(),
+        ]
 
     def plan(self) -> PlanningRun:
         return planning.planning_run(self.datasets(), self.settings.config)

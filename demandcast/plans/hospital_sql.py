@@ -1,5 +1,6 @@
 """What the jobs of ``hospital`` compute under the default settings, in DuckDB's SQL."""
 
+from demandcast.operators.extracts import NON_ACUTE_SPECIALTIES
 from demandcast.plans.model_sql import LAGGED_ANCHOR, forecast_sql, matrix_sql, uplifts_sql
 
 LEGACY_ATTENDANCE = "upper(site_code) = 'MH' AND year_month BETWEEN '201101' AND '201711'"
@@ -7,16 +8,14 @@ LEGACY_AMBULANCE = (
     "upper(site_code) = 'MH' AND year_month BETWEEN '201101' AND '202206' AND arrival_mode = '1'"
 )
 CURRENT_AMBULANCE = "ambulance_ts > TIMESTAMP '2022-06-01 23:59:59'"
-UNIT_NAME = "CASE upper(site_code) WHEN 'ZQ320' THEN 'North Unit' WHEN 'ZQ430' THEN 'South Unit' END"
+UNIT_NAME = (
+    "CASE upper(site_code) WHEN 'ZQ320' THEN 'North Unit' WHEN 'ZQ430' THEN 'South Unit' END"
+)
 SATELLITE_NAME = f"CASE upper(site_code) WHEN 'ZQ210' THEN 'Urgent Centre' ELSE {UNIT_NAME} END"
 STAY_CLASS = "CASE WHEN stay_days = '0' THEN '0 Day LoS' ELSE '1+ Day LoS' END"
 USABLE_MONTH = "month_start < DATE '2024-10-01' AND year(month_start) <> 2020"
 
-ACUTE_SPECIALTIES = """
-    SELECT * FROM specialties
-    WHERE NOT regexp_full_match(national_code,
-        '199|223|29[01]|331|34[4-6]|360|424|499|501|560|65[0-9]|66[0-2]|700|71[0-35]|72[0-7]|840|920')
-"""
+ACUTE_SPECIALTIES = f"SELECT * FROM specialties WHERE national_code NOT IN {NON_ACUTE_SPECIALTIES}"
 
 _CARRIED = "attendance_id, patient_id, practice_id, loaded_ts"
 ATTENDANCE_EVENTS = f"""
@@ -127,7 +126,9 @@ def _sections(main: str, satellite: str, ambulance: str, admissions: str, column
 
 def _by_pool(sections: str) -> str:
     return f"""
-        SELECT * REPLACE (if(section = 4, key_2, key_1) AS key_1, if(section = 4, NULL, key_2) AS key_2)
+        SELECT * REPLACE (
+            if(section = 4, key_2, key_1) AS key_1, if(section = 4, NULL, key_2) AS key_2
+        )
         FROM ({sections})
     """
 
@@ -168,7 +169,9 @@ PLAN_MATRIX = f"""
     SELECT section, key_1, key_2, cal_year, kind,
            row_number() OVER (ORDER BY section, key_1, key_2, cal_year, kind) AS row_no,
            COLUMNS('^m[0-9]+$')
-    FROM ({matrix_sql(_by_pool(CLEAN_HISTORIES), _by_pool(PLAN_FORECASTS), "section, key_1, key_2")})
+    FROM (
+        {matrix_sql(_by_pool(CLEAN_HISTORIES), _by_pool(PLAN_FORECASTS), "section, key_1, key_2")}
+    )
 """
 
 CHART_LINES = f"""

@@ -57,7 +57,8 @@ def upsert_episode_versions(
     backlog_until: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Maintain each episode's newest version, quarter by quarter, from a feed that amends rows."""
-    episodes = Warehouse(spark, data_dir).table("episodes").select("episode_id", *merge.VERSION_COLUMNS)
+    feed = Warehouse(spark, data_dir).table("episodes")
+    episodes = feed.select("episode_id", *merge.VERSION_COLUMNS)
     store = open_store(spark, output)
     for batch in load_batches(episodes, backlog_until, "quarter"):
         store.apply_once(batch.name, merge.upsert_episodes, batch.rows)
@@ -94,7 +95,7 @@ def roll_profile_forward(
     first, *later = (settings.config.months_earlier(months) for months in reversed(range(n_runs)))
     profiles.roll_forward(store, counts, SERIES_KEYS, first)
     recent = loaded_between(counts, first.run_date, None)
-    recent = materialise(recent.select(*SERIES_KEYS, "month_start", "actual", "loaded_ts"), "returns")
+    recent = materialise(recent.drop("return_id", "month_text", "feed"), "returns")
     for run in later:
         profiles.roll_forward(store, recent, SERIES_KEYS, run)
     return profiles.stored_profile(store, SERIES_KEYS)

@@ -26,7 +26,9 @@ def growth_sql(history: str, keys: str) -> str:
 def uplifts_sql(history: str, keys: str) -> str:
     return f"""
         SELECT *, pow(growth, cal_year - 2024) AS uplift
-        FROM (SELECT *, unnest(range(2025, 2032))::INT AS cal_year FROM ({growth_sql(history, keys)}))
+        FROM (
+            SELECT *, unnest(range(2025, 2032))::INT AS cal_year FROM ({growth_sql(history, keys)})
+        )
     """
 
 

@@ -1,4 +1,4 @@
-"""The jobs of ``modelling`` that have a closed form, under the default settings, in DuckDB's SQL."""
+"""What the closed-form jobs of ``modelling`` compute by default, in DuckDB's SQL."""
 
 from demandcast.plans.model_sql import SERIES
 from demandcast.plans.providers_sql import HISTORY, SEASONAL_PROFILE, SERIES_UPLIFTS
@@ -16,7 +16,8 @@ TREND_FORECAST = f"""
     ),
     slopes AS (
         SELECT {SERIES}, count(*) AS n_months,
-               coalesce(sum((t - mean_t) * (y - mean_y)) / nullif(sum((t - mean_t) ** 2), 0), 0) AS b
+               coalesce(sum((t - mean_t) * (y - mean_y)) / nullif(sum((t - mean_t) ** 2), 0), 0)
+               AS b
         FROM centred GROUP BY ALL
     )
     SELECT {SERIES}, {_PLAN_MONTH} AS month_start, n_months, exp(12 * b) AS yearly_growth,
@@ -36,7 +37,8 @@ SMOOTHED_FORECAST = f"""
                0::DOUBLE AS error
         FROM adjusted WHERE n = 1
         UNION ALL
-        SELECT {SERIES}, n + 1, alpha, level + alpha * (z - level), error + (z - level) * (z - level)
+        SELECT {SERIES}, n + 1, alpha, level + alpha * (z - level),
+               error + (z - level) * (z - level)
         FROM smoothed JOIN adjusted USING ({SERIES}, n)
     ),
     best AS (

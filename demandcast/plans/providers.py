@@ -128,7 +128,7 @@ def forecast_pooled(
     settings: PlanSettings = AUTUMN_2024,
     output: str | None = None,
 ) -> DataFrame:
-    """Forecast with growth shared per provider and stay class, and longer stays anchored earlier."""
+    """Forecast with growth shared per provider and stay class, anchoring longer stays earlier."""
     fitted = Providers(spark, data_dir, settings).pooled_forecast()
     return deliver_forecast(fitted, settings.run_date, output)
 

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from demandcast.functions import codes, keys, periods
 from demandcast.functions.cells import month_columns
-from demandcast.operators import extracts, feeds, forecast, growth, history, reports, timeline, years
+from demandcast.operators import (
+    extracts,
+    feeds,
+    forecast,
+    growth,
+    history,
+    reports,
+    timeline,
+    years,
+)
 from demandcast.operators.model import CHAIN
 from demandcast.plans.delivery import UPLIFT_TABLE, open_archive
 from demandcast.plans.hospital import WIDE_REPORT, Hospital
@@ -37,7 +46,11 @@ def conformed_legacy_feed(
     name, rules = "satellite_legacy", settings.attendance_rules
     return feeds.conform_feed(
         Warehouse(spark, data_dir).table(name),
-        {"site": rules.site(name), "attendance_id": "attendance_id", "arrival_date": "arrival_date"},
+        {
+            "site": rules.site(name),
+            "attendance_id": "attendance_id",
+            "arrival_date": "arrival_date",
+        },
         {"feed": name, "dept_type": rules.satellite_legacy_dept_type},
     )
 
@@ -167,7 +180,8 @@ def series_list(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
     """List the series that get a forecast."""
-    return history.distinct_series(Providers(spark, data_dir, settings).usable_counts(), SERIES_KEYS)
+    usable = Providers(spark, data_dir, settings).usable_counts()
+    return history.distinct_series(usable, SERIES_KEYS)
 
 
 def series_labels(
@@ -262,7 +276,8 @@ def series_interim_months(
 ) -> DataFrame:
     """List the unpublished months that each anchored series is carried through."""
     months = F.explode(timeline.interim_months("anchor_month", settings.horizon))
-    return series_anchors(spark, data_dir, settings).select(*SERIES_KEYS, months.alias("month_start"))
+    anchored = series_anchors(spark, data_dir, settings)
+    return anchored.select(*SERIES_KEYS, months.alias("month_start"))
 
 
 def pool_interim_months(
@@ -284,7 +299,7 @@ def horizon_grid(
 def pooled_timeline(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
-    """Show the pooled forecast's path before growth, in which longer stays start a month earlier."""
+    """Show the pooled forecast's path before growth, where longer stays start a month earlier."""
     return Providers(spark, data_dir, settings).pooled_forecast().timeline()
 
 
@@ -320,7 +335,8 @@ def fallback_bases(
 ) -> DataFrame:
     """Show the bases of the series that fall back on their seasonal means, and why they do."""
     months = Providers(spark, data_dir, settings).own_growth_forecast().workings()
-    return months.filter(F.col("method") != CHAIN).select(*SERIES_KEYS, "month_start", "method", "base")
+    fallbacks = months.filter(F.col("method") != CHAIN)
+    return fallbacks.select(*SERIES_KEYS, "month_start", "method", "base")
 
 
 def forecast_workings(

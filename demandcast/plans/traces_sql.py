@@ -36,7 +36,8 @@ CONFORMED_LEGACY_FEED = f"""
 """
 
 SITE_CODE_NAMES = f"""
-    SELECT site_code, {SATELLITE_NAME} AS site, count(*) AS n_rows FROM satellite_legacy GROUP BY ALL
+    SELECT site_code, {SATELLITE_NAME} AS site, count(*) AS n_rows
+    FROM satellite_legacy GROUP BY ALL
 """
 
 STAY_DAY_CLASSES = f"""
@@ -204,7 +205,9 @@ _MONTH_COLUMNS = ", ".join(
     f"""max(forecast) FILTER (WHERE month_start = '{month}') AS "{month}" """
     for month in AUTUMN_2024.horizon.months
 )
-WIDE_PROVIDER_FORECAST = f"SELECT {SERIES}, {_MONTH_COLUMNS} FROM ({OWN_GROWTH_FORECAST}) GROUP BY ALL"
+WIDE_PROVIDER_FORECAST = f"""
+    SELECT {SERIES}, {_MONTH_COLUMNS} FROM ({OWN_GROWTH_FORECAST}) GROUP BY ALL
+"""
 PUBLISHED_POOLED_RUN = f"""
     SELECT {SERIES}, {_MONTH_COLUMNS}, DATE '2024-10-15' AS run_date
     FROM ({POOLED_FORECAST}) GROUP BY ALL

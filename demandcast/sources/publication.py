@@ -61,7 +61,8 @@ def _partition_for(
 ) -> DataFrame:
     """The one partition of ``table`` in which a row with these key values would be stored."""
     shape = snapshot.read(table, partitions=[])
-    typed = [F.lit(value).cast(shape.schema[key].dataType).alias(key) for key, value in values.items()]
+    types = dict(shape.dtypes)
+    typed = [F.lit(value).cast(types[key]).alias(key) for key, value in values.items()]
     probe = shape.sparkSession.range(1, numPartitions=1).select(*typed)
     return snapshot.read(table, [probe.select(partition_label(partition)).first()[0]])
 

@@ -109,7 +109,8 @@ class Snapshot:
 
     def used_folders(self) -> set[str]:
         tables = self._state["tables"]
-        return {path for table in tables for paths in self.folders(table).values() for path in paths}
+        partitions = (paths for table in tables for paths in self.folders(table).values())
+        return {path for paths in partitions for path in paths}
 
 
 class Transaction(Snapshot):
@@ -189,7 +190,8 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
-        commits = [name for name in self._files.names(f"{self.root}/commits") if name.endswith(".json")]
+        names = self._files.names(f"{self.root}/commits")
+        commits = [name for name in names if name.endswith(".json")]
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
 
     def snapshot(self) -> Snapshot:
@@ -218,6 +220,14 @@ class TableStore:
             step(tables, rows)
         return True
 
+    def compact(self, table: str) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        with self.transaction() as tables:
+            for label, folders in tables.folders(table).items():
+                if len(folders) > 1:
+                    rows = partitioned(tables.read(table, [label]), F.lit(label))
+                    tables.replace(table, rows, [label])
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data, which may go once no job is reading or writing it."""
         used = self.snapshot().used_folders()

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.periods import day_block
 from demandcast.operators.extracts import AttendanceRules
 from demandcast.operators.feeds import conform_feed, union_feeds
 from demandcast.session import cached
@@ -41,7 +40,7 @@ def _fold_resends(records: DataFrame) -> DataFrame:
 
     Nothing is lost: any moment between the two is close enough to either of them.
     """
-    stretch = F.floor(F.datediff("loaded_ts", F.lit(date(1970, 1, 1))) / MAX_DAYS_APART)
+    stretch = day_block("loaded_ts", MAX_DAYS_APART)
     return (
         records.groupBy("is_current", "attendance_id", *_VISIT, stretch.alias("stretch"))
         .agg(F.min("loaded_ts").alias("first_loaded"), F.max("loaded_ts").alias("last_loaded"))

@@ -5,12 +5,11 @@ Only the runs themselves are kept. A late return can extend one or bridge two, i
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.keys import hash_bucket
+from demandcast.functions.periods import day_block
 from demandcast.operators.history import drop_unkeyed
 from demandcast.session import cached
 from demandcast.sources.store import Snapshot, Transaction, partitioned, partitions_of
@@ -53,7 +52,7 @@ def extend_runs(tables: Transaction, returns: DataFrame, n_buckets: int = 8) ->
     bucket = hash_bucket(["provider_id"], n_buckets)
     moments = returns.select(
         *_SERVICE,
-        F.floor(F.datediff("loaded_ts", F.lit(date(1970, 1, 1))) / MAX_SILENT_DAYS).alias("stretch"),
+        day_block("loaded_ts", MAX_SILENT_DAYS).alias("stretch"),
         F.col("loaded_ts").alias("first_loaded_ts"),
         F.col("loaded_ts").alias("last_loaded_ts"),
         F.lit(1).alias("n_rows"),

@@ -1,4 +1,4 @@
-"""A small warehouse full of odd rows. Every patient, code and note here is made up for the tests."""
+"""A small warehouse of odd rows. Every patient, code and note here is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -157,7 +157,7 @@ def _returns(rng: random.Random) -> list[dict]:
     ]
     ids, rows = count(), []
     series = [(p, s, c) for p in (1, 2) for s in SPECIALTIES for c in STAY_CLASSES]
-    series += [(3, "Chest", STAY_CLASSES[0]), (None, "Chest", ""), (1, None, ""), (1, "Chest", None)]
+    series += [(3, "Chest", "0 Day LoS"), (None, "Chest", ""), (1, None, ""), (1, "Chest", None)]
     for number, (provider, specialty, stay_class) in enumerate(series):
         level = rng.choice([2, 30, 400])
         for month in lives[number % len(lives)]:
@@ -174,7 +174,10 @@ def _returns(rng: random.Random) -> list[dict]:
                 "feed": "legacy" if month < date(2018 + (provider or 0), 7, 1) else "current",
                 "loaded_ts": min(loaded, LATEST_LOAD),
             }
-            flaws = [{"month_text": rng.choice(BAD_MONTHS)}, {"admissions": rng.choice([0, -4, None])}]
+            flaws = [
+                {"month_text": rng.choice(BAD_MONTHS)},
+                {"admissions": rng.choice([0, -4, None])},
+            ]
             rows += [row, {**row, **rng.choice(flaws)}] if rng.random() < 0.05 else [row]
     return _with_resends(rng, rows, {"feed": None})
 
@@ -246,6 +249,8 @@ def odd_tables() -> dict[str, list[dict]]:
         ],
         "specialties": [{"local_code": local, "national_code": code} for local, code in codes],
         "calendar_days": [
-            {"cal_date": day, "month_start": day.replace(day=1)} for day in days if day != MISSING_DAY
+            {"cal_date": day, "month_start": day.replace(day=1)}
+            for day in days
+            if day != MISSING_DAY
         ],
     }

@@ -76,7 +76,8 @@ def test_an_ambulance_in_the_changeover_month_counts_in_both_feeds(spark, tmp_pa
     arrival = datetime(2022, 6, 30, 23, 50)
     current = {"arrival_date": arrival.date(), "ambulance_ts": datetime(2022, 7, 1, 0, 5)}
     legacy = {"arrival_ts": arrival, "year_month": "202206", "site_code": "mh", "arrival_mode": "1"}
-    data = write_warehouse(tmp_path, {**lookups, "main_current": [current], "main_legacy": [legacy]})
+    feeds = {"main_current": [current], "main_legacy": [legacy]}
+    data = write_warehouse(tmp_path, {**lookups, **feeds})
     assert sorted(hospital.extract_ambulance_arrivals(spark, data).collect()) == [
         ("main_current", date(2022, 6, 1), 1),
         ("main_legacy", date(2022, 6, 1), 1),
@@ -87,5 +88,6 @@ def test_a_feed_with_wrong_columns_is_refused_by_name(spark, tmp_path, lookups):
     data = write_warehouse(tmp_path, {**lookups, "main_legacy": []})
     feed = frame(spark, "attendance_id bigint, dept_type int", [(1, 1)])
     feed.write.parquet(f"{data}/main_current.parquet")
-    with pytest.raises(SchemaError, match="main_current: arrival_date is missing; dept_type is int"):
+    complaint = "main_current: arrival_date is missing; dept_type is int"
+    with pytest.raises(SchemaError, match=complaint):
         hospital.extract_main_site(spark, data)

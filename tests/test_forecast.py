@@ -12,7 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandcast import ForecastConfig, MonthSpan, ReportingLag, forecast_demand, forecast_diagnostics
+from demandcast import (
+    ForecastConfig,
+    MonthSpan,
+    ReportingLag,
+    forecast_demand,
+    forecast_diagnostics,
+)
 from demandcast.operators.forecast import history_years
 from demandcast.operators.reports import year_month_matrix
 from demandcast.operators.seasonal import seasonal_profile
@@ -89,7 +95,8 @@ def pooled_counts(spark, series: dict[tuple[str, str], dict]):
 
 def test_a_new_small_series_lowers_pooled_growth(spark):
     series = {("x", "p"): {**year_of(2022, 10), **year_of(2023, 10)}, ("y", "p"): year_of(2023, 2)}
-    fitted = forecast_demand(pooled_counts(spark, series), ["name", "pool"], CONFIG, pool_keys=["pool"])
+    counts = pooled_counts(spark, series)
+    fitted = forecast_demand(counts, ["name", "pool"], CONFIG, pool_keys=["pool"])
     uplifts = sorted((row.cal_year, row.n_series, row.uplift) for row in fitted.uplifts().collect())
     assert uplifts == [(2025, 2, pytest.approx(0.6)), (2026, 2, pytest.approx(0.36))]
 
@@ -99,7 +106,9 @@ def test_a_lagged_pool_skips_its_under_reported_month(spark):
     counts = pooled_counts(spark, {("slow", "late"): months, ("quick", "prompt"): months})
     lag = ReportingLag("pool", "late", date(2024, 9, 1), date(2024, 8, 1))
     paths = by_series(forecast_demand(counts, ["name", "pool"], CONFIG, lags=[lag]).timeline())
-    interim = {name: sum(row.phase == "Interim Period" for row in rows) for name, rows in paths.items()}
+    interim = {
+        name: sum(row.phase == "Interim Period" for row in rows) for name, rows in paths.items()
+    }
     assert interim == {"slow": 7, "quick": 6}
     assert {row.base for row in paths["slow"]} == {10}
     assert paths["quick"][0].anchor_actual == 2
@@ -114,7 +123,8 @@ def test_a_run_in_the_first_horizon_month_has_no_interim(spark):
 
 def test_a_year_with_actuals_and_forecasts_has_two_matrix_rows(spark):
     counts = counts_of(spark, {"flat": {**year_of(2024, 7), **year_of(2025, 7, [1, 2])}})
-    monthly = forecast_demand(counts, ["name"], replace(CONFIG, run_date=date(2025, 3, 10))).monthly()
+    in_march = replace(CONFIG, run_date=date(2025, 3, 10))
+    monthly = forecast_demand(counts, ["name"], in_march).monthly()
     matrix = year_month_matrix(counts, monthly, ["name"]).filter("cal_year = 2025")
     rows = {row.kind: (row.m02, row.m03, row.m04) for row in matrix.collect()}
     assert rows == {"actual": (7, None, None), "forecast": (None, None, 7)}
@@ -171,7 +181,8 @@ def month_by_month(history: dict[date, int], covered: set[int], config: Forecast
     season, levels = means(lambda month: month.month), means(lambda month: month.year)
     growth = mean([later / earlier for earlier, later in pairwise(levels.values())] or [1])
     chained = config.anchor_month in history and set(season) == covered
-    months = [m for m in MonthSpan(config.anchor_month, config.horizon.last).months if m.month in season]
+    ahead = MonthSpan(config.anchor_month, config.horizon.last)
+    months = [month for month in ahead.months if month.month in season]
     path = {month: season[month.month] for month in months}
     if chained:
         path[months[0]] = history[months[0]]

@@ -84,7 +84,8 @@ def test_open_months_wait_and_top_ups_add_no_month(spark, store):
         ("a", date(2024, 9, 1), 13, datetime(2024, 10, 2)),
         ("a", date(2024, 9, 1), 99, datetime(2024, 10, 15)),
     ]
-    counts = frame(spark, "name string, month_start date, actual bigint, loaded_ts timestamp_ntz", rows)
+    columns = "name string, month_start date, actual bigint, loaded_ts timestamp_ntz"
+    counts = frame(spark, columns, rows)
     september = CONFIG.months_earlier(1)
     profiles.roll_forward(store, counts, ["name"], september)
     assert profiles.stored_profile(store, ["name"]).collect() == [("a", 9, 1, 10, 10.0)]

@@ -123,7 +123,8 @@ def test_lasting_shifts_are_found_and_growth_is_learned_between_them(spark):
         "single": {halved: 3},
     }
     segments = defaultdict(list)
-    for row in sorted(level_shifts.detect_level_shifts(years_of(spark, series), ["name"]).collect()):
+    found = level_shifts.detect_level_shifts(years_of(spark, series), ["name"])
+    for row in sorted(found.collect()):
         segments[row.name].append(row)
 
     shifts = {
@@ -189,19 +190,25 @@ def test_the_global_model_beats_the_baseline_without_seeing_the_test_year(
     rows = tested.collect()
     series, cut = histories(sample_data), date(2023, 10, 1)
     assert {row[:4] for row in rows} == {
-        (*key, month) for key, months in series.items() for month in months if min(months) < cut <= month
+        (*key, month)
+        for key, months in series.items()
+        for month in months
+        if min(months) < cut <= month
     }
     for row in rows:
         past = {month: actual for month, actual in series[row[:3]].items() if month < cut}
         alike = [actual for month, actual in past.items() if month.month == row.month_start.month]
         assert row.baseline == pytest.approx(fmean(alike or past.values()))
         assert 0 <= row.predicted < math.inf
-    errors = [sum(abs(row[name] - row.actual) for row in rows) for name in ("predicted", "baseline")]
+    errors = [
+        sum(abs(row[name] - row.actual) for row in rows) for name in ("predicted", "baseline")
+    ]
     assert errors[0] < 0.8 * errors[1]
 
     tripled = F.when(F.col("month_text") >= "2023-10", 3).otherwise(1) * F.col("admissions")
     copy = altered_copy(spark, sample_data, tmp_path, "monthly_returns", {"admissions": tripled})
-    assert_same_rows(modelling.global_demand_model(spark, copy).drop("actual"), tested.drop("actual"))
+    again = modelling.global_demand_model(spark, copy)
+    assert_same_rows(again.drop("actual"), tested.drop("actual"))
 
 
 def test_the_classifier_beats_the_base_rate_without_seeing_the_test_labels(
@@ -211,13 +218,15 @@ def test_the_classifier_beats_the_base_rate_without_seeing_the_test_labels(
     rows = scored.collect()
     assert len(rows) > 1000 and all(0 <= row.probability <= 1 for row in rows)
     model, base = (
-        fmean((row[name] - row.zero_day) ** 2 for row in rows) for name in ("probability", "base_rate")
+        fmean((row[name] - row.zero_day) ** 2 for row in rows)
+        for name in ("probability", "base_rate")
     )
     assert model < 0.9 * base
 
     relabelled = F.expr("if(to_date(admit_ts) >= DATE '2023-09-01', '0', stay_days)")
     lookups = ["specialties", "calendar_days"]
-    copy = altered_copy(spark, sample_data, tmp_path, "episodes", {"stay_days": relabelled}, lookups)
+    changes = {"stay_days": relabelled}
+    copy = altered_copy(spark, sample_data, tmp_path, "episodes", changes, lookups)
     again = modelling.stay_class_classifier(spark, copy)
     assert_same_rows(again.drop("zero_day"), scored.drop("zero_day"))
 

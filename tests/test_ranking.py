@@ -42,7 +42,8 @@ def test_rows_are_numbered_within_groups(table, rows):
 
 def test_a_whole_table_is_numbered(table, rows):
     numbered = number_rows(table, [], ["id"]).collect()
-    assert sorted((row.id, row.row_no) for row in numbered) == [(n, n + 1) for n in range(len(rows))]
+    found = sorted((row.id, row.row_no) for row in numbered)
+    assert found == [(n, n + 1) for n in range(len(rows))]
 
 
 @pytest.mark.parametrize("weight", [None, "repeats"])

@@ -42,7 +42,8 @@ def assert_quantiles(found, groups: dict[tuple, list], shares: list[float], tole
 
 def test_stay_quantiles(spark, data):
     stays = f"""
-        SELECT specialty, year(month_start), (epoch_us(discharge_ts) - epoch_us(admit_ts)) // 60000000
+        SELECT specialty, year(month_start),
+               (epoch_us(discharge_ts) - epoch_us(admit_ts)) // 60000000
         FROM ({hospital_sql.ADMISSION_EVENTS})
         WHERE specialty IS NOT NULL AND month_start IS NOT NULL AND discharge_ts >= admit_ts
     """

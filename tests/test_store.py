@@ -63,6 +63,17 @@ def test_a_batch_is_applied_once(spark, store, first, second):
     assert ids(store.read("a")) == [0, 0]
 
 
+def test_compacting_keeps_the_rows_in_fewer_folders(spark, store):
+    with store.transaction() as tables:
+        for start in (0, 4, 8):
+            tables.append("a", by_tens(spark.range(start, start + 4)))
+    before = store.snapshot().folders("a")
+    store.compact("a")
+    after = store.snapshot().folders("a")
+    assert (len(before["0"]), len(after["0"]), after["1"]) == (3, 1, before["1"])
+    assert ids(store.read("a")) == list(range(12))
+
+
 def test_an_empty_table_keeps_its_columns(spark, store):
     with store.transaction() as tables:
         tables.overwrite("a", by_tens(spark.range(0)))

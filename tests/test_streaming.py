@@ -111,7 +111,8 @@ def test_a_late_return_bridges_two_runs(spark, tmp_path):
 
     def deliver(*days):
         service = {"provider_id": 1, "specialty": "Chest"}
-        write_rows(tmp_path, "monthly_returns", [{**service, "loaded_ts": start + timedelta(d)} for d in days])
+        rows = [{**service, "loaded_ts": start + timedelta(day)} for day in days]
+        write_rows(tmp_path, "monthly_returns", rows)
         runs = streams.stream_reporting_runs(spark, str(tmp_path), str(tmp_path / "output"))
         return [(row.n_rows, row.ended) for row in sorted(runs.collect())]
 
@@ -124,7 +125,7 @@ def test_visits_match_through_any_resend_within_thirty_days(spark, tmp_path):
     visit = {"patient_id": 1, "arrival_ts": start, "arrival_date": start.date(), "site_code": "MH"}
     loads = {"main_current": [(1, 0), (1, 100)], "main_legacy": [(7, 30), (8, 30.001), (9, 70)]}
     tables = {
-        feed: [{**visit, "attendance_id": n, "loaded_ts": start + timedelta(day)} for n, day in rows]
+        feed: [{**visit, "attendance_id": n, "loaded_ts": start + timedelta(d)} for n, d in rows]
         for feed, rows in loads.items()
     }
     matches = streams.stream_overlap_match(spark, write_warehouse(tmp_path, tables)).collect()
