@@ -19,7 +19,7 @@ from demandcast.operators.forecast import Forecast
 from demandcast.operators.model import fit_series
 from demandcast.operators.ranking import order_statistics
 from demandcast.operators.timeline import apply_uplift, base_path
-from demandcast.operators.years import months_before, years_in_order
+from demandcast.operators.years import bits_from, blank_months, years_in_order
 
 PAST_RUNS = range(1, 9)
 
@@ -62,7 +62,7 @@ def replay_models(
     runs = _run_table(config, years_back)
     repeated = by_series.select("*", F.inline(runs)).filter("cal_year <= year(run_date)")
     return fit_series(
-        months_before(repeated, F.col("run_date")),
+        blank_months(repeated, bits_from(F.col("run_date"))),
         [*keys, "years_back", "run_date"],
         F.col("starts_from"),
         covered=_covered_moys(years, runs.run_date),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import ForecastConfig, MonthSpan, ReportingLag
 from demandcast.functions.codes import all_of, any_of, first_match
-from demandcast.functions.periods import financial_year, local_time, month_number
+from demandcast.functions.periods import financial_year, local_time, month_number, month_spine
 from demandcast.functions.values import wide_integer
 from demandcast.operators.feeds import loaded_between
 from demandcast.operators.forecast import Forecast, forecast_as_of, history_years
@@ -18,7 +18,13 @@ from demandcast.operators.history import usable_counts
 from demandcast.operators.model import fit_series, lagged_anchors
 from demandcast.operators.outages import attach_outages
 from demandcast.operators.seasonal import covered_moys
-from demandcast.operators.years import annualise, blank_months, month_bit, monthly_rows, sum_years
+from demandcast.operators.years import (
+    annualise,
+    blank_months,
+    immature_bits,
+    monthly_rows,
+    sum_years,
+)
 
 
 @dataclass(frozen=True)
@@ -31,12 +37,8 @@ class Scenario:
 
     def left_out(self) -> Column:
         """The bits of the months that this scenario takes out of a year row."""
-        year = F.col("cal_year")
-        bits = F.when(year.isin(list(self.excluded_years)), -1).otherwise(0)
-        for lag in self.lags:
-            dropped = lag.applies() & (year == lag.dropped_month.year)
-            bits = bits.bitwiseOR(F.when(dropped, month_bit(F.lit(lag.dropped_month))).otherwise(0))
-        return bits
+        excluded = F.col("cal_year").isin(list(self.excluded_years))
+        return F.when(excluded, -1).otherwise(immature_bits(self.lags))
 
 
 def compare_scenarios(
@@ -79,7 +81,7 @@ def compare_scenarios(
 
 
 def _side_by_side(
-    years: DataFrame, keys: Sequence[str], runs: Mapping[str, ForecastConfig], covered: Column
+    years: DataFrame, keys: Sequence[str], runs: Mapping[str, ForecastConfig]
 ) -> DataFrame:
     """Forecast year rows whose ``side`` names one of ``runs``, all of which share a horizon.
 
@@ -89,7 +91,7 @@ def _side_by_side(
     side, series = F.col("side"), [*keys, "side"]
     anchor = first_match((side == name, run.anchor_month) for name, run in runs.items())
     size = F.sum("n_months").alias("n_months")
-    model = fit_series(years, series, anchor, covered=covered, extra=[size])
+    model = fit_series(years, series, anchor, covered=covered_moys(years, "side"), extra=[size])
     horizon = next(iter(runs.values())).horizon
     columns = [
         F.max(F.when(side == name, F.col(measure))).alias(f"{name}_{measure}")
@@ -117,7 +119,7 @@ def outage_impact(
         for measure in ("method", "total")
     ]
     return (
-        _side_by_side(sides, keys, runs, covered_moys(sides, "side"))
+        _side_by_side(sides, keys, runs)
         .select(*keys, removed.alias("months_removed"), *outcomes)
         .filter(F.col("months_removed") > 0)
     )
@@ -142,7 +144,7 @@ def forecast_revision(
     unchanged = F.col("old_total") == F.col("new_total")
     status = first_match([(F.isnull("old_method"), "new"), (unchanged, "same")], "revised")
     runs = {"old": old, "new": config}
-    return _side_by_side(sides, keys, runs, covered_moys(sides, "side")).select(
+    return _side_by_side(sides, keys, runs).select(
         *keys,
         "old_method",
         "new_method",
@@ -153,6 +155,23 @@ def forecast_revision(
     )
 
 
+def anchor_sensitivity(
+    years: DataFrame, keys: Sequence[str], config: ForecastConfig, n_anchors: int
+) -> DataFrame:
+    """Each series' total if it started from each of the latest months, on the same history.
+
+    ``difference`` is measured from the run's own anchor. Where the others all differ one way, the
+    plan rests on an unusual month.
+    """
+    candidates = MonthSpan.ending(config.anchor_month, n_anchors)
+    starts = F.explode(month_spine(candidates.first, candidates.last))
+    repeated, series = years.repartition(*keys).withColumn("start", starts), [*keys, "start"]
+    model = fit_series(repeated, series, F.col("start"), covered=covered_moys(years))
+    totals = Forecast(model, series, config.horizon).totals("anchor_month", "method")
+    own = F.max_by("total", "start").over(Window.partitionBy(*keys))
+    return totals.withColumn("difference", F.col("total") - own).drop("start")
+
+
 def plan_vs_actual(
     years: DataFrame, keys: Sequence[str], config: ForecastConfig, tolerance_percent: int = 10
 ) -> DataFrame:

@@ -26,36 +26,62 @@ def lag_triangle(admissions: DataFrame) -> DataFrame:
     )
 
 
-def nowcast(
-    admissions: DataFrame, run_date: date, recent: MonthSpan, mature: MonthSpan
-) -> DataFrame:
-    """Scale up the counts of ``recent`` months by how complete ``mature`` ones were at that age.
+def _age_days(run_date: date) -> Column:
+    """Days from the end of a row's month to the last full day before the run."""
+    return F.datediff(F.lit(run_date - timedelta(days=1)), F.last_day("month_start"))
 
-    Completeness is shared by all specialties of a stay class.
-    """
-    month_end = F.last_day("month_start")
-    age = F.datediff(F.lit(run_date - timedelta(days=1)), month_end)
-    known = loaded_between(admissions, None, run_date).filter(
-        F.isnotnull("specialty") & (recent.contains() | mature.contains())
-    )
-    delayed = known.withColumn("delay", F.datediff("loaded_ts", month_end))
-    counts = materialise(monthly_counts(delayed, ["specialty", "stay_class", "delay"]), "delays")
 
-    in_time = F.when(F.col("delay") <= age, F.col("actual")).otherwise(0)
-    completeness = (
+def _counts_by_delay(admissions: DataFrame, run_date: date) -> DataFrame:
+    """The admissions known to a run, counted by the days they were loaded after month end."""
+    known = loaded_between(admissions, None, run_date).filter(F.isnotnull("specialty"))
+    delayed = known.withColumn("delay", F.datediff("loaded_ts", F.last_day("month_start")))
+    return monthly_counts(delayed, ["specialty", "stay_class", "delay"])
+
+
+def _completeness(
+    counts: DataFrame, run_date: date, recent: MonthSpan, mature: MonthSpan
+) -> DataFrame:
+    """Per stay class and ``recent`` month, how complete ``mature`` months were at its age."""
+    in_time = F.when(F.col("delay") <= _age_days(run_date), F.col("actual")).otherwise(0)
+    return (
         counts.filter(mature.contains())
         .withColumn("month_start", F.explode(month_spine(recent.first, recent.last)))
         .groupBy("stay_class", "month_start")
         .agg((F.sum(in_time) / F.sum("actual")).alias("completeness"))
     )
+
+
+def anchor_readiness(
+    admissions: DataFrame, run_date: date, recent: MonthSpan, mature: MonthSpan, required: float
+) -> DataFrame:
+    """Each recent month's expected completeness, and which one a stay class should anchor on.
+
+    ``recommended`` marks the latest month that is at least as complete as ``required``.
+    """
+    months = _completeness(_counts_by_delay(admissions, run_date), run_date, recent, mature)
+    ready = F.when(F.col("completeness") >= required, F.col("month_start"))
+    latest = F.max(ready).over(Window.partitionBy("stay_class"))
+    return months.withColumn("recommended", latest.eqNullSafe(F.col("month_start")))
+
+
+def nowcast(
+    admissions: DataFrame, run_date: date, recent: MonthSpan, mature: MonthSpan
+) -> DataFrame:
+    """Scale up the counts of ``recent`` months by how complete ``mature`` ones were at that age.
+
+    Completeness is shared by all specialties of a stay class.
+    """
+    relevant = admissions.filter(recent.contains() | mature.contains())
+    counts = materialise(_counts_by_delay(relevant, run_date), "delays")
     reported = (
         counts.filter(recent.contains())
         .groupBy("specialty", "stay_class", "month_start")
         .agg(F.sum("actual").alias("reported"))
     )
+    completeness = _completeness(counts, run_date, recent, mature)
     return reported.join(completeness, ["stay_class", "month_start"], "left").select(
         *reported.columns,
-        age.alias("age_days"),
+        _age_days(run_date).alias("age_days"),
         "completeness",
         F.try_divide("reported", "completeness").alias("estimate"),
     )

@@ -1,4 +1,4 @@
-"""Management views of a forecast: totals at every level, and where demand grows most."""
+"""Management views of a forecast: totals at every level, and what makes demand grow."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from demandcast.config import ForecastConfig
 from demandcast.functions.cells import cellwise, sum_into_cells
 from demandcast.functions.codes import first_match
 from demandcast.functions.periods import financial_month, financial_year, financial_year_start
+from demandcast.functions.values import wide_integer
 from demandcast.operators.forecast import Forecast
 from demandcast.operators.model import CHAIN, fit_series
 from demandcast.operators.ranking import top_per_group
@@ -78,3 +79,30 @@ def top_growth(
     others = [key for key in keys if key != per]
     leaders = top_per_group(increases, [per], [F.desc("increase"), *others], limit)
     return leaders.select(per, "place", *others, "recent_total", "planned_total", "increase")
+
+
+def plan_bridge(
+    years: DataFrame, keys: Sequence[str], groups: Sequence[str], config: ForecastConfig
+) -> DataFrame:
+    """Per group, the steps that lead from the last twelve months to the plan year's total.
+
+    ``dormant_effect`` is the base of series without any recent demand, which the model goes on
+    forecasting. ``level_effect`` is how the others' base differs from their recent demand, and
+    ``growth_effect`` is what uplifts and truncation add.
+    """
+    recent = total_within(config.recent_year).alias("recent")
+    model = fit_series(years, keys, F.lit(config.anchor_month), extra=[recent])
+    series = (
+        Forecast(model, keys, config.plan_year)
+        .workings()
+        .groupBy(*keys, "recent")
+        .agg(F.sum("base").alias("base"), F.sum(wide_integer("forecast")).alias("planned"))
+    )
+    return series.groupBy(*groups).agg(
+        F.count_if(F.col("recent") == 0).alias("n_dormant"),
+        F.sum("recent").alias("recent_total"),
+        F.expr("sum(if(recent = 0, base, 0)) AS dormant_effect"),
+        F.expr("sum(if(recent = 0, 0, base - recent)) AS level_effect"),
+        F.expr("sum(planned - base) AS growth_effect"),
+        F.sum("planned").try_cast("bigint").alias("planned_total"),
+    )

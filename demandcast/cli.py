@@ -24,6 +24,7 @@ from demandcast.plans import (
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
 from demandcast.session import build_session
 from demandcast.sources.files import FILE_FORMATS, write_feed
+from demandcast.sources.publication import RunArchive
 
 JOB_MODULES = (
     hospital,
@@ -76,6 +77,13 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--every", help="keep a streaming job running, as in '5 minutes'")
     run.add_argument("--export", help="a new folder for the whole result, in place of a preview")
     run.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the export")
+
+    export = commands.add_parser("export", help="copy a published table out as files")
+    export.add_argument("table", help="such as wide_forecast_report")
+    export.add_argument("--runs", required=True, help="the output folder of the publishing job")
+    export.add_argument("--run-date", type=date.fromisoformat, help="by default, all runs")
+    export.add_argument("--to", required=True, help="a new folder")
+    export.add_argument("--format", choices=FILE_FORMATS, default="csv")
     return parser
 
 
@@ -87,6 +95,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if args.command == "export":
+        published = RunArchive(build_session(), args.runs).read(args.table, args.run_date)
+        write_feed(published, args.format, args.to)
+        return
 
     job = jobs[args.job]
     accepted = inspect.signature(job).parameters

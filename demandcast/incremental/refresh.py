@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -57,8 +58,11 @@ def refresh_forecast(
 
     def forecast_rows(years: DataFrame, covered: list[int]) -> DataFrame:
         anchor, moys = F.lit(config.anchor_month), F.lit(covered).cast("array<int>")
-        # Series go to their buckets while each is still one row.
-        model = partitioned(fit_series(years, keys, anchor, covered=moys), bucket)
+        # Series go to their buckets while each is still one row. They are small at that point, so
+        # the number of tasks is fixed here and not left to adaptive execution.
+        n_tasks = counts.sparkSession.sparkContext.defaultParallelism
+        share = hash_bucket(keys, math.ceil(2 * n_tasks / n_buckets))
+        model = fit_series(years, keys, anchor, covered=moys).repartition(n_tasks, bucket, share)
         monthly = Forecast(model, keys, config.horizon).monthly()
         return monthly.withColumn("revision", F.lit(revision))
 

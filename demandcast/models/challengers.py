@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.config import ForecastConfig, MonthSpan
-from demandcast.functions.cells import cell_count, cell_total, cellwise
+from demandcast.functions.cells import cell_total, cellwise
 from demandcast.functions.periods import month_number, month_spine
 from demandcast.functions.values import computed_once
 from demandcast.operators.growth import compound_uplift, growth_columns, yearly_ratios
@@ -105,10 +105,13 @@ def smoothed_anchor_forecast(
 
 def seasonal_shapes(years: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The series that have all twelve months, with their ``shape``: seasonal means averaging 1."""
-    series = years.groupBy(*keys).agg(seasonal_means())
-    full = series.filter(cell_count("seasonal_means") == 12)
-    return full.withColumn("mean", cell_total("seasonal_means") / 12).withColumn(
-        "shape", cellwise("try_divide({cell}, mean)", "seasonal_means")
+    means = F.col("seasonal_means")
+    return (
+        years.groupBy(*keys)
+        .agg(seasonal_means())
+        .filter(F.forall(means, F.isnotnull))
+        .withColumn("mean", computed_once(cell_total("seasonal_means") / 12))
+        .withColumn("shape", F.transform(means, lambda month: F.try_divide(month, "mean")))
     )
 
 

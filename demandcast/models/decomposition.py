@@ -11,34 +11,47 @@ from pyspark.sql import functions as F
 
 from demandcast.models.per_series import Months, fit_each_series, group_mean
 
-CONVERGED_WITHIN = 1e-13
+CONVERGED_WITHIN = 1e-7
+MAX_NEWTON_STEPS = 500
 OUTLIER_SPREADS = 3
 OUTLIER_MARGIN = 1e-9
 
 
 def _level_and_season(months: Months) -> dict[str, np.ndarray]:
-    """Iterative proportional fitting; a series drops out of the loop once it has converged."""
-    index, level = np.ones(len(months.actual)), np.ones(len(months.actual))
-    rows = np.arange(len(months.actual))
-    while len(rows):
-        year, season, actual = months.year[rows], months.season[rows], months.actual[rows]
-        level[rows] = np.bincount(year, actual)[year] / np.bincount(year, index[rows])[year]
-        improved = np.bincount(season, actual)[season] / np.bincount(season, level[rows])[season]
-        moved = np.abs(improved - index[rows]) > CONVERGED_WITHIN * improved
-        index[rows] = improved
-        series = months.series[rows]
-        rows = rows[np.bincount(series, moved)[series] > 0]
-
-    once_per_season = index / np.bincount(months.season)[months.season]
-    mean_index = np.bincount(months.series, once_per_season)[months.series] / 12
-    return {"year_level": level * mean_index, "season_index": index / mean_index}
+    """Newton's method on the log indexes, with January's fixed and the levels solved for.
+
+    Scaling years and months in turn would take millions of passes where one month dwarfs the
+    rest. Damped as here (Bach, 2010), Newton's steps converge from any start, and quickly.
+    """
+    counts = np.zeros((months.year[-1] + 1, 12))
+    counts[months.year, months.season % 12] = months.actual
+    owner = np.zeros(len(counts), dtype=int)
+    owner[months.year] = months.series
+    firsts, totals = np.flatnonzero(np.diff(owner, prepend=-1)), counts.sum(axis=1, keepdims=True)
+
+    index = np.ones((len(firsts), 12))
+    for _ in range(MAX_NEWTON_STEPS):
+        share = np.where(counts > 0, index[owner], 0)
+        share = (share / share.sum(axis=1, keepdims=True))[:, 1:]
+        fitted = totals * share
+        slope = np.add.reduceat(counts[:, 1:] - fitted, firsts)
+        curvature = np.add.reduceat(fitted[:, :, None] * (np.eye(11) - share[:, None]), firsts)
+        step = np.linalg.solve(curvature, slope[:, :, None])[:, :, 0]
+        reach = 2 * np.abs(step).max(axis=1, keepdims=True) + np.finfo(float).tiny
+        index[:, 1:] *= np.exp(step * (np.log1p(reach) / reach))
+        if reach.max() < CONVERGED_WITHIN:
+            break
+
+    index = (index / index.mean(axis=1, keepdims=True)).ravel()[months.season]
+    level = totals[:, 0] / np.bincount(months.year, index)
+    return {"year_level": level[months.year], "season_index": index}
 
 
 def fit_level_and_season(years: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Explain each month as ``year_level * season_index``, with indexes that average 1.
 
-    Fitted and actual totals agree in every year and every month of year. Only series with a full
-    calendar year take part, as that makes the solution unique.
+    Fitted and actual totals agree in every year and every month of year. Counts must be positive.
+    Only series with a full calendar year take part, as that makes the solution unique.
     """
     fullest = years.withColumn("fullest", F.max("n_months").over(Window.partitionBy(*keys)))
     fits = fit_each_series(

@@ -104,24 +104,26 @@ def plan_total_ranges(
     group's own past errors behind the year's draw. Draws come from a hash, so results repeat.
     """
 
-    def simulate(path: Column) -> Column:
-        def add_draw(error: Column, year: Column) -> Column:
-            pick = hash_bucket([group, year.fin_year, path], F.size(year.urn))
-            return error + year.urn[pick.cast("int")]
+    def draw(path: Column) -> Column:
+        return F.col("urn")[hash_bucket([group, "fin_year", path], F.size("urn")).cast("int")]
 
-        return F.aggregate("urns", F.lit(0.0), add_draw)
+    def add_year(errors: Column, draws: Column) -> Column:
+        return F.zip_with(errors, draws, lambda error, step: error + step)
 
     yearly = materialise(_yearly_errors(years, keys, group, config), "errors")
     plan = _with_urns(yearly.filter("years_back = 0"), _brought_up_to_date(yearly, config), group)
     so_far = Window.partitionBy(group).orderBy("fin_year")
-    paths = F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(n_paths)), simulate))
+    draws = F.transform(F.sequence(F.lit(1), F.lit(n_paths)), draw)
+    paths = F.sort_array(F.aggregate("draws", F.array_repeat(F.lit(0.0), n_paths), add_year))
     tail = (100 - percent) / 200
     totals = [
         (F.col("total") * F.exp(F.col("paths")[round(share * (n_paths - 1))])).alias(name)
         for name, share in (("lower_total", tail), ("median_total", 0.5), ("upper_total", 1 - tail))
     ]
+    # The rows are small but the work on each is not, so they are spread over all cores.
     return (
-        plan.withColumn("urns", F.collect_list(F.struct("fin_year", "urn")).over(so_far))
+        plan.repartition(years.sparkSession.sparkContext.defaultParallelism, group)
+        .withColumn("draws", F.collect_list(draws).over(so_far))
         .withColumn("paths", computed_once(paths))
         .select(group, "fin_year", F.col("total").alias("forecast_total"), "n_errors", *totals)
     )

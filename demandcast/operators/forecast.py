@@ -26,10 +26,12 @@ from demandcast.operators.seasonal import covered_moys
 from demandcast.operators.timeline import build_timeline, project
 from demandcast.operators.years import (
     annualise,
+    bits_from,
+    blank_months,
     first_month,
+    immature_bits,
     last_month,
     last_observed_month,
-    months_before,
 )
 from demandcast.session import materialise
 
@@ -92,6 +94,17 @@ def history_years(
     return annualise(drop_immature(usable_counts(counts, keys, config), lags), keys)
 
 
+def _fit(
+    years: DataFrame,
+    keys: Sequence[str],
+    config: ForecastConfig,
+    pool_keys: Sequence[str] | None,
+    lags: Sequence[ReportingLag],
+) -> Forecast:
+    model = fit_series(years, keys, lagged_anchors(config.anchor_month, lags), pool_keys=pool_keys)
+    return Forecast(model, keys, config.horizon, pool_keys)
+
+
 def forecast_demand(
     counts: DataFrame,
     keys: Sequence[str],
@@ -105,16 +118,20 @@ def forecast_demand(
     Each has its own growth, unless ``pool_keys`` names the keys within which it is shared.
     ``lags`` name series whose latest month is dropped in favour of an earlier anchor.
     """
-    years = history_years(counts, keys, config, lags)
-    anchor = lagged_anchors(config.anchor_month, lags)
-    model = fit_series(years, keys, anchor, pool_keys=pool_keys)
-    return Forecast(model, keys, config.horizon, pool_keys)
+    return _fit(history_years(counts, keys, config, lags), keys, config, pool_keys, lags)
 
 
-def forecast_as_of(years: DataFrame, keys: Sequence[str], config: ForecastConfig) -> Forecast:
-    """The own-growth forecast of a run from year rows that may reach beyond its date."""
-    known = months_before(years, F.lit(config.run_month))
-    return Forecast(fit_series(known, keys, F.lit(config.anchor_month)), keys, config.horizon)
+def forecast_as_of(
+    years: DataFrame,
+    keys: Sequence[str],
+    config: ForecastConfig,
+    *,
+    pool_keys: Sequence[str] | None = None,
+    lags: Sequence[ReportingLag] = (),
+) -> Forecast:
+    """``forecast_demand`` from year rows, which may reach past the run and serve several runs."""
+    unknown = bits_from(F.lit(config.run_month)).bitwiseOR(immature_bits(lags))
+    return _fit(blank_months(years, unknown), keys, config, pool_keys, lags)
 
 
 def forecast_from_latest_month(

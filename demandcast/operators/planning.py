@@ -108,6 +108,17 @@ class PlanningRun:
         keys = [dataset.pool_keys or dataset.keys for dataset in self.datasets]
         return reports.combine_uplifts(self.forecast.uplifts(), "pool", keys)
 
+    def diagnostics(self) -> DataFrame:
+        """Each series' method, with the anchor and the missing months of year that decided it."""
+        return self.forecast.model.select(
+            "section",
+            *unpack_key("series", _key_columns(self.datasets)),
+            "anchor_month",
+            "anchor_actual",
+            "method",
+            F.size("missing_moys").alias("n_missing_moys"),
+        )
+
     def matrix(self) -> DataFrame:
         """Actuals and forecasts by year and month. Pooled datasets are summed to their pools."""
         actuals = self._unpacked(monthly_rows(self.years, _POOL), "pool", "actual")

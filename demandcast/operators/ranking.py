@@ -31,6 +31,15 @@ def _rows_before(groups: Sequence[str]) -> Column:
     return F.sum("_size").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_size")
 
 
+def _shift_by_slice(slices: DataFrame) -> Column:
+    """What turns ``_index`` into a table-wide number. It is one constant per partition."""
+    entries, rows_before = [], 0
+    for piece in sorted(slices.collect()):
+        entries.append(f"{piece._slice}, {rows_before - piece._first + 1}L")
+        rows_before += piece._size
+    return F.expr(f"CAST(map({', '.join(entries)}) AS MAP<INT, BIGINT>)[_slice]")
+
+
 def number_rows(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "row_no"
 ) -> DataFrame:
@@ -39,6 +48,8 @@ def number_rows(
     slices = sliced.groupBy(*groups, "_slice").agg(
         F.count("*").alias("_size"), F.min("_index").alias("_first")
     )
+    if not groups:
+        return sliced.select(*df.columns, (F.col("_index") + _shift_by_slice(slices)).alias(name))
     shift = _rows_before(groups) - F.col("_first") + 1
     shifts = slices.select(*groups, "_slice", shift.alias("_shift"))
     numbered = join_null_safe(sliced, shifts, [*groups, "_slice"])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.cells import MONTHS_OF_YEAR, cell_count, cellwise, filled_moys
+from demandcast.functions.cells import MONTHS_OF_YEAR, cellwise, filled_moys
 
 
 def seasonal_means() -> Column:
@@ -74,7 +74,7 @@ def season_coverage(series: DataFrame, covered: Column) -> DataFrame:
     A seasonal mean of 0 also makes a series incomplete, as no ratio leads on from it.
     """
     missing = F.array_except(covered, filled_moys("seasonal_means"))
-    no_zeros = cell_count("seasonal_means", "{cell} = 0") == 0
+    no_zeros = F.array_position("seasonal_means", 0.0) == 0
     return series.withColumn("missing_moys", missing).withColumn(
         "complete", (F.size("missing_moys") == 0) & no_zeros
     )

@@ -8,12 +8,12 @@ bring one together in a task, however many events or returns stand behind it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.config import MonthSpan
+from demandcast.config import MonthSpan, ReportingLag
 from demandcast.functions.cells import cell_count, cell_total, cellwise, filled_moys, sum_into_cells
 from demandcast.functions.periods import date_parts
 from demandcast.functions.values import computed_once
@@ -57,11 +57,20 @@ def blank_months(years: DataFrame, bits: Column) -> DataFrame:
     return _with_levels(blanked.drop("_blanked"))
 
 
-def months_before(years: DataFrame, month: Column) -> DataFrame:
-    """The year rows as they stood before ``month`` began."""
+def bits_from(month: Column) -> Column:
+    """The bits of a year row's months that are ``month`` or later."""
     ahead = F.col("cal_year") - F.year(month)
     # Negating a single bit sets it and all higher ones.
-    return blank_months(years, F.when(ahead > 0, -1).when(ahead == 0, -month_bit(month)))
+    return F.when(ahead > 0, -1).when(ahead == 0, -month_bit(month)).otherwise(0)
+
+
+def immature_bits(lags: Iterable[ReportingLag]) -> Column:
+    """The bits of a year row's months that its series has not finished reporting."""
+    bits = F.lit(0)
+    for lag in lags:
+        dropped = lag.applies() & (F.col("cal_year") == lag.dropped_month.year)
+        bits = bits.bitwiseOR(F.when(dropped, month_bit(F.lit(lag.dropped_month))).otherwise(0))
+    return bits
 
 
 def monthly_rows(years: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,9 +8,9 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.analysis import allocation, backtest, comparisons, summaries
+from demandcast.analysis import allocation, backtest, comparisons, reconciliation, summaries
 from demandcast.operators.extracts import LONGER_STAY
-from demandcast.operators.forecast import forecast_demand
+from demandcast.operators.forecast import forecast_as_of, forecast_demand
 from demandcast.operators.planning import planning_run
 from demandcast.operators.reports import combine_kinds
 from demandcast.plans.hospital import ADMISSION_KEYS, AMBULANCE, SITE_KEYS, Hospital
@@ -110,6 +110,22 @@ def switch_scenarios(
     return comparisons.compare_scenarios(counts, SERIES_KEYS, POOL_KEYS, settings.config, scenarios)
 
 
+def anchor_sensitivity(
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024, n_anchors: int = 6
+) -> DataFrame:
+    """Show how much next year's total of each series depends on the month it starts from."""
+    years, config = Providers(spark, data_dir, settings).years(), settings.config.for_plan_year()
+    return comparisons.anchor_sensitivity(years, SERIES_KEYS, config, n_anchors)
+
+
+def plan_bridge(
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
+) -> DataFrame:
+    """Split each pool's planned change into dormant services, change of level and growth."""
+    years = Providers(spark, data_dir, settings).years()
+    return summaries.plan_bridge(years, SERIES_KEYS, POOL_KEYS, settings.config)
+
+
 def financial_year_plan(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
@@ -135,6 +151,17 @@ def top_down_allocation(
     return allocation.allocate_top_down(years, SERIES_KEYS, POOL_KEYS, config)
 
 
+def reconcile_plan_totals(
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
+) -> DataFrame:
+    """Fit next year's own-growth plan to the provider and specialty totals of the pooled one."""
+    years, config = Providers(spark, data_dir, settings).years(), settings.config.for_plan_year()
+    own = forecast_as_of(years, SERIES_KEYS, config)
+    pooled = forecast_as_of(years, SERIES_KEYS, config, pool_keys=POOL_KEYS, lags=settings.lags)
+    margins = "provider_id", "specialty"
+    return reconciliation.reconcile(reconciliation.plan_cells(own, pooled, *margins), *margins)
+
+
 def ambulance_share(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:

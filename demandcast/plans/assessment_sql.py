@@ -3,12 +3,21 @@
 from itertools import product
 
 from demandcast.plans import hospital_sql
-from demandcast.plans.model_sql import ANCHOR, IMMATURE, LAGGED_ANCHOR, POOL, SERIES, forecast_sql
+from demandcast.plans.model_sql import (
+    ANCHOR,
+    IMMATURE,
+    LAGGED_ANCHOR,
+    POOL,
+    SERIES,
+    forecast_sql,
+    workings_sql,
+)
 from demandcast.plans.providers_sql import (
     HISTORY,
     HISTORY_WITHOUT_OUTAGES,
     OWN_GROWTH_FORECAST,
     PLAN_YEAR_FORECAST,
+    POOLED_FORECAST,
     VALID_RETURNS,
     history_sql,
 )
@@ -188,6 +197,32 @@ FINANCIAL_YEAR_TOTALS = f"""
     )
 """
 
+_BY_ANCHOR = " UNION ALL ".join(
+    f"SELECT *, {anchor} AS anchor_month FROM ({_year_totals('FROM history', anchor)})"
+    for anchor in (f"DATE '2024-{month:02d}-01'" for month in range(4, 10))
+)
+TOTALS_BY_ANCHOR = f"""
+    WITH history AS ({HISTORY})
+    SELECT {SERIES}, anchor_month, tried.method, tried.total, tried.total - own.total AS difference
+    FROM ({_BY_ANCHOR}) tried JOIN ({_year_totals("FROM history")}) own USING ({SERIES})
+"""
+
+PLAN_BRIDGE = f"""
+    SELECT {POOL}, count(*) - count(recent) AS n_dormant,
+           coalesce(sum(recent), 0)::BIGINT AS recent_total,
+           coalesce(sum(base) FILTER (WHERE recent IS NULL), 0) AS dormant_effect,
+           coalesce(sum(base - recent), 0) AS level_effect, sum(planned - base) AS growth_effect,
+           sum(planned)::BIGINT AS planned_total
+    FROM (
+        SELECT {SERIES}, sum(base) AS base, sum(forecast) AS planned
+        FROM ({workings_sql(HISTORY, SERIES, n_months=12)}) GROUP BY ALL
+    )
+    LEFT JOIN (
+        SELECT {SERIES}, sum(actual) AS recent FROM ({HISTORY}) WHERE {RECENT_YEAR} GROUP BY ALL
+    ) USING ({SERIES})
+    GROUP BY ALL
+"""
+
 TOP_GROWTH = f"""
     SELECT specialty,
            (row_number() OVER (
@@ -232,6 +267,32 @@ TOP_DOWN_ALLOCATION = f"""
     FROM ({_largest_remainders(_POOL_SHARES, "pool_forecast", f"{POOL}, month_start", "specialty")})
 """
 
+_SCALINGS = "".join(
+    f""",
+    step_{step} AS (
+        SELECT * REPLACE (
+            reconciled * sum(pooled_total) OVER margin / sum(reconciled) OVER margin AS reconciled
+        )
+        FROM step_{step - 1} WINDOW margin AS (PARTITION BY {margin})
+    )"""
+    for step, margin in enumerate(["specialty", "provider_id"] * 20, start=1)
+)
+RECONCILED_CELLS = f"""
+    WITH step_0 AS (
+        SELECT *, own_total::DOUBLE AS reconciled
+        FROM (
+            SELECT provider_id, specialty, sum(forecast)::BIGINT AS own_total
+            FROM ({PLAN_YEAR_FORECAST}) GROUP BY ALL
+        )
+        JOIN (
+            SELECT provider_id, specialty, sum(forecast)::BIGINT AS pooled_total
+            FROM ({POOLED_FORECAST}) WHERE month_start < DATE '2026-04-01' GROUP BY ALL
+        ) USING (provider_id, specialty)
+        WHERE own_total > 0 AND pooled_total > 0
+    ){_SCALINGS}
+    SELECT * FROM step_40
+"""
+
 _DAY_SHARES = f"""
     SELECT dept_type, site, month_start, forecast, plan_date, 1 + coalesce(n, 0) AS weight
     FROM (

@@ -111,17 +111,29 @@ def reporting_lag_triangle(
     return maturity.lag_triangle(Hospital(spark, data_dir, settings).admission_events())
 
 
+def _recent_and_mature(settings: PlanSettings) -> tuple[MonthSpan, MonthSpan]:
+    config = settings.config
+    return MonthSpan.ending(config.anchor_month, 6), config.recent_year.shifted(-12)
+
+
 def nowcast_immature_months(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
     """Estimate the final admissions of the last six months, going by the year before last."""
-    config = settings.config
-    return maturity.nowcast(
-        Hospital(spark, data_dir, settings).admission_events(),
-        config.run_date,
-        recent=MonthSpan.ending(config.anchor_month, 6),
-        mature=config.recent_year.shifted(-12),
-    )
+    admissions = Hospital(spark, data_dir, settings).admission_events()
+    return maturity.nowcast(admissions, settings.run_date, *_recent_and_mature(settings))
+
+
+def anchor_readiness(
+    spark: SparkSession,
+    data_dir: str,
+    settings: PlanSettings = AUTUMN_2024,
+    required: float = 0.95,
+) -> DataFrame:
+    """Recommend the latest month that is complete enough to anchor each stay class on."""
+    admissions = Hospital(spark, data_dir, settings).admission_events()
+    recent, mature = _recent_and_mature(settings)
+    return maturity.anchor_readiness(admissions, settings.run_date, recent, mature, required)
 
 
 def approx_distinct_patients(

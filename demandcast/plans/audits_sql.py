@@ -219,19 +219,22 @@ LAG_TRIANGLE = f"""
     WINDOW so_far AS (PARTITION BY stay_class, month_start ORDER BY lag_months)
 """
 
+_DELAYS = f"""
+    SELECT specialty, stay_class, month_start, loaded_ts::DATE - last_day(month_start) AS delay
+    FROM ({ADMISSION_EVENTS})
+    WHERE specialty IS NOT NULL AND loaded_ts < TIMESTAMP '2024-10-15'
+"""
+_MATURE = "BETWEEN '2022-10-01' AND '2023-09-01'"
+_COMPLETENESS = f"""
+    SELECT avg(if(delay <= DATE '2024-10-14' - last_day(recent.month_start), 1, 0))
+    FROM known mature WHERE mature.stay_class = recent.stay_class AND mature.month_start {_MATURE}
+"""
+
 NOWCAST = f"""
-    WITH known AS (
-        SELECT specialty, stay_class, month_start, loaded_ts::DATE - last_day(month_start) AS delay
-        FROM ({ADMISSION_EVENTS})
-        WHERE specialty IS NOT NULL AND loaded_ts < TIMESTAMP '2024-10-15'
-    )
+    WITH known AS ({_DELAYS})
     SELECT *, reported / nullif(completeness, 0) AS estimate
     FROM (
-        SELECT *, (
-            SELECT avg(if(delay <= age_days, 1, 0)) FROM known mature
-            WHERE mature.stay_class = recent.stay_class
-              AND mature.month_start BETWEEN '2022-10-01' AND '2023-09-01'
-        ) AS completeness
+        SELECT *, ({_COMPLETENESS}) AS completeness
         FROM (
             SELECT specialty, stay_class, month_start, count(*) AS reported,
                    (DATE '2024-10-14' - last_day(month_start))::INT AS age_days
@@ -239,3 +242,17 @@ NOWCAST = f"""
         ) recent
     )
 """
+
+ANCHOR_READINESS = f"""
+    WITH known AS ({_DELAYS})
+    SELECT *, month_start IS NOT DISTINCT FROM
+              max(if(completeness >= 0.95, month_start, NULL)) OVER (PARTITION BY stay_class)
+              AS recommended
+    FROM (
+        SELECT *, ({_COMPLETENESS}) AS completeness
+        FROM (
+            SELECT stay_class, make_date(2024, unnest(range(4, 10)), 1) AS month_start
+            FROM (SELECT DISTINCT stay_class FROM known WHERE month_start {_MATURE})
+        ) recent
+    )
+"""

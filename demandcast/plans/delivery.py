@@ -34,9 +34,15 @@ def publish_forecast(archive: RunArchive, run_date: date, forecast: Forecast) ->
 
 
 def deliver_forecast(forecast: Forecast, run_date: date, output: str | None) -> DataFrame:
-    """The monthly forecast. Given an ``output``, it is published there with its uplift table."""
-    if output is None:
-        return forecast.monthly()
-    archive = RunArchive(forecast.model.sparkSession, output)
-    publish_forecast(archive, run_date, forecast.materialised())
-    return archive.store(run_date).read(FORECAST_TABLE)
+    """Fit once, publish the yearly uplift table under the run date, and return the forecast.
+
+    The monthly rows are published too if there is an ``output``. Otherwise they are left for the
+    caller to consume, since they are many times the size of everything else.
+    """
+    fitted = forecast.materialised()
+    archive = open_archive(fitted.model.sparkSession, output)
+    if output:
+        publish_forecast(archive, run_date, fitted)
+    else:
+        archive.write_run(run_date, {UPLIFT_TABLE: fitted.uplifts()})
+    return fitted.monthly()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.config import Closure, MonthSpan
+from demandcast.functions.values import computed_once
 from demandcast.operators import extracts, planning, reports
 from demandcast.operators.extracts import MAIN_SITE_FEEDS, SATELLITE_FEEDS
 from demandcast.operators.planning import Dataset, PlanningRun
@@ -69,7 +70,8 @@ class Hospital:
 
     def ambulance_arrivals(self) -> Dataset:
         counts = self.ambulance_extract().withColumnRenamed("arrivals", "actual")
-        return Dataset(counts.withColumn("label", F.lit(AMBULANCE)), ["label"])
+        # Spark would fold a plain constant out of the keys, then warn of a window without any.
+        return Dataset(counts.withColumn("label", computed_once(F.lit(AMBULANCE))), ["label"])
 
     def admissions(self) -> Dataset:
         """Single specialties are too erratic for a growth of their own; stay classes share one."""
@@ -201,15 +203,19 @@ def forecast_admissions(
 
 
 def forecast_by_practice(
-    spark: SparkSession,
-    data_dir: str,
-    settings: PlanSettings = AUTUMN_2024,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
     """Forecast the attendances that each family practice sends to each site."""
     events = Hospital(spark, data_dir, settings).attendance_events("practice_id")
     dataset = Dataset(events.withColumn("actual", F.lit(1)), ["practice_id", "site"])
-    return deliver_forecast(dataset.forecast(settings.config), settings.run_date, output)
+    return dataset.forecast(settings.config).monthly()
+
+
+def plan_diagnostics(
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
+) -> DataFrame:
+    """Say which series of the hospital's plan fall back on seasonal means, and why."""
+    return Hospital(spark, data_dir, settings).plan().diagnostics()
 
 
 def uplift_report(

@@ -1,7 +1,14 @@
 """What the jobs of ``hospital`` compute under the default settings, in DuckDB's SQL."""
 
 from demandcast.operators.extracts import NON_ACUTE_SPECIALTIES
-from demandcast.plans.model_sql import LAGGED_ANCHOR, forecast_sql, matrix_sql, uplifts_sql
+from demandcast.plans.model_sql import (
+    ANCHOR,
+    LAGGED_ANCHOR,
+    forecast_sql,
+    matrix_sql,
+    methods_sql,
+    uplifts_sql,
+)
 
 LEGACY_ATTENDANCE = "upper(site_code) = 'MH' AND year_month BETWEEN '201101' AND '201711'"
 LEGACY_AMBULANCE = (
@@ -152,6 +159,26 @@ PUBLISHED_PLAN = f"""
     FROM ({PLAN_FORECASTS}) WHERE forecast IS NOT NULL
 """
 
+
+def _diagnostics(history: str, keys: str, anchor: str = ANCHOR) -> str:
+    n_moys = "count(DISTINCT month(month_start))"
+    return f"""
+        SELECT * FROM ({methods_sql(history, keys, anchor)})
+        JOIN (
+            SELECT {keys}, ((SELECT {n_moys} FROM ({history})) - {n_moys})::INT AS n_missing_moys
+            FROM ({history}) GROUP BY {keys}
+        ) USING ({keys})
+    """
+
+
+PLAN_DIAGNOSTICS = _sections(
+    _diagnostics(MAIN_SITE_HISTORY, "dept_type, site"),
+    _diagnostics(SATELLITE_HISTORY, "dept_type, site"),
+    _diagnostics(AMBULANCE_HISTORY, "label"),
+    _diagnostics(ADMISSION_HISTORY, "specialty, stay_class", LAGGED_ANCHOR),
+    "anchor_month, anchor_actual, method, n_missing_moys",
+)
+
 PLAN_UPLIFTS = f"""
     SELECT section, dept_type, site, label, stay_class, cal_year, growth, uplift
     FROM (

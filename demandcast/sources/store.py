@@ -97,21 +97,22 @@ class Snapshot:
         A table that has not been written yet is empty and shaped ``like`` the given one, if any.
         """
         if like is not None and not self.has_table(table):
-            return like.limit(0)
+            return self._empty(like.schema)
         folders = self.folders(table)
         labels = folders if partitions is None else set(partitions)
         paths = [path for label in sorted(labels) for path in folders.get(label, [])]
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(*nulls).limit(0)
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
 
     def used_folders(self) -> set[str]:
         tables = self._state["tables"]
         partitions = (paths for table in tables for paths in self.folders(table).values())
         return {path for paths in partitions for path in paths}
 
+    def _empty(self, schema: StructType) -> DataFrame:
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+        return self._spark.range(0).selectExpr(*nulls).limit(0)
+
 
 class Transaction(Snapshot):
     """A snapshot being changed. It reads its own writes; nobody else does until it is committed.

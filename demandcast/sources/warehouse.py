@@ -63,7 +63,8 @@ class Warehouse:
         A backlog is worked off in micro-batches of bounded size, each committed on its own.
         """
         self.table(name)
-        reader = self.spark.readStream.schema(to_ddl(SCHEMAS[name]))
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(to_ddl(SCHEMAS[name])).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:

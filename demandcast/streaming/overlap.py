@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from demandcast.functions.periods import day_block
 from demandcast.operators.extracts import AttendanceRules
 from demandcast.operators.feeds import conform_feed, union_feeds
-from demandcast.session import cached
-from demandcast.sources.store import Transaction, partitioned, partitions_of
-from demandcast.streaming.resends import append_unseen
+from demandcast.session import cached, concurrently
+from demandcast.sources.store import Transaction
+from demandcast.streaming.resends import append_unseen, by_arrival_year, stored_on_same_days
 
 RECORDS_TABLE = "visit_records"
 MATCHES_TABLE = "matched_visits"
@@ -72,11 +72,13 @@ def match_visits(tables: Transaction, records: DataFrame) -> None:
     Two records match if they have the same patient and day and were loaded within
     ``MAX_DAYS_APART`` days of each other.
     """
-    year = F.year("arrival_date")
     with cached(_fold_resends(records)) as arrivals:
-        earlier = tables.read(RECORDS_TABLE, partitions_of(arrivals, year), like=arrivals)
+        earlier = stored_on_same_days(tables, RECORDS_TABLE, arrivals)
         matches = union_feeds(
             _pairs(arrivals, earlier.unionByName(arrivals)), _pairs(earlier, arrivals)
         )
-        append_unseen(tables, matches, MATCHES_TABLE, year)
-        tables.append(RECORDS_TABLE, partitioned(arrivals, year))
+        concurrently(
+            records.sparkSession,
+            lambda: append_unseen(tables, matches, MATCHES_TABLE),
+            lambda: tables.append(RECORDS_TABLE, by_arrival_year(arrivals)),
+        )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.joins import join_null_safe
@@ -13,19 +13,34 @@ DELIVERIES_TABLE = "first_deliveries"
 DELIVERY_COLUMNS = ("attendance_id", "arrival_date", "dept_type", "ambulance_ts")
 
 
-def append_unseen(tables: Transaction, rows: DataFrame, table: str, partition: Column) -> None:
+def by_arrival_year(rows: DataFrame) -> DataFrame:
+    return partitioned(rows, F.year("arrival_date"))
+
+
+def stored_on_same_days(tables: Transaction, table: str, batch: DataFrame) -> DataFrame:
+    """The rows of a table stored ``by_arrival_year`` that arrived on one of the batch's days.
+
+    Other years are not read and other days not shuffled. The calendar bounds the broadcast days.
+    """
+    stored = tables.read(table, partitions_of(batch, F.year("arrival_date")), like=batch)
+    days = F.broadcast(batch.select("arrival_date").distinct())
+    return join_null_safe(stored, days, ["arrival_date"], "left_semi")
+
+
+def append_unseen(tables: Transaction, rows: DataFrame, table: str) -> None:
     """Append the distinct rows that ``table`` does not hold yet; null equals null.
 
-    The table is its own memory. A copy lies in the same ``partition`` as its original, so only
-    the batch's partitions are searched.
+    The table is its own memory, in which a copy can only be on its original's ``arrival_date``.
     """
+    if not tables.has_table(table):
+        tables.append(table, by_arrival_year(rows.distinct()))
+        return
     with cached(rows.distinct()) as arrivals:
-        seen = tables.read(table, partitions_of(arrivals, partition), like=arrivals)
+        seen = stored_on_same_days(tables, table, arrivals)
         unseen = join_null_safe(arrivals, seen, arrivals.columns, "left_anti")
-        tables.append(table, partitioned(unseen, partition))
+        tables.append(table, by_arrival_year(unseen))
 
 
 def drop_resends(tables: Transaction, attendances: DataFrame) -> None:
     """Append a batch's first deliveries. A resend with an amended value is a new delivery."""
-    deliveries = attendances.select(*DELIVERY_COLUMNS)
-    append_unseen(tables, deliveries, DELIVERIES_TABLE, F.year("arrival_date"))
+    append_unseen(tables, attendances.select(*DELIVERY_COLUMNS), DELIVERIES_TABLE)

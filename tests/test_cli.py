@@ -25,6 +25,11 @@ def test_a_job_runs_with_the_given_settings(spark, small_data, tmp_path):
     assert (min(months), max(months), len(months)) == ("2023-07-01", "2024-12-01", 18)
     assert list(RunArchive(spark, output).runs("uplifts")) == [date(2023, 2, 3)]
 
+    copy = str(tmp_path / "uplifts")
+    main(["export", "uplifts", "--runs", output, "--to", copy, "--format", "json"])
+    years = {(row.run_date, row.cal_year) for row in spark.read.json(copy).collect()}
+    assert years == {("2023-02-03", 2023), ("2023-02-03", 2024)}
+
 
 @pytest.mark.parametrize(
     ("arguments", "message"),

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast import ForecastConfig, MonthSpan, TableStore
-from demandcast.models import level_shifts, plan_ranges, shape_clusters
+from demandcast.models import decomposition, level_shifts, plan_ranges, shape_clusters
 from demandcast.operators.forecast import history_years
 from demandcast.operators.years import annualise
 from demandcast.plans import modelling, providers_sql
@@ -70,6 +70,19 @@ def test_level_and_season_meet_their_defining_conditions(spark, data):
     np.testing.assert_allclose(indexes.groupby(KEYS).mean(), 1)
 
 
+def test_level_and_season_are_found_where_one_month_dwarfs_the_rest(spark):
+    series = {
+        "lone": {date(2022, 12, 1): 10**9, **year_of(2023, 3)},
+        "pair": {**year_of(2022, 1), date(2023, 1, 1): 10**9, date(2023, 2, 1): 10**3},
+    }
+    fits = decomposition.fit_level_and_season(years_of(spark, series), ["name"])
+    for part in (F.year, F.month):
+        totals = fits.groupBy("name", part("month_start")).sum("fitted", "actual").collect()
+        assert all(row[2] == pytest.approx(row[3], rel=1e-6) for row in totals)
+    lone = fits.filter("name = 'lone'").collect()
+    assert [row.season_index for row in lone] == pytest.approx([1] * 13)
+
+
 def trim_by_hand(months: dict[date, int]) -> tuple[dict, dict]:
     kept, dropped = dict(months), {}
     for sweep in count(1):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from demandcast.plans import hospital, hospital_sql, ingestion, providers, providers_sql
-from demandcast.plans.delivery import UPLIFT_TABLE
+from demandcast.plans.delivery import FORECAST_TABLE, UPLIFT_TABLE
 from demandcast.plans.settings import AUTUMN_2024
 from demandcast.sources.publication import (
     RunArchive,
@@ -39,10 +39,10 @@ def test_the_plan_publishes_three_reports_in_any_time_zone(spark, odd_data, tmp_
 
 
 def test_a_forecast_is_delivered_with_its_uplifts(spark, odd_data, tmp_path):
-    forecast = providers.forecast_pooled(spark, odd_data, output=str(tmp_path))
-    uplifts = RunArchive(spark, str(tmp_path)).read(UPLIFT_TABLE).drop("run_date")
-    assert_matches_sql(forecast, providers_sql.POOLED_FORECAST, odd_data)
-    assert_matches_sql(uplifts, providers_sql.POOL_UPLIFTS, odd_data)
+    providers.forecast_pooled(spark, odd_data, output=str(tmp_path))
+    run = RunArchive(spark, str(tmp_path)).store(AUTUMN_2024.run_date)
+    assert_matches_sql(run.read(FORECAST_TABLE), providers_sql.POOLED_FORECAST, odd_data)
+    assert_matches_sql(run.read(UPLIFT_TABLE), providers_sql.POOL_UPLIFTS, odd_data)
 
 
 def test_a_late_run_is_refused_before_anything_is_read():

@@ -7,9 +7,28 @@ import pytest
 from demandcast.plans import assessment, audits, hospital, modelling, providers
 from tests.support import running_ahead
 
+
+def own_growth_forecast(spark, data):
+    return providers.Providers(spark, data, AUTUMN_2024).own_growth_forecast().monthly()
+
+
+def pooled_forecast(spark, data):
+    return providers.Providers(spark, data, AUTUMN_2024).pooled_forecast().monthly()
+
+
+def admissions_forecast(spark, data):
+    dataset = hospital.Hospital(spark, data, AUTUMN_2024).admissions()
+    return dataset.forecast(AUTUMN_2024.config).monthly()
+
+
+def main_site_forecast(spark, data):
+    dataset = hospital.Hospital(spark, data, AUTUMN_2024).main_site()
+    return dataset.forecast(AUTUMN_2024.config).monthly()
+
+
 RETURNS_JOBS = [
-    providers.forecast_demand,
-    providers.forecast_pooled,
+    own_growth_forecast,
+    pooled_forecast,
     providers.forecast_from_latest_month,
     providers.forecast_timeline,
     providers.exclude_outages,
@@ -21,6 +40,8 @@ RETURNS_JOBS = [
     assessment.forecast_revision,
     assessment.outage_impact,
     assessment.switch_scenarios,
+    assessment.anchor_sensitivity,
+    assessment.plan_bridge,
     assessment.financial_year_plan,
     assessment.top_growth_series,
     audits.cutover_level_shift,
@@ -29,8 +50,8 @@ RETURNS_JOBS = [
 ]
 MAIN_INPUT = {
     **dict.fromkeys(RETURNS_JOBS, "month_text"),
-    hospital.forecast_admissions: "first_episode",
-    hospital.forecast_main_site: "year_month",
+    admissions_forecast: "first_episode",
+    main_site_forecast: "year_month",
     hospital.forecast_by_practice: "year_month",
 }
 
@@ -70,7 +91,7 @@ def test_the_input_is_read_once_and_stays_in_the_jvm(plans, job):
 
 
 def test_a_forecast_shuffles_twice_and_joins_nothing(spark, small_data):
-    nodes = executed_nodes(providers.forecast_demand(spark, small_data))
+    nodes = executed_nodes(own_growth_forecast(spark, small_data))
     assert len([node for node in nodes if node.startswith("Exchange hashpartitioning")]) == 2
     assert not [node for node in nodes if "Join" in node]
 
