@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from demandcast.config import ForecastConfig, MonthSpan
 from demandcast.functions.values import wide_integer
 from demandcast.operators.forecast import Forecast
+from demandcast.operators.joins import join_group_values
 from demandcast.operators.model import fit_series
 from demandcast.operators.ranking import number_rows
 from demandcast.operators.years import sum_years, total_within
@@ -50,13 +51,12 @@ def allocate_top_down(
         F.lit(config.anchor_month),
         extra=[recent.alias("weight_sum")],
     )
-    pool_months = (
-        Forecast(model, pools, config.horizon)
-        .workings()
-        .select(*pools, "month_start", "weight_sum", F.col("forecast").alias("pool_forecast"))
-    )
     weights = years.groupBy(*keys).agg(recent.alias("weight")).filter(F.col("weight") > 0)
-    quotas = _with_quotas(weights.join(pool_months, pools), "pool_forecast")
+    members = Forecast(join_group_values(weights, model, pools, keys), keys, config.horizon)
+    shares = members.workings().select(
+        *keys, "month_start", F.col("forecast").alias("pool_forecast"), "weight", "weight_sum"
+    )
+    quotas = _with_quotas(shares, "pool_forecast")
 
     pool_month = [*pools, "month_start"]
     order = [F.desc("remainder"), *(key for key in keys if key not in pools)]
@@ -65,7 +65,7 @@ def allocate_top_down(
         (F.max("pool_forecast") - F.sum("quota")).alias("left_over")
     )
     allocated = _topped_up(F.col("rank"), F.col("left_over")).alias("allocated")
-    return ranked.join(left_over, pool_month).select(
+    return join_group_values(ranked, left_over, pool_month, keys).select(
         *keys, "month_start", "pool_forecast", "weight", allocated
     )
 

@@ -15,6 +15,7 @@ from demandcast.functions.periods import month_number, months_apart, numbered_mo
 from demandcast.functions.values import computed_once
 from demandcast.operators.growth import pool_years, yearly_ratios
 from demandcast.operators.history import usable_counts
+from demandcast.operators.joins import join_group_values
 from demandcast.operators.outages import flag_outages
 from demandcast.operators.ranking import order_statistics
 from demandcast.operators.years import annualise, first_month, monthly_rows
@@ -158,7 +159,7 @@ def cutover_level_shift(
     counts, but only months that the run may learn from are compared.
     """
     years = annualise(counts, [*keys, "feed"])
-    changed = years.join(cutover_months(years), "provider_id")
+    changed = join_group_values(years, cutover_months(years), ["provider_id"], keys)
     months = monthly_rows(changed, [*keys, "cutover_month"])
     offset = F.col("offset")
     pairs = (

@@ -1,15 +1,24 @@
-"""Making a detailed plan meet two sets of agreed totals, by iterative proportional fitting."""
+"""Making a detailed plan meet two sets of agreed totals, by iterative proportional fitting.
+
+The cells are never rewritten. All that a sweep hands to the next is one factor per column, as
+each row's factor follows from those.
+"""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.operators.forecast import Forecast
+from demandcast.operators.joins import join_group_values
 from demandcast.session import materialise
 
-# The factors are written out this often, which keeps plans short and a lost executor cheap.
-SWEEPS_PER_JOB = 4
+# Up to this many column factors travel with the tasks as a constant. More stay in a table.
+MAX_CONSTANT_FACTORS = 10_000
+# That table is written out this often, which keeps plans short and a lost executor cheap.
+SWEEPS_PER_WRITE = 4
 
 
 def plan_cells(own: Forecast, pooled: Forecast, rows: str, columns: str) -> DataFrame:
@@ -28,21 +37,66 @@ def _factors(cells: DataFrame, margin: str) -> DataFrame:
     return cells.groupBy(margin).agg((target / scaled).alias("factor"))
 
 
+def _attach(cells: DataFrame, factors: DataFrame, margin: str, other: str) -> DataFrame:
+    return join_group_values(cells, factors, [margin], [other])
+
+
+def _with_row_factors(
+    cells: DataFrame, column_factors: DataFrame, rows: str, columns: str
+) -> DataFrame:
+    row_factors = _factors(_attach(cells, column_factors, columns, rows), rows)
+    return _attach(cells, row_factors, rows, columns)
+
+
+def _sweep_by_joins(cells: DataFrame, rows: str, columns: str, n_sweeps: int) -> DataFrame:
+    """The final column factors, for any number of rows and columns."""
+    factors = _factors(cells.withColumn("factor", F.lit(1.0)), columns)
+    for sweep in range(2, n_sweeps + 1):
+        factors = _factors(_with_row_factors(cells, factors, rows, columns), columns)
+        if sweep % SWEEPS_PER_WRITE == 0 or sweep == n_sweeps:
+            factors = materialise(factors, "factors")
+    return factors
+
+
+def _sweep_by_constants(
+    cells: DataFrame, few_columns: DataFrame, rows: str, columns: str, n_sweeps: int
+) -> DataFrame:
+    """The same for few columns. A row's cells then fit in an array, and a sweep shuffles none."""
+    numbered = F.posexplode(F.sort_array(F.collect_list(columns))).alias("slot", columns)
+    slots = few_columns.select(numbered)
+    packed = materialise(
+        cells.join(F.broadcast(slots), columns)
+        .groupBy(rows)
+        .agg(
+            F.expr("sum(double(pooled_total)) AS target"),
+            F.expr("collect_list(struct(slot, own_total, pooled_total)) AS members"),
+        ),
+        "rows",
+    )
+    scaled = "aggregate(members, 0D, (total, cell) -> total + cell.own_total * factors[cell.slot])"
+    weighted = packed.withColumn("factor", F.lit(1.0))
+    for _ in range(n_sweeps):
+        found = _factors(weighted.selectExpr("factor", "inline(members)"), "slot").collect()
+        text = json.dumps([factor for _, factor in sorted(found)])
+        factors = F.from_json(F.lit(text), "array<double>")
+        weighted = packed.withColumn("factors", factors).selectExpr(
+            "members", f"target / {scaled} AS factor"
+        )
+    return slots.select(columns, factors[F.col("slot")].alias("factor"))
+
+
 def reconcile(cells: DataFrame, rows: str, columns: str, n_sweeps: int = 20) -> DataFrame:
     """Add ``reconciled``: ``own_total`` scaled towards both margins of ``pooled_total``.
 
-    A sweep scales the columns and then the rows, so the rows add up exactly in the end. The cells
-    are never rewritten. Only one factor per row and column is carried from step to step, each a
-    join and a partial aggregation, so no row or column has to fit in one task.
+    A sweep scales the columns and then the rows, so the rows add up exactly in the end.
     """
     cells = materialise(cells, "cells")
-    scaled = cells.withColumn("factor", F.lit(1.0))
-    for sweep in range(1, n_sweeps + 1):
-        column_factors = _factors(scaled, columns)
-        if sweep % SWEEPS_PER_JOB == 0 or sweep == n_sweeps:
-            column_factors = materialise(column_factors, "factors")
-        row_factors = _factors(cells.join(column_factors, columns), rows)
-        scaled = cells.join(row_factors, rows)
-
-    both = scaled.join(column_factors.withColumnRenamed("factor", "column_factor"), columns)
-    return both.select(*cells.columns, F.expr("own_total * column_factor * factor AS reconciled"))
+    distinct_columns = cells.select(columns).distinct()
+    if distinct_columns.count() <= MAX_CONSTANT_FACTORS:
+        factors = _sweep_by_constants(cells, distinct_columns, rows, columns, n_sweeps)
+    else:
+        factors = _sweep_by_joins(cells, rows, columns, n_sweeps)
+
+    by_row = _with_row_factors(cells, factors, rows, columns).withColumnRenamed("factor", "by_row")
+    reconciled = F.expr("own_total * factor * by_row AS reconciled")
+    return _attach(by_row, factors, columns, rows).select(*cells.columns, reconciled)

@@ -35,4 +35,5 @@ def folder_name(keys: Sequence[str]) -> Column:
 
 def hash_bucket(keys: Sequence[Column | str], n_buckets: Column | int) -> Column:
     """A bucket from 0 to ``n_buckets - 1`` that depends on the keys alone."""
-    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+    # Declared never null, or a join on it would push a null test for it down into one side's scan.
+    return F.coalesce(F.pmod(F.xxhash64(*keys), F.lit(n_buckets)), F.lit(0))

@@ -14,7 +14,7 @@ from demandcast.config import MonthSpan, add_months
 from demandcast.functions.periods import FINANCIAL_YEAR_START, financial_year
 from demandcast.operators.history import consolidate
 from demandcast.operators.years import annualise, monthly_rows
-from demandcast.sources.store import Transaction, labelled, partitioned
+from demandcast.sources.store import Transaction, labelled
 
 HISTORY_TABLE = "history"
 
@@ -53,4 +53,4 @@ def restate_months(
         )
     )
     years = stored.filter(~months.contains()).unionByName(rebuilt)
-    tables.replace(HISTORY_TABLE, partitioned(years, financial_year()), fin_years)
+    tables.replace(HISTORY_TABLE, labelled(years, financial_year()), fin_years)

@@ -12,6 +12,7 @@ from demandcast.functions.cells import cell_total, cellwise
 from demandcast.functions.periods import month_number, month_spine
 from demandcast.functions.values import computed_once
 from demandcast.operators.growth import compound_uplift, growth_columns, yearly_ratios
+from demandcast.operators.joins import join_group_values
 from demandcast.operators.seasonal import attach_profile, month_counts, seasonal_means
 from demandcast.operators.timeline import expand_series
 from demandcast.operators.years import years_in_order
@@ -137,7 +138,7 @@ def borrow_seasonal_shape(years: DataFrame, keys: Sequence[str], peers: Sequence
         lambda total, term: total + term,
     )
     return (
-        thin.join(donors, list(peers), "left")
+        join_group_values(thin, donors, peers, keys, "left")
         .withColumn("indexes", F.coalesce("indexes", F.array_repeat(F.lit(1.0), 12)))
         .withColumn("level", F.try_divide("total", exposure))
         .select("*", F.posexplode("indexes").alias("slot", "season_index"))

@@ -21,6 +21,7 @@ from demandcast.config import ForecastConfig, MonthSpan, ReportingLag
 from demandcast.functions.cells import cell_count
 from demandcast.operators.growth import uplift_table
 from demandcast.operators.history import drop_immature, usable_counts
+from demandcast.operators.joins import join_group_values
 from demandcast.operators.model import fit_series, lagged_anchors
 from demandcast.operators.seasonal import covered_moys
 from demandcast.operators.timeline import build_timeline, project
@@ -147,7 +148,7 @@ def forecast_from_latest_month(
     series back to their seasonal means.
     """
     years = history_years(counts, keys, config, lags)
-    anchored = years.join(last_observed_month(years, pool_keys), list(pool_keys))
+    anchored = join_group_values(years, last_observed_month(years, pool_keys), pool_keys, keys)
     model = fit_series(
         anchored, keys, F.col("last_month"), pool_keys=pool_keys, covered=covered_moys(years)
     )

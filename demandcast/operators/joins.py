@@ -1,4 +1,4 @@
-"""Joins on keys in which null is a value like any other."""
+"""Equi-joins for keys that may be null, and for keys that may hold much of a table."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.codes import all_of
+from demandcast.functions.keys import hash_bucket
+
+N_SALTS = 8
 
 
 def join_null_safe(
@@ -17,3 +20,21 @@ def join_null_safe(
     aliases = {key: f"_right_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def join_group_values(
+    rows: DataFrame,
+    values: DataFrame,
+    groups: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Give each row the ``values`` of its group, without bringing a large group into one task.
+
+    Spark cannot split a skewed join against an aggregate that is already partitioned by the join
+    keys. Salting the rows by ``spread_by`` divides every group, and has both sides shuffled
+    afresh, so that adaptive execution can go on to split whatever is still too large.
+    """
+    salted = rows.withColumn("_salt", hash_bucket(spread_by, N_SALTS))
+    copies = values.selectExpr("*", f"explode(sequence(0L, {N_SALTS - 1}L)) AS _salt")
+    return salted.join(copies, [*groups, "_salt"], how).drop("_salt")

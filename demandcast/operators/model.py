@@ -12,6 +12,7 @@ from demandcast.config import ReportingLag
 from demandcast.functions.cells import cell_of
 from demandcast.functions.codes import first_match
 from demandcast.operators.growth import growth_columns, pooled_growth, yearly_ratios
+from demandcast.operators.joins import join_group_values
 from demandcast.operators.seasonal import covered_moys, season_coverage, seasonal_means
 
 CHAIN = "chain"
@@ -54,7 +55,7 @@ def fit_series(
         series = yearly_ratios(years, keys).groupBy(*keys).agg(*shape, *growth_columns())
     elif pool_keys and set(pool_keys) <= set(keys):
         growth = pooled_growth(years, pool_keys)
-        series = years.groupBy(*keys).agg(*shape).join(growth, list(pool_keys))
+        series = join_group_values(years.groupBy(*keys).agg(*shape), growth, pool_keys, keys)
     else:
         raise ValueError(f"pool keys {list(pool_keys)} must be some of the keys {list(keys)}")
 
