@@ -3,39 +3,56 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.codes import feed_window
 from demandcast.operators.feeds import loaded_between
 from demandcast.session import scratch_folder
-from demandcast.sources.store import TableStore, partitioned
+from demandcast.sources.store import Step, TableStore, partitioned
 
 
 @dataclass(frozen=True)
 class LoadBatch:
-    """The rows loaded in the calendar ``period`` that starts on that day; none for the backlog."""
+    """The rows loaded from the first day of a ``period`` up to ``latest``.
+
+    The backlog, with which a table starts, has no period.
+    """
 
     period: date | None
+    latest: datetime
     rows: DataFrame
 
-    @property
-    def name(self) -> str:
-        return self.period.isoformat() if self.period else "backlog"
+    def apply(self, store: TableStore, step: Step) -> None:
+        """Commit ``step`` for those of the rows that the store does not have yet.
+
+        A batch delivered again thus changes nothing, while a period that was still open last time
+        contributes what has been loaded since.
+        """
+        name = f"loaded in {self.period or 'backlog'}"
+        noted = store.snapshot().note(name)
+        taken_until = noted and datetime.fromisoformat(noted)
+        if taken_until and taken_until >= self.latest:
+            return
+        with store.transaction() as tables:
+            step(tables, self.rows.filter(feed_window("loaded_ts", after=taken_until)))
+            tables.set_note(name, self.latest.isoformat())
 
 
 def load_batches(feed: DataFrame, start: date, unit: str) -> list[LoadBatch]:
     """The backlog loaded before ``start``, then each later month, quarter or year that has rows.
 
-    The later rows are sorted into their batches once, so that no batch scans the whole feed.
+    The later rows are sorted into their batches once, so that no batch scans the whole feed. Use
+    the same ``start`` and ``unit`` for all runs against one store.
     """
-    spark = feed.sparkSession
-    with TableStore(spark, scratch_folder(spark, "batches")).transaction() as sorted_rows:
-        later = partitioned(loaded_between(feed, start, None), F.trunc("loaded_ts", unit))
-        sorted_rows.append("rows", later)
-    batches = [
-        LoadBatch(date.fromisoformat(period), sorted_rows.read("rows", [period]))
-        for period in sorted(sorted_rows.folders("rows"))
+    spark, period = feed.sparkSession, F.trunc("loaded_ts", unit)
+    with TableStore(spark, scratch_folder(spark, "batches")).transaction() as later:
+        later.append("rows", partitioned(loaded_between(feed, start, None), period))
+    periods = later.read("rows").groupBy(period).agg(F.max("loaded_ts")).collect()
+    backlog = LoadBatch(None, datetime.combine(start, time()), loaded_between(feed, None, start))
+    return [backlog] + [
+        LoadBatch(first_day, latest, later.read("rows", [first_day.isoformat()]))
+        for first_day, latest in sorted(periods)
     ]
-    return [LoadBatch(None, loaded_between(feed, None, start)), *batches]

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import Closure, MonthSpan
 from demandcast.functions.values import computed_once
 from demandcast.operators import extracts, planning, reports
 from demandcast.operators.extracts import MAIN_SITE_FEEDS, SATELLITE_FEEDS
@@ -23,10 +21,6 @@ SITE_KEYS = ("dept_type", "site")
 ADMISSION_KEYS = ("specialty", "stay_class")
 AMBULANCE = "Ambulance"
 
-# Stretches in which a service was all but shut; its few attendances would pass for low demand.
-PRIMARY_CARE_CLOSURE = Closure("dept_type", "03", MonthSpan(date(2020, 10, 1), date(2023, 6, 1)))
-SOUTH_UNIT_CLOSURE = Closure("site", "South Unit", MonthSpan(date(2019, 8, 1), date(2020, 2, 1)))
-
 WIDE_REPORT = "wide_forecast_report"
 UPLIFT_REPORT = "uplift_report"
 MATRIX_REPORT = "year_month_matrix"
@@ -62,11 +56,11 @@ class Hospital:
 
     def main_site(self) -> Dataset:
         counts = self.attendance_extract(MAIN_SITE_FEEDS).withColumnRenamed("attendances", "actual")
-        return Dataset(counts, SITE_KEYS, closures=[PRIMARY_CARE_CLOSURE])
+        return Dataset(counts, SITE_KEYS, closures=self.settings.main_site_closures)
 
     def satellite_sites(self) -> Dataset:
         counts = self.attendance_extract(SATELLITE_FEEDS).withColumnRenamed("attendances", "actual")
-        return Dataset(counts, SITE_KEYS, closures=[SOUTH_UNIT_CLOSURE])
+        return Dataset(counts, SITE_KEYS, closures=self.settings.satellite_closures)
 
     def ambulance_arrivals(self) -> Dataset:
         counts = self.ambulance_extract().withColumnRenamed("arrivals", "actual")

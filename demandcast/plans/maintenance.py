@@ -1,6 +1,7 @@
 """Jobs that bring stored tables up to date batch by batch.
 
-Run again with the same ``output``, each carries on after its last finished batch.
+Run again with the same ``output``, each carries on after its last finished batch and takes in
+what has been loaded since.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from demandcast.plans.providers import Providers
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
 from demandcast.session import materialise
 from demandcast.sources.returns import SERIES_KEYS
-from demandcast.sources.store import TableStore
+from demandcast.sources.store import TableStore, Transaction
 from demandcast.sources.warehouse import Warehouse
 
 
@@ -31,9 +32,12 @@ def merge_admission_batches(
     hospital: Hospital, store: TableStore, batches: Iterable[LoadBatch]
 ) -> DataFrame:
     """Count the admissions of each batch of episodes into the stored table, and return that."""
+
+    def count_in(tables: Transaction, episodes: DataFrame, period: date | None) -> None:
+        merge.add_admissions(tables, hospital.admission_extract(episodes), period)
+
     for batch in batches:
-        step = partial(merge.add_admissions, period=batch.period)
-        store.apply_once(batch.name, step, hospital.admission_extract(batch.rows))
+        batch.apply(store, partial(count_in, period=batch.period))
     return store.read(merge.ADMISSIONS_TABLE)
 
 
@@ -61,7 +65,7 @@ def upsert_episode_versions(
     episodes = feed.select("episode_id", *merge.VERSION_COLUMNS)
     store = open_store(spark, output)
     for batch in load_batches(episodes, backlog_until, "quarter"):
-        store.apply_once(batch.name, merge.upsert_episodes, batch.rows)
+        batch.apply(store, merge.upsert_episodes)
     return store.read(merge.EPISODES_TABLE)
 
 
@@ -76,8 +80,8 @@ def reforecast_changed_series(
     counts = Providers(spark, data_dir, settings).counts
     store = open_store(spark, output)
     step = partial(refresh.refresh_forecast, keys=SERIES_KEYS, config=settings.config)
-    store.apply_once("backlog", step, loaded_between(counts, None, backlog_until))
-    store.apply_once(backlog_until.isoformat(), step, loaded_between(counts, backlog_until, None))
+    for batch in load_batches(counts, backlog_until, "month"):
+        batch.apply(store, step)
     forecast = store.read(refresh.FORECAST_TABLE)
     return forecast.withColumn("refreshed", F.col("revision") > 0).drop("revision")
 

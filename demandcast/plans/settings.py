@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from demandcast.config import ForecastConfig, MonthSpan, ReportingLag, add_months
+from demandcast.config import Closure, ForecastConfig, MonthSpan, ReportingLag, add_months
 from demandcast.operators.extracts import (
     ADMISSION_RULES,
     ATTENDANCE_RULES,
@@ -16,10 +16,14 @@ from demandcast.operators.extracts import (
 
 PANDEMIC_YEAR = 2020
 
+# Stretches in which a service was all but shut; its few attendances would pass for low demand.
+PRIMARY_CARE_CLOSURE = Closure("dept_type", "03", MonthSpan(date(2020, 10, 1), date(2023, 6, 1)))
+SOUTH_UNIT_CLOSURE = Closure("site", "South Unit", MonthSpan(date(2019, 8, 1), date(2020, 2, 1)))
+
 
 @dataclass(frozen=True)
 class PlanSettings:
-    """A run date, a horizon, the plan's two switches and the rules of the extracts.
+    """A run date, a horizon, the plan's two switches, and the hospital's rules and closures.
 
     ``exclude_2020`` keeps the pandemic out of seasonal shapes and growth. ``lag_longer_stays``
     starts overnight admissions a month earlier, as they are coded weeks after discharge.
@@ -31,8 +35,11 @@ class PlanSettings:
     lag_longer_stays: bool = True
     attendance_rules: AttendanceRules = ATTENDANCE_RULES
     admission_rules: AdmissionRules = ADMISSION_RULES
+    main_site_closures: tuple[Closure, ...] = (PRIMARY_CARE_CLOSURE,)
+    satellite_closures: tuple[Closure, ...] = (SOUTH_UNIT_CLOSURE,)
 
     def __post_init__(self) -> None:
+        """Refuse an impossible horizon now, before any job has read or written anything."""
         ForecastConfig(self.run_date, self.horizon)
 
     @property

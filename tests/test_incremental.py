@@ -25,9 +25,13 @@ def test_a_stopped_merge_resumes_without_lost_or_doubled_rows(spark, odd_data, s
     hospital = Hospital(spark, odd_data, AUTUMN_2024)
     batches = load_batches(hospital.warehouse.table("episodes"), date(2024, 7, 1), "month")
     maintenance.merge_admission_batches(hospital, store, batches[:2])
-    with pytest.raises(KeyboardInterrupt), store.transaction(batches[2].name) as tables:
-        merge.add_admissions(tables, hospital.admission_extract(batches[2].rows), batches[2].period)
+
+    def merge_and_stop(tables, episodes):
+        merge.add_admissions(tables, hospital.admission_extract(episodes), batches[2].period)
         raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        batches[2].apply(store, merge_and_stop)
     resumed = maintenance.merge_late_admissions(spark, odd_data, output=store.root)
     assert_matches_sql(resumed, maintenance_sql.MERGED_ADMISSIONS, odd_data)
 
@@ -35,7 +39,7 @@ def test_a_stopped_merge_resumes_without_lost_or_doubled_rows(spark, odd_data, s
 def test_episode_batches_may_come_in_any_order_and_again(spark, odd_data, store):
     batches = load_batches(Warehouse(spark, odd_data).table("episodes"), date(2023, 1, 1), "year")
     for batch in [*reversed(batches), *batches]:
-        store.apply_once(batch.name, merge.upsert_episodes, batch.rows)
+        batch.apply(store, merge.upsert_episodes)
     assert_matches_sql(store.read(merge.EPISODES_TABLE), maintenance_sql.NEWEST_EPISODES, odd_data)
 
 
@@ -52,6 +56,14 @@ def test_an_amended_episode_rewrites_only_its_own_partition(spark, tmp_path, sto
     assert [folder.rsplit("/", 1)[1] for folder in store.unused_folders()] == ["part=2022"]
 
 
+def test_a_period_that_was_still_open_is_completed_by_the_next_run(spark, tmp_path, store):
+    for day in (3, 20):
+        delivery = {"episode_id": 1, "loaded_ts": datetime(2024, 10, day)}
+        data = write_warehouse(tmp_path / "data", {"episodes": [delivery]})
+        table = maintenance.upsert_episode_versions(spark, data, store.root)
+    assert table.select("loaded_ts", "n_deliveries").collect() == [(datetime(2024, 10, 20), 2)]
+
+
 def test_a_refresh_touches_affected_series_unless_coverage_grows(spark, store):
     step = partial(refresh.refresh_forecast, keys=["name"], config=CONFIG)
     summer = {**year_of(2023, 10, [8, 9]), **year_of(2024, 14, [8, 9])}

@@ -101,6 +101,8 @@ def database(spark):
            (2, '2017-11-05 00:00:00', '201711', 'MH ')""",
         "CREATE TABLE calendar_days (cal_date DATE, month_start DATE)",
         "INSERT INTO calendar_days VALUES ('2017-11-05', '2017-11-01')",
+        "CREATE TABLE attendance_lines (line_id BIGINT, file_name VARCHAR(9), line_text CLOB)",
+        "INSERT INTO attendance_lines VALUES (1, 'a.txt', NULL)",
         "CREATE TABLE minor_units (attendance_id BIGINT, dept_type INT)",
     ]
     with closing(jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
@@ -124,3 +126,10 @@ def test_database_tables_are_checked_and_may_be_empty(database):
     assert database.table("minor_units", ["attendance_id"], split_on="attendance_id").isEmpty()
     with pytest.raises(SchemaError, match="dept_type is int, not string; site_code is missing"):
         database.table("minor_units", ["dept_type", "site_code"])
+
+
+def test_a_database_is_copied_into_a_warehouse(spark, database, tmp_path):
+    ingestion.copy_from_database(database, str(tmp_path), ["calendar_days", "attendance_lines"])
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.table("calendar_days").collect() == [(date(2017, 11, 5), date(2017, 11, 1))]
+    assert warehouse.table("attendance_lines").collect() == [(1, "a.txt", None)]
