@@ -200,6 +200,33 @@ def extract_flagged_arrivals(
     return monthly_counts(events, ["feed"], "arrivals").select("feed", "month_start", "arrivals")
 
 
+def extract_main_site_demand(
+    feeds: Mapping[str, DataFrame],
+    calendar: DataFrame | None,
+    rules: AttendanceRules = ATTENDANCE_RULES,
+) -> DataFrame:
+    """Monthly ``attendances`` and ambulance ``arrivals`` per type, from one scan of the feeds.
+
+    The two are trusted for different periods, so either can be 0.
+    """
+    measures = {"attendances": rules.counts_as_attendance, "arrivals": rules.counts_as_ambulance}
+    flagged = [
+        conform_feed(
+            feed,
+            {
+                "arrival_date": rules.arrival_date(name),
+                "dept_type": rules.dept_type(name),
+                **{measure: counts_as(name) for measure, counts_as in measures.items()},
+            },
+            {"site": rules.main_site},
+        ).filter("attendances OR arrivals")
+        for name, feed in feeds.items()
+    ]
+    events = join_calendar(union_feeds(*flagged), calendar, "arrival_date")
+    totals = [F.count_if(measure).alias(measure) for measure in measures]
+    return events.groupBy("month_start", "dept_type", "site").agg(*totals)
+
+
 def admission_events(
     episodes: DataFrame,
     specialties: DataFrame,

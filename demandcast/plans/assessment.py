@@ -167,7 +167,9 @@ def ambulance_share(
 ) -> DataFrame:
     """Follow the ambulance share of emergency attendances, to see that both forecasts agree."""
     hospital = Hospital(spark, data_dir, settings)
-    plan = planning_run([hospital.main_site(), hospital.ambulance_arrivals()], settings.config)
+    demand = materialise(hospital.main_site_demand(), "extract")
+    datasets = [hospital.main_site(demand), hospital.ambulance_arrivals(demand)]
+    plan = planning_run(datasets, settings.config)
     lines = combine_kinds(
         plan.history().withColumnRenamed("actual", "demand"),
         plan.monthly().drop("method").withColumnRenamed("forecast", "demand"),

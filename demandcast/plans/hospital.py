@@ -13,6 +13,7 @@ from demandcast.operators.extracts import MAIN_SITE_FEEDS, SATELLITE_FEEDS
 from demandcast.operators.planning import Dataset, PlanningRun
 from demandcast.plans.delivery import deliver_forecast, open_archive, open_store
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
+from demandcast.session import concurrently, materialise
 from demandcast.sources.publication import as_series_reports
 from demandcast.sources.schemas import EVENT_FEEDS
 from demandcast.sources.warehouse import Warehouse
@@ -26,8 +27,16 @@ UPLIFT_REPORT = "uplift_report"
 MATRIX_REPORT = "year_month_matrix"
 
 
+def _counts(extract: DataFrame, measure: str) -> DataFrame:
+    """One measure of an extract as monthly counts, in which a month without events has no row."""
+    return extract.filter(F.col(measure) > 0).withColumnRenamed(measure, "actual")
+
+
 class Hospital:
-    """The hospital's feeds in a warehouse, seen through the rules of a plan."""
+    """The hospital's feeds in a warehouse, seen through the rules of a plan.
+
+    Each of the four datasets is made from the ``extract`` given to it, or else from its feeds.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: PlanSettings) -> None:
         self.warehouse = Warehouse(spark, data_dir)
@@ -54,32 +63,43 @@ class Hospital:
     def admission_extract(self, episodes: DataFrame | None = None) -> DataFrame:
         return extracts.extract_admissions(*self._admission_inputs(episodes))
 
-    def main_site(self) -> Dataset:
-        counts = self.attendance_extract(MAIN_SITE_FEEDS).withColumnRenamed("attendances", "actual")
+    def main_site_demand(self) -> DataFrame:
+        """Attendances and ambulance arrivals in one extract, for jobs that need both."""
+        feeds, rules = self.warehouse.tables(MAIN_SITE_FEEDS), self.settings.attendance_rules
+        return extracts.extract_main_site_demand(feeds, self.warehouse.calendar, rules)
+
+    def main_site(self, extract: DataFrame | None = None) -> Dataset:
+        counts = _counts(extract or self.attendance_extract(MAIN_SITE_FEEDS), "attendances")
         return Dataset(counts, SITE_KEYS, closures=self.settings.main_site_closures)
 
-    def satellite_sites(self) -> Dataset:
-        counts = self.attendance_extract(SATELLITE_FEEDS).withColumnRenamed("attendances", "actual")
+    def satellite_sites(self, extract: DataFrame | None = None) -> Dataset:
+        counts = _counts(extract or self.attendance_extract(SATELLITE_FEEDS), "attendances")
         return Dataset(counts, SITE_KEYS, closures=self.settings.satellite_closures)
 
-    def ambulance_arrivals(self) -> Dataset:
-        counts = self.ambulance_extract().withColumnRenamed("arrivals", "actual")
+    def ambulance_arrivals(self, extract: DataFrame | None = None) -> Dataset:
+        counts = _counts(extract or self.ambulance_extract(), "arrivals")
         # Spark would fold a plain constant out of the keys, then warn of a window without any.
         return Dataset(counts.withColumn("label", computed_once(F.lit(AMBULANCE))), ["label"])
 
-    def admissions(self) -> Dataset:
+    def admissions(self, extract: DataFrame | None = None) -> Dataset:
         """Single specialties are too erratic for a growth of their own; stay classes share one."""
-        counts = self.admission_extract().withColumnRenamed("admissions", "actual")
+        counts = _counts(extract or self.admission_extract(), "admissions")
         return Dataset(counts, ADMISSION_KEYS, pool_keys=["stay_class"], lags=self.settings.lags)
 
     def datasets(self) -> list[Dataset]:
-        """The plan's sections, in order. All inputs are checked before any is worked on."""
+        """The plan's sections, in order. All feeds are checked first, then each is scanned once."""
         self.warehouse.tables([*EVENT_FEEDS, "specialties", "calendar_days"])
+        main, satellites, admitted = concurrently(
+            self.warehouse.spark,
+            lambda: materialise(self.main_site_demand(), "extract"),
+            lambda: materialise(self.attendance_extract(SATELLITE_FEEDS), "extract"),
+            lambda: materialise(self.admission_extract(), "extract"),
+        )
         return [
-            self.main_site(),
-            self.satellite_sites(),
-            self.ambulance_arrivals(),
-            self.admissions(),
+            self.main_site(main),
+            self.satellite_sites(satellites),
+            self.ambulance_arrivals(main),
+            self.admissions(admitted),
         ]
 
     def plan(self) -> PlanningRun:
