@@ -92,8 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(list(jobs))
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
+        print("\n".join(f"{name:28}{purpose}" for name, purpose in purposes.items()))
         return
     if args.command == "export":
         published = RunArchive(build_session(), args.runs).read(args.table, args.run_date)

@@ -32,11 +32,11 @@ class LoadBatch:
         contributes what has been loaded since.
         """
         name = f"loaded in {self.period or 'backlog'}"
-        noted = store.snapshot().note(name)
-        taken_until = noted and datetime.fromisoformat(noted)
-        if taken_until and taken_until >= self.latest:
-            return
         with store.transaction() as tables:
+            noted = tables.note(name)
+            taken_until = noted and datetime.fromisoformat(noted)
+            if taken_until and taken_until >= self.latest:
+                return
             step(tables, self.rows.filter(feed_window("loaded_ts", after=taken_until)))
             tables.set_note(name, self.latest.isoformat())
 

@@ -17,25 +17,16 @@ from demandcast.config import ForecastConfig
 from demandcast.operators.feeds import loaded_between
 from demandcast.operators.history import drop_unkeyed, exclude_years
 from demandcast.operators.years import series_history
-from demandcast.sources.store import TableStore
+from demandcast.sources.store import TableStore, Transaction
 
 PROFILE_TABLE = "profile"
 
 
-def roll_forward(
-    store: TableStore, counts: DataFrame, keys: Sequence[str], config: ForecastConfig
+def _take_in(
+    tables: Transaction, arrivals: DataFrame, keys: Sequence[str], config: ForecastConfig
 ) -> None:
-    """Take in the counts loaded since the last finished run and before this run's date.
-
-    A run that is not later than the last finished one changes nothing.
-    """
-    noted = store.snapshot().note("last_run")
-    last_run = noted and date.fromisoformat(noted)
-    if last_run and config.run_date <= last_run:
-        return
-
-    arrivals = drop_unkeyed(loaded_between(counts, last_run, config.run_date), keys)
-    added = series_history(exclude_years(arrivals, config.excluded_years), keys).select(
+    kept = exclude_years(drop_unkeyed(arrivals, keys), config.excluded_years)
+    added = series_history(kept, keys).select(
         *keys,
         "moy",
         F.col("month_start").alias("waiting_for"),
@@ -43,18 +34,31 @@ def roll_forward(
         F.col("actual").alias("total"),
     )
     still_open = F.when(F.col("waiting_for") >= config.run_month, F.col("waiting_for"))
-    with store.transaction() as tables:
-        profile = (
-            tables.read(PROFILE_TABLE, like=added)
-            .unionByName(added)
-            .groupBy(*keys, "moy", still_open.alias("waiting_for"))
-            .agg(
-                F.array_distinct(F.flatten(F.collect_list("years"))).alias("years"),
-                F.sum("total").alias("total"),
-            )
+    profile = (
+        tables.read(PROFILE_TABLE, like=added)
+        .unionByName(added)
+        .groupBy(*keys, "moy", still_open.alias("waiting_for"))
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("years"))).alias("years"),
+            F.sum("total").alias("total"),
         )
-        tables.overwrite(PROFILE_TABLE, profile)
-        tables.set_note("last_run", config.run_date.isoformat())
+    )
+    tables.overwrite(PROFILE_TABLE, profile)
+
+
+def roll_forward(
+    store: TableStore, counts: DataFrame, keys: Sequence[str], config: ForecastConfig
+) -> None:
+    """Take in the counts loaded since the last finished run and before this run's date.
+
+    A run that is not later than the last finished one changes nothing.
+    """
+    with store.transaction() as tables:
+        noted = tables.note("last_run")
+        last_run = noted and date.fromisoformat(noted)
+        if last_run is None or last_run < config.run_date:
+            _take_in(tables, loaded_between(counts, last_run, config.run_date), keys, config)
+            tables.set_note("last_run", config.run_date.isoformat())
 
 
 def stored_profile(store: TableStore, keys: Sequence[str]) -> DataFrame:

@@ -27,6 +27,7 @@ PSEUDO_COUNT = 1.0
 # Log ratios are clipped here, so that closures and freak months do not steer the weights.
 MAX_LOG_RATIO = 1.0
 N_SIGNALS = 8
+REPLAYED_YEARS = range(1, 11)
 
 
 def _log_ratio(value: Column, usual: Column) -> Column:
@@ -50,11 +51,15 @@ def _typical_level(cells: Column) -> Column:
         n = F.size(ordered)
         return (F.get(ordered, F.shiftright(n - 1, 1)) + F.get(ordered, F.shiftright(n, 1))) / 2
 
+    # Passing the sorted ratios through a one-element array has them computed once.
     return F.zeroifnull(F.transform(F.array(F.sort_array(F.array_compact(ratios))), median)[0])
 
 
 def demand_examples(
-    years: DataFrame, keys: Sequence[str], config: ForecastConfig, years_back: Sequence[int]
+    years: DataFrame,
+    keys: Sequence[str],
+    config: ForecastConfig,
+    years_back: Sequence[int] = REPLAYED_YEARS,
 ) -> DataFrame:
     """For runs some ``years_back``, the next twelve months with their features and actuals.
 

@@ -130,7 +130,7 @@ def forecast_as_of(
     pool_keys: Sequence[str] | None = None,
     lags: Sequence[ReportingLag] = (),
 ) -> Forecast:
-    """``forecast_demand`` from year rows, which may reach past the run and serve several runs."""
+    """``forecast_demand`` from the ``history_years`` of this or a later run, to share a scan."""
     unknown = bits_from(F.lit(config.run_month)).bitwiseOR(immature_bits(lags))
     return _fit(blank_months(years, unknown), keys, config, pool_keys, lags)
 

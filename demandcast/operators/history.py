@@ -16,6 +16,29 @@ from pyspark.sql import functions as F
 from demandcast.config import Closure, ForecastConfig, ReportingLag, add_months
 from demandcast.functions.codes import all_of, any_of
 from demandcast.operators.years import annualise, monthly_rows
+from demandcast.sources.schemas import SchemaError
+
+# The columns that the model adds, and with which it would overwrite a key of the same name.
+MODEL_COLUMNS = frozenset(
+    """
+    actual anchor_actual anchor_mean anchor_month annual_level base cal_year cells complete
+    forecast growth growth_defaulted method missing_moys month_start moy n_months n_ratios phase
+    previous_moy previous_year ratio seasonal_mean seasonal_means total uplift
+    """.split()
+)
+
+
+def check_counts(counts: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse counts that the model would misread, before any work starts."""
+    types = dict(counts.dtypes)
+    problems = [f"{name} is missing" for name in (*keys, "actual") if name not in types]
+    problems += [f"the name {key} is reserved" for key in keys if key in MODEL_COLUMNS]
+    if types.get("month_start") != "date":
+        problems.append("month_start must be a date column")
+    if not keys:
+        problems.append("a series needs a key, if only a constant one")
+    if problems:
+        raise SchemaError(f"counts: {'; '.join(problems)}")
 
 
 def drop_open_month(counts: DataFrame, run_date: date) -> DataFrame:
@@ -52,6 +75,7 @@ def exclude_closures(counts: DataFrame, closures: Iterable[Closure]) -> DataFram
 
 def usable_counts(counts: DataFrame, keys: Sequence[str], config: ForecastConfig) -> DataFrame:
     """The rows that a run may learn from, not yet summed."""
+    check_counts(counts, keys)
     closed = drop_open_month(drop_unkeyed(counts, keys), config.run_date)
     return exclude_years(closed, config.excluded_years)
 

@@ -5,7 +5,7 @@ complete. Here Spark writes every change into a new folder, and a small JSON com
 the folders that make up each table::
 
     <root>/commits/0000000007.json
-    <root>/data/<table>-<unique id>/[part=<label>/]*.parquet
+    <root>/data/<table>-<unique id>/[stored_under=<label>/]*.parquet
 
 Readers follow the newest commit, so they never see unfinished work. A commit also names the batch
 that it applied, which makes redelivery harmless. Nothing is ever deleted; ``unused_folders`` says
@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from demandcast.session import concurrently
 from demandcast.sources.filesystem import FileSystem
 
-PARTITION = "part"
+PARTITION = "stored_under"
 
 # A batch is either named, or numbered in ascending order like the micro-batches of a stream.
 Batch = str | int
@@ -160,11 +160,13 @@ class Transaction(Snapshot):
     def set_note(self, name: str, value: Any) -> None:
         self._state["notes"][name] = value
 
-    def to_commit(self, batch: Batch | None) -> str:
+    def mark_applied(self, batch: Batch) -> None:
         if isinstance(batch, int):
             self._state["last_number"] = batch
-        elif batch is not None:
+        else:
             self._state["batches"].append(batch)
+
+    def as_commit(self) -> str:
         return json.dumps(self._state)
 
     def _write(self, folder: str, df: DataFrame) -> dict[str, str]:
@@ -203,22 +205,25 @@ class TableStore:
         return self.snapshot().read(table, partitions)
 
     @contextmanager
-    def transaction(self, batch: Batch | None = None) -> Iterator[Transaction]:
-        """Commit all writes of the block when it ends normally, and none if it does not."""
-        transaction = Transaction(self.spark, self.root, self._newest_commit())
+    def transaction(self) -> Iterator[Transaction]:
+        """Commit all changes of the block when it ends normally, and none if it does not."""
+        start = self._newest_commit()
         target = self._commit_path(self._version + 1)
+        transaction = Transaction(self.spark, self.root, start)
         yield transaction
-        self._files.create_text(target, transaction.to_commit(batch))
+        if transaction.as_commit() != start:
+            self._files.create_text(target, transaction.as_commit())
 
     def apply_once(self, batch: Batch, step: Step, rows: DataFrame) -> bool:
         """Commit what ``step`` does with a batch's rows, unless that batch is already in.
 
         Returns whether the step ran.
         """
-        if self.snapshot().has_applied(batch):
-            return False
-        with self.transaction(batch) as tables:
+        with self.transaction() as tables:
+            if tables.has_applied(batch):
+                return False
             step(tables, rows)
+            tables.mark_applied(batch)
         return True
 
     def compact(self, table: str) -> None:

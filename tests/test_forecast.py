@@ -157,6 +157,20 @@ def test_impossible_horizons_are_refused(change):
         replace(CONFIG, **change)
 
 
+@pytest.mark.parametrize(
+    ("columns", "keys", "complaint"),
+    [
+        ("name string, month_start date, actual int", ["ward"], "ward is missing"),
+        ("method string, month_start date, actual int", ["method"], "method is reserved"),
+        ("name string, month_start string, actual int", ["name"], "must be a date"),
+        ("month_start date, actual int", [], "needs a key"),
+    ],
+)
+def test_counts_that_would_be_misread_are_refused(spark, columns, keys, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        forecast_demand(frame(spark, columns, []), keys, CONFIG)
+
+
 def test_pool_keys_must_be_series_keys(spark):
     with pytest.raises(ValueError, match="pool keys"):
         forecast_demand(counts_of(spark, SERIES), ["name"], CONFIG, pool_keys=["ward"])

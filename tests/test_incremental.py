@@ -53,7 +53,7 @@ def test_an_amended_episode_rewrites_only_its_own_partition(spark, tmp_path, sto
     table = maintenance.upsert_episode_versions(spark, data, store.root)
     found = table.select("episode_id", "specialty", "n_deliveries").collect()
     assert sorted(found) == [(1, "kept", 1), (2, None, 2)]
-    assert [folder.rsplit("/", 1)[1] for folder in store.unused_folders()] == ["part=2022"]
+    assert [folder.rsplit("=", 1)[1] for folder in store.unused_folders()] == ["2022"]
 
 
 def test_a_period_that_was_still_open_is_completed_by_the_next_run(spark, tmp_path, store):

@@ -34,7 +34,8 @@ def test_a_failed_write_leaves_the_last_commit(spark, store):
     with store.transaction() as tables:
         tables.overwrite("a", spark.range(2))
     failing = spark.range(9).filter(F.assert_true(F.col("id") < 8).isNull())
-    with pytest.raises(PySparkException), store.transaction("batch") as tables:
+    with pytest.raises(PySparkException), store.transaction() as tables:
+        tables.mark_applied("batch")
         tables.overwrite_all({"a": spark.range(5), "b": failing})
     assert ids(store.read("a")) == [0, 1]
     assert not store.snapshot().has_applied("batch")
