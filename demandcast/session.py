@@ -23,6 +23,10 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
+            # Batches repeat the same stages, and one job alone outgrows the default of 100 classes.
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            # This would record a Python call site for every column expression.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )
