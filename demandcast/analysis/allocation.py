@@ -58,16 +58,11 @@ def allocate_top_down(
     )
     quotas = _with_quotas(shares, "pool_forecast")
 
-    pool_month = [*pools, "month_start"]
     order = [F.desc("remainder"), *(key for key in keys if key not in pools)]
-    ranked = number_rows(quotas, pool_month, order, "rank")
-    left_over = ranked.groupBy(*pool_month).agg(
-        (F.max("pool_forecast") - F.sum("quota")).alias("left_over")
-    )
-    allocated = _topped_up(F.col("rank"), F.col("left_over")).alias("allocated")
-    return join_group_values(ranked, left_over, pool_month, keys).select(
-        *keys, "month_start", "pool_forecast", "weight", allocated
-    )
+    ranked = number_rows(quotas, [*pools, "month_start"], order, summed=["quota"])
+    left_over = F.col("pool_forecast") - F.col("group_quota")
+    allocated = _topped_up(F.col("row_no"), left_over).alias("allocated")
+    return ranked.select(*keys, "month_start", "pool_forecast", "weight", allocated)
 
 
 def full_weeks_before(day: date, n_weeks: int = 52) -> tuple[date, date]:

@@ -31,29 +31,42 @@ def _rows_before(groups: Sequence[str]) -> Column:
     return F.sum("_size").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_size")
 
 
-def _shift_by_slice(slices: DataFrame) -> Column:
-    """What turns ``_index`` into a table-wide number. It is one constant per partition."""
-    entries, rows_before = [], 0
-    for piece in sorted(slices.collect()):
-        entries.append(f"{piece._slice}, {rows_before - piece._first + 1}L")
-        rows_before += piece._size
-    return F.expr(f"CAST(map({', '.join(entries)}) AS MAP<INT, BIGINT>)[_slice]")
+def _slice_extent() -> list[Column]:
+    return [F.count("*").alias("_size"), F.min("_index").alias("_first")]
+
+
+def number_table(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``row_no``, counting all rows from 1 in the given order.
+
+    What turns a slice's indexes into these numbers is one constant per partition.
+    """
+    sliced = _slice(df, order)
+    shifts, rows_before = [], 0
+    for number, size, first in sorted(sliced.groupBy("_slice").agg(*_slice_extent()).collect()):
+        shifts.append(f"{number}, {rows_before - first + 1}L")
+        rows_before += size
+    shift = F.expr(f"CAST(map({', '.join(shifts)}) AS MAP<INT, BIGINT>)[_slice]")
+    return sliced.select(*df.columns, (F.col("_index") + shift).alias("row_no"))
 
 
 def number_rows(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "row_no"
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], summed: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each group from 1 in the given order; without groups, the whole table."""
+    """Add ``row_no``, counting the rows of each group from 1 in the given order.
+
+    For each ``summed`` column, ``group_<column>`` is added with its total over the group.
+    """
     sliced = _slice(df, [*groups, *order])
-    slices = sliced.groupBy(*groups, "_slice").agg(
-        F.count("*").alias("_size"), F.min("_index").alias("_first")
+    subtotals = [F.sum(column).alias(column) for column in summed]
+    totals = {f"group_{name}": F.sum(name).over(Window.partitionBy(*groups)) for name in summed}
+    slices = (
+        sliced.groupBy(*groups, "_slice")
+        .agg(*_slice_extent(), *subtotals)
+        .withColumns({"_shift": _rows_before(groups) - F.col("_first") + 1, **totals})
+        .drop(*summed)
     )
-    if not groups:
-        return sliced.select(*df.columns, (F.col("_index") + _shift_by_slice(slices)).alias(name))
-    shift = _rows_before(groups) - F.col("_first") + 1
-    shifts = slices.select(*groups, "_slice", shift.alias("_shift"))
-    numbered = join_null_safe(sliced, shifts, [*groups, "_slice"])
-    return numbered.select(*df.columns, (F.col("_index") + F.col("_shift")).alias(name))
+    row_no = (F.col("_index") + F.col("_shift")).alias("row_no")
+    return join_null_safe(sliced, slices, [*groups, "_slice"]).select(*df.columns, row_no, *totals)
 
 
 def order_statistics(

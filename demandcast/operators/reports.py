@@ -14,7 +14,7 @@ from demandcast.functions.codes import first_match
 from demandcast.functions.keys import series_label
 from demandcast.functions.periods import months_apart
 from demandcast.operators.feeds import union_feeds
-from demandcast.operators.ranking import number_rows
+from demandcast.operators.ranking import number_rows, number_table
 from demandcast.operators.years import annualise
 
 ACTUAL = "actual"
@@ -84,7 +84,7 @@ def year_month_matrix(counts: DataFrame, forecast: DataFrame, keys: Sequence[str
 def order_report(matrix: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, a matrix's reading order: by keys, year and kind, restarting ``within``."""
     order = [*(key for key in keys if key not in within), "cal_year", "kind"]
-    numbered = number_rows(matrix, within, order)
+    numbered = number_rows(matrix, within, order) if within else number_table(matrix, order)
     return numbered.select(*keys, "cal_year", "kind", "row_no", *MONTH_COLUMNS)
 
 

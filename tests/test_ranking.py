@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.operators.ranking import number_rows, order_statistics, top_per_group
+from demandcast.operators.ranking import number_rows, number_table, order_statistics, top_per_group
 from tests.support import frame
 
 
@@ -32,16 +32,17 @@ def members(rows, name):
 
 
 def test_rows_are_numbered_within_groups(table, rows):
-    numbered = number_rows(table, ["name"], [F.desc("value"), "id"]).collect()
+    numbered = number_rows(table, ["name"], [F.desc("value"), "id"], ["value"]).collect()
     assert len(numbered) == len(rows)
     for name in {row[0] for row in rows}:
         ordered = sorted(members(rows, name), key=lambda row: (-row[2], row[1]))
-        expected = {(*row, place) for place, row in enumerate(ordered, start=1)}
+        total = sum(row[2] for row in ordered)
+        expected = {(*row, place, total) for place, row in enumerate(ordered, start=1)}
         assert set(members(numbered, name)) == expected
 
 
 def test_a_whole_table_is_numbered(table, rows):
-    numbered = number_rows(table, [], ["id"]).collect()
+    numbered = number_table(table, ["id"]).collect()
     found = sorted((row.id, row.row_no) for row in numbered)
     assert found == [(n, n + 1) for n in range(len(rows))]
 
