@@ -4,9 +4,9 @@ A provider's series miss together, so adding up ranges of single series would be
 that is resampled is therefore a whole past year of the group: all its actuals over all its
 forecasts, in the months that have both. Services that opened or closed are part of that.
 
-A simulated future draws one first-year error, and then for each further year one *drift*, the
-change of a past run's error from one horizon year to the next. Errors thus build up along the
-horizon, also beyond the lead times that the history is long enough to show.
+A simulated future draws one first-year error and one *drift*, the change of a past run's error
+from one horizon year to the next. The same drift is added in every further year, as a misjudged
+growth rate is. That also carries the ranges beyond the lead times that the history can show.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def plan_total_ranges(
     """
 
     def draw(path: Column) -> Column:
-        return F.col("urn")[hash_bucket([group, "fin_year", path], F.size("urn")).cast("int")]
+        return F.col("urn")[hash_bucket([group, "is_first", path], F.size("urn")).cast("int")]
 
     def add_year(errors: Column, draws: Column) -> Column:
         return F.zip_with(errors, draws, lambda error, step: error + step)
