@@ -29,7 +29,7 @@ def attach_profile(months: DataFrame) -> DataFrame:
 def seasonal_ratios(months: DataFrame) -> DataFrame:
     """Add ``ratio``, the change from ``previous_moy`` to each row's own month of year.
 
-    The previous month is the nearest one that the series has, going back round the year. A lone
+    The previous month is the nearest one that the series has, wrapping past January. A lone
     month is thus its own predecessor, and a series' ratios multiply to 1.
     """
     slots = [f"pmod(moy - {1 + step}, 12)" for step in MONTHS_OF_YEAR]

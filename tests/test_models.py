@@ -156,6 +156,27 @@ def test_lasting_shifts_are_found_and_growth_is_learned_between_them(spark):
     assert segments["single"][0].comparable_growth is None
 
 
+@pytest.mark.parametrize("factor", [0.6, 1.5])
+def test_a_shift_planted_in_the_sample_series_is_found(spark, sample_data, factor):
+    moved = date(2017, 6, 1)
+    long_and_busy = {
+        key
+        for key, months in histories(sample_data).items()
+        if len(months) >= 100 and fmean(months.values()) >= 30
+    }
+    scale = F.when(F.col("month_start") >= moved, factor).otherwise(1)
+    counts = Providers(spark, sample_data, AUTUMN_2024).usable_counts()
+    years = annualise(counts.withColumn("actual", F.ceil(F.col("actual") * scale)), KEYS)
+    found = {
+        row[:3]
+        for row in level_shifts.detect_level_shifts(years, KEYS).collect()
+        if abs((row.first_month - moved).days) < 100
+        and row.shift_ratio == pytest.approx(factor, rel=0.25)
+    }
+    assert len(long_and_busy) > 20
+    assert len(found & long_and_busy) >= 0.85 * len(long_and_busy)
+
+
 def test_steady_series_are_rarely_split(spark):
     series = {str(seed): noisy_series(seed, lambda month: 1, noise=0.25) for seed in range(200)}
     segments = level_shifts.detect_level_shifts(years_of(spark, series), ["name"])
