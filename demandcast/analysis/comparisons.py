@@ -177,6 +177,8 @@ def plan_vs_actual(
 ) -> DataFrame:
     """Track the months so far against the plan that was made a year before this run."""
     earlier = config.years_earlier(1)
+    if config.anchor_month < earlier.horizon.first:
+        raise ValueError(f"no month of the plan from {earlier.horizon.first:%Y-%m} has ended yet")
     elapsed = MonthSpan(earlier.horizon.first, min(config.anchor_month, earlier.horizon.last))
     plan = replace(forecast_as_of(years, keys, earlier), horizon=elapsed).monthly()
     actuals = monthly_rows(years, keys).filter(elapsed.contains())

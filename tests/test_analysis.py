@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 
 from demandcast import ForecastConfig, MonthSpan
-from demandcast.analysis import allocation, backtest, history_audits, reconciliation, summaries
+from demandcast.analysis import (
+    allocation,
+    backtest,
+    comparisons,
+    history_audits,
+    reconciliation,
+    summaries,
+)
 from demandcast.operators.outages import exclude_outages
 from demandcast.operators.years import annualise, monthly_rows
 from tests.support import counts_of, frame, year_of
@@ -122,3 +129,21 @@ def test_the_bridge_leads_from_recent_demand_to_the_plan(spark):
     assert (row.n_dormant, row.recent_total, row.dormant_effect) == (1, 210, 120)
     steps = row.dormant_effect + row.level_effect + row.growth_effect
     assert row.recent_total + steps == pytest.approx(row.planned_total)
+
+
+def test_a_tenth_off_is_still_on_plan(spark):
+    actuals = dict(zip(MonthSpan.starting(date(2024, 4, 1), 4).months, [110, 111, 90, 89]))
+    series = {"a": {**year_of(2023, 100, range(1, 10)), **actuals}, "new": {date(2024, 4, 1): 5}}
+    years = annualise(counts_of(spark, series), ["name"])
+    rows = sorted(comparisons.plan_vs_actual(years, ["name"], CONFIG).collect())
+    assert [(row.status, row.variance_ytd) for row in rows] == [
+        ("on_plan", 10),
+        ("over", 21),
+        ("on_plan", 11),
+        ("under", 0),
+        ("unreported", -100),
+        ("unreported", -200),
+        ("unplanned", 5),
+    ]
+    with pytest.raises(ValueError, match="has ended yet"):
+        comparisons.plan_vs_actual(years, ["name"], CONFIG.months_earlier(6))

@@ -7,6 +7,7 @@ import pytest
 
 from demandcast.plans import hospital, hospital_sql, ingestion, providers, providers_sql
 from demandcast.plans.delivery import FORECAST_TABLE, UPLIFT_TABLE
+from demandcast.plans.model_sql import forecast_sql
 from demandcast.plans.settings import AUTUMN_2024
 from demandcast.sources.publication import (
     RunArchive,
@@ -38,6 +39,19 @@ def test_the_plan_publishes_three_reports_in_any_time_zone(spark, odd_data, tmp_
     assert order == sorted(order)
 
 
+def test_the_plan_with_both_switches_off(spark, odd_data):
+    settings = replace(AUTUMN_2024, exclude_2020=False, lag_longer_stays=False)
+    admissions = hospital.publish_demand_plan(spark, odd_data, settings).filter("section = 4")
+    history = f"""
+        SELECT specialty AS key_1, stay_class AS key_2, month_start, admissions AS actual
+        FROM ({hospital_sql.ADMISSION_COUNTS})
+        WHERE month_start < DATE '2024-10-01' AND specialty IS NOT NULL
+    """
+    pooled = forecast_sql(history, "key_1, key_2", pool="key_2")
+    wanted = f"SELECT * EXCLUDE (method) FROM ({pooled})"
+    assert_matches_sql(admissions.drop("section", "run_date"), wanted, odd_data)
+
+
 def test_a_forecast_is_delivered_with_its_uplifts(spark, odd_data, tmp_path):
     providers.forecast_pooled(spark, odd_data, output=str(tmp_path))
     run = RunArchive(spark, str(tmp_path)).store(AUTUMN_2024.run_date)

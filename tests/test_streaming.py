@@ -1,5 +1,6 @@
 """Streams end up where the batch SQL does, whatever the batches, their order and the restarts."""
 
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -10,7 +11,7 @@ from demandcast.incremental.merge import upsert
 from demandcast.plans import hospital_sql, providers_sql, streams, streams_sql
 from demandcast.sources.store import TableStore
 from demandcast.sources.warehouse import Warehouse
-from demandcast.streaming import month_close
+from demandcast.streaming import month_close, resends
 from demandcast.streaming.runner import start_stream
 from tests.made_up import write_rows, write_warehouse
 from tests.support import assert_same_table, run_sql, running_ahead
@@ -88,6 +89,26 @@ def test_a_batch_that_spark_replays_counts_once(spark, tmp_path, after_commit):
     assert store.read("counts").collect() == [(None, 6)]
 
 
+def test_a_running_stream_takes_in_a_file_however_old_it_is(spark, tmp_path):
+    write_rows(tmp_path, "main_current", [{"attendance_id": 1}])
+    write_rows(tmp_path / "backup", "main_current", [{"attendance_id": 1}, {"attendance_id": 2}])
+    [restored] = (tmp_path / "backup" / "main_current.parquet").iterdir()
+    os.utime(restored, (0, 0))
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    feed = Warehouse(spark, str(tmp_path)).stream("main_current")
+    query = start_stream(feed, store, resends.drop_resends, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "main_current.parquet" / restored.name).hardlink_to(restored)
+        # The first wait can end on a listing that began before the file appeared.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(row[0] for row in store.read(resends.DELIVERIES_TABLE).collect()) == [1, 2]
+
+
 def test_a_month_closes_at_its_deadline_and_later_rows_are_set_aside(spark, tmp_path, odd_rows):
     data = write_warehouse(tmp_path, {"calendar_days": odd_rows["calendar_days"]})
     store = TableStore(spark, f"{data}/output")
