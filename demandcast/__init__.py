@@ -4,7 +4,7 @@ from demandcast.config import Closure, ForecastConfig, MonthSpan, ReportingLag
 from demandcast.operators.feeds import join_calendar, monthly_counts
 from demandcast.operators.forecast import Forecast, forecast_demand, forecast_diagnostics
 from demandcast.operators.history import tidy_history
-from demandcast.operators.planning import Dataset, PlanningRun, planning_run
+from demandcast.operators.plan_run import Dataset, PlanRun, run_plan
 from demandcast.session import build_session
 from demandcast.sources.publication import RunArchive
 from demandcast.sources.store import TableStore
@@ -15,7 +15,7 @@ __all__ = [
     "Forecast",
     "ForecastConfig",
     "MonthSpan",
-    "PlanningRun",
+    "PlanRun",
     "ReportingLag",
     "RunArchive",
     "TableStore",
@@ -24,6 +24,6 @@ __all__ = [
     "forecast_diagnostics",
     "join_calendar",
     "monthly_counts",
-    "planning_run",
+    "run_plan",
     "tidy_history",
 ]

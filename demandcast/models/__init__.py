@@ -1 +1 @@
-"""Statistical and learned models that challenge or complement the planning forecast."""
+"""Statistical and learned models that challenge or complement the plan's own forecast."""

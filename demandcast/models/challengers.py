@@ -1,4 +1,4 @@
-"""Alternatives to the planning model, each of which mends one of its weaknesses."""
+"""Alternatives to the plan's model, each of which mends one of its weaknesses."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""A planning run: several differently keyed datasets, forecast together and reported as one.
+"""A run of the plan: several differently keyed datasets, forecast together and reported as one.
 
 The datasets are stacked under packed keys and fitted in a single pass. Each is a ``section`` of
 the reports, and is judged complete or incomplete against its own series only.
@@ -76,7 +76,7 @@ def clean_histories(datasets: Sequence[Dataset], config: ForecastConfig) -> Data
 
 
 @dataclass(frozen=True)
-class PlanningRun:
+class PlanRun:
     """The report tables of a run, keyed by ``report_keys``."""
 
     datasets: Sequence[Dataset]
@@ -87,7 +87,7 @@ class PlanningRun:
     def report_keys(self) -> list[str]:
         return ["section", *_key_columns(self.datasets)]
 
-    def materialised(self) -> PlanningRun:
+    def materialised(self) -> PlanRun:
         """Fit now, for a caller that is going to take several reports."""
         return replace(self, forecast=self.forecast.materialised())
 
@@ -130,7 +130,7 @@ class PlanningRun:
         return monthly.select("section", *keys, "month_start", *measures)
 
 
-def planning_run(datasets: Sequence[Dataset], config: ForecastConfig) -> PlanningRun:
+def run_plan(datasets: Sequence[Dataset], config: ForecastConfig) -> PlanRun:
     """Reduce all datasets to year rows, which reads their events once, and fit every series."""
     years = materialise(annualise(_stack(datasets, config), [*_SERIES, "starts_from"]), "history")
     model = fit_series(
@@ -140,4 +140,4 @@ def planning_run(datasets: Sequence[Dataset], config: ForecastConfig) -> Plannin
         pool_keys=_POOL,
         covered=covered_moys(years, "section"),
     )
-    return PlanningRun(datasets, years, Forecast(model, _SERIES, config.horizon, _POOL))
+    return PlanRun(datasets, years, Forecast(model, _SERIES, config.horizon, _POOL))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandcast.analysis import allocation, backtest, comparisons, reconciliation, summaries
 from demandcast.operators.extracts import LONGER_STAY
 from demandcast.operators.forecast import forecast_as_of, forecast_demand
-from demandcast.operators.planning import planning_run
+from demandcast.operators.plan_run import run_plan
 from demandcast.operators.reports import combine_kinds
 from demandcast.plans.hospital import ADMISSION_KEYS, AMBULANCE, SITE_KEYS, Hospital
 from demandcast.plans.providers import Providers
@@ -169,7 +169,7 @@ def ambulance_share(
     hospital = Hospital(spark, data_dir, settings)
     demand = materialise(hospital.main_site_demand(), "extract")
     datasets = [hospital.main_site(demand), hospital.ambulance_arrivals(demand)]
-    plan = planning_run(datasets, settings.config)
+    plan = run_plan(datasets, settings.config)
     lines = combine_kinds(
         plan.history().withColumnRenamed("actual", "demand"),
         plan.monthly().drop("method").withColumnRenamed("forecast", "demand"),
@@ -186,7 +186,7 @@ def daily_phasing(
 ) -> DataFrame:
     """Spread the attendance forecasts of all sites over days, by their recent weekday patterns."""
     hospital = Hospital(spark, data_dir, settings)
-    plan = planning_run([hospital.main_site(), hospital.satellite_sites()], settings.config)
+    plan = run_plan([hospital.main_site(), hospital.satellite_sites()], settings.config)
     forecast = plan.monthly().withColumnsRenamed(dict(zip(plan.report_keys[1:], SITE_KEYS)))
     weeks = allocation.full_weeks_before(settings.config.run_month)
     return allocation.phase_by_day(forecast, hospital.attendance_events(), SITE_KEYS, weeks)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.values import computed_once
-from demandcast.operators import extracts, planning, reports
+from demandcast.operators import extracts, plan_run, reports
 from demandcast.operators.extracts import MAIN_SITE_FEEDS, SATELLITE_FEEDS
-from demandcast.operators.planning import Dataset, PlanningRun
+from demandcast.operators.plan_run import Dataset, PlanRun
 from demandcast.plans.delivery import deliver_forecast, open_archive, open_store
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
 from demandcast.session import concurrently, materialise
@@ -102,8 +102,8 @@ class Hospital:
             self.admissions(admitted),
         ]
 
-    def plan(self) -> PlanningRun:
-        return planning.planning_run(self.datasets(), self.settings.config)
+    def plan(self) -> PlanRun:
+        return plan_run.run_plan(self.datasets(), self.settings.config)
 
     def _admission_inputs(self, episodes: DataFrame | None) -> tuple:
         warehouse = self.warehouse
@@ -169,7 +169,7 @@ def clean_histories(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
     """Give the four histories that the plan learns from, without the months it distrusts."""
-    return planning.clean_histories(Hospital(spark, data_dir, settings).datasets(), settings.config)
+    return plan_run.clean_histories(Hospital(spark, data_dir, settings).datasets(), settings.config)
 
 
 def forecast_main_site(

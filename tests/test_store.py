@@ -111,6 +111,6 @@ def test_a_cluster_gets_no_machine_local_folder():
 
 def test_concurrent_actions_keep_their_order_and_job_settings(spark):
     context = spark.sparkContext
-    context.setLocalProperty("team", "planning")
+    context.setLocalProperty("team", "analytics")
     results = concurrently(spark, spark.range(4).count, lambda: context.getLocalProperty("team"))
-    assert results == [4, "planning"]
+    assert results == [4, "analytics"]
