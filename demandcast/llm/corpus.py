@@ -93,19 +93,19 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def map_texts(
-    texts: DataFrame, work: Work, consumed: Sequence[str] = (), **columns: pa.DataType
+    texts: DataFrame, work: Work, consumed: Sequence[str] = ("text",), **columns: pa.DataType
 ) -> DataFrame:
-    """Replace ``text`` by the ``columns`` that ``work`` derives from each slice of rows.
+    """Replace the ``consumed`` columns, the text first, by those that ``work`` derives by slices.
 
     ``work`` returns one value per input row, or any number of values along with the index of
-    the ``row`` that each belongs to. Other columns are carried along, unless ``consumed``.
+    the ``row`` that each belongs to. Other columns are carried along.
     """
-    carried = texts.drop("text", *consumed).schema
+    carried = texts.drop(*consumed).schema
     names = carried.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch[consumed[0]]):
                 found = work(batch[rows])
                 kept = batch[rows].select(names)
                 if "row" in found:

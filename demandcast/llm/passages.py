@@ -8,6 +8,8 @@
 4. A seed's first occurrence may lie in a document with only a scrap of the passage, which then
    hides the real source. So wherever shared seeds run on without a passage having been found,
    steps 2 and 3 are repeated with every window of ``min_words`` words there as a seed.
+
+The corpus is shuffled once, as hashed words. It then stays where it is, and all else comes to it.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.llm.chaining import Run, align_chain, collinear_chains, diagonal_runs
 from demandcast.llm.corpus import as_blobs, checkpoint, map_texts, texts_of, unique_documents
-from demandcast.llm.words import Words, ranges, spaced_words
+from demandcast.llm.words import Hashes, bounds_of, ranges, spaced_words
+from demandcast.session import cached
 
 _SEED_COLUMNS = {"place": pa.int32(), "seed": pa.int64(), "is_first": pa.bool_()}
 _PAIR = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
@@ -50,10 +53,15 @@ class Repetition:
         """How far apart matches of one run can be: a window, and another for a lost seed."""
         return 2 * self.window
 
+    @property
+    def exact_reach(self) -> int:
+        """How far apart the first and the last seed of an exact repeat are at least."""
+        return self.min_words - self.seed_words - 2 * (self.window - 1)
+
     @property
     def min_reach(self) -> int:
-        """How far a passage's matches reach at least: all but a window at each end, and one more."""
-        return self.min_words - self.seed_words - 3 * (self.window - 1)
+        """The same for a passage worth aligning, in which an edit may have cost an outer seed."""
+        return self.exact_reach - (self.window - 1)
 
 
 def repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
@@ -68,14 +76,14 @@ def repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -> DataF
     is named. Rows without an id are left out, of rows that share one the greatest text counts,
     and an empty table gives an empty result.
     """
-    texts = texts_of(unique_documents(docs))
-    matches = _match(_minimizers(texts, rule))
-    found = _align(texts, _chain(matches, rule.seed_words, rule.min_reach, rule), rule)
-    doubtful = _unexplained_runs(_outside(matches, found), rule).select("seed").distinct()
-    places = matches.join(checkpoint(doubtful, "doubtful"), "seed").groupBy("doc_id")
-    places = checkpoint(places.agg(F.collect_list("place").alias("places")), "places")
-    hidden = _outside(_match(_whole_windows(texts.join(places, "doc_id"), rule)), found)
-    return found.union(_align(texts, _chain(hidden, rule.min_words, 0, rule), rule))
+    with cached(_hashed(texts_of(unique_documents(docs)))) as words:
+        matches = _match(_minimizers(words, rule))
+        found = _align(words, _chain(matches, rule.seed_words, rule.min_reach, rule), rule)
+        doubtful = checkpoint(_doubtful_seeds(_outside(matches, found), rule), "doubtful")
+        places = matches.join(doubtful, "seed").groupBy("doc_id")
+        windows = _whole_windows(words, places.agg(F.collect_list("place").alias("places")), rule)
+        hidden = _outside(_match(checkpoint(windows, "windows")), found)
+        return found.union(_align(words, _chain(hidden, rule.min_words, 0, rule), rule))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -95,7 +103,25 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     spans = F.collect_list(F.array("first_word", "end_word")).alias("spans")
     marked = passages.groupBy("doc_id").agg(spans)
     texts = texts_of(unique_documents(docs)).join(marked, "doc_id", "left")
-    return map_texts(texts, cut, consumed=["spans"], text=pa.string())
+    return map_texts(texts, cut, consumed=["text", "spans"], text=pa.string())
+
+
+def _hashed(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``words``, four bytes for each, laid out for joins on the id."""
+
+    def work(batch: pa.RecordBatch) -> dict:
+        words = spaced_words(batch["text"])
+        return {"words": as_blobs(words.hashes.astype(np.uint32), words.bounds)}
+
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = map_texts(texts, work, words=pa.binary())
+    return hashed.repartition(n_partitions, "doc_id").sortWithinPartitions("doc_id")
+
+
+def _unpack(blobs: pa.Array) -> Hashes:
+    packed = blobs.to_pylist()
+    hashes = np.frombuffer(b"".join(packed), np.uint32)
+    return Hashes(hashes, bounds_of([len(words) // hashes.itemsize for words in packed]))
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
@@ -108,9 +134,9 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
-def _minimizers(texts: DataFrame, rule: Repetition) -> DataFrame:
+def _minimizers(hashed: DataFrame, rule: Repetition) -> DataFrame:
     def work(batch: pa.RecordBatch) -> dict:
-        words = spaced_words(batch["text"])
+        words = _unpack(batch["words"])
         seeds = words.grams(range(rule.seed_words))
         whole = words.fit(np.arange(len(seeds)), rule.seed_words + rule.window - 1)
         smallest = np.zeros_like(seeds)
@@ -122,23 +148,23 @@ def _minimizers(texts: DataFrame, rule: Repetition) -> DataFrame:
         chosen = np.delete(chosen, 1 + np.flatnonzero(same[1:] & same[:-1]))
         return _seed_rows(words, chosen, seeds[chosen])
 
-    return map_texts(texts, work, **_SEED_COLUMNS)
+    return map_texts(hashed, work, consumed=["words"], **_SEED_COLUMNS)
 
 
-def _whole_windows(texts: DataFrame, rule: Repetition) -> DataFrame:
+def _whole_windows(hashed: DataFrame, wanted: DataFrame, rule: Repetition) -> DataFrame:
     """As seeds, all windows of ``min_words`` that hold one of a text's ``places``."""
 
     def work(batch: pa.RecordBatch) -> dict:
-        words, places = spaced_words(batch["text"]), batch["places"]
+        words, places = _unpack(batch["words"]), batch["places"]
         origins = np.repeat(words.bounds[:-1], places.value_lengths().to_numpy())
         firsts, ends = words.around(np.sort(origins + places.flatten()), rule.min_words, 1)
         chosen = words.fit(ranges(firsts, ends - firsts), rule.min_words)
         return _seed_rows(words, chosen, words.grams(range(rule.min_words))[chosen])
 
-    return map_texts(texts, work, consumed=["places"], **_SEED_COLUMNS)
+    return map_texts(hashed.join(wanted, "doc_id"), work, ["words", "places"], **_SEED_COLUMNS)
 
 
-def _seed_rows(words: Words, chosen: np.ndarray, seeds: np.ndarray) -> dict:
+def _seed_rows(words: Hashes, chosen: np.ndarray, seeds: np.ndarray) -> dict:
     """Seeds with their places, and whether each is the first of its kind in its text."""
     rows = words.rows[chosen]
     is_first = np.zeros(len(chosen), bool)
@@ -159,7 +185,7 @@ def _match(seeds: DataFrame) -> DataFrame:
         )
         .filter("n_docs > 1")
     )
-    matches = seeds.drop("is_first").join(checkpoint(sources.drop("n_docs"), "sources"), "seed")
+    matches = seeds.drop("is_first").join(checkpoint(sources, "sources"), "seed")
     return checkpoint(matches, "matches")
 
 
@@ -176,14 +202,21 @@ def _outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _unexplained_runs(matches: DataFrame, rule: Repetition) -> DataFrame:
-    """The matches that could open an exact repeat, judging by where those after them lie."""
+def _doubtful_seeds(matches: DataFrame, rule: Repetition) -> DataFrame:
+    """The rarest seed of every stretch of matches that could be an exact repeat."""
     ahead = Window.partitionBy("doc_id").orderBy("place")
-    room = rule.min_words - rule.seed_words
-    step = F.lead("place").over(ahead) - F.col("place")
-    reach = F.max("place").over(ahead.rangeBetween(0, room)) - F.col("place")
-    is_open = (step <= rule.max_step) & (reach >= rule.min_reach)
-    return matches.withColumn("is_open", is_open).filter("is_open")
+    step = F.coalesce(F.lead("place").over(ahead) - F.col("place"), F.lit(rule.min_words))
+    stretch = ahead.rangeBetween(0, rule.exact_reach - 1)
+    return (
+        matches.withColumn("step", step)
+        .select(
+            F.max("step").over(stretch).alias("longest_step"),
+            F.min(F.struct("n_docs", "seed")).over(stretch)["seed"].alias("seed"),
+        )
+        .filter(F.col("longest_step") <= rule.window)
+        .select("seed")
+        .distinct()
+    )
 
 
 def _chain(matches: DataFrame, seed_words: int, min_reach: int, rule: Repetition) -> DataFrame:
@@ -222,16 +255,12 @@ def _chain(matches: DataFrame, seed_words: int, min_reach: int, rule: Repetition
     return checkpoint(by_document.mapInArrow(work, from_arrow_schema(_CHAINS)), "chains")
 
 
-def _align(texts: DataFrame, chains: DataFrame, rule: Repetition) -> DataFrame:
-    """The passages along the chains. Only the words around a chain travel to its task."""
-
-    def hash_words(batch: pa.RecordBatch) -> dict:
-        words = spaced_words(batch["text"])
-        return {"words": as_blobs(words.hashes.astype(np.uint32), words.bounds)}
+def _align(hashed: DataFrame, chains: DataFrame, rule: Repetition) -> DataFrame:
+    """The passages along the chains. Of a source, only the words around a chain travel."""
 
     def passages_of(chain: dict) -> Iterator[dict]:
         (x, text), (y, source) = (
-            (chain[side]["first"], np.frombuffer(chain[side]["words"], np.uint32).tolist())
+            (chain[side]["first"], np.frombuffer(chain[f"{side}_words"], np.uint32).tolist())
             for side in ("x", "y")
         )
         runs = [Run(run["x"] - x, run["y"] - y, run["length"]) for run in chain["runs"]]
@@ -245,23 +274,25 @@ def _align(texts: DataFrame, chains: DataFrame, rule: Repetition) -> DataFrame:
             passages = [row for chain in batch.to_pylist() for row in passages_of(chain)]
             yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
 
-    involved = chains.select(F.explode(F.array(*_PAIR)).alias("doc_id")).distinct()
-    needed = texts.join(checkpoint(involved, "involved"), "doc_id", "left_semi")
-    words = checkpoint(map_texts(needed, hash_words, words=pa.binary()), "words")
-    excerpts = (
-        chains.join(words.toDF("source_doc_id", "words"), "source_doc_id")
-        .select(*_PAIR, "runs", _excerpt("y", 2 * rule.min_words))
-        .join(words, "doc_id")
-        .select(*_PAIR, "runs", "y", _excerpt("x", 2 * rule.min_words))
-    )
+    # Many chains can lead to one source, so its excerpts are cut once and then handed out.
+    placed = chains.withColumns({side: _extent(side, 2 * rule.min_words) for side in "xy"})
+    wanted = placed.select("source_doc_id", "y").distinct()
+    sources = _with_excerpt(wanted, hashed, "source_doc_id", "y")
+    paired = placed.join(checkpoint(sources, "excerpts"), ["source_doc_id", "y"])
+    excerpts = _with_excerpt(paired, hashed, "doc_id", "x")
     passages = excerpts.mapInArrow(work, from_arrow_schema(_PASSAGES))
     return checkpoint(passages.distinct(), "passages")
 
 
-def _excerpt(side: str, flank: int) -> Column:
-    """The ``words`` of one side of a chain and its flanks, and the place of the ``first``."""
-    last = F.element_at("runs", -1)
-    first = F.greatest(F.col("runs")[0][side] - flank, F.lit(0))
-    n_words = last[side] + last["length"] + flank - first
-    words = F.substr("words", 4 * first + 1, 4 * n_words)
-    return F.struct(first.alias("first"), words.alias("words")).alias(side)
+def _extent(side: str, flank: int) -> Column:
+    """The ``first`` word and the ``end`` of one side of a chain, widened to whole flanks."""
+    start, last = F.col("runs")[0][side], F.element_at("runs", -1)
+    first = F.greatest(F.floor(start / flank) - 1, F.lit(0)) * flank
+    end = (F.ceil((last[side] + last["length"]) / flank) + 1) * flank
+    return F.struct(first.alias("first"), end.alias("end"))
+
+
+def _with_excerpt(rows: DataFrame, hashed: DataFrame, key: str, side: str) -> DataFrame:
+    first, end = F.col(f"{side}.first"), F.col(f"{side}.end")
+    excerpt = F.substr("words", 4 * first + 1, 4 * (end - first)).alias(f"{side}_words")
+    return rows.join(hashed.toDF(key, "words"), key).select(*rows.columns, excerpt)

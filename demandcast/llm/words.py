@@ -48,15 +48,11 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Words:
+class Hashes:
     """All words of some texts in order. Those of text ``i`` are ``bounds[i]:bounds[i + 1]``."""
 
     hashes: np.ndarray
     bounds: np.ndarray
-    _buffer: bytes
-    _text_starts: np.ndarray
-    _starts: np.ndarray
-    _ends: np.ndarray
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -86,6 +82,16 @@ class Words:
         apart = np.append(firsts, len(self.hashes)) >= np.append(0, ends)
         return firsts[apart[:-1]], ends[apart[1:]]
 
+
+@dataclass(frozen=True)
+class Words(Hashes):
+    """Hashed words that still know where they stood in their texts."""
+
+    _buffer: bytes
+    _text_starts: np.ndarray
+    _starts: np.ndarray
+    _ends: np.ndarray
+
     def stems(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """The words longer than ``n_bytes``, and the hashes of their first ``n_bytes``."""
         longer = np.flatnonzero(self._ends - self._starts > n_bytes)
