@@ -34,6 +34,7 @@ from demandcast.llm.corpus import (
 from demandcast.llm.words import Words, bounds_of, plain_words, ranges
 from demandcast.operators.joins import join_group_values, join_null_safe
 
+MAX_BROADCAST_SEEDS = 1_000_000
 FILTER_BITS_PER_SEED = 128
 MAX_FILTER_BITS = 1 << 29
 # A seed's places in the filter are its own bits from these positions on.
@@ -98,13 +99,18 @@ def drop_contaminated(
 def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     items = _items(benchmark, tolerance)
     item_seeds = items.select("item", F.inline("seeds")).toDF("item", "item_place", "seed")
-    regions = _regions(texts_of(docs, text_hash()), _bloom_filter(item_seeds), tolerance)
-    hits = join_group_values(
-        regions.select("region", F.inline("seeds")), item_seeds, ["seed"], ["region"]
-    )
+    n_seeds = item_seeds.count()
+
+    def join_benchmark(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+        if n_seeds <= MAX_BROADCAST_SEEDS:
+            return rows.join(F.broadcast(side), key)
+        return join_group_values(rows, side.hint("merge"), [key], ["region"])
+
+    regions = _regions(texts_of(docs, text_hash()), _bloom_filter(item_seeds, n_seeds), tolerance)
+    hits = join_benchmark(regions.select("region", F.inline("seeds")), item_seeds, "seed")
     alignments = hits.selectExpr("region", "item", "place - item_place AS shift").distinct()
-    wanted = items.selectExpr("item", "item_id", "words AS item_words")
-    aligned = join_group_values(alignments, wanted, ["item"], ["region"])
+    wanted = items.filter("size(seeds) > 0").selectExpr("item", "item_id", "words AS item_words")
+    aligned = join_benchmark(alignments, wanted, "item")
     return _verify(aligned.join(regions.drop("seeds"), "region"), tolerance)
 
 
@@ -140,8 +146,8 @@ def _items(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     return checkpoint(items.withColumn("item", F.monotonically_increasing_id()), "items")
 
 
-def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
-    wanted = FILTER_BITS_PER_SEED * (item_seeds.count() + 1)
+def _bloom_filter(item_seeds: DataFrame, n_seeds: int) -> np.ndarray:
+    wanted = FILTER_BITS_PER_SEED * (n_seeds + 1)
     n_bits = min(1 << wanted.bit_length(), MAX_FILTER_BITS)
     probes = [F.shiftrightunsigned("seed", start).bitwiseAND(n_bits - 1) for start in _PROBES]
     cells = (

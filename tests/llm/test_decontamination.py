@@ -25,9 +25,11 @@ def benchmark_of(spark, rows):
     return with_clashes(frame(spark, "item_id long, text string", rows))
 
 
-@pytest.mark.parametrize("filter_bits", [decontamination.MAX_FILTER_BITS, 64])
-def test_any_two_substitutions_in_a_window_are_found_but_no_three(spark, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_any_two_substitutions_in_a_window_are_found_but_no_three(spark, monkeypatch, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", 0)
     edits = [places for n in range(4) for places in combinations(range(13), n)]
     rows = [
         (n, text_of(prose(n % 20, 10 + n), substituted(ITEM[9:22], places), prose(n % 3, -n - 9)))
