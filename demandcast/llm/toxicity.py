@@ -132,7 +132,9 @@ def _training_terms(texts: pa.Array) -> tuple[np.ndarray, Terms]:
         np.add.at(n_texts, part.ids, np.int32(1))
     vocabulary = np.flatnonzero(n_texts > 1).astype(np.int32)
     places = _places_in(vocabulary)
-    return vocabulary, Terms(*map(np.concatenate, zip(*(p.renumbered(places) for p in parts))))
+    for number, part in enumerate(parts):
+        parts[number] = part.renumbered(places)
+    return vocabulary, Terms(*map(np.concatenate, zip(*parts)))
 
 
 def _latitude(terms: Terms, labels: np.ndarray, n_terms: int) -> np.ndarray:
@@ -140,10 +142,10 @@ def _latitude(terms: Terms, labels: np.ndarray, n_terms: int) -> np.ndarray:
 
     A few words make a text toxic, among hundreds that only happen to be there.
     """
-    toxic = np.repeat(labels == 1, terms.counts)
-    seen = [np.bincount(terms.ids[side], terms.values[side], n_terms) for side in (toxic, ~toxic)]
-    rates = [mass * terms.values.sum() / max(mass.sum(), 1) + SMOOTHING for mass in seen]
-    return 0.02 + np.maximum(np.log(rates[0] / rates[1]), 0) ** 2
+    seen = np.zeros((2, n_terms), np.float32)
+    np.add.at(seen, (np.repeat(labels.astype(np.int8), terms.counts), terms.ids), terms.values)
+    clean, toxic = (mass * seen.sum() / max(mass.sum(), 1) + SMOOTHING for mass in seen)
+    return 0.02 + np.maximum(np.log(toxic / clean), 0) ** 2
 
 
 def train_machine(
