@@ -6,12 +6,13 @@ options here preserve all of these, along with quotes and line breaks.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demandcast.sources.schemas import Schema, SchemaError, require_columns, to_ddl
+from demandcast.sources.parquet import read_parquet
+from demandcast.sources.schemas import Schema, require_names, to_ddl
 
 FILE_FORMATS = ("csv", "json", "parquet")
 
@@ -42,12 +43,6 @@ def _check_format(file_format: str) -> None:
         raise ValueError(f"file format {file_format!r} is not one of {', '.join(FILE_FORMATS)}")
 
 
-def _require_names(found: list[str], schema: Schema, path: str) -> None:
-    missing = [name for name in schema if name not in found]
-    if missing:
-        raise SchemaError(f"{path}: {'; '.join(f'{name} is missing' for name in missing)}")
-
-
 def write_feed(df: DataFrame, file_format: str, path: str) -> None:
     """Export a table to a new folder. In CSV, null is an empty field and empty text is ``""``."""
     _check_format(file_format)
@@ -57,18 +52,18 @@ def write_feed(df: DataFrame, file_format: str, path: str) -> None:
 def read_feed(spark: SparkSession, file_format: str, path: str, schema: Schema) -> DataFrame:
     """Read an export under a declared schema.
 
-    A missing column is refused at once, and a malformed value fails the read. Neither turns into
-    nulls that would silently lower the counts.
+    A column that any one file lacks is refused, at the latest when it is read, and so is a
+    malformed value. Neither turns into nulls that would silently lower the counts.
     """
     _check_format(file_format)
     if file_format == "parquet":
-        return require_columns(spark.read.parquet(path), schema, path)
+        return read_parquet(spark, [path], schema)
     return (_read_csv if file_format == "csv" else _read_json)(spark, path, schema)
 
 
 def _read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     header = spark.read.options(**_CSV_DIALECT).csv(path).columns
-    _require_names(header, schema, path)
+    require_names(header, schema, path)
     in_file_order = {name: schema.get(name, "string") for name in header}
     # An unquoted empty field is null whatever the null marker is. With a marker that no file
     # contains, a quoted empty field stays empty text.
@@ -78,8 +73,17 @@ def _read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def _read_json(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    first = spark.read.text(path).filter("trim(value) <> ''").first()
-    if first and not set(schema) <= set(json.loads(first.value)):
-        # Some writers leave null fields out, so only all records together show what is missing.
-        _require_names(spark.read.json(path).columns, schema, path)
+    # Some writers leave null fields out, so only all of a file's records show what it lacks.
+    names = F.array_intersect(F.json_object_keys("value"), F.lit(list(schema)))
+    lacking = (
+        spark.read.text(path)
+        .groupBy("_metadata.file_path")
+        .agg(F.collect_set(names).alias("layouts"))
+        .filter(F.size("layouts") > 0)
+        .select("file_path", F.array_distinct(F.flatten("layouts")).alias("names"))
+        .filter(F.size("names") < len(schema))
+        .first()
+    )
+    if lacking:
+        require_names(lacking.names, schema, lacking.file_path)
     return spark.read.schema(to_ddl(schema)).option("mode", "FAILFAST").json(path)

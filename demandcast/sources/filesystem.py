@@ -17,6 +17,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, as Spark reports it."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -105,6 +105,12 @@ def to_ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+def require_names(found: Collection[str], schema: Schema, source: str) -> None:
+    missing = [f"{name} is missing" for name in schema if name not in found]
+    if missing:
+        raise SchemaError(f"{source}: {'; '.join(missing)}")
+
+
 def require_columns(df: DataFrame, schema: Schema, table: str) -> DataFrame:
     """Select the declared columns, or say all that is wrong with them before any work starts.
 

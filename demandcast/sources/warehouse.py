@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.functions.periods import local_time
 from demandcast.session import concurrently
 from demandcast.sources.filesystem import FileSystem
-from demandcast.sources.schemas import SCHEMAS, require_columns, to_ddl
+from demandcast.sources.parquet import read_parquet, refuse_markers, with_markers
+from demandcast.sources.schemas import SCHEMAS
 
 BROADCAST_LIMIT_BYTES = 4 * 1024**2
 MICRO_BATCH_BYTES = 256 * 1024**3
 
 
 class Warehouse:
-    """A folder with one ``<table>.parquet``, a file or a folder of files, per declared table."""
+    """A folder with one ``<table>.parquet``, a file or a folder of files, per declared table.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With ``as_of``, feeds are read as they stood at the start of that day.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of: date | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._as_of = as_of
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -33,10 +40,24 @@ class Warehouse:
         Its files are listed once, so all steps of a job see the same rows.
         """
         if name not in self._tables:
-            stored = self.spark.read.parquet(self.path(name))
-            self._tables[name] = require_columns(stored, SCHEMAS[name], name)
+            rows = read_parquet(self.spark, [self.path(name)], SCHEMAS[name])
+            if self._as_of and "loaded_ts" in SCHEMAS[name]:
+                rows = rows.filter(F.col("loaded_ts") < local_time(self._as_of))
+            self._tables[name] = rows
         return self._tables[name]
 
+    def files(self, name: str) -> DataFrame:
+        """A table's files: their ``name`` within the warehouse, and ``n_bytes``. None is opened."""
+        root = FileSystem(self.spark, self.root).qualified(self.root).rstrip("/")
+        listing = self.spark.read.format("binaryFile").load(self.path(name))
+        return listing.selectExpr(f"substr(path, {len(root) + 2}) AS name", "length AS n_bytes")
+
+    def read_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """The rows in some of a table's ``files``."""
+        paths = [f"{self.root}/{file}" for file in files]
+        options = {} if paths == [self.path(name)] else {"basePath": self.path(name)}
+        return read_parquet(self.spark, paths, SCHEMAS[name], **options)
+
     def tables(self, names: Collection[str]) -> dict[str, DataFrame]:
         """Several tables by name, opened side by side."""
         unopened = [name for name in names if name not in self._tables]
@@ -64,10 +85,11 @@ class Warehouse:
         """
         self.table(name)
         # By default Spark passes over files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(to_ddl(SCHEMAS[name])).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
         # As a glob, the path may name a single file; a plain path has to be a folder.
-        return reader.parquet(f"{self.root}/{{{name}.parquet}}")
+        rows = reader.schema(with_markers(SCHEMAS[name])).parquet(f"{self.root}/{{{name}.parquet}}")
+        return refuse_markers(rows, SCHEMAS[name], SCHEMAS[name])

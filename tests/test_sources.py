@@ -4,11 +4,11 @@ from uuid import uuid4
 
 import pytest
 
-from demandcast.plans import ingestion
+from demandcast.plans import ingestion, streams
 from demandcast.sources.database import Database
 from demandcast.sources.files import FILE_FORMATS, read_feed, write_feed
 from demandcast.sources.lines import REJECT_TABLE
-from demandcast.sources.schemas import SchemaError, to_ddl
+from demandcast.sources.schemas import SCHEMAS, SchemaError, to_ddl
 from demandcast.sources.store import TableStore
 from demandcast.sources.warehouse import Warehouse
 from tests.made_up import LINES, NOTES
@@ -36,6 +36,28 @@ def test_an_export_without_a_required_column_is_refused(spark, tmp_path, file_fo
         read_feed(spark, file_format, str(tmp_path / "e"), SCHEMA)
 
 
+@pytest.mark.parametrize("lacking", ["attendance_id", "arrival_date", "dept_type", "ambulance_ts"])
+@pytest.mark.parametrize("reader", [*FILE_FORMATS, "warehouse", "stream"])
+def test_a_column_that_only_a_later_file_lacks_is_refused(spark, tmp_path, reader, lacking):
+    schema, folder = SCHEMAS["main_current"], tmp_path / "main_current.parquet"
+    file_format = reader if reader in FILE_FORMATS else "parquet"
+    nulls = frame(spark, to_ddl(schema), [[None] * len(schema)]).coalesce(1)
+    folder.mkdir()
+
+    def land_and_read(name: str, rows) -> list:
+        write_feed(rows, file_format, str(tmp_path / name))
+        (folder / name).hardlink_to(next((tmp_path / name).glob("part-*")))
+        if reader == "stream":
+            return streams.stream_drop_resends(spark, str(tmp_path)).collect()
+        if reader == "warehouse":
+            return Warehouse(spark, str(tmp_path)).table("main_current").collect()
+        return read_feed(spark, file_format, str(folder), schema).collect()
+
+    assert land_and_read("a", nulls) and land_and_read("b", nulls)
+    with pytest.raises(Exception, match=f"{lacking} is missing|CSV header"):
+        land_and_read("c", nulls.drop(lacking))
+
+
 def test_other_systems_exports_are_read_by_column_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("extra,code,id\nx,01,5\n")
     (tmp_path / "a.json").write_text('{"id": 4}\n{"code": "01", "id": 5}\n')
