@@ -1,58 +1,106 @@
-"""Catching up on a feed in the batches in which the warehouse received it."""
+"""Catching up on a feed in the batches in which the warehouse received it.
+
+What is new is told by file, never by timestamp, since a row can land with any ``loaded_ts``. The
+files that a run finds new form a *delivery*. It is committed, with the list of its batches, before
+any of them is applied, and each batch strikes itself off that list in its own commit.
+
+A feed may therefore gain files and lose old ones, but no file may be rewritten under any name.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.codes import feed_window
 from demandcast.operators.feeds import loaded_between
 from demandcast.session import scratch_folder
-from demandcast.sources.store import Step, TableStore, partitioned
+from demandcast.sources.store import Step, TableStore, Transaction, partitioned
+from demandcast.sources.warehouse import Warehouse
+
+FILES_TABLE = "delivered_files"
+
+_PENDING = "pending_batches"
 
 
 @dataclass(frozen=True)
 class LoadBatch:
-    """The rows loaded from the first day of a ``period`` up to ``latest``.
-
-    The backlog, with which a table starts, has no period.
-    """
+    """The rows of one delivery that were loaded in one ``period``. The backlog has no period."""
 
+    delivery: int
     period: date | None
-    latest: datetime
     rows: DataFrame
 
-    def apply(self, store: TableStore, step: Step) -> None:
-        """Commit ``step`` for those of the rows that the store does not have yet.
+    @property
+    def name(self) -> list:
+        return [self.delivery, str(self.period or "backlog")]
 
-        A batch delivered again thus changes nothing, while a period that was still open last time
-        contributes what has been loaded since.
-        """
-        name = f"loaded in {self.period or 'backlog'}"
+    def apply(self, store: TableStore, step: Step) -> None:
+        """Commit ``step`` for the rows, unless the store has them already."""
         with store.transaction() as tables:
-            noted = tables.note(name)
-            taken_until = noted and datetime.fromisoformat(noted)
-            if taken_until and taken_until >= self.latest:
-                return
-            step(tables, self.rows.filter(feed_window("loaded_ts", after=taken_until)))
-            tables.set_note(name, self.latest.isoformat())
+            pending = tables.note(_PENDING, [])
+            if self.name in pending:
+                step(tables, self.rows)
+                tables.set_note(_PENDING, [name for name in pending if name != self.name])
 
 
-def load_batches(feed: DataFrame, start: date, unit: str) -> list[LoadBatch]:
-    """The backlog loaded before ``start``, then each later month, quarter or year that has rows.
+def load_batches(
+    store: TableStore,
+    warehouse: Warehouse,
+    feed: str,
+    start: date,
+    unit: str,
+    columns: Sequence[str] = ("*",),
+) -> list[LoadBatch]:
+    """The batches of ``feed`` that ``store`` lacks, oldest first. No finished file is read again.
 
-    The later rows are sorted into their batches once, so that no batch scans the whole feed. Use
-    the same ``start`` and ``unit`` for all runs against one store.
+    A delivery is split into the backlog loaded before ``start``, and each later month, quarter or
+    year that has rows.
     """
-    spark, period = feed.sparkSession, F.trunc("loaded_ts", unit)
-    with TableStore(spark, scratch_folder(spark, "batches")).transaction() as later:
-        later.append("rows", partitioned(loaded_between(feed, start, None), period))
-    periods = later.read("rows").groupBy(period).agg(F.max("loaded_ts")).collect()
-    backlog = LoadBatch(None, datetime.combine(start, time()), loaded_between(feed, None, start))
-    return [backlog] + [
-        LoadBatch(first_day, latest, later.read("rows", [first_day.isoformat()]))
-        for first_day, latest in sorted(periods)
+
+    def batches_of(tables: Transaction, delivery: int) -> list[LoadBatch]:
+        files = tables.read(FILES_TABLE).filter(F.col("delivery") == delivery).collect()
+        rows = warehouse.read_files(feed, [file.name for file in files]).select(*columns)
+        return _split(rows, delivery, files[0].start, files[0].unit)
+
+    with store.transaction() as tables:
+        pending = tables.note(_PENDING, [])
+        unfinished = (batches_of(tables, number) for number in sorted(dict(pending)))
+        batches = [batch for some in unfinished for batch in some if batch.name in pending]
+        if delivery := _register_new_files(tables, warehouse.files(feed), start, unit):
+            batches += batches_of(tables, delivery)
+            tables.set_note(_PENDING, [batch.name for batch in batches])
+    store.compact_all()
+    return batches
+
+
+def _register_new_files(tables: Transaction, files: DataFrame, start: date, unit: str) -> int:
+    """Record the unknown files as a delivery and return its number; 0 if there are none."""
+    delivery = tables.note("n_deliveries", 0) + 1
+    terms = {"delivery": F.lit(delivery), "start": F.lit(start), "unit": F.lit(unit)}
+    listed = files.withColumns(terms)
+    known = tables.read(FILES_TABLE, like=listed).selectExpr("name", "n_bytes AS bytes_then")
+    new = listed.join(known, "name", "left").filter("n_bytes IS DISTINCT FROM bytes_then")
+    n_new, rewritten = new.agg(F.count("*"), F.max_by("name", "bytes_then")).first()
+    if rewritten is not None:
+        raise ValueError(f"the feed's file {rewritten!r} has changed since it was taken in")
+    if not n_new:
+        return 0
+    tables.append(FILES_TABLE, new.drop("bytes_then"))
+    tables.set_note("n_deliveries", delivery)
+    return delivery
+
+
+def _split(rows: DataFrame, delivery: int, start: date, unit: str) -> list[LoadBatch]:
+    """The later rows are sorted into their periods once, so that no batch scans them all."""
+    spark = rows.sparkSession
+    later = partitioned(loaded_between(rows, start, None), F.trunc("loaded_ts", unit))
+    with TableStore(spark, scratch_folder(spark, "batches")).transaction() as periods:
+        periods.append("rows", later)
+    return [LoadBatch(delivery, None, loaded_between(rows, None, start))] + [
+        LoadBatch(delivery, date.fromisoformat(period), periods.read("rows", [period]))
+        for period in sorted(periods.folders("rows"))
     ]

@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.incremental.revisions import RevisedTable
 from demandcast.operators.joins import join_null_safe
-from demandcast.session import cached, materialise
-from demandcast.sources.store import Transaction, labelled, partitioned, partitions_of
+from demandcast.session import cached
+from demandcast.sources.store import Transaction, partitioned, partitions_of
 
 ADMISSIONS_TABLE = "admission_counts"
-EPISODES_TABLE = "episode_versions"
 
 ADMISSION_GRAIN = ("month_start", "specialty", "stay_class")
 
@@ -75,25 +75,13 @@ def _newest(versions: DataFrame) -> DataFrame:
     return newest.select("episode_id", "version.*", "n_deliveries")
 
 
+EPISODES = RevisedTable("episode_versions", ["episode_id"], _newest)
+
+
 def upsert_episodes(tables: Transaction, episodes: DataFrame) -> None:
-    """Keep each episode's newest version and count its deliveries. Batches may come in any order.
+    """Keep each episode's newest version and count its deliveries, for ``EPISODES.read``.
 
-    The table is partitioned by the year in which the kept version was loaded. A scan of its ids
-    finds the partitions that the batch supersedes; as resends follow soon after the original,
-    these are the latest few, and only they are rewritten.
+    Batches may come in any order. One writes its own versions, and reads no stored row.
     """
-    load_year = F.year("loaded_ts")
     arrivals = episodes.select("episode_id", *VERSION_COLUMNS, F.lit(1).alias("n_deliveries"))
-    if not tables.has_table(EPISODES_TABLE):
-        tables.append(EPISODES_TABLE, partitioned(_newest(arrivals), load_year))
-        return
-
-    batch = materialise(_newest(arrivals), "versions")
-    ids = batch.select("episode_id")
-    superseded = tables.read(EPISODES_TABLE).join(ids, "episode_id", "left_semi")
-    touched = partitions_of(superseded, load_year)
-    stored = tables.read(EPISODES_TABLE, touched)
-    merged = _newest(stored.join(ids, "episode_id", "left_semi").unionByName(batch))
-    unchanged = stored.join(ids, "episode_id", "left_anti")
-    rows = labelled(unchanged, load_year).unionByName(partitioned(merged, load_year))
-    tables.replace(EPISODES_TABLE, rows, touched)
+    EPISODES.revise(tables, _newest(arrivals))

@@ -2,85 +2,92 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.config import ForecastConfig
 from demandcast.functions.cells import filled_moys
-from demandcast.functions.keys import hash_bucket
-from demandcast.operators.forecast import Forecast, history_years
-from demandcast.operators.history import distinct_series, select_series
+from demandcast.incremental.revisions import RevisedTable
+from demandcast.operators.forecast import Forecast
+from demandcast.operators.history import check_counts, drop_unkeyed
 from demandcast.operators.model import fit_series
-from demandcast.operators.years import sum_years
+from demandcast.operators.years import annualise, bits_from, blank_months, sum_years
 from demandcast.session import cached
-from demandcast.sources.store import Transaction, labelled, partition_label, partitioned
+from demandcast.sources.store import Snapshot, Transaction
 
 HISTORY_TABLE = "history_years"
 FORECAST_TABLE = "forecast"
 
 
-def _require_same_setup(tables: Transaction, *setup: object) -> None:
-    """Rows made under other settings cannot be mixed with the stored ones."""
-    stored = tables.note("setup", repr(setup))
-    if stored != repr(setup):
-        raise ValueError(f"the stored forecast was made with {stored}, not {setup}")
-    tables.set_note("setup", stored)
+class StoredForecast:
+    """The forecast under ``config`` of all counts that a store has received.
 
-
-def _reach(arrivals: DataFrame, bucket: Column) -> tuple[list[str], list[int]]:
-    """The buckets, and the months of year, in which year rows have a value."""
-    cells = arrivals.select(
-        partition_label(bucket).alias("bucket"), F.explode(filled_moys()).alias("moy")
-    )
-    return cells.agg(F.collect_set("bucket"), F.collect_set("moy")).first()
-
-
-def refresh_forecast(
-    tables: Transaction,
-    counts: DataFrame,
-    keys: Sequence[str],
-    config: ForecastConfig,
-    n_buckets: int = 8,
-) -> None:
-    """Add newly arrived counts to the stored history, and forecast their series anew.
-
-    Both tables are bucketed on the first key, so a batch from a few senders rewrites a few
-    buckets. A month of year that no series had before changes what counts as complete, and then
-    every series is forecast anew. A row's ``revision`` numbers the batch that made it, from 0.
+    The history keeps every month, also open and excluded ones, so that the store can move on to a
+    later run without its input. A forecast row's ``revision`` numbers, from 0, the batch or
+    change of run that made it.
     """
-    _require_same_setup(tables, list(keys), config, n_buckets)
-    bucket = hash_bucket(keys[:1], n_buckets)
-    known_moys = tables.note("covered_moys", [])
-    revision = tables.note("revision", -1) + 1
-
-    def forecast_rows(years: DataFrame, covered: list[int]) -> DataFrame:
-        anchor, moys = F.lit(config.anchor_month), F.lit(covered).cast("array<int>")
-        # Series go to their buckets while each is still one row. They are small at that point, so
-        # the number of tasks is fixed here and not left to adaptive execution.
-        n_tasks = counts.sparkSession.sparkContext.defaultParallelism
-        share = hash_bucket(keys, math.ceil(2 * n_tasks / n_buckets))
-        model = fit_series(years, keys, anchor, covered=moys).repartition(n_tasks, bucket, share)
-        monthly = Forecast(model, keys, config.horizon).monthly()
-        return monthly.withColumn("revision", F.lit(revision))
-
-    with cached(history_years(counts, keys, config)) as arrivals:
-        touched, moys = _reach(arrivals, bucket)
-        combined = tables.read(HISTORY_TABLE, touched, like=arrivals).unionByName(arrivals)
-        tables.replace(HISTORY_TABLE, partitioned(sum_years(combined, keys), bucket), touched)
-
-        covered = sorted({*known_moys, *moys})
-        if covered != known_moys:
-            everything = forecast_rows(tables.read(HISTORY_TABLE), covered)
-            tables.overwrite(FORECAST_TABLE, labelled(everything, bucket))
-        else:
-            affected = select_series(tables.read(HISTORY_TABLE, touched), arrivals, keys)
-            fresh = forecast_rows(affected, covered)
-            stored = tables.read(FORECAST_TABLE, touched, like=fresh)
-            kept = stored.join(distinct_series(arrivals, keys), list(keys), "left_anti")
-            tables.replace(FORECAST_TABLE, labelled(kept.unionByName(fresh), bucket), touched)
-
-    tables.set_note("covered_moys", covered)
-    tables.set_note("revision", revision)
+
+    def __init__(self, keys: Sequence[str], config: ForecastConfig) -> None:
+        self._keys, self._config = list(keys), config
+        self._history = RevisedTable(HISTORY_TABLE, keys, partial(sum_years, keys=keys))
+        self._forecast = RevisedTable(FORECAST_TABLE, keys, self._newest)
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        return self._forecast.read(tables)
+
+    def refresh(self, tables: Transaction, counts: DataFrame) -> None:
+        """Add newly arrived counts to the history, and append a new forecast of their series.
+
+        A month of year that no series had before changes what counts as complete, and then every
+        series is forecast anew.
+        """
+        check_counts(counts, self._keys)
+        self.bring_up_to_date(tables)
+        tables.set_note("revision", tables.note("revision", -1) + 1)
+        known = tables.note("covered_moys", [])
+        with cached(annualise(drop_unkeyed(counts, self._keys), self._keys)) as arrivals:
+            self._history.revise(tables, arrivals)
+            moys = self._moys(arrivals)
+            if not tables.has_table(FORECAST_TABLE) or not moys <= set(known):
+                self._forecast_all(tables, sorted(moys.union(known)))
+            elif moys:
+                affected = self._history.read_keys(tables, self._usable(arrivals))
+                self._forecast.revise(tables, self._forecast_rows(tables, affected))
+
+    def bring_up_to_date(self, tables: Transaction) -> None:
+        """Forecast every series anew if the stored forecast is of another run month or horizon."""
+        if tables.note("keys", self._keys) != self._keys:
+            raise ValueError(f"the store has keys {tables.note('keys')}, not {self._keys}")
+        config = self._config
+        setup = repr((config.run_month, config.horizon, sorted(config.excluded_years)))
+        if tables.has_table(HISTORY_TABLE) and tables.note("setup") != setup:
+            tables.set_note("revision", tables.note("revision") + 1)
+            self._forecast_all(tables, sorted(self._moys(tables.read(HISTORY_TABLE))))
+        tables.set_note("keys", self._keys)
+        tables.set_note("setup", setup)
+
+    def _usable(self, years: DataFrame) -> DataFrame:
+        normal = years.filter(~F.col("cal_year").isin(list(self._config.excluded_years)))
+        return blank_months(normal, bits_from(F.lit(self._config.run_month)))
+
+    def _moys(self, years: DataFrame) -> set[int]:
+        moys = self._usable(years).select(F.explode(filled_moys())).distinct()
+        return {moy for (moy,) in moys.collect()}
+
+    def _forecast_all(self, tables: Transaction, covered: list[int]) -> None:
+        tables.set_note("covered_moys", covered)
+        self._forecast.overwrite(tables, self._forecast_rows(tables, self._history.read(tables)))
+
+    def _forecast_rows(self, tables: Transaction, years: DataFrame) -> DataFrame:
+        covered = F.lit(tables.note("covered_moys")).cast("array<int>")
+        anchor = F.lit(self._config.anchor_month)
+        model = fit_series(self._usable(years), self._keys, anchor, covered=covered)
+        monthly = Forecast(model, self._keys, self._config.horizon).monthly()
+        return monthly.withColumn("revision", F.lit(tables.note("revision")))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("revision").over(Window.partitionBy(*self._keys))
+        return rows.withColumn("_newest", newest).filter("revision = _newest").drop("_newest")

@@ -1,7 +1,7 @@
 """Jobs that bring stored tables up to date batch by batch.
 
 Run again with the same ``output``, each carries on after its last finished batch and takes in
-what has been loaded since.
+the files that have landed since.
 """
 
 from __future__ import annotations
@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from demandcast.config import MonthSpan
 from demandcast.functions.periods import FINANCIAL_YEAR_START
-from demandcast.incremental import merge, profiles, refresh, restatement
+from demandcast.incremental import merge, profiles, restatement
 from demandcast.incremental.batches import LoadBatch, load_batches
+from demandcast.incremental.refresh import StoredForecast
 from demandcast.operators.feeds import loaded_between
+from demandcast.operators.history import usable_counts
 from demandcast.plans.delivery import open_store
 from demandcast.plans.hospital import Hospital
 from demandcast.plans.providers import Providers
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
 from demandcast.session import materialise
-from demandcast.sources.returns import SERIES_KEYS
+from demandcast.sources.returns import SERIES_KEYS, returns_within, valid_returns
 from demandcast.sources.store import TableStore, Transaction
 from demandcast.sources.warehouse import Warehouse
 
@@ -49,9 +51,9 @@ def merge_late_admissions(
     backlog_until: date = date(2024, 7, 1),
 ) -> DataFrame:
     """Keep monthly admission counts current by merging in each month's newly loaded episodes."""
-    hospital = Hospital(spark, data_dir, settings)
-    batches = load_batches(hospital.warehouse.table("episodes"), backlog_until, "month")
-    return merge_admission_batches(hospital, open_store(spark, output), batches)
+    hospital, store = Hospital(spark, data_dir, settings), open_store(spark, output)
+    batches = load_batches(store, hospital.warehouse, "episodes", backlog_until, "month")
+    return merge_admission_batches(hospital, store, batches)
 
 
 def upsert_episode_versions(
@@ -61,12 +63,11 @@ def upsert_episode_versions(
     backlog_until: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Maintain each episode's newest version, quarter by quarter, from a feed that amends rows."""
-    feed = Warehouse(spark, data_dir).table("episodes")
-    episodes = feed.select("episode_id", *merge.VERSION_COLUMNS)
-    store = open_store(spark, output)
-    for batch in load_batches(episodes, backlog_until, "quarter"):
+    warehouse, store = Warehouse(spark, data_dir), open_store(spark, output)
+    columns = ["episode_id", *merge.VERSION_COLUMNS]
+    for batch in load_batches(store, warehouse, "episodes", backlog_until, "quarter", columns):
         batch.apply(store, merge.upsert_episodes)
-    return store.read(merge.EPISODES_TABLE)
+    return merge.EPISODES.read(store.snapshot())
 
 
 def reforecast_changed_series(
@@ -76,13 +77,17 @@ def reforecast_changed_series(
     output: str | None = None,
     backlog_until: date = date(2024, 10, 10),
 ) -> DataFrame:
-    """Store a forecast from the earlier returns, then refresh the series that later ones affect."""
-    counts = Providers(spark, data_dir, settings).counts
-    store = open_store(spark, output)
-    step = partial(refresh.refresh_forecast, keys=SERIES_KEYS, config=settings.config)
-    for batch in load_batches(counts, backlog_until, "month"):
-        batch.apply(store, step)
-    forecast = store.read(refresh.FORECAST_TABLE)
+    """Store a forecast from the earlier returns, then refresh the series that later ones affect.
+
+    A run in a later month first forecasts all series anew, from the stored history.
+    """
+    warehouse, store = Warehouse(spark, data_dir), open_store(spark, output)
+    stored = StoredForecast(SERIES_KEYS, settings.config)
+    with store.transaction() as tables:
+        stored.bring_up_to_date(tables)
+    for batch in load_batches(store, warehouse, "monthly_returns", backlog_until, "month"):
+        batch.apply(store, lambda tables, returns: stored.refresh(tables, valid_returns(returns)))
+    forecast = stored.read(store.snapshot())
     return forecast.withColumn("refreshed", F.col("revision") > 0).drop("revision")
 
 
@@ -113,10 +118,11 @@ def restate_history_months(
     fin_year: int = 2023,
 ) -> DataFrame:
     """Rebuild one financial year of the stored history without the returns that were sent twice."""
-    counts = Providers(spark, data_dir, settings).usable_counts()
-    store = open_store(spark, output)
-    store.apply_once("backlog", partial(restatement.store_history, keys=SERIES_KEYS), counts)
+    providers, store = Providers(spark, data_dir, settings), open_store(spark, output)
+    store_history = partial(restatement.store_history, keys=SERIES_KEYS)
+    store.apply_once("backlog", store_history, providers.usable_counts())
     months = MonthSpan.starting(date(fin_year, FINANCIAL_YEAR_START, 1))
+    counts = usable_counts(returns_within(providers.returns, months), SERIES_KEYS, settings.config)
     with store.transaction() as tables:
         corrected = restatement.without_resends(counts, SERIES_KEYS)
         restatement.restate_months(tables, corrected, SERIES_KEYS, months)

@@ -10,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.incremental import merge, refresh
+from demandcast.incremental import merge
+from demandcast.incremental.refresh import StoredForecast
 from demandcast.operators.extracts import LIVE_FEEDS, attendance_events
 from demandcast.operators.feeds import join_calendar
 from demandcast.plans.delivery import open_store
@@ -101,18 +102,20 @@ def stream_forecast_refresh(
     every: str | None = None,
 ) -> DataFrame:
     """Keep every series' forecast current as returns come in, quarantining invalid ones."""
+    stored, store = StoredForecast(SERIES_KEYS, settings.config), open_store(spark, output)
+    with store.transaction() as tables:
+        stored.bring_up_to_date(tables)
 
     def take_returns(tables: Transaction, returns: DataFrame) -> None:
         valid, invalid = valid_returns(returns), invalid_returns(returns)
         concurrently(
             spark,
-            lambda: refresh.refresh_forecast(tables, valid, SERIES_KEYS, settings.config),
+            lambda: stored.refresh(tables, valid),
             lambda: tables.append(QUARANTINE_TABLE, invalid),
         )
 
     feed = Warehouse(spark, data_dir).stream("monthly_returns")
-    tables = _follow(feed, open_store(spark, output), take_returns, every)
-    return tables.read(refresh.FORECAST_TABLE).drop("revision")
+    return stored.read(_follow(feed, store, take_returns, every)).drop("revision")
 
 
 def fix_surge_thresholds(
@@ -142,13 +145,17 @@ def stream_surge_alerts(
 
 
 def stream_reporting_runs(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    buckets: int = 8,
 ) -> DataFrame:
     """Track each service's unbroken runs of reporting, and which of them have ended."""
     feed = Warehouse(spark, data_dir).stream("monthly_returns")
     loads = feed.select("provider_id", "specialty", "loaded_ts")
-    tables = _follow(loads, open_store(spark, output), reporting_runs.extend_runs, every)
-    return reporting_runs.run_status(tables)
+    step = partial(reporting_runs.extend_runs, n_buckets=buckets)
+    return reporting_runs.run_status(_follow(loads, open_store(spark, output), step, every))
 
 
 def stream_overlap_match(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.config import MonthSpan
 from demandcast.functions.codes import all_of, first_failure
 from demandcast.functions.periods import parse_month
 from demandcast.functions.values import computed_once
@@ -34,6 +35,12 @@ def valid_returns(returns: DataFrame) -> DataFrame:
     return valid.withColumnRenamed("admissions", "actual")
 
 
+def returns_within(returns: DataFrame, months: MonthSpan) -> DataFrame:
+    """The ``valid_returns`` of some months. The raw text is compared, so the scan skips others."""
+    first, last = months.first.isoformat(), months.last.isoformat()
+    return valid_returns(returns.filter(F.col("month_text").between(first, last)))
+
+
 def invalid_returns(returns: DataFrame) -> DataFrame:
     """All other returns, unchanged, with the ``reason`` for sending them back."""
     judged = _with_month(returns).withColumn("reason", first_failure(_rules()))

@@ -30,6 +30,8 @@ from demandcast.session import concurrently
 from demandcast.sources.filesystem import FileSystem
 
 PARTITION = "stored_under"
+# Jobs that keep appending compact a partition when it has more folders than this.
+MAX_FOLDERS = 16
 
 # A batch is either named, or numbered in ascending order like the micro-batches of a stream.
 Batch = str | int
@@ -68,6 +70,9 @@ class Snapshot:
         self._root = root
         self._state = json.loads(commit)
 
+    def table_names(self) -> list[str]:
+        return list(self._state["tables"])
+
     def has_table(self, table: str) -> bool:
         return table in self._state["tables"]
 
@@ -104,6 +109,11 @@ class Snapshot:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
         return self._spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
 
+    def size(self, table: str, partition: str) -> int:
+        """The bytes in a partition's files."""
+        files = FileSystem(self._spark, self._root)
+        return sum(map(files.size, self.folders(table).get(partition, [])))
+
     def used_folders(self) -> set[str]:
         tables = self._state["tables"]
         partitions = (paths for table in tables for paths in self.folders(table).values())
@@ -226,14 +236,19 @@ class TableStore:
             tables.mark_applied(batch)
         return True
 
-    def compact(self, table: str) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
+    def compact(self, table: str, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
         with self.transaction() as tables:
             for label, folders in tables.folders(table).items():
-                if len(folders) > 1:
+                if len(folders) > max_folders:
                     rows = partitioned(tables.read(table, [label]), F.lit(label))
                     tables.replace(table, rows, [label])
 
+    def compact_all(self) -> None:
+        """Keep every partition within ``MAX_FOLDERS``. This costs nothing while all are."""
+        for table in self.snapshot().table_names():
+            self.compact(table, MAX_FOLDERS)
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data, which may go once no job is reading or writing it."""
         used = self.snapshot().used_folders()

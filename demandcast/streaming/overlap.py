@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.keys import hash_bucket
 from demandcast.functions.periods import day_block
 from demandcast.operators.extracts import AttendanceRules
 from demandcast.operators.feeds import conform_feed, union_feeds
-from demandcast.session import cached, concurrently
+from demandcast.session import cached, concurrently, materialise
 from demandcast.sources.store import Transaction
-from demandcast.streaming.resends import append_unseen, by_arrival_year, stored_on_same_days
+from demandcast.streaming.resends import append_unseen, by_arrival_month, stored_on_same_days
 
 RECORDS_TABLE = "visit_records"
 MATCHES_TABLE = "matched_visits"
 
 MAX_DAYS_APART = 30
+# The records of a crowded patient and day are paired in tiles of about this many from each side.
+TILE_RECORDS = 200
 
 _VISIT = ["patient_id", "arrival_date"]
+_CELL = [*_VISIT, "stretch"]
 
 
 def visit_records(current: DataFrame, legacy: DataFrame, rules: AttendanceRules) -> DataFrame:
@@ -35,50 +39,91 @@ def visit_records(current: DataFrame, legacy: DataFrame, rules: AttendanceRules)
     return union_feeds(*records).dropna(subset=_VISIT)
 
 
-def _fold_resends(records: DataFrame) -> DataFrame:
+def fold_resends(records: DataFrame) -> DataFrame:
     """One row per record and stretch of ``MAX_DAYS_APART`` days, with its first and last loading.
 
     Nothing is lost: any moment between the two is close enough to either of them.
     """
-    stretch = day_block("loaded_ts", MAX_DAYS_APART)
-    return (
-        records.groupBy("is_current", "attendance_id", *_VISIT, stretch.alias("stretch"))
-        .agg(F.min("loaded_ts").alias("first_loaded"), F.max("loaded_ts").alias("last_loaded"))
-        .drop("stretch")
+    stretch = day_block("loaded_ts", MAX_DAYS_APART).alias("stretch")
+    return records.groupBy("is_current", "attendance_id", *_VISIT, stretch).agg(
+        _span(F.min("loaded_ts"), F.max("loaded_ts")).alias("loaded")
     )
 
 
-def _pairs(current_from: DataFrame, legacy_from: DataFrame) -> DataFrame:
-    current = current_from.filter("is_current").alias("ours")
-    legacy = legacy_from.filter("NOT is_current").alias("theirs")
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))
+
+
+def _are_close(one: str, other: str) -> Column:
     slack = F.expr(f"INTERVAL {MAX_DAYS_APART} DAYS")
-    close = (F.col("ours.first_loaded") <= F.col("theirs.last_loaded") + slack) & (
-        F.col("theirs.first_loaded") <= F.col("ours.last_loaded") + slack
-    )
+    one, other = F.col(one), F.col(other)
+    return (one["first"] <= other["last"] + slack) & (other["first"] <= one["last"] + slack)
+
+
+def _crowded_cells(records: DataFrame) -> DataFrame:
+    """The cells with more pairs than fit one tile, with each side's span and number of blocks."""
+    sides = []
+    for side, own in (("current", F.col("is_current")), ("legacy", ~F.col("is_current"))):
+        loaded = F.when(own, F.col("loaded"))
+        sides += [
+            _span(F.min(loaded["first"]), F.max(loaded["last"])).alias(f"{side}_loaded"),
+            F.ceil(F.count_if(own) / TILE_RECORDS).alias(f"{side}_blocks"),
+        ]
+    cells = records.groupBy(*_CELL).agg(*sides)
+    return materialise(cells.filter("current_blocks * legacy_blocks > 1"), "crowded")
+
+
+def _in_tiles(records: DataFrame, crowded: DataFrame, side: str, other: str) -> DataFrame:
+    """Each record once for every block of the other side, unless it is far from all of that side."""
+    n_own, n_other = (F.coalesce(f"{name}_blocks", F.lit(1)) for name in (side, other))
     return (
-        current.join(legacy, _VISIT)
-        .filter(close)
+        records.join(crowded, _CELL, "left")
+        .filter(F.isnull(f"{other}_loaded") | _are_close("loaded", f"{other}_loaded"))
         .select(
-            F.col("ours.attendance_id").alias("current_id"),
-            F.col("theirs.attendance_id").alias("legacy_id"),
-            *_VISIT,
+            *_CELL,
+            F.col("attendance_id").alias(f"{side}_id"),
+            F.col("loaded").alias(f"{side}_loaded"),
+            hash_bucket(["attendance_id"], n_own).alias(f"{side}_block"),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"{other}_block"),
         )
     )
 
 
+def pair_records(current_from: DataFrame, legacy_from: DataFrame) -> DataFrame:
+    """The matches of one table's current records with the other's legacy records.
+
+    Records meet in *cells* of a patient, a day and a stretch, and a legacy record also visits the
+    stretches beside its own. So records that were loaded far apart are never compared.
+    """
+    beside = F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1))
+    current = current_from.filter("is_current")
+    legacy = legacy_from.filter("NOT is_current").withColumn("stretch", beside)
+    crowded = _crowded_cells(current.unionByName(legacy))
+    # A tile's rows are few but its pairs are not, so adaptive execution may not merge these tasks.
+    n_tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = [*_CELL, "current_block", "legacy_block"]
+    ours = _in_tiles(current, crowded, "current", "legacy").repartition(n_tasks, *tile)
+    theirs = _in_tiles(legacy, crowded, "legacy", "current").repartition(n_tasks, *tile)
+    pairs = ours.hint("merge").join(theirs, tile)
+    close = pairs.filter(_are_close("current_loaded", "legacy_loaded"))
+    return close.select("current_id", "legacy_id", *_VISIT)
+
+
 def match_visits(tables: Transaction, records: DataFrame) -> None:
     """Append the matches that a batch of ``visit_records`` completes, whichever side came first.
 
     Two records match if they have the same patient and day and were loaded within
     ``MAX_DAYS_APART`` days of each other.
     """
-    with cached(_fold_resends(records)) as arrivals:
-        earlier = stored_on_same_days(tables, RECORDS_TABLE, arrivals)
-        matches = union_feeds(
-            _pairs(arrivals, earlier.unionByName(arrivals)), _pairs(earlier, arrivals)
-        )
+    with cached(fold_resends(records)) as arrivals:
+        if tables.has_table(RECORDS_TABLE):
+            earlier = stored_on_same_days(tables, RECORDS_TABLE, arrivals)
+            known = earlier.unionByName(arrivals)
+            matches = union_feeds(pair_records(arrivals, known), pair_records(earlier, arrivals))
+        else:
+            matches = pair_records(arrivals, arrivals)
         concurrently(
             records.sparkSession,
             lambda: append_unseen(tables, matches, MATCHES_TABLE),
-            lambda: tables.append(RECORDS_TABLE, by_arrival_year(arrivals)),
+            lambda: tables.append(RECORDS_TABLE, by_arrival_month(arrivals)),
         )

@@ -42,11 +42,12 @@ def _join_up(runs: DataFrame) -> DataFrame:
     return _fold(marked.withColumn("run", F.count_if("restarts").over(in_order)), "run")
 
 
-def extend_runs(tables: Transaction, returns: DataFrame, n_buckets: int = 8) -> None:
+def extend_runs(tables: Transaction, returns: DataFrame, n_buckets: int) -> None:
     """Work a batch of returns into the stored runs of the providers that sent them.
 
     Returns within one stretch of ``MAX_SILENT_DAYS`` days always share a run, so they are folded
-    before the shuffle; a service then has a few rows per year however much it sends.
+    before the shuffle; a service then has a few rows per year however much it sends. The runs
+    keep the ``n_buckets`` with which they were first stored.
     """
     n_buckets = tables.note("n_buckets", n_buckets)
     bucket = hash_bucket(["provider_id"], n_buckets)

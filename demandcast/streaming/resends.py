@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from demandcast.operators.joins import join_null_safe
 from demandcast.session import cached
-from demandcast.sources.store import Transaction, partitioned, partitions_of
+from demandcast.sources.store import Transaction, partition_label, partitioned
 
 DELIVERIES_TABLE = "first_deliveries"
 DELIVERY_COLUMNS = ("attendance_id", "arrival_date", "dept_type", "ambulance_ts")
 
 
-def by_arrival_year(rows: DataFrame) -> DataFrame:
-    return partitioned(rows, F.year("arrival_date"))
+def by_arrival_month(rows: DataFrame) -> DataFrame:
+    return partitioned(rows, F.trunc("arrival_date", "month"))
 
 
 def stored_on_same_days(tables: Transaction, table: str, batch: DataFrame) -> DataFrame:
-    """The rows of a table stored ``by_arrival_year`` that arrived on one of the batch's days.
+    """The rows of a table stored ``by_arrival_month`` that arrived on one of the batch's days.
 
-    Other years are not read and other days not shuffled. The calendar bounds the broadcast days.
+    Other months are not opened, and the days, which the calendar bounds, are tested in the scan.
     """
-    stored = tables.read(table, partitions_of(batch, F.year("arrival_date")), like=batch)
-    days = F.broadcast(batch.select("arrival_date").distinct())
-    return join_null_safe(stored, days, ["arrival_date"], "left_semi")
+    day = F.col("arrival_date")
+    month = partition_label(F.trunc(day, "month"))
+    months = dict(batch.select(F.unix_date(day), month).distinct().collect())
+    listed = ", ".join(f"date_from_unix_date({number})" for number in months if number is not None)
+    wanted = F.expr(f"arrival_date IN ({listed or 'NULL'})") | day.isNull() & (None in months)
+    return tables.read(table, months.values(), like=batch).filter(wanted)
 
 
 def append_unseen(tables: Transaction, rows: DataFrame, table: str) -> None:
@@ -33,12 +36,12 @@ def append_unseen(tables: Transaction, rows: DataFrame, table: str) -> None:
     The table is its own memory, in which a copy can only be on its original's ``arrival_date``.
     """
     if not tables.has_table(table):
-        tables.append(table, by_arrival_year(rows.distinct()))
+        tables.append(table, by_arrival_month(rows.distinct()))
         return
     with cached(rows.distinct()) as arrivals:
         seen = stored_on_same_days(tables, table, arrivals)
         unseen = join_null_safe(arrivals, seen, arrivals.columns, "left_anti")
-        tables.append(table, by_arrival_year(unseen))
+        tables.append(table, by_arrival_month(unseen))
 
 
 def drop_resends(tables: Transaction, attendances: DataFrame) -> None:

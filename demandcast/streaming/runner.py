@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from demandcast.sources.store import Step, TableStore
+from demandcast.sources.filesystem import FileSystem
+from demandcast.sources.store import Snapshot, Step, TableStore, Transaction
 
 
 def start_stream(
@@ -15,19 +18,40 @@ def start_stream(
 
     With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it ends
     when it has caught up. Its checkpoint lies in the store, so starting it again resumes it; if
-    Spark then replays a batch that the store already has, the batch changes nothing.
+    Spark then replays a batch that the store already has, the batch changes nothing. A checkpoint
+    that was lost, replaced or restored apart from its tables is refused.
     """
+    checkpoint = f"{store.root}/checkpoint"
 
     def commit(batch: DataFrame, number: int) -> None:
-        if not store.apply_once(number, step, batch):
+        metadata = FileSystem(store.spark, checkpoint).read_text(f"{checkpoint}/metadata")
+        query_id = json.loads(metadata)["id"]
+        _require_in_step(store.snapshot(), query_id, number)
+
+        def signed_step(tables: Transaction, rows: DataFrame) -> None:
+            step(tables, rows)
+            tables.set_note("query_id", query_id)
+
+        if not store.apply_once(number, signed_step, batch):
             # Spark saves an aggregation's state only when the batch is evaluated.
             batch.write.format("noop").mode("append").save()
+        store.compact_all()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(commit)
-        .option("checkpointLocation", f"{store.root}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
+
+
+def _require_in_step(tables: Snapshot, query_id: str, number: int) -> None:
+    """A batch number tells what a store has only if it is that query's last batch, or its next."""
+    is_last_or_next = tables.has_applied(number - 1) and not tables.has_applied(number + 1)
+    if tables.note("query_id", query_id) != query_id or not is_last_or_next:
+        raise RuntimeError(
+            "the checkpoint does not belong to the stored tables: "
+            "restore both from one backup, or start again with a new output folder"
+        )

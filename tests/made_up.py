@@ -55,6 +55,34 @@ def write_warehouse(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def returns(months: dict[date, int], specialty: str = "Chest", **others) -> list[dict]:
+    """One valid return for each of a series' months."""
+    usual = {
+        "provider_id": 1,
+        "specialty": specialty,
+        "stay_class": STAY_CLASSES[0],
+        "feed": "current",
+        "loaded_ts": datetime(2024, 10, 5),
+    }
+    counts = ({"month_text": month.isoformat(), "admissions": n} for month, n in months.items())
+    return [usual | own | others for own in counts]
+
+
+def admission(admitted: datetime, **others) -> dict:
+    """An episode that counts as an overnight admission, and was loaded at once."""
+    return {
+        "admit_ts": admitted,
+        "loaded_ts": admitted,
+        "specialty": "Chest",
+        "local_code": "A",
+        "first_episode": "Y",
+        "admission_method": "EM",
+        "patient_class": "1",
+        "site_code": "ZQ100",
+        **others,
+    }
+
+
 def _mostly(rng: random.Random, usual: object, *odd: object) -> object:
     return usual if rng.random() < 0.85 else rng.choice(odd)
 

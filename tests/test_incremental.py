@@ -1,16 +1,19 @@
+from dataclasses import replace
 from datetime import date, datetime
-from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from demandcast import ForecastConfig, MonthSpan, TableStore, forecast_demand
-from demandcast.incremental import merge, profiles, refresh, restatement
+from demandcast.incremental import merge, profiles, restatement, revisions
 from demandcast.incremental.batches import load_batches
-from demandcast.plans import maintenance, maintenance_sql
+from demandcast.incremental.refresh import StoredForecast
+from demandcast.plans import maintenance, maintenance_sql, providers, streams
 from demandcast.plans.hospital import Hospital
 from demandcast.plans.settings import AUTUMN_2024
 from demandcast.sources.warehouse import Warehouse
-from tests.made_up import write_warehouse
+from tests.made_up import admission, returns, write_warehouse
 from tests.support import assert_matches_sql, assert_same_rows, counts_of, frame, year_of
 
 CONFIG = ForecastConfig(date(2024, 10, 15), MonthSpan.starting(date(2025, 4, 1)))
@@ -21,9 +24,13 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
 
 
+def rows_written(store) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("*.parquet"))
+
+
 def test_a_stopped_merge_resumes_without_lost_or_doubled_rows(spark, odd_data, store):
     hospital = Hospital(spark, odd_data, AUTUMN_2024)
-    batches = load_batches(hospital.warehouse.table("episodes"), date(2024, 7, 1), "month")
+    batches = load_batches(store, hospital.warehouse, "episodes", date(2024, 7, 1), "month")
     maintenance.merge_admission_batches(hospital, store, batches[:2])
 
     def merge_and_stop(tables, episodes):
@@ -37,23 +44,86 @@ def test_a_stopped_merge_resumes_without_lost_or_doubled_rows(spark, odd_data, s
 
 
 def test_episode_batches_may_come_in_any_order_and_again(spark, odd_data, store):
-    batches = load_batches(Warehouse(spark, odd_data).table("episodes"), date(2023, 1, 1), "year")
+    batches = load_batches(store, Warehouse(spark, odd_data), "episodes", date(2023, 1, 1), "year")
     for batch in [*reversed(batches), *batches]:
         batch.apply(store, merge.upsert_episodes)
-    assert_matches_sql(store.read(merge.EPISODES_TABLE), maintenance_sql.NEWEST_EPISODES, odd_data)
+    versions = merge.EPISODES.read(store.snapshot())
+    assert_matches_sql(versions, maintenance_sql.NEWEST_EPISODES, odd_data)
+
+
+@pytest.mark.parametrize(
+    ("job", "measure"),
+    [
+        (maintenance.merge_late_admissions, "admissions"),
+        (maintenance.upsert_episode_versions, "n_deliveries"),
+        (maintenance.reforecast_changed_series, "forecast"),
+    ],
+)
+def test_rows_count_once_whatever_time_they_land_with(spark, tmp_path, odd_rows, job, measure):
+    lookups = {name: odd_rows[name] for name in ("specialties", "calendar_days")}
+    data, output = write_warehouse(tmp_path / "the feeds", lookups), str(tmp_path / "store")
+    first = tied = datetime(2024, 10, 12)
+    for n_landed, loaded in enumerate([first, tied, datetime(2024, 10, 11), datetime(2019, 1, 1)], 1):
+        episode = admission(datetime(2024, 9, 1), episode_id=1, loaded_ts=loaded)
+        counts = returns({date(2024, 9, 1): 1}, loaded_ts=loaded)
+        write_warehouse(data, {"episodes": [episode], "monthly_returns": counts})
+        assert {row[measure] for row in job(spark, data, output=output).collect()} == {n_landed}
+    assert {row[measure] for row in job(spark, f"file://{data}/", output=output).collect()} == {4}
+
+
+def test_a_feed_file_that_was_rewritten_is_refused(spark, tmp_path, store):
+    data = write_warehouse(tmp_path / "data", {"episodes": [admission(datetime(2024, 9, 1))]})
+    maintenance.upsert_episode_versions(spark, data, store.root)
+    [file] = Path(data, "episodes.parquet").iterdir()
+    pq.write_table(pq.read_table(file).slice(0, 0), file)
+    with pytest.raises(ValueError, match="has changed"):
+        maintenance.upsert_episode_versions(spark, data, store.root)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        maintenance.upsert_episode_versions,
+        maintenance.reforecast_changed_series,
+        streams.stream_forecast_refresh,
+        streams.stream_drop_resends,
+    ],
+)
+def test_a_batch_that_touches_a_hundredth_writes_a_hundredth(spark, tmp_path, store, job):
+    def run_on(numbers: range, day: date) -> int:
+        feeds = {
+            "episodes": [admission(datetime(2015 + n % 9, 1, 1), episode_id=n) for n in numbers],
+            "monthly_returns": [returns({day: 5}, provider_id=n)[0] for n in numbers],
+            "main_current": [{"attendance_id": n, "arrival_date": day} for n in numbers],
+        }
+        before = rows_written(store)
+        job(spark, write_warehouse(tmp_path / "data", feeds), output=store.root)
+        return rows_written(store) - before
+
+    at_first = run_on(range(2_000), date(2023, 9, 1))
+    assert 0 < run_on(range(0, 2_000, 100), date(2024, 9, 1)) <= 0.011 * at_first
+
+
+@pytest.mark.parametrize(("share", "n_recent"), [(0.0, 0), (100.0, 1)], ids=["settle", "merge"])
+def test_revisions_are_folded_once_they_pile_up(spark, store, monkeypatch, share, n_recent):
+    monkeypatch.setattr(revisions, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(revisions, "SETTLE_FROM_SHARE", share)
+    sums = revisions.RevisedTable("sums", ["id"], lambda df: df.groupBy("id").sum("n").toDF("id", "n"))
+    for ids in ([1, 2, None], [2], [None, 3], [2, 3]):
+        with store.transaction() as tables:
+            sums.revise(tables, frame(spark, "id long, n long", [(i, 1) for i in ids]))
+    assert dict(sums.read(store.snapshot()).collect()) == {1: 1, 2: 3, 3: 2, None: 2}
+    assert len(store.snapshot().folders("sums").get(revisions.RECENT, [])) == n_recent
 
 
-def test_an_amended_episode_rewrites_only_its_own_partition(spark, tmp_path, store):
-    versions = [(1, 2021, "kept"), (2, 2022, "outdated"), (2, 2024, None)]
-    rows = [
-        {"episode_id": number, "loaded_ts": datetime(year, 6, 1), "specialty": specialty}
-        for number, year, specialty in versions
-    ]
-    data = write_warehouse(tmp_path / "data", {"episodes": rows})
-    table = maintenance.upsert_episode_versions(spark, data, store.root)
-    found = table.select("episode_id", "specialty", "n_deliveries").collect()
-    assert sorted(found) == [(1, "kept", 1), (2, None, 2)]
-    assert [folder.rsplit("=", 1)[1] for folder in store.unused_folders()] == ["2022"]
+@pytest.mark.parametrize(
+    "job", [maintenance.reforecast_changed_series, streams.stream_forecast_refresh]
+)
+def test_a_store_moves_on_to_the_next_months_run(spark, odd_data, store, job):
+    november = replace(AUTUMN_2024, run_date=date(2024, 11, 15), exclude_2020=False)
+    job(spark, odd_data, output=store.root)
+    fresh = providers.forecast_demand(spark, odd_data, november)
+    assert_same_rows(job(spark, odd_data, november, store.root).drop("refreshed"), fresh)
 
 
 def test_a_period_that_was_still_open_is_completed_by_the_next_run(spark, tmp_path, store):
@@ -65,7 +135,7 @@ def test_a_period_that_was_still_open_is_completed_by_the_next_run(spark, tmp_pa
 
 
 def test_a_refresh_touches_affected_series_unless_coverage_grows(spark, store):
-    step = partial(refresh.refresh_forecast, keys=["name"], config=CONFIG)
+    forecast = StoredForecast(["name"], CONFIG)
     summer = {**year_of(2023, 10, [8, 9]), **year_of(2024, 14, [8, 9])}
     batches = [
         {"a": summer, "b": summer, "late": year_of(2023, 5, [8, 9])},
@@ -75,17 +145,17 @@ def test_a_refresh_touches_affected_series_unless_coverage_grows(spark, store):
     ]
     revisions, received = [], counts_of(spark, {})
     for number, batch in enumerate(batches):
-        store.apply_once(number, step, counts_of(spark, batch))
+        store.apply_once(number, forecast.refresh, counts_of(spark, batch))
         received = received.union(counts_of(spark, batch))
-        stored = store.read(refresh.FORECAST_TABLE)
+        stored = forecast.read(store.snapshot())
         expected = forecast_demand(received, ["name"], CONFIG).monthly()
         assert_same_rows(stored.drop("revision"), expected)
         revisions.append({row.name: row.revision for row in stored.collect()})
     assert revisions[1] == revisions[2] == {"a": 0, "b": 0, "late": 1}
     assert revisions[3] == {"a": 3, "b": 3, "late": 3}
 
-    with pytest.raises(ValueError, match="was made with"):
-        store.apply_once(9, partial(step, config=CONFIG.months_earlier(1)), received)
+    with pytest.raises(ValueError, match="has keys"), store.transaction() as tables:
+        StoredForecast(["other"], CONFIG).bring_up_to_date(tables)
 
 
 def test_open_months_wait_and_top_ups_add_no_month(spark, store):

@@ -1,17 +1,20 @@
 """Streams end up where the batch SQL does, whatever the batches, their order and the restarts."""
 
 import os
+import shutil
 from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from demandcast.incremental.merge import upsert
 from demandcast.plans import hospital_sql, providers_sql, streams, streams_sql
+from demandcast.session import materialise
 from demandcast.sources.store import TableStore
 from demandcast.sources.warehouse import Warehouse
-from demandcast.streaming import month_close, resends
+from demandcast.streaming import month_close, overlap, resends
 from demandcast.streaming.runner import start_stream
 from tests.made_up import write_rows, write_warehouse
 from tests.support import assert_same_table, run_sql, running_ahead
@@ -89,6 +92,32 @@ def test_a_batch_that_spark_replays_counts_once(spark, tmp_path, after_commit):
     assert store.read("counts").collect() == [(None, 6)]
 
 
+@pytest.mark.parametrize("checkpoint", ["lost", "older"])
+def test_tables_restored_without_their_checkpoint_are_refused(spark, tmp_path, checkpoint):
+    live, restored = tmp_path / "live", tmp_path / "restored"
+    for number in range(1 if checkpoint == "lost" else 3):
+        write_rows(tmp_path, "main_current", [{"attendance_id": number}])
+        streams.stream_drop_resends(spark, str(tmp_path), str(live))
+        if checkpoint == "older" and number == 0:
+            shutil.copytree(live / "checkpoint", restored / "checkpoint")
+    shutil.copytree(live, restored, ignore=shutil.ignore_patterns("checkpoint"), dirs_exist_ok=True)
+    with pytest.raises(StreamingQueryException, match="does not belong"):
+        streams.stream_drop_resends(spark, str(tmp_path), str(restored))
+
+
+def test_resends_are_looked_up_on_their_own_days_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("demandcast.sources.store.MAX_FOLDERS", 2)
+    days = [date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 2)]
+    for number in range(3):
+        visits = [{"attendance_id": number, "arrival_date": day} for day in days]
+        write_rows(tmp_path, "main_current", visits)
+        delivered = streams.stream_drop_resends(spark, str(tmp_path), f"{tmp_path}/store")
+    tables = TableStore(spark, f"{tmp_path}/store").snapshot()
+    batch = delivered.filter(F.col("arrival_date") == days[1])
+    looked_up = resends.stored_on_same_days(tables, resends.DELIVERIES_TABLE, batch)
+    assert (delivered.count(), looked_up.count(), len(looked_up.inputFiles())) == (9, 3, 1)
+
+
 def test_a_running_stream_takes_in_a_file_however_old_it_is(spark, tmp_path):
     write_rows(tmp_path, "main_current", [{"attendance_id": 1}])
     write_rows(tmp_path / "backup", "main_current", [{"attendance_id": 1}, {"attendance_id": 2}])
@@ -151,3 +180,29 @@ def test_visits_match_through_any_resend_within_thirty_days(spark, tmp_path):
     }
     matches = streams.stream_overlap_match(spark, write_warehouse(tmp_path, tables)).collect()
     assert sorted((row.current_id, row.legacy_id) for row in matches) == [(1, 7), (1, 9)]
+
+
+def one_patients_records(spark, n_each: int, days_apart: int):
+    records = spark.range(2 * n_each).selectExpr(
+        "id % 2 = 0 AS is_current",
+        "id AS attendance_id",
+        "1L AS patient_id",
+        "DATE '2021-05-05' AS arrival_date",
+        f"TIMESTAMP_NTZ '2021-05-05' + make_dt_interval(id % 2 * {days_apart}, 0, 0, id) loaded_ts",
+    )
+    return materialise(overlap.fold_resends(records), "records")
+
+
+@pytest.mark.parametrize("days_apart", [40, 400])
+def test_a_crowd_of_records_loaded_far_apart_is_not_compared(spark, days_apart):
+    # Comparing these ten billion pairs would take about twenty minutes.
+    records = one_patients_records(spark, 100_000, days_apart)
+    assert overlap.pair_records(records, records).count() == 0
+
+
+def test_a_crowd_of_matching_records_is_paired_in_several_tasks(spark):
+    records = one_patients_records(spark, 1_500, days_apart=29)
+    pairs = overlap.pair_records(records, records)
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 1_500**2
+    assert max(per_task) < sum(per_task) / 3
