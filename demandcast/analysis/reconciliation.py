@@ -1,23 +1,22 @@
 """Making a detailed plan meet two sets of agreed totals, by iterative proportional fitting.
 
-The cells are never rewritten. All that a sweep hands to the next is one factor per column, as
-each row's factor follows from those.
+The cells are partitioned once by each margin and then stay put. Only factors move between them:
+those of the rows give those of the columns, and these the next ones of the rows.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.keys import hash_bucket
 from demandcast.operators.forecast import Forecast
 from demandcast.operators.joins import join_group_values
-from demandcast.session import materialise
+from demandcast.session import cached, materialise
 
-# Up to this many column factors travel with the tasks as a constant. More stay in a table.
-MAX_CONSTANT_FACTORS = 10_000
-# That table is written out this often, which keeps plans short and a lost executor cheap.
+# A row or column with more cells than this is spread over several tasks.
+CELLS_PER_PART = 100_000
+# The factors are written out this often, which keeps plans short and a lost executor cheap.
 SWEEPS_PER_WRITE = 4
 
 
@@ -31,58 +30,29 @@ def plan_cells(own: Forecast, pooled: Forecast, rows: str, columns: str) -> Data
     return cells.filter("own_total > 0 AND pooled_total > 0")
 
 
+def _with_parts(cells: DataFrame, margin: str, other: str) -> DataFrame:
+    """Add into how many parts each value of ``margin`` is split, and the part of each cell."""
+    n_parts = F.ceil(F.count("*") / CELLS_PER_PART).alias(f"{margin}_parts")
+    counted = join_group_values(cells, cells.groupBy(margin).agg(n_parts), [margin], [other])
+    return counted.withColumn(f"{margin}_part", hash_bucket([other], F.col(f"{margin}_parts")))
+
+
+def _part(margin: str) -> list[str]:
+    return [margin, f"{margin}_part"]
+
+
 def _factors(cells: DataFrame, margin: str) -> DataFrame:
-    """What each value of ``margin`` must scale its cells by, given the other one's ``factor``."""
-    scaled, target = F.expr("sum(own_total * factor)"), F.expr("sum(double(pooled_total))")
-    return cells.groupBy(margin).agg((target / scaled).alias("factor"))
-
-
-def _attach(cells: DataFrame, factors: DataFrame, margin: str, other: str) -> DataFrame:
-    return join_group_values(cells, factors, [margin], [other])
-
-
-def _with_row_factors(
-    cells: DataFrame, column_factors: DataFrame, rows: str, columns: str
-) -> DataFrame:
-    row_factors = _factors(_attach(cells, column_factors, columns, rows), rows)
-    return _attach(cells, row_factors, rows, columns)
-
-
-def _sweep_by_joins(cells: DataFrame, rows: str, columns: str, n_sweeps: int) -> DataFrame:
-    """The final column factors, for any number of rows and columns."""
-    factors = _factors(cells.withColumn("factor", F.lit(1.0)), columns)
-    for sweep in range(2, n_sweeps + 1):
-        factors = _factors(_with_row_factors(cells, factors, rows, columns), columns)
-        if sweep % SWEEPS_PER_WRITE == 0 or sweep == n_sweeps:
-            factors = materialise(factors, "factors")
-    return factors
-
-
-def _sweep_by_constants(
-    cells: DataFrame, few_columns: DataFrame, rows: str, columns: str, n_sweeps: int
-) -> DataFrame:
-    """The same for few columns. A row's cells then fit in an array, and a sweep shuffles none."""
-    numbered = F.posexplode(F.sort_array(F.collect_list(columns))).alias("slot", columns)
-    slots = few_columns.select(numbered)
-    packed = materialise(
-        cells.join(F.broadcast(slots), columns)
-        .groupBy(rows)
-        .agg(
-            F.expr("sum(double(pooled_total)) AS target"),
-            F.expr("collect_list(struct(slot, own_total, pooled_total)) AS members"),
-        ),
-        "rows",
-    )
-    scaled = "aggregate(members, 0D, (total, cell) -> total + cell.own_total * factors[cell.slot])"
-    weighted = packed.withColumn("factor", F.lit(1.0))
-    for _ in range(n_sweeps):
-        found = _factors(weighted.selectExpr("factor", "inline(members)"), "slot").collect()
-        text = json.dumps([factor for _, factor in sorted(found)])
-        factors = F.from_json(F.lit(text), "array<double>")
-        weighted = packed.withColumn("factors", factors).selectExpr(
-            "members", f"target / {scaled} AS factor"
-        )
-    return slots.select(columns, factors[F.col("slot")].alias("factor"))
+    """What each value of ``margin`` must scale its cells by, given the other one's ``factor``.
+
+    Every part gets a copy, so the result is already partitioned as the cells that it will meet.
+    """
+    every_part = F.explode(F.sequence(F.lit(0), F.col(f"{margin}_parts") - 1))
+    copies = cells.withColumn(f"{margin}_part", every_part).groupBy(*_part(margin))
+    return copies.agg(F.expr("sum(double(pooled_total)) / sum(own_total * factor) AS factor"))
+
+
+def _attach(cells: DataFrame, factors: DataFrame, margin: str) -> DataFrame:
+    return cells.join(factors.hint("shuffle_hash"), _part(margin))
 
 
 def reconcile(cells: DataFrame, rows: str, columns: str, n_sweeps: int = 20) -> DataFrame:
@@ -90,13 +60,20 @@ def reconcile(cells: DataFrame, rows: str, columns: str, n_sweeps: int = 20) ->
 
     A sweep scales the columns and then the rows, so the rows add up exactly in the end.
     """
-    cells = materialise(cells, "cells")
-    distinct_columns = cells.select(columns).distinct()
-    if distinct_columns.count() <= MAX_CONSTANT_FACTORS:
-        factors = _sweep_by_constants(cells, distinct_columns, rows, columns, n_sweeps)
-    else:
-        factors = _sweep_by_joins(cells, rows, columns, n_sweeps)
-
-    by_row = _with_row_factors(cells, factors, rows, columns).withColumnRenamed("factor", "by_row")
-    reconciled = F.expr("own_total * factor * by_row AS reconciled")
-    return _attach(by_row, factors, columns, rows).select(*cells.columns, reconciled)
+    parted = _with_parts(_with_parts(materialise(cells, "cells"), rows, columns), columns, rows)
+    parted = materialise(parted, "cells")
+    by_row, by_column = (parted.repartition(*_part(margin)) for margin in (rows, columns))
+
+    def row_factors(column_factors: DataFrame) -> DataFrame:
+        return _factors(_attach(by_column, column_factors, columns), rows)
+
+    factors = _factors(parted.withColumn("factor", F.lit(1.0)), columns)
+    with cached(by_row), cached(by_column):
+        for sweep in range(2, n_sweeps + 1):
+            factors = _factors(_attach(by_row, row_factors(factors), rows), columns)
+            if sweep % SWEEPS_PER_WRITE == 0 or sweep == n_sweeps:
+                factors = materialise(factors, "factors")
+
+    scaled = _attach(by_column, factors, columns).withColumnRenamed("factor", "by_column")
+    reconciled = F.expr("own_total * by_column * factor AS reconciled")
+    return _attach(scaled, row_factors(factors), rows).select(*cells.columns, reconciled)

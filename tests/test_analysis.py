@@ -22,9 +22,9 @@ from tests.support import counts_of, frame, year_of
 CONFIG = ForecastConfig(date(2024, 10, 15), MonthSpan.starting(date(2025, 4, 1)), (2020,))
 
 
-@pytest.mark.parametrize("max_constant_factors", [0, 100], ids=["by joins", "by constants"])
-def test_reconciling_equals_scaling_a_matrix(spark, monkeypatch, max_constant_factors):
-    monkeypatch.setattr(reconciliation, "MAX_CONSTANT_FACTORS", max_constant_factors)
+@pytest.mark.parametrize("cells_per_part", [2, 100], ids=["split margins", "whole margins"])
+def test_reconciling_equals_scaling_a_matrix(spark, monkeypatch, cells_per_part):
+    monkeypatch.setattr(reconciliation, "CELLS_PER_PART", cells_per_part)
     rng = random.Random(3)
     rows = [
         (provider, ward, rng.randint(1, 900), rng.randint(1, 900))
@@ -35,11 +35,11 @@ def test_reconciling_equals_scaling_a_matrix(spark, monkeypatch, max_constant_fa
     plan, pooled = np.zeros((2, 9, 5))
     for provider, ward, own_total, pooled_total in rows:
         plan[provider, ward], pooled[provider, ward] = own_total, pooled_total
-    for axis in (0, 1) * 6:
+    for axis in (0, 1) * 20:
         plan *= pooled.sum(axis, keepdims=True) / plan.sum(axis, keepdims=True)
 
     cells = frame(spark, "provider int, ward int, own_total bigint, pooled_total bigint", rows)
-    found = reconciliation.reconcile(cells, "provider", "ward", n_sweeps=6).collect()
+    found = reconciliation.reconcile(cells, "provider", "ward").collect()
     assert sorted(found) == [(*row, pytest.approx(plan[row[:2]], rel=1e-12)) for row in rows]
 
 
