@@ -196,23 +196,37 @@ def series_labels(
 def notified_series_history(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
-    """Give the whole history of the services that a closure rule names, to check the rule by."""
+    """Give the whole history of the services that a closure rule names, to check the rule by.
+
+    A rule without a specialty names all services of its provider.
+    """
     providers = Providers(spark, data_dir, settings)
-    months = years.monthly_rows(providers.years(), SERIES_KEYS)
-    return history.select_series(months, providers.outage_rules(), ["provider_id", "specialty"])
+    year_rows, rules = providers.years(), providers.outage_rules()
+    whole = rules.filter(F.isnull("specialty")).select("provider_id")
+    single = rules.join(whole, "provider_id", "left_anti")
+    named = feeds.union_feeds(
+        history.select_series(year_rows, whole, ["provider_id"]),
+        history.select_series(year_rows, single, ["provider_id", "specialty"]),
+    )
+    return years.monthly_rows(named, SERIES_KEYS)
 
 
 def provider_calendar(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
-    """List every month from a provider's first to its last, with the series that reported in it."""
-    provider = ["provider_id"]
-    year_rows = Providers(spark, data_dir, settings).years()
+    """List every month from a provider's first to its last, with the series that reported in it.
+
+    All valid returns count. ``excluded`` marks the months that the forecast does not learn from.
+    """
+    provider, config = ["provider_id"], settings.config
+    year_rows = years.annualise(Providers(spark, data_dir, settings).counts, SERIES_KEYS)
     spine = periods.month_spine(years.first_month(), years.last_month())
     spans = year_rows.groupBy(*provider).agg(spine.alias("months"))
     months = spans.select(*provider, F.explode("months").alias("month_start"))
     reported = history.roll_up(years.monthly_rows(year_rows, provider), provider, "actual")
-    return months.join(reported, [*provider, "month_start"], "left").fillna(0, ["n_series"])
+    calendar = months.join(reported, [*provider, "month_start"], "left").fillna(0, ["n_series"])
+    abnormal = F.year("month_start").isin(list(config.excluded_years))
+    return calendar.withColumn("excluded", abnormal | (F.col("month_start") >= config.run_month))
 
 
 def latest_pool_months(

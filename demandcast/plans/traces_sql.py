@@ -115,12 +115,18 @@ SERIES_LABELS = f"""
 """
 
 NOTIFIED_SERIES_HISTORY = f"""
-    SELECT * FROM ({HISTORY}) SEMI JOIN service_outages USING (provider_id, specialty)
+    SELECT * FROM ({HISTORY}) months
+    WHERE EXISTS (
+        FROM service_outages rule
+        WHERE rule.provider_id = months.provider_id
+          AND coalesce(rule.specialty, months.specialty) = months.specialty
+    )
 """
 
 PROVIDER_CALENDAR = f"""
-    WITH history AS ({HISTORY})
-    SELECT provider_id, month_start, sum(actual)::BIGINT AS demand, count(actual) AS n_series
+    WITH history AS ({SUMMED_RETURNS})
+    SELECT provider_id, month_start, sum(actual)::BIGINT AS demand, count(actual) AS n_series,
+           year(month_start) = 2020 OR month_start >= DATE '2024-10-01' AS excluded
     FROM (
         SELECT provider_id,
                unnest(generate_series(
