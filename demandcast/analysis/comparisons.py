@@ -12,7 +12,7 @@ from demandcast.config import ForecastConfig, MonthSpan, ReportingLag
 from demandcast.functions.codes import all_of, any_of, first_match
 from demandcast.functions.periods import financial_year, local_time, month_number, month_spine
 from demandcast.functions.values import wide_integer
-from demandcast.operators.feeds import loaded_between
+from demandcast.operators.feeds import loaded_between, union_feeds
 from demandcast.operators.forecast import Forecast, forecast_as_of, history_years
 from demandcast.operators.history import usable_counts
 from demandcast.operators.model import fit_series, lagged_anchors
@@ -223,3 +223,11 @@ def share_over_time(
     return months.withColumns(
         {"share": F.try_divide(part[0], whole[0]), "share_12m": F.try_divide(part_12m, whole_12m)}
     )
+
+
+def run_to_run_revisions(runs: Sequence[DataFrame], grain: Sequence[str]) -> DataFrame:
+    """Stack successive runs, with each ``forecast``'s ``revision`` since the run just before."""
+    stacked = union_feeds(*(run.withColumn("_run", F.lit(n)) for n, run in enumerate(runs)))
+    in_order = Window.partitionBy(*grain).orderBy("_run")
+    previous = F.max("forecast").over(in_order.rangeBetween(-1, -1))
+    return stacked.withColumn("revision", F.col("forecast") - previous).drop("_run")

@@ -66,18 +66,17 @@ class Closure:
 class ReportingLag:
     """Series with ``column == value`` are recorded late.
 
-    Their ``dropped_month`` is still under-reported, so it is left out, and their forecast starts
-    from ``anchor_month`` in place of the month before the run.
+    Their months after ``anchor_month`` are still under-reported, so these are left out, and their
+    forecast starts from there in place of the month before the run.
     """
 
     column: str
     value: object
-    dropped_month: date
     anchor_month: date
 
     def __post_init__(self) -> None:
-        if self.anchor_month >= self.dropped_month:
-            raise ValueError("the anchor month must come before the dropped month")
+        if self.anchor_month.day != 1:
+            raise ValueError(f"months are named by their first day: {self.anchor_month}")
 
     def applies(self) -> Column:
         return F.col(self.column).eqNullSafe(self.value)

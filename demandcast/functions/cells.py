@@ -36,6 +36,11 @@ def cell_total(cells: str = "cells", filled_in: str | None = None) -> Column:
     return F.expr(_each(f"coalesce({cell}, 0)", cells, " + "))
 
 
+def cell_amount(cells: str = "cells") -> Column:
+    """The sum of the cells as a double."""
+    return F.expr(_each("coalesce({cell}, 0D)", cells, " + "))
+
+
 def cell_count(cells: str = "cells", test: str = "{cell} IS NOT NULL") -> Column:
     """How many cells pass ``test``; by default, how many have a value."""
     return F.expr(_each(f"if({test}, 1L, 0L)", cells, " + "))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRUNCATION_GUARD = 1 + 1e-12
@@ -28,3 +28,12 @@ def computed_once(value: Column) -> Column:
     the cost of parsing. The output of a generator is not copied.
     """
     return F.explode(F.array(value))
+
+
+def shared(aggregated: DataFrame) -> DataFrame:
+    """An aggregate that one query uses in several ways, with its input scanned and shuffled once.
+
+    No filter or projection is pushed through a generator, so all uses keep the same plan below it,
+    and Spark runs equal shuffles once.
+    """
+    return aggregated.select(F.inline(F.array(F.struct("*"))))

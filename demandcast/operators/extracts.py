@@ -22,6 +22,7 @@ from demandcast.operators.feeds import (
     union_feeds,
 )
 
+EMERGENCY_CARE = "01"
 ZERO_DAY_STAY = "0 Day LoS"
 LONGER_STAY = "1+ Day LoS"
 
@@ -50,7 +51,7 @@ class AttendanceRules:
         default_factory=lambda: {"ZQ320": "North Unit", "ZQ430": "South Unit"}
     )
     legacy_site_code: str = "MH"
-    legacy_dept_type: str = "01"
+    legacy_dept_type: str = EMERGENCY_CARE
     legacy_months: tuple[str, str] = ("201101", "201711")
     legacy_ambulance_mode: str = "1"
     legacy_ambulance_months: tuple[str, str] = ("201101", "202206")

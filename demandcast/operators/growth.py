@@ -16,7 +16,7 @@ def yearly_ratios(years: DataFrame, keys: Sequence[str]) -> DataFrame:
     The previous year is the nearest one present, so a gap of several years is a single step.
     """
     in_order = Window.partitionBy(*keys).orderBy("cal_year")
-    level = F.try_divide("total", "n_months")
+    level = F.try_divide("amount", "n_months")
     return years.withColumns(
         {
             "previous_year": F.lag("cal_year").over(in_order),
@@ -40,13 +40,13 @@ def mean_growth(years: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def pool_years(years: DataFrame, pool_keys: Sequence[str]) -> DataFrame:
-    """Each pool's ``total`` and ``n_months`` per year, counting every series' months.
+    """Each pool's ``amount`` and ``n_months`` per year, counting every series' months.
 
     A pool's level is thus the mean month of a member, which a new small series lowers although
     the pool's total rises.
     """
     return years.groupBy(*pool_keys, "cal_year").agg(
-        F.sum("total").alias("total"), F.sum("n_months").alias("n_months")
+        F.sum("amount").alias("amount"), F.sum("n_months").alias("n_months")
     )
 
 

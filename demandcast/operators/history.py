@@ -57,11 +57,11 @@ def drop_unkeyed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def is_immature(month: Column, lags: Iterable[ReportingLag]) -> Column:
-    return any_of(lag.applies() & month.eqNullSafe(lag.dropped_month) for lag in lags)
+    return any_of(lag.applies() & (month > lag.anchor_month).eqNullSafe(True) for lag in lags)
 
 
 def drop_immature(counts: DataFrame, lags: Collection[ReportingLag]) -> DataFrame:
-    """Drop the month that late-recorded series have not finished reporting."""
+    """Drop the months that late-recorded series have not finished reporting."""
     return counts.filter(~is_immature(F.col("month_start"), lags)) if lags else counts
 
 

@@ -95,9 +95,9 @@ class PlanRun:
         """The actuals per series and month."""
         return self._unpacked(monthly_rows(self.years, _SERIES), "series", "actual")
 
-    def monthly(self) -> DataFrame:
-        """The forecast per series and month."""
-        return self._unpacked(self.forecast.monthly(), "series", "method", "forecast")
+    def monthly(self, *workings: str) -> DataFrame:
+        """The forecast per series and month, after any of its ``workings``."""
+        return self._unpacked(self.forecast.workings(), "series", *workings, "method", "forecast")
 
     def wide(self) -> DataFrame:
         """The forecast with one row per series and one column per month."""
@@ -132,7 +132,8 @@ class PlanRun:
 
 def run_plan(datasets: Sequence[Dataset], config: ForecastConfig) -> PlanRun:
     """Reduce all datasets to year rows, which reads their events once, and fit every series."""
-    years = materialise(annualise(_stack(datasets, config), [*_SERIES, "starts_from"]), "history")
+    stacked = annualise(_stack(datasets, config), [*_SERIES, "starts_from"])
+    years = materialise(stacked.drop("total"), "history")
     model = fit_series(
         years,
         _SERIES,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.codes import any_of
+from demandcast.functions.values import shared
 from demandcast.operators.joins import join_null_safe
 from demandcast.session import materialise
 
@@ -35,18 +36,19 @@ def _slice_extent() -> list[Column]:
     return [F.count("*").alias("_size"), F.min("_index").alias("_first")]
 
 
-def number_table(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_no``, counting all rows from 1 in the given order.
+def number_table(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``row_no``, counting all rows from 1 by ``groups`` and then in the given order.
 
-    What turns a slice's indexes into these numbers is one constant per partition.
+    This is for reports, whose groups are small: rows are numbered within their group, and only
+    the groups' sizes are accumulated in one task.
     """
-    sliced = _slice(df, order)
-    shifts, rows_before = [], 0
-    for number, size, first in sorted(sliced.groupBy("_slice").agg(*_slice_extent()).collect()):
-        shifts.append(f"{number}, {rows_before - first + 1}L")
-        rows_before += size
-    shift = F.expr(f"CAST(map({', '.join(shifts)}) AS MAP<INT, BIGINT>)[_slice]")
-    return sliced.select(*df.columns, (F.col("_index") + shift).alias("row_no"))
+    own = Window.partitionBy(*groups)
+    sized = df.withColumn("_place", F.row_number().over(own.orderBy(*order)))
+    sized = shared(sized.withColumn("_size", F.count("*").over(own)))
+    before = F.sum("_size").over(Window.orderBy(*groups)) - F.col("_size")
+    offsets = sized.filter("_place = 1").select(*groups, before.alias("_before"))
+    row_no = (F.col("_before") + F.col("_place")).alias("row_no")
+    return join_null_safe(sized, offsets, groups).select(*df.columns, row_no)
 
 
 def number_rows(

@@ -83,8 +83,11 @@ def year_month_matrix(counts: DataFrame, forecast: DataFrame, keys: Sequence[str
 
 def order_report(matrix: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, a matrix's reading order: by keys, year and kind, restarting ``within``."""
-    order = [*(key for key in keys if key not in within), "cal_year", "kind"]
-    numbered = number_rows(matrix, within, order) if within else number_table(matrix, order)
+    if within:
+        rest = [key for key in keys if key not in within]
+        numbered = number_rows(matrix, within, [*rest, "cal_year", "kind"])
+    else:
+        numbered = number_table(matrix, keys, ["cal_year", "kind"])
     return numbered.select(*keys, "cal_year", "kind", "row_no", *MONTH_COLUMNS)
 
 

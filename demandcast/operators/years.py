@@ -2,8 +2,10 @@
 
 A year row is one calendar year of one series: its keys, ``cal_year``, twelve ``cells``, their
 ``total``, the number of filled ones (``n_months``) and ``annual_level``, the total scaled to
-twelve months. A series has as many year rows as the calendar allows and no more, so it is safe to
-bring one together in a task, however many events or returns stand behind it.
+twelve months. Levels come from ``amount``, the total as a double, which no count can overflow.
+
+A series has as many year rows as the calendar allows and no more, so it is safe to bring one
+together in a task, however many events or returns stand behind it.
 """
 
 from __future__ import annotations
@@ -13,8 +15,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.config import MonthSpan, ReportingLag
-from demandcast.functions.cells import cell_count, cell_total, cellwise, filled_moys, sum_into_cells
+from demandcast.config import MonthSpan, ReportingLag, add_months
+from demandcast.functions.cells import (
+    cell_amount,
+    cell_count,
+    cell_total,
+    cellwise,
+    filled_moys,
+    sum_into_cells,
+)
 from demandcast.functions.periods import date_parts
 from demandcast.functions.values import computed_once
 
@@ -22,8 +31,9 @@ from demandcast.functions.values import computed_once
 def _with_levels(years: DataFrame) -> DataFrame:
     # Dropping empty years also makes every reader of the rows need all cells. Their plans then
     # agree up to the shuffle, which Spark runs once and shares.
-    sized = years.withColumns({"n_months": cell_count(), "total": cell_total()})
-    return sized.filter("n_months > 0").withColumn("annual_level", F.expr("total / n_months * 12"))
+    sums = {"n_months": cell_count(), "total": cell_total(), "amount": cell_amount()}
+    sized = years.withColumns(sums).filter("n_months > 0")
+    return sized.withColumn("annual_level", F.expr("amount / n_months * 12"))
 
 
 def annualise(counts: DataFrame, keys: Sequence[str], measure: str = "actual") -> DataFrame:
@@ -68,8 +78,8 @@ def immature_bits(lags: Iterable[ReportingLag]) -> Column:
     """The bits of a year row's months that its series has not finished reporting."""
     bits = F.lit(0)
     for lag in lags:
-        dropped = lag.applies() & (F.col("cal_year") == lag.dropped_month.year)
-        bits = bits.bitwiseOR(F.when(dropped, month_bit(F.lit(lag.dropped_month))).otherwise(0))
+        unfinished = bits_from(F.lit(add_months(lag.anchor_month, 1)))
+        bits = bits.bitwiseOR(F.when(lag.applies(), unfinished).otherwise(0))
     return bits
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.analysis import allocation, backtest, comparisons, reconciliation, summaries
-from demandcast.operators.extracts import LONGER_STAY
+from demandcast.operators.extracts import EMERGENCY_CARE, LONGER_STAY
 from demandcast.operators.forecast import forecast_as_of, forecast_demand
 from demandcast.operators.plan_run import run_plan
 from demandcast.operators.reports import combine_kinds
@@ -19,7 +19,6 @@ from demandcast.plans.settings import AUTUMN_2024, PlanSettings
 from demandcast.session import materialise
 from demandcast.sources.returns import POOL_KEYS, SERIES_KEYS
 
-EMERGENCY_CARE = "01"
 PLAN_LEVELS = {
     "total": (),
     "stay_class": ("stay_class",),
@@ -54,7 +53,7 @@ def forecast_intervals(
 ) -> DataFrame:
     """Put an 80% range, taken from the errors of past runs, around next year's forecasts."""
     config = settings.config.for_plan_year()
-    years = materialise(Providers(spark, data_dir, settings).years(), "history")
+    years = Providers(spark, data_dir, settings).stored_years()
     return backtest.forecast_intervals(years, SERIES_KEYS, config)
 
 
@@ -167,7 +166,7 @@ def ambulance_share(
 ) -> DataFrame:
     """Follow the ambulance share of emergency attendances, to see that both forecasts agree."""
     hospital = Hospital(spark, data_dir, settings)
-    demand = materialise(hospital.main_site_demand(), "extract")
+    demand = hospital.main_site_demand()
     datasets = [hospital.main_site(demand), hospital.ambulance_arrivals(demand)]
     plan = run_plan(datasets, settings.config)
     lines = combine_kinds(

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.values import computed_once
+from demandcast.analysis.comparisons import run_to_run_revisions
+from demandcast.functions.values import computed_once, shared
 from demandcast.operators import extracts, plan_run, reports
 from demandcast.operators.extracts import MAIN_SITE_FEEDS, SATELLITE_FEEDS
 from demandcast.operators.plan_run import Dataset, PlanRun
-from demandcast.plans.delivery import deliver_forecast, open_archive, open_store
+from demandcast.plans.delivery import (
+    FORECAST_TABLE,
+    UPLIFT_TABLE,
+    deliver_forecast,
+    open_archive,
+    open_store,
+)
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
-from demandcast.session import concurrently, materialise
+from demandcast.session import concurrently
 from demandcast.sources.publication import as_series_reports
 from demandcast.sources.schemas import EVENT_FEEDS
 from demandcast.sources.warehouse import Warehouse
@@ -26,6 +36,13 @@ WIDE_REPORT = "wide_forecast_report"
 UPLIFT_REPORT = "uplift_report"
 MATRIX_REPORT = "year_month_matrix"
 
+# The monthly runs of 2024, each with the last month that it trusted for longer stays.
+MATURING_RUNS = {
+    date(2024, 8, 15): date(2024, 5, 1),
+    date(2024, 9, 15): date(2024, 7, 1),
+    date(2024, 10, 15): date(2024, 9, 1),
+}
+
 
 def _counts(extract: DataFrame, measure: str) -> DataFrame:
     """One measure of an extract as monthly counts, in which a month without events has no row."""
@@ -38,8 +55,10 @@ class Hospital:
     Each of the four datasets is made from the ``extract`` given to it, or else from its feeds.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: PlanSettings) -> None:
-        self.warehouse = Warehouse(spark, data_dir)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: PlanSettings, as_of: date | None = None
+    ) -> None:
+        self.warehouse = Warehouse(spark, data_dir, as_of)
         self.settings = settings
 
     def attendance_events(self, *carry: str) -> DataFrame:
@@ -66,7 +85,7 @@ class Hospital:
     def main_site_demand(self) -> DataFrame:
         """Attendances and ambulance arrivals in one extract, for jobs that need both."""
         feeds, rules = self.warehouse.tables(MAIN_SITE_FEEDS), self.settings.attendance_rules
-        return extracts.extract_main_site_demand(feeds, self.warehouse.calendar, rules)
+        return shared(extracts.extract_main_site_demand(feeds, self.warehouse.calendar, rules))
 
     def main_site(self, extract: DataFrame | None = None) -> Dataset:
         counts = _counts(extract or self.attendance_extract(MAIN_SITE_FEEDS), "attendances")
@@ -89,17 +108,12 @@ class Hospital:
     def datasets(self) -> list[Dataset]:
         """The plan's sections, in order. All feeds are checked first, then each is scanned once."""
         self.warehouse.tables([*EVENT_FEEDS, "specialties", "calendar_days"])
-        main, satellites, admitted = concurrently(
-            self.warehouse.spark,
-            lambda: materialise(self.main_site_demand(), "extract"),
-            lambda: materialise(self.attendance_extract(SATELLITE_FEEDS), "extract"),
-            lambda: materialise(self.admission_extract(), "extract"),
-        )
+        main = self.main_site_demand()
         return [
             self.main_site(main),
-            self.satellite_sites(satellites),
+            self.satellite_sites(),
             self.ambulance_arrivals(main),
-            self.admissions(admitted),
+            self.admissions(),
         ]
 
     def plan(self) -> PlanRun:
@@ -137,6 +151,39 @@ def publish_demand_plan(
     return cells.select(*keys, "month_start", "run_date", "forecast")
 
 
+def publish_plan_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    settings: PlanSettings = AUTUMN_2024,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish forecasts and uplifts from the feeds as they stood when the run date began.
+
+    Rows loaded since change nothing, so a past run can be made again at any time.
+    """
+    plan = Hospital(spark, data_dir, settings, as_of=settings.run_date).plan().materialised()
+    archive = open_archive(spark, output)
+    tables = {FORECAST_TABLE: plan.monthly("anchor_month"), UPLIFT_TABLE: plan.uplifts()}
+    archive.write_run(settings.run_date, tables)
+    return archive.read(FORECAST_TABLE, settings.run_date)
+
+
+def replan_as_data_matures(
+    spark: SparkSession,
+    data_dir: str,
+    settings: PlanSettings = AUTUMN_2024,
+    output: str | None = None,
+    runs: Mapping[date, date] = MATURING_RUNS,
+) -> DataFrame:
+    """Publish the plan as of several run dates, and show how each revised the one before."""
+    archive = open_archive(spark, output)
+    variants = [replace(settings, run_date=day, trusted_month=runs[day]) for day in sorted(runs)]
+    publish = (partial(publish_plan_as_of, spark, data_dir, run, archive.root) for run in variants)
+    grain = ["section", "key_1", "key_2", "month_start"]
+    revised = run_to_run_revisions(concurrently(spark, *publish), grain)
+    return revised.select("run_date", *grain, "anchor_month", "method", "forecast", "revision")
+
+
 def extract_main_site(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:

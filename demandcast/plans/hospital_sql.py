@@ -1,6 +1,5 @@
 """What the jobs of ``hospital`` compute under the default settings, in DuckDB's SQL."""
 
-from demandcast.operators.extracts import NON_ACUTE_SPECIALTIES
 from demandcast.plans.model_sql import (
     ANCHOR,
     LAGGED_ANCHOR,
@@ -8,6 +7,7 @@ from demandcast.plans.model_sql import (
     matrix_sql,
     methods_sql,
     uplifts_sql,
+    workings_sql,
 )
 
 LEGACY_ATTENDANCE = "upper(site_code) = 'MH' AND year_month BETWEEN '201101' AND '201711'"
@@ -22,7 +22,10 @@ SATELLITE_NAME = f"CASE upper(site_code) WHEN 'ZQ210' THEN 'Urgent Centre' ELSE
 STAY_CLASS = "CASE WHEN stay_days = '0' THEN '0 Day LoS' ELSE '1+ Day LoS' END"
 USABLE_MONTH = "month_start < DATE '2024-10-01' AND year(month_start) <> 2020"
 
-ACUTE_SPECIALTIES = f"SELECT * FROM specialties WHERE national_code NOT IN {NON_ACUTE_SPECIALTIES}"
+_NON_ACUTE = (
+    "199|223|29[01]|331|34[4-6]|360|424|499|501|560|65[0-9]|66[0-2]|700|71[0-35]|72[0-7]|840|920"
+)
+ACUTE_SPECIALTIES = f"FROM specialties WHERE NOT regexp_full_match(national_code, '{_NON_ACUTE}')"
 
 _CARRIED = "attendance_id, patient_id, practice_id, loaded_ts"
 ATTENDANCE_EVENTS = f"""
@@ -217,3 +220,44 @@ REPORT_INDEX = f"""
            coalesce(sum(demand) FILTER (WHERE kind = 'forecast'), 0)::BIGINT AS forecast_total
     FROM ({CHART_LINES}) GROUP BY ALL
 """
+
+
+def _plan_as_of(month: int, trusted: int) -> str:
+    """The four forecasts of a run on the 15th of a month of 2024, from the rows loaded by then."""
+    run_date, anchor = f"DATE '2024-{month:02d}-15'", f"DATE '2024-{month - 1:02d}-01'"
+    lagged = f"if(stay_class = '1+ Day LoS', DATE '2024-{trusted:02d}-01', {anchor})"
+    feeds = "main_current main_legacy urgent_centre minor_units satellite_legacy episodes".split()
+    loaded = [f"{feed} AS (FROM {feed} WHERE loaded_ts < {run_date})" for feed in feeds]
+    admissions = f"""
+        SELECT *, admissions AS actual FROM ({ADMISSION_COUNTS})
+        WHERE {USABLE_MONTH} AND specialty IS NOT NULL
+    """
+
+    def forecast(history: str, keys: str, start: str = anchor, pool: str | None = None) -> str:
+        known = f"FROM ({history}) WHERE month_start <= {start}"
+        return workings_sql(known, keys, anchor=start, pool=pool)
+
+    sections = _sections(
+        forecast(MAIN_SITE_HISTORY, "dept_type, site"),
+        forecast(SATELLITE_HISTORY, "dept_type, site"),
+        forecast(AMBULANCE_HISTORY, "label"),
+        forecast(admissions, "specialty, stay_class", lagged, "stay_class"),
+        f"month_start, anchor_month, method, forecast, {run_date} AS run_date",
+    )
+    return f"WITH {', '.join(loaded)} FROM ({sections})"
+
+
+PLAN_AS_OF_RUN_DATE = _plan_as_of(10, trusted=8)
+
+MATURING_PLANS = f"""
+    WITH runs AS (
+        ({_plan_as_of(8, trusted=5)})
+        UNION ALL ({_plan_as_of(9, trusted=7)})
+        UNION ALL ({_plan_as_of(10, trusted=9)})
+    )
+    SELECT runs.run_date, runs.* EXCLUDE (run_date), runs.forecast - earlier.forecast AS revision
+    FROM runs LEFT JOIN runs earlier
+      ON earlier.run_date + INTERVAL 1 MONTH = runs.run_date AND earlier.section = runs.section
+     AND earlier.key_1 = runs.key_1 AND earlier.key_2 IS NOT DISTINCT FROM runs.key_2
+     AND earlier.month_start = runs.month_start
+"""

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import add_months
 from demandcast.operators import forecast, growth, history, outages, reports, seasonal
 from demandcast.operators.forecast import Forecast
 from demandcast.operators.timeline import interim_months
@@ -52,6 +51,10 @@ class Providers:
     def years(self) -> DataFrame:
         return forecast.history_years(self.counts, SERIES_KEYS, self.config)
 
+    def stored_years(self) -> DataFrame:
+        """The year rows as the model needs them, written out for jobs that take several passes."""
+        return materialise(self.years().drop("total"), "history")
+
     def mature_years(self) -> DataFrame:
         """The year rows of pooled forecasts, which leave out the under-reported month."""
         return forecast.history_years(self.counts, SERIES_KEYS, self.config, self.lags)
@@ -194,6 +197,7 @@ def export_provider_matrices(
     data_dir: str,
     settings: PlanSettings = AUTUMN_2024,
     output: str | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Export year-by-month tables from which each provider can fetch its own, and return them."""
     providers = Providers(spark, data_dir, settings)
@@ -202,38 +206,31 @@ def export_provider_matrices(
     )
     store = open_store(spark, output)
     numbered = reports.order_report(matrix, SERIES_KEYS, within=["provider_id"])
-    write_export(store, MATRIX_EXPORT, numbered, "provider_id")
+    write_export(store, MATRIX_EXPORT, numbered, "provider_id", buckets)
     return store.read(MATRIX_EXPORT)
 
 
-def resume_publication(
+def publish_monthly_runs(
     spark: SparkSession,
     data_dir: str,
     settings: PlanSettings = AUTUMN_2024,
     output: str | None = None,
+    n_runs: int = 3,
 ) -> DataFrame:
-    """Rehearse failures on an archive of three monthly runs, and audit what it then holds.
+    """Publish the latest monthly runs from one scan of the returns, and audit the whole archive.
 
-    The second run is repeated, the third is stopped between its two tables and restarted, and a
-    run dated inside the horizon is refused. On sound storage the audit, per run and provider, is
-    that of three undisturbed runs.
+    Each run replaces only its own date, so this also repairs runs that were missed or stopped.
+    The audit has the stored rows and the forecast total per run and provider.
     """
-    years = materialise(Providers(spark, data_dir, settings).years(), "history")
+    years = Providers(spark, data_dir, settings).stored_years()
     archive = open_archive(spark, output)
-    runs = first, second, third = [settings.config.months_earlier(months) for months in (2, 1, 0)]
-    fitting = [forecast.forecast_as_of(years, SERIES_KEYS, run).materialised for run in runs]
-    fits = dict(zip(runs, concurrently(spark, *fitting)))
-
-    for run in (first, second, second):
-        publish_forecast(archive, run.run_date, fits[run])
-    with suppress(InterruptedError), archive.store(third.run_date).transaction() as stopped:
-        stopped.overwrite(FORECAST_TABLE, fits[third].monthly())
-        raise InterruptedError
-    publish_forecast(archive, third.run_date, fits[third])
-    with suppress(ValueError):
-        late = replace(third, run_date=add_months(third.horizon.first, 1).replace(day=10))
-        publish_forecast(archive, late.run_date, forecast.forecast_as_of(years, SERIES_KEYS, late))
 
+    def publish(months_back: int) -> None:
+        run = settings.config.months_earlier(months_back)
+        fitted = forecast.forecast_as_of(years, SERIES_KEYS, run).materialised()
+        publish_forecast(archive, run.run_date, fitted)
+
+    concurrently(spark, *(partial(publish, months_back) for months_back in range(n_runs)))
     per_run = ["run_date", "provider_id"]
     forecasts = archive.read(FORECAST_TABLE).groupBy(*per_run)
     uplifts = archive.read(UPLIFT_TABLE).groupBy(*per_run).agg(F.count("*").alias("uplift_rows"))

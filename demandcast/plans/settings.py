@@ -26,21 +26,27 @@ class PlanSettings:
     """A run date, a horizon, the plan's two switches, and the hospital's rules and closures.
 
     ``exclude_2020`` keeps the pandemic out of seasonal shapes and growth. ``lag_longer_stays``
-    starts overnight admissions a month earlier, as they are coded weeks after discharge.
+    allows for overnight admissions being coded weeks after discharge: they start from their last
+    ``trusted_month``, by default one month before all other series.
     """
 
     run_date: date
     horizon: MonthSpan
     exclude_2020: bool = True
     lag_longer_stays: bool = True
+    trusted_month: date | None = None
     attendance_rules: AttendanceRules = ATTENDANCE_RULES
     admission_rules: AdmissionRules = ADMISSION_RULES
     main_site_closures: tuple[Closure, ...] = (PRIMARY_CARE_CLOSURE,)
     satellite_closures: tuple[Closure, ...] = (SOUTH_UNIT_CLOSURE,)
 
     def __post_init__(self) -> None:
-        """Refuse an impossible horizon now, before any job has read or written anything."""
-        ForecastConfig(self.run_date, self.horizon)
+        """Refuse impossible months now, before any job has read or written anything."""
+        run_month = self.config.run_month
+        if self.trusted_month and not self.lag_longer_stays:
+            raise ValueError("a trusted month needs longer stays to be lagged")
+        if any(lag.anchor_month >= run_month for lag in self.lags):
+            raise ValueError(f"the trusted month must be before the run month {run_month:%Y-%m}")
 
     @property
     def config(self) -> ForecastConfig:
@@ -51,8 +57,8 @@ class PlanSettings:
     def lags(self) -> tuple[ReportingLag, ...]:
         if not self.lag_longer_stays:
             return ()
-        latest = self.config.anchor_month
-        return (ReportingLag("stay_class", LONGER_STAY, latest, add_months(latest, -1)),)
+        trusted = self.trusted_month or add_months(self.run_date, -2)
+        return (ReportingLag("stay_class", LONGER_STAY, trusted),)
 
 
 AUTUMN_2024 = PlanSettings(date(2024, 10, 15), MonthSpan(date(2025, 4, 1), date(2031, 3, 1)))

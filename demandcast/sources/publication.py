@@ -85,7 +85,7 @@ def read_series_report(store: TableStore, table: str, series: Mapping[str, objec
 
 
 def write_export(
-    store: TableStore, table: str, report: DataFrame, recipient: str, n_buckets: int = 16
+    store: TableStore, table: str, report: DataFrame, recipient: str, n_buckets: int
 ) -> None:
     """Replace an export in which each ``recipient`` finds its rows together, in ``row_no`` order.
 

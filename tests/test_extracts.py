@@ -69,7 +69,10 @@ def test_each_admission_rule(spark, tmp_path, lookups):
 
 
 def test_the_deny_list_has_its_42_specialties():
-    assert len(set(NON_ACUTE_SPECIALTIES)) == 42
+    single = [199, 223, 290, 291, 331, 360, 424, 499, 501, 560, 700, 715, 840, 920]
+    runs = [*range(344, 347), *range(650, 663), *range(710, 714), *range(720, 728)]
+    assert sorted(NON_ACUTE_SPECIALTIES) == sorted(map(str, single + runs))
+    assert len(NON_ACUTE_SPECIALTIES) == 42
 
 
 def test_an_ambulance_in_the_changeover_month_counts_in_both_feeds(spark, tmp_path, lookups):

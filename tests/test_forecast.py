@@ -104,7 +104,7 @@ def test_a_new_small_series_lowers_pooled_growth(spark):
 def test_a_lagged_pool_skips_its_under_reported_month(spark):
     months = {**year_of(2023, 10), **year_of(2024, 10, range(1, 9)), date(2024, 9, 1): 2}
     counts = pooled_counts(spark, {("slow", "late"): months, ("quick", "prompt"): months})
-    lag = ReportingLag("pool", "late", date(2024, 9, 1), date(2024, 8, 1))
+    lag = ReportingLag("pool", "late", date(2024, 8, 1))
     paths = by_series(forecast_demand(counts, ["name", "pool"], CONFIG, lags=[lag]).timeline())
     interim = {
         name: sum(row.phase == "Interim Period" for row in rows) for name, rows in paths.items()

@@ -110,5 +110,5 @@ def test_malformed_settings_are_refused():
         MonthSpan(date(2024, 1, 2), date(2024, 3, 1))
     with pytest.raises(ValueError, match="before it starts"):
         MonthSpan(date(2024, 3, 1), date(2024, 1, 1))
-    with pytest.raises(ValueError, match="anchor"):
-        ReportingLag("pool", "late", date(2024, 9, 1), date(2024, 9, 1))
+    with pytest.raises(ValueError, match="first day"):
+        ReportingLag("pool", "late", date(2024, 9, 2))

@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide how the jobs behave on large data."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from demandcast.plans import assessment, audits, hospital, modelling, providers
 from demandcast.plans.settings import AUTUMN_2024
+from demandcast.sources.returns import returns_within
+from demandcast.sources.warehouse import Warehouse
 from tests.support import running_ahead
 
 
@@ -54,6 +57,7 @@ MAIN_INPUT = {
     admissions_forecast: "first_episode",
     main_site_forecast: "year_month",
     hospital.forecast_by_practice: "year_month",
+    hospital.clean_histories: "year_month",
 }
 
 
@@ -97,9 +101,32 @@ def test_a_forecast_shuffles_twice_and_joins_nothing(spark, small_data):
     assert not [node for node in nodes if "Join" in node]
 
 
-def test_the_admissions_scan_is_filtered_and_narrow(spark, small_data):
-    verbose = spark.newSession()
-    verbose.conf.set("spark.sql.maxMetadataStringLength", "2000")
+@pytest.mark.parametrize(
+    ("job", "n_tables"),
+    [(hospital.clean_histories, 0), (hospital.year_month_matrix, 1), (hospital.publish_demand_plan, 2)],
+)
+def test_the_plan_writes_few_scratch_tables(spark, small_data, job, n_tables):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/_SUCCESS"))
+    job(spark, small_data).collect()
+    assert len(set(scratch.glob("*/_SUCCESS")) - before) == n_tables
+
+
+@pytest.fixture
+def verbose(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
+
+
+def test_the_months_of_a_restatement_reach_the_scan(verbose, small_data):
+    returns = Warehouse(verbose, small_data).table("monthly_returns")
+    scan = executed_nodes(returns_within(returns, AUTUMN_2024.config.recent_year))[-1]
+    assert "GreaterThanOrEqual(month_text,2023-10-01)" in scan
+    assert "LessThanOrEqual(month_text,2024-09-01)" in scan
+
+
+def test_the_admissions_scan_is_filtered_and_narrow(verbose, small_data):
     nodes = executed_nodes(hospital.extract_admissions(verbose, small_data))
     [scan] = [node for node in nodes if "FileScan" in node and "first_episode" in node]
     assert "EqualTo(first_episode,Y)" in scan and "In(site_code" in scan

@@ -42,7 +42,7 @@ def test_rows_are_numbered_within_groups(table, rows):
 
 
 def test_a_whole_table_is_numbered(table, rows):
-    numbered = number_table(table, ["id"]).collect()
+    numbered = number_table(table.selectExpr("id DIV 7 AS week", "id"), ["week"], ["id"]).collect()
     found = sorted((row.id, row.row_no) for row in numbered)
     assert found == [(n, n + 1) for n in range(len(rows))]
 
