@@ -24,6 +24,12 @@ from demandcast.operators.years import bits_from, blank_months, years_in_order
 PAST_RUNS = range(1, 9)
 
 
+def possible_runs(years: DataFrame, config: ForecastConfig) -> list[int]:
+    """The ``years_back`` of all past runs that lie in or next to a year of the history."""
+    ages = years.select(config.run_date.year - F.col("cal_year")).distinct().collect()
+    return sorted({age + step for (age,) in ages for step in (-1, 0, 1) if age + step > 0})
+
+
 def _covered_moys(years: DataFrame, run_dates: Column) -> Column:
     """The months of year that any series had by a row's ``run_date``."""
 

@@ -41,6 +41,8 @@ def _level_and_season(months: Months) -> dict[str, np.ndarray]:
         index[:, 1:] *= np.exp(step * (np.log1p(reach) / reach))
         if reach.max() < CONVERGED_WITHIN:
             break
+    else:
+        raise ArithmeticError(f"a fit has not converged after {MAX_NEWTON_STEPS} steps")
 
     index = (index / index.mean(axis=1, keepdims=True)).ravel()[months.season]
     level = totals[:, 0] / np.bincount(months.year, index)

@@ -2,8 +2,8 @@
 
 It predicts how far a month will lie from the series' seasonal mean, from how the series has
 lately run against those means. All features are log ratios, so that series of every size teach
-the same few weights. Examples come from replaying earlier years, each of which sees only its own
-past.
+the same few weights. Examples come from replaying every earlier year, each of which sees only its
+own past.
 """
 
 from __future__ import annotations
@@ -12,22 +12,22 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.analysis.backtest import observed_actual, replay_models, with_observed
+from demandcast.analysis import backtest
 from demandcast.config import ForecastConfig
 from demandcast.functions.cells import cell_of, cellwise
 from demandcast.functions.periods import month_spine, months_apart, shift_month
 from demandcast.operators.seasonal import month_counts
 from demandcast.operators.timeline import expand_series
+from demandcast.operators.years import monthly_rows
 
 # Ratios are taken after adding this to both sides, which pulls those of tiny counts towards 1.
 PSEUDO_COUNT = 1.0
 # Log ratios are clipped here, so that closures and freak months do not steer the weights.
 MAX_LOG_RATIO = 1.0
 N_SIGNALS = 8
-REPLAYED_YEARS = range(1, 11)
 
 
 def _log_ratio(value: Column, usual: Column) -> Column:
@@ -55,26 +55,38 @@ def _typical_level(cells: Column) -> Column:
     return F.zeroifnull(F.transform(F.array(F.sort_array(F.array_compact(ratios))), median)[0])
 
 
-def demand_examples(
-    years: DataFrame,
-    keys: Sequence[str],
-    config: ForecastConfig,
-    years_back: Sequence[int] = REPLAYED_YEARS,
-) -> DataFrame:
-    """For runs some ``years_back``, the next twelve months with their features and actuals.
+def demand_examples(years: DataFrame, keys: Sequence[str], config: ForecastConfig) -> DataFrame:
+    """Every month of the history, as the last yearly run before it saw it coming.
 
-    ``baseline`` is the seasonal mean or, for a month of year not seen yet, the overall mean.
+    That run lies ``years_back``. ``baseline`` is its seasonal mean or, for a month of year not
+    seen yet, its overall mean. A series' first months, for which ``has_past`` is false, have their
+    own mean as baseline and no signals.
     """
+    replayed = _replayed_examples(years, keys, config).filter(F.isnotnull("actual"))
+    months_ago = months_apart("month_start", F.lit(config.run_month))
+    first = (
+        monthly_rows(years, keys)
+        .withColumn("years_back", F.ceil(months_ago / 12).cast("int"))
+        .withColumn("earliest", F.max("years_back").over(Window.partitionBy(*keys)))
+        .filter("years_back = earliest")
+        .withColumn("baseline", F.avg("actual").over(Window.partitionBy(*keys)))
+        .withColumns({"signals": F.array_repeat(F.lit(0.0), N_SIGNALS), "has_past": F.lit(False)})
+    )
+    return replayed.union(first.select(*replayed.columns))
+
+
+def _replayed_examples(years: DataFrame, keys: Sequence[str], config: ForecastConfig) -> DataFrame:
+    years_back = backtest.possible_runs(years, config) or [1]
     extra = [
         month_counts(),
-        (F.sum("total") / F.sum("n_months")).alias("overall_mean"),
+        (F.sum("amount") / F.sum("n_months")).alias("overall_mean"),
         _year_before_run(0).alias("last_year"),
         _year_before_run(1).alias("year_before"),
     ]
     months_ago = "pmod(month(run_date) - 1 - {moy}, 12)"
     last_quarter = cellwise(f"if({months_ago} < 3, {{cell}}, NULL)", "last_year")
-    models = replay_models(years, keys, config, years_back, extra)
-    series = with_observed(models, years, keys).withColumns(
+    models = backtest.replay_models(years, keys, config, years_back, extra)
+    series = backtest.with_observed(models, years, keys).withColumns(
         {
             "level": _typical_level(F.col("last_year")),
             "earlier_level": _typical_level(F.col("year_before")),
@@ -101,9 +113,10 @@ def demand_examples(
         *keys,
         "years_back",
         "month_start",
-        observed_actual().alias("actual"),
+        backtest.observed_actual().alias("actual"),
         "baseline",
         features.alias("signals"),
+        F.lit(True).alias("has_past"),
     )
 
 

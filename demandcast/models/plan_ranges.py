@@ -2,11 +2,12 @@
 
 A provider's series miss together, so adding up ranges of single series would be wrong. The unit
 that is resampled is therefore a whole past year of the group: all its actuals over all its
-forecasts, in the months that have both. Services that opened or closed are part of that.
+forecasts. Services that opened or closed, and months without any admission, are part of that.
 
-A simulated future draws one first-year error and one *drift*, the change of a past run's error
-from one horizon year to the next. The same drift is added in every further year, as a misjudged
-growth rate is. That also carries the ranges beyond the lead times that the history can show.
+Much of a miss can be seen coming: a plan that lies far from the group's latest year, because it
+still counts closed services or compounds a freak growth rate, misses by about that *gap*. Gaps
+widen as a history ages, so only the errors beyond them are resampled. A simulated future starts
+from the present gap and draws one first-year error, and one change of error for each further year.
 """
 
 from __future__ import annotations
@@ -16,61 +17,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.analysis.backtest import PAST_RUNS, project_runs, replay_models
+from demandcast.analysis.backtest import possible_runs, project_runs, replay_models
 from demandcast.config import ForecastConfig
 from demandcast.functions.cells import cell_total, sum_into_cells
 from demandcast.functions.keys import hash_bucket
-from demandcast.functions.periods import financial_year
+from demandcast.functions.periods import financial_year, month_spine, months_apart
 from demandcast.functions.values import computed_once
-from demandcast.operators.years import monthly_rows
+from demandcast.operators.history import exclude_years
+from demandcast.operators.years import first_month, last_month, monthly_rows
 from demandcast.session import materialise
 
 # A group's own errors are too few to draw from alone. Its urn holds this many quantiles of all
 # groups' errors, and each of its own several times.
 SHARED_QUANTILES = 50
 OWN_COPIES = 4
+# A past holds fewer surprises than a future. This is the widening with which the ranges of the
+# runs up to 2020 would have held 80% of the totals up to 2021.
+WIDENING = 1.95
+
+
+def _group_months(years: DataFrame, group: str, config: ForecastConfig) -> DataFrame:
+    """Each group's actuals, and a zero in every usable month from its first to its last."""
+    spans = years.groupBy(group).agg(month_spine(first_month(), last_month()).alias("months"))
+    zeros = spans.selectExpr(f"`{group}`", "explode(months) AS month_start", "0L AS actual")
+    usable = exclude_years(zeros, config.excluded_years).withColumn("moy", F.month("month_start"))
+    return monthly_rows(years, [group]).unionByName(usable)
 
 
 def _yearly_errors(
     years: DataFrame, keys: Sequence[str], group: str, config: ForecastConfig
 ) -> DataFrame:
-    """Per group, run and financial year: the forecast ``total`` and the log ``error`` or drift."""
-    runs, fin_year = [0, *PAST_RUNS], financial_year().alias("fin_year")
+    """Per group, run and financial year: the forecast ``total``, its log ``gap`` and ``error``."""
+    runs, fin_year = [0, *possible_runs(years, config)], financial_year().alias("fin_year")
     planned = (
         project_runs(replay_models(years, keys, config, runs), config, runs)
         .withColumn("amount", F.col("forecast").cast("double"))
         .groupBy(group, "years_back", fin_year)
         .agg(F.try_sum("forecast").alias("total"), sum_into_cells("amount").alias("planned"))
     )
-    months = monthly_rows(years, [group])
-    reported = months.groupBy(group, fin_year).agg(sum_into_cells("actual").alias("reported"))
-    ratio = F.try_divide(
-        cell_total("reported", filled_in="planned"), cell_total("planned", filled_in="reported")
+    months, actuals = _group_months(years, group, config), sum_into_cells("actual")
+    next_run = F.floor(months_apart("month_start", F.lit(config.anchor_month)) / 12)
+    reported = months.groupBy(group, fin_year).agg(actuals.alias("reported"))
+    recent = months.groupBy(group, next_run.alias("years_back")).agg(actuals.alias("recent"))
+    miss, gap = (
+        F.ln(F.try_divide(cell_total(cells, "planned"), cell_total("planned", cells)))
+        for cells in ("reported", "recent")
     )
     in_order = Window.partitionBy(group, "years_back").orderBy("fin_year")
     return (
         planned.join(reported, [group, "fin_year"], "left")
-        .select(group, "years_back", "fin_year", "total", F.ln(ratio).alias("miss"))
-        .withColumn("is_first", F.row_number().over(in_order) == 1)
-        .withColumn("error", F.col("miss") - F.lag("miss", default=0.0).over(in_order))
-    )
-
-
-def _brought_up_to_date(yearly: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Rescale each year's errors to the size that their trend points to for the plan year.
-
-    Errors grow as a history ages and collects closed services, so old ones understate new ones.
-    """
-    size = F.abs("error")
-    age = F.col("fin_year") - financial_year(F.lit(config.horizon.first))
-    then = yearly.groupBy("is_first", "fin_year").agg(F.avg(size).alias("size_then"))
-    now = yearly.groupBy("is_first").agg(
-        F.greatest(F.regr_intercept(size, age), F.avg(size)).alias("size_now")
+        .join(recent, [group, "years_back"], "left")
+        .withColumn("gap", F.zeroifnull(gap))
+        .withColumn("beyond", miss - F.col("gap"))
+        .withColumn("lead", F.row_number().over(in_order))
+        .withColumn("error", F.col("beyond") - F.lag("beyond", default=0.0).over(in_order))
+        .withColumn("is_first", F.col("lead") == 1)
+        .select(group, "years_back", "fin_year", "total", "gap", "lead", "is_first", "error")
     )
-    scale = F.round(F.zeroifnull(F.try_divide("size_now", "size_then")), 3)
-    # There are two rows of sizes per financial year.
-    sized = yearly.join(F.broadcast(then.join(now, "is_first")), ["is_first", "fin_year"])
-    return sized.withColumn("error", F.col("error") * scale)
 
 
 def _with_urns(plan: DataFrame, errors: DataFrame, group: str) -> DataFrame:
@@ -97,28 +100,32 @@ def plan_total_ranges(
     config: ForecastConfig,
     percent: int = 80,
     n_paths: int = 201,
+    widening: float = WIDENING,
 ) -> DataFrame:
     """Per value of the key ``group`` and financial year, the planned total and its likely range.
 
-    ``median_total`` differs from the plan where past runs were biased. ``n_errors`` counts the
-    group's own past errors behind the year's draw. Draws come from a hash, so results repeat.
+    All past runs that the history supports are replayed. ``median_total`` differs from the plan
+    by its gap and by their bias. ``n_errors`` counts the group's own past errors behind the year's
+    draw. Draws come from a hash, so results repeat.
     """
 
     def draw(path: Column) -> Column:
-        return F.col("urn")[hash_bucket([group, "is_first", path], F.size("urn")).cast("int")]
+        return F.col("urn")[hash_bucket([group, "fin_year", path], F.size("urn")).cast("int")]
 
     def add_year(errors: Column, draws: Column) -> Column:
         return F.zip_with(errors, draws, lambda error, step: error + step)
 
     yearly = materialise(_yearly_errors(years, keys, group, config), "errors")
-    plan = _with_urns(yearly.filter("years_back = 0"), _brought_up_to_date(yearly, config), group)
+    # Every run that covers two years sees about the same change between them; it counts once.
+    plan = _with_urns(yearly.filter("years_back = 0"), yearly.filter("lead <= 2"), group)
     so_far = Window.partitionBy(group).orderBy("fin_year")
     draws = F.transform(F.sequence(F.lit(1), F.lit(n_paths)), draw)
     paths = F.sort_array(F.aggregate("draws", F.array_repeat(F.lit(0.0), n_paths), add_year))
     tail = (100 - percent) / 200
+    low, median, high = (F.col("paths")[round(q * (n_paths - 1))] for q in (tail, 0.5, 1 - tail))
     totals = [
-        (F.col("total") * F.exp(F.col("paths")[round(share * (n_paths - 1))])).alias(name)
-        for name, share in (("lower_total", tail), ("median_total", 0.5), ("upper_total", 1 - tail))
+        (F.col("total") * F.exp(F.col("gap") + median + widening * (error - median))).alias(name)
+        for name, error in (("lower_total", low), ("median_total", median), ("upper_total", high))
     ]
     # The rows are small but the work on each is not, so they are spread over all cores.
     return (

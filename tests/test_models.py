@@ -9,10 +9,11 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from demandcast import ForecastConfig, MonthSpan, TableStore
-from demandcast.models import decomposition, level_shifts, plan_ranges, shape_clusters
+from demandcast.models import decomposition, global_model, level_shifts, plan_ranges, shape_clusters
 from demandcast.operators.forecast import history_years
 from demandcast.operators.years import annualise
 from demandcast.plans import modelling, providers_sql
@@ -183,21 +184,22 @@ def test_steady_series_are_rarely_split(spark):
     assert segments.filter("segment_no = 2").count() <= 4
 
 
-def test_ranges_hold_most_held_out_totals_and_widen_with_the_lead(spark, large_data):
-    config = ForecastConfig(date(2022, 10, 15), MonthSpan.starting(date(2023, 4, 1), 48), (2020,))
+@pytest.mark.parametrize("run_year", [2021, 2022])
+def test_ranges_hold_four_fifths_of_later_totals_and_widen_with_the_lead(spark, large_data, run_year):
+    config = AUTUMN_2024.config.years_earlier(2024 - run_year)
     years = history_years(Providers(spark, large_data, AUTUMN_2024).counts, KEYS, config)
     ranges = plan_ranges.plan_total_ranges(years, KEYS, "provider_id", config).toArrow().to_pandas()
     outcome = f"""
-        SELECT provider_id, 2023 AS fin_year, sum(actual)::DOUBLE AS total
-        FROM ({providers_sql.HISTORY}) WHERE month_start BETWEEN '2023-04-01' AND '2024-03-01'
-        GROUP BY ALL
+        SELECT provider_id, year(month_start - INTERVAL 3 MONTH) AS fin_year,
+               sum(actual)::DOUBLE AS total
+        FROM ({providers_sql.HISTORY}) WHERE month_start < '2024-04-01' GROUP BY ALL
     """
-    held_out = ranges.merge(run_sql(outcome, large_data).to_pandas())
-    assert 0.7 <= held_out.total.between(held_out.lower_total, held_out.upper_total).mean() <= 0.92
+    later = ranges.merge(run_sql(outcome, large_data).to_pandas())
+    assert 0.76 <= later.total.between(later.lower_total, later.upper_total).mean() <= 0.86
 
     assert ranges.median_total.between(ranges.lower_total, ranges.upper_total).all()
     widths = (ranges.upper_total / ranges.lower_total).groupby(ranges.fin_year).median()
-    assert len(widths) == 4 and widths.is_monotonic_increasing
+    assert len(widths) == 6 and widths.is_monotonic_increasing
 
 
 def test_series_that_miss_together_give_a_wider_range_than_ones_that_cancel(spark):
@@ -217,6 +219,25 @@ def test_series_that_miss_together_give_a_wider_range_than_ones_that_cancel(spar
     assert first_year["c"].n_errors == 0 and widths["c"] > 1
 
 
+def test_every_month_of_a_long_history_is_an_example_once(spark):
+    spans = {"old": (2003, 1), "from the run month": (2010, 10), "new": (2024, 2)}
+    series = {
+        name: dict.fromkeys(MonthSpan(date(*start, 1), date(2024, 9, 1)).months, 5)
+        for name, start in spans.items()
+    }
+    series["long asleep"] = {date(1990, 11, 1): 5, date(1999, 1, 1): 5}
+    examples = global_model.demand_examples(years_of(spark, series), ["name"], AUTUMN_2024.config)
+    found = sorted(examples.select("name", "month_start").collect())
+    assert found == sorted((name, month) for name, months in series.items() for month in months)
+
+
+def test_a_fit_that_has_not_converged_fails(spark, monkeypatch):
+    monkeypatch.setattr(decomposition, "MAX_NEWTON_STEPS", 1)
+    years = years_of(spark, {"peaked": year_of(2023, lambda moy: moy**4)})
+    with pytest.raises(PythonException, match="not converged"):
+        decomposition.fit_level_and_season(years, ["name"]).collect()
+
+
 def test_the_global_model_beats_the_baseline_without_seeing_the_test_year(
     spark, sample_data, tmp_path
 ):
