@@ -17,6 +17,7 @@ from demandcast.plans import (
     ingestion,
     maintenance,
     modelling,
+    patients,
     providers,
     streams,
     traces,
@@ -28,6 +29,7 @@ from demandcast.sources.publication import RunArchive
 
 JOB_MODULES = (
     hospital,
+    patients,
     providers,
     ingestion,
     audits,
@@ -37,6 +39,8 @@ JOB_MODULES = (
     streams,
     traces,
 )
+# The options that are passed on to those jobs that have a parameter of the same name.
+JOB_OPTIONS = ("output", "every", "buckets")
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -62,7 +66,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=job_names, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
-    run.add_argument("--output", help="the folder for the tables that the job stores")
+    run.add_argument("--output", help="the folder for its tables; needed if the job stores any")
     run.add_argument("--run-date", type=date.fromisoformat, default=AUTUMN_2024.run_date)
     run.add_argument(
         "--horizon",
@@ -74,6 +78,13 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     )
     run.add_argument("--exclude-2020", action=argparse.BooleanOptionalAction, default=True)
     run.add_argument("--lag-longer-stays", action=argparse.BooleanOptionalAction, default=True)
+    run.add_argument(
+        "--trusted-month",
+        type=month,
+        metavar="YYYY-MM",
+        help="the last month fully reported for longer stays; by default, two before the run",
+    )
+    run.add_argument("--buckets", type=int, help="how many folders a bucketed table is spread over")
     run.add_argument("--every", help="keep a streaming job running, as in '5 minutes'")
     run.add_argument("--export", help="a new folder for the whole result, in place of a preview")
     run.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the export")
@@ -102,13 +113,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = jobs[args.job]
     accepted = inspect.signature(job).parameters
-    options = {name: vars(args)[name] for name in ("output", "every") if vars(args)[name]}
+    options = {name: vars(args)[name] for name in JOB_OPTIONS if vars(args)[name]}
     for name in options.keys() - accepted.keys():
         parser.error(f"{args.job} takes no --{name}")
+    if "output" in accepted and not args.output:
+        parser.error(f"{args.job} stores tables, so it needs --output")
     if "settings" in accepted:
         try:
             options["settings"] = PlanSettings(
-                args.run_date, MonthSpan(*args.horizon), args.exclude_2020, args.lag_longer_stays
+                args.run_date,
+                MonthSpan(*args.horizon),
+                args.exclude_2020,
+                args.lag_longer_stays,
+                args.trusted_month,
             )
         except ValueError as refusal:
             parser.error(str(refusal))

@@ -36,6 +36,8 @@ def test_a_job_runs_with_the_given_settings(spark, small_data, tmp_path):
     [
         (["publish_demand_plan", "--run-date", "2025-05-10"], "before the run month"),
         (["publish_demand_plan", "--horizon", "2025-04", "2026-02"], "12 or more"),
+        (["publish_plan_as_of", "--trusted-month", "2024-10"], "before the run month"),
+        (["forecast_pooled", "--trusted-month", "2024-07", "--no-lag-longer-stays"], "lagged"),
         (["extract_main_site"], "takes no --output"),
     ],
 )
@@ -44,3 +46,9 @@ def test_a_refused_run_leaves_nothing(tmp_path, capsys, arguments, message):
         main(["run", *arguments, "--data", str(tmp_path), "--output", str(tmp_path / "runs")])
     assert message in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
+
+
+def test_a_job_that_stores_tables_needs_a_folder_for_them(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "publish_demand_plan", "--data", str(tmp_path)])
+    assert "needs --output" in capsys.readouterr().err
