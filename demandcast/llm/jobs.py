@@ -56,12 +56,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_pages(
-    spark: SparkSession, data_dir: str, output: str | None = None, captured: datetime = UNDATED
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, captured: datetime = UNDATED
 ) -> DataFrame:
     """Archive the pages as WARC records, restore the records, and list what they hold."""
-    output = output or scratch_folder(spark, "page-archive")
-    archive.write_archive(warc.page_records(read_table(spark, data_dir, "pages"), captured), output)
-    return warc.page_index(archive.read_archive(spark, output))
+    folder = archive_dir or scratch_folder(spark, "page-archive")
+    archive.write_archive(warc.page_records(read_table(spark, data_dir, "pages"), captured), folder)
+    return warc.page_index(archive.read_archive(spark, folder))
 
 
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,20 @@ def secret_findings(
     return scan_secrets(docs, secret_model(spark, tokenizer_dir), path="source")
 
 
+JOBS = (
+    nearest_neighbours,
+    benchmark_leaks,
+    archive_pages,
+    license_statements,
+    near_duplicates,
+    quality_scores,
+    toxicity_scores,
+    packed_pieces,
+    repeated_passages,
+    secret_findings,
+)
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.FactorizationMachine:
     docs = read_table(spark, data_dir, "documents")
     return toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, TOXICITY_FOLD))

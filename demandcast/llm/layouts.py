@@ -88,7 +88,10 @@ class _Stock:
         self._lengths = sorted(self._counts)
 
     def draw(self, limits: Sequence[float] = (), at_most: int | None = None) -> Layout | None:
-        """Take the longest piece within each limit, then the longest that fit, as often as can be."""
+        """Take the longest piece within each limit, then the longest that fit, for many sequences.
+
+        Nothing is taken if a limit rules out all pieces that would still fit.
+        """
         taken, room, limits = Counter(), self._window, iter(limits)
         while length := self._longest(min(room, next(limits, room)), taken):
             taken[length] += 1

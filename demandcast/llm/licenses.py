@@ -125,7 +125,7 @@ class Scanner:
         return lru_cache(4096)(lambda block: list(self._explain(block, 0)))
 
     def _read(self, block: Wording) -> Iterator[tuple[int, Statement]]:
-        """Statements with the offsets of their windows. Sliding keeps a long block's cost linear."""
+        """Statements with the offsets of the sliding windows, which keep the cost linear."""
         offset = 0
         while offset < len(block):
             window = block[offset : offset + 2 * self._reach]

@@ -81,7 +81,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam_width: int =
 
 
 def exact_neighbours(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """What ``search_index`` would return if it missed nothing, by brute force in the same blocks."""
+    """What ``search_index`` would return if it missed nothing, by brute force in blocks."""
     return _search(index, queries, k, lambda shard, batch: shard.scan(batch, 2 * k + 1))
 
 
@@ -93,7 +93,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _deal(vectors: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, int]:
-    """The usable vectors with the number of a ``part`` of about so many rows, and how many parts."""
+    """The usable vectors, dealt into parts of about ``part_rows``, and the number of parts."""
     typed = vectors.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
     ).dropna()

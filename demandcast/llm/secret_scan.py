@@ -107,7 +107,7 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None)
 
 
 def redact_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None) -> DataFrame:
-    """All rows and columns, with each secret that ``scan_secrets`` finds replaced by ``REDACTED``."""
+    """All rows and columns, with ``REDACTED`` for each secret that ``scan_secrets`` finds."""
     spans = F.array_sort(F.collect_set(F.struct("start_char", "end_char")))
     found = _scan(docs, model, path).filter("is_secret").groupBy(*ROW_KEY).agg(spans.alias("spans"))
     joined = join_null_safe(boxed(docs), checkpoint(found, "secrets"), ROW_KEY, "left")

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from demandcast.llm import jobs
 from tests.support import frame
 
 # Names that the operators use for their own working and result columns.
@@ -54,6 +55,10 @@ ODD_ROWS = [
 ]
 
 
+def sample_texts(spark, data_dir: str) -> dict[int, str]:
+    return dict(jobs.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+
+
 def tuples(df, *columns) -> list[tuple]:
     return sorted(map(tuple, df.select(*columns or df.columns).collect()), key=repr)
 

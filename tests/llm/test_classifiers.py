@@ -59,7 +59,8 @@ def test_the_networks_gradients_match_finite_differences():
     network = quality.ByteNetwork.untrained(5, 4, 0.0, rng)
     network.output[:] = rng.normal(size=8)
     texts, labels = pa.array([text_of(prose(n, n)) for n in (0, 9, 60)]), np.array([0, 1, 0])
-    assert_gradients_match(network, network.weights, network.gradients(texts, labels), texts, labels)
+    gradients = network.gradients(texts, labels)
+    assert_gradients_match(network, network.weights, gradients, texts, labels)
 
 
 def test_the_machine_sums_all_pairs_and_its_gradients_match_finite_differences():
@@ -139,7 +140,8 @@ def test_held_out_documents_of_both_labels_are_told_apart(
 ):
     scores = job(spark, large_data).toPandas().set_index("doc_id")
     assert len(scores) == jobs.read_table(spark, large_data, "documents").count()
-    assert scores.held_out.tolist() == [zlib.crc32(b"%d" % i) % n_folds == fold for i in scores.index]
+    folds = [zlib.crc32(b"%d" % doc_id) % n_folds for doc_id in scores.index]
+    assert scores.held_out.tolist() == [own == fold for own in folds]
     labels = jobs.read_table(spark, large_data, "labels").toPandas().join(scores, on="doc_id")
     share_predicted = labels[labels.held_out].groupby(label).predicted.mean()
     assert share_predicted[0] < 0.04 and share_predicted[1] > 0.9

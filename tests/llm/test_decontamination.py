@@ -51,7 +51,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_odd_rows_and_items(spark):
     short, tiny, restyled = prose(7, 2), prose(3, 3), "”, “".join(ITEM).replace("é", "É")
-    items = [(1, text_of(ITEM))] * 2 + [(None, text_of(short)), (3, text_of(tiny)), (4, None), (5, "")]
+    items = [(1, text_of(ITEM)), (1, text_of(ITEM)), (None, text_of(short)), (3, text_of(tiny))]
+    items += [(4, None), (5, "")]
     leaks = [
         (1, f"{LONG_TEXT} “{restyled}” end"),
         *[(2, text_of(short))] * 2,
@@ -63,7 +64,7 @@ def test_odd_rows_and_items(spark):
     docs, benchmark = documents(spark, leaks + clean), benchmark_of(spark, items)
 
     found = benchmark_overlaps(docs, benchmark).collect()
-    quoted = [(r.doc_id, r.item_id, dict(leaks)[r.doc_id][r.start_char : r.end_char]) for r in found]
+    quoted = [(doc, item, dict(leaks)[doc][start:end]) for doc, item, start, end, *_ in found]
     assert in_order(quoted) == [
         (1, 1, restyled),
         (2, None, text_of(short)),
@@ -88,5 +89,5 @@ def test_the_job_finds_the_items_that_the_sample_documents_quote(spark, sample_d
 
     items = spaced("benchmark")
     quoting = {(d, i) for d, text in spaced("documents") for i, item in items if item in text}
-    found = {(row.doc_id, row.item_id) for row in jobs.benchmark_leaks(spark, sample_data).collect()}
+    found = {row[:2] for row in jobs.benchmark_leaks(spark, sample_data).collect()}
     assert quoting and found == quoting

@@ -8,7 +8,16 @@ import pytest
 from demandcast.llm import hyperminhash, jobs
 from demandcast.llm.components import connected_components
 from demandcast.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
-from tests.llm.made_up import ODD_ROWS, documents, in_order, prose, substituted, text_of, tuples
+from tests.llm.made_up import (
+    ODD_ROWS,
+    documents,
+    in_order,
+    prose,
+    sample_texts,
+    substituted,
+    text_of,
+    tuples,
+)
 from tests.support import frame
 
 
@@ -98,7 +107,8 @@ def test_odd_rows_short_texts_and_a_tie_with_the_threshold(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text") == in_order(r for r in named.items() if r[0] not in (1, 5))
+    del named[1], named[5]
+    assert tuples(kept, "doc_id", "text") == in_order(named.items())
 
 
 def test_no_documents_have_no_groups(spark):
@@ -112,5 +122,5 @@ def test_lower_thresholds_get_narrower_bands():
 
 
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_data):
-    texts = dict(jobs.read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
+    texts = sample_texts(spark, sample_data)
     assert tuples(jobs.near_duplicates(spark, sample_data)) == brute_force(texts, 4)

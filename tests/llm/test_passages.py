@@ -8,7 +8,16 @@ from hypothesis import strategies as st
 from demandcast.llm import jobs
 from demandcast.llm.chaining import GAP_COST, Run, collinear_chains, edit_distance
 from demandcast.llm.passages import remove_passages, repeated_passages
-from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose, substituted, text_of, tuples
+from tests.llm.made_up import (
+    LONG_TEXT,
+    ODD_ROWS,
+    documents,
+    prose,
+    sample_texts,
+    substituted,
+    text_of,
+    tuples,
+)
 
 SPANS = ("doc_id", "first_word", "end_word", "source_doc_id", "source_first_word", "n_edits")
 WORDS = st.lists(st.integers(0, 3), max_size=12)
@@ -108,7 +117,7 @@ def test_no_documents_have_no_passages(spark):
 
 
 def test_the_job_misses_no_exact_repeat_in_the_sample(spark, sample_data):
-    texts = dict(jobs.read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
+    texts = sample_texts(spark, sample_data)
     found = jobs.repeated_passages(spark, sample_data).collect()
     assert any(row.n_edits for row in found)
     assert_sound_and_complete(found, texts)

@@ -5,14 +5,23 @@ import pytest
 import corpus_pipeline
 from demandcast.llm import jobs
 from demandcast.llm.corpus import checkpoint
-from tests.llm.made_up import ODD_ROWS, in_order, prose, substituted, text_of, tuples, with_clashes
+from tests.llm.made_up import (
+    ODD_ROWS,
+    in_order,
+    prose,
+    sample_texts,
+    substituted,
+    text_of,
+    tuples,
+    with_clashes,
+)
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def documents(spark, rows):
-    full = [(doc_id, text, None, None, None if text is None else len(text)) for doc_id, text in rows]
+    full = [(n, text, None, None, None if text is None else len(text)) for n, text in rows]
     return with_clashes(frame(spark, DOCUMENTS, full))
 
 
@@ -46,6 +55,7 @@ def test_an_empty_table_stays_empty(spark, small_data, name, stage):
 
 def test_the_sample_corpus_is_packed_without_its_leaks_and_copies(spark, small_data):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, small_data).collect()}
-    texts = dict(jobs.read_table(spark, small_data, "documents").select("doc_id", "text").collect())
+    texts = sample_texts(spark, small_data)
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.7 * len(texts)
-    assert packed.isdisjoint(row.doc_id for row in jobs.benchmark_leaks(spark, small_data).collect())
+    leaking = {row.doc_id for row in jobs.benchmark_leaks(spark, small_data).collect()}
+    assert leaking and packed.isdisjoint(leaking)

@@ -98,6 +98,6 @@ def test_redaction_keeps_every_odd_row_and_all_but_the_secrets(spark, model):
 def test_the_job_finds_the_tokens_in_the_sample_and_nothing_else(spark, large_data):
     docs = jobs.read_table(spark, large_data, "documents").collect()
     pattern = re.compile(r'(?i)token = "(\w+)"')
-    expected = [(doc.doc_id, *found.span(1)) for doc in docs for found in pattern.finditer(doc.text)]
+    expected = [(doc.doc_id, *hit.span(1)) for doc in docs for hit in pattern.finditer(doc.text)]
     found = jobs.secret_findings(spark, large_data).filter("is_secret")
     assert expected and tuples(found, "doc_id", "start_char", "end_char") == in_order(expected)
