@@ -74,7 +74,7 @@ def _crowded_cells(records: DataFrame) -> DataFrame:
 
 
 def _in_tiles(records: DataFrame, crowded: DataFrame, side: str, other: str) -> DataFrame:
-    """Each record once for every block of the other side, unless it is far from all of that side."""
+    """Each record once for every block of the other side, unless it is far from them all."""
     n_own, n_other = (F.coalesce(f"{name}_blocks", F.lit(1)) for name in (side, other))
     return (
         records.join(crowded, _CELL, "left")

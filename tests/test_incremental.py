@@ -63,7 +63,8 @@ def test_rows_count_once_whatever_time_they_land_with(spark, tmp_path, odd_rows,
     lookups = {name: odd_rows[name] for name in ("specialties", "calendar_days")}
     data, output = write_warehouse(tmp_path / "the feeds", lookups), str(tmp_path / "store")
     first = tied = datetime(2024, 10, 12)
-    for n_landed, loaded in enumerate([first, tied, datetime(2024, 10, 11), datetime(2019, 1, 1)], 1):
+    earlier, backlog = datetime(2024, 10, 11), datetime(2019, 1, 1)
+    for n_landed, loaded in enumerate([first, tied, earlier, backlog], 1):
         episode = admission(datetime(2024, 9, 1), episode_id=1, loaded_ts=loaded)
         counts = returns({date(2024, 9, 1): 1}, loaded_ts=loaded)
         write_warehouse(data, {"episodes": [episode], "monthly_returns": counts})
@@ -108,7 +109,9 @@ def test_a_batch_that_touches_a_hundredth_writes_a_hundredth(spark, tmp_path, st
 def test_revisions_are_folded_once_they_pile_up(spark, store, monkeypatch, share, n_recent):
     monkeypatch.setattr(revisions, "MAX_FOLDERS", 2)
     monkeypatch.setattr(revisions, "SETTLE_FROM_SHARE", share)
-    sums = revisions.RevisedTable("sums", ["id"], lambda df: df.groupBy("id").sum("n").toDF("id", "n"))
+    sums = revisions.RevisedTable(
+        "sums", ["id"], lambda rows: rows.groupBy("id").sum("n").toDF("id", "n")
+    )
     for ids in ([1, 2, None], [2], [None, 3], [2, 3]):
         with store.transaction() as tables:
             sums.revise(tables, frame(spark, "id long, n long", [(i, 1) for i in ids]))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from demandcast import ForecastConfig, MonthSpan, TableStore
+from demandcast import MonthSpan, TableStore
 from demandcast.models import decomposition, global_model, level_shifts, plan_ranges, shape_clusters
 from demandcast.operators.forecast import history_years
 from demandcast.operators.years import annualise
@@ -185,7 +185,7 @@ def test_steady_series_are_rarely_split(spark):
 
 
 @pytest.mark.parametrize("run_year", [2021, 2022])
-def test_ranges_hold_four_fifths_of_later_totals_and_widen_with_the_lead(spark, large_data, run_year):
+def test_ranges_hold_four_fifths_of_later_totals_and_widen(spark, large_data, run_year):
     config = AUTUMN_2024.config.years_earlier(2024 - run_year)
     years = history_years(Providers(spark, large_data, AUTUMN_2024).counts, KEYS, config)
     ranges = plan_ranges.plan_total_ranges(years, KEYS, "provider_id", config).toArrow().to_pandas()

@@ -103,7 +103,11 @@ def test_a_forecast_shuffles_twice_and_joins_nothing(spark, small_data):
 
 @pytest.mark.parametrize(
     ("job", "n_tables"),
-    [(hospital.clean_histories, 0), (hospital.year_month_matrix, 1), (hospital.publish_demand_plan, 2)],
+    [
+        (hospital.clean_histories, 0),
+        (hospital.year_month_matrix, 1),
+        (hospital.publish_demand_plan, 2),
+    ],
 )
 def test_the_plan_writes_few_scratch_tables(spark, small_data, job, n_tables):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))

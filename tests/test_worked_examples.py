@@ -151,7 +151,7 @@ def test_a_low_span_reaches_across_the_excluded_year(run):
 
 
 def test_a_cutover_compares_the_eleven_months_after_it(run):
-    before = {date(2021, 6, 1): 99, date(2021, 7, 1): 10, date(2021, 8, 1): 99, date(2022, 5, 1): 20}
+    before = {**year_of(2021, 99, [6, 8]), date(2021, 7, 1): 10, date(2022, 5, 1): 20}
     after = {date(2022, 6, 1): 99, date(2022, 7, 1): 15, date(2023, 5, 1): 45, date(2023, 6, 1): 99}
     rows = returns(before, feed="legacy") + returns(after) + returns(before | after, provider_id=2)
     found = run(audits.cutover_level_shift, monthly_returns=rows)
@@ -254,7 +254,8 @@ def test_a_stay_is_credited_to_the_latest_attendance_of_its_day_or_the_one_befor
         }
         for patient, number, days, by_ambulance in arrivals
     ]
-    stays = [admission(admitted, spell_id=n, patient_id=p) for n, p in enumerate((1, 1, 2, 3, None))]
+    spells = enumerate((1, 1, 2, 3, None))
+    stays = [admission(admitted, spell_id=spell, patient_id=patient) for spell, patient in spells]
     assert run(patients.attendance_conversion, main_current=visits, episodes=stays) == [
         (SEPTEMBER, False, 4, 1, 0.25),
         (SEPTEMBER, True, 2, 1, 0.5),
