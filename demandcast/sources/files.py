@@ -57,7 +57,7 @@ def read_feed(spark: SparkSession, file_format: str, path: str, schema: Schema)
     """
     _check_format(file_format)
     if file_format == "parquet":
-        return read_parquet(spark, [path], schema)
+        return read_parquet(spark, [path], schema, feed=path)
     return (_read_csv if file_format == "csv" else _read_json)(spark, path, schema)
 
 

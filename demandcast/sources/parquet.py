@@ -27,14 +27,16 @@ _MARKERS = {
 }
 
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema, **options) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, paths: Sequence[str], schema: Schema, feed: str, **options: str
+) -> DataFrame:
     """The declared columns of some files or folders, checked in every file by the executors.
 
     The search for markers reads only footers, as statistics exclude every sound row group. Spark
     has no such shortcut for timestamps, so these are checked as and when a job reads them. Types
     without a marker are checked in one file only.
     """
-    sampled = require_columns(spark.read.options(**options).parquet(*paths), schema, paths[0])
+    sampled = require_columns(spark.read.options(**options).parquet(*paths), schema, feed)
     if len(sampled.inputFiles()) == 1:
         return sampled
     marked = spark.read.options(**options).schema(with_markers(schema)).parquet(*paths)
@@ -44,7 +46,7 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema, **op
     lacking = marked.filter(any_of(absent.values())).select(present, "_metadata.file_path").first()
     if lacking:
         require_names(lacking[0] + timestamps, schema, lacking.file_path)
-    return refuse_markers(marked, schema, timestamps)
+    return refuse_markers(marked, schema, feed, timestamps)
 
 
 def with_markers(schema: Schema) -> StructType:
@@ -56,11 +58,13 @@ def with_markers(schema: Schema) -> StructType:
     return marked
 
 
-def refuse_markers(marked: DataFrame, schema: Schema, names: Collection[str]) -> DataFrame:
+def refuse_markers(
+    marked: DataFrame, schema: Schema, feed: str, names: Collection[str]
+) -> DataFrame:
     """The declared columns, of which ``names`` fail any job that meets their marker."""
 
     def checked(name: str) -> Column:
-        refusal = F.raise_error(f"{name} is missing from a file of the feed")
+        refusal = F.raise_error(f"{feed}: {name} is missing from a file")
         return F.when(_is_absent(name, schema), refusal).otherwise(F.col(name))
 
     columns = (checked(name) if name in names else F.col(name) for name in schema)

@@ -40,7 +40,7 @@ class Warehouse:
         Its files are listed once, so all steps of a job see the same rows.
         """
         if name not in self._tables:
-            rows = read_parquet(self.spark, [self.path(name)], SCHEMAS[name])
+            rows = read_parquet(self.spark, [self.path(name)], SCHEMAS[name], name)
             if self._as_of and "loaded_ts" in SCHEMAS[name]:
                 rows = rows.filter(F.col("loaded_ts") < local_time(self._as_of))
             self._tables[name] = rows
@@ -56,7 +56,7 @@ class Warehouse:
         """The rows in some of a table's ``files``."""
         paths = [f"{self.root}/{file}" for file in files]
         options = {} if paths == [self.path(name)] else {"basePath": self.path(name)}
-        return read_parquet(self.spark, paths, SCHEMAS[name], **options)
+        return read_parquet(self.spark, paths, SCHEMAS[name], name, **options)
 
     def tables(self, names: Collection[str]) -> dict[str, DataFrame]:
         """Several tables by name, opened side by side."""
@@ -92,4 +92,4 @@ class Warehouse:
             reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
         # As a glob, the path may name a single file; a plain path has to be a folder.
         rows = reader.schema(with_markers(SCHEMAS[name])).parquet(f"{self.root}/{{{name}.parquet}}")
-        return refuse_markers(rows, SCHEMAS[name], SCHEMAS[name])
+        return refuse_markers(rows, SCHEMAS[name], name, names=SCHEMAS[name])
