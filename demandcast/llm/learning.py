@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple
 from typing import NamedTuple
 
 import numpy as np
@@ -28,10 +30,10 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def sample_examples(
+def training_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int
-) -> Examples:
-    """Whole labelled texts, at most ``max_rows`` of them and ``max_bytes`` in all.
+) -> DataFrame:
+    """Whole texts with their ``label``, at most ``max_rows`` of them and ``max_bytes`` in all.
 
     They are taken in the order of a hash of their ids, so the sample does not depend on how the
     tables are laid out. Labels other than 0 and 1, and labels that disagree about a document,
@@ -49,7 +51,7 @@ def sample_examples(
         .limit(max_rows)
     )
     so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
+    return (
         texts_of(docs)
         .join(F.broadcast(chosen), "doc_id")
         .filter(F.octet_length("text") <= max_bytes)
@@ -58,9 +60,25 @@ def sample_examples(
         .limit(max_rows)
         .withColumn("n_bytes", F.sum(F.octet_length("text")).over(so_far))
         .filter(F.col("n_bytes") <= max_bytes)
-        .toArrow()
+        .drop("n_bytes")
     )
-    return Examples(sample["text"].combine_chunks(), sample["label"].to_numpy())
+
+
+def fit_in_task[Model](
+    sample: DataFrame, train: Callable[[Examples], Model], kind: type[Model]
+) -> Model:
+    """Train on a ``training_sample`` on an executor. Only the model's arrays come back."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        model = train(Examples(rows["text"].combine_chunks(), rows["label"].to_numpy()))
+        packed = io.BytesIO()
+        np.savez(packed, *astuple(model))
+        return pa.table({"arrays": [packed.getvalue()]})
+
+    fitted = sample.groupBy().applyInArrow(fit, "arrays binary").collect()
+    if not fitted:
+        return train(Examples(pa.array([], pa.string()), np.empty(0)))
+    return kind(*np.load(io.BytesIO(fitted[0].arrays)).values())
 
 
 def predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:

@@ -20,10 +20,11 @@ from demandcast.llm.corpus import score_texts
 from demandcast.llm.learning import (
     Adam,
     Examples,
+    fit_in_task,
     minibatches,
     predictions,
-    sample_examples,
     sigmoid,
+    training_sample,
 )
 from demandcast.llm.words import bounds_of
 
@@ -160,7 +161,8 @@ def fit_quality(
     ``labels`` has ``doc_id`` and the 0/1 column ``label``. Null and contradictory labels are
     ignored; with none left, the network gives every text 0.5.
     """
-    return train_network(sample_examples(docs, labels, label, max_rows, max_bytes))
+    sample = training_sample(docs, labels, label, max_rows, max_bytes)
+    return fit_in_task(sample, train_network, ByteNetwork)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5) -> DataFrame:

@@ -21,10 +21,11 @@ from demandcast.llm.corpus import score_texts, slices
 from demandcast.llm.learning import (
     Adagrad,
     Examples,
+    fit_in_task,
     minibatches,
     predictions,
-    sample_examples,
     sigmoid,
+    training_sample,
 )
 from demandcast.llm.words import bounds_of, plain_words, ranges
 
@@ -188,7 +189,8 @@ def fit_toxicity(
     ``labels`` has ``doc_id`` and the 0/1 column ``label``. Null and contradictory labels are
     ignored; with none left, the model gives every text ``PRIOR`` and so rejects nothing.
     """
-    return train_machine(sample_examples(docs, labels, label, max_rows, max_bytes))
+    sample = training_sample(docs, labels, label, max_rows, max_bytes)
+    return fit_in_task(sample, train_machine, FactorizationMachine)
 
 
 def score_toxicity(

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from demandcast.llm import jobs, quality, toxicity
-from demandcast.llm.learning import Examples, sample_examples, sigmoid
+from demandcast.llm.learning import Examples, sigmoid, training_sample
 from tests.llm.made_up import (
     LONG_TEXT,
     ODD_ROWS,
@@ -99,7 +99,8 @@ def test_the_sample_is_bounded_and_has_only_clear_labels(spark):
     labels = labels_of(spark, [*((n, 0) for n in range(40)), *unclear])
 
     def sample(table, max_rows: int, max_bytes: int) -> list[str]:
-        return sample_examples(table, labels, "mark", max_rows, max_bytes).texts.to_pylist()
+        rows = training_sample(table, labels, "mark", max_rows, max_bytes).collect()
+        return [row.text for row in rows]
 
     everything = sample(docs, 100, 10_000)
     assert sorted(everything) == [f"text {n:5}" for n in range(40) if n != 1]
