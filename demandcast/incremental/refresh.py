@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ class StoredForecast:
 
     def __init__(self, keys: Sequence[str], config: ForecastConfig) -> None:
         self._keys, self._config = list(keys), config
-        self._history = RevisedTable(HISTORY_TABLE, keys, partial(sum_years, keys=keys))
+        self._history = RevisedTable(HISTORY_TABLE, keys, self._summed)
         self._forecast = RevisedTable(FORECAST_TABLE, keys, self._newest)
 
     def read(self, tables: Snapshot) -> DataFrame:
@@ -49,7 +48,7 @@ class StoredForecast:
         tables.set_note("revision", tables.note("revision", -1) + 1)
         known = tables.note("covered_moys", [])
         with cached(annualise(drop_unkeyed(counts, self._keys), self._keys)) as arrivals:
-            self._history.revise(tables, arrivals)
+            self._history.revise(tables, self._cells(arrivals))
             moys = self._moys(arrivals)
             if not tables.has_table(FORECAST_TABLE) or not moys <= set(known):
                 self._forecast_all(tables, sorted(moys.union(known)))
@@ -88,6 +87,12 @@ class StoredForecast:
         monthly = Forecast(model, self._keys, self._config.horizon).monthly()
         return monthly.withColumn("revision", F.lit(tables.note("revision")))
 
+    def _cells(self, years: DataFrame) -> DataFrame:
+        return years.select(*self._keys, "cal_year", "cells")
+
+    def _summed(self, years: DataFrame) -> DataFrame:
+        return self._cells(sum_years(years, self._keys))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("revision").over(Window.partitionBy(*self._keys))
         return rows.withColumn("_newest", newest).filter("revision = _newest").drop("_newest")
