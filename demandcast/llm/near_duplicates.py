@@ -16,11 +16,13 @@ that share enough shingles to have a partner at all, are then compared with the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -190,7 +192,7 @@ def _confirmed_links(seated: DataFrame, likeness: Likeness, block_shingles: int)
     first = blocked.withColumn("host", in_panel).withColumn("tile", F.explode(tiles))
     verdicts = checkpoint(_in_tiles(first, _meet_panel, likeness), "verdicts")
 
-    rest = blocked.filter(F.isnotnull("n_blocks") & ~in_panel).drop("n_blocks", "block")
+    rest = blocked.filter(F.isnotnull("n_blocks") & ~in_panel).drop("block")
     hopeful = _could_link(rest, likeness).join(verdicts.drop("root"), ["meeting", "doc_id"])
     second = _cross_tiles(checkpoint(hopeful, "hopeful"), weight)
     late = _in_tiles(second, _meet_hosts, likeness)
@@ -202,19 +204,52 @@ def _could_link(seated: DataFrame, likeness: Likeness) -> DataFrame:
 
     Documents that merely share a common passage crowd the same buckets, and end here.
     """
+    owners = seated.select("meeting", "n_blocks", "doc_id", "shingles").mapInArrow(
+        _deal_shingles, "meeting long, part long, owned array<struct<shingle long, owner long>>"
+    )
     lacking = (
-        seated.select("meeting", "doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("meeting", "shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_owners"))
-        .filter("n_owners = 1")
+        owners.groupBy("meeting", "part")
+        .applyInArrow(_count_private, "meeting long, doc_id long, n_private long")
         .groupBy("meeting", "doc_id")
-        .agg(F.count("*").alias("n_private"))
+        .agg(F.sum("n_private").alias("n_private"))
     )
     shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     counted = seated.join(lacking, ["meeting", "doc_id"], "left")
     return counted.filter(likeness.reached(shared, shared + F.col("n_shingles"))).drop("n_private")
 
 
+def _deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each meeting's shingles, split by hash into as many parts as it has blocks.
+
+    A shingle leaves a batch once, with its ``owner`` if it has only one, so a common one is cheap.
+    """
+    for batch in batches:
+        ordered = batch.sort_by("meeting")
+        meetings, n_rows = ordered["meeting"].value_counts().flatten()
+        for meeting, (first, end) in zip(meetings, pairwise(bounds_of(n_rows))):
+            crowd = ordered[first:end]
+            owners = crowd["doc_id"].take(crowd["shingles"].value_parent_indices())
+            owned = _sole_owners(crowd["shingles"].flatten(), owners)
+            part_of = owned.field("shingle").to_numpy() % crowd["n_blocks"][0].as_py()
+            parts, sizes = np.unique(part_of, return_counts=True)
+            dealt = as_lists(owned.take(part_of.argsort()), bounds_of(sizes))
+            columns = [pa.repeat(meeting, len(parts)), pa.array(parts), dealt]
+            yield pa.record_batch(columns, ["meeting", "part", "owned"])
+
+
+def _count_private(rows: pa.Table) -> pa.Table:
+    owners = _sole_owners(*rows["owned"].combine_chunks().flatten().flatten()).field("owner")
+    ids, counts = owners.drop_null().value_counts().flatten()
+    meeting = pa.repeat(rows["meeting"][0], len(ids))
+    return pa.table([meeting, ids, counts], ["meeting", "doc_id", "n_private"])
+
+
+def _sole_owners(shingles: pa.Array, owners: pa.Array) -> pa.StructArray:
+    distinct, first, n_times = np.unique(shingles, return_index=True, return_counts=True)
+    sole = owners.take(pa.array(first, mask=n_times > 1))
+    return pa.StructArray.from_arrays([distinct, sole], ["shingle", "owner"])
+
+
 def _cross_tiles(seated: DataFrame, weight: Column) -> DataFrame:
     """Tiles in which each block of unsettled guests meets each block of all documents as hosts."""
     sizes = seated.groupBy("meeting").agg(
