@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +21,9 @@ from demandcast.llm.words import bounds_of, ranges
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 24
+WORDS_PER_CALL = 200
+
+_DIVIDER = "^"
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and a pool of threads would only take time from its neighbours.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -60,20 +67,31 @@ class Encoder:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = [known.get(word) or self._learn(word, known) for word in distinct]
+        packed = list(map(known.get, distinct))
+        unknown = (place for place, ids in enumerate(packed) if ids is None)
+        for places in batched(unknown, WORDS_PER_CALL):
+            new = [distinct[place] for place in places]
+            for place, word, ids in zip(places, new, self._encode_words(new)):
+                packed[place] = ids
+                # Frequent words come early, so a full memory has little to gain from evicting.
+                if len(known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
+                    known[word] = ids
         _, offsets, data = pa.array(packed, pa.binary()).take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int32)[split.offsets.to_numpy()] // ID_TYPE.itemsize
         return np.frombuffer(data, ID_TYPE, bounds[-1]), bounds.astype(np.int64)
 
-    def _learn(self, word: str, known: dict) -> bytes:
-        packed = self._ids(word).tobytes()
-        # Frequent words come early, so a full memory has little to gain from evicting.
-        if len(known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
-            known[word] = packed
-        return packed
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """All words in one call, with a divider after each, or singly if one holds a divider."""
+        ids = self._ids(f" {_DIVIDER} ".join([*words, ""]))
+        ends = np.flatnonzero(ids == ids[-1]) * ID_TYPE.itemsize
+        if len(ends) != len(words) or len(self._ids(_DIVIDER)) != 1:
+            return [self._ids(word).tobytes() for word in words]
+        packed, size = ids.tobytes(), ID_TYPE.itemsize
+        return [packed[before + size : end] for before, end in pairwise([-size, *ends.tolist()])]
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, window: int) -> DataFrame:

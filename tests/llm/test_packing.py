@@ -73,7 +73,7 @@ def test_a_large_corpus_is_mostly_packed_by_solved_repeats():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.sampled_from("aA's \n\x1c\xa0́Σ7.漢") | st.characters(codec="utf-8"))))
+@given(st.lists(st.text(st.sampled_from("aA's \n\x1c\xa0́Σ7.^漢") | st.characters(codec="utf-8"))))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder, ids_of, texts):
     texts = [*texts, "a<|endoftext|> b"]
     ids, counts = encoder.encode(pa.array(texts), {})
