@@ -56,6 +56,7 @@ def cell_of(cells: Column | str, day: Column | str = "month_start") -> Column:
     return F.element_at(cells, F.month(day))
 
 
-def month_columns(cells: str = "cells") -> list[Column]:
-    """The cells as columns ``m01`` to ``m12``."""
-    return [F.expr(f"`{cells}`[{slot}] AS {name}") for slot, name in enumerate(MONTH_COLUMNS)]
+def month_columns(cells: str = "cells") -> Column:
+    """The cells as columns ``m01`` to ``m12``. One use per ``select``."""
+    # As plain aliases, Spark would restate each known fact about the cells in all 4,096 spellings.
+    return F.expr(f"inline(array(struct({_each('{cell} AS m{moy:02d}', cells)})))")

@@ -78,7 +78,7 @@ def year_month_matrix(counts: DataFrame, forecast: DataFrame, keys: Sequence[str
     Both inputs are summed to ``keys``, so coarser keys give the matrix of a pool.
     """
     years = combine_kinds(annualise(counts, keys), annualise(forecast, keys, "forecast"))
-    return years.select(*keys, "cal_year", "kind", *month_columns())
+    return years.select(*keys, "cal_year", "kind", month_columns())
 
 
 def order_report(matrix: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

@@ -241,7 +241,7 @@ def series_years(
 ) -> DataFrame:
     """Show the history as the model holds it: a row of twelve months per series and year."""
     year_rows = Providers(spark, data_dir, settings).years()
-    return year_rows.select(*SERIES_KEYS, "cal_year", *month_columns(), "annual_level")
+    return year_rows.select(*SERIES_KEYS, "cal_year", month_columns(), "annual_level")
 
 
 def series_growth(
