@@ -5,15 +5,19 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.corpus import texts_of
 
+LONG_TEXT_BYTES = 32 * 1024
+
 
 class Examples(NamedTuple):
     texts: pa.Array
@@ -91,10 +95,17 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -np.asarray(logits, np.float64)))
 
 
-def minibatches(n_rows: int, size: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
-    """Row numbers in batches of at most ``size``, epoch after epoch."""
-    while n_rows:
-        yield from np.array_split(rng.permutation(n_rows), -(-n_rows // size))
+def minibatches(
+    examples: Examples, size: int, n_steps: int, rng: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Row numbers for at most ``n_steps`` batches of at most ``size``, epoch after epoch.
+
+    A very long text takes part whole, but in fewer epochs, so that it cannot stall the training.
+    """
+    chance = LONG_TEXT_BYTES / np.maximum(pc.binary_length(examples.texts), LONG_TEXT_BYTES)
+    epochs = (rng.permutation(np.flatnonzero(rng.random(len(chance)) < chance)) for _ in count())
+    batches = (np.array_split(rows, -(-len(rows) // size) or 1) for rows in epochs)
+    return filter(len, islice(chain.from_iterable(batches), n_steps))
 
 
 class Adam:

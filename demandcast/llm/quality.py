@@ -9,7 +9,6 @@ bytes needs no tokenizer or language, and sees the markup, shouting and stutter
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -144,7 +143,7 @@ def train_network(
     rng = np.random.default_rng(seed)
     network = ByteNetwork.untrained(n_filters, n_hidden, examples.log_odds(0.5), rng)
     optimiser = Adam(network.weights, 0.02, n_steps)
-    for rows in islice(minibatches(len(examples.labels), 24, rng), n_steps):
+    for rows in minibatches(examples, 24, n_steps, rng):
         optimiser.step(network.gradients(examples.texts.take(rows), examples.labels[rows]))
     return network
 

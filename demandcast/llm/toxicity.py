@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -167,7 +166,7 @@ def train_machine(
         vocabulary, np.array([examples.log_odds(PRIOR)]), unscaled.copy(), factors
     )
     optimiser = Adagrad([machine.bias, unscaled, factors], rate=2, damping=3)
-    for rows in islice(minibatches(len(labels), 256, rng), n_steps):
+    for rows in minibatches(examples, 256, n_steps, rng):
         means = machine.gradients(terms.take(rows), labels[rows])
         by_bias, by_weight, by_factor = (mean * len(rows) for mean in means)
         share = len(rows) / len(labels)

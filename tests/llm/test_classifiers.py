@@ -113,7 +113,7 @@ def test_every_odd_row_is_scored_by_its_whole_text(spark, name):
     fit, score, _ = CLASSIFIERS[name]
     marked = " ".join(["#### zorblat"] * 12)
     training = [(n, f"{text_of(prose(20, n))} {marked * (n % 2)}") for n in range(80)]
-    labels = [*((n, n % 2) for n in range(80)), (901, 0), (902, 0), (907, 0), (None, 1)]
+    labels = [*((n, n % 2) for n in range(80)), *((n, 0) for n in range(901, 909)), (None, 1)]
     model = fit(documents(spark, training + ODD_ROWS), labels_of(spark, labels), "mark")
 
     rows = [(1, f"{LONG_TEXT} {marked}"), (2, marked), *ODD_ROWS]
