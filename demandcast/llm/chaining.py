@@ -15,6 +15,8 @@ import numpy as np
 
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 GAP_COST = 0.05
+# So long a gap without a seed in common is not aligned, but counts as wholly rewritten.
+LONGEST_GAP = 5_000
 # An extension gives up once its score has fallen this many edits' worth below its best.
 DROP_EDITS = 4
 
@@ -112,7 +114,7 @@ def align_chain(
     corners = [(run.x + n, run.y + n) for run in chain for n in (0, run.length)]
     steps = []
     # Runs, which stay on their diagonal, alternate with the gaps between them.
-    for count, (start, end) in zip(cycle([_substitutions, edit_distance]), pairwise(corners)):
+    for count, (start, end) in zip(cycle([_substitutions, _gap_edits]), pairwise(corners)):
         left, right = text[start[0] : end[0]], source[start[1] : end[1]]
         n_edits = count(left, right)
         steps.append((n_edits, max(len(left), len(right)) - cost * n_edits))
@@ -140,6 +142,11 @@ def _substitutions(left: list[int], right: list[int]) -> int:
     return 0 if left == right else sum(map(ne, left, right))
 
 
+def _gap_edits(left: list[int], right: list[int]) -> int:
+    longer = max(len(left), len(right))
+    return longer if longer > LONGEST_GAP else edit_distance(left, right)
+
+
 def edit_distance(left: Sequence[int], right: Sequence[int]) -> int:
     """Levenshtein distance, with a column of differences in the bits of integers (Myers, 1999)."""
     places: dict[int, int] = {}

@@ -72,17 +72,12 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     Rows without an id are left out. Of rows that share one, that with the greatest text stays.
     Texts with an id of their own are not aggregated.
     """
-    named = docs.filter(F.isnotnull("doc_id"))
-    counts = named.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+    rows = boxed(docs).filter(F.isnotnull("doc_id"))
+    counts = rows.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
     repeated = checkpoint(counts.filter("n_rows > 1").select("doc_id"), "repeated-ids")
-    row = F.struct(*(named[position] for position in range(len(named.columns))))
-    chosen = (
-        named.join(repeated, named["doc_id"] == repeated["doc_id"], "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row"))
-    )
-    single = named.join(repeated, named["doc_id"] == repeated["doc_id"], "left_anti")
-    return single.union(chosen.select("row.*"))
+    greatest = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
+    chosen = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest)
+    return rows.join(repeated, "doc_id", "left_anti").select("row.*").union(chosen.select("row.*"))
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:

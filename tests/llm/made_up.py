@@ -11,6 +11,7 @@ from tests.support import frame
 CLASHING = (
     "row text_hash n_rows score predicted label kept root component_id n_shingles spans features"
     " path words seed place start length ids key offset sequence_id shard payload sha256 address"
+    " row.text"
 ).split()
 
 
@@ -60,7 +61,7 @@ def sample_texts(spark, data_dir: str) -> dict[int, str]:
 
 
 def tuples(df, *columns) -> list[tuple]:
-    return sorted(map(tuple, df.select(*columns or df.columns).collect()), key=repr)
+    return sorted(map(tuple, df.select(*columns or "*").collect()), key=repr)
 
 
 def in_order(rows) -> list[tuple]:
