@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from demandcast.llm import jobs, warc
+from demandcast.llm.__main__ import main
 from demandcast.llm.archive import read_archive, write_archive
 from tests.llm.made_up import LONG_TEXT, in_order, tuples, with_clashes
 from tests.support import frame
@@ -109,6 +110,9 @@ def test_an_altered_or_missing_payload_fails_the_read(spark, tmp_path, damaged):
         read_archive(spark, f"{tmp_path}/bad").collect()
 
 
-def test_the_job_lists_every_sample_page(spark, sample_data):
+def test_the_job_archives_and_lists_every_sample_page(spark, sample_data, tmp_path):
+    index, archive = str(tmp_path / "index"), str(tmp_path / "archive")
+    main(["archive_pages", "--data", sample_data, "--output", index, "--archive-dir", archive])
     pages = jobs.read_table(spark, sample_data, "pages").collect()
-    assert tuples(jobs.archive_pages(spark, sample_data).drop("url")) == expected_index(pages)
+    assert tuples(spark.read.parquet(index).drop("url")) == expected_index(pages)
+    assert read_archive(spark, archive).count() == len(pages)
