@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _lowest_neighbour(edges: DataFrame, end: str, other_end: str) -> DataFrame:
     """The edges with the ``lowest`` neighbour below one of their ends, if it has any."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF(end, "lowest")
-    return join_group_values(edges, lowest, [end], [other_end], "left")
+    # Spark would take the salted copies for as small as the stored edges, and broadcast them.
+    return join_group_values(edges, lowest.hint("merge"), [end], [other_end], "left")
 
 
 def _jump(edges: DataFrame) -> DataFrame:

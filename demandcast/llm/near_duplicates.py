@@ -22,7 +22,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,11 +113,13 @@ def _groups(texts: DataFrame, likeness: Likeness, block_shingles: int) -> DataFr
         ),
         "originals",
     )
-    copied = originals.filter("n_copies > 1").select("set_key", "original")
+    copied = originals.filter("n_copies > 1").select("set_key", "original").hint("merge")
     copies = join_group_values(sets.select("set_key", "doc_id"), copied, ["set_key"], ["doc_id"])
 
     seats = _meetings(originals.select(F.col("original").alias("doc_id"), "buckets"))
-    seated = _describe(texts.join(seats, "doc_id"), likeness, "registers", "shingles")
+    # The texts stream past the seats, unsorted.
+    wanted = texts.join(seats.hint("shuffle_hash"), "doc_id")
+    seated = _describe(wanted, likeness, "registers", "shingles")
     links = _confirmed_links(checkpoint(seated, "shingles"), likeness, block_shingles)
     roots = connected_components(copies.select("doc_id", "original").union(links))
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
