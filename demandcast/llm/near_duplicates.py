@@ -181,7 +181,9 @@ def _meetings(sketches: DataFrame) -> DataFrame:
 def _confirmed_links(seated: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
     """Enough links to connect all documents that are linked within a meeting."""
     weight = (F.col("n_shingles") + DOCUMENT_SHINGLES) / block_shingles
-    sizes = seated.groupBy("meeting").agg(F.ceil(F.sum(weight)).alias("n_blocks"))
+    sizes = seated.groupBy("meeting").agg(
+        F.ceil(F.sum(weight)).alias("n_blocks"), F.min("n_shingles").alias("smallest")
+    )
     crowded = checkpoint(sizes.filter("n_blocks > 1"), "crowded")
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     blocked = seated.join(crowded, "meeting", "left").withColumn(
@@ -216,7 +218,9 @@ def _could_link(seated: DataFrame, likeness: Likeness) -> DataFrame:
     )
     shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     counted = seated.join(lacking, ["meeting", "doc_id"], "left")
-    return counted.filter(likeness.reached(shared, shared + F.col("n_shingles"))).drop("n_private")
+    # At best, a partner has all of these shingles and is as small as any in the meeting.
+    total = F.col("n_shingles") + F.greatest(shared, "smallest")
+    return counted.filter(likeness.reached(shared, total)).drop("n_private")
 
 
 def _deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
