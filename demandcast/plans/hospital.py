@@ -108,12 +108,17 @@ class Hospital:
     def datasets(self) -> list[Dataset]:
         """The plan's sections, in order. All feeds are checked first, then each is scanned once."""
         self.warehouse.tables([*EVENT_FEEDS, "specialties", "calendar_days"])
-        main = self.main_site_demand()
+        main, satellites, admitted = concurrently(
+            self.warehouse.spark,
+            self.main_site_demand,
+            partial(self.attendance_extract, SATELLITE_FEEDS),
+            self.admission_extract,
+        )
         return [
             self.main_site(main),
-            self.satellite_sites(),
+            self.satellite_sites(satellites),
             self.ambulance_arrivals(main),
-            self.admissions(),
+            self.admissions(admitted),
         ]
 
     def plan(self) -> PlanRun:
