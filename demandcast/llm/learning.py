@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.corpus import texts_of
+from demandcast.functions.values import shared
+from demandcast.llm.corpus import ROW_KEY, text_hash, texts_of
 
 LONG_TEXT_BYTES = 32 * 1024
 
@@ -39,9 +40,9 @@ def training_sample(
 ) -> DataFrame:
     """Whole texts with their ``label``, at most ``max_rows`` of them and ``max_bytes`` in all.
 
-    They are taken in the order of a hash of their ids, so the sample does not depend on how the
-    tables are laid out. Labels other than 0 and 1, and labels that disagree about a document,
-    are ignored.
+    They are taken in the order of a hash of their ids, which ``place`` records, so the sample does
+    not depend on how the tables are laid out. Labels other than 0 and 1, and labels that disagree
+    about a document, are ignored.
     """
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = (
@@ -54,18 +55,20 @@ def training_sample(
         .orderBy(*order)
         .limit(max_rows)
     )
-    so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        texts_of(docs)
-        .join(F.broadcast(chosen), "doc_id")
-        .filter(F.octet_length("text") <= max_bytes)
-        .distinct()
-        .orderBy(*order, "text")
+    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    fitting = labelled.filter(F.octet_length("text") <= max_bytes).distinct()
+    candidates = shared(fitting.select("*", text_hash()))
+    # The cut is made on sizes alone: ``max_rows`` long texts could be far too much for one task.
+    so_far = Window.orderBy(*order, "text_hash").rowsBetween(Window.unboundedPreceding, 0)
+    admitted = (
+        candidates.select(*ROW_KEY, F.octet_length("text").alias("n_bytes"))
+        .orderBy(*order, "text_hash")
         .limit(max_rows)
-        .withColumn("n_bytes", F.sum(F.octet_length("text")).over(so_far))
-        .filter(F.col("n_bytes") <= max_bytes)
-        .drop("n_bytes")
+        .withColumns({"place": F.count("*").over(so_far), "total": F.sum("n_bytes").over(so_far)})
+        .filter(F.col("total") <= max_bytes)
     )
+    sample = candidates.join(F.broadcast(admitted), list(ROW_KEY))
+    return sample.select("doc_id", "text", "label", "place")
 
 
 def fit_in_task[Model](
@@ -73,7 +76,8 @@ def fit_in_task[Model](
 ) -> Model:
     """Train on a ``training_sample`` on an executor. Only the model's arrays come back."""
 
-    def fit(rows: pa.Table) -> pa.Table:
+    def fit(unordered: pa.Table) -> pa.Table:
+        rows = unordered.sort_by("place")
         model = train(Examples(rows["text"].combine_chunks(), rows["label"].to_numpy()))
         packed = io.BytesIO()
         np.savez(packed, *astuple(model))

@@ -100,7 +100,7 @@ def test_the_sample_is_bounded_and_has_only_clear_labels(spark):
 
     def sample(table, max_rows: int, max_bytes: int) -> list[str]:
         rows = training_sample(table, labels, "mark", max_rows, max_bytes).collect()
-        return [row.text for row in rows]
+        return [row.text for row in sorted(rows, key=lambda row: row.place)]
 
     everything = sample(docs, 100, 10_000)
     assert sorted(everything) == [f"text {n:5}" for n in range(40) if n != 1]
@@ -108,6 +108,16 @@ def test_the_sample_is_bounded_and_has_only_clear_labels(spark):
     assert sample(docs, 100, 35) == everything[:3]
 
 
+def test_the_sample_is_cut_without_gathering_or_rereading_texts(spark, small_data, capsys):
+    docs, labels = (jobs.read_table(spark, small_data, name) for name in ("documents", "labels"))
+    sample = training_sample(docs, labels, "toxic", 1_000, 50_000)
+    assert 0 < sum(len(row.text.encode()) for row in sample.collect()) <= 50_000
+    sample.explain()
+    steps = capsys.readouterr().out.partition("== Initial Plan ==")[0].splitlines()
+    with_texts = "\n".join(step for step in steps if "text#" in step)
+    assert "TakeOrdered" not in with_texts and with_texts.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_every_odd_row_is_scored_by_its_whole_text(spark, name):
     fit, score, _ = CLASSIFIERS[name]
