@@ -6,7 +6,7 @@ false positives among them. Results say where a secret is, and never what it is.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,10 +38,10 @@ from demandcast.operators.joins import join_null_safe
 
 REDACTED = "[REDACTED]"
 
+_CHAR_SPAN, _BYTE_SPAN = ("start_char", "end_char"), ("start_byte", "end_byte")
 _COLUMNS = {
     "shape": pa.string(),
-    "start_char": pa.int64(),
-    "end_char": pa.int64(),
+    **dict.fromkeys(_CHAR_SPAN + _BYTE_SPAN, pa.int64()),
     "features": pa.list_(pa.float64()),
 }
 
@@ -103,12 +103,12 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None)
     Whole texts are searched. Null and empty texts have no candidates. Rows with a null or repeated
     id are scanned like any other, and an empty table gives an empty result.
     """
-    return _scan(docs, model, path).drop("text_hash")
+    return _scan(docs, model, path).drop("text_hash", *_BYTE_SPAN)
 
 
 def redact_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None) -> DataFrame:
     """All rows and columns, with ``REDACTED`` for each secret that ``scan_secrets`` finds."""
-    spans = F.array_sort(F.collect_set(F.struct("start_char", "end_char")))
+    spans = F.array_sort(F.collect_set(F.struct(*_BYTE_SPAN)))
     found = _scan(docs, model, path).filter("is_secret").groupBy(*ROW_KEY).agg(spans.alias("spans"))
     joined = join_null_safe(boxed(docs), checkpoint(found, "secrets"), ROW_KEY, "left")
     text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_redact(clean_text("row.text")))
@@ -116,10 +116,25 @@ def redact_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None
 
 
 def _redact(text: Column) -> Column:
-    starts = F.array_prepend(F.col("spans.end_char"), F.lit(0).cast("long"))
-    ends = F.array_append(F.col("spans.start_char"), F.length(text).cast("long"))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start))
-    return F.array_join(kept, REDACTED)
+    """Cut by bytes, as Spark would walk the text from its start to find each character."""
+
+    def cut(data: Column) -> Column:
+        starts = F.array_prepend(F.col("spans.end_byte"), F.lit(0).cast("long"))
+        ends = F.array_append(F.col("spans.start_byte"), F.length(data).cast("long"))
+        kept = F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start))
+        return F.array_join(kept.cast("array<string>"), REDACTED)
+
+    # As a function's argument, the text is encoded once and not again for every span.
+    return F.transform(F.array(text.cast("binary")), cut)[0]
+
+
+def _located(text: str) -> Iterator[tuple[str, int, int, int, int]]:
+    """Each candidate's shape, and its span in characters and in bytes, from first to last."""
+    reached = end_byte = 0
+    for shape, start, end in sorted(candidate_spans(text), key=lambda span: span[1]):
+        start_byte = end_byte + len(text[reached:start].encode())
+        reached, end_byte = end, start_byte + len(text[start:end].encode())
+        yield shape, start, end, start_byte, end_byte
 
 
 def _scan(docs: DataFrame, model: SecretFilter, path: str | None) -> DataFrame:
@@ -129,14 +144,14 @@ def _scan(docs: DataFrame, model: SecretFilter, path: str | None) -> DataFrame:
         found = []
         for row in np.flatnonzero(pc.match_substring_regex(batch["text"], ANY_SHAPE)):
             text, origin = batch["text"][row].as_py(), batch["path"][row].as_py()
-            for shape, start, end in candidate_spans(text):
+            for shape, start, end, *in_bytes in _located(text):
                 described = features(Finding.at(origin, text, start, end), dictionary, leanings)
-                found.append((row, shape, start, end, described))
+                found.append((row, shape, start, end, *in_bytes, described))
         return {name: [row[n] for row in found] for n, name in enumerate(("row", *_COLUMNS))}
 
     texts = texts_of(docs, text_hash(), clean_text(path or F.lit("")).alias("path"))
     candidates = map_texts(texts, work, **_COLUMNS)
     judged = model.forest.transform(candidates.withColumn("features", array_to_vector("features")))
     score = vector_to_array("probability")[1].alias("score")
-    scored = judged.select(*ROW_KEY, "shape", "start_char", "end_char", score)
+    scored = judged.select(*ROW_KEY, "shape", *_CHAR_SPAN, *_BYTE_SPAN, score)
     return scored.withColumn("is_secret", F.col("score") >= model.threshold)

@@ -95,6 +95,12 @@ def test_redaction_keeps_every_odd_row_and_all_but_the_secrets(spark, model):
     assert redact_secrets(documents(spark, []), model).count() == 0
 
 
+def test_thousands_of_secrets_at_the_end_of_a_huge_text_are_all_redacted(spark, model):
+    dump = "漢字🙂 " * 300_000 + 'password: {0}\né token = "{0}"\n' * 2_000
+    redacted = redact_secrets(documents(spark, [(1, dump.format(HEX_KEY))]), model).first().text
+    assert redacted.splitlines() == dump.format(REDACTED).splitlines()
+
+
 def test_the_job_finds_the_tokens_in_the_sample_and_nothing_else(spark, large_data):
     docs = jobs.read_table(spark, large_data, "documents").collect()
     pattern = re.compile(r'(?i)token = "(\w+)"')
