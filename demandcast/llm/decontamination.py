@@ -37,6 +37,8 @@ from demandcast.operators.joins import join_group_values, join_null_safe
 MAX_BROADCAST_SEEDS = 1_000_000
 FILTER_BITS_PER_SEED = 128
 MAX_FILTER_BITS = 1 << 29
+# A region answers for the hits in this many words, or in as many as the longest item has.
+REGION_WORDS = 1_000
 # A seed's places in the filter are its own bits from these positions on.
 _PROBES = (0, 11, 22, 33)
 
@@ -99,14 +101,16 @@ def drop_contaminated(
 def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     items = _items(benchmark, tolerance)
     item_seeds = items.select("item", F.inline("seeds")).toDF("item", "item_place", "seed")
-    n_seeds = item_seeds.count()
+    sizes = F.sum(F.size("seeds")), F.max(F.size("words"))
+    n_seeds, longest_item = (size or 0 for size in items.agg(*sizes).first())
 
     def join_benchmark(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
         if n_seeds <= MAX_BROADCAST_SEEDS:
             return rows.join(F.broadcast(side), key)
         return join_group_values(rows, side.hint("merge"), [key], ["region"])
 
-    regions = _regions(texts_of(docs, text_hash()), _bloom_filter(item_seeds, n_seeds), tolerance)
+    bits = _bloom_filter(item_seeds, n_seeds)
+    regions = _regions(texts_of(docs, text_hash()), bits, longest_item, tolerance)
     hits = join_benchmark(regions.select("region", F.inline("seeds")), item_seeds, "seed")
     alignments = hits.selectExpr("region", "item", "place - item_place AS shift").distinct()
     wanted = items.filter("size(seeds) > 0").selectExpr("item", "item_id", "words AS item_words")
@@ -118,12 +122,14 @@ _NUMBERS = pa.list_(pa.int64())
 _SEEDS = pa.list_(pa.struct({"place": pa.int64(), "seed": pa.int64()}))
 
 
-def _seed_lists(found: list[tuple[np.ndarray, np.ndarray]], firsts: np.ndarray) -> pa.ListArray:
-    """Deal (word, seed) pairs out to the stretches of words that start at ``firsts``."""
+def _seed_lists(
+    found: list[tuple[np.ndarray, np.ndarray]], firsts: np.ndarray, origins: np.ndarray
+) -> pa.ListArray:
+    """Deal (word, seed) pairs out to the stretches from ``firsts``, counting from ``origins``."""
     places, seeds = map(np.concatenate, zip(*found))
     order = np.argsort(places, kind="stable")
     bounds = np.append(np.searchsorted(places[order], firsts), len(places))
-    within = places[order] - np.repeat(firsts, np.diff(bounds))
+    within = places[order] - np.repeat(origins, np.diff(bounds))
     fields = [within, seeds[order].view(np.int64)]
     return as_lists(pa.StructArray.from_arrays(fields, ["place", "seed"]), bounds)
 
@@ -138,7 +144,7 @@ def _items(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
             found.append((places, seeds[places]))
         return {
             "words": as_lists(words.hashes.view(np.int64), words.bounds),
-            "seeds": _seed_lists(found, words.bounds[:-1]),
+            "seeds": _seed_lists(found, words.bounds[:-1], words.bounds[:-1]),
         }
 
     texts = benchmark.select("item_id", clean_text().alias("text")).distinct()
@@ -171,7 +177,20 @@ def _may_contain(bits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return places
 
 
-def _regions(texts: DataFrame, bits: np.ndarray, tolerance: Tolerance) -> DataFrame:
+def cut_regions(firsts: np.ndarray, ends: np.ndarray, margin: int) -> tuple[np.ndarray, ...]:
+    """Cut stretches of words into cores: each core's first, and its span with ``margin`` added.
+
+    A region travels with each of its alignments, so a text that quotes a whole benchmark must not
+    be one region. With the longest item as margin, any item that hits a core is seen whole.
+    """
+    size = max(REGION_WORDS, margin)
+    n_cores = -(-(ends - firsts) // size)
+    firsts, ends = firsts.repeat(n_cores), ends.repeat(n_cores)
+    cores = firsts + size * ranges(np.zeros_like(n_cores), n_cores)
+    return cores, np.maximum(cores - margin, firsts), np.minimum(cores + size + margin, ends)
+
+
+def _regions(texts: DataFrame, bits: np.ndarray, margin: int, tolerance: Tolerance) -> DataFrame:
     shared_bits = texts.sparkSession.sparkContext.broadcast(bits)
 
     def work(batch: pa.RecordBatch) -> dict:
@@ -181,7 +200,8 @@ def _regions(texts: DataFrame, bits: np.ndarray, tolerance: Tolerance) -> DataFr
             places = words.fit(_may_contain(shared_bits.value, seeds), span)
             found.append((places, seeds[places]))
         hits = np.unique(np.concatenate([places for places, _ in found]))
-        firsts, ends = words.around(hits, tolerance.window, tolerance.window)
+        stretches = words.around(hits, tolerance.window, tolerance.window)
+        cores, firsts, ends = cut_regions(*stretches, margin)
         inside, bounds = ranges(firsts, ends - firsts), bounds_of(ends - firsts)
         start_chars, end_chars = words.characters(inside)
         return {
@@ -189,7 +209,7 @@ def _regions(texts: DataFrame, bits: np.ndarray, tolerance: Tolerance) -> DataFr
             "words": as_lists(words.hashes[inside].view(np.int64), bounds),
             "start_chars": as_lists(start_chars, bounds),
             "end_chars": as_lists(end_chars, bounds),
-            "seeds": _seed_lists(found, firsts),
+            "seeds": _seed_lists(found, cores, firsts),
         }
 
     lists = dict.fromkeys(("words", "start_chars", "end_chars"), _NUMBERS)

@@ -1,6 +1,7 @@
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from demandcast.llm import decontamination, jobs
@@ -76,6 +77,19 @@ def test_odd_rows_and_items(spark):
     assert tuples(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_regions_stay_short_however_long_the_stretch_of_hits():
+    cores, firsts, ends = decontamination.cut_regions(np.array([5, 90]), np.array([60, 10**6]), 40)
+    assert (cores[0], firsts[0], ends[0], ends[-1]) == (5, 5, 60, 10**6)
+    assert (ends - firsts).max() == decontamination.REGION_WORDS + 2 * 40
+
+
+def test_a_text_that_quotes_a_whole_benchmark_has_each_item_once_and_whole(spark):
+    items = [(n, text_of(prose(13 + n % 60, 100 + n))) for n in range(2_000)]
+    dump = "\n".join(text for _, text in items)
+    found = benchmark_overlaps(documents(spark, [(1, dump)]), benchmark_of(spark, items)).collect()
+    assert sorted((row.item_id, dump[row.start_char : row.end_char]) for row in found) == items
+
+
 def test_empty_tables_overlap_nothing(spark):
     rows = [(1, text_of(ITEM))]
     assert benchmark_overlaps(documents(spark, []), benchmark_of(spark, rows)).count() == 0
