@@ -20,7 +20,7 @@ from demandcast.llm.decontamination import benchmark_overlaps
 from demandcast.llm.learning import in_fold
 from demandcast.llm.licenses import scan_licenses
 from demandcast.llm.near_duplicates import Likeness, near_duplicate_groups
-from demandcast.llm.packing import pack_pieces
+from demandcast.llm.packing import assemble_sequences, pack_pieces
 from demandcast.llm.secret_examples import starter_findings
 from demandcast.llm.secret_scan import SecretFilter, fit_secret_filter, scan_secrets
 from demandcast.llm.tokens import Encoder, cut_pieces
@@ -97,6 +97,14 @@ def packed_pieces(
     return pack_pieces(pieces.drop("ids"), WINDOW)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The packed sequences' ids, padded with the end id unless their length is a power of two."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return assemble_sequences(pack_pieces(pieces, WINDOW), WINDOW, END_ID, pad_powers_of_two=False)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that repeats, perhaps with edits, an earlier document's."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
@@ -119,6 +127,7 @@ JOBS = (
     quality_scores,
     toxicity_scores,
     packed_pieces,
+    training_sequences,
     repeated_passages,
     secret_findings,
 )

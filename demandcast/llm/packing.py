@@ -55,10 +55,13 @@ def pack_pieces(pieces: DataFrame, window: int, depth: int = DEPTH) -> DataFrame
     return stored.join(places, "key").select("piece.*", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, window: int, pad_id: int, pad_powers_of_two: bool = True
+) -> DataFrame:
     """Per sequence: ``n_tokens``, the ``ids`` padded to ``window``, and its ``pieces`` in order.
 
-    The pieces' offsets are the boundaries that an attention mask needs.
+    The pieces' offsets are the boundaries that an attention mask needs. Without
+    ``pad_powers_of_two``, a sequence whose length is a power of two stays as long as it is.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(
@@ -66,10 +69,12 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    as_it_is = (F.bit_count("n_tokens") == 1) & F.lit(not pad_powers_of_two)
+    length = F.when(as_it_is, F.col("n_tokens")).otherwise(window).cast("int")
     return sequences.select(
         "sequence_id",
         "n_tokens",
-        F.rpad(ids, window * ID_TYPE.itemsize, padding).alias("ids"),
+        F.rpad(ids, length * ID_TYPE.itemsize, padding).alias("ids"),
         F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
     )
 

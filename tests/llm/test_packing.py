@@ -101,6 +101,16 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark, encoder, ids_of):
     assert in_order(found) == in_order(cut)
 
 
+@pytest.mark.parametrize(("pad", "lengths"), [(True, [8, 8, 8, 8]), (False, [1, 8, 4, 8])])
+def test_sequences_of_a_power_of_two_can_go_unpadded(spark, pad, lengths):
+    columns = "sequence_id long, offset long, doc_id long, start long, length long, ids binary"
+    sizes = (1, 3, 4, 8)
+    pieces = frame(spark, columns, [(n, 0, n, 0, n, np.ones(n, ID_TYPE).tobytes()) for n in sizes])
+    sequences = sorted(assemble_sequences(pieces, 8, pad_id=9, pad_powers_of_two=pad).collect())
+    expected = [[1] * n + [9] * (length - n) for n, length in zip(sizes, lengths)]
+    assert [np.frombuffer(row.ids, ID_TYPE).tolist() for row in sequences] == expected
+
+
 def test_no_documents_make_no_sequences_and_overlong_pieces_are_refused(spark, encoder):
     assert pack_pieces(cut_pieces(documents(spark, []), encoder, 16), 16).count() == 0
     with pytest.raises(ValueError, match="no length from 1 to 16"):
@@ -116,3 +126,16 @@ def test_the_job_packs_the_sample_with_little_padding(spark, sample_data, ids_of
             expected.append((doc.doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
     assert sorted(row[:5] for row in found) == sorted(expected)
     assert_packed(found, 4096, most_padding=0.01)
+
+
+def test_the_sequences_of_the_job_give_back_every_document(spark, small_data, ids_of):
+    pieces = []
+    for sequence in jobs.training_sequences(spark, small_data).collect():
+        ids, n_tokens = np.frombuffer(sequence.ids, ID_TYPE).tolist(), sequence.n_tokens
+        assert len(ids) == (n_tokens if n_tokens.bit_count() == 1 else 4096)
+        pieces += [(p.doc_id, p.start, ids[p.offset :][: p.length]) for p in sequence.pieces]
+    restored = defaultdict(list)
+    for doc_id, _, ids in sorted(pieces):
+        restored[doc_id] += ids
+    docs = jobs.read_table(spark, small_data, "documents").collect()
+    assert restored == {doc.doc_id: ids_of(doc.text) for doc in docs}
