@@ -21,7 +21,7 @@ from demandcast.sources.schemas import SchemaError
 # The columns that the model adds, and with which it would overwrite a key of the same name.
 MODEL_COLUMNS = frozenset(
     """
-    actual anchor_actual anchor_mean anchor_month annual_level base cal_year cells complete
+    actual amount anchor_actual anchor_mean anchor_month annual_level base cal_year cells complete
     forecast growth growth_defaulted method missing_moys month_start moy n_months n_ratios phase
     previous_moy previous_year ratio seasonal_mean seasonal_means total uplift
     """.split()

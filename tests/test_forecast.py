@@ -162,6 +162,7 @@ def test_impossible_horizons_are_refused(change):
     [
         ("name string, month_start date, actual int", ["ward"], "ward is missing"),
         ("method string, month_start date, actual int", ["method"], "method is reserved"),
+        ("amount string, month_start date, actual int", ["amount"], "amount is reserved"),
         ("name string, month_start string, actual int", ["name"], "must be a date"),
         ("month_start date, actual int", [], "needs a key"),
     ],
