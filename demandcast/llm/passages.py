@@ -8,6 +8,8 @@
 4. A seed's first occurrence may lie in a document with only a scrap of the passage, which then
    hides the real source. So wherever shared seeds run on without a passage having been found,
    steps 2 and 3 are repeated with every window of ``min_words`` words there as a seed.
+5. An edited repeat has no such window. So around each seed that is still unexplained, the text is
+   held against all earlier holders of that seed, and step 3 is repeated with those that fit.
 
 The corpus is shuffled once, as hashed words. It then stays where it is, and all else comes to it.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.llm.chaining import Run, align_chain, collinear_chains, diagonal_runs
+from demandcast.llm.contexts import SourceSearch
 from demandcast.llm.corpus import as_blobs, checkpoint, map_texts, texts_of, unique_documents
 from demandcast.llm.words import Hashes, bounds_of, ranges, spaced_words
 from demandcast.session import cached
@@ -83,7 +86,10 @@ def repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -> DataF
         places = matches.join(doubtful, "seed").groupBy("doc_id")
         windows = _whole_windows(words, places.agg(F.collect_list("place").alias("places")), rule)
         hidden = _outside(_match(checkpoint(windows, "windows")), found)
-        return found.union(_align(words, _chain(hidden, rule.min_words, 0, rule), rule))
+        found = found.union(_align(words, _chain(hidden, rule.min_words, 0, rule), rule))
+        search = SourceSearch(rule.min_words, rule.min_identity, rule.seed_words)
+        edited = _chain(search.rematch(words, matches, found), rule.min_words, 0, rule)
+        return found.union(_outermost(_align(words, edited, rule)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -202,6 +208,14 @@ def _outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other. Of equal spans, that with the fewest edits stays."""
+    order = "first_word", F.desc("end_word"), "n_edits", "source_doc_id", "source_first_word"
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = passages.withColumn("reached", F.max("end_word").over(before))
+    return reached.filter("reached IS NULL OR reached < end_word").drop("reached")
+
+
 def _doubtful_seeds(matches: DataFrame, rule: Repetition) -> DataFrame:
     """The rarest seed of every stretch of matches that could be an exact repeat."""
     ahead = Window.partitionBy("doc_id").orderBy("place")

@@ -94,11 +94,28 @@ def test_earlier_scraps_and_stutters_hide_no_repeat(spark):
         *(text_of(shared[start : start + 30]) for start in (0, 15, 30)),
         *(text_of(prose(5, n), shared, prose(5, -n)) for n in range(10, 40)),
         *(text_of(*rng.choices(lines, k=6)) for _ in range(60)),
+        text_of(substituted(shared, [30])),
     ]
     found = repeated_passages(documents(spark, enumerate(texts))).collect()
     assert_sound_and_complete(found, dict(enumerate(texts)))
     hidden = sorted((row.doc_id, row.source_doc_id, *row[2:4]) for row in found if row.doc_id < 33)
     assert hidden == [(n, 3, 5, 65) for n in range(4, 33)]
+    edited = [tuple(row[name] for name in SPANS) for row in found if row.doc_id == 93]
+    assert edited == [(93, 0, 60, 3, 5, 1)]
+
+
+def test_a_source_is_found_behind_many_holders_of_its_lines(spark, monkeypatch):
+    monkeypatch.setattr("demandcast.llm.contexts.PART_CONTEXTS", 32)
+    lines = [prose(20, n) for n in range(15)]
+    shared = [word for line in lines for word in line]
+    # Made up for the test: the lines backwards and apart, then in order, then with edits.
+    texts = [
+        *(text_of(*(line + [f"gap{n}"] * 30 for line in lines[::-1])) for n in range(90)),
+        *[text_of(shared)] * 2,
+        text_of(substituted(shared, range(30, 300, 30))),
+    ]
+    found = repeated_passages(documents(spark, enumerate(texts)))
+    assert tuples(found, *SPANS) == [(91, 0, 300, 90, 0, 0), (92, 0, 300, 90, 0, 9)]
 
 
 def test_odd_rows_and_removal(spark):
