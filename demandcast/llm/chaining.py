@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import cycle, pairwise
+from itertools import cycle, pairwise, product
+from math import ceil
 from operator import ne
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ LONGEST_GAP = 5_000
 # An extension gives up once its score has fallen this many edits' worth below its best.
 DROP_EDITS = 4
 
+# The words taken from the text and from its source, and the edits among them.
+Extension = tuple[int, int, int]
+
 
 class Run(NamedTuple):
     """Seed matches on one diagonal, from ``(x, y)`` to ``length`` words further in both texts."""
@@ -40,6 +44,11 @@ class Passage(NamedTuple):
     def identity(self) -> float:
         return 1 - self.n_edits / max(self.x_end - self.x, self.y_end - self.y, 1)
 
+    def widened(self, back: Extension, on: Extension) -> Passage:
+        x, x_end, y, y_end, n_edits = self
+        n_edits += back[2] + on[2]
+        return Passage(x - back[0], x_end + on[0], y - back[1], y_end + on[1], n_edits)
+
 
 class FenwickMax:
     """The largest value stored below a given place, in logarithmic time."""
@@ -103,12 +112,17 @@ def collinear_chains(runs: Sequence[Run], seed_words: int) -> Iterator[tuple[flo
 
 
 def align_chain(
-    text: list[int], source: list[int], chain: Sequence[Run], min_identity: float
+    text: list[int],
+    source: list[int],
+    chain: Sequence[Run],
+    min_identity: float,
+    stretch_to: int = 0,
 ) -> Iterator[Passage]:
     """The passages along a chain, extended at both ends.
 
     The chain is cut wherever the edits since the passage's start cost more than it has earned,
-    and each passage ends where its score was highest. So all keep to ``min_identity``.
+    and each passage ends where its score was highest. So all keep to ``min_identity``. One that
+    then has fewer words than ``stretch_to`` goes on to that length, if it can and still keep to it.
     """
     cost = 1 / max(1 - min_identity, 1e-9)
     corners = [(run.x + n, run.y + n) for run in chain for n in (0, run.length)]
@@ -132,12 +146,48 @@ def align_chain(
         if x_end >= reached:
             back = _extend(text[reached:x][::-1], source[:y][::-1], cost)
             on = _extend(text[x_end:], source[y_end:], cost)
-            n_edits = back[2] + sum(step[0] for step in steps[first:last]) + on[2]
-            reached = x_end + on[0]
-            yield Passage(x - back[0], reached, y - back[1], y_end + on[1], n_edits)
+            core = Passage(x, x_end, y, y_end, sum(step[0] for step in steps[first:last]))
+            passage = core.widened(back, on)
+            reached = passage.x_end
+            if passage.x_end - passage.x < stretch_to:
+                passage = _stretch(text, source, x, y, stretch_to, min_identity) or passage
+            yield passage
         first = last + 1
 
 
+def _stretch(
+    text: list[int], source: list[int], x: int, y: int, min_words: int, min_identity: float
+) -> Passage | None:
+    """Of the passages through ``(x, y)`` that are long and alike enough, the best, if any."""
+    most_edits = ceil(2 * min_words * (1 / min_identity - 1))
+    backs = _ends(text[:x][::-1], source[:y][::-1], most_edits)
+    ons = _ends(text[x:], source[y:], most_edits)
+    passages = (Passage(x, x, y, y, 0).widened(*ends) for ends in product(backs, ons))
+    fitting = [p for p in passages if p.x_end - p.x >= min_words and p.identity >= min_identity]
+    return max(fitting, key=lambda p: p.x_end - p.x - 2 * p.n_edits, default=None)
+
+
+def _ends(left: list[int], right: list[int], most_edits: int) -> Iterator[Extension]:
+    """For each number of edits, the furthest alignment of the starts to end in two equal words."""
+    front = {0: 0}
+    for n_edits in range(most_edits + 1):
+        onward: dict[int, int] = {}
+        ends = []
+        for diagonal, x in front.items():
+            y = x - diagonal
+            if x > len(left) or y > len(right):
+                continue
+            while x < len(left) and y < len(right) and left[x] == right[y]:
+                x, y = x + 1, y + 1
+            if not n_edits or (x > 1 and y > 1 and left[x - 2 : x] == right[y - 2 : y]):
+                ends.append((x, y, n_edits))
+            for turn, step in ((0, 1), (1, 1), (-1, 0)):
+                onward[diagonal + turn] = max(onward.get(diagonal + turn, 0), x + step)
+        if ends:
+            yield max(ends)
+        front = onward
+
+
 def _substitutions(left: list[int], right: list[int]) -> int:
     return 0 if left == right else sum(map(ne, left, right))
 

@@ -40,7 +40,18 @@ _ROUNDING = 1e-6
 class SourceSearch:
     min_words: int
     min_identity: float
-    seed_words: int
+
+    @property
+    def seed_words(self) -> int:
+        """So many consecutive words of a passage stay equal, wherever its edits fall."""
+        most_edits = (1 - self.min_identity) * self.min_words
+        return min(int(self.min_words / (most_edits + 1)), BLOCK_WORDS) or 1
+
+    @property
+    def min_seeds(self) -> int:
+        """How many of its seeds a passage keeps, if each edit breaks as many as it can."""
+        kept_share = 1 - self.seed_words * (1 - self.min_identity)
+        return ceil(kept_share * self.min_words - self.seed_words + 1 - _ROUNDING)
 
     @property
     def flank(self) -> int:
@@ -200,7 +211,7 @@ class SourceSearch:
         text, source = own[first:end].tolist(), other.tolist()
         for seed in np.flatnonzero(seeds & ~np.append(False, seeds[:-1])).tolist():
             run = Run(self.flank + seed - int(first), self.flank + seed, 0)
-            for passage in align_chain(text, source, [run], self.min_identity):
+            for passage in align_chain(text, source, [run], self.min_identity, self.min_words):
                 if passage.x_end - passage.x >= self.min_words:
                     return seed
         return None

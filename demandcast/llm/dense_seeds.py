@@ -1,0 +1,134 @@
+"""Matching a seed at every word of a corpus, and keeping those that a passage cannot do without.
+
+So many seeds would be too costly as rows. They are dealt to buckets as compressed columns: first by
+seed, to count them, and then those that several texts have by text, to see them side by side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import batched, pairwise
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demandcast.llm.contexts import BLOCK_WORDS
+from demandcast.llm.corpus import checkpoint, slices
+from demandcast.llm.words import mix, unpacked
+
+BUCKET_SEEDS = 500_000
+# The seeds are counted in so many shares, one after the other, so that only one is on disk.
+N_SHARES = 2
+
+_DEALT = "bucket long, columns binary"
+_MATCH = ("doc_id", "place", "source_doc_id", "source_place")
+
+
+def telling_matches(hashed: DataFrame, seed_words: int, min_seeds: int, reach: int) -> DataFrame:
+    """Occurrences of seeds, each with the first in the corpus.
+
+    Where two texts share ``min_seeds`` within ``reach`` words, the rarest is among them for both.
+    """
+
+    def count(dealt: pa.Table) -> pa.Table:
+        columns = _shared(*_gather(dealt, 3))
+        return _deal(mix(columns[0].view(np.uint64)) % n_buckets, columns)
+
+    def choose(dealt: pa.Table) -> pa.Table:
+        return pa.table(list(_telling(_gather(dealt, 5), min_seeds, reach)), _MATCH)
+
+    def seeds_of(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in batched(slices(batch["words"]), 4):
+                texts = batch[some[0].start : some[-1].stop]
+                words = unpacked(texts["words"])
+                seeds = words.grams(range(seed_words))
+                chosen = words.fit(np.flatnonzero(seeds % N_SHARES == share), seed_words)
+                rows, seeds = words.rows[chosen], seeds[chosen] // N_SHARES
+                ids, places = texts["doc_id"].to_numpy()[rows], chosen - words.bounds[rows]
+                columns = [ids, places, seeds.astype(np.uint32)]
+                yield from _deal((seeds >> 32) % n_buckets, columns).to_batches()
+
+    def counted(share: int) -> DataFrame:
+        seeds = hashed.mapInArrow(partial(seeds_of, share), _DEALT)
+        return checkpoint(seeds.groupBy("bucket").applyInArrow(count, _DEALT), "shared-seeds")
+
+    n_words = (hashed.agg(F.sum(F.length("words"))).first()[0] or 0) // 4
+    n_buckets = 1 + n_words // (N_SHARES * BUCKET_SEEDS)
+    shared = reduce(DataFrame.union, map(counted, range(N_SHARES)))
+    return shared.groupBy("bucket").applyInArrow(choose, ", ".join(f"{n} long" for n in _MATCH))
+
+
+def _deal(buckets: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
+    """A row for each bucket. Bytes of equal rank lie together, the first column as its steps."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    buckets, values = buckets[order].view(np.int64), np.stack([each[order] for each in columns])
+    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    compressor, packed = zstandard.ZstdCompressor(1), []
+    for first, end in pairwise([*firsts, len(order)]):
+        own = values[:, first:end].astype(np.int64)
+        own[0, 1:] = np.diff(own[0])
+        packed.append(compressor.compress(own[:, :, None].view(np.uint8).swapaxes(1, 2).tobytes()))
+    return pa.table({"bucket": buckets[firsts], "columns": pa.array(packed, pa.binary())})
+
+
+def _gather(dealt: pa.Table, n_columns: int) -> np.ndarray:
+    decompressor, parts = zstandard.ZstdDecompressor(), []
+    for packed in dealt["columns"].to_pylist():
+        ranks = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(n_columns, 8, -1)
+        own = ranks.swapaxes(1, 2).copy().view(np.int64)[:, :, 0]
+        own[0] = np.cumsum(own[0])
+        parts.append(own)
+    return np.concatenate(parts, axis=1)
+
+
+def _shared(ids: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
+    """The matches of the seeds that several texts have, and how often each seed occurs."""
+    keys = np.sort(seeds << 32 | np.arange(len(seeds)))
+    is_new = np.concatenate([[True], np.diff(keys >> 32) != 0, [True]])
+    repeated = np.flatnonzero(~(is_new[:-1] & is_new[1:]))
+    order, firsts = keys[repeated] & 0xFFFFFFFF, np.flatnonzero(is_new[repeated])
+    ids, places, counts = ids[order], places[order], np.diff(firsts, append=len(order))
+
+    def of_seed(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return extreme.reduceat(values, firsts).repeat(counts)
+
+    sources = of_seed(np.minimum, ids)
+    source_places = of_seed(np.minimum, np.where(ids == sources, places, places.max(initial=0)))
+    shared = sources < of_seed(np.maximum, ids)
+    return [each[shared] for each in (ids, places, sources, source_places, counts.repeat(counts))]
+
+
+def _telling(shared: np.ndarray, min_seeds: int, reach: int) -> np.ndarray:
+    """The matches that can be the rarest of ``min_seeds``; of a row of them, one for each block."""
+    shared = shared[:, np.lexsort(shared[1::-1])]
+    ids, places, sources, source_places, counts = np.ascontiguousarray(shared)
+    positions = places + (np.cumsum(np.diff(ids, prepend=ids[0]) != 0) << 32)
+    is_kept = _has_company(positions, counts, min_seeds - 1, reach)
+    # Within a stutter the same seeds recur. Their first and last turns will do.
+    for period in range(1, BLOCK_WORDS):
+        recurs = positions[period:] - positions[:-period] == period
+        for column in (sources, source_places):
+            recurs &= column[period:] == column[:-period]
+        is_kept[period:-period] &= ~(recurs[period:] & recurs[:-period])
+    ids, places, sources, source_places = kept = shared[:4, is_kept]
+    blocks = np.stack([ids, sources, places - source_places, source_places // BLOCK_WORDS])
+    return kept[:, np.diff(blocks, prepend=-1).any(axis=0)]
+
+
+def _has_company(positions: np.ndarray, counts: np.ndarray, wanted: int, reach: int) -> np.ndarray:
+    """Whether each seed has ``wanted`` others within ``reach`` that are at least as frequent."""
+    missing, undecided = np.full(len(counts), wanted), np.arange(len(counts))
+    around, their_counts = np.pad(positions, reach, constant_values=-reach), np.pad(counts, reach)
+    for step in range(1, reach):
+        own, own_counts, has_more = positions[undecided], counts[undecided], False
+        for others in (undecided + reach - step, undecided + reach + step):
+            is_near = abs(around[others] - own) < reach
+            missing[undecided] -= is_near & (their_counts[others] >= own_counts)
+            has_more = has_more | is_near
+        undecided = undecided[has_more & (missing[undecided] > 0)]
+    return missing <= 0

@@ -8,10 +8,12 @@
 4. A seed's first occurrence may lie in a document with only a scrap of the passage, which then
    hides the real source. So wherever shared seeds run on without a passage having been found,
    steps 2 and 3 are repeated with every window of ``min_words`` words there as a seed.
-5. An edited repeat has no such window. So around each seed that is still unexplained, the text is
-   held against all earlier holders of that seed, and step 3 is repeated with those that fit.
+5. An edited repeat has no such window, and may have lost all its seeds. So every word gets a seed
+   too short for the allowed edits to break them all. What is still unexplained is held against all
+   earlier holders of these, and step 3 is repeated with those that fit, from a single seed on.
 
-The corpus is shuffled once, as hashed words. It then stays where it is, and all else comes to it.
+The corpus is shuffled as hashed words, which then stay where they are, and once more as the seeds
+of step 5. Steps 1 to 4 explain most repeats in linear work, and so leave little to compare there.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from demandcast.llm.chaining import Run, align_chain, collinear_chains, diagonal_runs
 from demandcast.llm.contexts import SourceSearch
 from demandcast.llm.corpus import as_blobs, checkpoint, map_texts, texts_of, unique_documents
-from demandcast.llm.words import Hashes, bounds_of, ranges, spaced_words
+from demandcast.llm.dense_seeds import telling_matches
+from demandcast.llm.words import Hashes, ranges, spaced_words, unpacked
 from demandcast.session import cached
 
 _SEED_COLUMNS = {"place": pa.int32(), "seed": pa.int64(), "is_first": pa.bool_()}
@@ -72,7 +75,8 @@ def repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -> DataF
 
     It has ``doc_id`` and ``source_doc_id``, the spans in both in words counted from 0 (from
     ``first_word`` up to ``end_word``), ``n_edits`` and ``identity``. Every exact repeat of
-    ``min_words`` overlaps a reported passage; an edited one is found if a few seeds survive.
+    ``min_words`` overlaps a reported passage. An edited one is looked for wherever its edits fall,
+    from two equal words to two equal words, as a single one is often equal by chance.
 
     Words are split at ASCII white space, with A-Z in lower case, over the whole text. Null and
     short texts have no passages, nor does a text repeat itself. Of equal sources the smallest id
@@ -87,9 +91,10 @@ def repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -> DataF
         windows = _whole_windows(words, places.agg(F.collect_list("place").alias("places")), rule)
         hidden = _outside(_match(checkpoint(windows, "windows")), found)
         found = found.union(_align(words, _chain(hidden, rule.min_words, 0, rule), rule))
-        search = SourceSearch(rule.min_words, rule.min_identity, rule.seed_words)
-        edited = _chain(search.rematch(words, matches, found), rule.min_words, 0, rule)
-        return found.union(_outermost(_align(words, edited, rule)))
+        search = SourceSearch(rule.min_words, rule.min_identity)
+        dense = telling_matches(words, search.seed_words, search.min_seeds, search.flank)
+        edited = _chain(search.rematch(words, dense, found), rule.min_words, 0, rule)
+        return found.union(_outermost(_align(words, edited, rule, stretch_to=rule.min_words)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -124,12 +129,6 @@ def _hashed(texts: DataFrame) -> DataFrame:
     return hashed.repartition(n_partitions, "doc_id").sortWithinPartitions("doc_id")
 
 
-def _unpack(blobs: pa.Array) -> Hashes:
-    packed = blobs.to_pylist()
-    hashes = np.frombuffer(b"".join(packed), np.uint32)
-    return Hashes(hashes, bounds_of([len(words) // hashes.itemsize for words in packed]))
-
-
 def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     """The extreme of each value and the ``window - 1`` after it, as far as there are any."""
     values, covered = values.copy(), 1
@@ -142,7 +141,7 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
 
 def _minimizers(hashed: DataFrame, rule: Repetition) -> DataFrame:
     def work(batch: pa.RecordBatch) -> dict:
-        words = _unpack(batch["words"])
+        words = unpacked(batch["words"])
         seeds = words.grams(range(rule.seed_words))
         whole = words.fit(np.arange(len(seeds)), rule.seed_words + rule.window - 1)
         smallest = np.zeros_like(seeds)
@@ -161,7 +160,7 @@ def _whole_windows(hashed: DataFrame, wanted: DataFrame, rule: Repetition) -> Da
     """As seeds, all windows of ``min_words`` that hold one of a text's ``places``."""
 
     def work(batch: pa.RecordBatch) -> dict:
-        words, places = _unpack(batch["words"]), batch["places"]
+        words, places = unpacked(batch["words"]), batch["places"]
         origins = np.repeat(words.bounds[:-1], places.value_lengths().to_numpy())
         firsts, ends = words.around(np.sort(origins + places.flatten()), rule.min_words, 1)
         chosen = words.fit(ranges(firsts, ends - firsts), rule.min_words)
@@ -269,7 +268,9 @@ def _chain(matches: DataFrame, seed_words: int, min_reach: int, rule: Repetition
     return checkpoint(by_document.mapInArrow(work, from_arrow_schema(_CHAINS)), "chains")
 
 
-def _align(hashed: DataFrame, chains: DataFrame, rule: Repetition) -> DataFrame:
+def _align(
+    hashed: DataFrame, chains: DataFrame, rule: Repetition, stretch_to: int = 0
+) -> DataFrame:
     """The passages along the chains. Of a source, only the words around a chain travel."""
 
     def passages_of(chain: dict) -> Iterator[dict]:
@@ -278,7 +279,7 @@ def _align(hashed: DataFrame, chains: DataFrame, rule: Repetition) -> DataFrame:
             for side in ("x", "y")
         )
         runs = [Run(run["x"] - x, run["y"] - y, run["length"]) for run in chain["runs"]]
-        for passage in align_chain(text, source, runs, rule.min_identity):
+        for passage in align_chain(text, source, runs, rule.min_identity, stretch_to):
             if passage.x_end - passage.x >= rule.min_words:
                 spans = dict(zip(_SPANS, np.add(passage, (x, x, y, y, 0))))
                 yield {**{key: chain[key] for key in _PAIR}, **spans, "identity": passage.identity}

@@ -128,6 +128,13 @@ def plain_words(texts: pa.Array) -> Words:
     return _split(pc.utf8_lower(letters), _ALPHANUMERIC)
 
 
+def unpacked(blobs: pa.Array) -> Hashes:
+    """The words of texts that are stored as hashes of four bytes each."""
+    packed = blobs.to_pylist()
+    hashes = np.frombuffer(b"".join(packed), np.uint32)
+    return Hashes(hashes, bounds_of([len(words) // hashes.itemsize for words in packed]))
+
+
 def _split(texts: pa.Array, table: bytes) -> Words:
     encoded = texts.cast(pa.large_binary()).to_pylist()
     text_starts = 1 + bounds_of(np.array([len(text) + 1 for text in encoded]))

@@ -118,6 +118,22 @@ def test_a_source_is_found_behind_many_holders_of_its_lines(spark, monkeypatch):
     assert tuples(found, *SPANS) == [(91, 0, 300, 90, 0, 0), (92, 0, 300, 90, 0, 9)]
 
 
+def test_short_passages_are_found_wherever_the_allowed_edits_fall(spark):
+    rng = random.Random(0)
+    cases = [(50, range(2, 50, 5)), (50, range(20, 30)), (60, range(2, 14)), (99, range(4, 99, 5))]
+    cases += [(n, rng.sample(range(2, n - 2), n // 5)) for n in range(50, 101)]
+    too_edited = (50, range(4, 48, 4))
+    rows = []
+    # Copies corrupted for the test.
+    for n, (length, places) in enumerate([*cases, too_edited]):
+        shared = prose(length, n)
+        rows.append((n, text_of(prose(n, 100 + n), shared, prose(20, 200 + n))))
+        rows.append((100 + n, text_of(prose(30, 300 + n), substituted(shared, places, n))))
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert_sound_and_complete(found, dict(rows))
+    assert sorted(row[:2] for row in found) == [(100 + n, n) for n in range(len(cases))]
+
+
 def test_odd_rows_and_removal(spark):
     ending = text_of(LONG_TEXT.split()[-60:])
     rows = [*ODD_ROWS, *[(1_000, f"Él dijo:  {ending}\nFin")] * 2, (None, ending)]
