@@ -4,6 +4,10 @@ A candidate *block* is a stretch of text around runs of three words that some te
 compressed with each template as a raw zstandard dictionary: the more of the block a template
 explains, the more bytes it saves. The few templates that save most are compared with the block
 word by word, which confirms one of them and tells exactly how the wording differs.
+
+A block reaches as far as a statement with one of its runs could, however that was edited. Where it
+stays unexplained, each stretch of runs is tried alone, as a scrap of a long licence nearby can
+crowd the template of a short notice out of the few.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from demandcast.llm.corpus import map_texts, texts_of
 from demandcast.llm.license_texts import Template, standard_templates
-from demandcast.llm.words import plain_words
+from demandcast.llm.words import Words, plain_words
 
 CUE_WORDS = 3
 MARGIN_WORDS = 4
@@ -81,6 +85,10 @@ class Statement(NamedTuple):
     def n_different(self) -> int:
         return sum(max(map(len, difference)) for difference in self.differences)
 
+    @property
+    def score(self) -> int:
+        return self.n_equal - self.n_different
+
     @property
     def similarity(self) -> float:
         return self.n_equal / (self.n_equal + self.n_different)
@@ -94,20 +102,40 @@ class Scanner:
         if min(map(len, self._wordings), default=0) < CUE_WORDS:
             raise ValueError(f"there must be templates, of {CUE_WORDS} words or more each")
         self._reach = 2 * max(map(len, self._wordings))
+        self._fewest_equal = MIN_SIMILARITY * np.array(list(map(len, self._wordings)))
+        self._word_counts = {
+            word: np.array([wording.count(word) for wording in self._wordings])
+            for word in set().union(*self._wordings)
+        }
         words = plain_words(pa.array([template.text for template in templates]))
         whole = words.fit(np.arange(len(words.hashes)), CUE_WORDS)
-        self._cues = pa.array(np.unique(words.grams(range(CUE_WORDS))[whole]))
+        cues, kinds = np.unique(words.grams(range(CUE_WORDS))[whole], return_inverse=True)
+        self._cues = pa.array(cues)
+        # From a cue, a statement can reach over the rest of its template and all words it may add.
+        rows = words.rows[whole]
+        added = np.ceil(words.counts[rows] * (1 / MIN_SIMILARITY - 1)).astype(int)
+        self._before, self._after = np.zeros((2, len(cues)), int)
+        np.maximum.at(self._before, kinds, whole - words.bounds[rows] + added + MARGIN_WORDS)
+        np.maximum.at(self._after, kinds, words.bounds[rows + 1] - whole + added + MARGIN_WORDS)
 
     def scan(self, batch: pa.RecordBatch) -> dict:
         words = plain_words(batch["text"])
-        is_cue = pc.is_in(words.grams(range(CUE_WORDS)), self._cues)
-        cues = words.fit(np.flatnonzero(is_cue), CUE_WORDS)
-        found = []
-        for first, end in zip(*words.around(cues, MARGIN_WORDS, CUE_WORDS + MARGIN_WORDS)):
-            for offset, statement in self._read(words.spelling(first, end)):
-                edges = first + offset + np.array([statement.first, statement.end - 1])
-                starts, ends = words.characters(edges)
-                found.append((words.rows[first], starts[0], ends[1], *self._report(statement)))
+        grams = words.grams(range(CUE_WORDS))
+        cues = words.fit(np.flatnonzero(pc.is_in(grams, self._cues)), CUE_WORDS)
+        kinds = np.searchsorted(self._cues.to_numpy(), grams[cues])
+        wide = _merged(words, cues, self._before[kinds], self._after[kinds])
+        narrow = words.around(cues, MARGIN_WORDS, CUE_WORDS + MARGIN_WORDS)
+        found, is_free = [], np.ones(len(grams), bool)
+        for block in (*zip(*wide), *zip(*narrow)):
+            turns = np.flatnonzero(np.diff(is_free[slice(*block)], prepend=False, append=False))
+            for first, end in block[0] + turns.reshape(-1, 2):
+                if np.searchsorted(cues, first) >= np.searchsorted(cues, end - CUE_WORDS, "right"):
+                    continue
+                for offset, statement in self._read(words.spelling(first, end)):
+                    edges = first + offset + np.array([statement.first, statement.end - 1])
+                    is_free[edges[0] : edges[1] + 1] = False
+                    starts, ends = words.characters(edges)
+                    found.append((words.rows[first], starts[0], ends[1], *self._report(statement)))
         return {name: [row[n] for row in found] for n, name in enumerate(("row", *_COLUMNS))}
 
     def savings(self, block: Wording) -> np.ndarray:
@@ -138,17 +166,27 @@ class Scanner:
 
     def _explain(self, block: Wording, offset: int) -> Iterator[Statement]:
         """The best confirmed statement in the block and those on either side of it, in order."""
-        if len(block) < CUE_WORDS:
+        if len(block) < CUE_WORDS or not (best := self._best(block)):
             return
+        # Other statements in the block may have crowded out the template that fits this one best.
+        start = max(best.first - MARGIN_WORDS, 0)
+        own = block[start : best.end + MARGIN_WORDS]
+        if own != block and (alone := self._best(own)) and alone.score >= best.score:
+            best = alone._replace(first=start + alone.first, end=start + alone.end)
+        yield from self._explain(block[: best.first], offset)
+        yield best._replace(first=offset + best.first, end=offset + best.end)
+        yield from self._explain(block[best.end :], offset + best.end)
+
+    def _best(self, block: Wording) -> Statement | None:
+        # No template can be confirmed unless the block has enough of its words, in any order.
+        present = sum(self._word_counts.get(word, 0) for word in set(block))
+        if not np.any(present >= self._fewest_equal):
+            return None
         saved = self.savings(block)
         winners = [n for n in np.argsort(-saved, kind="stable")[:N_WINNERS] if saved[n] > 0]
         compared = (self._compare(n, saved[n], block) for n in sorted(winners))
         confirmed = [each for each in compared if each.similarity >= MIN_SIMILARITY]
-        if confirmed:
-            best = max(confirmed, key=lambda each: each.n_equal - each.n_different)
-            yield from self._explain(block[: best.first], offset)
-            yield best._replace(first=offset + best.first, end=offset + best.end)
-            yield from self._explain(block[best.end :], offset + best.end)
+        return max(confirmed, key=lambda each: each.score, default=None)
 
     def _compare(self, template: int, saved: int, block: Wording) -> Statement:
         expected = self._wordings[template]
@@ -177,6 +215,16 @@ class Scanner:
         )
 
 
+def _merged(
+    words: Words, cues: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """As ``Words.around``, but with a reach of its own for each cue."""
+    firsts = np.sort(np.maximum(cues - before, words.bounds[words.rows[cues]]))
+    ends = np.sort(np.minimum(cues + after, words.bounds[words.rows[cues] + 1]))
+    apart = np.append(firsts, len(words.hashes)) >= np.append(0, ends)
+    return firsts[apart[:-1]], ends[apart[1:]]
+
+
 def _without_strays(runs: list[Match]) -> list[Match]:
     """The best stretch of equal runs, less the words that the block adds between them."""
     best, current, score, best_score = [], [], 0, 0

@@ -50,6 +50,20 @@ def test_differences_in_wording_decide_the_verdict(spark):
     ]
 
 
+def test_a_whole_clause_added_to_a_licence_is_its_difference(spark):
+    # A restriction made up for the test.
+    clause, mit = "but never for military or other hostile ends", MIT.split()
+    cases = [(at, text_of([clause] * n)) for at in (30, 45, 60) for n in (1, 3)]
+    texts = [text_of(mit[:at], [added], mit[at:]) for at, added in cases]
+    texts.append(TEMPLATES[3].text.replace("Neither", f"{clause} Neither"))
+    rows = [(n, embedded(text, n)) for n, text in enumerate(texts)]
+    found = sorted(scan_licenses(documents(spark, rows)).collect())
+    assert [(row.closest_id, row.verdict, row.differences) for row in found] == [
+        *(("MIT", "altered", [("", added)]) for _, added in cases),
+        ("BSD-3-Clause", "altered", [("", clause)]),
+    ]
+
+
 def test_all_statements_of_a_long_run_are_found_in_order(spark):
     text = f"All rights reserved. {MIT} {GPL_NOTICE} " * 12
     found = sorted(scan_licenses(documents(spark, [(1, text)])).collect())
