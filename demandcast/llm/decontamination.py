@@ -47,8 +47,9 @@ _PROBES = (0, 11, 22, 33)
 class Tolerance:
     """An overlap is ``window`` consecutive words of an item with at most ``substitutions``.
 
-    An item shorter than the window must occur whole. One with fewer than ``shortest_item`` words
-    is not looked for, as ordinary text would contain it by chance.
+    An item shorter than the window must occur at full length, with at most ``short_substitutions``.
+    One with fewer than ``shortest_item`` words is not looked for, as ordinary text would contain it
+    by chance.
     """
 
     window: int = 13
@@ -66,10 +67,23 @@ class Tolerance:
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"no mask fits around substitutions at {changed}")
 
+    @property
+    def short_substitutions(self) -> int:
+        return min(self.substitutions, 1) if self.shortest_item >= 3 else 0
+
+    @property
+    def short_masks(self) -> list[str]:
+        """Masks that leave out every third word, so that one of them misses any substitution."""
+        if not self.short_substitutions:
+            return ["1" * self.shortest_item]
+        thirds = "110" * self.shortest_item
+        return sorted({thirds[start : start + self.shortest_item].strip("0") for start in range(3)})
+
     def seeds(self, words: Words) -> Iterator[tuple[int, bool, np.ndarray]]:
         """For each mask: its span, whether it is for short items, and the seed at every word."""
-        for number, mask in enumerate(("1" * self.shortest_item, *self.masks)):
-            yield len(mask), number == 0, words.grams(_offsets(mask)) + np.uint64(number)
+        for number, mask in enumerate((*self.short_masks, *self.masks)):
+            for_short = number < len(self.short_masks)
+            yield len(mask), for_short, words.grams(_offsets(mask)) + np.uint64(number)
 
 
 def _offsets(mask: str) -> list[int]:
@@ -223,7 +237,9 @@ def _verify(aligned: DataFrame, tolerance: Tolerance) -> DataFrame:
     Word ``i`` of the item lies against word ``i + shift`` of the region.
     """
     n_words, shift = F.size("item_words"), F.col("shift")
-    needed = F.when(n_words < tolerance.window, n_words).otherwise(
+    is_inside = (shift >= 0) & (shift + n_words <= F.size("words"))
+    spared = F.when(is_inside, tolerance.short_substitutions).otherwise(0)
+    needed = F.when(n_words < tolerance.window, n_words - spared).otherwise(
         tolerance.window - tolerance.substitutions
     )
     equal = F.filter(

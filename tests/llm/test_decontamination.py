@@ -45,6 +45,19 @@ def test_any_two_substitutions_in_a_window_are_found_but_no_three(spark, monkeyp
     assert tuples(found, "doc_id", "first_word", "n_words", "n_substituted") == in_order(expected)
 
 
+def test_any_one_substitution_in_a_short_item_is_found_but_no_two(spark):
+    items = {length: prose(length, length) for length in range(6, 13)}
+    cases = [(size, at) for size in items for n in range(3) for at in combinations(range(size), n)]
+    rows = [
+        (n, text_of(prose(n % 20, 20 + n), substituted(items[size], at), prose(n % 3, -n - 9)))
+        for n, (size, at) in enumerate(cases)
+    ]
+    benchmark = benchmark_of(spark, [(size, text_of(item)) for size, item in items.items()])
+    found = benchmark_overlaps(documents(spark, rows), benchmark)
+    expected = [(n, size) for n, (size, at) in enumerate(cases) if len(at) <= 1]
+    assert tuples(found, "doc_id", "item_id") == in_order(expected)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask fits"):
         Tolerance(masks=("1111111",))
