@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.sources.parquet import read_parquet
@@ -49,15 +49,24 @@ def write_feed(df: DataFrame, file_format: str, path: str) -> None:
     df.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
 
 
-def read_feed(spark: SparkSession, file_format: str, path: str, schema: Schema) -> DataFrame:
+def read_feed(
+    spark: SparkSession,
+    file_format: str,
+    path: str,
+    schema: Schema,
+    partitions: Column | None = None,
+) -> DataFrame:
     """Read an export under a declared schema.
 
     A column that any one file lacks is refused, at the latest when it is read, and so is a
-    malformed value. Neither turns into nulls that would silently lower the counts.
+    malformed value. Neither turns into nulls that would silently lower the counts. Of partitioned
+    Parquet, only the folders that meet the condition ``partitions`` are opened.
     """
     _check_format(file_format)
     if file_format == "parquet":
-        return read_parquet(spark, [path], schema, feed=path)
+        return read_parquet(spark, [path], schema, partitions)
+    if partitions is not None:
+        raise ValueError(f"{file_format} exports are not read by partition")
     return (_read_csv if file_format == "csv" else _read_json)(spark, path, schema)
 
 

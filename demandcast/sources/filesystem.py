@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_files(df: DataFrame) -> int:
+    """How many files Spark has listed for ``df``. Their names stay where they are."""
+    return len(df._jdf.inputFiles())
 
 
 class FileSystem:

@@ -1,76 +1,94 @@
-"""Reading Parquet so that a column which any one file lacks is refused.
+"""Reading Parquet so that a column which any one file lacks, or has in another type, is refused.
 
-Spark takes a folder's schema from one file, and reads a column that another file lacks as its
-default value, normally null. Here the default is a marker that no real row holds.
+Spark takes a folder's schema from one file, and reads a column that another file lacks as null.
+So the executors first hold every file's footer against the declared schema. The scan itself stays
+plain, and all filters and projections reach it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from demandcast.functions.codes import any_of
-from demandcast.sources.schemas import Schema, require_columns, require_names, to_ddl
+from demandcast.sources.filesystem import FileSystem, count_files
+from demandcast.sources.footers import fetched_footer, inspect_footers
+from demandcast.sources.schemas import Schema, SchemaError, to_ddl
 
-# The marker of each type. They lie above all real values, so that statistics rule them out.
-_MARKERS = {
-    "int": "2147483629",
-    "bigint": "9223372036854775783L",
-    "double": "1.797e308",
-    "string": "'\U0010ffffmissing'",
-    "date": "DATE '+99999-01-01'",
-    "timestamp": "TIMESTAMP '+99999-01-01 00:00:00Z'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '+99999-01-01 00:00:00'",
-}
+FILES_PER_TASK = 1_000
+REFUSALS_SHOWN = 5
 
 
-def read_parquet(
-    spark: SparkSession, paths: Sequence[str], schema: Schema, feed: str, **options: str
-) -> DataFrame:
-    """The declared columns of some files or folders, checked in every file by the executors.
+@dataclass(frozen=True)
+class ParquetFeed:
+    """The ``rows`` of some files, not yet checked, and these ``files`` for ``inspect_footers``."""
 
-    The search for markers reads only footers, as statistics exclude every sound row group. Spark
-    has no such shortcut for timestamps, so these are checked as and when a job reads them. Types
-    without a marker are checked in one file only.
-    """
-    sampled = require_columns(spark.read.options(**options).parquet(*paths), schema, feed)
-    if len(sampled.inputFiles()) == 1:
-        return sampled
-    marked = spark.read.options(**options).schema(with_markers(schema)).parquet(*paths)
-    timestamps = [name for name, kind in schema.items() if kind.startswith("timestamp")]
-    absent = {name: _is_absent(name, schema) for name in schema if name not in timestamps}
-    present = F.array(*(F.when(~test, name) for name, test in absent.items()))
-    lacking = marked.filter(any_of(absent.values())).select(present, "_metadata.file_path").first()
-    if lacking:
-        require_names(lacking[0] + timestamps, schema, lacking.file_path)
-    return refuse_markers(marked, schema, feed, timestamps)
-
-
-def with_markers(schema: Schema) -> StructType:
-    """A schema to read with, under which a column that a file lacks comes out as its marker."""
-    marked = StructType()
-    for field in StructType.fromDDL(to_ddl(schema)):
-        marker = _MARKERS.get(schema[field.name])
-        marked.add(field.name, field.dataType, metadata=marker and {"EXISTS_DEFAULT": marker})
-    return marked
-
-
-def refuse_markers(
-    marked: DataFrame, schema: Schema, feed: str, names: Collection[str]
-) -> DataFrame:
-    """The declared columns, of which ``names`` fail any job that meets their marker."""
+    rows: DataFrame
+    files: DataFrame
 
-    def checked(name: str) -> Column:
-        refusal = F.raise_error(f"{feed}: {name} is missing from a file")
-        return F.when(_is_absent(name, schema), refusal).otherwise(F.col(name))
 
-    columns = (checked(name) if name in names else F.col(name) for name in schema)
-    return marked.select(*(column.alias(name) for column, name in zip(columns, schema)))
+def open_parquet(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: Schema,
+    partitions: Column | None = None,
+    **options: str,
+) -> ParquetFeed:
+    """List some files or folders, and open none of them.
+
+    ``partitions`` is a condition on the columns that folder names such as ``site=01`` supply.
+    The files that it rules out are neither checked nor read.
+    """
+    rows = spark.read.options(**options).schema(to_ddl(schema)).parquet(*paths)
+    # Listed after the rows, so that a file which lands in between is not read unchecked.
+    files = list_files(spark, paths, schema, partitions, **options)
+    wanted = rows if partitions is None else rows.filter(partitions)
+    return ParquetFeed(wanted if rows.columns == list(schema) else wanted.select(*schema), files)
+
+
+def list_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: Schema,
+    partitions: Column | None = None,
+    **options: str,
+) -> DataFrame:
+    """Each file's ``path`` and ``n_bytes``, with what ``inspect_footers`` needs to check it."""
+    reader = spark.read.format("binaryFile").options(**options)
+    listing = reader.load(list(paths))
+    in_folders = {name: schema[name] for name in listing.columns[4:] if name in schema}
+    if partitions is not None:
+        typed = to_ddl(dict(listing.dtypes) | in_folders)
+        listing = reader.schema(typed).load(list(paths)).filter(partitions)
+    in_files = {name: kind for name, kind in schema.items() if name not in in_folders}
+    return listing.select(
+        "path",
+        F.col("length").alias("n_bytes"),
+        F.from_json(F.lit(json.dumps(in_files)), "map<string, string>").alias("expected"),
+        fetched_footer(FileSystem(spark, paths[0]).qualified(paths[0])).alias("footer"),
+    )
+
+
+def require_sound(*feeds: ParquetFeed) -> None:
+    """Check all files of the feeds in one job, and name the first few that are refused."""
+    files = reduce(DataFrame.union, (feed.files for feed in feeds))
+    findings = inspect_footers(files.coalesce(1 + count_files(files) // FILES_PER_TASK))
+    if refused := findings.dropna(subset="problem").orderBy("path").take(REFUSALS_SHOWN):
+        raise SchemaError("\n".join(f"{file.path}: {file.problem}" for file in refused))
 
 
-def _is_absent(name: str, schema: Schema) -> Column:
-    marker = _MARKERS.get(schema[name])
-    return F.col(name).eqNullSafe(F.expr(marker)) if marker else F.lit(False)
+def read_parquet(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: Schema,
+    partitions: Column | None = None,
+    **options: str,
+) -> DataFrame:
+    """The declared columns of what ``open_parquet`` lists, once every file has been checked."""
+    feed = open_parquet(spark, paths, schema, partitions, **options)
+    require_sound(feed)
+    return feed.rows

@@ -111,17 +111,21 @@ def require_names(found: Collection[str], schema: Schema, source: str) -> None:
         raise SchemaError(f"{source}: {'; '.join(missing)}")
 
 
-def require_columns(df: DataFrame, schema: Schema, table: str) -> DataFrame:
-    """Select the declared columns, or say all that is wrong with them before any work starts.
+def mismatches(found: Schema, schema: Schema) -> list[str]:
+    """What is wrong with each declared column that is not ``found`` with its type.
 
     Types are not coerced: a code that arrives as a number has already lost its leading zeros.
     """
-    found = dict(df.dtypes)
-    problems = [
+    return [
         f"{name} is {found[name]}, not {expected}" if name in found else f"{name} is missing"
         for name, expected in schema.items()
         if found.get(name) != expected
     ]
-    if problems:
+
+
+def require_columns(df: DataFrame, schema: Schema, table: str) -> DataFrame:
+    """Select the declared columns, or say all that is wrong with them before any work starts."""
+    found = dict(df.dtypes)
+    if problems := mismatches(found, schema):
         raise SchemaError(f"{table}: {'; '.join(problems)}")
     return df if list(found) == list(schema) else df.select(*schema)

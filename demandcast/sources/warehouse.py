@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from demandcast.functions.periods import local_time
 from demandcast.session import concurrently
 from demandcast.sources.filesystem import FileSystem
-from demandcast.sources.parquet import read_parquet, refuse_markers, with_markers
+from demandcast.sources.markers import refuse_markers, with_markers
+from demandcast.sources.parquet import open_parquet, read_parquet, require_sound
 from demandcast.sources.schemas import SCHEMAS
 
 BROADCAST_LIMIT_BYTES = 4 * 1024**2
@@ -39,12 +40,7 @@ class Warehouse:
 
         Its files are listed once, so all steps of a job see the same rows.
         """
-        if name not in self._tables:
-            rows = read_parquet(self.spark, [self.path(name)], SCHEMAS[name], name)
-            if self._as_of and "loaded_ts" in SCHEMAS[name]:
-                rows = rows.filter(F.col("loaded_ts") < local_time(self._as_of))
-            self._tables[name] = rows
-        return self._tables[name]
+        return self.tables([name])[name]
 
     def files(self, name: str) -> DataFrame:
         """A table's files: their ``name`` within the warehouse, and ``n_bytes``. None is opened."""
@@ -56,13 +52,16 @@ class Warehouse:
         """The rows in some of a table's ``files``."""
         paths = [f"{self.root}/{file}" for file in files]
         options = {} if paths == [self.path(name)] else {"basePath": self.path(name)}
-        return read_parquet(self.spark, paths, SCHEMAS[name], name, **options)
+        return read_parquet(self.spark, paths, SCHEMAS[name], **options)
 
     def tables(self, names: Collection[str]) -> dict[str, DataFrame]:
-        """Several tables by name, opened side by side."""
-        unopened = [name for name in names if name not in self._tables]
-        concurrently(self.spark, *(partial(self.table, name) for name in unopened))
-        return {name: self.table(name) for name in names}
+        """Several tables by name, listed side by side and checked in one job."""
+        if new := [name for name in names if name not in self._tables]:
+            listings = (partial(open_parquet, self.spark, [self.path(n)], SCHEMAS[n]) for n in new)
+            feeds = concurrently(self.spark, *listings)
+            require_sound(*feeds)
+            self._tables |= {name: self._known_rows(feed.rows) for name, feed in zip(new, feeds)}
+        return {name: self._tables[name] for name in names}
 
     def lookup(self, name: str) -> DataFrame:
         """A table to join events to: broadcast if its files are small, else joined by shuffle."""
@@ -92,4 +91,9 @@ class Warehouse:
             reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
         # As a glob, the path may name a single file; a plain path has to be a folder.
         rows = reader.schema(with_markers(SCHEMAS[name])).parquet(f"{self.root}/{{{name}.parquet}}")
-        return refuse_markers(rows, SCHEMAS[name], name, names=SCHEMAS[name])
+        return refuse_markers(rows, SCHEMAS[name], name)
+
+    def _known_rows(self, rows: DataFrame) -> DataFrame:
+        if self._as_of and "loaded_ts" in rows.columns:
+            return rows.filter(F.col("loaded_ts") < local_time(self._as_of))
+        return rows
