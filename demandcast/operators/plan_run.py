@@ -100,8 +100,10 @@ class PlanRun:
         return self._unpacked(self.forecast.workings(), "series", *workings, "method", "forecast")
 
     def wide(self) -> DataFrame:
-        """The forecast with one row per series and one column per month."""
-        return reports.wide_forecast(self.monthly(), self.report_keys, self.forecast.horizon)
+        """The forecast with one row per series, in order of the keys, and one column per month."""
+        keys = ["section", *unpack_key("series", _key_columns(self.datasets))]
+        in_order = self.forecast.model.orderBy("section", "series")
+        return reports.wide_forecast(in_order, keys, self.forecast.horizon)
 
     def uplifts(self) -> DataFrame:
         """Growth and yearly uplift of every series or pool, under the datasets' own key names."""

@@ -7,13 +7,13 @@ tasks. Only the sizes of the slices are accumulated in order: one row per group
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.codes import any_of
-from demandcast.functions.values import shared
 from demandcast.operators.joins import join_null_safe
 from demandcast.session import materialise
 
@@ -36,19 +36,20 @@ def _slice_extent() -> list[Column]:
     return [F.count("*").alias("_size"), F.min("_index").alias("_first")]
 
 
-def number_table(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_no``, counting all rows from 1 by ``groups`` and then in the given order.
+def number_table(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``row_no``, counting all rows from 1 in the given order.
 
-    This is for reports, whose groups are small: rows are numbered within their group, and only
-    the groups' sizes are accumulated in one task.
+    The slices' sizes, one number per partition, go into the plan as a constant. So the numbered
+    rows are a plain scan, without a window or a join.
     """
-    own = Window.partitionBy(*groups)
-    sized = df.withColumn("_place", F.row_number().over(own.orderBy(*order)))
-    sized = shared(sized.withColumn("_size", F.count("*").over(own)))
-    before = F.sum("_size").over(Window.orderBy(*groups)) - F.col("_size")
-    offsets = sized.filter("_place = 1").select(*groups, before.alias("_before"))
-    row_no = (F.col("_before") + F.col("_place")).alias("row_no")
-    return join_null_safe(sized, offsets, groups).select(*df.columns, row_no)
+    sliced = _slice(df, order)
+    extents = sorted(sliced.groupBy("_slice").agg(*_slice_extent()).collect())
+    shifts, n_before = [0] * (extents[-1][0] + 1 if extents else 1), 0
+    for number, size, first in extents:
+        shifts[number] = n_before - first + 1
+        n_before += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
+    return sliced.withColumn("row_no", F.col("_index") + shift).drop("_slice", "_index")
 
 
 def number_rows(

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import MonthSpan
-from demandcast.functions.cells import MONTH_COLUMNS, month_columns
+from demandcast.functions.cells import MONTH_COLUMNS, month_columns, sum_into_cells
 from demandcast.functions.codes import first_match
 from demandcast.functions.keys import series_label
-from demandcast.functions.periods import months_apart
+from demandcast.functions.periods import date_parts
 from demandcast.operators.feeds import union_feeds
 from demandcast.operators.ranking import number_rows, number_table
-from demandcast.operators.years import annualise
+from demandcast.operators.timeline import horizon_cells
 
 ACTUAL = "actual"
 FORECAST = "forecast"
@@ -53,23 +53,24 @@ def combine_uplifts(uplifts: DataFrame, packed: str, keys: Sequence[Sequence[str
     return uplifts.select("section", *columns, "cal_year", "growth", "uplift")
 
 
-def wide_forecast(forecast: DataFrame, keys: Sequence[str], horizon: MonthSpan) -> DataFrame:
-    """One row per series, and one column per horizon month, named ``yyyy-MM-dd``."""
-    names = {str(step): month.isoformat() for step, month in enumerate(horizon.months)}
-    return (
-        forecast.withColumn("_step", months_apart(F.lit(horizon.first), "month_start"))
-        .groupBy(*keys)
-        .pivot("_step", list(range(horizon.n_months)))
-        .agg(F.max("forecast"))
-        .withColumnsRenamed(names)
-    )
+def wide_forecast(model: DataFrame, keys: Sequence[Column | str], horizon: MonthSpan) -> DataFrame:
+    """The fitted rows of ``model`` with one column per horizon month, named ``yyyy-MM-dd``.
+
+    Each row is computed in place, so nothing is exploded, pivoted or shuffled.
+    """
+    rows = model.select(*keys, horizon_cells(horizon).alias("_cells"))
+    months = [f"_cells[{step}] AS `{month}`" for step, month in enumerate(horizon.months)]
+    return rows.selectExpr("* EXCEPT (_cells)", *months)
 
 
 def long_forecast(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Undo ``wide_forecast``: one row per filled cell. All columns but ``keys`` are months."""
-    months = [name for name in wide.columns if name not in keys]
-    cells = wide.unpivot(list(keys), months, "month_start", "forecast")
-    return cells.filter(F.isnotnull("forecast")).withColumn("month_start", F.to_date("month_start"))
+    names = [name for name in wide.columns if name not in keys]
+    months = F.expr(f"array({', '.join(f"DATE '{name}'" for name in names)})")
+    values = F.expr(f"array({', '.join(f'`{name}`' for name in names)})")
+    cells = wide.select(*keys, F.posexplode(values).alias("_step", "forecast"))
+    month_start = months[F.col("_step")].alias("month_start")
+    return cells.filter(F.isnotnull("forecast")).select(*keys, month_start, "forecast")
 
 
 def year_month_matrix(counts: DataFrame, forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,17 +78,18 @@ def year_month_matrix(counts: DataFrame, forecast: DataFrame, keys: Sequence[str
 
     Both inputs are summed to ``keys``, so coarser keys give the matrix of a pool.
     """
-    years = combine_kinds(annualise(counts, keys), annualise(forecast, keys, "forecast"))
+    actuals = counts.select(*keys, "month_start", F.col("actual").alias("_demand"))
+    forecasts = forecast.select(*keys, "month_start", F.col("forecast").alias("_demand"))
+    known = combine_kinds(actuals, forecasts).dropna(subset=["month_start", "_demand"])
+    dated = known.select("*", *date_parts())
+    years = dated.groupBy(*keys, "cal_year", "kind").agg(sum_into_cells("_demand").alias("cells"))
     return years.select(*keys, "cal_year", "kind", month_columns())
 
 
 def order_report(matrix: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, a matrix's reading order: by keys, year and kind, restarting ``within``."""
-    if within:
-        rest = [key for key in keys if key not in within]
-        numbered = number_rows(matrix, within, [*rest, "cal_year", "kind"])
-    else:
-        numbered = number_table(matrix, keys, ["cal_year", "kind"])
+    order = [*(key for key in keys if key not in within), "cal_year", "kind"]
+    numbered = number_rows(matrix, within, order) if within else number_table(matrix, order)
     return numbered.select(*keys, "cal_year", "kind", "row_no", *MONTH_COLUMNS)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import MonthSpan, add_months
+from demandcast.functions.cells import cell_of
 from demandcast.functions.codes import first_match
 from demandcast.functions.periods import month_spine
 from demandcast.functions.values import whole_units
@@ -33,23 +34,23 @@ def expand_series(series: DataFrame, months: Column) -> DataFrame:
     return expanded.withColumn("moy", F.month("month_start"))
 
 
-def chain_forecast() -> Column:
-    """The anchor carried along the seasonal ratios to a row's month.
+def chain_forecast(seasonal_mean: Column) -> Column:
+    """The anchor carried along the seasonal ratios to the month that has this mean.
 
     The product of the ratios on the way cancels down to a ratio of two seasonal means.
     """
-    return F.try_divide(F.col("anchor_actual") * F.col("seasonal_mean"), "anchor_mean")
+    return F.try_divide(F.col("anchor_actual") * seasonal_mean, "anchor_mean")
 
 
-def fallback_forecast(chained: Column) -> Column:
-    """``chained`` for the series that can be chained, and the seasonal mean for the others."""
-    return F.when(F.col("method") == CHAIN, chained).otherwise(F.col("seasonal_mean"))
+def fallback_forecast(seasonal_mean: Column) -> Column:
+    """The chained value for the series that can be chained, and the mean itself for the others."""
+    return F.when(F.col("method") == CHAIN, chain_forecast(seasonal_mean)).otherwise(seasonal_mean)
 
 
 def base_path(model: DataFrame, months: Column) -> DataFrame:
     """Each series' ``base``, its demand before growth, in those of ``months`` that it has had."""
     profiled = attach_profile(expand_series(model, months))
-    return profiled.withColumn("base", fallback_forecast(chain_forecast()))
+    return profiled.withColumn("base", fallback_forecast(F.col("seasonal_mean")))
 
 
 def apply_uplift(path: DataFrame, first_year: Column | int) -> DataFrame:
@@ -64,6 +65,16 @@ def project(model: DataFrame, horizon: MonthSpan) -> DataFrame:
     return apply_uplift(path, horizon.first.year)
 
 
+def horizon_cells(horizon: MonthSpan) -> Column:
+    """A fitted row's forecasts, one per horizon month; null in a month that the series never had."""
+
+    def forecast(month: Column) -> Column:
+        base = fallback_forecast(cell_of("seasonal_means", month))
+        return whole_units(base * compound_uplift(F.year(month), horizon.first.year))
+
+    return F.transform(month_spine(horizon.first, horizon.last), forecast)
+
+
 def build_timeline(model: DataFrame, horizon: MonthSpan) -> DataFrame:
     """The base path from each series' anchor, through the interim, to the end of the horizon.
 

@@ -63,16 +63,16 @@ class Hospital:
 
     def attendance_events(self, *carry: str) -> DataFrame:
         """The counted attendances of all sites, with the feeds' ``carry`` columns."""
-        feeds = self.warehouse.tables(MAIN_SITE_FEEDS + SATELLITE_FEEDS)
+        feeds = self._feeds(MAIN_SITE_FEEDS + SATELLITE_FEEDS)
         rules = self.settings.attendance_rules
         return extracts.attendance_events(feeds, self.warehouse.calendar, rules, carry)
 
     def attendance_extract(self, names: Sequence[str]) -> DataFrame:
-        feeds, rules = self.warehouse.tables(names), self.settings.attendance_rules
+        feeds, rules = self._feeds(names), self.settings.attendance_rules
         return extracts.extract_attendances(feeds, self.warehouse.calendar, rules)
 
     def ambulance_extract(self) -> DataFrame:
-        feeds, rules = self.warehouse.tables(MAIN_SITE_FEEDS), self.settings.attendance_rules
+        feeds, rules = self._feeds(MAIN_SITE_FEEDS), self.settings.attendance_rules
         return extracts.extract_flagged_arrivals(feeds, self.warehouse.calendar, rules)
 
     def admission_events(self, episodes: DataFrame | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ class Hospital:
 
     def main_site_demand(self) -> DataFrame:
         """Attendances and ambulance arrivals in one extract, for jobs that need both."""
-        feeds, rules = self.warehouse.tables(MAIN_SITE_FEEDS), self.settings.attendance_rules
+        feeds, rules = self._feeds(MAIN_SITE_FEEDS), self.settings.attendance_rules
         return shared(extracts.extract_main_site_demand(feeds, self.warehouse.calendar, rules))
 
     def main_site(self, extract: DataFrame | None = None) -> Dataset:
@@ -124,9 +124,15 @@ class Hospital:
     def plan(self) -> PlanRun:
         return plan_run.run_plan(self.datasets(), self.settings.config)
 
+    def _feeds(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Some tables, checked in one job with the calendar that every extract needs."""
+        tables = self.warehouse.tables([*names, "calendar_days"])
+        return {name: tables[name] for name in names}
+
     def _admission_inputs(self, episodes: DataFrame | None) -> tuple:
         warehouse = self.warehouse
-        episodes = warehouse.table("episodes") if episodes is None else episodes
+        if episodes is None:
+            episodes = self._feeds(["episodes", "specialties"])["episodes"]
         return episodes, warehouse.specialties, warehouse.calendar, self.settings.admission_rules
 
 
@@ -146,7 +152,7 @@ def publish_demand_plan(
     archive.write_run(
         settings.run_date,
         {
-            WIDE_REPORT: plan.wide().orderBy(*keys),
+            WIDE_REPORT: plan.wide(),
             UPLIFT_REPORT: plan.uplifts(),
             MATRIX_REPORT: as_series_reports(reports.order_report(plan.matrix(), keys), keys),
         },

@@ -372,8 +372,8 @@ def wide_provider_forecast(
     spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
 ) -> DataFrame:
     """Give the providers' own-growth forecast with one column per month."""
-    monthly = Providers(spark, data_dir, settings).own_growth_forecast().monthly()
-    return reports.wide_forecast(monthly, SERIES_KEYS, settings.horizon)
+    fitted = Providers(spark, data_dir, settings).own_growth_forecast()
+    return reports.wide_forecast(fitted.model, SERIES_KEYS, settings.horizon)
 
 
 def publish_pooled_run(
@@ -384,7 +384,7 @@ def publish_pooled_run(
 ) -> DataFrame:
     """Publish the providers' wide pooled forecast and its uplifts, and read the former back."""
     fitted = Providers(spark, data_dir, settings).pooled_forecast().materialised()
-    wide = reports.wide_forecast(fitted.monthly(), SERIES_KEYS, settings.horizon)
+    wide = reports.wide_forecast(fitted.model, SERIES_KEYS, settings.horizon)
     archive = open_archive(spark, output)
     archive.write_run(settings.run_date, {WIDE_REPORT: wide, UPLIFT_TABLE: fitted.uplifts()})
     return archive.read(WIDE_REPORT, settings.run_date)

@@ -5,10 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from demandcast.plans import assessment, audits, hospital, modelling, providers
+from demandcast.operators import ranking, reports
+from demandcast.plans import assessment, audits, hospital, modelling, providers, traces
 from demandcast.plans.settings import AUTUMN_2024
+from demandcast.session import materialise
 from demandcast.sources.returns import returns_within
 from demandcast.sources.warehouse import Warehouse
+from tests.made_up import write_warehouse
 from tests.support import running_ahead
 
 
@@ -130,9 +133,34 @@ def test_the_months_of_a_restatement_reach_the_scan(verbose, small_data):
     assert "LessThanOrEqual(month_text,2024-09-01)" in scan
 
 
-def test_the_admissions_scan_is_filtered_and_narrow(verbose, small_data):
-    nodes = executed_nodes(hospital.extract_admissions(verbose, small_data))
+@pytest.mark.parametrize("n_files", [1, 2])
+def test_the_admissions_scan_is_filtered_and_narrow(verbose, odd_rows, tmp_path, n_files):
+    tables = {name: odd_rows[name] for name in ("episodes", "specialties", "calendar_days")}
+    for _ in range(n_files):
+        data = write_warehouse(tmp_path, tables)
+    nodes = executed_nodes(hospital.extract_admissions(verbose, data))
     [scan] = [node for node in nodes if "FileScan" in node and "first_episode" in node]
-    assert "EqualTo(first_episode,Y)" in scan and "In(site_code" in scan
+    pushed = scan.partition("PushedFilters")[2]
+    assert "EqualTo(first_episode,Y)" in pushed and "In(site_code" in pushed
+    assert "GreaterThan(admit_ts,2013-03-31T23:59:59)" in pushed
+    assert "Or(EqualTo(patient_class,1),IsNull(discharge_ts))" in pushed
     assert "note" not in scan and "patient_id" not in scan
     assert len([node for node in nodes if node.startswith("Exchange")]) == 1
+
+
+def test_report_rows_are_numbered_without_a_window_or_a_single_task(spark, small_data, monkeypatch):
+    plan, nodes = hospital.Hospital(spark, small_data, AUTUMN_2024).plan().materialised(), []
+
+    def watched(df, purpose):
+        nodes.extend(executed_nodes(df))
+        return materialise(df, purpose)
+
+    monkeypatch.setattr(ranking, "materialise", watched)
+    nodes += executed_nodes(reports.order_report(plan.matrix(), plan.report_keys))
+    assert [node for node in nodes if node.startswith("Exchange rangepartitioning")]
+    assert not [node for node in nodes if re.search("Window|SinglePartition|Join", node)]
+
+
+def test_wide_rows_take_no_shuffle_beyond_those_of_the_fit(spark, small_data):
+    nodes = executed_nodes(traces.wide_provider_forecast(spark, small_data))
+    assert len([node for node in nodes if node.startswith("Exchange hashpartitioning")]) == 2

@@ -42,9 +42,12 @@ def test_rows_are_numbered_within_groups(table, rows):
 
 
 def test_a_whole_table_is_numbered(table, rows):
-    numbered = number_table(table.selectExpr("id DIV 7 AS week", "id"), ["week"], ["id"]).collect()
-    found = sorted((row.id, row.row_no) for row in numbered)
-    assert found == [(n, n + 1) for n in range(len(rows))]
+    numbered = number_table(table, ["name", F.desc("value"), "id"]).collect()
+    ordered = sorted(rows, key=lambda row: (row[0] or "", -row[2], row[1]))
+    assert sorted(numbered, key=lambda row: row.row_no) == [
+        (*row, place) for place, row in enumerate(ordered, start=1)
+    ]
+    assert number_table(table.limit(0), ["id"]).collect() == []
 
 
 @pytest.mark.parametrize("weight", [None, "repeats"])
