@@ -78,7 +78,7 @@ class StoredForecast:
 
     def _forecast_all(self, tables: Transaction, covered: list[int]) -> None:
         tables.set_note("covered_moys", covered)
-        self._forecast.overwrite(tables, self._forecast_rows(tables, self._history.read(tables)))
+        tables.overwrite(FORECAST_TABLE, self._forecast_rows(tables, self._history.read(tables)))
 
     def _forecast_rows(self, tables: Transaction, years: DataFrame) -> DataFrame:
         covered = F.lit(tables.note("covered_moys")).cast("array<int>")

@@ -1,8 +1,7 @@
 """Tables whose rows change at random, so that any batch would touch every partition.
 
-A batch only appends its changes, and readers resolve them against the *settled* rows. Changes
-are folded into those once they have grown to a fair share of them, so each row is rewritten a few
-times in all, and not once per batch.
+A batch only appends its changes, and readers resolve them with a grouping. Compaction is one
+ordinary rewrite of the table with what that grouping leaves.
 """
 
 from __future__ import annotations
@@ -11,13 +10,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from demandcast.operators.joins import join_null_safe
-from demandcast.sources.store import MAX_FOLDERS, Snapshot, Transaction, labelled
-
-SETTLED, RECENT = "settled", "recent"
-SETTLE_FROM_SHARE = 0.25
+from demandcast.sources.store import MAX_FOLDERS, Snapshot, Transaction
 
 
 @dataclass(frozen=True)
@@ -29,32 +24,16 @@ class RevisedTable:
     resolve: Callable[[DataFrame], DataFrame]
 
     def read(self, tables: Snapshot) -> DataFrame:
-        """The rows that count. Only keys with recent changes are resolved."""
-        settled = tables.read(self.name, [SETTLED])
-        if RECENT not in tables.folders(self.name):
-            return settled
-        changed = tables.read(self.name, [RECENT]).select(*self.keys).distinct()
-        unchanged = join_null_safe(settled, changed, self.keys, "left_anti")
-        return unchanged.unionByName(self.read_keys(tables, changed))
+        """The rows that count."""
+        return self.resolve(tables.read(self.name))
 
     def read_keys(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
         """The rows that count for the keys that occur in ``wanted``."""
         keys = wanted.select(*self.keys).distinct()
         return self.resolve(join_null_safe(tables.read(self.name), keys, self.keys, "left_semi"))
 
-    def overwrite(self, tables: Transaction, rows: DataFrame) -> None:
-        tables.overwrite(self.name, labelled(rows, F.lit(SETTLED)))
-
     def revise(self, tables: Transaction, changes: DataFrame) -> None:
-        """Add ``changes``, which must be resolved among themselves."""
-        if not tables.has_table(self.name):
-            self.overwrite(tables, changes)
-            return
-        tables.append(self.name, labelled(changes, F.lit(RECENT)))
-        if len(tables.folders(self.name).get(RECENT, [])) <= MAX_FOLDERS:
-            return
-        if tables.size(self.name, RECENT) >= SETTLE_FROM_SHARE * tables.size(self.name, SETTLED):
-            self.overwrite(tables, self.read(tables))
-        else:
-            merged = self.resolve(tables.read(self.name, [RECENT]))
-            tables.replace(self.name, labelled(merged, F.lit(RECENT)), [RECENT])
+        """Append ``changes``, and compact the table once it has over ``MAX_FOLDERS`` batches."""
+        tables.append(self.name, changes)
+        if sum(map(len, tables.folders(self.name).values())) > MAX_FOLDERS:
+            tables.overwrite(self.name, self.read(tables))

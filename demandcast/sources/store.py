@@ -109,11 +109,6 @@ class Snapshot:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
         return self._spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
 
-    def size(self, table: str, partition: str) -> int:
-        """The bytes in a partition's files."""
-        files = FileSystem(self._spark, self._root)
-        return sum(map(files.size, self.folders(table).get(partition, [])))
-
     def used_folders(self) -> set[str]:
         tables = self._state["tables"]
         partitions = (paths for table in tables for paths in self.folders(table).values())

@@ -105,10 +105,8 @@ def test_a_batch_that_touches_a_hundredth_writes_a_hundredth(spark, tmp_path, st
     assert 0 < run_on(range(0, 2_000, 100), date(2024, 9, 1)) <= 0.011 * at_first
 
 
-@pytest.mark.parametrize(("share", "n_recent"), [(0.0, 0), (100.0, 1)], ids=["settle", "merge"])
-def test_revisions_are_folded_once_they_pile_up(spark, store, monkeypatch, share, n_recent):
-    monkeypatch.setattr(revisions, "MAX_FOLDERS", 2)
-    monkeypatch.setattr(revisions, "SETTLE_FROM_SHARE", share)
+def test_revisions_are_compacted_once_they_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(revisions, "MAX_FOLDERS", 3)
     sums = revisions.RevisedTable(
         "sums", ["id"], lambda rows: rows.groupBy("id").sum("n").toDF("id", "n")
     )
@@ -116,7 +114,7 @@ def test_revisions_are_folded_once_they_pile_up(spark, store, monkeypatch, share
         with store.transaction() as tables:
             sums.revise(tables, frame(spark, "id long, n long", [(i, 1) for i in ids]))
     assert dict(sums.read(store.snapshot()).collect()) == {1: 1, 2: 3, 3: 2, None: 2}
-    assert len(store.snapshot().folders("sums").get(revisions.RECENT, [])) == n_recent
+    assert store.read("sums").count() == 4 and len(store.snapshot().used_folders()) == 1
 
 
 @pytest.mark.parametrize(
