@@ -17,6 +17,7 @@ from demandcast.config import MonthSpan
 from demandcast.functions.periods import FINANCIAL_YEAR_START
 from demandcast.incremental import merge, profiles, restatement
 from demandcast.incremental.batches import LoadBatch, load_batches
+from demandcast.incremental.deliveries import MonthlyArchive
 from demandcast.incremental.refresh import StoredForecast
 from demandcast.operators.feeds import loaded_between
 from demandcast.operators.history import usable_counts
@@ -26,6 +27,7 @@ from demandcast.plans.providers import Providers
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
 from demandcast.session import materialise
 from demandcast.sources.returns import SERIES_KEYS, returns_within, valid_returns
+from demandcast.sources.schemas import SCHEMAS
 from demandcast.sources.store import TableStore, Transaction
 from demandcast.sources.warehouse import Warehouse
 
@@ -127,3 +129,17 @@ def restate_history_months(
         corrected = restatement.without_resends(counts, SERIES_KEYS)
         restatement.restate_months(tables, corrected, SERIES_KEYS, months)
     return store.read(restatement.HISTORY_TABLE)
+
+
+def compact_episode_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take new, sound deliveries of episodes into an archive that is read by admission month.
+
+    The archive keeps all columns, and lists the files that it refused in ``refused_files``.
+    """
+    archive = MonthlyArchive(open_store(spark, output), SCHEMAS["episodes"], dated_by="admit_ts")
+    archive.take_in(Warehouse(spark, data_dir).path("episodes"))
+    return archive.read().select(
+        "month_start", "episode_id", "admit_ts", "specialty", "stay_days", "note", "loaded_ts"
+    )

@@ -53,3 +53,9 @@ RESTATED_HISTORY = f"""
         GROUP BY ALL
     ) USING ({SERIES}, month_start)
 """
+
+ARCHIVED_EPISODES = """
+    SELECT date_trunc('month', admit_ts)::DATE AS month_start,
+           episode_id, admit_ts, specialty, stay_days, note, loaded_ts
+    FROM episodes
+"""

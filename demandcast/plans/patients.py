@@ -1,4 +1,4 @@
-"""Jobs that follow patients from attendance through their stay to their return."""
+"""Jobs that follow patients between sites, and from attendance through their stay and return."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.analysis import stays
+from demandcast.analysis import diversion, stays
 from demandcast.functions.codes import is_code
 from demandcast.operators.extracts import EMERGENCY_CARE
 from demandcast.operators.feeds import join_calendar
+from demandcast.operators.plan_run import run_plan
 from demandcast.plans.delivery import open_store
 from demandcast.plans.hospital import Hospital
 from demandcast.plans.settings import AUTUMN_2024, PlanSettings
@@ -49,3 +50,17 @@ def attendance_conversion(
     emergencies = warehouse.table("main_current").filter(is_code("dept_type", EMERGENCY_CARE))
     dated = join_calendar(emergencies, warehouse.calendar, "arrival_date")
     return stays.conversion(dated, stays.stays_of(hospital.admission_events()))
+
+
+def site_closure_diversion(
+    spark: SparkSession, data_dir: str, settings: PlanSettings = AUTUMN_2024
+) -> DataFrame:
+    """Show where each smaller site's forecast attendances would go if it closed."""
+    hospital, rules = Hospital(spark, data_dir, settings), settings.attendance_rules
+    sites = [rules.main_site, *rules.satellite_sites.values()]
+    visits = hospital.attendance_events("practice_id")
+    recent = visits.filter(settings.config.recent_year.contains())
+    shares = diversion.diversion_shares(recent, sites, fallback=rules.main_site)
+    plan = run_plan([hospital.main_site(), hospital.satellite_sites()], settings.config)
+    forecast = plan.monthly().withColumnRenamed("key_2", "site")
+    return diversion.diverted_demand(forecast, shares, sites, settings.horizon)

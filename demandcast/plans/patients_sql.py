@@ -1,6 +1,11 @@
 """What the jobs of ``patients`` compute under the default settings, in DuckDB's SQL."""
 
-from demandcast.plans.hospital_sql import ADMISSION_EVENTS
+from demandcast.plans.hospital_sql import (
+    ADMISSION_EVENTS,
+    ATTENDANCE_EVENTS,
+    MAIN_SITE_FORECAST,
+    SATELLITE_FORECAST,
+)
 
 STAYS = f"""
     SELECT * FROM ({ADMISSION_EVENTS}) WHERE month_start IS NOT NULL AND specialty IS NOT NULL
@@ -64,3 +69,50 @@ CONVERSION = f"""
     FROM visits LEFT JOIN credited USING (attendance_id, patient_id, arrival_date)
     GROUP BY month_start, by_ambulance
 """
+
+DIVERTED_ATTENDANCES = f"""
+    WITH sites AS (
+        SELECT unnest(['Main Site', 'Urgent Centre', 'North Unit', 'South Unit']) AS site
+    ),
+    pairs AS (
+        SELECT one.site AS closed_site, other.site AS receiving_site,
+               (other.site = 'Main Site')::DOUBLE AS by_default
+        FROM sites one JOIN sites other ON one.site NOT IN ('Main Site', other.site)
+    ),
+    habits AS (
+        SELECT practice_id, site, count(*) AS n,
+               sum(count(*)) OVER (PARTITION BY practice_id) AS n_all
+        FROM ({ATTENDANCE_EVENTS})
+        WHERE site IS NOT NULL AND month_start BETWEEN '2023-10-01' AND '2024-09-01'
+        GROUP BY practice_id, site
+    ),
+    shares AS (
+        SELECT closed_site, receiving_site, coalesce(
+            sum(own.n * if(
+                own.practice_id IS NULL OR own.n_all = own.n,
+                by_default,
+                coalesce(there.n, 0) / (own.n_all - own.n)
+            )) / sum(own.n),
+            by_default
+        ) AS share
+        FROM pairs
+        LEFT JOIN habits own ON own.site = closed_site
+        LEFT JOIN habits there
+          ON there.site = receiving_site AND there.practice_id = own.practice_id
+        GROUP BY closed_site, receiving_site, by_default
+    ),
+    plans AS (
+        SELECT site, month_start, sum(forecast)::BIGINT AS planned
+        FROM (({MAIN_SITE_FORECAST}) UNION ALL ({SATELLITE_FORECAST})) GROUP BY ALL
+    ),
+    months AS (
+        SELECT *, (DATE '2025-04-01' + to_months(unnest(range(72))::INT))::DATE AS month_start
+        FROM shares
+    )
+    SELECT closed_site, receiving_site, months.month_start,
+           coalesce(shut.planned, 0) AS displaced, coalesce(own.planned, 0) AS baseline, share,
+           baseline + displaced * share AS expected
+    FROM months
+    LEFT JOIN plans shut ON shut.site = closed_site AND shut.month_start = months.month_start
+    LEFT JOIN plans own ON own.site = receiving_site AND own.month_start = months.month_start
+"""
