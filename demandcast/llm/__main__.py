@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from demandcast.llm.jobs import JOBS
 from demandcast.session import build_session
 
+# The further folders that some jobs need.
+FOLDERS = {"archive_dir": "a new folder to archive in", "manifest_dir": "the manifest's folder"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="demandcast.llm", description=__doc__)
@@ -18,8 +21,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="the folder that holds the input tables")
         command.add_argument("--output", required=True, help="a new folder for the result")
-        if "archive_dir" in inspect.signature(job).parameters:
-            command.add_argument("--archive-dir", required=True, help="a new folder to archive in")
+        for name in FOLDERS.keys() & inspect.signature(job).parameters.keys():
+            command.add_argument(f"--{name.replace('_', '-')}", required=True, help=FOLDERS[name])
     options = vars(parser.parse_args(argv))
     job, data_dir, output = (options.pop(name) for name in ("job", "data", "output"))
     job(build_session(), data_dir, **options).write.parquet(output)

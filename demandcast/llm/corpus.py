@@ -80,10 +80,10 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return rows.join(repeated, "doc_id", "left_anti").select("row.*").union(chosen.select("row.*"))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that cover ``texts``, each of ``SLICE_BYTES`` and one text at most."""
+def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts that cover ``texts``, each of ``n_bytes`` and one text at most."""
     before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.unique(before // SLICE_BYTES, return_index=True)[1]
+    firsts = np.unique(before // n_bytes, return_index=True)[1]
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
 
 

@@ -16,14 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm import archive, neighbours, passages, quality, toxicity, warc
+from demandcast.llm.byte_tokens import whole_pieces
+from demandcast.llm.corpus import checkpoint
 from demandcast.llm.decontamination import benchmark_overlaps
+from demandcast.llm.island_packing import pack_by_evolution
 from demandcast.llm.learning import in_fold
 from demandcast.llm.licenses import scan_licenses
+from demandcast.llm.manifest import read_manifest, write_manifest
 from demandcast.llm.near_duplicates import Likeness, near_duplicate_groups
 from demandcast.llm.packing import assemble_sequences, pack_pieces
 from demandcast.llm.secret_examples import starter_findings
 from demandcast.llm.secret_scan import SecretFilter, fit_secret_filter, scan_secrets
 from demandcast.llm.tokens import Encoder, cut_pieces
+from demandcast.llm.vector_codes import compress_vectors
+from demandcast.operators.joins import join_group_values
 from demandcast.session import scratch_folder
 
 # The number of folds, and the one whose labels each classifier never sees.
@@ -33,6 +39,8 @@ TOXICITY_FOLD = (4, 2)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 WINDOW = 4096
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+BEST_FIT_WINDOW = 1024
 
 # Pages carry no time of capture, and a WARC record must have one.
 UNDATED = datetime(1970, 1, 1)
@@ -118,6 +126,45 @@ def secret_findings(
     return scan_secrets(docs, secret_model(spark, tokenizer_dir), path="source")
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of four bytes and its error, beside the total error of its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    # In a struct, a null label is a key like any other.
+    labelled = vectors.select("vec_id", F.struct("label").alias("label"), "embedding")
+    codes, codebooks = compress_vectors(labelled)
+    codes = checkpoint(codes, "codes")
+    totals = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return join_group_values(codes, totals.hint("merge"), ["label"], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def best_fit_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each document lies in sequences of 1024 tokens, cut only if it is longer than one."""
+    tokenizer = _tokenizer_file(tokenizer_dir, BYTE_TOKENIZER_FILE)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = whole_pieces(docs, tokenizer, END_ID, BEST_FIT_WINDOW)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_by_evolution(checked, BEST_FIT_WINDOW)
+
+
+def document_proofs(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Write a Merkle manifest of the documents, and give each the proof that it is among them."""
+    return write_manifest(read_table(spark, data_dir, "documents"), manifest_dir).proofs()
+
+
+def changed_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """The documents that were altered, lost or added since a manifest was written."""
+    checked = read_manifest(spark, manifest_dir).verify(read_table(spark, data_dir, "documents"))
+    return checked.filter("NOT verified").select("doc_id", "status")
+
+
 JOBS = (
     nearest_neighbours,
     benchmark_leaks,
@@ -130,6 +177,10 @@ JOBS = (
     training_sequences,
     repeated_passages,
     secret_findings,
+    vector_codes,
+    best_fit_pieces,
+    document_proofs,
+    changed_documents,
 )
 
 
@@ -152,11 +203,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
-def _tokenizer_file(tokenizer_dir: str | None) -> Path:
+def _tokenizer_file(tokenizer_dir: str | None, name: str = TOKENIZER_FILE) -> Path:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"name the folder of {TOKENIZER_FILE}, or set TOKENIZER_DIR")
-    return Path(folder, TOKENIZER_FILE)
+        raise ValueError(f"name the folder of {name}, or set TOKENIZER_DIR")
+    return Path(folder, name)
 
 
 def _training_labels(spark: SparkSession, data_dir: str, fold: tuple[int, int]) -> DataFrame:

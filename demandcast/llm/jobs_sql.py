@@ -67,3 +67,54 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+
+def _assignment(codebooks: str) -> str:
+    return f"""
+    SELECT vec_id, label, part, point, entry,
+           list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(point, centre)])
+               AS error
+    FROM parts JOIN {codebooks} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1
+    """
+
+
+def _lloyd_round(number: int) -> str:
+    return f"""
+codebooks_{number + 1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(moved, centre) AS centre
+    FROM codebooks_{number} LEFT JOIN (
+        SELECT part, entry, list(mean ORDER BY place) AS moved FROM (
+            SELECT part, entry, place, floor(sum(value) / count(*))::BIGINT AS mean FROM (
+                SELECT part, entry, unnest(point) AS value, generate_subscripts(point, 1) AS place
+                FROM ({_assignment(f"codebooks_{number}")})
+            ) GROUP BY ALL
+        ) GROUP BY ALL
+    ) USING (part, entry)
+)"""
+
+
+VECTOR_CODES = f"""
+WITH parts AS MATERIALIZED (
+    SELECT vec_id, label, part, scaled[part * width + 1 : (part + 1) * width] AS point FROM (
+        SELECT vec_id, label, unnest(range(4)) AS part, len(embedding) // 4 AS width,
+               [floor(1024 * value::DOUBLE)::BIGINT FOR value IN embedding] AS scaled
+        FROM embeddings
+        WHERE len([1 FOR value IN embedding IF isfinite(value)]) = len(embedding)
+    )
+),
+codebooks_0 AS MATERIALIZED (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, point AS centre
+    FROM parts QUALIFY entry < 256
+),
+{",".join(map(_lloyd_round, range(4)))}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+       sum(error)::BIGINT AS error,
+       (sum(sum(error)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (
+           SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry))
+           FROM codebooks_4
+       ) AS codebooks_sha256
+FROM ({_assignment("codebooks_4")})
+GROUP BY vec_id, label
+"""

@@ -6,10 +6,11 @@ from tests.support import assert_same_table, run_sql
 STATEMENTS = {
     jobs.archive_pages: jobs_sql.ARCHIVED_PAGES,
     jobs.near_duplicates: jobs_sql.NEAR_DUPLICATE_GROUPS,
+    jobs.vector_codes: jobs_sql.VECTOR_CODES,
 }
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_a_job_matches_its_sql(spark, sample_data, job):
-    expected = run_sql(STATEMENTS[job], sample_data, ["documents", "pages"])
+    expected = run_sql(STATEMENTS[job], sample_data, ["documents", "embeddings", "pages"])
     assert_same_table(job(spark, sample_data).toArrow(), expected)
