@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import cycle, pairwise, product
 from math import ceil
 from operator import ne
@@ -16,8 +17,8 @@ import numpy as np
 
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 GAP_COST = 0.05
-# So long a gap without a seed in common is not aligned, but counts as wholly rewritten.
-LONGEST_GAP = 5_000
+# Bit vectors take memory by the square of a gap's length, so a longer one is aligned in a band.
+LONGEST_BIT_VECTOR = 5_000
 # An extension gives up once its score has fallen this many edits' worth below its best.
 DROP_EDITS = 4
 
@@ -126,9 +127,9 @@ def align_chain(
     """
     cost = 1 / max(1 - min_identity, 1e-9)
     corners = [(run.x + n, run.y + n) for run in chain for n in (0, run.length)]
-    steps = []
+    steps, gap_edits = [], partial(_gap_edits, budget=int(max(len(text), len(source)) / cost) + 1)
     # Runs, which stay on their diagonal, alternate with the gaps between them.
-    for count, (start, end) in zip(cycle([_substitutions, _gap_edits]), pairwise(corners)):
+    for count, (start, end) in zip(cycle([_substitutions, gap_edits]), pairwise(corners)):
         left, right = text[start[0] : end[0]], source[start[1] : end[1]]
         n_edits = count(left, right)
         steps.append((n_edits, max(len(left), len(right)) - cost * n_edits))
@@ -192,9 +193,32 @@ def _substitutions(left: list[int], right: list[int]) -> int:
     return 0 if left == right else sum(map(ne, left, right))
 
 
-def _gap_edits(left: list[int], right: list[int]) -> int:
-    longer = max(len(left), len(right))
-    return longer if longer > LONGEST_GAP else edit_distance(left, right)
+def _gap_edits(left: list[int], right: list[int], budget: int) -> int:
+    """Their edit distance, or any greater number if no passage could afford it."""
+    if max(len(left), len(right)) <= LONGEST_BIT_VECTOR:
+        return edit_distance(left, right)
+    return banded_distance(left, right, budget)
+
+
+def banded_distance(left: Sequence[int], right: Sequence[int], budget: int) -> int:
+    """Levenshtein distance up to ``budget``, and beyond it the longer length (Ukkonen, 1985).
+
+    Each edit widens the band by a diagonal to either side, and all are followed as far as they go.
+    """
+    n_left, n_right = len(left), len(right)
+    left, right, front = np.append(left, -1), np.append(right, -2), np.zeros(1, np.int64)
+    for n_edits in range(budget + 1):
+        diagonals = np.arange(-n_edits, n_edits + 1)
+        front = np.minimum(front, np.minimum(n_left, n_right + diagonals))
+        moving = np.flatnonzero(front >= np.maximum(diagonals, 0))
+        while len(moving):
+            moving = moving[left[front[moving]] == right[front[moving] - diagonals[moving]]]
+            front[moving] += 1
+        if abs(n_left - n_right) <= n_edits and front[n_left - n_right + n_edits] == n_left:
+            return n_edits
+        around = np.pad(front, 2, constant_values=-2)
+        front = np.maximum(np.maximum(around[:-2], around[1:-1]) + 1, around[2:])
+    return max(n_left, n_right)
 
 
 def edit_distance(left: Sequence[int], right: Sequence[int]) -> int:

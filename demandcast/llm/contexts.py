@@ -1,260 +1,311 @@
 """Searching all earlier holders of a seed for the source of a passage, not only the first.
 
-The occurrences of a seed agree on its first occurrence, so the *block* of words in which that lies
-groups them. Each brings its *context*: its own words where the block would be, and those around.
-A context that no passage explains yet is *open*, and is held against all earlier ones of its group.
+Every word gets a seed too short for the allowed edits to break them all. The occurrences of a seed
+agree on its first occurrence, so the *block* of words in which that lies groups them. Each brings
+its *context*: its own words where the block would be, and those around. A context that no passage
+explains yet is *open*, and is held against all earlier ones of its group.
 
-Large groups are dealt into tiles of bounded size. Within a tile, contexts meet through their rarest
+Large groups are dealt into tiles of bounded cost. Within a tile, contexts meet through their rarest
 pairs of consecutive words, so two that have nothing but a frequent line in common never do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import batched, pairwise
-from math import ceil
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from demandcast.llm.chaining import Run, align_chain
-from demandcast.llm.corpus import as_blobs, checkpoint, map_texts
-from demandcast.llm.words import mix, ranges
+from demandcast.functions.keys import hash_bucket
+from demandcast.llm.corpus import as_blobs, checkpoint
+from demandcast.llm.edit_bounds import LONGEST_SEED, NO_SOURCE_WORD, NO_WORD, EditBounds
+from demandcast.llm.shelves import Seeds, Shelf, Shelves
+from demandcast.llm.words import bounds_of, combine, mix, ranges, repeats
+
+BLOCK_WORDS = 32
+# A group is dealt into parts of about this weight, and a tile is one part or two. The more seeds a
+# context shares, the more others will need aligning with it, and the more it weighs.
+PART_WEIGHT = 80_000
+WEIGHTS = (12, 32)
+
+# These bound the arrays of one step within a task.
+CONTEXTS_AT_ONCE = 2_048
+HOLDERS_AT_ONCE = 500_000
+ALIGNMENTS_AT_ONCE = 1_024
+
+_PLACING = ("block", "doc_id", "anchor", "open_first", "open_end")
+_ANCHORS = pa.schema(dict.fromkeys((*_PLACING, "weight"), pa.int64()))
+_CONTEXTS = pa.schema(
+    {**dict.fromkeys((*_PLACING, "part", "n_partners"), pa.int64()), "context": pa.binary()}
+)
+_MATCH = ("source_doc_id", "place", "source_place")
+_MATCHES = pa.schema(dict.fromkeys(("doc_id", "anchor", "open_first", *_MATCH), pa.int64()))
 
-BLOCK_WORDS = 16
-# A group is dealt into parts of about this many contexts. A tile is one or two parts.
-PART_CONTEXTS = 4_096
 
-_MATCHES = pa.schema(
-    dict.fromkeys(("doc_id", "anchor", "source_doc_id", "place", "source_place"), pa.int64())
-)
-_ROUNDING = 1e-6
-
-
-@dataclass(frozen=True)
-class SourceSearch:
-    min_words: int
-    min_identity: float
-
-    @property
-    def seed_words(self) -> int:
-        """So many consecutive words of a passage stay equal, wherever its edits fall."""
-        most_edits = (1 - self.min_identity) * self.min_words
-        return min(int(self.min_words / (most_edits + 1)), BLOCK_WORDS) or 1
-
-    @property
-    def min_seeds(self) -> int:
-        """How many of its seeds a passage keeps, if each edit breaks as many as it can."""
-        kept_share = 1 - self.seed_words * (1 - self.min_identity)
-        return ceil(kept_share * self.min_words - self.seed_words + 1 - _ROUNDING)
-
-    @property
-    def flank(self) -> int:
-        """A passage that is longer than this has a part that is a passage itself."""
-        return 2 * self.min_words
-
-    @property
-    def drift(self) -> int:
-        """How far the added and dropped words of a passage can shift it within a flank."""
-        return ceil(self.flank * (1 / self.min_identity - 1))
-
-    @property
-    def pair_share(self) -> float:
-        """An edit breaks two pairs, so ``n`` words of a passage keep ``n`` times this, less one."""
-        return 2 * self.min_identity - 1
-
-    @property
-    def min_pairs(self) -> int:
-        return ceil(self.pair_share * self.min_words - 1 - _ROUNDING)
-
-    def rematch(self, hashed: DataFrame, matches: DataFrame, passages: DataFrame) -> DataFrame:
-        """Seeds outside the ``passages``, each with the first holder that makes a passage of it."""
-        anchors = checkpoint(self._anchors(hashed, matches, passages), "anchors")
-        last_open = F.max(F.when(F.col("open_end") > 0, F.col("doc_id")))
-        groups = checkpoint(
-            anchors.groupBy("block")
-            .agg(F.count("*").alias("size"), (last_open > F.min("doc_id")).alias("is_wanted"))
-            .filter("is_wanted")
-            .select("block", "size", F.ceil(F.col("size") / PART_CONTEXTS).alias("n_parts")),
-            "groups",
-        )
-        n_dealt = groups.agg(F.sum(F.col("size") * F.col("n_parts"))).first()[0] or 0
-        wanted = checkpoint(anchors.join(groups.drop("size"), "block"), "wanted")
-        tile = F.xxhash64("block", F.least("part", "partner"), F.greatest("part", "partner"))
-        confirmed = (
-            self._with_contexts(wanted, hashed)
-            .withColumn("part", F.pmod(F.xxhash64("doc_id", "anchor"), "n_parts"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-            .withColumn("tile", tile)
-            .drop("block", "n_parts")
-            .withColumn("bucket", F.pmod("tile", F.lit(1 + n_dealt // PART_CONTEXTS)))
-            .groupBy("bucket")
-            .applyInArrow(lambda tiles: self._search(tiles), from_arrow_schema(_MATCHES))
-        )
-        first = F.min(F.struct("source_doc_id", "place", "source_place")).alias("first")
-        return confirmed.groupBy("doc_id", "anchor").agg(first).select("doc_id", "first.*")
-
-    def _anchors(self, hashed: DataFrame, matches: DataFrame, passages: DataFrame) -> DataFrame:
-        """Where each block would start in each text, and which words of that context are open."""
-        spans = F.collect_list(F.struct("first_word", "end_word")).alias("spans")
-        texts = hashed.select("doc_id", F.expr("length(words) DIV 4").alias("n_words")).join(
-            passages.groupBy("doc_id").agg(spans), "doc_id", "left"
-        )
-        anchor, offset = F.col("anchor"), F.col("source_place") % BLOCK_WORDS
-        before = F.filter("spans", lambda span: span.first_word <= F.greatest(anchor, F.lit(0)))
-        after = F.filter("spans", lambda span: span.first_word > F.greatest(anchor, F.lit(0)))
-        gap = {
-            "open_first": F.coalesce(F.array_max(before["end_word"]), F.lit(0)),
-            "open_end": F.coalesce(F.array_min(after["first_word"]), "n_words"),
-        }
-        first, end = map(F.col, gap)
-        is_open = (end - first >= self.min_words) & (first < anchor + BLOCK_WORDS)
-        within = {name: F.greatest(F.col(name) - anchor + self.flank, F.lit(0)) for name in gap}
-        return (
-            matches.select(
-                "doc_id",
-                F.xxhash64("source_doc_id", F.col("source_place") - offset).alias("block"),
-                (F.col("place") - offset).alias("anchor"),
-            )
-            .join(texts.hint("merge"), "doc_id")
-            .withColumns(gap)
-            .withColumns({name: F.when(is_open, within[name]).otherwise(0) for name in gap})
-            .select("doc_id", "block", "anchor", *gap)
-            .distinct()
-        )
-
-    def _with_contexts(self, anchors: DataFrame, hashed: DataFrame) -> DataFrame:
-        """Contexts are equally long, with two bytes for a word and zeros beyond the text's ends."""
-        width = BLOCK_WORDS + 2 * self.flank
-
-        def work(batch: pa.RecordBatch) -> dict:
-            excerpts = batch["words"].to_pylist()
-            lengths = np.array([len(excerpt) // 4 for excerpt in excerpts])
-            bounds = width * np.arange(len(excerpts) + 1)
-            contexts = np.zeros(bounds[-1], np.uint16)
-            words = np.frombuffer(b"".join(excerpts), np.uint16)[::2]
-            contexts[ranges(bounds[:-1] + batch["lead"].to_numpy(), lengths)] = np.maximum(words, 1)
-            return {"context": as_blobs(contexts, bounds)}
-
-        first = F.col("anchor") - self.flank
-        lead = F.greatest(-first, F.lit(0))
-        excerpt = F.substr("words", 4 * (first + lead) + 1, 4 * (width - lead))
-        placed = anchors.join(hashed.hint("merge"), "doc_id")
-        excerpts = placed.withColumns({"words": excerpt, "lead": lead})
-        return map_texts(excerpts, work, ["words", "lead"], context=pa.binary())
-
-    def _search(self, tiles: pa.Table) -> pa.Table:
-        tiles = tiles.sort_by([(name, "ascending") for name in ("tile", "doc_id", "anchor")])
-        firsts = np.unique(tiles["tile"].to_numpy(), return_index=True)[1]
-        firsts = firsts[np.unique(firsts // 512, return_index=True)[1]]
-        slices = (tiles[first:end] for first, end in pairwise([*firsts.tolist(), len(tiles)]))
-        matches = [match for some in slices for match in self._matches(some)]
-        return pa.Table.from_pylist([dict(zip(_MATCHES.names, row)) for row in matches], _MATCHES)
-
-    def _matches(self, tiles: pa.Table) -> Iterator[tuple]:
-        names = ("tile", "doc_id", "anchor", "part", "partner", "open_first", "open_end")
-        tile, ids, anchors, parts, partners, firsts, ends = (tiles[n].to_numpy() for n in names)
-        words = np.frombuffer(b"".join(tiles["context"].to_pylist()), np.uint16)
-        words = words.reshape(len(tiles), -1)
-        index = _PairIndex(words, tile, ids, firsts, ends)
-        limits = self._limits(index.counts)
-        for row in np.flatnonzero(limits):
-            others = index.holders(row, limits[row], self.drift)
-            others = others[parts[others] == partners[row]]
-            for other in self._alike(index, row, others):
-                seed = self._passage_seed(words[row], words[other], firsts[row], ends[row])
-                if seed is not None:
-                    yield ids[row], anchors[row], ids[other], *(anchors[[row, other]] + seed)
-                    break
-
-    def _limits(self, counts: np.ndarray) -> np.ndarray:
-        """For each context, a count so high that the more frequent pairs make no passage alone.
-
-        Any source must then have one of the other pairs.
-        """
-        limits, rows, limit = np.zeros(len(counts), int), np.arange(len(counts)), 0
-        while len(rows := rows[self._sufficient(counts[rows] > limit)]):
-            limits[rows] = limit = 2 * limit + 1
-        return limits
-
-    def _sufficient(self, kept: np.ndarray) -> np.ndarray:
-        """The rows in which the pairs marked as ``kept`` are enough for a passage and its ends."""
-        rows = np.flatnonzero(kept.sum(axis=1) >= self.min_pairs)
-        kept, span = kept[rows], max(self.min_words - 2, 0)
-        surplus = np.cumsum(kept - self.pair_share, axis=1)
-        lowest = np.minimum.accumulate(np.where(kept, surplus, np.inf), axis=1)
-        gain = surplus[:, span:] - lowest[:, : kept.shape[1] - span]
-        return rows[(kept[:, span:] & (gain >= 2 * (self.pair_share - 1) - _ROUNDING)).any(axis=1)]
-
-    def _alike(self, index: _PairIndex, row: int, others: np.ndarray) -> Iterator[int]:
-        """Those of the ``others`` that have enough of a context's pairs near the same places."""
-        own, is_shared = index.pairs[row], index.counts[row] > 0
-        is_own = np.zeros(1 << 16, bool)
-        is_own[own[is_shared]] = True
-        for some in map(np.array, batched(others.tolist(), 64)):
-            some = some[is_own[index.pairs[some]].sum(axis=1) >= self.min_pairs]
-            if len(some):
-                padded = np.pad(index.pairs[some], [(0, 0), (self.drift, self.drift)])
-                kept = (sliding_window_view(padded, len(own), axis=1) == own).any(axis=1)
-                yield from some[self._sufficient(kept & is_shared)]
-
-    def _passage_seed(self, own: np.ndarray, other: np.ndarray, first: int, end: int) -> int | None:
-        """The place in the block of a common seed around which ``own[first:end]`` has a passage."""
-        equal = own == other
-        equal[:first] = equal[end:] = False
-        seeds = sliding_window_view(equal[self.flank :], self.seed_words)[:BLOCK_WORDS].all(axis=1)
-        text, source = own[first:end].tolist(), other.tolist()
-        for seed in np.flatnonzero(seeds & ~np.append(False, seeds[:-1])).tolist():
-            run = Run(self.flank + seed - int(first), self.flank + seed, 0)
-            for passage in align_chain(text, source, [run], self.min_identity, self.min_words):
-                if passage.x_end - passage.x >= self.min_words:
-                    return seed
-        return None
+def hidden_sources(shelves: Shelves, passages: DataFrame, bounds: EditBounds) -> DataFrame:
+    """Seeds outside the ``passages``, each with an earlier holder that makes a passage of it.
+
+    The columns are ``doc_id``, ``source_doc_id``, ``place`` and ``source_place``.
+    """
+
+    def seeds_of(shelf: Shelf, own: pa.Table) -> Seeds:
+        return _Stretches(shelf, own, bounds).seeds()
+
+    known = shelves.addressed(passages.select("doc_id", "first_word", "end_word", "n_edits"))
+    answers = checkpoint(shelves.first_holders(seeds_of, known), "shared-seeds")
+    mail = known.unionByName(answers, allowMissingColumns=True)
+    anchors = checkpoint(shelves.visit(partial(_anchors, bounds=bounds), mail, _ANCHORS), "anchors")
+    parts, n_buckets = deal_parts(anchors)
+    tile = F.xxhash64("block", F.least("part", "partner"), F.greatest("part", "partner"))
+    return (
+        shelves.visit(partial(_contexts, bounds=bounds), shelves.addressed(parts), _CONTEXTS)
+        .withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
+        .withColumns({"tile": tile, "bucket": F.pmod(tile, F.lit(n_buckets))})
+        .drop("block", "n_partners")
+        .groupBy("bucket")
+        .applyInArrow(lambda tiles: _search(tiles, bounds), from_arrow_schema(_MATCHES))
+        .groupBy("doc_id", "anchor", "open_first")
+        .agg(F.min(F.struct(*_MATCH)).alias("first"))
+        .select("doc_id", "first.*")
+    )
+
+
+def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
+    """Each context's ``part``, which meets the first ``n_partners``, and the tasks that all need.
+
+    In a large group the open contexts make up the first parts, and only these meet all others.
+    """
+    is_open, position = F.col("open_end") > 0, F.struct("doc_id", "anchor")
+    weight, open_weight = F.sum("weight"), F.sum(F.when(is_open, F.col("weight")))
+    n_open_parts = F.ceil(open_weight / PART_WEIGHT)
+    n_parts = n_open_parts + F.ceil((weight - open_weight) / PART_WEIGHT)
+    groups = anchors.groupBy("block").agg(
+        (F.max(F.when(is_open, position)) > F.min(position)).alias("has_pairs"),
+        (weight * n_open_parts + open_weight * (n_parts - n_open_parts)).alias("dealt"),
+        n_open_parts.alias("n_open_parts"),
+        F.when(weight > PART_WEIGHT, n_parts).otherwise(1).alias("n_parts"),
+    )
+    groups = checkpoint(groups.filter("has_pairs"), "groups")
+
+    n_open_parts, n_parts, own = F.col("n_open_parts"), F.col("n_parts"), ["doc_id", "anchor"]
+    part = (
+        F.when(n_parts == 1, 0)
+        .when(is_open, hash_bucket(own, n_open_parts))
+        .otherwise(n_open_parts + hash_bucket(own, n_parts - n_open_parts))
+    )
+    n_partners = F.when(is_open, n_parts).otherwise(n_open_parts).alias("n_partners")
+    parts = anchors.join(groups, "block").select(*_PLACING, part.alias("part"), n_partners)
+    return parts, 1 + (groups.agg(F.sum("dealt")).first()[0] or 0) // PART_WEIGHT
+
+
+class _Stretches:
+    """A shelf cut at the ends of its texts and known passages. Long gaps between these are open."""
+
+    def __init__(self, shelf: Shelf, mail: pa.Table, bounds: EditBounds) -> None:
+        known = mail.filter(mail["doc_id"].is_valid())
+        starts, stops = shelf.extent(known["doc_id"].to_numpy())
+        firsts, ends = (starts + known[name].to_numpy() for name in ("first_word", "end_word"))
+        is_known = _covered(firsts, ends, len(shelf.hashes))
+        self.edges = np.union1d(shelf.bounds, 1 + np.flatnonzero(np.diff(is_known)))
+        self.is_open = ~is_known[self.edges[:-1]] & (np.diff(self.edges) >= bounds.min_words)
+        # Whatever lies deep within an exact copy is found in the original just as well.
+        margin, exact = bounds.flank + bounds.drift, known["n_edits"].to_numpy() == 0
+        firsts, ends = firsts + margin * (firsts > starts), ends - margin * (ends < stops)
+        self._is_copy = _covered(firsts[exact], ends[exact], len(shelf.hashes))
+        self._shelf, self._seed_words = shelf, bounds.seed_words
+
+    def seeds(self) -> Seeds:
+        index = self._shelf.fit(np.flatnonzero(~self._is_copy), self._seed_words)
+        hashes = self._shelf.grams(range(self._seed_words))
+        return Seeds(index, hashes[index], self.is_open.repeat(np.diff(self.edges))[index])
+
+
+def _covered(firsts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
+    is_covered = np.zeros(n_words, bool)
+    for first, end in zip(firsts.tolist(), np.maximum(ends, 0).tolist()):
+        is_covered[first:end] = True
+    return is_covered
+
+
+def _anchors(shelf: Shelf, mail: pa.Table, bounds: EditBounds) -> pa.Table:
+    """Where a block would start, for each in which a stretch has a seed that a passage needs."""
+    stretches = _Stretches(shelf, mail, bounds)
+    seeds = stretches.seeds()
+    answered, holders = shelf.holders(seeds.hashes, mail)
+    shared = seeds.index[answered]
+    is_kept = bounds.telling(shared, holders["count"].astype(np.int64), bounds.seed_words)
+    is_kept &= ~_within_stutter(shared, seeds.hashes[answered])
+    index, holders = shared[is_kept], holders[is_kept]
+
+    offsets = holders["place"] % BLOCK_WORDS
+    blocks = _keys(holders["doc_id"], holders["place"] - offsets)
+    stretch = np.searchsorted(stretches.edges, index, "right") - 1
+    once = np.sort(np.unique(_keys(blocks, index - offsets, stretch), return_index=True)[1])
+    index, offsets, stretch = index[once], offsets[once], stretch[once]
+
+    (doc_ids, places), firsts = shelf.locate(index), index - offsets - bounds.flank
+    width = BLOCK_WORDS + 2 * bounds.flank
+    opening = (stretches.edges[[stretch, stretch + 1]] - firsts).clip(0, width)
+    n_shared = np.searchsorted(shared, firsts + width) - np.searchsorted(shared, firsts)
+    placing = [blocks[once], doc_ids, places - offsets, *(opening * stretches.is_open[stretch])]
+    return pa.table([*placing, n_shared.clip(*WEIGHTS)], _ANCHORS)
+
+
+def _keys(*columns: np.ndarray) -> np.ndarray:
+    return combine([mix(column.astype(np.uint64)) for column in columns]).view(np.int64)
+
+
+def _within_stutter(positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where the same few seeds recur again and again. Their first and last turns will do."""
+    is_within = np.zeros(len(positions), bool)
+    for period in range(1, LONGEST_SEED):
+        recurs = positions[period:] - positions[:-period] == period
+        recurs &= hashes[period:] == hashes[:-period]
+        is_within[period:-period] |= recurs[period:] & recurs[:-period]
+    return is_within
+
+
+def _contexts(shelf: Shelf, anchors: pa.Table, bounds: EditBounds) -> pa.Table:
+    """Add the words, two bytes each. A closed context that equals an earlier one is left out."""
+    anchors = anchors.sort_by([(name, "ascending") for name in _PLACING])
+    width, seen, kept = BLOCK_WORDS + 2 * bounds.flank, {}, [_CONTEXTS.empty_table()]
+    words = np.maximum(shelf.hashes.astype(np.uint16), NO_SOURCE_WORD + 1)
+    windows = sliding_window_view(np.pad(words, width), width)
+    for start in range(0, len(anchors), CONTEXTS_AT_ONCE):
+        some = anchors.slice(start, CONTEXTS_AT_ONCE).select(_CONTEXTS.names[:-1])
+        text = np.stack(shelf.extent(some["doc_id"].to_numpy()))
+        firsts = text[0] + some["anchor"].to_numpy() - bounds.flank
+        contexts = _between(windows[firsts + width], *(text - firsts), NO_SOURCE_WORD)
+        keys = zip(some["block"].to_pylist(), map(xxhash.xxh3_64_intdigest, contexts))
+        is_new = [seen.setdefault(key, row) == row for row, key in enumerate(keys, start)]
+        packed = as_blobs(contexts, width * np.arange(len(some) + 1))
+        is_open = some["open_end"].to_numpy() > 0
+        kept.append(pa.table([*some.columns, packed], _CONTEXTS).filter(is_new | is_open))
+    return pa.concat_tables(kept)
+
+
+def _between(words: np.ndarray, firsts: np.ndarray, ends: np.ndarray, blank: int) -> np.ndarray:
+    places = np.arange(words.shape[1])
+    return np.where((firsts[:, None] <= places) & (places < ends[:, None]), words, np.uint16(blank))
+
+
+def _search(tiles: pa.Table, bounds: EditBounds) -> pa.Table:
+    tiles = tiles.sort_by([(name, "ascending") for name in ("tile", *_MATCHES.names[:3])])
+    firsts = np.unique(tiles["tile"].to_numpy(), return_index=True)[1]
+    firsts = firsts[np.unique(firsts // CONTEXTS_AT_ONCE, return_index=True)[1]]
+    found = [np.empty((len(_MATCHES), 0), np.int64)]
+    for first, end in pairwise([*firsts.tolist(), len(tiles)]):
+        found += _Tiles(tiles[first:end], bounds).matches()
+    return pa.table(list(np.concatenate(found, axis=1)), _MATCHES)
+
+
+class _Tiles:
+    """The contexts of some whole tiles, each tile's from the earliest on."""
+
+    def __init__(self, rows: pa.Table, bounds: EditBounds) -> None:
+        numbers = rows.drop_columns("context")
+        self._rows = {name: numbers[name].to_numpy() for name in numbers.column_names}
+        self._bounds = bounds
+        words = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint16)
+        self._words = words.reshape(len(rows), -1)
+
+    def matches(self) -> Iterator[np.ndarray]:
+        """Holders are tried in growing lots from the earliest, so a common passage is cheap."""
+        opening = self._rows["open_first"], self._rows["open_end"]
+        index = _PairIndex(self._words, self._rows["tile"], *opening, self._bounds)
+        probes, tried = index.probes, 0
+        is_matched, ids = np.zeros(len(self._words), bool), self._rows["doc_id"]
+        anchors = self._rows["anchor"]
+        while len(probes):
+            lot = range(tried, tried := 4 * tried + 1)
+            for candidates in index.holders(probes, lot):
+                rows, others, seeds = self._confirmed(*candidates)
+                is_matched[rows] = True
+                own = ids[rows], anchors[rows], opening[0][rows]
+                yield np.stack([*own, ids[others], anchors[rows] + seeds, anchors[others] + seeds])
+            probes = probes[(index.n_earlier[probes] > tried) & ~is_matched[index.rows[probes]]]
+
+    def _confirmed(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Each row that has a passage, the first of its ``others`` with it, and a seed's place."""
+        ids, lags = self._rows["doc_id"], self._rows["anchor"][rows] - self._rows["anchor"][others]
+        is_due = (ids[others] < ids[rows]) | (lags >= self._bounds.min_words)
+        is_due &= self._rows["part"][others] == self._rows["partner"][rows]
+        pairs, found = np.stack([rows, others])[:, is_due], [np.empty((3, 0), np.int64)]
+        for first in range(0, pairs.shape[1], ALIGNMENTS_AT_ONCE):
+            found.append(self._passage_seeds(*pairs[:, first : first + ALIGNMENTS_AT_ONCE]))
+        found = np.concatenate(found, axis=1)
+        return found[:, np.unique(found[0], return_index=True)[1]]
+
+    def _passage_seeds(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        bounds, sources = self._bounds, self._words[others]
+        opening = self._rows["open_first"][rows], self._rows["open_end"][rows]
+        own = _between(self._words[rows], *opening, NO_WORD)
+        equal = (own == sources)[:, bounds.flank :]
+        is_seed = np.all([equal[:, n : n + BLOCK_WORDS] for n in range(bounds.seed_words)], axis=0)
+        pairs, seeds = np.nonzero(is_seed & np.diff(is_seed, prepend=False))
+        if len(pairs):
+            reach, sides = bounds.flank + bounds.drift, []
+            for words, blank in ((own, NO_WORD), (sources, NO_SOURCE_WORD)):
+                padded = np.pad(words, [(0, 0), (bounds.drift,) * 2], constant_values=blank)
+                sides.append(sliding_window_view(padded, 2 * reach, axis=1)[pairs, seeds])
+            is_passage = bounds.make_passages(*sides)
+            pairs, seeds = pairs[is_passage], seeds[is_passage]
+        return np.stack([rows[pairs], others[pairs], seeds])
 
 
 class _PairIndex:
-    """Where each pair of consecutive words occurs in its tile. Rows are in the order of their ids.
+    """An entry for each context with each pair of consecutive words that recurs in its tile.
 
-    ``counts`` says how often earlier texts have each pair, and is 0 for a pair that is not open.
+    The entries of a pair lie together, so ``n_earlier`` others precede each. The ``probes`` are
+    the entries of open contexts, row by row, of which any source must share one.
     """
 
     def __init__(
         self,
         words: np.ndarray,
         tiles: np.ndarray,
-        ids: np.ndarray,
-        firsts: np.ndarray,
-        ends: np.ndarray,
+        open_firsts: np.ndarray,
+        open_ends: np.ndarray,
+        bounds: EditBounds,
     ) -> None:
+        width, is_word = words.shape[1] - 1, words > NO_SOURCE_WORD
+        cells = np.flatnonzero(is_word[:, :-1] & is_word[:, 1:]).astype(np.int32)
         pairs = words[:, :-1].astype(np.uint32) << 16 | words[:, 1:]
-        hashes = mix(pairs + tiles.view(np.uint64)[:, None])
-        cells = np.flatnonzero((words[:, :-1] > 0) & (words[:, 1:] > 0))
-        # With its cell in the low bits of each hash, a plain sort does for a much slower argsort.
-        n_bits, self._width = pairs.size.bit_length(), pairs.shape[1]
-        keys = np.sort(hashes.ravel()[cells] << n_bits | cells.view(np.uint64))
-        self._cells = (keys & (1 << n_bits) - 1).view(np.int64)
-        is_first = np.append(True, np.diff(keys >> n_bits) != 0)
-        later = np.flatnonzero(~is_first)
-        starts = np.flatnonzero(is_first)[later - np.arange(len(later)) - 1]
-        rows, places = np.divmod(self._cells[later], self._width)
-        is_new_text = ids[self._cells[later - 1] // self._width] < ids[rows]
-        own_starts = np.maximum.accumulate(np.where(is_new_text, later, starts))
-        is_open = (firsts[rows] <= places) & (places + 1 < ends[rows])
-
-        self.pairs = hashes.astype(np.uint16)
-        self.counts, self._starts = np.zeros((2, *pairs.shape), np.int32)
-        self.counts[rows, places] = (own_starts - starts) * is_open
-        self._starts[rows, places] = starts
-
-    def holders(self, row: int, limit: int, drift: int) -> np.ndarray:
-        """Earlier texts' rows with, near the same place, one of the row's pairs up to ``limit``."""
-        places = np.flatnonzero((self.counts[row] > 0) & (self.counts[row] <= limit))
-        counts = self.counts[row, places]
-        cells = self._cells[ranges(self._starts[row, places], counts)]
-        rows, theirs = np.divmod(cells, self._width)
-        return np.unique(rows[abs(theirs - places.repeat(counts)) <= drift])
+        order, firsts = repeats(mix((pairs + tiles.view(np.uint64)[:, None]).ravel()[cells]))
+        rows, places = np.divmod(cells[order], width)
+        is_entry = np.diff(rows, prepend=-1) != 0
+        is_entry[firsts] = True
+        entries, entry_of = np.flatnonzero(is_entry), np.cumsum(is_entry) - 1
+        n_earlier = entry_of - entry_of[firsts].repeat(np.diff(firsts, append=len(order)))
+
+        is_open = (open_firsts[rows] <= places) & (places + 1 < open_ends[rows])
+        shared = np.flatnonzero(is_open & (n_earlier > 0))
+        shared = shared[order[shared].argsort()]
+        # Rows are set apart, so that the pairs of one do not count towards a passage in the next.
+        positions = rows[shared].astype(np.int64) * 4 * width + places[shared]
+        is_probe = bounds.telling(positions, n_earlier[shared], 2, bounds.min_words - 2)
+        probes = np.unique(entry_of[shared[is_probe]])
+
+        self.rows, self.n_earlier = rows[entries].astype(np.int64), n_earlier[entries]
+        self.probes = probes[self.rows[probes].argsort()]
+        self._lowest, self._highest = places[entries], np.maximum.reduceat(places, entries)
+        self._drift = bounds.drift
+
+    def holders(self, probes: np.ndarray, lot: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The probes' rows, each with those of a ``lot`` of holders that have the pair nearby."""
+        sizes = np.minimum(self.n_earlier[probes], lot.stop) - lot.start
+        firsts = np.unique(bounds_of(sizes)[:-1] // HOLDERS_AT_ONCE, return_index=True)[1]
+        for some, n_holders in zip(np.split(probes, firsts[1:]), np.split(sizes, firsts[1:])):
+            own = some.repeat(n_holders)
+            theirs = ranges(some - self.n_earlier[some] + lot.start, n_holders)
+            is_near = self._lowest[theirs] - self._highest[own] <= self._drift
+            is_near &= self._lowest[own] - self._highest[theirs] <= self._drift
+            pairs = np.unique(self.rows[own[is_near]] << 32 | self.rows[theirs[is_near]])
+            yield np.divmod(pairs, 1 << 32)

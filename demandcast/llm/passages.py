@@ -1,42 +1,45 @@
-"""Passages that repeat across documents, word for word or with edits.
-
-1. Each text is reduced to *seeds*: hashes of a few consecutive words, of which the smallest in
-   every window is kept, so that equal passages keep equal seeds.
-2. Every occurrence of a seed is matched with the first occurrence in the corpus. A passage in a
-   million documents so makes a million matches, and not their pairs.
-3. The matches between two documents are chained, and the chains aligned on the texts' words.
-4. A seed's first occurrence may lie in a document with only a scrap of the passage, which then
-   hides the real source. So wherever shared seeds run on without a passage having been found,
-   steps 2 and 3 are repeated with every window of ``min_words`` words there as a seed.
-5. An edited repeat has no such window, and may have lost all its seeds. So every word gets a seed
-   too short for the allowed edits to break them all. What is still unexplained is held against all
-   earlier holders of these, and step 3 is repeated with those that fit, from a single seed on.
-
-The corpus is shuffled as hashed words, which then stay where they are, and once more as the seeds
-of step 5. Steps 1 to 4 explain most repeats in linear work, and so leave little to compare there.
+"""Passages that repeat earlier text, word for word or with edits.
+
+1. Each text is reduced to *seeds*: hashes of consecutive words, of which the smallest in every
+   window is kept, so that equal passages keep equal seeds. Short seeds survive edits, and long
+   ones see past earlier documents that have only scraps of a passage.
+2. A seed is matched with its first occurrence in the corpus, or with an earlier one in its own
+   text. A passage in a million documents so makes a million matches, and not their pairs.
+3. The matches between two texts are chained, and the chains aligned on their words.
+4. A much edited repeat may have lost all its seeds, and their first holders may hide its source.
+   So what is still unexplained is held against all earlier holders of much shorter seeds (see
+   ``contexts``), and step 3 is repeated with those that fit.
+
+Steps 1 to 3 explain most repeats in linear work, and so leave little to compare in step 4.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.llm.chaining import Run, align_chain, collinear_chains, diagonal_runs
-from demandcast.llm.contexts import SourceSearch
-from demandcast.llm.corpus import as_blobs, checkpoint, map_texts, texts_of, unique_documents
-from demandcast.llm.dense_seeds import telling_matches
-from demandcast.llm.words import Hashes, ranges, spaced_words, unpacked
-from demandcast.session import cached
+from demandcast.llm.contexts import hidden_sources
+from demandcast.llm.corpus import checkpoint, map_texts, texts_of, unique_documents
+from demandcast.llm.edit_bounds import EditBounds
+from demandcast.llm.shelves import SHELF_BYTES, Seeds, Shelf, Shelves, shelved
+from demandcast.llm.words import Hashes, mix, ranges, repeats, spaced_words
 
-_SEED_COLUMNS = {"place": pa.int32(), "seed": pa.int64(), "is_first": pa.bool_()}
 _PAIR = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
-_CHAINS = pa.schema({**_PAIR, "runs": pa.list_(pa.struct(dict.fromkeys(Run._fields, pa.int32())))})
+_SOURCE = dict.fromkeys(("source_doc_id", "y_first", "y_end"), pa.int64())
+_EXCERPTS = pa.schema({**_SOURCE, "y_words": pa.binary()})
+_RUNS = pa.list_(pa.struct(dict.fromkeys(Run._fields, pa.int32())))
+_CHAINS = pa.schema(
+    {**_PAIR, **_SOURCE, "runs": _RUNS, "x_first": pa.int64(), "x_words": pa.binary()}
+)
 _SPANS = ("first_word", "end_word", "source_first_word", "source_end_word", "n_edits")
 _PASSAGES = pa.schema({**_PAIR, **dict.fromkeys(_SPANS, pa.int32()), "identity": pa.float64()})
 
@@ -60,45 +63,57 @@ class Repetition:
         return 2 * self.window
 
     @property
-    def exact_reach(self) -> int:
-        """How far apart the first and the last seed of an exact repeat are at least."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
+    def min_reach(self) -> int:
+        """How far apart a passage's outer seeds are at least, even if an edit has cost one."""
+        return self.min_words - self.seed_words - 3 * (self.window - 1)
 
     @property
-    def min_reach(self) -> int:
-        """The same for a passage worth aligning, in which an edit may have cost an outer seed."""
-        return self.exact_reach - (self.window - 1)
+    def n_links(self) -> int:
+        """A long seed is so many short ones end to end, about three quarters of a passage."""
+        return max(3 * self.min_words // (4 * self.seed_words), 1)
 
+    @property
+    def bounds(self) -> EditBounds:
+        return EditBounds(self.min_words, self.min_identity)
 
-def repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
-    """A row for each passage of a document that repeats one of a document with a smaller id.
+
+def repeated_passages(
+    docs: DataFrame, rule: Repetition = Repetition(), shelf_bytes: int = SHELF_BYTES
+) -> DataFrame:
+    """A row for each passage that repeats one of a document with a smaller id, or of its own.
 
     It has ``doc_id`` and ``source_doc_id``, the spans in both in words counted from 0 (from
     ``first_word`` up to ``end_word``), ``n_edits`` and ``identity``. Every exact repeat of
     ``min_words`` overlaps a reported passage. An edited one is looked for wherever its edits fall,
-    from two equal words to two equal words, as a single one is often equal by chance.
+    from two equal words to two equal words, as a single one is often equal by chance. Within a
+    document, the source is looked for ``min_words`` or more before; a text that goes round and
+    round is one passage that follows its source at that distance.
 
     Words are split at ASCII white space, with A-Z in lower case, over the whole text. Null and
-    short texts have no passages, nor does a text repeat itself. Of equal sources the smallest id
-    is named. Rows without an id are left out, of rows that share one the greatest text counts,
-    and an empty table gives an empty result.
+    short texts have no passages. Of equal sources the smallest id is named. Rows without an id are
+    left out, of rows that share one the greatest text counts, and an empty table gives an empty
+    result. ``shelf_bytes`` bounds the text that a task holds and does not affect the result.
     """
-    with cached(_hashed(texts_of(unique_documents(docs)))) as words:
-        matches = _match(_minimizers(words, rule))
-        found = _align(words, _chain(matches, rule.seed_words, rule.min_reach, rule), rule)
-        doubtful = checkpoint(_doubtful_seeds(_outside(matches, found), rule), "doubtful")
-        places = matches.join(doubtful, "seed").groupBy("doc_id")
-        windows = _whole_windows(words, places.agg(F.collect_list("place").alias("places")), rule)
-        hidden = _outside(_match(checkpoint(windows, "windows")), found)
-        found = found.union(_align(words, _chain(hidden, rule.min_words, 0, rule), rule))
-        search = SourceSearch(rule.min_words, rule.min_identity)
-        dense = telling_matches(words, search.seed_words, search.min_seeds, search.flank)
-        edited = _chain(search.rematch(words, dense, found), rule.min_words, 0, rule)
-        return found.union(_outermost(_align(words, edited, rule, stretch_to=rule.min_words)))
+
+    def rechained(shelf: Shelf, found: pa.Table) -> pa.Table:
+        matches = np.stack([found[name] for name in (*_PAIR, "place", "source_place")])
+        return _chains(shelf, matches, rule, seed_worth=rule.min_words, min_reach=0)
+
+    with shelved(texts_of(unique_documents(docs)), shelf_bytes) as shelves:
+        answers = shelves.first_holders(lambda shelf, _: _sparse_seeds(shelf, rule)[0])
+        chains = shelves.visit(partial(_first_chains, rule=rule), answers, _CHAINS)
+        found = checkpoint(_align(shelves, chains, rule).distinct(), "passages")
+        hidden = shelves.addressed(hidden_sources(shelves, found, rule.bounds))
+        more = _align(shelves, shelves.visit(rechained, hidden, _CHAINS), rule, rule.min_words)
+        return found.union(checkpoint(_outermost(more), "passages"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of each document without its ``passages``. Sources keep theirs."""
+    """``doc_id`` and ``text`` of each document without its ``passages``. Sources keep theirs.
+
+    Passages may overlap or be listed twice. A null text comes out empty. Rows without an id are
+    left out, of rows that share one the greatest text counts, and an empty table gives no rows.
+    """
 
     def cut(batch: pa.RecordBatch) -> dict:
         words, texts = spaced_words(batch["text"]), batch["text"].to_pylist()
@@ -117,18 +132,6 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return map_texts(texts, cut, consumed=["text", "spans"], text=pa.string())
 
 
-def _hashed(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and ``words``, four bytes for each, laid out for joins on the id."""
-
-    def work(batch: pa.RecordBatch) -> dict:
-        words = spaced_words(batch["text"])
-        return {"words": as_blobs(words.hashes.astype(np.uint32), words.bounds)}
-
-    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashed = map_texts(texts, work, words=pa.binary())
-    return hashed.repartition(n_partitions, "doc_id").sortWithinPartitions("doc_id")
-
-
 def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     """The extreme of each value and the ``window - 1`` after it, as far as there are any."""
     values, covered = values.copy(), 1
@@ -139,72 +142,90 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
-def _minimizers(hashed: DataFrame, rule: Repetition) -> DataFrame:
-    def work(batch: pa.RecordBatch) -> dict:
-        words = unpacked(batch["words"])
-        seeds = words.grams(range(rule.seed_words))
-        whole = words.fit(np.arange(len(seeds)), rule.seed_words + rule.window - 1)
-        smallest = np.zeros_like(seeds)
-        smallest[whole] = _sliding(np.minimum, seeds, rule.window)[whole]
-        chosen = np.flatnonzero(seeds == _sliding(np.maximum, smallest[::-1], rule.window)[::-1])
-        # In a stutter all seeds tie. The first and the last in each window's length will do.
-        stride = chosen - (chosen - words.bounds[words.rows[chosen]]) % rule.window
-        same = (np.diff(stride) == 0) & (np.diff(seeds[chosen]) == 0)
-        chosen = np.delete(chosen, 1 + np.flatnonzero(same[1:] & same[:-1]))
-        return _seed_rows(words, chosen, seeds[chosen])
-
-    return map_texts(hashed, work, consumed=["words"], **_SEED_COLUMNS)
-
-
-def _whole_windows(hashed: DataFrame, wanted: DataFrame, rule: Repetition) -> DataFrame:
-    """As seeds, all windows of ``min_words`` that hold one of a text's ``places``."""
-
-    def work(batch: pa.RecordBatch) -> dict:
-        words, places = unpacked(batch["words"]), batch["places"]
-        origins = np.repeat(words.bounds[:-1], places.value_lengths().to_numpy())
-        firsts, ends = words.around(np.sort(origins + places.flatten()), rule.min_words, 1)
-        chosen = words.fit(ranges(firsts, ends - firsts), rule.min_words)
-        return _seed_rows(words, chosen, words.grams(range(rule.min_words))[chosen])
-
-    return map_texts(hashed.join(wanted, "doc_id"), work, ["words", "places"], **_SEED_COLUMNS)
-
-
-def _seed_rows(words: Hashes, chosen: np.ndarray, seeds: np.ndarray) -> dict:
-    """Seeds with their places, and whether each is the first of its kind in its text."""
-    rows = words.rows[chosen]
-    is_first = np.zeros(len(chosen), bool)
-    is_first[np.unique(seeds + rows.view(np.uint64), return_index=True)[1]] = True
-    places = chosen - words.bounds[rows]
-    return {"row": rows, "place": places, "seed": seeds.view(np.int64), "is_first": is_first}
-
-
-def _match(seeds: DataFrame) -> DataFrame:
-    """All occurrences of seeds that several documents have, each with the first in the corpus."""
-    sources = (
-        seeds.filter("is_first")
-        .groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("source_doc_id"),
-            F.min_by("place", "doc_id").alias("source_place"),
-            F.count("*").alias("n_docs"),
-        )
-        .filter("n_docs > 1")
-    )
-    matches = seeds.drop("is_first").join(checkpoint(sources, "sources"), "seed")
-    return checkpoint(matches, "matches")
-
-
-def _outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
-    """The matches with another document that start in none of the ``passages``."""
-    spans = F.collect_list(F.struct("first_word", "end_word")).alias("spans")
-    place = F.col("place")
-    inside = F.exists("spans", lambda span: (span.first_word <= place) & (place < span.end_word))
-    return (
-        matches.filter("doc_id != source_doc_id")
-        .join(passages.groupBy("doc_id").agg(spans), "doc_id", "left")
-        .filter(F.isnull("spans") | ~inside)
-        .drop("spans")
-    )
+def _minimizers(shelf: Shelf, seeds: np.ndarray, seed_words: int, window: int) -> np.ndarray:
+    """The words whose seed is the smallest of some window that lies within a text."""
+    whole = shelf.fit(np.arange(len(seeds)), seed_words + window - 1)
+    ranks = seeds.astype(np.uint32) | 1
+    smallest = np.zeros_like(ranks)
+    smallest[whole] = _sliding(np.minimum, ranks, window)[whole]
+    return np.flatnonzero(ranks == _sliding(np.maximum, smallest[::-1], window)[::-1])
+
+
+def _sparse_seeds(shelf: Shelf, rule: Repetition) -> tuple[Seeds, np.ndarray]:
+    """The short and the long seeds, and how many short ones each stands for."""
+    short, long_words = shelf.grams(range(rule.seed_words)), rule.n_links * rule.seed_words
+    long = Hashes(short, shelf.bounds).grams(range(0, long_words, rule.seed_words))
+    at_short = _minimizers(shelf, short, rule.seed_words, rule.window)
+    at_long = _minimizers(shelf, long, long_words, rule.min_words - long_words + 1)
+    seeds = Seeds(np.append(at_short, at_long), np.append(short[at_short], long[at_long]))
+    return seeds, np.repeat([1, rule.n_links], [len(at_short), len(at_long)])
+
+
+def _first_chains(shelf: Shelf, answers: pa.Table, rule: Repetition) -> pa.Table:
+    """Match each seed's first occurrence in a text with the corpus, and later ones with the text."""
+    seeds, n_links = _sparse_seeds(shelf, rule)
+    answered, holders = shelf.holders(seeds.hashes, answers)
+    (doc_ids, places), n_links = shelf.locate(seeds.index[answered]), n_links[answered]
+    matches = np.stack([doc_ids, holders["doc_id"], places, holders["place"]])
+    is_match = doc_ids != holders["doc_id"]
+
+    order, firsts = repeats(mix(seeds.hashes[answered] + doc_ids.astype(np.uint64)))
+    starts = firsts.repeat(np.diff(firsts, append=len(order)))
+    in_line = starts << 32 | places[order]
+    # The latest that is far enough back, so that a text which goes round stays on one diagonal.
+    earlier = np.searchsorted(in_line, in_line - rule.min_words, "right") - 1
+    own, sources = order[earlier >= starts], order[earlier[earlier >= starts]]
+    is_match[np.delete(order, firsts)] = False
+    is_match[own], matches[1, own], matches[3, own] = True, doc_ids[own], places[sources]
+
+    matches, n_links = matches[:, is_match].repeat(n_links[is_match], 1), n_links[is_match]
+    matches[2:] += rule.seed_words * ranges(np.zeros_like(n_links), n_links)
+    return _chains(shelf, matches, rule, rule.seed_words, rule.min_reach)
+
+
+def _chains(
+    shelf: Shelf, matches: np.ndarray, rule: Repetition, seed_worth: int, min_reach: int
+) -> pa.Table:
+    """Chains whose seeds reach far enough, unless a better one has all their seeds' places.
+
+    The rows of ``matches`` are the documents, their sources, and the places in both.
+    """
+    doc_ids, source_ids, x, y = matches = matches[:, np.lexsort(matches[1::-1])]
+    firsts = np.flatnonzero(np.diff(matches[:2], prepend=~matches[:2, :1]).any(0))
+    reach = np.maximum.reduceat(matches[2:], firsts, 1) - np.minimum.reduceat(matches[2:], firsts, 1)
+    pairs = np.stack([firsts, np.append(firsts, len(x))[1:]], 1)[reach.min(0) >= min_reach]
+
+    rows = []
+    for doc_id, own in groupby(pairs.tolist(), lambda pair: int(doc_ids[pair[0]])):
+        candidates = [
+            (-score, int(source_ids[first]), runs)
+            for first, end in own
+            for score, runs in collinear_chains(
+                diagonal_runs(x[first:end], y[first:end], rule.max_step), seed_worth
+            )
+        ]
+        claimed = np.zeros(np.ptp(shelf.extent(doc_id)), bool)
+        for _, source_id, runs in sorted(candidates):
+            first, last = runs[0].x, runs[-1].x + runs[-1].length
+            if last - first >= min_reach and not claimed[first : last + 1].all():
+                claimed[first : last + 1] = True
+                rows.append(_chain_row(shelf, doc_id, source_id, runs, rule.bounds))
+    return pa.Table.from_pylist(rows, _CHAINS)
+
+
+def _chain_row(shelf: Shelf, doc_id: int, source_id: int, runs: list, bounds: EditBounds) -> dict:
+    """A chain with the words around it. Those of its source are rounded, so that many agree."""
+    margin, (x, y, _), last = bounds.flank + bounds.drift, runs[0], runs[-1]
+    x_first = max(x - margin, 0)
+    return {
+        "doc_id": doc_id,
+        "source_doc_id": source_id,
+        "runs": runs,
+        "x_first": x_first,
+        "x_words": shelf.excerpt(doc_id, x_first, last.x + last.length + margin),
+        "y_first": max(y // margin - 1, 0) * margin,
+        "y_end": ((last.y + last.length) // margin + 2) * margin,
+    }
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -215,72 +236,21 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return reached.filter("reached IS NULL OR reached < end_word").drop("reached")
 
 
-def _doubtful_seeds(matches: DataFrame, rule: Repetition) -> DataFrame:
-    """The rarest seed of every stretch of matches that could be an exact repeat."""
-    ahead = Window.partitionBy("doc_id").orderBy("place")
-    step = F.coalesce(F.lead("place").over(ahead) - F.col("place"), F.lit(rule.min_words))
-    stretch = ahead.rangeBetween(0, rule.exact_reach - 1)
-    return (
-        matches.withColumn("step", step)
-        .select(
-            F.max("step").over(stretch).alias("longest_step"),
-            F.min(F.struct("n_docs", "seed")).over(stretch)["seed"].alias("seed"),
-        )
-        .filter(F.col("longest_step") <= rule.window)
-        .select("seed")
-        .distinct()
-    )
-
-
-def _chain(matches: DataFrame, seed_words: int, min_reach: int, rule: Repetition) -> DataFrame:
-    """Chains whose seeds reach far enough, unless a better one has all their seeds' places."""
-
-    def chains_of(doc_id: int, sources: pa.StructArray) -> Iterator[dict]:
-        candidates = []
-        for source in sources:
-            x, y = (source[side].values.to_numpy() for side in ("x", "y"))
-            for score, runs in collinear_chains(diagonal_runs(x, y, rule.max_step), seed_words):
-                first, last = runs[0].x, runs[-1].x + runs[-1].length
-                if last - first >= min_reach:
-                    candidates.append((-score, source["source_doc_id"].as_py(), first, last, runs))
-        claimed = np.zeros(max((chain[3] + 1 for chain in candidates), default=0), bool)
-        for _, source_id, first, last, runs in sorted(candidates):
-            if not claimed[first : last + 1].all():
-                claimed[first : last + seed_words] = True
-                yield {"doc_id": doc_id, "source_doc_id": source_id, "runs": runs}
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            documents = zip(batch["doc_id"].to_pylist(), batch["sources"])
-            chains = [row for doc_id, own in documents for row in chains_of(doc_id, own.values)]
-            yield pa.RecordBatch.from_pylist(chains, _CHAINS)
-
-    by_document = (
-        matches.filter("doc_id != source_doc_id")
-        .repartition("doc_id")
-        .groupBy(*_PAIR)
-        .agg(F.collect_list(F.struct("place", "source_place")).alias("seeds"))
-        .selectExpr(*_PAIR, "seeds.place AS x", "seeds.source_place AS y")
-        .filter(F.array_max("x") - F.array_min("x") >= min_reach)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("source_doc_id", "x", "y")).alias("sources"))
-    )
-    return checkpoint(by_document.mapInArrow(work, from_arrow_schema(_CHAINS)), "chains")
-
-
-def _align(
-    hashed: DataFrame, chains: DataFrame, rule: Repetition, stretch_to: int = 0
-) -> DataFrame:
+def _align(shelves: Shelves, chains: DataFrame, rule: Repetition, stretch_to: int = 0) -> DataFrame:
     """The passages along the chains. Of a source, only the words around a chain travel."""
 
+    def cut(shelf: Shelf, wanted: pa.Table) -> pa.Table:
+        wanted = wanted.select(list(_SOURCE))
+        excerpts = list(map(shelf.excerpt, *wanted.to_pydict().values()))
+        return pa.table([*wanted.columns, excerpts], _EXCERPTS)
+
     def passages_of(chain: dict) -> Iterator[dict]:
-        (x, text), (y, source) = (
-            (chain[side]["first"], np.frombuffer(chain[f"{side}_words"], np.uint32).tolist())
-            for side in ("x", "y")
-        )
+        x, y = chain["x_first"], chain["y_first"]
+        text, source = (np.frombuffer(chain[f"{side}_words"], np.uint32).tolist() for side in "xy")
         runs = [Run(run["x"] - x, run["y"] - y, run["length"]) for run in chain["runs"]]
         for passage in align_chain(text, source, runs, rule.min_identity, stretch_to):
-            if passage.x_end - passage.x >= rule.min_words:
+            is_later = (chain["doc_id"], x + passage.x) > (chain["source_doc_id"], y + passage.y)
+            if is_later and passage.x_end - passage.x >= rule.min_words:
                 spans = dict(zip(_SPANS, np.add(passage, (x, x, y, y, 0))))
                 yield {**{key: chain[key] for key in _PAIR}, **spans, "identity": passage.identity}
 
@@ -290,24 +260,7 @@ def _align(
             yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
 
     # Many chains can lead to one source, so its excerpts are cut once and then handed out.
-    placed = chains.withColumns({side: _extent(side, 2 * rule.min_words) for side in "xy"})
-    wanted = placed.select("source_doc_id", "y").distinct()
-    sources = _with_excerpt(wanted, hashed, "source_doc_id", "y")
-    paired = placed.join(checkpoint(sources, "excerpts"), ["source_doc_id", "y"])
-    excerpts = _with_excerpt(paired, hashed, "doc_id", "x")
-    passages = excerpts.mapInArrow(work, from_arrow_schema(_PASSAGES))
-    return checkpoint(passages.distinct(), "passages")
-
-
-def _extent(side: str, flank: int) -> Column:
-    """The ``first`` word and the ``end`` of one side of a chain, widened to whole flanks."""
-    start, last = F.col("runs")[0][side], F.element_at("runs", -1)
-    first = F.greatest(F.floor(start / flank) - 1, F.lit(0)) * flank
-    end = (F.ceil((last[side] + last["length"]) / flank) + 1) * flank
-    return F.struct(first.alias("first"), end.alias("end"))
-
-
-def _with_excerpt(rows: DataFrame, hashed: DataFrame, key: str, side: str) -> DataFrame:
-    first, end = F.col(f"{side}.first"), F.col(f"{side}.end")
-    excerpt = F.substr("words", 4 * first + 1, 4 * (end - first)).alias(f"{side}_words")
-    return rows.join(hashed.toDF(key, "words"), key).select(*rows.columns, excerpt)
+    chains = checkpoint(chains, "chains")
+    wanted = shelves.addressed(chains.select(*_SOURCE).distinct(), "source_doc_id")
+    paired = chains.join(shelves.visit(cut, wanted, _EXCERPTS).hint("merge"), list(_SOURCE))
+    return paired.mapInArrow(work, from_arrow_schema(_PASSAGES))

@@ -47,6 +47,19 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the hashes that occur more than once, and where each hash's places begin.
+
+    The places of a hash lie together, in ascending order. Only the high bits of hashes count: with
+    its place in the low ones, a plain sort does for a much slower argsort.
+    """
+    n_bits = len(hashes).bit_length()
+    keys = np.sort(hashes >> n_bits << n_bits | np.arange(len(hashes), dtype=np.uint64))
+    is_new = np.concatenate([[True], (keys[1:] ^ keys[:-1]) >> n_bits != 0, [True]])
+    repeated = np.flatnonzero(~(is_new[:-1] & is_new[1:]))
+    return (keys[repeated] & (1 << n_bits) - 1).view(np.int64), np.flatnonzero(is_new[repeated])
+
+
 @dataclass(frozen=True)
 class Hashes:
     """All words of some texts in order. Those of text ``i`` are ``bounds[i]:bounds[i + 1]``."""

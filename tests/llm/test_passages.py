@@ -1,12 +1,21 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandcast.llm import jobs
-from demandcast.llm.chaining import GAP_COST, Run, collinear_chains, edit_distance
+from demandcast.llm import jobs, shelves
+from demandcast.llm.chaining import (
+    GAP_COST,
+    Run,
+    align_chain,
+    banded_distance,
+    collinear_chains,
+    edit_distance,
+)
+from demandcast.llm.contexts import deal_parts
 from demandcast.llm.passages import remove_passages, repeated_passages
 from tests.llm.made_up import (
     LONG_TEXT,
@@ -31,16 +40,32 @@ def assert_sound_and_complete(found, texts: dict[int, str]) -> None:
     for row in found:
         passage = words[row.doc_id][row.first_word : row.end_word]
         source = words[row.source_doc_id][row.source_first_word : row.source_end_word]
-        assert row.source_doc_id < row.doc_id and len(passage) >= 50
+        assert (row.source_doc_id, row.source_first_word) < (row.doc_id, row.first_word)
+        assert len(passage) >= 50
         assert edit_distance(passage, source) <= row.n_edits and row.identity >= 0.8
         covered[row.doc_id].update(range(row.first_word, row.end_word))
     first_seen = {}
     for doc_id, own in words.items():
         for start in range(len(own) - 49):
-            if first_seen.setdefault(hash(tuple(own[start : start + 50])), doc_id) != doc_id:
+            first = first_seen.setdefault(hash(tuple(own[start : start + 50])), (doc_id, start))
+            if first <= (doc_id, start - 50):
                 assert not covered[doc_id].isdisjoint(range(start, start + 50))
 
 
+def fully_aligned(text: list[str], source: list[str]) -> set[tuple[int, int]]:
+    """All passages of ``text`` in ``source``, by a full table from every two equal words."""
+    equal, spans = np.equal.outer(text, source), set()
+    doubles = equal[:-1, :-1] & equal[1:, 1:]
+    for x, y in zip(*np.nonzero(doubles[: max(len(text) - 49, 0)])):
+        row = steps = np.arange(len(source) - y + 1)
+        for n, matches in enumerate(equal[x:, y:], 1):
+            row = np.append(n, np.minimum(row[:-1] + ~matches, row[1:] + 1))
+            row = np.minimum.accumulate(row - steps) + steps
+            if n >= 50 and (5 * row[2:][doubles[x + n - 2, y:]] <= n).any():
+                spans.add((x, x + n))
+    return spans
+
+
 @given(WORDS, WORDS)
 def test_edit_distance_equals_the_full_table(left, right):
     row = list(range(len(right) + 1))
@@ -48,7 +73,36 @@ def test_edit_distance_equals_the_full_table(left, right):
         above, row = row, [n]
         for m, b in enumerate(right):
             row.append(min(above[m] + (a != b), above[m + 1] + 1, row[m] + 1))
-    assert edit_distance(left, right) == row[-1]
+    assert edit_distance(left, right) == banded_distance(left, right, budget=row[-1]) == row[-1]
+    assert banded_distance(left, right, budget=row[-1] - 1) == max(len(left), len(right))
+
+
+def test_a_very_long_gap_without_seeds_is_aligned():
+    source = list(range(12_000))
+    text = [word + 20_000 * (word % 6 == 3) for word in source]
+    del text[7_000]
+    [passage] = align_chain(text, source, [Run(0, 0, 0), Run(11_997, 11_998, 0)], 0.8)
+    assert passage == (0, 11_999, 0, 12_000, 2_001)
+
+
+def test_a_seed_that_every_text_has_leaves_its_shelf_as_one_record():
+    n_texts = 50_000
+    words, bounds = np.full(2 * n_texts, 7, np.uint32), 2 * np.arange(n_texts + 1)
+    shelf = shelves.Shelf(words, bounds, 5 + np.arange(n_texts), number=3, n_shelves=9)
+    index = bounds[:-1] + 1
+    dealt = shelves.shelf_records(shelf, shelves.Seeds(index, shelf.grams([0])[index]))
+    answered, holders = shelf.holders(shelf.grams([0])[:1], dealt)
+    assert dealt.nbytes < 100 and answered.tolist() == [0]
+    assert holders[["doc_id", "place", "count"]].tolist() == [(5, 1, n_texts)]
+
+
+def test_a_crowded_group_is_dealt_into_small_parts_and_only_open_ones_meet_all(spark):
+    columns = "0 AS block", "id AS doc_id", "0 AS anchor", "32 AS weight", "0 AS open_first"
+    anchors = spark.range(50_000).selectExpr(*columns, "if(id % 100 = 99, 9, 0) AS open_end")
+    parts, n_tasks = deal_parts(anchors)
+    opened, *closed = sorted(parts.groupBy("part", "n_partners").count().collect())
+    assert opened == (0, 21, 500) and len(closed) == 20 <= n_tasks
+    assert all(n_partners == 1 and size < 2_700 for _, n_partners, size in closed)
 
 
 @settings(deadline=None)
@@ -105,7 +159,7 @@ def test_earlier_scraps_and_stutters_hide_no_repeat(spark):
 
 
 def test_a_source_is_found_behind_many_holders_of_its_lines(spark, monkeypatch):
-    monkeypatch.setattr("demandcast.llm.contexts.PART_CONTEXTS", 32)
+    monkeypatch.setattr("demandcast.llm.contexts.PART_WEIGHT", 1_000)
     lines = [prose(20, n) for n in range(15)]
     shared = [word for line in lines for word in line]
     # Made up for the test: the lines backwards and apart, then in order, then with edits.
@@ -114,7 +168,7 @@ def test_a_source_is_found_behind_many_holders_of_its_lines(spark, monkeypatch):
         *[text_of(shared)] * 2,
         text_of(substituted(shared, range(30, 300, 30))),
     ]
-    found = repeated_passages(documents(spark, enumerate(texts)))
+    found = repeated_passages(documents(spark, enumerate(texts)), shelf_bytes=50_000)
     assert tuples(found, *SPANS) == [(91, 0, 300, 90, 0, 0), (92, 0, 300, 90, 0, 9)]
 
 
@@ -134,19 +188,46 @@ def test_short_passages_are_found_wherever_the_allowed_edits_fall(spark):
     assert sorted(row[:2] for row in found) == [(100 + n, n) for n in range(len(cases))]
 
 
-def test_odd_rows_and_removal(spark):
-    ending = text_of(LONG_TEXT.split()[-60:])
+def test_edited_texts_have_the_passages_that_full_alignment_finds(spark):
+    rng, rows, expected = random.Random(1), [], {}
+    # Copies corrupted for the test, to about the limit. Every third follows its source in one text.
+    for n in range(0, 180, 2):
+        source = prose(rng.randint(50, 85), n)
+        copy = list(source)
+        for place in sorted(rng.sample(range(len(copy)), len(copy) // 5 + rng.randint(-2, 3)))[::-1]:
+            copy[place : place + 1] = rng.choice([[], [f"new{n}"], [f"new{n}", copy[place]]])
+        lead = prose(20, -n - 5) if n % 3 else source + prose(20, -n - 5)
+        rows += [(n, text_of(source) if n % 3 else ""), (n + 1, text_of(lead, copy))]
+        if spans := fully_aligned(copy, source):
+            expected[n + 1] = [(len(lead) + first, len(lead) + end) for first, end in spans]
+    found = repeated_passages(documents(spark, rows), shelf_bytes=30_000).collect()
+    assert_sound_and_complete(found, dict(rows))
+    assert 20 < len(expected) < 80
+    for doc_id, spans in expected.items():
+        own = [row for row in found if row.doc_id == doc_id]
+        assert all(any(r.first_word < end and first < r.end_word for r in own) for first, end in spans)
+
+
+def test_odd_rows_repeats_within_a_text_and_removal(spark):
+    ending, twice, line = text_of(LONG_TEXT.split()[-60:]), text_of(prose(60, 7)), prose(7, 8)
     rows = [*ODD_ROWS, *[(1_000, f"Él dijo:  {ending}\nFin")] * 2, (None, ending)]
-    rows.append((1_001, text_of(prose(60, 7), prose(60, 7))))
+    rows += [(1_001, f"{twice} and {twice}"), (1_002, text_of(line * 900)), (1_003, "la " * 99)]
     docs = documents(spark, rows)
     found = repeated_passages(docs)
-    assert tuples(found, *SPANS) == [(1_000, 2, 62, 904, 119_940, 0)]
-    expected = {doc_id: text or "" for doc_id, text in rows if doc_id} | {1_000: "Él dijo:  \nFin"}
-    assert dict(remove_passages(docs, found).collect()) == expected
+    assert tuples(found, *SPANS) == [
+        (1_000, 2, 62, 904, 119_940, 0),
+        (1_001, 61, 121, 1_001, 0, 0),
+        (1_002, 56, 6_300, 1_002, 0, 0),
+    ]
+    trimmed = {1_000: "Él dijo:  \nFin", 1_001: f"{twice} and ", 1_002: text_of(line * 8) + " "}
+    expected = {doc_id: text or "" for doc_id, text in rows if doc_id} | trimmed
+    assert dict(remove_passages(docs, found.union(found)).collect()) == expected
 
 
 def test_no_documents_have_no_passages(spark):
-    assert repeated_passages(documents(spark, [])).count() == 0
+    docs = documents(spark, [])
+    found = repeated_passages(docs)
+    assert found.count() == remove_passages(docs, found).count() == 0
 
 
 def test_the_job_misses_no_exact_repeat_in_the_sample(spark, sample_data):
