@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A ``text`` that grants a licence. ``title`` has the words that tell which licence it is."""
+    """The ``text`` of a licence, in which a work's own names may replace the words ``names``.
+
+    One that ``grants`` nothing cannot be restricted by what stands around it.
+    """
 
     license_id: str
-    title: str
     text: str
+    names: str = ""
+    grants: bool = True
 
 
 # The standard texts and headers of public licences, by SPDX identifier.
@@ -44,6 +48,36 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
 
+# The disclaimers that follow the MIT, ISC, BSD, Apache and GNU texts. They restrict no use.
+DISCLAIMERS = (
+    """The software is provided "as is", without warranty of any kind, express or implied, including
+    but not limited to the warranties of merchantability, fitness for a particular purpose and
+    noninfringement. In no event shall the authors or copyright holders be liable for any claim,
+    damages or other liability, whether in an action of contract, tort or otherwise, arising from,
+    out of or in connection with the software or the use or other dealings in the software.""",
+    """The software is provided "as is" and the author disclaims all warranties with regard to this
+    software including all implied warranties of merchantability and fitness. In no event shall the
+    author be liable for any special, direct, indirect, or consequential damages or any damages
+    whatsoever resulting from loss of use, data or profits, whether in an action of contract,
+    negligence or other tortious action, arising out of or in connection with the use or
+    performance of this software.""",
+    """This software is provided by the copyright holders and contributors "as is" and any express
+    or implied warranties, including, but not limited to, the implied warranties of merchantability
+    and fitness for a particular purpose are disclaimed. In no event shall the copyright holder or
+    contributors be liable for any direct, indirect, incidental, special, exemplary, or
+    consequential damages (including, but not limited to, procurement of substitute goods or
+    services; loss of use, data, or profits; or business interruption) however caused and on any
+    theory of liability, whether in contract, strict liability, or tort (including negligence or
+    otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage.""",
+    """Unless required by applicable law or agreed to in writing, software distributed under the
+    License is distributed on an "as is" basis, without warranties or conditions of any kind, either
+    express or implied. See the License for the specific language governing permissions and
+    limitations under the License.""",
+    """This program is distributed in the hope that it will be useful, but without any warranty;
+    without even the implied warranty of merchantability or fitness for a particular purpose.""",
+)
+
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
@@ -51,6 +85,12 @@ _GNU_LICENSES = (
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
 )
+_GNU_ENDINGS = (
+    ("only", ""),
+    ("only", " only"),
+    ("or-later", " or later"),
+    ("or-later", " or any later version"),
+)
 # The conditions that a Creative Commons licence can combine, and the combinations that exist.
 _COMMONS_TERMS = {
     "BY": "Attribution",
@@ -63,14 +103,14 @@ _COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 def standard_templates() -> list[Template]:
     templates = [
-        Template("MIT", "", _MIT),
-        Template("ISC", "", _ISC),
-        Template("BSD-2-Clause", "", _BSD_2),
-        Template("BSD-3-Clause", "", _BSD_3),
-        Template("Apache-2.0", "Apache 2.0", _APACHE),
-        Template("MPL-2.0", "Mozilla 2.0", _MOZILLA),
-        Template("Unlicense", "", _UNLICENSE),
-        Template("LicenseRef-All-Rights-Reserved", "", "All rights reserved."),
+        Template("MIT", _MIT),
+        Template("ISC", _ISC),
+        Template("BSD-2-Clause", _BSD_2),
+        Template("BSD-3-Clause", _BSD_3, names="copyright holder"),
+        Template("Apache-2.0", _APACHE),
+        Template("MPL-2.0", _MOZILLA),
+        Template("Unlicense", _UNLICENSE),
+        Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", grants=False),
     ]
     titles = [
         ("MIT", "the MIT License"),
@@ -83,15 +123,18 @@ def standard_templates() -> list[Template]:
     ]
     for license_id, name, version in _GNU_LICENSES:
         header = _GNU_HEADER.format(name=name, version=version)
-        templates.append(Template(f"{license_id}-or-later", f"{name} {version}", header))
-        titles.append((f"{license_id}-only", f"the {name}, version {version}"))
+        templates.append(Template(f"{license_id}-or-later", header, names="this program"))
+        for kind, ending in _GNU_ENDINGS:
+            titles.append((f"{license_id}-{kind}", f"the {name}, version {version}{ending}"))
     for kind in _COMMONS_KINDS:
         terms = "-".join(_COMMONS_TERMS[term] for term in kind.split("-"))
         for version in ("3.0", "4.0"):
             for name in (f"CC {kind}", f"a Creative Commons {terms}"):
                 titles.append((f"CC-{kind}-{version}", f"{name} {version}"))
-    return templates + [
-        Template(license_id, title, f"{verb} under {title}.")
+    granted = dict.fromkeys(each[0] for each in (*templates, *titles) if "Ref" not in each[0])
+    notices = [
+        Template(license_id, f"{verb} under {title}.")
         for license_id, title in titles
         for verb in ("Licensed", "Released", "Distributed")
     ]
+    return templates + notices + [Template(n, f"SPDX-License-Identifier: {n}") for n in granted]

@@ -2,20 +2,22 @@
 
 A candidate *block* is a stretch of text around runs of three words that some template has. It is
 compressed with each template as a raw zstandard dictionary: the more of the block a template
-explains, the more bytes it saves. The few templates that save most are compared with the block
-word by word, which confirms one of them and tells exactly how the wording differs.
+explains, the more bytes it saves. From the one that saves most downwards, templates are compared
+with the block word by word, which confirms one of them and tells exactly how the wording differs.
+The differences and the clauses around the statement then decide whether it grants the licence.
 
 A block reaches as far as a statement with one of its runs could, however that was edited. Where it
 stays unexplained, each stretch of runs is tried alone, as a scrap of a long licence nearby can
-crowd the template of a short notice out of the few.
+crowd the template of a short notice out of the winners.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from difflib import Match, SequenceMatcher
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,21 +27,14 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from demandcast.llm.corpus import map_texts, texts_of
+from demandcast.llm.license_clauses import NEIGHBOUR_CHARS, is_disclaimer, is_harmless, qualifiers
 from demandcast.llm.license_texts import Template, standard_templates
 from demandcast.llm.words import Words, plain_words
 
 CUE_WORDS = 3
 MARGIN_WORDS = 4
-N_WINNERS = 6
 MIN_SIMILARITY = 0.75
 
-# Words that change what a licence allows, and words of a title that do not tell licences apart.
-DECISIVE_WORDS = frozenset(
-    "affero commercial except lesser must nc nd neither never no non noncommercial nor not only"
-    " prohibited sa shall without".split()
-)
-FILLER_WORDS = frozenset("a the license version".split())
-
 _DIFFERENCE = pa.struct({"expected": pa.string(), "found": pa.string()})
 _COLUMNS = {
     "start_char": pa.int64(),
@@ -50,24 +45,30 @@ _COLUMNS = {
     "bytes_saved": pa.int64(),
     "similarity": pa.float64(),
     "differences": pa.list_(_DIFFERENCE),
+    "qualifiers": pa.list_(pa.string()),
 }
 
 Wording = tuple[str, ...]
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] | None = None, n_winners: int | None = None
+) -> DataFrame:
     """A row for each licence statement in each document, in one pass without a shuffle.
 
     It has ``doc_id``, the span from ``start_char`` up to ``end_char`` (counted from 0), the
-    ``closest_id`` among the templates, ``bytes_saved``, ``similarity`` and the ``differences``,
-    case and punctuation aside. The ``verdict`` is ``exact``, ``reworded``, or ``altered`` if a
-    decisive word differs; ``license_id`` is then null, as the statement needs a human reader.
+    ``closest_id`` among the templates, ``bytes_saved``, ``similarity``, the ``differences``, case
+    and punctuation aside, and the ``qualifiers``: clauses nearby that deny or limit the grant.
+    The ``verdict`` is ``exact``, ``reworded`` if all differences are known to be harmless,
+    ``altered`` if one is not, or ``qualified``. With the last two ``license_id`` is null, as the
+    statement needs a human reader. ``n_winners`` confirms only so many of the templates that save
+    most; by default every one is compared that could still beat the best so far.
 
     Whole texts are searched. Null and empty texts have no statements. Rows with a null or repeated
     id are scanned like any other, of templates that tie the earlier wins, and an empty table
     gives an empty result.
     """
-    scanner = Scanner(standard_templates() if templates is None else templates)
+    scanner = Scanner(standard_templates() if templates is None else templates, n_winners)
     return map_texts(texts_of(docs), scanner.scan, **_COLUMNS)
 
 
@@ -95,14 +96,13 @@ class Statement(NamedTuple):
 
 
 class Scanner:
-    def __init__(self, templates: Sequence[Template]) -> None:
-        self._ids = [template.license_id for template in templates]
+    def __init__(self, templates: Sequence[Template], n_winners: int | None = None) -> None:
+        self._templates, self._n_winners = templates, n_winners
         self._wordings = [_wording(template.text) for template in templates]
-        self._titles = [set(_wording(template.title)) - FILLER_WORDS for template in templates]
         if min(map(len, self._wordings), default=0) < CUE_WORDS:
             raise ValueError(f"there must be templates, of {CUE_WORDS} words or more each")
         self._reach = 2 * max(map(len, self._wordings))
-        self._fewest_equal = MIN_SIMILARITY * np.array(list(map(len, self._wordings)))
+        self._lengths = np.array(list(map(len, self._wordings)))
         self._word_counts = {
             word: np.array([wording.count(word) for wording in self._wordings])
             for word in set().union(*self._wordings)
@@ -135,8 +135,13 @@ class Scanner:
                     edges = first + offset + np.array([statement.first, statement.end - 1])
                     is_free[edges[0] : edges[1] + 1] = False
                     starts, ends = words.characters(edges)
-                    found.append((words.rows[first], starts[0], ends[1], *self._report(statement)))
-        return {name: [row[n] for row in found] for n, name in enumerate(("row", *_COLUMNS))}
+                    found.append((words.rows[first], starts[0], ends[1], statement))
+        reports = [
+            (row, *report)
+            for row, own in groupby(sorted(found), lambda each: each[0])
+            for report in self._reports(batch["text"][row].as_py(), [each[1:] for each in own])
+        ]
+        return {name: [row[n] for row in reports] for n, name in enumerate(("row", *_COLUMNS))}
 
     def savings(self, block: Wording) -> np.ndarray:
         """For each template, the bytes saved by compressing the block with it as dictionary."""
@@ -174,19 +179,24 @@ class Scanner:
         if own != block and (alone := self._best(own)) and alone.score >= best.score:
             best = alone._replace(first=start + alone.first, end=start + alone.end)
         yield from self._explain(block[: best.first], offset)
-        yield best._replace(first=offset + best.first, end=offset + best.end)
+        if not is_disclaimer(block[best.first : best.end]):
+            yield best._replace(first=offset + best.first, end=offset + best.end)
         yield from self._explain(block[best.end :], offset + best.end)
 
     def _best(self, block: Wording) -> Statement | None:
-        # No template can be confirmed unless the block has enough of its words, in any order.
-        present = sum(self._word_counts.get(word, 0) for word in set(block))
-        if not np.any(present >= self._fewest_equal):
+        # A template can do no better than the block has its words, in any order.
+        counts = ((self._word_counts.get(word), n) for word, n in Counter(block).items())
+        present = sum(np.minimum(wanted, n) for wanted, n in counts if wanted is not None)
+        if not (is_possible := present >= MIN_SIMILARITY * self._lengths).any():
             return None
-        saved = self.savings(block)
-        winners = [n for n in np.argsort(-saved, kind="stable")[:N_WINNERS] if saved[n] > 0]
-        compared = (self._compare(n, saved[n], block) for n in sorted(winners))
-        confirmed = [each for each in compared if each.similarity >= MIN_SIMILARITY]
-        return max(confirmed, key=lambda each: each.score, default=None)
+        saved, best, to_beat = self.savings(block), None, (0, 0)
+        winners = np.argsort(-saved, kind="stable")[: self._n_winners]
+        for n in winners[is_possible[winners] & (saved[winners] > 0)]:
+            if (2 * present[n] - self._lengths[n], -n) > to_beat:
+                compared = self._compare(n, saved[n], block)
+                if compared.similarity >= MIN_SIMILARITY and (compared.score, -n) > to_beat:
+                    best, to_beat = compared, (compared.score, -n)
+        return best
 
     def _compare(self, template: int, saved: int, block: Wording) -> Statement:
         expected = self._wordings[template]
@@ -201,18 +211,28 @@ class Scanner:
         n_equal = sum(run.size for run in runs)
         return Statement(first, end, template, saved, n_equal, list(filter(any, gaps)))
 
-    def _report(self, statement: Statement) -> tuple:
-        changed = {word for sides in statement.differences for side in sides for word in side}
-        altered = changed & (DECISIVE_WORDS | self._titles[statement.template])
-        closest = self._ids[statement.template]
-        return (
-            None if altered else closest,
-            closest,
-            "altered" if altered else "reworded" if changed else "exact",
-            statement.bytes_saved,
-            statement.similarity,
-            [tuple(map(" ".join, sides)) for sides in statement.differences],
-        )
+    def _reports(self, text: str, found: list[tuple[int, int, Statement]]) -> Iterator[tuple]:
+        """The statements of one text, each judged by what is around it apart from the others."""
+        gaps = pairwise([(0, 0), *found, (len(text), len(text))])
+        rest = "".join(text[a[1] : b[0]] + "\n" * (b[1] - b[0]) for a, b in gaps)
+        for start, end, statement in found:
+            template, differences = self._templates[statement.template], statement.differences
+            before = rest[max(start - NEIGHBOUR_CHARS, 0) : start]
+            after = rest[end : end + NEIGHBOUR_CHARS]
+            limits = qualifiers(before, text[start:end], after) if template.grants else []
+            is_altered = not all(is_harmless(*sides, template) for sides in differences)
+            unchanged = "reworded" if differences else "exact"
+            yield (
+                start,
+                end,
+                None if is_altered or limits else template.license_id,
+                template.license_id,
+                "altered" if is_altered else "qualified" if limits else unchanged,
+                statement.bytes_saved,
+                statement.similarity,
+                [tuple(map(" ".join, sides)) for sides in differences],
+                limits,
+            )
 
 
 def _merged(

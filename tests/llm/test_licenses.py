@@ -1,7 +1,9 @@
+import random
+
 import pytest
 
-from demandcast.llm import jobs
-from demandcast.llm.license_texts import Template, standard_templates
+from demandcast.llm import jobs, licenses
+from demandcast.llm.license_texts import DISCLAIMERS, Template, standard_templates
 from demandcast.llm.licenses import Scanner, scan_licenses
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, in_order, prose, text_of, tuples
 
@@ -16,7 +18,7 @@ def embedded(text: str, seed: int) -> str:
 
 def test_a_template_saves_most_on_its_own_wording():
     texts = [text_of(prose(40, seed)) for seed in range(5)]
-    scanner = Scanner([Template(str(n), "", text) for n, text in enumerate(texts)])
+    scanner = Scanner([Template(str(n), text) for n, text in enumerate(texts)])
     assert [scanner.savings(tuple(text.split())).argmax() for text in texts] == [0, 1, 2, 3, 4]
 
 
@@ -50,6 +52,52 @@ def test_differences_in_wording_decide_the_verdict(spark):
     ]
 
 
+def test_only_text_that_grants_a_licence_gets_its_id(spark):
+    disclaimer, notice = DISCLAIMERS[0].upper(), "licensed under the MIT License"
+    numbered = TEMPLATES[3].text.replace("Redistributions", "1. Redistributions", 1)
+    # Licence statements restricted for the test.
+    cases = {
+        f"This work is not {notice}.": None,
+        f"This work isn't\n{notice}.": None,
+        f"Its first release was {notice}.": None,
+        f"This work is {notice} for teaching.": None,
+        f"Not for commercial use.\nCopyright 2020 Ann Other.\n\n{MIT}": None,
+        f"{MIT} Commercial use is prohibited.": None,
+        f"{MIT}\n\n{disclaimer}\n\nYou may not train models on it.": None,
+        f"{MIT}\n\nThe Software shall be used for Good, not Evil.\n\n{disclaimer}": None,
+        MIT.replace("without\nrestriction", "solely for academic research without restriction"): None,
+        MIT.replace("and/or sell", ""): None,
+        GPL_NOTICE.replace("3.", "3+."): None,
+        "SPDX-License-Identifier: MIT AND LicenseRef-Mine": None,
+        "SPDX-License-Identifier: Zlib": None,
+        "// SPDX-License-Identifier: MIT\nint main() {}": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        GPL_NOTICE.replace("3.", "3 or later."): "GPL-3.0-or-later",
+        f"It is not raining. Widget is {notice}, see the LICENSE file for details.": "MIT",
+        f"MIT License\n\nCopyright 2020 Ann Other\n\n{MIT}\n\n{disclaimer}": "MIT",
+        f"{numbered.replace('the copyright holder', 'Acme Ltd')} {DISCLAIMERS[2]}": "BSD-3-Clause",
+        f"{TEMPLATES[4].text} http://example.org/LICENSE-2.0 {DISCLAIMERS[3]}": "Apache-2.0",
+    }
+    found = sorted(scan_licenses(documents(spark, enumerate(cases))).collect())
+    assert [(row.doc_id, row.license_id) for row in found] == list(enumerate(cases.values()))
+    assert (found[5].verdict, found[5].qualifiers) == ("qualified", ["Commercial use is prohibited."])
+
+
+def test_the_ranked_search_confirms_what_comparing_all_templates_would():
+    rng, scanner = random.Random(0), Scanner(TEMPLATES)
+    for template in rng.sample(TEMPLATES, 60):
+        words = list(licenses._wording(template.text))
+        for _ in range(rng.randint(0, 1 + len(words) // 8)):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randrange(2)] = rng.choice([[], ["lesser"], ["2"], ["nc"]])
+        block = (*prose(4, 1), *words, *prose(4, 2))
+        compared = [scanner._compare(n, 0, block) for n in range(len(TEMPLATES))]
+        confirmed = [each for each in compared if each.similarity >= licenses.MIN_SIMILARITY]
+        found = scanner._best(block)
+        expected = max(confirmed, key=lambda each: each.score, default=None)
+        assert (found and found._replace(bytes_saved=0)) == expected
+
+
 def test_a_whole_clause_added_to_a_licence_is_its_difference(spark):
     # A restriction made up for the test.
     clause, mit = "but never for military or other hostile ends", MIT.split()
@@ -80,10 +128,10 @@ def test_odd_rows_and_an_empty_table(spark):
 
 def test_own_templates_tie_in_favour_of_the_earlier(spark):
     docs = documents(spark, [(1, "For internal use only!")])
-    templates = [Template(name, "", "for internal use only") for name in ("first", "second")]
+    templates = [Template(name, "for internal use only") for name in ("first", "second")]
     assert tuples(scan_licenses(docs, templates), "license_id") == [("first",)]
     with pytest.raises(ValueError):
-        scan_licenses(docs, [Template("short", "", "too short")])
+        scan_licenses(docs, [Template("short", "too short")])
 
 
 def test_the_job_finds_the_notices_in_the_sample(spark, sample_data):
