@@ -12,7 +12,8 @@ that may hit. The filter's size is bounded: a huge benchmark lets more through,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -31,7 +32,7 @@ from demandcast.llm.corpus import (
     text_hash,
     texts_of,
 )
-from demandcast.llm.words import Words, bounds_of, plain_words, ranges
+from demandcast.llm.words import Words, bounds_of, ranges, script_words
 from demandcast.operators.joins import join_group_values, join_null_safe
 
 MAX_BROADCAST_SEEDS = 1_000_000
@@ -39,6 +40,8 @@ FILTER_BITS_PER_SEED = 128
 MAX_FILTER_BITS = 1 << 29
 # A region answers for the hits in this many words, or in as many as the longest item has.
 REGION_WORDS = 1_000
+# An item that must occur word for word is sought by at most so many of its first words.
+SOLID_WORDS = 6
 # A seed's places in the filter are its own bits from these positions on.
 _PROBES = (0, 11, 22, 33)
 
@@ -47,17 +50,23 @@ _PROBES = (0, 11, 22, 33)
 class Tolerance:
     """An overlap is ``window`` consecutive words of an item with at most ``substitutions``.
 
-    An item shorter than the window must occur at full length, with at most ``short_substitutions``.
-    One with fewer than ``shortest_item`` words is not looked for, as ordinary text would contain it
-    by chance.
+    A shorter item must occur whole. One word other than its first and last may be replaced if
+    ``min_equal`` remain, as fewer often agree by chance. So does an item of under ``min_words``,
+    which therefore counts only as a document's whole text.
+
+    In scripts without spaces each character is a word. For an item in such a script, ``window``,
+    ``substitutions`` and ``min_equal`` are multiplied by the characters that make a real word.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110111", "1110110011", "11010010111")
-    shortest_item: int = 6
+    min_equal: int = 9
+    min_words: int = 4
 
     def __post_init__(self) -> None:
+        if self.min_equal < max(self.min_words, 2) or self.window < self.min_words:
+            raise ValueError("min_equal must be 2 or more, and min_words within it and the window")
         placed = [
             {start + offset for offset in _offsets(mask)}
             for mask in self.masks
@@ -67,23 +76,25 @@ class Tolerance:
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"no mask fits around substitutions at {changed}")
 
-    @property
-    def short_substitutions(self) -> int:
-        return min(self.substitutions, 1) if self.shortest_item >= 3 else 0
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """The masks of an item. Those of a short one are laid on its first word only."""
+        if n_words >= self.window:
+            return self.masks
+        if n_words > self.min_equal and self.substitutions:
+            # Each leaves out every third word, so one of them misses any substitution.
+            return tuple(("110" * n_words)[n : n + self.min_equal + 1] for n in range(3))
+        return ("1" * min(n_words, SOLID_WORDS),) if n_words else ()
+
+    def demands(self, n_words: np.ndarray, scales: np.ndarray) -> dict[str, np.ndarray]:
+        """For each item, how many words are ``needed`` to be equal within what ``window``."""
+        window = self.window * scales
+        spared = min(self.substitutions, 1) * (n_words > self.min_equal * scales)
+        needed = np.where(n_words < window, n_words - spared, window - self.substitutions * scales)
+        return {"window": window, "needed": needed}
 
-    @property
-    def short_masks(self) -> list[str]:
-        """Masks that leave out every third word, so that one of them misses any substitution."""
-        if not self.short_substitutions:
-            return ["1" * self.shortest_item]
-        thirds = "110" * self.shortest_item
-        return sorted({thirds[start : start + self.shortest_item].strip("0") for start in range(3)})
 
-    def seeds(self, words: Words) -> Iterator[tuple[int, bool, np.ndarray]]:
-        """For each mask: its span, whether it is for short items, and the seed at every word."""
-        for number, mask in enumerate((*self.short_masks, *self.masks)):
-            for_short = number < len(self.short_masks)
-            yield len(mask), for_short, words.grams(_offsets(mask)) + np.uint64(number)
+def _seeds(words: Words, mask: str) -> np.ndarray:
+    return words.grams(_offsets(mask)) + np.uint64(zlib.crc32(mask.encode()))
 
 
 def _offsets(mask: str) -> list[int]:
@@ -115,8 +126,9 @@ def drop_contaminated(
 def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     items = _items(benchmark, tolerance)
     item_seeds = items.select("item", F.inline("seeds")).toDF("item", "item_place", "seed")
-    sizes = F.sum(F.size("seeds")), F.max(F.size("words"))
-    n_seeds, longest_item = (size or 0 for size in items.agg(*sizes).first())
+    sizes = F.sum(F.size("seeds")), F.max(F.size("words")), F.max("window")
+    kinds = F.collect_set(F.least(F.size("words"), F.lit(tolerance.window)))
+    n_seeds, longest_item, reach, lengths = items.agg(*map(F.zeroifnull, sizes), kinds).first()
 
     def join_benchmark(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
         if n_seeds <= MAX_BROADCAST_SEEDS:
@@ -124,12 +136,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> Da
         return join_group_values(rows, side.hint("merge"), [key], ["region"])
 
     bits = _bloom_filter(item_seeds, n_seeds)
-    regions = _regions(texts_of(docs, text_hash()), bits, longest_item, tolerance)
+    regions = _regions(texts_of(docs, text_hash()), bits, tolerance, lengths, reach, longest_item)
     hits = join_benchmark(regions.select("region", F.inline("seeds")), item_seeds, "seed")
     alignments = hits.selectExpr("region", "item", "place - item_place AS shift").distinct()
-    wanted = items.filter("size(seeds) > 0").selectExpr("item", "item_id", "words AS item_words")
+    wanted = items.filter("size(seeds) > 0").drop("seeds").withColumnRenamed("words", "item_words")
     aligned = join_benchmark(alignments, wanted, "item")
-    return _verify(aligned.join(regions.drop("seeds"), "region"), tolerance)
+    return _verify(aligned.join(regions.drop("seeds"), "region"))
 
 
 _NUMBERS = pa.list_(pa.int64())
@@ -150,19 +162,25 @@ def _seed_lists(
 
 def _items(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     def work(batch: pa.RecordBatch) -> dict:
-        words = plain_words(batch["text"])
-        is_short = words.counts[words.rows] < tolerance.window
-        found = []
-        for span, for_short, seeds in tolerance.seeds(words):
-            places = words.fit(np.flatnonzero(is_short == for_short), span)
-            found.append((places, seeds[places]))
+        words, scales = script_words(batch["text"])
+        lengths = np.minimum(words.counts, tolerance.window)
+        found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+        for length in np.unique(lengths).tolist():
+            is_long, own = length == tolerance.window, lengths == length
+            starts = np.flatnonzero(own[words.rows]) if is_long else words.bounds[:-1][own]
+            for mask in tolerance.masks_for(length):
+                places = words.fit(starts, len(mask))
+                found.append((places, _seeds(words, mask)[places]))
+        means = np.bincount(words.rows, scales, len(lengths)) / np.maximum(words.counts, 1)
         return {
             "words": as_lists(words.hashes.view(np.int64), words.bounds),
             "seeds": _seed_lists(found, words.bounds[:-1], words.bounds[:-1]),
+            **tolerance.demands(words.counts, np.rint(means).astype(np.int64)),
         }
 
     texts = benchmark.select("item_id", clean_text().alias("text")).distinct()
-    items = map_texts(texts, work, words=_NUMBERS, seeds=_SEEDS)
+    demands = dict.fromkeys(("window", "needed"), pa.int32())
+    items = map_texts(texts, work, words=_NUMBERS, seeds=_SEEDS, **demands)
     return checkpoint(items.withColumn("item", F.monotonically_increasing_id()), "items")
 
 
@@ -204,17 +222,33 @@ def cut_regions(firsts: np.ndarray, ends: np.ndarray, margin: int) -> tuple[np.n
     return cores, np.maximum(cores - margin, firsts), np.minimum(cores + size + margin, ends)
 
 
-def _regions(texts: DataFrame, bits: np.ndarray, margin: int, tolerance: Tolerance) -> DataFrame:
+def _regions(
+    texts: DataFrame,
+    bits: np.ndarray,
+    tolerance: Tolerance,
+    lengths: Collection[int],
+    reach: int,
+    margin: int,
+) -> DataFrame:
+    """The words within ``reach`` of seeds that may hit. Only masks that some item has are laid."""
     shared_bits = texts.sparkSession.sparkContext.broadcast(bits)
+    masks = {
+        (mask, length if length < tolerance.min_words else 0)
+        for length in lengths
+        for mask in tolerance.masks_for(length)
+    }
 
     def work(batch: pa.RecordBatch) -> dict:
-        words = plain_words(batch["text"])
-        found = []
-        for span, _, seeds in tolerance.seeds(words):
-            places = words.fit(_may_contain(shared_bits.value, seeds), span)
+        words, _ = script_words(batch["text"])
+        found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+        for mask, whole_text in sorted(masks):
+            seeds = _seeds(words, mask)
+            places = words.fit(_may_contain(shared_bits.value, seeds), len(mask))
+            if whole_text:
+                places = places[words.counts[words.rows[places]] == whole_text]
             found.append((places, seeds[places]))
         hits = np.unique(np.concatenate([places for places, _ in found]))
-        stretches = words.around(hits, tolerance.window, tolerance.window)
+        stretches = words.around(hits, reach, reach)
         cores, firsts, ends = cut_regions(*stretches, margin)
         inside, bounds = ranges(firsts, ends - firsts), bounds_of(ends - firsts)
         start_chars, end_chars = words.characters(inside)
@@ -228,33 +262,31 @@ def _regions(texts: DataFrame, bits: np.ndarray, margin: int, tolerance: Toleran
 
     lists = dict.fromkeys(("words", "start_chars", "end_chars"), _NUMBERS)
     regions = map_texts(texts, work, **lists, seeds=_SEEDS)
-    return checkpoint(regions.withColumn("region", F.monotonically_increasing_id()), "regions")
+    stored = checkpoint(regions.withColumn("region", F.monotonically_increasing_id()), "regions")
+    shared_bits.destroy()
+    return stored
 
 
-def _verify(aligned: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _verify(aligned: DataFrame) -> DataFrame:
     """Keep alignments with a window of enough equal words, and span all such windows.
 
     Word ``i`` of the item lies against word ``i + shift`` of the region.
     """
     n_words, shift = F.size("item_words"), F.col("shift")
-    is_inside = (shift >= 0) & (shift + n_words <= F.size("words"))
-    spared = F.when(is_inside, tolerance.short_substitutions).otherwise(0)
-    needed = F.when(n_words < tolerance.window, n_words - spared).otherwise(
-        tolerance.window - tolerance.substitutions
-    )
+    window, needed = F.col("window"), F.col("needed")
     equal = F.filter(
         F.sequence(F.lit(0), n_words - 1),
         lambda i: F.get("item_words", i) == F.get("words", i + shift),
     )
-    opening = F.filter("equal", lambda i, n: F.get("equal", n + needed - 1) - i < tolerance.window)
-    closing = F.filter("equal", lambda i, n: i - F.get("equal", n - needed + 1) < tolerance.window)
+    opening = F.filter("equal", lambda i, n: F.get("equal", n + needed - 1) - i < window)
+    closing = F.filter("equal", lambda i, n: i - F.get("equal", n - needed + 1) < window)
     first, last = F.col("first_word"), F.col("last_word")
     n_equal = F.size(F.filter("equal", lambda i: i.between(first, last)))
     return (
         # As a generator's output, the array is computed once and not again wherever it is used.
         aligned.withColumn("equal", F.explode(F.array(equal)))
         .withColumns({"first_word": F.array_min(opening), "last_word": F.array_max(closing)})
-        .filter(first.isNotNull())
+        .filter(first.isNotNull() & ((n_words >= window) | (last - first + 1 == n_words)))
         .select(
             *ROW_KEY,
             "item_id",

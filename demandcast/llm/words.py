@@ -20,6 +20,18 @@ _LONG_WORD_BYTES = 64
 _SPACED = bytes(32 if bytes([b]).isspace() else b for b in range(256)).lower()
 _ALPHANUMERIC = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).lower()
 
+# The blocks of scripts that are written without spaces, and about how many characters make a word:
+# Thai and Lao, Myanmar, Khmer, kana, and three blocks of Han.
+_UNSPACED = (
+    (0x0E00, 0x0EFF, 4),
+    (0x1000, 0x109F, 4),
+    (0x1780, 0x17FF, 4),
+    (0x3040, 0x30FF, 2),
+    (0x3400, 0x9FFF, 2),
+    (0xF900, 0xFAFF, 2),
+    (0x20000, 0x323AF, 2),
+)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one (the SplitMix64 finaliser)."""
@@ -141,6 +153,30 @@ def plain_words(texts: pa.Array) -> Words:
     return _split(pc.utf8_lower(letters), _ALPHANUMERIC)
 
 
+def script_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """As ``plain_words``, but each character of a script without spaces is a word by itself.
+
+    Also tells for each word about how many of its kind make a real one.
+    """
+    words = plain_words(texts)
+    buffer, data = words._buffer, np.frombuffer(words._buffer, np.uint8)
+    leads = np.flatnonzero(data >= 0xE0)
+    # UTF-8 keeps the order of characters, so a block is a range of their first four bytes.
+    codes, scales = np.ndarray(len(data) - 3, ">u4", buffer, strides=1)[leads], np.ones_like(leads)
+    for first, last, scale in _UNSPACED:
+        low, high = (int.from_bytes(chr(n).encode().ljust(4, b"\0")) for n in (first, last + 1))
+        scales[(low <= codes) & (codes < high)] = scale
+    leads, scales = leads[scales > 1], scales[scales > 1]
+    if len(leads):
+        edges = words._starts, words._ends, leads, leads + 3 + (data[leads] >= 0xF0)
+        cuts = np.unique(np.concatenate(edges))
+        is_word = data[cuts[:-1]] != 32
+        words = _hashed(buffer, words._text_starts, cuts[:-1][is_word], cuts[1:][is_word])
+    word_scales = np.ones(len(words.hashes), np.int64)
+    word_scales[np.searchsorted(words._starts, leads)] = scales
+    return words, word_scales
+
+
 def unpacked(blobs: pa.Array) -> Hashes:
     """The words of texts that are stored as hashes of four bytes each."""
     packed = blobs.to_pylist()
@@ -154,7 +190,10 @@ def _split(texts: pa.Array, table: bytes) -> Words:
     buffer = b" ".join([b"", *encoded, b" " * 8]).translate(table)
     in_word = np.frombuffer(buffer, np.uint8) != 32
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    return _hashed(buffer, text_starts, edges[::2] + 1, edges[1::2] + 1)
+
+
+def _hashed(buffer: bytes, text_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
     bounds = np.searchsorted(starts, text_starts)
     return Words(_hash_words(buffer, starts, ends), bounds, buffer, text_starts, starts, ends)
 

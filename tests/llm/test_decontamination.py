@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations
 
@@ -45,17 +46,56 @@ def test_any_two_substitutions_in_a_window_are_found_but_no_three(spark, monkeyp
     assert tuples(found, "doc_id", "first_word", "n_words", "n_substituted") == in_order(expected)
 
 
-def test_any_one_substitution_in_a_short_item_is_found_but_no_two(spark):
-    items = {length: prose(length, length) for length in range(6, 13)}
-    cases = [(size, at) for size in items for n in range(3) for at in combinations(range(size), n)]
-    rows = [
-        (n, text_of(prose(n % 20, 20 + n), substituted(items[size], at), prose(n % 3, -n - 9)))
+def slides_over(item: list[str], text: list[str]) -> bool:
+    """Whether the item overlaps the text, by laying it at every place."""
+    if len(item) < 4:
+        return item == text
+    for shift in range(-len(item), len(text)):
+        equal = [0 <= n < len(text) and text[n] == word for n, word in enumerate(item, shift)]
+        if len(item) >= 13:
+            if any(sum(equal[n : n + 13]) >= 11 for n in range(len(item))):
+                return True
+        elif all(equal) or (sum(equal) == len(item) - 1 >= 9 and equal[0] and equal[-1]):
+            return True
+    return False
+
+
+def test_items_of_every_length_overlap_where_a_sliding_window_says(spark):
+    rng, items = random.Random(0), {size: prose(size, size) for size in range(1, 19)}
+    cases = [(n, at) for n in range(1, 13) for k in range(3) for at in combinations(range(n), k)]
+    cases += [(n, rng.sample(range(n), rng.randint(2, 5))) for n in [*range(13, 19)] * 15]
+    texts = [
+        prose(n % 5, 20 + n) + substituted(items[size], at)[n % 7 == 6 :] + prose(n % 3, -n - 9)
         for n, (size, at) in enumerate(cases)
     ]
     benchmark = benchmark_of(spark, [(size, text_of(item)) for size, item in items.items()])
-    found = benchmark_overlaps(documents(spark, rows), benchmark)
-    expected = [(n, size) for n, (size, at) in enumerate(cases) if len(at) <= 1]
-    assert tuples(found, "doc_id", "item_id") == in_order(expected)
+    found = benchmark_overlaps(documents(spark, enumerate(map(text_of, texts))), benchmark)
+    expected = [(n, i) for n, text in enumerate(texts) for i in items if slides_over(items[i], text)]
+    assert len(expected) > 50 and tuples(found, "doc_id", "item_id") == in_order(expected)
+
+
+def test_short_and_unspaced_items_are_found_but_not_their_look_alikes(spark):
+    chinese = "小明有五个苹果他给了小红两个然后又买了三个请问他现在有几个"
+    items = ["What is the capital of France?", "One of the best friends", "Name four noble gases"]
+    items += [chinese, "法国的首都是哪里？", "เมืองหลวงของฝรั่งเศสคืออะไร", "Yes"]
+    texts = {
+        "So what is the capital of Peru?": None,
+        "She is one of my best friends.": None,
+        "First, name four noble gases!": 2,
+        f"练习题如下{chinese}请写出过程": 3,
+        f"题目：{chinese.replace('五', '八').replace('苹果', '橘子')}？": 3,
+        f"故事里{chinese[:15]}就回家了": None,
+        "quiz1法国的首都是哪里呢": 4,
+        "秘鲁的首都是哪里？": None,
+        "คำถามเมืองหลวงของฝรั่งเศสคืออะไรครับ": 5,
+        "เมืองหลวงของเปรูคืออะไร": None,
+        "yes.": 6,
+        "Yes, it rains.": None,
+    }
+    docs, benchmark = documents(spark, enumerate(texts)), benchmark_of(spark, enumerate(items))
+    found = sorted(benchmark_overlaps(docs, benchmark).collect())
+    assert [row[:2] for row in found] == [each for each in enumerate(texts.values()) if each[1]]
+    assert list(texts)[3][found[1].start_char : found[1].end_char] == chinese
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

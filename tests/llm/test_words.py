@@ -7,10 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from demandcast.llm import corpus
-from demandcast.llm.words import plain_words, spaced_words
+from demandcast.llm.words import plain_words, script_words, spaced_words
 from tests.llm.made_up import CLASHING, ODD_ROWS, documents, in_order, tuples
 
-WORD_PARTS = st.sampled_from([*"aAbÉéß漢7.-’\0 \t\n\x0b\x1c\xa0", "abcdefgh", "x" * 60])
+WORD_PARTS = st.sampled_from([*"aAbÉéß漢𠮷ก한7.-’\0 \t\n\x0b\x1c\xa0", "abcdefgh", "x" * 60])
 TEXTS = st.lists(st.lists(WORD_PARTS, max_size=30).map("".join), max_size=5)
 
 
@@ -35,6 +35,15 @@ def test_plain_words_are_letters_and_digits_of_any_script_in_lower_case(texts):
     assert_same_words(words, texts, regex.compile(r"[\p{L}\p{M}\p{N}]+"), str.lower)
 
 
+@given(TEXTS)
+def test_script_words_split_scripts_without_spaces_by_character(texts):
+    words, scales = script_words(pa.array(texts, pa.string()))
+    pattern = regex.compile(r"(?V1)[\p{Han}\p{Thai}]|[\p{L}\p{M}\p{N}--[\p{Han}\p{Thai}]]+")
+    assert_same_words(words, texts, pattern, str.lower)
+    spelt = pattern.findall(" ".join(texts))
+    assert scales.tolist() == [{"漢": 2, "𠮷": 2, "ก": 4}.get(word, 1) for word in spelt]
+
+
 def test_stretches_merge_within_a_text_but_not_across_texts():
     words = plain_words(pa.array(["a b c d e f g h i j", "", "k l m"]))
     firsts, ends = words.around(np.array([0, 2, 9, 10]), before=1, span=2)
