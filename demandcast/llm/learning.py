@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple
-from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.values import shared
 from demandcast.llm.corpus import ROW_KEY, text_hash, texts_of
+from demandcast.llm.words import bounds_of
 
-LONG_TEXT_BYTES = 32 * 1024
+PLACE_BYTES = 32 * 1024
 
 
 class Examples(NamedTuple):
@@ -101,15 +101,21 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def minibatches(
     examples: Examples, size: int, n_steps: int, rng: np.random.Generator
-) -> Iterator[np.ndarray]:
-    """Row numbers for at most ``n_steps`` batches of at most ``size``, epoch after epoch.
+) -> list[np.ndarray]:
+    """Row numbers for about ``n_steps`` batches, in whole epochs, so all rows count equally often.
 
-    A very long text takes part whole, but in fewer epochs, so that it cannot stall the training.
+    A batch has about ``size`` places, and a text takes one for each ``PLACE_BYTES`` that it has.
+    A huge text so counts for many steps, and makes for fewer epochs, but there is always one.
     """
-    chance = LONG_TEXT_BYTES / np.maximum(pc.binary_length(examples.texts), LONG_TEXT_BYTES)
-    epochs = (rng.permutation(np.flatnonzero(rng.random(len(chance)) < chance)) for _ in count())
-    batches = (np.array_split(rows, -(-len(rows) // size) or 1) for rows in epochs)
-    return filter(len, islice(chain.from_iterable(batches), n_steps))
+    places = 1 + pc.binary_length(examples.texts).to_numpy() // PLACE_BYTES
+    if not len(places):
+        return []
+    per_epoch, batches = -(-places.sum() // size), []
+    for _ in range(max(round(n_steps / per_epoch), 1)):
+        rows = rng.permutation(len(places))
+        steps = bounds_of(places[rows])[:-1] * per_epoch // places.sum()
+        batches += np.split(rows, 1 + np.flatnonzero(np.diff(steps)))
+    return batches
 
 
 class Adam:

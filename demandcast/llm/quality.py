@@ -142,8 +142,9 @@ def train_network(
 ) -> ByteNetwork:
     rng = np.random.default_rng(seed)
     network = ByteNetwork.untrained(n_filters, n_hidden, examples.log_odds(0.5), rng)
-    optimiser = Adam(network.weights, 0.02, n_steps)
-    for rows in minibatches(examples, 24, n_steps, rng):
+    batches = minibatches(examples, 24, n_steps, rng)
+    optimiser = Adam(network.weights, 0.02, len(batches))
+    for rows in batches:
         optimiser.step(network.gradients(examples.texts.take(rows), examples.labels[rows]))
     return network
 

@@ -7,13 +7,14 @@ import pyarrow as pa
 import pytest
 
 from demandcast.llm import jobs, quality, toxicity
-from demandcast.llm.learning import Examples, sigmoid, training_sample
+from demandcast.llm.learning import Examples, minibatches, sigmoid, training_sample
 from tests.llm.made_up import (
     LONG_TEXT,
     ODD_ROWS,
     documents,
     in_order,
     prose,
+    sample_texts,
     text_of,
     tuples,
     with_clashes,
@@ -54,6 +55,49 @@ def test_chunks_hold_every_window_of_the_text():
         assert set().union(*seen) == windows(text.encode())
 
 
+def test_the_network_gives_what_a_looped_convolution_would(spark):
+    rng = np.random.default_rng(0)
+    network = quality.ByteNetwork.untrained(5, 4, -0.2, rng)
+    network.output[:] = rng.normal(size=8)
+
+    def looped(text: str) -> float:
+        data, described = text.encode().ljust(99, quality.PADDING), []
+        for start in [*range(0, len(data) - 99, 96), len(data) - 99]:
+            windows = [data[at : at + 4] for at in range(start, start + 96)]
+            responses = [sum(network.filters[n, byte] for n, byte in enumerate(w)) for w in windows]
+            hidden = np.max(responses, axis=0) @ network.hidden + network.hidden_bias
+            described.append(np.maximum(hidden, 0))
+        pooled = np.append(np.mean(described, axis=0), np.max(described, axis=0))
+        return 1 / (1 + np.exp(0.2 - pooled @ network.output))
+
+    texts = [text_of(prose(n, n)) for n in (0, 1, 12, 13, 30, 900)]
+    found = sorted(quality.score_quality(documents(spark, enumerate(texts)), network).collect())
+    assert [row.score for row in found] == pytest.approx(list(map(looped, texts)))
+
+
+def test_the_toxicity_job_scores_as_if_it_listed_all_pairs(spark, small_data):
+    machine, texts = jobs.toxicity_model(spark, small_data), sample_texts(spark, small_data)
+    for row in jobs.toxicity_scores(spark, small_data).collect():
+        terms = toxicity.hashed_terms(pa.array([texts[row.doc_id]]))
+        _, places, known = np.intersect1d(machine.vocabulary, terms.ids, return_indices=True)
+        values = terms.values[known]
+        scaled = machine.factors[:, places] * values / np.linalg.norm(values)
+        pairs = np.triu(scaled.T @ scaled, 1).sum()
+        expected = sigmoid(machine.bias[0] + machine.weights[places] @ values + pairs)
+        assert row.score == pytest.approx(expected, rel=1e-4)
+
+
+@pytest.mark.parametrize("n_steps", [1, 200])
+def test_every_row_is_trained_on_equally_often_however_long(n_steps):
+    lengths = np.array([330_000] * 10 + [5_000_000] + [100] * 500)
+    examples = Examples(pa.array(["x" * n for n in lengths]), np.zeros(len(lengths)))
+    batches = minibatches(examples, 24, n_steps, np.random.default_rng(0))
+    n_times = np.bincount(np.concatenate(batches), minlength=len(lengths))
+    assert 1 <= n_times.min() == n_times.max()
+    assert max(len(rows) for rows in batches) <= 24
+    assert max(lengths[rows[:-1]].sum() for rows in batches) < 800_000
+
+
 def test_the_networks_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     network = quality.ByteNetwork.untrained(5, 4, 0.0, rng)
