@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables, with the settings used in production.
 
 The folder has one ``<table>.parquet`` for each of ``documents``, ``labels``, ``benchmark``,
-``embeddings`` and ``pages`` that a job needs.
+``embeddings`` and ``pages`` that a job needs, and may have labelled ``findings`` of secrets.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import json
 import os
 import re
 from datetime import datetime
+from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from demandcast.llm.tokens import Encoder, cut_pieces
 from demandcast.llm.vector_codes import compress_vectors
 from demandcast.operators.joins import join_group_values
 from demandcast.session import scratch_folder
+from demandcast.sources.filesystem import FileSystem
 
 # The number of folds, and the one whose labels each classifier never sees.
 QUALITY_FOLD = (3, 1)
@@ -123,7 +125,7 @@ def secret_findings(
 ) -> DataFrame:
     """Every string that looks like a credential, and whether it is taken for one."""
     docs = read_table(spark, data_dir, "documents")
-    return scan_secrets(docs, secret_model(spark, tokenizer_dir), path="source")
+    return scan_secrets(docs, secret_model(spark, data_dir, tokenizer_dir), path="source")
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,11 +191,17 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Factorization
     return toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, TOXICITY_FOLD))
 
 
-def secret_model(spark: SparkSession, tokenizer_dir: str | None = None) -> SecretFilter:
-    """A filter trained on the starter findings. Its dictionary is the tokenizer's whole words."""
-    vocabulary = json.loads(_tokenizer_file(tokenizer_dir).read_text("utf-8"))["model"]["vocab"]
-    words = [found[1] for token in vocabulary if (found := re.fullmatch("([a-z]+)</w>", token))]
-    return fit_secret_filter(starter_findings(spark, words), words)
+def secret_model(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> SecretFilter:
+    """A filter trained on the folder's ``findings`` or, without that table, on generated ones.
+
+    Its dictionary is the tokenizer's whole words.
+    """
+    tokenizer = _tokenizer_file(tokenizer_dir)
+    if FileSystem(spark, data_dir).exists(f"{data_dir}/findings.parquet"):
+        return fit_secret_filter(read_table(spark, data_dir, "findings"), _whole_words(tokenizer))
+    return _starter_model(spark, tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -203,6 +211,18 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
+@lru_cache(maxsize=1)
+def _starter_model(spark: SparkSession, tokenizer: Path) -> SecretFilter:
+    """This depends on no table, so a session fits it once."""
+    words = _whole_words(tokenizer)
+    return fit_secret_filter(starter_findings(spark, words), words)
+
+
+def _whole_words(tokenizer: Path) -> list[str]:
+    vocabulary = json.loads(tokenizer.read_text("utf-8"))["model"]["vocab"]
+    return [found[1] for token in vocabulary if (found := re.fullmatch("([a-z]+)</w>", token))]
+
+
 def _tokenizer_file(tokenizer_dir: str | None, name: str = TOKENIZER_FILE) -> Path:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:

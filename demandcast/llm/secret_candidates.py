@@ -12,17 +12,28 @@ from typing import NamedTuple
 CONTEXT_CHARS = 80
 MIN_SIGHTINGS = 10
 
-# Deliberately loose shapes, each with the value as its one group. The earlier wins an overlap.
+# Parts of the names under which credentials are set.
+_NAME = "(?i:pass|pw|secret|token|key|credential|auth)"
+_BARE = r"""([^\s"'`,;<]+)"""
+_QUOTED = r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|`([^`\n]++)`)"""
+
+# Deliberately loose shapes, whose last group is the value. The earlier wins an overlap. A value
+# that a name or a quote marks out may have any length, which is for the forest to judge.
 SHAPES = {
-    "private_key": r"(?a)PRIVATE KEY-----\s*([\w+/\\][\w+/=\s\\]{30,}[\w+/=])\s*-----END",
-    "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,128})@",
-    "quoted_value": r"""[=:]>? {0,8}["']([^\s"']{8,})["']""",
-    "named_value": r"""(?i:passw(?:or)?d|pwd|secret|token|key) ?[=:] ?([^\s"',;&]{8,})""",
+    "private_key": r"PRIVATE KEY(?: BLOCK)?-----\s*+((?:\s*+(?!-----)\S)++)\s*-----END",
+    "url_password": r"://[^\s:/@]*+:([^\s/]+)@",
+    "login_option": r"""\s(?:-u|--user)[ =]["']?[^\s:]++:([^\s"']+)""",
+    "authorization": r"(?i:bearer|authorization\W++(?:basic|token)) +([\w.~+/-]+=*)",
+    "quoted_value": rf"(?:[=:]>?|{_NAME}\w{{0,32}}+(?:\(| is | )|(?i:identified by))[ \t]*+"
+    + _QUOTED,
+    "named_value": rf"""{_NAME}\w{{0,32}}+["']?(?:[ \t]*+(?::=|=>?|:)|>| is\b:?)[ \t]*+{_BARE}""",
+    "spaced_value": r"(?i:passw(?:or)?d|requirepass|-(?:secret|token|key))[ \t]++(?![=:]|is\b)"
+    + _BARE,
     "long_token": r"(?a)(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))"
-    r"([\w+/-]+(?:\.[\w+/-]{8,})*={0,2})",
+    r"(?:(?<=:)//)?([\w+/-]+(?:\.[\w+/-]{8,})*={0,2})",
 }
 # Every shape contains one of these, so a text without any need not be searched.
-ANY_SHAPE = r"[0-9=:]|[a-z][A-Z]|-----"
+ANY_SHAPE = rf"[0-9=:]|[a-z][A-Z]|{_NAME}|(?i:bearer|identified by)"
 
 _PATTERNS = {shape: re.compile(pattern) for shape, pattern in SHAPES.items()}
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[^\W\d_][^\W\dA-Z_]*")
@@ -42,13 +53,15 @@ class Finding(NamedTuple):
         return cls(path, before, text[start:end], text[end : end + CONTEXT_CHARS])
 
     def clues(self) -> dict[str, list[str]]:
-        """Words by their role: the name given to the value, its neighbours, path and prefix."""
+        """Words by their role: the name given to the value, its neighbours, path and own words."""
         before = _words(self.before.rpartition("\n")[2] or self.before)
         return {
-            "name": before[-2:],
+            "name": before[-1:],
+            "qualifier": before[-2:-1],
             "neighbour": before[-5:-2] + _words(self.after.partition("\n")[0])[:2],
             "path": _words(self.path),
             "prefix": [self.value[:3]],
+            "content": [word for word in _words(self.value) if len(word) > 2],
         }
 
 
@@ -57,7 +70,7 @@ def candidate_spans(text: str) -> Iterator[tuple[str, int, int]]:
     taken = bytearray(len(text))
     for shape, pattern in _PATTERNS.items():
         for match in pattern.finditer(text):
-            start, end = match.span(1)
+            start, end = match.span(match.lastindex)
             if taken.find(1, start, end) < 0:
                 taken[start:end] = b"\1" * (end - start)
                 yield shape, start, end
@@ -98,6 +111,9 @@ def features(
     setting = [
         bool(re.search(r"""[=:]>? *["']?$""", finding.before)),
         finding.before.endswith(":") and finding.after.startswith("@"),
+        finding.before.endswith(tuple("\"'`")),
+        value.count(" "),
+        bool(re.search(r"[(\[{<>]|^\$[A-Z]", value)),
     ]
     for role, words in finding.clues().items():
         said = [0.0, *(leanings.get((role, word), 0.0) for word in words)]

@@ -2,6 +2,7 @@
 
 Real credentials cannot be shipped as training data, so these are generated: random values in the
 formats of credentials, and the digests, placeholders and identifiers that are mistaken for them.
+Each is labelled where it was planted, whether or not the scan's patterns would find it.
 """
 
 from __future__ import annotations
@@ -15,26 +16,38 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.llm.secret_candidates import Finding, candidate_spans
+from demandcast.llm.secret_candidates import Finding
 
 HEX = "0123456789abcdef"
 BASE62 = string.ascii_letters + string.digits
 
 # Prefixes that token issuers document, and names and places under which values commonly stand.
 TOKEN_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
-CREDENTIAL_NAMES = (
-    "access_key access_token api_key apiKey auth_token bearer client_secret credential db_password"
-    " passwd password private_key pwd secret secret_key token"
+PASSWORD_NAMES = "pass passcode passphrase passwd password pw pwd requirepass secret".split()
+KEY_NAMES = (
+    "access_key access_token account_key api_key apiKey apikey auth auth_token client_secret"
+    " credential encryption_key private_key secret_key signing_key token"
 ).split()
 OTHER_NAMES = (
     "build cache_key checksum commit digest etag fingerprint hash id integrity md5 public_key"
     " request_id revision sha256 uuid version"
 ).split()
+# Endings that make a credential's name that of something about it, and values that such have.
+ASPECTS = "enabled error expiry field file hint label length name path prompt type url".split()
+SETTINGS = "0 8 32 256 3600 false no none null required str string true yes None False".split()
+CODE_WORDS = "args config env environ get getenv input load options os read request self".split()
+PROSE_WORDS = "a and be enter for here in invalid is must not of please reset the to your".split()
 SAMPLE_WORDS = "dummy example fake placeholder sample".split()
 VAULT_PATHS = (".env", "deploy/secrets.yaml", "home/.netrc", "config/credentials")
 FIXTURE_PATHS = ("tests/fixtures/login.json", "testdata/config.yaml", "mocks/client.js")
 OTHER_PATHS = ("", "src/main.py", "config/settings.yaml", "docs/setup.md", "web/post.html")
-ASSIGNMENTS = ('{} = "{}"', "{} = '{}'", '"{}": "{}",', "{}: {}", "export {}={}", "the {} is {}")
+QUOTING = ('{} = "{}"', "{}='{}'", '"{}": "{}",', "{}: '{}'", "'{}' => '{}',", 'set_{}("{}")')
+BARE = ("{}: {}", "export {}={}", "{}   = {}", "the {} is {}", "--{} {}", "<{}>{}</value>")
+HEADERS = ("Authorization: Bearer {}", "bearer {}", '"Authorization: Basic {}"')
+LOGINS = ("curl -u admin:{}", "curl --user app:{}", "CREATE USER app IDENTIFIED BY '{}';")
+
+# Marks the value in a generated line.
+_MARK = "\0"
 
 
 def starter_findings(
@@ -51,52 +64,68 @@ class _Examples:
         self._random, self._pick, self._words = random, random.choice, words
 
     def findings(self) -> Iterator[tuple[Finding, bool]]:
-        """What the scanner finds in one generated line after another."""
         while True:
-            path, line, is_secret = self._line()
-            before = self._phrase(" ", 6) + self._pick(" \n")
-            text = before + line + self._pick(" \n") + self._phrase(" ", 4)
-            for _, start, end in candidate_spans(text):
-                if len(before) <= start and end <= len(before) + len(line):
-                    yield Finding.at(path, text, start, end), is_secret
-
-    def _line(self) -> tuple[str, str, bool]:
-        pick = self._pick
-        path, assign = pick((*OTHER_PATHS, self._phrase("/", 2))), pick(ASSIGNMENTS).format
-        credential, word, key = pick(CREDENTIAL_NAMES), pick(self._words), self._key()
-        login = f"{pick(('https', 'postgres', 'redis'))}://{word}:{{}}@example.org".format
+            path, line, value, is_secret = self._case()
+            lead, _, tail = line.partition(_MARK)
+            before = self._filler() + self._pick(" \n") + lead
+            text = before + value + tail + self._pick(" \n") + self._filler()
+            yield Finding.at(path, text, len(before), len(before) + len(value)), is_secret
+
+    def _case(self) -> tuple[str, str, str, bool]:
+        """A path, a line, the value that stands in it, and whether that is a secret."""
+        pick, key, issued = self._pick, self._key, self._issued_token
+        path, word = pick((*OTHER_PATHS, self._phrase("/", 2))), pick(self._words)
+        password = pick(("", "db_", f"{word}_")) + pick(PASSWORD_NAMES)
+        credential = pick((password, pick(KEY_NAMES), f"{word}_{pick(KEY_NAMES)}"))
+        aspect, other = f"{credential}_{pick(ASPECTS)}", pick(OTHER_NAMES)
+        url = f"{pick(('https', 'postgres', 'redis'))}://{pick((word, ''))}:{_MARK}@example.org"
         frame = f"-----{{}} {pick(('', 'RSA ', 'OPENSSH '))}PRIVATE KEY-----".format
-        body = "\n".join(self._chars(BASE62 + "+/", 64) for _ in range(self._random.randint(1, 6)))
+        header, login = pick(HEADERS).format(_MARK), pick(LOGINS).format(_MARK)
+
+        def assign(*names: str, forms: Sequence[str] = QUOTING + BARE) -> str:
+            return pick(forms).format(pick(names), _MARK)
+
         weighted = [
-            (12, path, assign(credential, key), True),
-            (4, path, assign(credential, self._password()), True),
-            (2, path, assign(pick((credential, word)), self._issued_token()), True),
-            (3, path, self._issued_token(), True),
-            (1, path, login(pick((self._password(), key))), True),
-            (1, path, f"{frame('BEGIN')}\n{body}\n{frame('END')}", True),
-            (2, pick(VAULT_PATHS), assign(word, key), True),
-            (2, pick(FIXTURE_PATHS), assign(credential, key), False),
-            (2, path, f"{pick(SAMPLE_WORDS)} {assign(credential, key)}", False),
-            (8, path, assign(pick(OTHER_NAMES), key), False),
-            (6, path, pick((key, assign(word, key))), False),
-            (6, pick((path, *VAULT_PATHS)), assign(credential, self._placeholder()), False),
-            (1, path, login(self._placeholder()), False),
-            (8, path, assign(pick((credential, word)), self._identifier()), False),
-            (5, path, pick((self._identifier(), self._chars(string.digits, 16, 24))), False),
+            (18, path, assign(credential), key, True),
+            (8, path, assign(password, password, credential), self._password, True),
+            (3, path, assign(password, forms=QUOTING), self._passphrase, True),
+            (5, path, pick((_MARK, assign(credential, word))), issued, True),
+            (3, path, header, pick((key, key, issued)), True),
+            (4, path, pick((url, url, login)), pick((self._password, key)), True),
+            (1, path, f"{frame('BEGIN')}\n{_MARK}\n{frame('END')}", self._key_body, True),
+            (2, pick(VAULT_PATHS), assign(word), key, True),
+            (2, pick(FIXTURE_PATHS), assign(credential), key, False),
+            (2, path, f"{pick(SAMPLE_WORDS)} {assign(credential)}", key, False),
+            (8, path, assign(other), key, False),
+            (6, path, pick((_MARK, assign(word))), key, False),
+            (6, pick((path, *VAULT_PATHS)), assign(credential), self._placeholder, False),
+            (2, path, pick((url, header, login)), self._placeholder, False),
+            (6, path, assign(credential, forms=BARE), self._code, False),
+            (4, path, assign(aspect, other, word), pick((self._identifier, self._password)), False),
+            (4, path, assign(credential, aspect, word), lambda: pick(SETTINGS), False),
+            (3, path, assign(aspect, word, forms=QUOTING), self._passphrase, False),
+            (3, path, assign(credential, aspect, word, forms=QUOTING), self._message, False),
+            (4, path, assign(credential, "bearer", forms=("{} {}", "{} is {}")), self._word, False),
+            (5, path, _MARK, pick((self._identifier, self._number)), False),
         ]
-        return self._random.choices(weighted, [case[0] for case in weighted])[0][1:]
+        _, path, line, value, is_secret = self._random.choices(weighted, next(zip(*weighted)))[0]
+        return path, line, value(), is_secret
 
     def _key(self) -> str:
         return self._pick(
             (
                 self._chars(self._pick((HEX, HEX.upper())), self._pick((32, 40, 64))),
                 self._chars(HEX, 20, 64),
-                self._chars(BASE62, 16, 64),
+                self._chars(BASE62, 16, self._pick((40, 64, 200))),
+                self._chars(string.ascii_lowercase + self._pick(("", string.digits)), 20, 48),
                 self._chars(BASE62 + "+/", 40, 88) + self._pick(("", "=", "==")),
                 str(uuid.UUID(int=self._random.getrandbits(128), version=4)),
             )
         )
 
+    def _key_body(self) -> str:
+        return "\n".join(self._chars(BASE62 + "+/", 64) for _ in range(self._random.randint(1, 6)))
+
     def _issued_token(self) -> str:
         prefix = self._pick((*TOKEN_PREFIXES, "eyJ"))
         if prefix == "eyJ":
@@ -106,17 +135,46 @@ class _Examples:
         return prefix + self._chars(BASE62, 20, 48)
 
     def _password(self) -> str:
-        ending = self._chars(string.digits, 2, 4) + self._pick("!#%*?")
-        memorable = self._phrase("", 1, 2).capitalize() + ending
-        return self._pick((memorable, self._chars(BASE62 + "!#%*?", 10, 20)))
+        stem = self._pick((self._phrase("", 1, 2), self._chars(string.ascii_lowercase, 3, 6)))
+        ending = self._chars(string.digits, 1, 4) + self._pick((*"!#%*?", "", "", self._word()))
+        memorable = self._pick((stem, stem.capitalize())) + ending
+        disguised = memorable.translate(str.maketrans("aeio", "@310"))
+        return self._pick((memorable, memorable, disguised, self._chars(BASE62 + "!#%*?-", 6, 20)))
+
+    def _passphrase(self) -> str:
+        return self._phrase(self._pick("  -"), 3, 6)
+
+    def _word(self) -> str:
+        return self._pick(self._pick((PROSE_WORDS, self._words)))
+
+    def _filler(self) -> str:
+        """Prose or, as a line can hold several, another assignment."""
+        prose = " ".join(self._word() for _ in range(self._random.randrange(7)))
+        name = self._pick(self._pick((PASSWORD_NAMES, KEY_NAMES, OTHER_NAMES)))
+        return self._pick((*[prose] * 4, self._pick(QUOTING).format(name, self._key())))
+
+    def _message(self) -> str:
+        words = [*self._random.sample(PROSE_WORDS, 2), self._word(), self._pick(PASSWORD_NAMES)]
+        return " ".join(self._random.sample(words, self._random.randint(2, 4))).capitalize()
+
+    def _number(self) -> str:
+        return self._chars(string.digits, 16, 24)
+
+    def _code(self) -> str:
+        parts = self._random.sample(CODE_WORDS, self._random.randint(1, 2))
+        parts.append(self._pick(self._pick((PASSWORD_NAMES, KEY_NAMES, self._words))))
+        reference = self._pick("._").join(parts) + self._pick(("", "(", "()", "["))
+        return self._pick((reference, reference, self._identifier()))
 
     def _placeholder(self) -> str:
-        name = self._pick(CREDENTIAL_NAMES)
+        name = self._pick(PASSWORD_NAMES + KEY_NAMES)
         return self._pick(
             (
-                f"your_{name}_here",
+                self._pick((str.lower, str.upper))(f"your_{name}_here"),
                 f"<{name.upper()}>",
                 f"${{{self._phrase('_', 1, 3).upper()}}}",
+                f"${name.upper()}",
+                f"{{{{ {name} }}}}",
                 f"INSERT-{name.upper()}-HERE",
                 self._pick("xX*0") * self._random.randint(8, 40),
                 (self._pick((HEX, "1234567890", BASE62)) * 4)[: self._random.randint(8, 40)],
@@ -127,7 +185,7 @@ class _Examples:
     def _identifier(self) -> str:
         camel = self._phrase(" ", 2, 4).title().replace(" ", "")
         joined = self._phrase(self._pick("_-/."), 2, 4) + self._pick(("", "_v2", "-2024", "()"))
-        return self._pick((camel, f"get{camel}", joined))
+        return self._pick((camel, f"get{camel}", f"read{camel}()", joined))
 
     def _phrase(self, separator: str, *lengths: int) -> str:
         n_words = self._random.randint(lengths[0], lengths[-1])

@@ -3,13 +3,16 @@
 import random
 import re
 import string
+from dataclasses import replace
 
 import pytest
 
 from demandcast.llm import jobs
+from demandcast.llm.secret_candidates import Finding, candidate_spans, features
 from demandcast.llm.secret_examples import starter_findings
 from demandcast.llm.secret_scan import REDACTED, fit_secret_filter, redact_secrets, scan_secrets
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, in_order, prose, tuples
+from tests.llm.made_up_secrets import HARMLESS_LINES, SECRET_LINES
 from tests.support import frame
 
 FINDINGS = "path string, before string, value string, after string, is_secret boolean"
@@ -23,8 +26,8 @@ HEX_KEY = made_up_key(40, 1, "0123456789abcdef")
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return jobs.secret_model(spark)
+def model(spark, small_data):
+    return jobs.secret_model(spark, small_data)
 
 
 def secrets_in(spark, model, files: list[tuple[str, str]]) -> list[tuple[int, str]]:
@@ -56,6 +59,44 @@ def test_credentials_are_told_from_look_alikes(spark, model):
     assert found == [(n, value) for n, (_, value) in enumerate(real)]
 
 
+def test_every_hand_written_secret_is_a_candidate_from_end_to_end():
+    for line, value in SECRET_LINES:
+        text = line.replace("{}", value)
+        assert value in [text[start:end] for _, start, end in candidate_spans(text)]
+
+
+def test_hand_written_secrets_are_found_and_their_look_alikes_are_not(spark, model):
+    texts = [*(line.replace("{}", value) for line, value in SECRET_LINES), *HARMLESS_LINES]
+    found = set(secrets_in(spark, model, [("", text) for text in texts]))
+    real = {(n, value) for n, (_, value) in enumerate(SECRET_LINES)}
+    assert len(real - found) <= 0.1 * len(SECRET_LINES)
+    assert len(found - real) <= 0.1 * len(HARMLESS_LINES)
+
+
+def test_scores_are_those_of_a_plain_walk_down_each_tree_and_a_tie_counts(spark, model, tmp_path):
+    model.forest.save(str(tmp_path / "forest"))
+    stored = spark.read.parquet(str(tmp_path / "forest" / "data")).collect()
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in stored}
+
+    def walk(tree: int, values: list[float]) -> float:
+        node = nodes[tree, 0]
+        while node.leftChild >= 0:
+            is_low = values[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
+            node = nodes[tree, node.leftChild if is_low else node.rightChild]
+        return node.impurityStats[1] / sum(node.impurityStats)
+
+    texts = [*(line.replace("{}", value) for line, value in SECRET_LINES), *HARMLESS_LINES]
+    docs, trees = documents(spark, enumerate(texts)), {tree for tree, _ in nodes}
+    found = scan_secrets(docs, model).collect()
+    for row in found:
+        finding = Finding.at("", texts[row.doc_id], row.start_char, row.end_char)
+        values = features(finding, model.dictionary, model.leanings)
+        assert row.score == pytest.approx(sum(walk(tree, values) for tree in trees) / len(trees))
+    strictest = replace(model, threshold=max(row.score for row in found))
+    flagged = scan_secrets(docs, strictest).filter("is_secret").collect()
+    assert {row.score for row in flagged} == {strictest.threshold}
+
+
 def test_the_path_tips_the_verdict(spark, model):
     named, unnamed = f'token = "{HEX_KEY}"', f"export MAILER={HEX_KEY}"
     files = [(None, named), ("tests/fixtures/a.json", named), (".env", unnamed), (None, unnamed)]
@@ -70,11 +111,12 @@ def test_held_out_findings_among_unseen_words_are_mostly_judged_right(spark, mod
     assert len(found & real) >= 0.9 * max(len(found), len(real))
 
 
-def test_a_team_can_train_on_its_own_findings(spark):
+def test_a_team_can_train_on_its_own_findings(spark, tmp_path):
     names = {True: "pin", False: "ticket"}
     rows = [(None, f"{names[n < 99]}: ", made_up_key(24, n), None, n < 99) for n in range(200)]
     unusable = [("", "", None, "", True), ("", "", "x", "", None)]
-    own = fit_secret_filter(frame(spark, FINDINGS, rows + unusable), [], n_trees=10)
+    frame(spark, FINDINGS, rows + unusable).write.parquet(str(tmp_path / "findings.parquet"))
+    own = jobs.secret_model(spark, str(tmp_path))
     key = made_up_key(24, 999)
     assert secrets_in(spark, own, [("", f"{name}: {key}") for name in names.values()]) == [(0, key)]
     with pytest.raises(ValueError, match="both"):
