@@ -17,17 +17,19 @@ from demandcast.llm.corpus import checkpoint
 from demandcast.llm.decontamination import drop_contaminated
 from demandcast.llm.near_duplicates import drop_near_duplicates
 from demandcast.llm.packing import pack_pieces
-from demandcast.llm.secret_scan import redact_secrets
-from demandcast.llm.toxicity import drop_toxic
+from demandcast.llm.secret_scan import SecretFilter, redact_secrets
+from demandcast.llm.toxicity import FactorizationMachine, drop_toxic
 from demandcast.session import build_session
 
 
-def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that score 0.3 or more with a model of the folder's labelled documents.
+def remove_toxic(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: FactorizationMachine | None = None
+) -> DataFrame:
+    """Drop the rows that score 0.3 or more, by default with a model of the folder's labels.
 
     Each row is judged by its own text, null as empty, whether or not its id is null or repeated.
     """
-    return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
+    return drop_toxic(docs, model or jobs.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,20 +44,25 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that have 11 of any 13 consecutive words of a benchmark item in place.
 
-    Each row is judged by its own text, whether or not its id is null or repeated. Null and empty
-    texts stay.
+    A shorter item counts if it is there whole: from ten words up with one replaced, and under four
+    only as a row's whole text. ``Tolerance`` says how scripts without spaces count. Each row is
+    judged by its own text, whether or not its id is null or repeated. Null and empty texts stay.
     """
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
-def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def redact(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: SecretFilter | None = None
+) -> DataFrame:
     """Keep every row, with its secrets blanked out and ``n_chars`` changed by as much as its text.
 
-    A row without secrets, such as one with a null or empty text, is left exactly as it is.
+    The rows need a ``source``, which the model takes for their path; it and ``n_chars`` may be
+    null. Each row is judged by itself, whether or not its id is null or repeated. One without
+    secrets, such as one with a null or empty text, is left exactly as it is.
     """
     length = F.coalesce(F.length("text"), F.lit(0))
     surplus = docs.withColumn("n_chars", F.col("n_chars") - length)
-    redacted = redact_secrets(surplus, jobs.secret_model(spark), path="source")
+    redacted = redact_secrets(surplus, model or jobs.secret_model(spark, sf_dir), path="source")
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 

@@ -8,11 +8,14 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TRIM_ARGUMENT_TYPES = ("java.lang.String", "[Ljava.lang.Object;", "[Ljava.lang.String;")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -60,6 +63,27 @@ def materialise(df: DataFrame, purpose: str, compression: str | None = None) ->
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_native_memory(spark: SparkSession) -> bool:
+    """Have the driver's JVM give the native memory that it has freed back to the system.
+
+    A job of many steps keeps the JIT compiler busy, whose scratch memory the C library otherwise
+    retains: some hundred megabytes beside the heap, which count against a container's limit.
+    Returns whether this JVM has the command.
+    """
+    jvm = spark._jvm
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    commands = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments = jvm.java.util.ArrayList([commands, "systemTrimNativeHeap", None, None]).toArray()
+    # The beans' own class is internal to Java, so they are called through their interface.
+    kinds, named = spark.sparkContext._gateway.new_array(jvm.Class, 4), jvm.Class.forName
+    kinds[:] = commands.getClass(), *map(named, _TRIM_ARGUMENT_TYPES)
+    try:
+        named("javax.management.MBeanServer").getMethod("invoke", kinds).invoke(beans, arguments)
+    except Py4JError:
+        return False
+    return True
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the actions inside the block."""

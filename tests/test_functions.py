@@ -1,3 +1,4 @@
+import platform
 from datetime import date, datetime
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from demandcast.config import ForecastConfig, MonthSpan, ReportingLag, add_months
 from demandcast.functions import codes, keys, periods
 from demandcast.functions.values import whole_units
+from demandcast.session import release_native_memory
 from tests.support import frame
 
 
@@ -112,3 +114,8 @@ def test_malformed_settings_are_refused():
         MonthSpan(date(2024, 3, 1), date(2024, 1, 1))
     with pytest.raises(ValueError, match="first day"):
         ReportingLag("pool", "late", date(2024, 9, 2))
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="other C libraries cannot trim")
+def test_the_driver_can_release_its_freed_native_memory(spark):
+    assert release_native_memory(spark)
