@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = checkpoint(edges.filter("node != root").distinct(), "edges")
         if _are_stars(edges):
             return edges
-        edges = _gather(checkpoint(_jump(edges), "edges"))
+        edges = _gather(_jump(edges))
 
 
 def _lowest_neighbour(edges: DataFrame, end: str, other_end: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandcast.llm.words import bounds_of
-from demandcast.session import materialise, setting
+from demandcast.session import materialise, release_native_memory, setting
 
 # Texts are worked on in slices of about this size, whose arrays fit in the processor's cache.
 SLICE_BYTES = 512 * 1024
@@ -44,6 +44,7 @@ def checkpoint(df: DataFrame, purpose: str) -> DataFrame:
 
     They survive lost executors, know the table's size, and can have skewed joins with it split.
     """
+    release_native_memory(df.sparkSession)
     with releasing_shuffles(df.sparkSession):
         return materialise(df, purpose, compression="zstd")
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.keys import hash_bucket
+from demandcast.functions.values import shared
 from demandcast.llm import hyperminhash
 from demandcast.llm.components import connected_components
 from demandcast.llm.corpus import (
@@ -170,12 +171,16 @@ def _meetings(sketches: DataFrame) -> DataFrame:
     """``meeting`` and ``doc_id``, such that the members of any bucket are all in one meeting."""
     banded = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    shared = checkpoint(sizes.filter("size > 1").drop("size"), "buckets")
     nearest = F.min("first").over(Window.partitionBy("doc_id"))
-    members = checkpoint(banded.join(shared, "bucket").withColumn("first", nearest), "members")
-    venues = checkpoint(members.groupBy("bucket").agg(F.min("first").alias("meeting")), "venues")
-    seats = members.join(venues, "bucket").select("meeting", "doc_id").distinct()
-    return checkpoint(seats, "seats")
+    placed = _join_buckets(banded, sizes.filter("size > 1").drop("size"))
+    members = checkpoint(placed.withColumn("first", nearest), "members")
+    venues = members.groupBy("bucket").agg(F.min("first").alias("meeting"))
+    return _join_buckets(members, venues).select("meeting", "doc_id").distinct()
+
+
+def _join_buckets(rows: DataFrame, aggregated: DataFrame) -> DataFrame:
+    """Behind ``shared`` the aggregate is shuffled afresh, so Spark can split a crowded bucket."""
+    return rows.join(shared(aggregated).hint("merge"), "bucket")
 
 
 def _confirmed_links(seated: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
@@ -193,10 +198,14 @@ def _confirmed_links(seated: DataFrame, likeness: Likeness, block_shingles: int)
     other_blocks = F.sequence(F.least(F.lit(1), n_blocks - 1), n_blocks - 1)
     tiles = F.when(in_panel, other_blocks).otherwise(F.array("block"))
     first = blocked.withColumn("host", in_panel).withColumn("tile", F.explode(tiles))
-    verdicts = checkpoint(_in_tiles(first, _meet_panel, likeness), "verdicts")
+    verdicts = _in_tiles(first, _meet_panel, likeness)
+    if crowded.isEmpty():
+        return verdicts.select("doc_id", "root")
 
+    verdicts = checkpoint(verdicts, "verdicts")
     rest = blocked.filter(F.isnotnull("n_blocks") & ~in_panel).drop("block")
-    hopeful = _could_link(rest, likeness).join(verdicts.drop("root"), ["meeting", "doc_id"])
+    settled = verdicts.drop("root").hint("merge")
+    hopeful = _could_link(rest, likeness).join(settled, ["meeting", "doc_id"])
     second = _cross_tiles(checkpoint(hopeful, "hopeful"), weight)
     late = _in_tiles(second, _meet_hosts, likeness)
     return verdicts.union(late).select("doc_id", "root")
@@ -216,11 +225,11 @@ def _could_link(seated: DataFrame, likeness: Likeness) -> DataFrame:
         .groupBy("meeting", "doc_id")
         .agg(F.sum("n_private").alias("n_private"))
     )
-    shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
+    n_shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     counted = seated.join(lacking, ["meeting", "doc_id"], "left")
     # At best, a partner has all of these shingles and is as small as any in the meeting.
-    total = F.col("n_shingles") + F.greatest(shared, "smallest")
-    return counted.filter(likeness.reached(shared, total)).drop("n_private")
+    total = F.col("n_shingles") + F.greatest(n_shared, "smallest")
+    return counted.filter(likeness.reached(n_shared, total)).drop("n_private")
 
 
 def _deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +270,7 @@ def _cross_tiles(seated: DataFrame, weight: Column) -> DataFrame:
         F.ceil(F.sum(weight)).alias("n_host_blocks"),
         F.ceil(F.sum(F.when(~F.col("settled"), weight))).alias("n_guest_blocks"),
     )
-    sized = seated.join(checkpoint(sizes.dropna(), "blocks"), "meeting")
+    sized = seated.join(shared(sizes.dropna()), "meeting")
     n_hosts, n_guests = F.col("n_host_blocks"), F.col("n_guest_blocks")
     column, row = hash_bucket(["doc_id"], n_hosts), hash_bucket(["doc_id"], n_guests) * n_hosts
     hosts = sized.withColumn("tile", F.explode(F.sequence(column, n_hosts * n_guests - 1, n_hosts)))
