@@ -62,6 +62,8 @@ def assemble_sequences(
 
     The pieces' offsets are the boundaries that an attention mask needs. Without
     ``pad_powers_of_two``, a sequence whose length is a power of two stays as long as it is.
+    Pieces with a null or repeated ``doc_id`` lie where ``pack_pieces`` put them, like any other.
+    Further columns are ignored, and no pieces give no sequences.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(

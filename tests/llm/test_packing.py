@@ -64,6 +64,21 @@ def test_solved_repeats_fill_windows_that_greedy_packing_would_not():
     assert layouts == [(Counter({4: 1, 3: 2}), 1_000, False)]
 
 
+def test_small_cases_take_at_most_one_sequence_more_than_the_optimum():
+    def fewest(lengths: list[int], loads: tuple[int, ...] = ()) -> int:
+        if not lengths:
+            return len(loads)
+        places = [n for n, load in enumerate(loads) if load + lengths[0] <= 24]
+        added = [(*loads[:n], loads[n] + lengths[0], *loads[n + 1 :]) for n in places]
+        return min(fewest(lengths[1:], option) for option in (*added, (*loads, lengths[0])))
+
+    excess = [
+        sum(layout.repeats for layout in plan_layouts(Counter(lengths), 24)) - fewest(lengths)
+        for lengths in np.random.default_rng(0).integers(3, 20, (100, 8)).tolist()
+    ]
+    assert set(excess) <= {0, 1} and sum(excess) <= 10
+
+
 def test_a_large_corpus_is_mostly_packed_by_solved_repeats():
     lengths = np.random.default_rng(0).lognormal(6.8, 1, 10**6).astype(int) % 4096 + 1
     layouts = plan_layouts(Counter(lengths.tolist()), 4096)
@@ -112,7 +127,8 @@ def test_sequences_of_a_power_of_two_can_go_unpadded(spark, pad, lengths):
 
 
 def test_no_documents_make_no_sequences_and_overlong_pieces_are_refused(spark, encoder):
-    assert pack_pieces(cut_pieces(documents(spark, []), encoder, 16), 16).count() == 0
+    packed = pack_pieces(cut_pieces(documents(spark, []), encoder, 16), 16)
+    assert packed.count() == assemble_sequences(packed, 16, pad_id=0).count() == 0
     with pytest.raises(ValueError, match="no length from 1 to 16"):
         pack_pieces(frame(spark, "doc_id long, start long, length long", [(1, 0, 17)]), 16)
 

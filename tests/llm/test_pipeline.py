@@ -48,6 +48,15 @@ def test_each_stage_removes_its_own_case_and_leaves_odd_rows_alone(spark, sample
     assert tuples(packed.filter("start = 0"), "doc_id") == in_order(zip(clean))
 
 
+@pytest.mark.parametrize("name", ["decontamination", "secrets", "packing"])
+def test_the_later_stages_keep_the_null_and_repeated_ids_that_they_get(spark, small_data, name):
+    docs = documents(spark, ODD_ROWS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_data)
+    if name == "packing":
+        result, docs = result.filter("start = 0").select("doc_id"), docs.select("doc_id")
+    assert tuples(result) == tuples(docs)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, small_data, name, stage):
     assert checkpoint(stage(spark, documents(spark, []), small_data), name).count() == 0
