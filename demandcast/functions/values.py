@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def wide_integer(column: str) -> Column:
     return F.col(column).cast("decimal(19, 0)")
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists or a mapping as one literal, where ``lit`` would call the JVM for each item."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def computed_once(value: Column) -> Column:
     """Select ``value`` so that it is evaluated once per row. One use per ``select``.
 

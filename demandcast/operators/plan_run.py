@@ -8,19 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from demandcast.config import Closure, ForecastConfig, ReportingLag
+from demandcast.functions.cells import MONTHS_OF_YEAR
 from demandcast.functions.keys import series_key, unpack_key
+from demandcast.functions.values import constant
 from demandcast.operators import reports
 from demandcast.operators.forecast import Forecast, forecast_demand
+from demandcast.operators.growth import pooled_growth, uplift_table
 from demandcast.operators.history import consolidate, drop_immature, exclude_closures, usable_counts
 from demandcast.operators.model import fit_series, lagged_anchors
 from demandcast.operators.seasonal import covered_moys
 from demandcast.operators.years import annualise, monthly_rows
-from demandcast.session import materialise
+from demandcast.session import concurrently, materialise
 
 _SERIES = ("section", "pool", "series")
 _POOL = ("section", "pool")
@@ -55,16 +59,18 @@ def _key_columns(datasets: Sequence[Dataset]) -> list[str]:
 
 def _stack(datasets: Sequence[Dataset], config: ForecastConfig) -> DataFrame:
     """A series without a pool is a pool of its own, which gives it its own growth."""
-    packed = [
-        dataset.clean_counts(config).select(
+
+    def pack(dataset: Dataset) -> DataFrame:
+        return dataset.clean_counts(config).select(
             series_key(dataset.pool_keys or dataset.keys).alias("pool"),
             series_key(dataset.keys).alias("series"),
             lagged_anchors(config.anchor_month, dataset.lags).alias("starts_from"),
             "month_start",
             "actual",
         )
-        for dataset in datasets
-    ]
+
+    spark = datasets[0].counts.sparkSession
+    packed = concurrently(spark, *(partial(pack, dataset) for dataset in datasets))
     return reports.combine_sections(*packed)
 
 
@@ -108,7 +114,8 @@ class PlanRun:
     def uplifts(self) -> DataFrame:
         """Growth and yearly uplift of every series or pool, under the datasets' own key names."""
         keys = [dataset.pool_keys or dataset.keys for dataset in self.datasets]
-        return reports.combine_uplifts(self.forecast.uplifts(), "pool", keys)
+        uplifts = uplift_table(pooled_growth(self.years, _POOL), self.forecast.horizon)
+        return reports.combine_uplifts(uplifts, "pool", keys)
 
     def diagnostics(self) -> DataFrame:
         """Each series' method, with the anchor and the missing months of year that decided it."""
@@ -135,12 +142,13 @@ class PlanRun:
 def run_plan(datasets: Sequence[Dataset], config: ForecastConfig) -> PlanRun:
     """Reduce all datasets to year rows, which reads their events once, and fit every series."""
     stacked = annualise(_stack(datasets, config), [*_SERIES, "starts_from"])
-    years = materialise(stacked.drop("total"), "history")
-    model = fit_series(
-        years,
-        _SERIES,
-        F.col("starts_from"),
-        pool_keys=_POOL,
-        covered=covered_moys(years, "section"),
-    )
+    # The write notes each section's months of year as it goes, which spares every fit a subquery.
+    coverage, sections = Observation(), range(1, len(datasets) + 1)
+    filled = " + ".join(f"if(cells[{moy - 1}] IS NULL, 0, {1 << moy})" for moy in MONTHS_OF_YEAR)
+    bits = [F.expr(f"bit_or(if(section = {n}, {filled}, 0)) AS `{n}`") for n in sections]
+    years = materialise(stacked.drop("total").observe(coverage, *bits), "history")
+    masks = [coverage.get.get(str(n)) or 0 for n in sections]
+    moys = [[moy for moy in MONTHS_OF_YEAR if mask >> moy & 1] for mask in masks]
+    covered = F.element_at(constant(moys, "array<array<int>>"), F.col("section"))
+    model = fit_series(years, _SERIES, F.col("starts_from"), pool_keys=_POOL, covered=covered)
     return PlanRun(datasets, years, Forecast(model, _SERIES, config.horizon, _POOL))

@@ -7,13 +7,13 @@ tasks. Only the sizes of the slices are accumulated in order: one row per group
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.codes import any_of
+from demandcast.functions.values import constant
 from demandcast.operators.joins import join_null_safe
 from demandcast.session import materialise
 
@@ -48,7 +48,7 @@ def number_table(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     for number, size, first in extents:
         shifts[number] = n_before - first + 1
         n_before += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
+    shift = constant(shifts, "array<bigint>")[F.col("_slice")]
     return sliced.withColumn("row_no", F.col("_index") + shift).drop("_slice", "_index")
 
 

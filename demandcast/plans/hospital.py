@@ -146,17 +146,14 @@ def publish_demand_plan(
 
     Returns the published wide report, read back with one row per series and month.
     """
-    plan = Hospital(spark, data_dir, settings).plan().materialised()
-    keys = plan.report_keys
-    archive = open_archive(spark, output)
-    archive.write_run(
-        settings.run_date,
-        {
-            WIDE_REPORT: plan.wide(),
-            UPLIFT_REPORT: plan.uplifts(),
-            MATRIX_REPORT: as_series_reports(reports.order_report(plan.matrix(), keys), keys),
-        },
-    )
+    plan = Hospital(spark, data_dir, settings).plan()
+    keys, archive = plan.report_keys, open_archive(spark, output)
+
+    def matrix() -> DataFrame:
+        return as_series_reports(reports.order_report(plan.matrix(), keys), keys)
+
+    tables = {MATRIX_REPORT: matrix, WIDE_REPORT: plan.wide, UPLIFT_REPORT: plan.uplifts}
+    archive.write_run(settings.run_date, tables)
     wide = archive.read(WIDE_REPORT, settings.run_date)
     cells = reports.long_forecast(wide, [*keys, "run_date"])
     return cells.select(*keys, "month_start", "run_date", "forecast")

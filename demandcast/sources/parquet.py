@@ -7,7 +7,6 @@ plain, and all filters and projections reach it.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.functions.values import constant
 from demandcast.sources.filesystem import FileSystem, count_files
 from demandcast.sources.footers import fetched_footer, inspect_footers
 from demandcast.sources.schemas import Schema, SchemaError, to_ddl
@@ -68,7 +68,7 @@ def list_files(
     return listing.select(
         "path",
         F.col("length").alias("n_bytes"),
-        F.from_json(F.lit(json.dumps(in_files)), "map<string, string>").alias("expected"),
+        constant(in_files, "map<string, string>").alias("expected"),
         fetched_footer(FileSystem(spark, paths[0]).qualified(paths[0])).alias("footer"),
     )
 

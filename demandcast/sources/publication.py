@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.keys import folder_name, hash_bucket
 from demandcast.operators.feeds import union_feeds
+from demandcast.session import concurrently
 from demandcast.sources.filesystem import FileSystem
 from demandcast.sources.store import PARTITION, Snapshot, TableStore, labelled, partition_label
 
 _RUN_PREFIX = "run_date="
 
+Maker = Callable[[], DataFrame]
+
 
 class RunArchive:
     """Dated runs under one folder.
@@ -30,10 +34,17 @@ class RunArchive:
     def store(self, run_date: date) -> TableStore:
         return TableStore(self.spark, f"{self.root}/{_RUN_PREFIX}{run_date.isoformat()}")
 
-    def write_run(self, run_date: date, tables: Mapping[str, DataFrame]) -> None:
-        """Publish ``tables`` under ``run_date``, in place of what that date had."""
+    def write_run(self, run_date: date, tables: Mapping[str, DataFrame | Maker]) -> None:
+        """Publish ``tables`` under ``run_date``, in place of what that date had.
+
+        They are written side by side, and so are made side by side if given as functions.
+        """
         with self.store(run_date).transaction() as run:
-            run.overwrite_all(tables)
+
+            def write(name: str, table: DataFrame | Maker) -> None:
+                run.overwrite(name, table if isinstance(table, DataFrame) else table())
+
+            concurrently(self.spark, *(partial(write, *table) for table in tables.items()))
 
     def runs(self, table: str) -> dict[date, Snapshot]:
         """The finished runs that have ``table``, oldest first."""

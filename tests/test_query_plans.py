@@ -108,7 +108,7 @@ def test_a_forecast_shuffles_twice_and_joins_nothing(spark, small_data):
     ("job", "n_tables"),
     [
         (hospital.clean_histories, 0),
-        (hospital.year_month_matrix, 1),
+        (hospital.year_month_matrix, 2),
         (hospital.publish_demand_plan, 2),
     ],
 )
