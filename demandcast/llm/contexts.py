@@ -1,9 +1,7 @@
 """Searching all earlier holders of a seed for the source of a passage, not only the first.
 
-Every word gets a seed too short for the allowed edits to break them all. The occurrences of a seed
-agree on its first occurrence, so the *block* of words in which that lies groups them. Each brings
-its *context*: its own words where the block would be, and those around. A context that no passage
-explains yet is *open*, and is held against all earlier ones of its group.
+Anchors are grouped by their block (see ``anchors``). Each brings its *context*: its own words where
+the block would be, and those around. An open one is held against all earlier ones of its group.
 
 Large groups are dealt into tiles of bounded cost. Within a tile, contexts meet through their rarest
 pairs of consecutive words, so two that have nothing but a frequent line in common never do.
@@ -24,26 +22,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.functions.keys import hash_bucket
+from demandcast.llm.anchors import BLOCK_WORDS, PLACING, find_anchors
 from demandcast.llm.corpus import as_blobs, checkpoint
-from demandcast.llm.edit_bounds import LONGEST_SEED, NO_SOURCE_WORD, NO_WORD, EditBounds
-from demandcast.llm.shelves import Seeds, Shelf, Shelves
-from demandcast.llm.words import bounds_of, combine, mix, ranges, repeats
+from demandcast.llm.edit_bounds import NO_SOURCE_WORD, NO_WORD, EditBounds
+from demandcast.llm.shelves import Shelf, Shelves
+from demandcast.llm.words import bounds_of, mix, ranges, repeats
 
-BLOCK_WORDS = 32
 # A group is dealt into parts of about this weight, and a tile is one part or two. The more seeds a
 # context shares, the more others will need aligning with it, and the more it weighs.
 PART_WEIGHT = 80_000
-WEIGHTS = (12, 32)
+LIGHTEST, HEAVIEST = 12, 32
 
 # These bound the arrays of one step within a task.
 CONTEXTS_AT_ONCE = 2_048
 HOLDERS_AT_ONCE = 500_000
 ALIGNMENTS_AT_ONCE = 1_024
 
-_PLACING = ("block", "doc_id", "anchor", "open_first", "open_end")
-_ANCHORS = pa.schema(dict.fromkeys((*_PLACING, "weight"), pa.int64()))
 _CONTEXTS = pa.schema(
-    {**dict.fromkeys((*_PLACING, "part", "n_partners"), pa.int64()), "context": pa.binary()}
+    {**dict.fromkeys((*PLACING, "part", "n_partners"), pa.int64()), "context": pa.binary()}
 )
 _MATCH = ("source_doc_id", "place", "source_place")
 _MATCHES = pa.schema(dict.fromkeys(("doc_id", "anchor", "open_first", *_MATCH), pa.int64()))
@@ -54,15 +50,7 @@ def hidden_sources(shelves: Shelves, passages: DataFrame, bounds: EditBounds) ->
 
     The columns are ``doc_id``, ``source_doc_id``, ``place`` and ``source_place``.
     """
-
-    def seeds_of(shelf: Shelf, own: pa.Table) -> Seeds:
-        return _Stretches(shelf, own, bounds).seeds()
-
-    known = shelves.addressed(passages.select("doc_id", "first_word", "end_word", "n_edits"))
-    answers = checkpoint(shelves.first_holders(seeds_of, known), "shared-seeds")
-    mail = known.unionByName(answers, allowMissingColumns=True)
-    anchors = checkpoint(shelves.visit(partial(_anchors, bounds=bounds), mail, _ANCHORS), "anchors")
-    parts, n_buckets = deal_parts(anchors)
+    parts, n_buckets = deal_parts(find_anchors(shelves, passages, bounds))
     tile = F.xxhash64("block", F.least("part", "partner"), F.greatest("part", "partner"))
     return (
         shelves.visit(partial(_contexts, bounds=bounds), shelves.addressed(parts), _CONTEXTS)
@@ -83,7 +71,8 @@ def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
     In a large group the open contexts make up the first parts, and only these meet all others.
     """
     is_open, position = F.col("open_end") > 0, F.struct("doc_id", "anchor")
-    weight, open_weight = F.sum("weight"), F.sum(F.when(is_open, F.col("weight")))
+    own_weight = F.least(F.greatest("n_seeds", F.lit(LIGHTEST)), F.lit(HEAVIEST))
+    weight, open_weight = F.sum(own_weight), F.sum(F.when(is_open, own_weight))
     n_open_parts = F.ceil(open_weight / PART_WEIGHT)
     n_parts = n_open_parts + F.ceil((weight - open_weight) / PART_WEIGHT)
     groups = anchors.groupBy("block").agg(
@@ -101,80 +90,13 @@ def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
         .otherwise(n_open_parts + hash_bucket(own, n_parts - n_open_parts))
     )
     n_partners = F.when(is_open, n_parts).otherwise(n_open_parts).alias("n_partners")
-    parts = anchors.join(groups, "block").select(*_PLACING, part.alias("part"), n_partners)
+    parts = anchors.join(groups, "block").select(*PLACING, part.alias("part"), n_partners)
     return parts, 1 + (groups.agg(F.sum("dealt")).first()[0] or 0) // PART_WEIGHT
 
 
-class _Stretches:
-    """A shelf cut at the ends of its texts and known passages. Long gaps between these are open."""
-
-    def __init__(self, shelf: Shelf, mail: pa.Table, bounds: EditBounds) -> None:
-        known = mail.filter(mail["doc_id"].is_valid())
-        starts, stops = shelf.extent(known["doc_id"].to_numpy())
-        firsts, ends = (starts + known[name].to_numpy() for name in ("first_word", "end_word"))
-        is_known = _covered(firsts, ends, len(shelf.hashes))
-        self.edges = np.union1d(shelf.bounds, 1 + np.flatnonzero(np.diff(is_known)))
-        self.is_open = ~is_known[self.edges[:-1]] & (np.diff(self.edges) >= bounds.min_words)
-        # Whatever lies deep within an exact copy is found in the original just as well.
-        margin, exact = bounds.flank + bounds.drift, known["n_edits"].to_numpy() == 0
-        firsts, ends = firsts + margin * (firsts > starts), ends - margin * (ends < stops)
-        self._is_copy = _covered(firsts[exact], ends[exact], len(shelf.hashes))
-        self._shelf, self._seed_words = shelf, bounds.seed_words
-
-    def seeds(self) -> Seeds:
-        index = self._shelf.fit(np.flatnonzero(~self._is_copy), self._seed_words)
-        hashes = self._shelf.grams(range(self._seed_words))
-        return Seeds(index, hashes[index], self.is_open.repeat(np.diff(self.edges))[index])
-
-
-def _covered(firsts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
-    is_covered = np.zeros(n_words, bool)
-    for first, end in zip(firsts.tolist(), np.maximum(ends, 0).tolist()):
-        is_covered[first:end] = True
-    return is_covered
-
-
-def _anchors(shelf: Shelf, mail: pa.Table, bounds: EditBounds) -> pa.Table:
-    """Where a block would start, for each in which a stretch has a seed that a passage needs."""
-    stretches = _Stretches(shelf, mail, bounds)
-    seeds = stretches.seeds()
-    answered, holders = shelf.holders(seeds.hashes, mail)
-    shared = seeds.index[answered]
-    is_kept = bounds.telling(shared, holders["count"].astype(np.int64), bounds.seed_words)
-    is_kept &= ~_within_stutter(shared, seeds.hashes[answered])
-    index, holders = shared[is_kept], holders[is_kept]
-
-    offsets = holders["place"] % BLOCK_WORDS
-    blocks = _keys(holders["doc_id"], holders["place"] - offsets)
-    stretch = np.searchsorted(stretches.edges, index, "right") - 1
-    once = np.sort(np.unique(_keys(blocks, index - offsets, stretch), return_index=True)[1])
-    index, offsets, stretch = index[once], offsets[once], stretch[once]
-
-    (doc_ids, places), firsts = shelf.locate(index), index - offsets - bounds.flank
-    width = BLOCK_WORDS + 2 * bounds.flank
-    opening = (stretches.edges[[stretch, stretch + 1]] - firsts).clip(0, width)
-    n_shared = np.searchsorted(shared, firsts + width) - np.searchsorted(shared, firsts)
-    placing = [blocks[once], doc_ids, places - offsets, *(opening * stretches.is_open[stretch])]
-    return pa.table([*placing, n_shared.clip(*WEIGHTS)], _ANCHORS)
-
-
-def _keys(*columns: np.ndarray) -> np.ndarray:
-    return combine([mix(column.astype(np.uint64)) for column in columns]).view(np.int64)
-
-
-def _within_stutter(positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Where the same few seeds recur again and again. Their first and last turns will do."""
-    is_within = np.zeros(len(positions), bool)
-    for period in range(1, LONGEST_SEED):
-        recurs = positions[period:] - positions[:-period] == period
-        recurs &= hashes[period:] == hashes[:-period]
-        is_within[period:-period] |= recurs[period:] & recurs[:-period]
-    return is_within
-
-
 def _contexts(shelf: Shelf, anchors: pa.Table, bounds: EditBounds) -> pa.Table:
     """Add the words, two bytes each. A closed context that equals an earlier one is left out."""
-    anchors = anchors.sort_by([(name, "ascending") for name in _PLACING])
+    anchors = anchors.sort_by([(name, "ascending") for name in PLACING])
     width, seen, kept = BLOCK_WORDS + 2 * bounds.flank, {}, [_CONTEXTS.empty_table()]
     words = np.maximum(shelf.hashes.astype(np.uint16), NO_SOURCE_WORD + 1)
     windows = sliding_window_view(np.pad(words, width), width)

@@ -27,6 +27,12 @@ class EditBounds:
         most_edits = (1 - self.min_identity) * self.min_words
         return min(int(self.min_words / (most_edits + 1)), LONGEST_SEED) or 1
 
+    @property
+    def fewest_seeds(self) -> int:
+        """How many of its seeds a passage keeps, if each edit breaks as many as it can."""
+        share = 1 - self.seed_words * (1 - self.min_identity)
+        return ceil(share * self.min_words - self.seed_words + 1 - _ROUNDING)
+
     @property
     def flank(self) -> int:
         """A passage that is longer than this has a part that is a passage itself."""
@@ -45,14 +51,14 @@ class EditBounds:
         Runs are set aside from the rarest up, for as long as those left could make a passage by
         themselves. So a frequent line that is too short to be one proposes no candidates.
         """
-        left, is_telling, limit = np.arange(len(positions)), np.zeros(len(positions), bool), 1
-        while len(left := left[self._suffice(positions[left], n_words, min_span)]):
+        left, is_telling, limit = np.arange(len(positions)), np.zeros(len(positions), bool), 0
+        while len(left := left[self.suffice(positions[left], n_words, min_span)]):
             limit = max(limit, counts[left].min())
             is_telling[left[counts[left] <= limit]] = True
             left, limit = left[counts[left] > limit], 2 * int(limit)
         return is_telling
 
-    def _suffice(self, positions: np.ndarray, n_words: int, min_span: int) -> np.ndarray:
+    def suffice(self, positions: np.ndarray, n_words: int, min_span: int = 0) -> np.ndarray:
         """Whether each run lies among as many as a passage keeps if every edit breaks its most."""
         share, numbers = 1 - n_words * (1 - self.min_identity), np.arange(len(positions))
         surplus = numbers - share * positions

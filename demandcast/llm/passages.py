@@ -8,7 +8,7 @@
 3. The matches between two texts are chained, and the chains aligned on their words.
 4. A much edited repeat may have lost all its seeds, and their first holders may hide its source.
    So what is still unexplained is held against all earlier holders of much shorter seeds (see
-   ``contexts``), and step 3 is repeated with those that fit.
+   ``anchors`` and ``contexts``), and step 3 is repeated with those that fit.
 
 Steps 1 to 3 explain most repeats in linear work, and so leave little to compare in step 4.
 """
@@ -100,7 +100,7 @@ def repeated_passages(
         return _chains(shelf, matches, rule, seed_worth=rule.min_words, min_reach=0)
 
     with shelved(texts_of(unique_documents(docs)), shelf_bytes) as shelves:
-        answers = shelves.first_holders(lambda shelf, _: _sparse_seeds(shelf, rule)[0])
+        answers = shelves.first_holders(lambda shelf, _: [_sparse_seeds(shelf, rule)[0]])
         chains = shelves.visit(partial(_first_chains, rule=rule), answers, _CHAINS)
         found = checkpoint(_align(shelves, chains, rule).distinct(), "passages")
         hidden = shelves.addressed(hidden_sources(shelves, found, rule.bounds))
@@ -162,7 +162,7 @@ def _sparse_seeds(shelf: Shelf, rule: Repetition) -> tuple[Seeds, np.ndarray]:
 
 
 def _first_chains(shelf: Shelf, answers: pa.Table, rule: Repetition) -> pa.Table:
-    """Match each seed's first occurrence in a text with the corpus, and later ones with the text."""
+    """Match a seed's first occurrence in a text with the corpus, and later ones with the text."""
     seeds, n_links = _sparse_seeds(shelf, rule)
     answered, holders = shelf.holders(seeds.hashes, answers)
     (doc_ids, places), n_links = shelf.locate(seeds.index[answered]), n_links[answered]
@@ -192,7 +192,7 @@ def _chains(
     """
     doc_ids, source_ids, x, y = matches = matches[:, np.lexsort(matches[1::-1])]
     firsts = np.flatnonzero(np.diff(matches[:2], prepend=~matches[:2, :1]).any(0))
-    reach = np.maximum.reduceat(matches[2:], firsts, 1) - np.minimum.reduceat(matches[2:], firsts, 1)
+    reach = np.maximum.reduceat([x, y], firsts, 1) - np.minimum.reduceat([x, y], firsts, 1)
     pairs = np.stack([firsts, np.append(firsts, len(x))[1:]], 1)[reach.min(0) >= min_reach]
 
     rows = []
@@ -263,4 +263,7 @@ def _align(shelves: Shelves, chains: DataFrame, rule: Repetition, stretch_to: in
     chains = checkpoint(chains, "chains")
     wanted = shelves.addressed(chains.select(*_SOURCE).distinct(), "source_doc_id")
     paired = chains.join(shelves.visit(cut, wanted, _EXCERPTS).hint("merge"), list(_SOURCE))
+    if stretch_to:
+        # Stretching is much work on few bytes, so Spark must not merge these partitions by size.
+        paired = paired.repartition(1 + shelves.n_shelves // 8, "doc_id")
     return paired.mapInArrow(work, from_arrow_schema(_PASSAGES))

@@ -11,7 +11,7 @@ every word would cost many times the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
@@ -75,12 +75,14 @@ class Shelf(Hashes):
     def excerpt(self, doc_id: int, first: int, end: int) -> bytes:
         return self.hashes[slice(*self.extent(doc_id))][first:end].tobytes()
 
-    def holders(self, hashes: np.ndarray, mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def holders(
+        self, hashes: np.ndarray, mail: pa.Table, column: str = "records"
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Those of the seeds that ``first_holders`` has an answer for, and these answers.
 
         An answer has the ``doc_id`` and ``place`` of the first occurrence, and the ``count``.
         """
-        records, buckets = _gathered(mail.filter(mail["records"].is_valid()), "bucket")
+        records, buckets = _gathered(*mail.select([column, "bucket"]).drop_null().columns)
         keys = _bucket_of(hashes, self.n_shelves) << 32 | hashes.astype(np.uint32)
         found = pc.index_in(keys, pa.array(buckets << 32 | records["seed"]))
         return np.flatnonzero(found.is_valid()), records.take(found.drop_null())
@@ -113,12 +115,13 @@ class Shelves:
         return shelves.cogroup(mail.groupBy("shelf")).applyInArrow(run, from_arrow_schema(schema))
 
     def first_holders(
-        self, seeds_of: Callable[[Shelf, pa.Table], Seeds], mail: DataFrame | None = None
+        self, seeds_of: Callable[[Shelf, pa.Table], Iterable[Seeds]], mail: DataFrame | None = None
     ) -> DataFrame:
         """Mail for ``Shelf.holders``, about each seed with an open occurrence after its first."""
 
         def report(shelf: Shelf, own_mail: pa.Table) -> pa.Table:
-            return shelf_records(shelf, seeds_of(shelf, own_mail))
+            dealt = (shelf_records(shelf, seeds) for seeds in seeds_of(shelf, own_mail))
+            return pa.concat_tables([_DEALT.empty_table(), *dealt])
 
         by_bucket = self.visit(report, mail, _DEALT).groupBy("bucket")
         return by_bucket.applyInArrow(_answers, from_arrow_schema(_DEALT))
@@ -156,7 +159,7 @@ def shelf_records(shelf: Shelf, seeds: Seeds) -> pa.Table:
 
 
 def _answers(reports: pa.Table) -> pa.Table:
-    records, shelves = _gathered(reports, "shelf")
+    records, shelves = _gathered(reports["records"], reports["shelf"])
     order, firsts = repeats(records["seed"].astype(np.uint64) << 32)
     merged = _merged(records.take(order), firsts)
     records.put(order, merged.repeat(np.diff(firsts, append=len(order))))
@@ -189,12 +192,12 @@ def _dealt(records: np.ndarray, chosen: np.ndarray, targets: np.ndarray) -> tupl
     return targets[firsts], [compressor.compress(data[a:b].T.copy()) for a, b in spans]
 
 
-def _gathered(dealt: pa.Table, sender: str) -> tuple[np.ndarray, np.ndarray]:
-    """All records that were dealt, and the ``sender`` of each."""
+def _gathered(dealt: pa.Array, senders: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All records that were dealt, and the sender of each."""
     decompress = zstandard.ZstdDecompressor().decompress
     ranks = [
         np.frombuffer(decompress(packed), np.uint8).reshape(_RECORD.itemsize, -1)
-        for packed in dealt["records"].to_pylist()
+        for packed in dealt.to_pylist()
     ]
     data = np.concatenate([np.empty(0, np.uint8), *(own.T.ravel() for own in ranks)])
-    return data.view(_RECORD), dealt[sender].to_numpy().repeat([own.shape[1] for own in ranks])
+    return data.view(_RECORD), senders.to_numpy().repeat([own.shape[1] for own in ranks])

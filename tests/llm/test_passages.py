@@ -97,7 +97,7 @@ def test_a_seed_that_every_text_has_leaves_its_shelf_as_one_record():
 
 
 def test_a_crowded_group_is_dealt_into_small_parts_and_only_open_ones_meet_all(spark):
-    columns = "0 AS block", "id AS doc_id", "0 AS anchor", "32 AS weight", "0 AS open_first"
+    columns = "0 AS block", "id AS doc_id", "0 AS anchor", "40 AS n_seeds", "0 AS open_first"
     anchors = spark.range(50_000).selectExpr(*columns, "if(id % 100 = 99, 9, 0) AS open_end")
     parts, n_tasks = deal_parts(anchors)
     opened, *closed = sorted(parts.groupBy("part", "n_partners").count().collect())
@@ -194,7 +194,8 @@ def test_edited_texts_have_the_passages_that_full_alignment_finds(spark):
     for n in range(0, 180, 2):
         source = prose(rng.randint(50, 85), n)
         copy = list(source)
-        for place in sorted(rng.sample(range(len(copy)), len(copy) // 5 + rng.randint(-2, 3)))[::-1]:
+        places = rng.sample(range(len(copy)), len(copy) // 5 + rng.randint(-2, 3))
+        for place in sorted(places, reverse=True):
             copy[place : place + 1] = rng.choice([[], [f"new{n}"], [f"new{n}", copy[place]]])
         lead = prose(20, -n - 5) if n % 3 else source + prose(20, -n - 5)
         rows += [(n, text_of(source) if n % 3 else ""), (n + 1, text_of(lead, copy))]
@@ -205,7 +206,8 @@ def test_edited_texts_have_the_passages_that_full_alignment_finds(spark):
     assert 20 < len(expected) < 80
     for doc_id, spans in expected.items():
         own = [row for row in found if row.doc_id == doc_id]
-        assert all(any(r.first_word < end and first < r.end_word for r in own) for first, end in spans)
+        for first, end in spans:
+            assert any(row.first_word < end and first < row.end_word for row in own)
 
 
 def test_odd_rows_repeats_within_a_text_and_removal(spark):
