@@ -7,7 +7,6 @@ since a well-filled bin is worth passing on and an item's bin number is not.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +30,8 @@ class Breeder:
     @property
     def fewest_bins(self) -> int:
         """No packing can do with fewer."""
-        return max(-(-self.lengths.sum() // self.capacity), (2 * self.lengths > self.capacity).sum())
+        n_over_half = np.count_nonzero(2 * self.lengths > self.capacity)
+        return max(-(-self.lengths.sum() // self.capacity), n_over_half)
 
     def loads(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing + 1, self.lengths)[1:].astype(np.int64)
@@ -48,7 +48,7 @@ class Breeder:
         seeming = self.lengths * (1 + blurs * self.rng.uniform(-1, 1, (n_packings, len(empty))))
         return [self.best_fit(empty, order) for order in np.argsort(-seeming, kind="stable")]
 
-    def evolve(self, packings: Iterable[np.ndarray], size: int, n_children: int) -> list[np.ndarray]:
+    def evolve(self, packings: list[np.ndarray], size: int, n_children: int) -> list[np.ndarray]:
         """The ``size`` best packings of different costs, in order, after so many were bred."""
         population = {self.cost(packing): packing for packing in packings}
         ranked, fewest = sorted(population)[:size], self.fewest_bins

@@ -66,7 +66,7 @@ class CoverTree(NamedTuple):
             distances = np.sqrt(squares.astype(np.float64))
             rivals = distances <= (distances.min(1) + 2 * radii)[:, None] * _ROUNDING
             is_clear = (rivals.sum(1) == 1) | (radii == 0)
-            found.append((firsts[is_clear], ends[is_clear], candidates[squares.argmin(1)[is_clear]]))
+            found.append(np.stack([firsts, ends, candidates[squares.argmin(1)]])[:, is_clear])
 
             is_leaf = self.children[nodes] == self.children[nodes + 1]
             for node, own in zip(nodes[~is_clear & ~is_leaf], rivals[~is_clear & ~is_leaf]):

@@ -236,7 +236,7 @@ def _parents(level: Column, shape: Shape) -> Column:
 
 
 def _descend(tops: DataFrame, tiers: list[DataFrame], leaves: DataFrame, shape: Shape) -> DataFrame:
-    """Give ``leaves`` the columns of their tree's top, with their own steps before its ``proof``."""
+    """Give ``leaves`` the columns of their tree's top, and their own steps before its proof."""
     above = tops.withColumn("block", F.lit(0).cast("long"))
     carried = [name for name in tops.columns if name not in ("tree", "proof")]
     below = [leaves, *(tier.selectExpr("tree", "block AS position") for tier in tiers[:-1])]

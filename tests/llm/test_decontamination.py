@@ -70,7 +70,7 @@ def test_items_of_every_length_overlap_where_a_sliding_window_says(spark):
     ]
     benchmark = benchmark_of(spark, [(size, text_of(item)) for size, item in items.items()])
     found = benchmark_overlaps(documents(spark, enumerate(map(text_of, texts))), benchmark)
-    expected = [(n, i) for n, text in enumerate(texts) for i in items if slides_over(items[i], text)]
+    expected = [(n, i) for n, own in enumerate(texts) for i in items if slides_over(items[i], own)]
     assert len(expected) > 50 and tuples(found, "doc_id", "item_id") == in_order(expected)
 
 

@@ -91,7 +91,7 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text(encoder, plain_ids,
 def test_only_long_rows_are_cut_and_their_first_piece_is_short(spark, tokenizer_file, plain_ids):
     rows = [*ODD_ROWS, *((n, " a" * n) for n in (62, 63, 64, 127))]
     found = whole_pieces(documents(spark, rows), tokenizer_file, end_id=2, window=64).collect()
-    expected = [(n, *piece) for n, text in rows for piece in plain_pieces([*plain_ids(text), 2], 64)]
+    expected = [(n, *cut) for n, text in rows for cut in plain_pieces([*plain_ids(text), 2], 64)]
     assert in_order(map(tuple, found)) == in_order(expected)
     with pytest.raises(ValueError, match="byte-level"):
         whole_pieces(documents(spark, rows), tokenizer_file.with_name(jobs.TOKENIZER_FILE), 2, 64)
@@ -120,7 +120,8 @@ def test_a_crossover_injects_a_bin_whole_and_refits_what_it_displaces():
 def test_an_islands_elite_migrates_to_the_next_in_the_ring(spark):
     perfect = np.array([0, 1, 1, 0, 0, 1], "<i4").tobytes()
     rows = [(0, n, [5, 4, 4, 3, 2, 2], [perfect] * (n == 2)) for n in range(3)]
-    islands = frame(spark, "shard long, island long, lengths array<long>, packings array<binary>", rows)
+    columns = "shard long, island long, lengths array<long>, packings array<binary>"
+    islands = frame(spark, columns, rows)
     after = run_epoch(islands, 0, 10, Evolution(n_islands=3, population=1, n_children=1)).collect()
     assert {row.island for row in after if perfect in row.packings} == {2, 0}
 
@@ -128,14 +129,16 @@ def test_an_islands_elite_migrates_to_the_next_in_the_ring(spark):
 def test_evolution_comes_near_the_optimum_where_best_fit_does_not(spark):
     lengths = triplets(40)
     packed = pack_by_evolution(pieces_of(spark, enumerate(lengths)), 100, Evolution(n_children=300))
-    assert count_sound_sequences(packed.collect(), 100) <= 42 < len(plain_best_fit(lengths, 100)) - 3
+    assert len(plain_best_fit(lengths, 100)) == 47
+    assert count_sound_sequences(packed.collect(), 100) <= 42
 
 
 def test_odd_pieces_in_many_shards_each_get_one_place(spark):
     rows = [(n % 7 or None, 1 + n * 5 % 16) for n in range(300)] + [(1, 8)] * 150
     pieces = pieces_of(spark, rows)
     packed = pack_by_evolution(pieces, 16, Evolution(shard_pieces=100, n_epochs=2, n_children=10))
-    assert packed.columns == [*pieces.drop("sequence_id", "offset").columns, "sequence_id", "offset"]
+    added = ["sequence_id", "offset"]
+    assert packed.columns == pieces.drop(*added).columns + added
     found = packed.collect()
     assert in_order((row.doc_id, row.length) for row in found) == in_order(rows)
     assert count_sound_sequences(found, 16) <= len(plain_best_fit([n for _, n in rows], 16)) + 5

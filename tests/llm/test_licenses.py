@@ -65,7 +65,7 @@ def test_only_text_that_grants_a_licence_gets_its_id(spark):
         f"{MIT} Commercial use is prohibited.": None,
         f"{MIT}\n\n{disclaimer}\n\nYou may not train models on it.": None,
         f"{MIT}\n\nThe Software shall be used for Good, not Evil.\n\n{disclaimer}": None,
-        MIT.replace("without\nrestriction", "solely for academic research without restriction"): None,
+        MIT.replace("without\n", "solely for academic research without "): None,
         MIT.replace("and/or sell", ""): None,
         GPL_NOTICE.replace("3.", "3+."): None,
         "SPDX-License-Identifier: MIT AND LicenseRef-Mine": None,
@@ -80,7 +80,8 @@ def test_only_text_that_grants_a_licence_gets_its_id(spark):
     }
     found = sorted(scan_licenses(documents(spark, enumerate(cases))).collect())
     assert [(row.doc_id, row.license_id) for row in found] == list(enumerate(cases.values()))
-    assert (found[5].verdict, found[5].qualifiers) == ("qualified", ["Commercial use is prohibited."])
+    assert found[5].verdict == "qualified"
+    assert found[5].qualifiers == ["Commercial use is prohibited."]
 
 
 def test_the_ranked_search_confirms_what_comparing_all_templates_would():
