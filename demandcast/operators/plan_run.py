@@ -22,7 +22,6 @@ from demandcast.operators.forecast import Forecast, forecast_demand
 from demandcast.operators.growth import pooled_growth, uplift_table
 from demandcast.operators.history import consolidate, drop_immature, exclude_closures, usable_counts
 from demandcast.operators.model import fit_series, lagged_anchors
-from demandcast.operators.seasonal import covered_moys
 from demandcast.operators.years import annualise, monthly_rows
 from demandcast.session import concurrently, materialise
 

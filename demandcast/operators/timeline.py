@@ -66,7 +66,7 @@ def project(model: DataFrame, horizon: MonthSpan) -> DataFrame:
 
 
 def horizon_cells(horizon: MonthSpan) -> Column:
-    """A fitted row's forecasts, one per horizon month; null in a month that the series never had."""
+    """A fitted row's forecasts, one per horizon month; null in one that the series never had."""
 
     def forecast(month: Column) -> Column:
         base = fallback_forecast(cell_of("seasonal_means", month))

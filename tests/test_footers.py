@@ -33,7 +33,8 @@ def address(request, spark, tmp_path):
     if request.param == "local":
         return str
     table = tmp_path.name.replace("_", "")
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./in", tmp_path.as_uri())
+    mount = f"fs.viewfs.mounttable.{table}.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     return lambda folder: f"viewfs://{table}/in/{folder.name}"
 
 
