@@ -110,10 +110,11 @@ def test_odd_rows_and_items(spark):
     leaks = [
         (1, f"{LONG_TEXT} “{restyled}” end"),
         *[(2, text_of(short))] * 2,
+        (3, text_of(tiny)),
         (908, text_of(ITEM, ITEM)),
         (None, text_of(ITEM[:11])),
     ]
-    clean = [(3, text_of(tiny)), (4, text_of(short[1:])), (5, text_of(ITEM[:10]))]
+    clean = [(7, text_of(tiny, ["more"])), (4, text_of(short[1:])), (5, text_of(ITEM[:10]))]
     clean += [(6, text_of(ITEM[10:20])), *ODD_ROWS]
     docs, benchmark = documents(spark, leaks + clean), benchmark_of(spark, items)
 
@@ -122,6 +123,7 @@ def test_odd_rows_and_items(spark):
     assert in_order(quoted) == [
         (1, 1, restyled),
         (2, None, text_of(short)),
+        (3, 3, text_of(tiny)),
         *[(908, 1, text_of(ITEM))] * 2,
         (None, 1, text_of(ITEM[:11])),
     ]

@@ -106,7 +106,8 @@ def test_the_path_tips_the_verdict(spark, model):
 def test_held_out_findings_among_unseen_words_are_mostly_judged_right(spark, model):
     held_out = starter_findings(spark, prose(500, 1), n_findings=1_000, seed=99).collect()
     files = [(row.path, row.before + row.value + row.after) for row in held_out]
-    found = set(secrets_in(spark, model, files))
+    # The assignments next to a finding hold values too, but have no label.
+    found = set(secrets_in(spark, model, files)) & set(enumerate(row.value for row in held_out))
     real = {(n, row.value) for n, row in enumerate(held_out) if row.is_secret}
     assert len(found & real) >= 0.9 * max(len(found), len(real))
 
