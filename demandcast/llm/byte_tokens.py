@@ -23,7 +23,7 @@ from demandcast.llm.tokens import ID_TYPE, LONGEST_REMEMBERED, REMEMBERED_WORDS,
 from demandcast.llm.words import bounds_of, ranges
 
 # Every slice hashes the remembered words again, so it must be large beside them.
-SLICE_BYTES = 16 * 1024**2
+SLICE_BYTES = 8 * 1024**2
 
 _SPACE = ord(" ")
 # The first bytes in UTF-8 of all white space beyond ASCII.
