@@ -75,9 +75,12 @@ DISCLAIMERS = (
     express or implied. See the License for the specific language governing permissions and
     limitations under the License.""",
     """This program is distributed in the hope that it will be useful, but without any warranty;
-    without even the implied warranty of merchantability or fitness for a particular purpose.""",
+    without even the implied warranty of merchantability or fitness for a particular purpose. You
+    should have received a copy of the GNU General Public License along with this program; if not,
+    write to the Free Software Foundation.""",
 )
 
+_OPENINGS = ("Licensed under", "Released under", "Distributed under", "Licensed under the terms of")
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
@@ -133,8 +136,8 @@ def standard_templates() -> list[Template]:
                 titles.append((f"CC-{kind}-{version}", f"{name} {version}"))
     granted = dict.fromkeys(each[0] for each in (*templates, *titles) if "Ref" not in each[0])
     notices = [
-        Template(license_id, f"{verb} under {title}.")
+        Template(license_id, f"{opening} {title}.")
         for license_id, title in titles
-        for verb in ("Licensed", "Released", "Distributed")
+        for opening in _OPENINGS
     ]
     return templates + notices + [Template(n, f"SPDX-License-Identifier: {n}") for n in granted]

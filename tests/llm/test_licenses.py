@@ -72,6 +72,8 @@ def test_only_text_that_grants_a_licence_gets_its_id(spark):
         "SPDX-License-Identifier: Zlib": None,
         "// SPDX-License-Identifier: MIT\nint main() {}": "MIT",
         "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "It is available under the terms of the ISC licence.": "ISC",
+        f"{TEMPLATES[8].text}\n\n{DISCLAIMERS[4]}": "GPL-2.0-or-later",
         GPL_NOTICE.replace("3.", "3 or later."): "GPL-3.0-or-later",
         f"It is not raining. Widget is {notice}, see the LICENSE file for details.": "MIT",
         f"MIT License\n\nCopyright 2020 Ann Other\n\n{MIT}\n\n{disclaimer}": "MIT",
