@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,7 @@ from demandcast.sources import schemas
 # A footer is two small reads, so a task mostly waits for the store.
 PARALLEL_READS = 16
 
+_FROM_GLOB = re.compile(r"/[^/]*[*?{\[].*")
 _FINDINGS = pa.schema({"n_rows": pa.int64(), "problem": pa.string()})
 
 # The check travels with its tasks, so executors do not need this library.
@@ -54,7 +56,7 @@ def fetched_footer(root: str) -> Column:
     read through, and its footer cut from its end.
     """
     try:
-        store, path = _locate(root)
+        store, path = _locate(_FROM_GLOB.sub("/", root))
         if store.get_file_info(path).type != pafs.FileType.NotFound:
             return F.lit(None).cast("binary")
     except (OSError, pa.ArrowException):
