@@ -281,7 +281,9 @@ def _cross_tiles(seated: DataFrame, weight: Column) -> DataFrame:
 
 
 def _in_tiles(seats: DataFrame, meet: Callable[[_Tile], pa.Table], likeness: Likeness) -> DataFrame:
-    return seats.groupBy("meeting", "tile").applyInArrow(
+    # After a join on the meeting alone, Spark would leave all of its tiles in one task.
+    tiles = seats.repartition("meeting", "tile").groupBy("meeting", "tile")
+    return tiles.applyInArrow(
         lambda rows: meet(_Tile(rows, likeness)),
         "meeting long, doc_id long, root long, settled boolean",
     )
