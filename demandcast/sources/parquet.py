@@ -7,7 +7,7 @@ plain, and all filters and projections reach it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -73,12 +73,13 @@ def list_files(
     )
 
 
-def require_sound(*feeds: ParquetFeed) -> None:
-    """Check all files of the feeds in one job, and name the first few that are refused."""
-    files = reduce(DataFrame.union, (feed.files for feed in feeds))
+def require_sound(feeds: Mapping[str, ParquetFeed]) -> None:
+    """Check all files of the named feeds in one job, and name the first few that are refused."""
+    named = (feed.files.withColumn("feed", F.lit(name)) for name, feed in feeds.items())
+    files = reduce(DataFrame.union, named)
     findings = inspect_footers(files.coalesce(1 + count_files(files) // FILES_PER_TASK))
-    if refused := findings.dropna(subset="problem").orderBy("path").take(REFUSALS_SHOWN):
-        raise SchemaError("\n".join(f"{file.path}: {file.problem}" for file in refused))
+    if refused := findings.filter("problem IS NOT NULL").orderBy("path").take(REFUSALS_SHOWN):
+        raise SchemaError("\n".join(f"{row.feed}: {row.problem} in {row.path}" for row in refused))
 
 
 def read_parquet(
@@ -90,5 +91,5 @@ def read_parquet(
 ) -> DataFrame:
     """The declared columns of what ``open_parquet`` lists, once every file has been checked."""
     feed = open_parquet(spark, paths, schema, partitions, **options)
-    require_sound(feed)
+    require_sound({paths[0]: feed})
     return feed.rows

@@ -58,9 +58,9 @@ class Warehouse:
         """Several tables by name, listed side by side and checked in one job."""
         if new := [name for name in names if name not in self._tables]:
             listings = (partial(open_parquet, self.spark, [self.path(n)], SCHEMAS[n]) for n in new)
-            feeds = concurrently(self.spark, *listings)
-            require_sound(*feeds)
-            self._tables |= {name: self._known_rows(feed.rows) for name, feed in zip(new, feeds)}
+            feeds = dict(zip(new, concurrently(self.spark, *listings)))
+            require_sound(feeds)
+            self._tables |= {name: self._known_rows(feed.rows) for name, feed in feeds.items()}
         return {name: self._tables[name] for name in names}
 
     def lookup(self, name: str) -> DataFrame:

@@ -69,7 +69,7 @@ def test_one_unsound_file_among_any_number_is_named(spark, tmp_path, monkeypatch
         land(tmp_path / f"part-{number}")
     assert read_feed(spark, "parquet", str(tmp_path), SCHEMA).count() == 2 * n_files
     land(tmp_path / f"part-{n_files - 1}", SOUND.drop_columns("at"))
-    with pytest.raises(SchemaError, match=f"part-{n_files - 1}: at is missing"):
+    with pytest.raises(SchemaError, match=f"at is missing in .*/part-{n_files - 1}$"):
         read_feed(spark, "parquet", str(tmp_path), SCHEMA)
 
 
@@ -86,5 +86,5 @@ def test_partitions_that_are_not_wanted_are_not_opened(spark, tmp_path):
     land(tmp_path / "code=1" / "part", SOUND.select(["id"]))
     wanted = read_feed(spark, "parquet", str(tmp_path), SCHEMA, F.col("code") == "01")
     assert wanted.collect() == [(1, "01", NOON), (2, "01", None)]
-    with pytest.raises(SchemaError, match="code=1/part: at is missing"):
+    with pytest.raises(SchemaError, match="at is missing in .*code=1/part"):
         read_feed(spark, "parquet", str(tmp_path), SCHEMA)
