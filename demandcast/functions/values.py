@@ -24,7 +24,7 @@ def wide_integer(column: str) -> Column:
 
 
 def constant(value: object, data_type: str) -> Column:
-    """Nested lists or a mapping as one literal, where ``lit`` would call the JVM for each item."""
+    """A list, perhaps of lists, as one literal, where ``lit`` would call the JVM for each item."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

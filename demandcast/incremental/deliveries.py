@@ -72,17 +72,18 @@ class MonthlyArchive:
         spark = self.store.spark
         root = FileSystem(spark, landing).qualified(landing).rstrip("/")
         listed = list_files(spark, [landing], self.schema, recursiveFileLookup="true")
-        named = listed.withColumn("name", F.substr("path", F.lit(len(root) + 2)))
+        named = listed.to_inspect().withColumn("name", F.substr("path", F.lit(len(root) + 2)))
         known = tables.read(TAKEN_TABLE, like=named.select("name", "n_bytes"))
         new = (
             named.join(known.selectExpr("name", "n_bytes AS bytes_then"), "name", "left")
             .filter("n_bytes IS DISTINCT FROM bytes_then")
             .withColumn("delivery", F.substring_index("name", "/", 1))
-            .repartition(1 + count_files(listed) // FILES_PER_TASK)
+            .repartition(1 + count_files(named) // FILES_PER_TASK)
         )
         changed = F.when(F.isnotnull("bytes_then"), "it has changed since it was archived")
-        inspected = inspect_footers(new).withColumn("problem", F.coalesce(changed, "problem"))
-        files = materialise(inspected, "landed-files")
+        inspected = inspect_footers(new, [self.schema])
+        problem = F.coalesce(changed, "problem")
+        files = materialise(inspected.withColumn("problem", problem), "landed-files")
         spoilt = files.filter("problem IS NOT NULL").groupBy("delivery")
         blame = F.format_string("its delivery is refused for %s", F.min("name")).alias("blame")
         blamed = files.join(spoilt.agg(blame), "delivery", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
@@ -12,9 +12,9 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from demandcast.sources import schemas
 
@@ -29,28 +29,29 @@ for module in (sys.modules[__name__], schemas):
     cloudpickle.register_pickle_by_value(module)
 
 
-def inspect_footers(files: DataFrame) -> DataFrame:
+def inspect_footers(files: DataFrame, expected: Sequence[schemas.Schema]) -> DataFrame:
     """Add each file's ``n_rows`` and its ``problem``, which is null if it has none.
 
-    ``files`` has a ``path``, a map of the ``expected`` types by column name, and the ``footer``
-    that ``fetched_footer`` gives. The last two are dropped, and other columns are carried along.
+    ``files`` has a ``path``, the place of its ``feed`` among the ``expected`` schemas, and the
+    ``footer`` that ``fetched_footer`` gives. That is dropped, and other columns are carried along.
     """
-    carried = files.drop("expected", "footer").schema
+    carried = StructType([field for field in files.schema if field.name != "footer"])
     names = list(carried.names)
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(PARALLEL_READS) as readers:
             for batch in batches:
-                asked = (batch[name].to_pylist() for name in ("path", "expected", "footer"))
-                found = pa.RecordBatch.from_pylist(list(readers.map(_findings, *asked)), _FINDINGS)
+                paths, feeds, ends = batch.select(["path", "feed", "footer"]).to_pydict().values()
+                findings = readers.map(_findings, paths, [expected[n] for n in feeds], ends)
+                found = pa.RecordBatch.from_pylist(list(findings), _FINDINGS)
                 columns = batch.select(names).columns + found.columns
                 yield pa.record_batch(columns, names + _FINDINGS.names)
 
     return files.mapInArrow(inspect, carried.add("n_rows", "long").add("problem", "string"))
 
 
-def fetched_footer(root: str) -> Column:
-    """Null if tasks can seek to the footers of the binary files under ``root`` by themselves.
+def fetched_footer(root: str) -> str:
+    """SQL on the binary files under ``root``: null if tasks can seek to their footers themselves.
 
     Some stores are open to Spark's own readers only. These cannot seek, so there each file is
     read through, and its footer cut from its end.
@@ -58,20 +59,20 @@ def fetched_footer(root: str) -> Column:
     try:
         store, path = _locate(_FROM_GLOB.sub("/", root))
         if store.get_file_info(path).type != pafs.FileType.NotFound:
-            return F.lit(None).cast("binary")
+            return "binary(NULL)"
     except (OSError, pa.ArrowException):
         pass
     # A file ends with the length of its footer, least significant byte first, and four letters.
     digits = ", ".join(f"hex(substr(content, {-place}, 1))" for place in range(5, 9))
     n_bytes = f"try_cast(conv(concat({digits}), 16, 10) AS BIGINT) + 8"
-    return F.expr(f"substr(content, -int(least({n_bytes}, length)))")
+    return f"substr(content, -int(least({n_bytes}, length)))"
 
 
 def _locate(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _findings(path: str, expected: list[tuple[str, str]], footer: bytes | None) -> dict:
+def _findings(path: str, expected: schemas.Schema, footer: bytes | None) -> dict:
     if footer is None:
         store, name = _locate(path)
         source = store.open_input_file(name)
@@ -82,7 +83,7 @@ def _findings(path: str, expected: list[tuple[str, str]], footer: bytes | None)
             metadata = pq.read_metadata(source)
         except pa.ArrowInvalid:
             return {"problem": "it is cut short or not Parquet"}
-    problems = schemas.mismatches(_spark_types(metadata.schema), dict(expected))
+    problems = schemas.mismatches(_spark_types(metadata.schema), expected)
     return {"n_rows": metadata.num_rows, "problem": "; ".join(problems) or None}
 
 

@@ -12,9 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from demandcast.functions.values import constant
 from demandcast.sources.filesystem import FileSystem, count_files
 from demandcast.sources.footers import fetched_footer, inspect_footers
 from demandcast.sources.schemas import Schema, SchemaError, to_ddl
@@ -24,62 +22,64 @@ REFUSALS_SHOWN = 5
 
 
 @dataclass(frozen=True)
-class ParquetFeed:
-    """The ``rows`` of some files, not yet checked, and these ``files`` for ``inspect_footers``."""
+class Listing:
+    """Some ``files``, not opened yet, and the columns that each is ``expected`` to have."""
 
-    rows: DataFrame
     files: DataFrame
+    expected: Schema
+    footer: str
 
+    def to_inspect(self, feed: int = 0) -> DataFrame:
+        """Each file's ``path`` and ``n_bytes``, with what ``inspect_footers`` needs."""
+        columns = "path", "length AS n_bytes", f"{feed} AS feed", f"{self.footer} AS footer"
+        return self.files.selectExpr(*columns)
 
-def open_parquet(
+
+def list_files(
     spark: SparkSession,
     paths: Sequence[str],
     schema: Schema,
     partitions: Column | None = None,
     **options: str,
-) -> ParquetFeed:
-    """List some files or folders, and open none of them.
+) -> Listing:
+    """The files under some paths. A column that their folders supply is not expected in them.
 
-    ``partitions`` is a condition on the columns that folder names such as ``site=01`` supply.
-    The files that it rules out are neither checked nor read.
+    ``partitions`` is a condition on such columns, as in a folder named ``site=01``.
     """
-    rows = spark.read.options(**options).schema(to_ddl(schema)).parquet(*paths)
-    # Listed after the rows, so that a file which lands in between is not read unchecked.
-    files = list_files(spark, paths, schema, partitions, **options)
-    wanted = rows if partitions is None else rows.filter(partitions)
-    return ParquetFeed(wanted if rows.columns == list(schema) else wanted.select(*schema), files)
+    reader = spark.read.format("binaryFile").options(**options)
+    files = reader.load(list(paths))
+    in_folders = {name: schema[name] for name in files.columns[4:] if name in schema}
+    if partitions is not None:
+        typed = to_ddl(dict(files.dtypes) | in_folders)
+        files = reader.schema(typed).load(list(paths)).filter(partitions)
+    in_files = {name: kind for name, kind in schema.items() if name not in in_folders}
+    return Listing(files, in_files, fetched_footer(FileSystem(spark, paths[0]).qualified(paths[0])))
 
 
-def list_files(
+def open_parquet(
     spark: SparkSession,
     paths: Sequence[str],
     schema: Schema,
     partitions: Column | None = None,
     **options: str,
-) -> DataFrame:
-    """Each file's ``path`` and ``n_bytes``, with what ``inspect_footers`` needs to check it."""
-    reader = spark.read.format("binaryFile").options(**options)
-    listing = reader.load(list(paths))
-    in_folders = {name: schema[name] for name in listing.columns[4:] if name in schema}
-    if partitions is not None:
-        typed = to_ddl(dict(listing.dtypes) | in_folders)
-        listing = reader.schema(typed).load(list(paths)).filter(partitions)
-    in_files = {name: kind for name, kind in schema.items() if name not in in_folders}
-    return listing.select(
-        "path",
-        F.col("length").alias("n_bytes"),
-        constant(in_files, "map<string, string>").alias("expected"),
-        fetched_footer(FileSystem(spark, paths[0]).qualified(paths[0])).alias("footer"),
-    )
+) -> tuple[DataFrame, Listing]:
+    """The declared columns of some files or folders, and the files that are still to be checked."""
+    rows = spark.read.options(**options).schema(to_ddl(schema)).parquet(*paths)
+    # Listed after the rows, so that a file which lands in between is not read unchecked.
+    listing = list_files(spark, paths, schema, partitions, **options)
+    wanted = rows if partitions is None else rows.filter(partitions)
+    return wanted if rows.columns == list(schema) else wanted.select(*schema), listing
 
 
-def require_sound(feeds: Mapping[str, ParquetFeed]) -> None:
-    """Check all files of the named feeds in one job, and name the first few that are refused."""
-    named = (feed.files.withColumn("feed", F.lit(name)) for name, feed in feeds.items())
-    files = reduce(DataFrame.union, named)
-    findings = inspect_footers(files.coalesce(1 + count_files(files) // FILES_PER_TASK))
-    if refused := findings.filter("problem IS NOT NULL").orderBy("path").take(REFUSALS_SHOWN):
-        raise SchemaError("\n".join(f"{row.feed}: {row.problem} in {row.path}" for row in refused))
+def require_sound(feeds: Mapping[str, Listing]) -> None:
+    """Check all files of the named feeds together, and name a few of those that are refused."""
+    names, listings = list(feeds), feeds.values()
+    files = reduce(DataFrame.union, (own.to_inspect(n) for n, own in enumerate(listings)))
+    n_tasks = 1 + count_files(files) // FILES_PER_TASK
+    findings = inspect_footers(files.coalesce(n_tasks), [own.expected for own in listings])
+    if refused := findings.filter("problem IS NOT NULL").take(REFUSALS_SHOWN):
+        reasons = (f"{names[file.feed]}: {file.problem} in {file.path}" for file in refused)
+        raise SchemaError("\n".join(reasons))
 
 
 def read_parquet(
@@ -89,7 +89,7 @@ def read_parquet(
     partitions: Column | None = None,
     **options: str,
 ) -> DataFrame:
-    """The declared columns of what ``open_parquet`` lists, once every file has been checked."""
-    feed = open_parquet(spark, paths, schema, partitions, **options)
-    require_sound({paths[0]: feed})
-    return feed.rows
+    """The declared columns, once every file in the wanted ``partitions`` has been checked."""
+    rows, listing = open_parquet(spark, paths, schema, partitions, **options)
+    require_sound({paths[0]: listing})
+    return rows

@@ -57,10 +57,10 @@ class Warehouse:
     def tables(self, names: Collection[str]) -> dict[str, DataFrame]:
         """Several tables by name, listed side by side and checked in one job."""
         if new := [name for name in names if name not in self._tables]:
-            listings = (partial(open_parquet, self.spark, [self.path(n)], SCHEMAS[n]) for n in new)
-            feeds = dict(zip(new, concurrently(self.spark, *listings)))
-            require_sound(feeds)
-            self._tables |= {name: self._known_rows(feed.rows) for name, feed in feeds.items()}
+            openers = (partial(open_parquet, self.spark, [self.path(n)], SCHEMAS[n]) for n in new)
+            tables, listings = zip(*concurrently(self.spark, *openers))
+            require_sound(dict(zip(new, listings)))
+            self._tables.update(zip(new, map(self._known_rows, tables)))
         return {name: self._tables[name] for name in names}
 
     def lookup(self, name: str) -> DataFrame:

@@ -51,7 +51,8 @@ def test_every_file_is_told_what_is_wrong_with_it(spark, tmp_path, address):
     (folder / "cut").write_bytes((folder / "sound").read_bytes()[:-9])
     (folder / "tiny").write_bytes(b"PA")
 
-    files = inspect_footers(parquet.list_files(spark, [address(folder)], SCHEMA)).collect()
+    listing = parquet.list_files(spark, [address(folder)], SCHEMA)
+    files = inspect_footers(listing.to_inspect(), [SCHEMA]).collect()
     assert {Path(file.path).name: (file.n_rows, file.problem) for file in files} == {
         **dict.fromkeys(["sound", "encoded", "wider"], (2, None)),
         "undated": (2, "at is missing"),
