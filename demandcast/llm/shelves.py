@@ -27,10 +27,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.functions.keys import hash_bucket
 from demandcast.llm.corpus import as_blobs, map_texts
-from demandcast.llm.words import Hashes, repeats, spaced_words, unpacked
+from demandcast.llm.words import Hashes, bounds_of, repeats, spaced_words, unpacked
 from demandcast.session import cached
 
 SHELF_BYTES = 4 * 1024**2
+# The fewer the buckets, the more records a shelf sends to each, and the better these compress.
+SHELVES_PER_BUCKET = 5
 
 # The first of some occurrences of a seed, how many there are, and how many of them are open.
 _RECORD = np.dtype(
@@ -178,8 +180,9 @@ def _merged(records: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    return ((hashes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
+def _bucket_of(hashes: np.ndarray, n_shelves: int) -> np.ndarray:
+    n_buckets = np.uint64(-(-n_shelves // SHELVES_PER_BUCKET))
+    return ((hashes >> 32) * n_buckets >> 32).view(np.int64)
 
 
 def _dealt(records: np.ndarray, chosen: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list]:
@@ -194,10 +197,9 @@ def _dealt(records: np.ndarray, chosen: np.ndarray, targets: np.ndarray) -> tupl
 
 def _gathered(dealt: pa.Array, senders: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All records that were dealt, and the sender of each."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    ranks = [
-        np.frombuffer(decompress(packed), np.uint8).reshape(_RECORD.itemsize, -1)
-        for packed in dealt.to_pylist()
-    ]
-    data = np.concatenate([np.empty(0, np.uint8), *(own.T.ravel() for own in ranks)])
-    return data.view(_RECORD), senders.to_numpy().repeat([own.shape[1] for own in ranks])
+    packs, decompress = dealt.to_pylist(), zstandard.ZstdDecompressor().decompress
+    sizes = np.array(list(map(zstandard.frame_content_size, packs)), np.int64) // _RECORD.itemsize
+    data = np.empty((sum(sizes), _RECORD.itemsize), np.uint8)
+    for packed, (first, end) in zip(packs, pairwise(bounds_of(sizes))):
+        data[first:end] = np.frombuffer(decompress(packed), np.uint8).reshape(-1, end - first).T
+    return data.ravel().view(_RECORD), senders.to_numpy().repeat(sizes)
