@@ -25,15 +25,16 @@ from demandcast.llm.words import combine, mix, ranges
 BLOCK_WORDS = 32
 ANCHORS_AT_ONCE = 16_000
 
-PLACING = ("block", "doc_id", "anchor", "open_first", "open_end")
+PLACING = ("block", "doc_id", "anchor", "open_first", "open_end", "first", "end")
 _ANCHORS = pa.schema(dict.fromkeys((*PLACING, "n_seeds"), pa.int64()))
 
 
 def find_anchors(shelves: Shelves, passages: DataFrame, bounds: EditBounds) -> DataFrame:
     """Each ``anchor`` with its ``block``, its ``doc_id`` and the ``n_seeds`` shared around it.
 
-    An *open* anchor is in search of a source for words that none of the ``passages`` explains,
-    from ``open_first`` to ``open_end``, counted from a flank before it. For others both are 0.
+    A passage through it lies between ``first`` and ``end``, counted from a flank before it. An
+    *open* anchor is in search of a source for those of these words that none of the ``passages``
+    explains, from ``open_first`` to ``open_end``. For others both are 0.
     Any passage in such words has an open anchor of a block of which its source has an anchor too.
     """
 
@@ -128,13 +129,26 @@ class _SharedSeeds:
 
         kept = np.intersect1d(self._anchors, self._anchor_of[left])
         starts, stretch = self._starts[kept], self._stretch[kept]
-        opening = stretches.edges[[stretch, stretch + 1]] - starts + bounds.flank
-        opening = opening.clip(0, BLOCK_WORDS + 2 * bounds.flank)
+        extent = self._extent(index, starts)
+        opening = (stretches.edges[[stretch, stretch + 1]] - starts + bounds.flank).clip(*extent)
         opening *= np.isin(kept, telling) & stretches.is_open[stretch]
         near = np.searchsorted(index, self._index[kept] + [[-BLOCK_WORDS], [BLOCK_WORDS]])
         doc_ids, places = shelf.locate(self._index[kept])
-        anchors = places - self._index[kept] + starts
-        return pa.table([self._blocks[kept], doc_ids, anchors, *opening, np.ptp(near, 0)], _ANCHORS)
+        placing = self._blocks[kept], doc_ids, places - self._index[kept] + starts
+        return pa.table([*placing, *opening, *extent, np.ptp(near, 0)], _ANCHORS)
+
+    def _extent(self, seeds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The words around each anchor that a passage with only these ``seeds`` can have."""
+        flank, ends = self._bounds.flank, starts + BLOCK_WORDS
+
+        def extreme(pick: np.ufunc, values: np.ndarray, *between: np.ndarray) -> np.ndarray:
+            spans = np.searchsorted(seeds, np.stack(between, 1).ravel())
+            return pick.reduceat(np.append(values, 0), spans)[::2]
+
+        earliest, latest = self._bounds.extents(seeds)
+        first = extreme(np.minimum, earliest, starts - flank - self._bounds.drift, ends)
+        end = extreme(np.maximum, latest, starts, ends + flank + self._bounds.drift)
+        return (np.stack([first, end]) - starts + flank).clip(0, BLOCK_WORDS + 2 * flank)
 
 
 def _covered(firsts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:

@@ -31,7 +31,7 @@ from demandcast.llm.words import bounds_of, mix, ranges, repeats
 # A group is dealt into parts of about this weight, and a tile is one part or two. The more seeds a
 # context shares, the more others will need aligning with it, and the more it weighs.
 PART_WEIGHT = 80_000
-LIGHTEST, HEAVIEST = 12, 32
+LIGHTEST, HEAVIEST = 7, 40
 
 # These bound the arrays of one step within a task.
 CONTEXTS_AT_ONCE = 2_048
@@ -56,7 +56,7 @@ def hidden_sources(shelves: Shelves, passages: DataFrame, bounds: EditBounds) ->
         shelves.visit(partial(_contexts, bounds=bounds), shelves.addressed(parts), _CONTEXTS)
         .withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
         .withColumns({"tile": tile, "bucket": F.pmod(tile, F.lit(n_buckets))})
-        .drop("block", "n_partners")
+        .drop("block", "n_partners", "first", "end")
         .groupBy("bucket")
         .applyInArrow(lambda tiles: _search(tiles, bounds), from_arrow_schema(_MATCHES))
         .groupBy("doc_id", "anchor", "open_first")
@@ -71,12 +71,14 @@ def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
     In a large group the open contexts make up the first parts, and only these meet all others.
     """
     is_open, position = F.col("open_end") > 0, F.struct("doc_id", "anchor")
-    own_weight = F.least(F.greatest("n_seeds", F.lit(LIGHTEST)), F.lit(HEAVIEST))
+    crowding = f"n_seeds * n_seeds DIV {HEAVIEST}"
+    own_weight = F.expr(f"least(greatest({crowding}, {LIGHTEST}), {HEAVIEST})")
     weight, open_weight = F.sum(own_weight), F.sum(F.when(is_open, own_weight))
     n_open_parts = F.ceil(open_weight / PART_WEIGHT)
     n_parts = n_open_parts + F.ceil((weight - open_weight) / PART_WEIGHT)
     groups = anchors.groupBy("block").agg(
         (F.max(F.when(is_open, position)) > F.min(position)).alias("has_pairs"),
+        F.max(F.when(is_open, F.col("doc_id"))).alias("last_open"),
         (weight * n_open_parts + open_weight * (n_parts - n_open_parts)).alias("dealt"),
         n_open_parts.alias("n_open_parts"),
         F.when(weight > PART_WEIGHT, n_parts).otherwise(1).alias("n_parts"),
@@ -90,12 +92,16 @@ def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
         .otherwise(n_open_parts + hash_bucket(own, n_parts - n_open_parts))
     )
     n_partners = F.when(is_open, n_parts).otherwise(n_open_parts).alias("n_partners")
-    parts = anchors.join(groups, "block").select(*PLACING, part.alias("part"), n_partners)
+    wanted = anchors.join(groups, "block").filter("doc_id <= last_open")
+    parts = wanted.select(*PLACING, part.alias("part"), n_partners)
     return parts, 1 + (groups.agg(F.sum("dealt")).first()[0] or 0) // PART_WEIGHT
 
 
 def _contexts(shelf: Shelf, anchors: pa.Table, bounds: EditBounds) -> pa.Table:
-    """Add the words, two bytes each. A closed context that equals an earlier one is left out."""
+    """Add the words, two bytes each, with blanks, which shuffle cheaply, for those not needed.
+
+    A closed context that equals an earlier one is left out.
+    """
     anchors = anchors.sort_by([(name, "ascending") for name in PLACING])
     width, seen, kept = BLOCK_WORDS + 2 * bounds.flank, {}, [_CONTEXTS.empty_table()]
     words = np.maximum(shelf.hashes.astype(np.uint16), NO_SOURCE_WORD + 1)
@@ -104,7 +110,8 @@ def _contexts(shelf: Shelf, anchors: pa.Table, bounds: EditBounds) -> pa.Table:
         some = anchors.slice(start, CONTEXTS_AT_ONCE).select(_CONTEXTS.names[:-1])
         text = np.stack(shelf.extent(some["doc_id"].to_numpy()))
         firsts = text[0] + some["anchor"].to_numpy() - bounds.flank
-        contexts = _between(windows[firsts + width], *(text - firsts), NO_SOURCE_WORD)
+        needed = (text - firsts).clip(some["first"].to_numpy(), some["end"].to_numpy())
+        contexts = _between(windows[firsts + width], *needed, NO_SOURCE_WORD)
         keys = zip(some["block"].to_pylist(), map(xxhash.xxh3_64_intdigest, contexts))
         is_new = [seen.setdefault(key, row) == row for row, key in enumerate(keys, start)]
         packed = as_blobs(contexts, width * np.arange(len(some) + 1))

@@ -68,6 +68,16 @@ class EditBounds:
         firsts[~are_enough | (positions - positions[firsts] < min_span)] = len(positions)
         return np.minimum.accumulate(firsts[::-1])[::-1] <= numbers
 
+    def extents(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How early a passage can start with each shared seed as its first, and end as its last."""
+        share, others = 1 - self.seed_words * (1 - self.min_identity), self.fewest_seeds - 1
+        surplus = np.arange(len(positions)) - share * positions
+        onward = np.maximum.accumulate(np.append(surplus, [-np.inf] * others)[::-1])[::-1][others:]
+        back = np.minimum.accumulate(np.append([np.inf] * others, surplus))[: len(surplus)]
+        spare = np.stack([onward - surplus, surplus - back]) + self.seed_words * (1 - share)
+        before, after = np.ceil(spare / share).clip(0, self.flank + self.drift).astype(np.int64)
+        return positions - before, positions + self.seed_words + after
+
     def make_passages(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """Whether each pair of rows has a passage through the seed at its middle word.
 

@@ -157,7 +157,8 @@ def _sparse_seeds(shelf: Shelf, rule: Repetition) -> tuple[Seeds, np.ndarray]:
     long = Hashes(short, shelf.bounds).grams(range(0, long_words, rule.seed_words))
     at_short = _minimizers(shelf, short, rule.seed_words, rule.window)
     at_long = _minimizers(shelf, long, long_words, rule.min_words - long_words + 1)
-    seeds = Seeds(np.append(at_short, at_long), np.append(short[at_short], long[at_long]))
+    # The chosen hashes are small, and would often collide unless they were scrambled again.
+    seeds = Seeds(np.append(at_short, at_long), mix(np.append(short[at_short], long[at_long])))
     return seeds, np.repeat([1, rule.n_links], [len(at_short), len(at_long)])
 
 

@@ -3,6 +3,8 @@ import re
 
 import pytest
 
+from demandcast.llm import jobs
+from demandcast.llm.__main__ import main
 from demandcast.llm.manifest import Shape, read_manifest, write_manifest
 from tests.llm.made_up import ODD_ROWS, in_order, tuples, with_clashes
 from tests.support import frame
@@ -92,3 +94,12 @@ def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark, tmp_path):
     assert empty.root is None and empty.verify(table_of(spark, [])).collect() == []
     with pytest.raises(ValueError):
         Shape(fan_out=1)
+
+
+def test_the_command_line_writes_a_manifest_and_finds_a_lost_row(spark, small_data, tmp_path):
+    docs = jobs.read_table(spark, small_data, "documents")
+    docs.filter("doc_id != 5").write.parquet(str(tmp_path / "documents.parquet"))
+    for job, data in [("document_proofs", small_data), ("changed_documents", tmp_path)]:
+        main([job, f"--data={data}", f"--manifest-dir={tmp_path}/m", f"--output={tmp_path}/{job}"])
+    assert spark.read.parquet(f"{tmp_path}/document_proofs").count() == docs.count()
+    assert spark.read.parquet(f"{tmp_path}/changed_documents").collect() == [(5, "missing")]

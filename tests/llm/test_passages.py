@@ -97,12 +97,12 @@ def test_a_seed_that_every_text_has_leaves_its_shelf_as_one_record():
 
 
 def test_a_crowded_group_is_dealt_into_small_parts_and_only_open_ones_meet_all(spark):
-    columns = "0 AS block", "id AS doc_id", "0 AS anchor", "40 AS n_seeds", "0 AS open_first"
-    anchors = spark.range(50_000).selectExpr(*columns, "if(id % 100 = 99, 9, 0) AS open_end")
-    parts, n_tasks = deal_parts(anchors)
+    same = [f"0 AS `{name}`" for name in ("block", "anchor", "open_first", "first", "end")]
+    own = "id AS doc_id", "40 AS n_seeds", "if(id % 100 = 99, 9, 0) AS open_end"
+    parts, n_tasks = deal_parts(spark.range(40_000).selectExpr(*same, *own))
     opened, *closed = sorted(parts.groupBy("part", "n_partners").count().collect())
-    assert opened == (0, 21, 500) and len(closed) == 20 <= n_tasks
-    assert all(n_partners == 1 and size < 2_700 for _, n_partners, size in closed)
+    assert opened == (0, 21, 400) and len(closed) == 20 <= n_tasks
+    assert all(n_partners == 1 and size < 2_200 for _, n_partners, size in closed)
 
 
 @settings(deadline=None)
