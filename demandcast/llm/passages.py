@@ -92,7 +92,7 @@ def repeated_passages(
     Words are split at ASCII white space, with A-Z in lower case, over the whole text. Null and
     short texts have no passages. Of equal sources the smallest id is named. Rows without an id are
     left out, of rows that share one the greatest text counts, and an empty table gives an empty
-    result. ``shelf_bytes`` bounds the text that a task holds and does not affect the result.
+    result. ``shelf_bytes`` bounds the text that a task holds at once.
     """
 
     def rechained(shelf: Shelf, found: pa.Table) -> pa.Table:
