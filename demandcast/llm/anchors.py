@@ -12,6 +12,7 @@ source has the same two blocks close together as well.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,10 @@ def find_anchors(shelves: Shelves, passages: DataFrame, bounds: EditBounds) -> D
     Any passage in such words has an open anchor of a block of which its source has an anchor too.
     """
 
-    def seeds_of(shelf: Shelf, own: pa.Table) -> Iterator[Seeds]:
-        yield _Stretches(shelf, own, bounds).seeds()
+    def seeds_of(half: int, shelf: Shelf, own: pa.Table) -> Iterator[Seeds]:
+        seeds = _Stretches(shelf, own, bounds).seeds()
+        chosen = np.flatnonzero(seeds.hashes >> 63 == half)
+        yield Seeds(*(column[chosen] for column in seeds))
 
     def pairs_of(shelf: Shelf, own: pa.Table) -> Iterator[Seeds]:
         return (seeds for seeds, _ in _SharedSeeds(shelf, own, bounds).pairs())
@@ -48,8 +51,10 @@ def find_anchors(shelves: Shelves, passages: DataFrame, bounds: EditBounds) -> D
         return _SharedSeeds(shelf, own, bounds).anchors(own)
 
     mail = shelves.addressed(passages.select("doc_id", "first_word", "end_word", "n_edits"))
-    shared = checkpoint(shelves.first_holders(seeds_of, mail), "shared-seeds")
-    mail = mail.unionByName(shared, allowMissingColumns=True)
+    # The seeds are counted in two halves, one after the other, so that only one is ever on disk.
+    halves = (shelves.first_holders(partial(seeds_of, half), mail) for half in (0, 1))
+    low, high = (checkpoint(answers, "shared-seeds") for answers in halves)
+    mail = mail.unionByName(low.union(high), allowMissingColumns=True)
     paired = shelves.first_holders(pairs_of, mail).withColumnRenamed("records", "pairs")
     mail = mail.unionByName(checkpoint(paired, "shared-pairs"), allowMissingColumns=True)
     return checkpoint(shelves.visit(anchors_of, mail, _ANCHORS), "anchors")
