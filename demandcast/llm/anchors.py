@@ -27,7 +27,7 @@ BLOCK_WORDS = 32
 ANCHORS_AT_ONCE = 16_000
 
 PLACING = ("block", "doc_id", "anchor", "open_first", "open_end", "first", "end")
-_ANCHORS = pa.schema(dict.fromkeys((*PLACING, "n_seeds"), pa.int64()))
+_ANCHORS = pa.schema(dict.fromkeys((*PLACING, "n_seeds", "grounds"), pa.int64()))
 
 
 def find_anchors(shelves: Shelves, passages: DataFrame, bounds: EditBounds) -> DataFrame:
@@ -37,6 +37,8 @@ def find_anchors(shelves: Shelves, passages: DataFrame, bounds: EditBounds) -> D
     *open* anchor is in search of a source for those of these words that none of the ``passages``
     explains, from ``open_first`` to ``open_end``. For others both are 0.
     Any passage in such words has an open anchor of a block of which its source has an anchor too.
+    These two share a bit of their ``grounds``: the lowest for having enough seeds of the block, and
+    the others for the blocks that they are paired with.
     """
 
     def seeds_of(half: int, shelf: Shelf, own: pa.Table) -> Iterator[Seeds]:
@@ -123,11 +125,13 @@ class _SharedSeeds:
         shelf, bounds, stretches = self._shelf, self._bounds, self._stretches
         held = np.unique_all(_keys(self._blocks, shelf.rows[self._index]))
         is_enough = held.counts[held.inverse_indices] >= bounds.fewest_seeds
-        is_alone = np.zeros(len(self._index), bool)
-        is_alone[self._anchors] = True
+        grounds = np.ones(len(self._index), np.int64)
+        grounds[self._anchors] = is_enough[self._anchors]
         for seeds, both in self.pairs():
-            is_alone[both[:, shelf.holders(seeds.hashes, mail, "pairs")[0]]] = False
-        left = np.flatnonzero(is_enough | ~is_alone[self._anchor_of])
+            shared = shelf.holders(seeds.hashes, mail, "pairs")[0]
+            for side in both[:, shared]:
+                np.bitwise_or.at(grounds, side, 2 << (seeds.hashes[shared] % 62).astype(np.int64))
+        left = np.flatnonzero(grounds[self._anchor_of])
         left = left[bounds.suffice(self._index[left], bounds.seed_words)]
         index, ranks = self._index[left], np.where(is_enough, 0, self._counts)[left]
         telling = self._anchor_of[left[bounds.telling(index, ranks, bounds.seed_words)]]
@@ -140,7 +144,7 @@ class _SharedSeeds:
         near = np.searchsorted(index, self._index[kept] + [[-BLOCK_WORDS], [BLOCK_WORDS]])
         doc_ids, places = shelf.locate(self._index[kept])
         placing = self._blocks[kept], doc_ids, places - self._index[kept] + starts
-        return pa.table([*placing, *opening, *extent, np.ptp(near, 0)], _ANCHORS)
+        return pa.table([*placing, *opening, *extent, np.ptp(near, 0), grounds[kept]], _ANCHORS)
 
     def _extent(self, seeds: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The words around each anchor that a passage with only these ``seeds`` can have."""

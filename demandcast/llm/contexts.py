@@ -79,6 +79,7 @@ def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
     groups = anchors.groupBy("block").agg(
         (F.max(F.when(is_open, position)) > F.min(position)).alias("has_pairs"),
         F.max(F.when(is_open, F.col("doc_id"))).alias("last_open"),
+        F.bit_or(F.when(is_open, F.col("grounds"))).alias("sought"),
         (weight * n_open_parts + open_weight * (n_parts - n_open_parts)).alias("dealt"),
         n_open_parts.alias("n_open_parts"),
         F.when(weight > PART_WEIGHT, n_parts).otherwise(1).alias("n_parts"),
@@ -92,7 +93,7 @@ def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
         .otherwise(n_open_parts + hash_bucket(own, n_parts - n_open_parts))
     )
     n_partners = F.when(is_open, n_parts).otherwise(n_open_parts).alias("n_partners")
-    wanted = anchors.join(groups, "block").filter("doc_id <= last_open")
+    wanted = anchors.join(groups, "block").filter("doc_id <= last_open AND (grounds & sought) != 0")
     parts = wanted.select(*PLACING, part.alias("part"), n_partners)
     return parts, 1 + (groups.agg(F.sum("dealt")).first()[0] or 0) // PART_WEIGHT
 

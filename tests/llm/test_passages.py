@@ -98,7 +98,7 @@ def test_a_seed_that_every_text_has_leaves_its_shelf_as_one_record():
 
 def test_a_crowded_group_is_dealt_into_small_parts_and_only_open_ones_meet_all(spark):
     same = [f"0 AS `{name}`" for name in ("block", "anchor", "open_first", "first", "end")]
-    own = "id AS doc_id", "40 AS n_seeds", "if(id % 100 = 99, 9, 0) AS open_end"
+    own = "id AS doc_id", "40 AS n_seeds", "1 AS grounds", "if(id % 100 = 99, 9, 0) AS open_end"
     parts, n_tasks = deal_parts(spark.range(40_000).selectExpr(*same, *own))
     opened, *closed = sorted(parts.groupBy("part", "n_partners").count().collect())
     assert opened == (0, 21, 400) and len(closed) == 20 <= n_tasks
