@@ -18,19 +18,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from demandcast.llm.corpus import checkpoint
+from demandcast.llm.corpus import checkpoint, in_turn
 from demandcast.llm.edit_bounds import LONGEST_SEED, EditBounds
-from demandcast.llm.shelves import Seeds, Shelf, Shelves
+from demandcast.llm.shelves import RECORD_BYTES, Seeds, Shelf, Shelves
 from demandcast.llm.words import combine, mix, ranges
+from demandcast.session import interim_folder
 
 BLOCK_WORDS = 32
 ANCHORS_AT_ONCE = 16_000
 
 PLACING = ("block", "doc_id", "anchor", "open_first", "open_end", "first", "end")
 _ANCHORS = pa.schema(dict.fromkeys((*PLACING, "n_seeds", "grounds"), pa.int64()))
+_PAIR_COUNT = pa.schema({"n_pairs": pa.int64()})
 
 
-def find_anchors(shelves: Shelves, passages: DataFrame, bounds: EditBounds) -> DataFrame:
+def find_anchors(
+    shelves: Shelves, passages: DataFrame, bounds: EditBounds, within: str | None = None
+) -> DataFrame:
     """Each ``anchor`` with its ``block``, its ``doc_id`` and the ``n_seeds`` shared around it.
 
     A passage through it lies between ``first`` and ``end``, counted from a flank before it. An
@@ -38,7 +42,7 @@ def find_anchors(shelves: Shelves, passages: DataFrame, bounds: EditBounds) -> D
     explains, from ``open_first`` to ``open_end``. For others both are 0.
     Any passage in such words has an open anchor of a block of which its source has an anchor too.
     These two share a bit of their ``grounds``: the lowest for having enough seeds of the block, and
-    the others for the blocks that they are paired with.
+    the others for the blocks that they are paired with. The table is stored ``within`` a folder.
     """
 
     def seeds_of(half: int, shelf: Shelf, own: pa.Table) -> Iterator[Seeds]:
@@ -46,20 +50,39 @@ def find_anchors(shelves: Shelves, passages: DataFrame, bounds: EditBounds) -> D
         chosen = np.flatnonzero(seeds.hashes >> 63 == half)
         yield Seeds(*(column[chosen] for column in seeds))
 
-    def pairs_of(shelf: Shelf, own: pa.Table) -> Iterator[Seeds]:
-        return (seeds for seeds, _ in _SharedSeeds(shelf, own, bounds).pairs())
-
     def anchors_of(shelf: Shelf, own: pa.Table) -> pa.Table:
         return _SharedSeeds(shelf, own, bounds).anchors(own)
 
     mail = shelves.addressed(passages.select("doc_id", "first_word", "end_word", "n_edits"))
     # The seeds are counted in two halves, one after the other, so that only one is ever on disk.
-    halves = (shelves.first_holders(partial(seeds_of, half), mail) for half in (0, 1))
-    low, high = (checkpoint(answers, "shared-seeds") for answers in halves)
-    mail = mail.unionByName(low.union(high), allowMissingColumns=True)
-    paired = shelves.first_holders(pairs_of, mail).withColumnRenamed("records", "pairs")
-    mail = mail.unionByName(checkpoint(paired, "shared-pairs"), allowMissingColumns=True)
-    return checkpoint(shelves.visit(anchors_of, mail, _ANCHORS), "anchors")
+    halves = [shelves.first_holders(partial(seeds_of, half), mail) for half in (0, 1)]
+    with interim_folder(passages.sparkSession) as folder:
+        mail = mail.unionByName(in_turn(halves, "shared-seeds", folder), allowMissingColumns=True)
+        paired = in_turn(pair_passes(shelves, mail, bounds), "shared-pairs", folder)
+        mail = mail.unionByName(paired, allowMissingColumns=True)
+        return checkpoint(shelves.visit(anchors_of, mail, _ANCHORS), "anchors", within)
+
+
+def pair_passes(shelves: Shelves, mail: DataFrame, bounds: EditBounds) -> Iterator[DataFrame]:
+    """Mail about the ``pairs`` of blocks that recur, in passes that each take a share of hashes.
+
+    The larger a corpus, the more of its seeds are shared, so their pairs grow faster than it does.
+    """
+
+    def count(shelf: Shelf, own: pa.Table) -> pa.Table:
+        return pa.table([[_SharedSeeds(shelf, own, bounds).n_partners().sum()]], _PAIR_COUNT)
+
+    def pairs_of(turn: int, n_passes: int, shelf: Shelf, own: pa.Table) -> Iterator[Seeds]:
+        for seeds, _ in _SharedSeeds(shelf, own, bounds).pairs():
+            chosen = np.flatnonzero(seeds.hashes.astype(np.uint32) % n_passes == turn)
+            yield Seeds(*(column[chosen] for column in seeds))
+
+    with interim_folder(mail.sparkSession) as folder:
+        counts = checkpoint(shelves.visit(count, mail, _PAIR_COUNT), "pair-counts", folder)
+        n_passes = shelves.passes_for(RECORD_BYTES * (counts.groupBy().sum().first()[0] or 0))
+    for turn in range(n_passes):
+        answers = shelves.first_holders(partial(pairs_of, turn, n_passes), mail, asked=())
+        yield answers.withColumnRenamed("records", "pairs")
 
 
 class _Stretches:
@@ -104,14 +127,19 @@ class _SharedSeeds:
         is_inner = _within_stutter(self._index, seeds.hashes[answered])
         self._anchors = np.unique(self._anchor_of[~is_inner])
 
-    def pairs(self) -> Iterator[tuple[Seeds, np.ndarray]]:
-        """Anchors that one passage could both have: their blocks as one seed, and themselves."""
+    def n_partners(self) -> np.ndarray:
+        """For each anchor, how many of those after it could be in one passage with it."""
         reach = np.zeros_like(self._index)
         np.maximum.at(reach, self._anchor_of, self._index + self._bounds.flank + self._bounds.drift)
         ends = np.searchsorted(self._index[self._anchors], reach[self._anchors], "right")
-        for first in range(0, len(ends), ANCHORS_AT_ONCE):
-            own = np.arange(first, min(first + ANCHORS_AT_ONCE, len(ends)))
-            n_partners = ends[own] - own - 1
+        return ends - np.arange(len(ends)) - 1
+
+    def pairs(self) -> Iterator[tuple[Seeds, np.ndarray]]:
+        """Anchors that one passage could both have: their blocks as one seed, and themselves."""
+        counts = self.n_partners()
+        for first in range(0, len(counts), ANCHORS_AT_ONCE):
+            own = np.arange(first, min(first + ANCHORS_AT_ONCE, len(counts)))
+            n_partners = counts[own]
             one, other = both = self._anchors[[own.repeat(n_partners), ranges(own + 1, n_partners)]]
             hashes = mix((self._blocks[one] + self._blocks[other]).view(np.uint64))
             yield Seeds(self._index[one], hashes, self._stretches.is_open[self._stretch[one]]), both

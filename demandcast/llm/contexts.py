@@ -5,6 +5,7 @@ the block would be, and those around. An open one is held against all earlier on
 
 Large groups are dealt into tiles of bounded cost. Within a tile, contexts meet through their rarest
 pairs of consecutive words, so two that have nothing but a frequent line in common never do.
+Tiles grow faster than the corpus, so they are made and searched in passes of bounded size.
 """
 
 from __future__ import annotations
@@ -17,16 +18,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.functions.keys import hash_bucket
 from demandcast.llm.anchors import BLOCK_WORDS, PLACING, find_anchors
-from demandcast.llm.corpus import as_blobs, checkpoint
+from demandcast.llm.corpus import as_blobs, checkpoint, in_turn
 from demandcast.llm.edit_bounds import NO_SOURCE_WORD, NO_WORD, EditBounds
 from demandcast.llm.shelves import Shelf, Shelves
 from demandcast.llm.words import bounds_of, mix, ranges, repeats
+from demandcast.session import interim_folder
 
 # A group is dealt into parts of about this weight, and a tile is one part or two. The more seeds a
 # context shares, the more others will need aligning with it, and the more it weighs.
@@ -50,22 +52,55 @@ def hidden_sources(shelves: Shelves, passages: DataFrame, bounds: EditBounds) ->
 
     The columns are ``doc_id``, ``source_doc_id``, ``place`` and ``source_place``.
     """
-    parts, n_buckets = deal_parts(find_anchors(shelves, passages, bounds))
-    tile = F.xxhash64("block", F.least("part", "partner"), F.greatest("part", "partner"))
-    return (
-        shelves.visit(partial(_contexts, bounds=bounds), shelves.addressed(parts), _CONTEXTS)
-        .withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
-        .withColumns({"tile": tile, "bucket": F.pmod(tile, F.lit(n_buckets))})
-        .drop("block", "n_partners", "first", "end")
-        .groupBy("bucket")
-        .applyInArrow(lambda tiles: _search(tiles, bounds), from_arrow_schema(_MATCHES))
-        .groupBy("doc_id", "anchor", "open_first")
-        .agg(F.min(F.struct(*_MATCH)).alias("first"))
-        .select("doc_id", "first.*")
-    )
+
+    def searched(tiles: DataFrame) -> DataFrame:
+        buckets, schema = tiles.groupBy("bucket"), from_arrow_schema(_MATCHES)
+        return _earliest(buckets.applyInArrow(lambda rows: _search(rows, bounds), schema))
+
+    with interim_folder(passages.sparkSession) as folder:
+        parts, n_buckets = deal_parts(find_anchors(shelves, passages, bounds, folder), folder)
+        passes = tile_passes(shelves, checkpoint(parts, "parts", folder), n_buckets, bounds)
+        matches = in_turn(map(searched, passes), "matches")
+    return _earliest(matches).select("doc_id", *_MATCH)
+
+
+def tile_passes(
+    shelves: Shelves, parts: DataFrame, n_buckets: int, bounds: EditBounds
+) -> Iterator[DataFrame]:
+    """A copy of each context for each ``tile`` that it is in. A pass has whole buckets of tiles."""
+
+    def tile_with(partner: Column | str) -> Column:
+        return F.xxhash64("block", F.least("part", partner), F.greatest("part", partner))
+
+    def bucket_with(partner: Column | str) -> Column:
+        return F.pmod(tile_with(partner), F.lit(n_buckets))
+
+    def partners_in(turn: int) -> Column:
+        partners = F.expr("sequence(0, n_partners - 1)")
+        return F.filter(partners, lambda partner: bucket_with(partner) % n_passes == turn)
+
+    copy_bytes = 2 * (BLOCK_WORDS + 2 * bounds.flank) + 8 * len(_CONTEXTS)
+    n_passes = shelves.passes_for(copy_bytes * (parts.agg(F.sum("n_partners")).first()[0] or 0))
+    n_passes = min(n_passes, n_buckets)
+    for turn in range(n_passes):
+        # A group of several parts is always cut whole, since equal contexts fold across its parts.
+        due = parts.filter((F.col("n_parts") > 1) | (bucket_with("part") % n_passes == turn))
+        yield (
+            shelves.visit(partial(_contexts, bounds=bounds), shelves.addressed(due), _CONTEXTS)
+            .withColumn("partner", F.explode(partners_in(turn)))
+            .withColumns({"tile": tile_with("partner"), "bucket": bucket_with("partner")})
+            .drop("block", "n_partners", "first", "end")
+        )
+
+
+def _earliest(matches: DataFrame) -> DataFrame:
+    """Each open context's match with its earliest source."""
+    own = "doc_id", "anchor", "open_first"
+    earliest = matches.groupBy(*own).agg(F.min(F.struct(*_MATCH)).alias("first"))
+    return earliest.select(*own, "first.*")
 
 
-def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
+def deal_parts(anchors: DataFrame, within: str | None = None) -> tuple[DataFrame, int]:
     """Each context's ``part``, which meets the first ``n_partners``, and the tasks that all need.
 
     In a large group the open contexts make up the first parts, and only these meet all others.
@@ -84,7 +119,7 @@ def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
         n_open_parts.alias("n_open_parts"),
         F.when(weight > PART_WEIGHT, n_parts).otherwise(1).alias("n_parts"),
     )
-    groups = checkpoint(groups.filter("has_pairs"), "groups")
+    groups = checkpoint(groups.filter("has_pairs"), "groups", within)
 
     n_open_parts, n_parts, own = F.col("n_open_parts"), F.col("n_parts"), ["doc_id", "anchor"]
     part = (
@@ -94,7 +129,7 @@ def deal_parts(anchors: DataFrame) -> tuple[DataFrame, int]:
     )
     n_partners = F.when(is_open, n_parts).otherwise(n_open_parts).alias("n_partners")
     wanted = anchors.join(groups, "block").filter("doc_id <= last_open AND (grounds & sought) != 0")
-    parts = wanted.select(*PLACING, part.alias("part"), n_partners)
+    parts = wanted.select(*PLACING, part.alias("part"), n_partners, n_parts)
     return parts, 1 + (groups.agg(F.sum("dealt")).first()[0] or 0) // PART_WEIGHT
 
 

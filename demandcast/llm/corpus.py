@@ -7,8 +7,9 @@ that are not UTF-8 read as the replacement character.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -39,14 +40,19 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
-def checkpoint(df: DataFrame, purpose: str) -> DataFrame:
+def checkpoint(df: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
     """Write ``df`` to the shared scratch folder, so that later steps start from that table.
 
     They survive lost executors, know the table's size, and can have skewed joins with it split.
     """
     release_native_memory(df.sparkSession)
     with releasing_shuffles(df.sparkSession):
-        return materialise(df, purpose, compression="zstd")
+        return materialise(df, purpose, compression="zstd", within=within)
+
+
+def in_turn(passes: Iterable[DataFrame], purpose: str, within: str | None = None) -> DataFrame:
+    """The rows of all ``passes``, computed one by one, so that only one's shuffles are on disk."""
+    return reduce(DataFrame.union, (checkpoint(rows, purpose, within) for rows in passes))
 
 
 def clean_text(text: Column | str = "text") -> Column:

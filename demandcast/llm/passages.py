@@ -32,6 +32,7 @@ from demandcast.llm.corpus import checkpoint, map_texts, texts_of, unique_docume
 from demandcast.llm.edit_bounds import EditBounds
 from demandcast.llm.shelves import SHELF_BYTES, Seeds, Shelf, Shelves, shelved
 from demandcast.llm.words import Hashes, mix, ranges, repeats, spaced_words
+from demandcast.session import interim_folder
 
 _PAIR = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
 _SOURCE = dict.fromkeys(("source_doc_id", "y_first", "y_end"), pa.int64())
@@ -100,12 +101,17 @@ def repeated_passages(
         return _chains(shelf, matches, rule, seed_worth=rule.min_words, min_reach=0)
 
     with shelved(texts_of(unique_documents(docs)), shelf_bytes) as shelves:
-        answers = shelves.first_holders(lambda shelf, _: [_sparse_seeds(shelf, rule)[0]])
+        answers = shelves.first_holders(
+            lambda shelf, _: [_sparse_seeds(shelf, rule)[0]], asked=("doc_id", "place")
+        )
         chains = shelves.visit(partial(_first_chains, rule=rule), answers, _CHAINS)
-        found = checkpoint(_align(shelves, chains, rule).distinct(), "passages")
+        with interim_folder(docs.sparkSession) as folder:
+            found = checkpoint(_align(shelves, chains, rule, folder).distinct(), "passages")
         hidden = shelves.addressed(hidden_sources(shelves, found, rule.bounds))
-        more = _align(shelves, shelves.visit(rechained, hidden, _CHAINS), rule, rule.min_words)
-        return found.union(checkpoint(_outermost(more), "passages"))
+        chains = shelves.visit(rechained, hidden, _CHAINS)
+        with interim_folder(docs.sparkSession) as folder:
+            more = _align(shelves, chains, rule, folder, rule.min_words)
+            return found.union(checkpoint(_outermost(more), "passages"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -237,7 +243,9 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return reached.filter("reached IS NULL OR reached < end_word").drop("reached")
 
 
-def _align(shelves: Shelves, chains: DataFrame, rule: Repetition, stretch_to: int = 0) -> DataFrame:
+def _align(
+    shelves: Shelves, chains: DataFrame, rule: Repetition, within: str, stretch_to: int = 0
+) -> DataFrame:
     """The passages along the chains. Of a source, only the words around a chain travel."""
 
     def cut(shelf: Shelf, wanted: pa.Table) -> pa.Table:
@@ -261,7 +269,7 @@ def _align(shelves: Shelves, chains: DataFrame, rule: Repetition, stretch_to: in
             yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
 
     # Many chains can lead to one source, so its excerpts are cut once and then handed out.
-    chains = checkpoint(chains, "chains")
+    chains = checkpoint(chains, "chains", within)
     wanted = shelves.addressed(chains.select(*_SOURCE).distinct(), "source_doc_id")
     paired = chains.join(shelves.visit(cut, wanted, _EXCERPTS).hint("merge"), list(_SOURCE))
     if stretch_to:

@@ -11,7 +11,7 @@ every word would cost many times the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,6 +33,8 @@ from demandcast.session import cached
 SHELF_BYTES = 4 * 1024**2
 # The fewer the buckets, the more records a shelf sends to each, and the better these compress.
 SHELVES_PER_BUCKET = 5
+# However small the corpus, a step that shuffles no more than this is done in a single pass.
+SINGLE_PASS_BYTES = 256 * 1024**2
 
 # The first of some occurrences of a seed, how many there are, and how many of them are open.
 _RECORD = np.dtype(
@@ -45,6 +47,7 @@ _RECORD = np.dtype(
         ("n_open", "u1"),
     ]
 )
+RECORD_BYTES = _RECORD.itemsize
 _DEALT = pa.schema({"shelf": pa.int64(), "bucket": pa.int64(), "records": pa.binary()})
 
 
@@ -82,7 +85,8 @@ class Shelf(Hashes):
     ) -> tuple[np.ndarray, np.ndarray]:
         """Those of the seeds that ``first_holders`` has an answer for, and these answers.
 
-        An answer has the ``doc_id`` and ``place`` of the first occurrence, and the ``count``.
+        An answer has the ``doc_id`` and ``place`` of the first occurrence, and the ``count``, as
+        far as these were asked for.
         """
         records, buckets = _gathered(*mail.select([column, "bucket"]).drop_null().columns)
         keys = _bucket_of(hashes, self.n_shelves) << 32 | hashes.astype(np.uint32)
@@ -97,6 +101,11 @@ Visit = Callable[[Shelf, pa.Table], pa.Table]
 class Shelves:
     texts: DataFrame
     n_shelves: int
+    n_bytes: int
+
+    def passes_for(self, n_bytes: int) -> int:
+        """In how many passes to shuffle so many bytes, for none to outweigh the shelves."""
+        return 1 + n_bytes // max(self.n_bytes, SINGLE_PASS_BYTES)
 
     def addressed(self, rows: DataFrame, doc_id: str = "doc_id") -> DataFrame:
         """The rows with the ``shelf`` of the document that they name."""
@@ -117,16 +126,22 @@ class Shelves:
         return shelves.cogroup(mail.groupBy("shelf")).applyInArrow(run, from_arrow_schema(schema))
 
     def first_holders(
-        self, seeds_of: Callable[[Shelf, pa.Table], Iterable[Seeds]], mail: DataFrame | None = None
+        self,
+        seeds_of: Callable[[Shelf, pa.Table], Iterable[Seeds]],
+        mail: DataFrame | None = None,
+        asked: Sequence[str] = ("doc_id", "place", "count"),
     ) -> DataFrame:
-        """Mail for ``Shelf.holders``, about each seed with an open occurrence after its first."""
+        """Mail for ``Shelf.holders``, about each seed with an open occurrence after its first.
+
+        What is not ``asked`` for is answered with zeros, which take next to no room.
+        """
 
         def report(shelf: Shelf, own_mail: pa.Table) -> pa.Table:
             dealt = (shelf_records(shelf, seeds) for seeds in seeds_of(shelf, own_mail))
             return pa.concat_tables([_DEALT.empty_table(), *dealt])
 
         by_bucket = self.visit(report, mail, _DEALT).groupBy("bucket")
-        return by_bucket.applyInArrow(_answers, from_arrow_schema(_DEALT))
+        return by_bucket.applyInArrow(lambda rows: _answers(rows, asked), from_arrow_schema(_DEALT))
 
 
 @contextmanager
@@ -143,8 +158,8 @@ def shelved(texts: DataFrame, shelf_bytes: int = SHELF_BYTES) -> Iterator[Shelve
     dealt = words.withColumn("shelf", hash_bucket(["doc_id"], n_shelves))
     with cached(dealt.repartition(n_partitions, "shelf").sortWithinPartitions("shelf")) as kept:
         # Spark knows how cached rows are partitioned only once they have been computed.
-        kept.count()
-        yield Shelves(kept, n_shelves)
+        n_bytes = kept.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+        yield Shelves(kept, n_shelves, n_bytes)
 
 
 def shelf_records(shelf: Shelf, seeds: Seeds) -> pa.Table:
@@ -160,12 +175,14 @@ def shelf_records(shelf: Shelf, seeds: Seeds) -> pa.Table:
     return pa.table([np.full(len(buckets), shelf.number), buckets, packed], _DEALT)
 
 
-def _answers(reports: pa.Table) -> pa.Table:
+def _answers(reports: pa.Table, asked: Sequence[str]) -> pa.Table:
     records, shelves = _gathered(reports["records"], reports["shelf"])
     order, firsts = repeats(records["seed"].astype(np.uint64) << 32)
     merged = _merged(records.take(order), firsts)
     records.put(order, merged.repeat(np.diff(firsts, append=len(order))))
     wanted = np.flatnonzero(records["n_open"] > records["is_open"])
+    for name in set(_RECORD.names) - {"seed", *asked}:
+        records[name][wanted] = 0
     shelves, packed = _dealt(records, wanted, shelves[wanted])
     return pa.table([shelves, pa.repeat(reports["bucket"][0], len(shelves)), packed], _DEALT)
 

@@ -1,12 +1,13 @@
 import random
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandcast.llm import jobs, shelves
+from demandcast.llm import anchors, contexts, jobs, shelves
 from demandcast.llm.chaining import (
     GAP_COST,
     Run,
@@ -172,6 +173,48 @@ def test_a_source_is_found_behind_many_holders_of_its_lines(spark, monkeypatch):
     assert tuples(found, *SPANS) == [(91, 0, 300, 90, 0, 0), (92, 0, 300, 90, 0, 9)]
 
 
+def test_steps_that_outgrow_the_corpus_take_passes_and_find_the_same(spark, monkeypatch):
+    def watch(module, name: str, size: str) -> list[int]:
+        sizes, passes_of = [], getattr(module, name)
+
+        def measured(*arguments):
+            for rows in passes_of(*arguments):
+                sizes.append(rows.selectExpr(size).first()[0] or 0)
+                yield rows
+
+        monkeypatch.setattr(module, name, measured)
+        return sizes
+
+    # Made up for the test: sources with a line in common, and copies that keep only short seeds.
+    line, sources = prose(40, 999), [prose(200, n) for n in range(40)]
+    texts = [text_of(source, line) for source in sources]
+    texts += [text_of(substituted(words, range(2, 200, 5), n)) for n, words in enumerate(sources)]
+    # Each scrap is a block of its own, so the texts that string them together have many pairs.
+    scraps = [prose(4, 100 + n) for n in range(100)]
+    texts += [*map(text_of, scraps), text_of(*scraps), text_of(*scraps[::-1])]
+    docs = documents(spark, enumerate(texts))
+    monkeypatch.setattr(contexts, "PART_WEIGHT", 500)
+    at_once = tuples(repeated_passages(docs, shelf_bytes=50_000), *SPANS)
+    assert {(row[0], row[3]) for row in at_once} == {(40 + n, n) for n in range(40)}
+
+    monkeypatch.setattr(shelves, "SINGLE_PASS_BYTES", 1)
+    pairs = watch(anchors, "pair_passes", "sum(length(pairs))")
+    tiles = watch(contexts, "tile_passes", "count(*)")
+    assert tuples(repeated_passages(docs, shelf_bytes=50_000), *SPANS) == at_once
+    assert 0 < max(pairs) < 0.6 * sum(pairs) and 0 < max(tiles) < 0.3 * sum(tiles)
+
+
+def test_the_working_tables_are_removed_and_no_others(spark):
+    scratch, text = Path(spark.conf.get("spark.checkpoint.dir")), text_of(prose(80, 1))
+    docs = documents(spark, [(1, text), (2, text)])
+    before = set(scratch.iterdir())
+    found = repeated_passages(docs)
+    after = set(scratch.iterdir())
+    left = {path.name.rpartition("-")[0] for path in after - before}
+    assert before <= after and left == {"repeated-ids", "matches", "passages"}
+    assert tuples(found, *SPANS) == [(2, 0, 80, 1, 0, 0)]
+
+
 def test_short_passages_are_found_wherever_the_allowed_edits_fall(spark):
     rng = random.Random(0)
     cases = [(50, range(2, 50, 5)), (50, range(20, 30)), (60, range(2, 14)), (99, range(4, 99, 5))]
