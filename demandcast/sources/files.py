@@ -16,8 +16,8 @@ from demandcast.sources.schemas import Schema, require_names, to_ddl
 
 FILE_FORMATS = ("csv", "json", "parquet")
 
-# CSV with line breaks inside values cannot be split, so a file is what one task reads.
-ROWS_PER_CSV_FILE = 1_000_000
+# Neither gzip nor CSV with line breaks inside values can be split, so one task reads such a file.
+ROWS_PER_UNSPLIT_FILE = 1_000_000
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _CSV_DIALECT = {
@@ -31,11 +31,17 @@ _WRITE_OPTIONS = {
     "csv": {
         **_CSV_DIALECT,
         "timestampNTZFormat": _MICROSECONDS,
-        "maxRecordsPerFile": ROWS_PER_CSV_FILE,
+        "maxRecordsPerFile": ROWS_PER_UNSPLIT_FILE,
     },
     "json": {"timestampNTZFormat": _MICROSECONDS, "ignoreNullFields": "false"},
     "parquet": {},
 }
+_GZIP = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": ROWS_PER_UNSPLIT_FILE,
+}
+_COMPRESSION = {"csv": _GZIP, "json": _GZIP, "parquet": {"compression": "zstd"}}
 
 
 def _check_format(file_format: str) -> None:
@@ -43,10 +49,15 @@ def _check_format(file_format: str) -> None:
         raise ValueError(f"file format {file_format!r} is not one of {', '.join(FILE_FORMATS)}")
 
 
-def write_feed(df: DataFrame, file_format: str, path: str) -> None:
-    """Export a table to a new folder. In CSV, null is an empty field and empty text is ``""``."""
+def write_feed(df: DataFrame, file_format: str, path: str, compressed: bool = False) -> None:
+    """Export a table to a new folder. In CSV, null is an empty field and empty text is ``""``.
+
+    Plain text takes many times the room of the table. A ``compressed`` export has gzip files, or
+    Parquet with zstd, which ``read_feed`` reads just the same.
+    """
     _check_format(file_format)
-    df.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+    options = _WRITE_OPTIONS[file_format] | (_COMPRESSION[file_format] if compressed else {})
+    df.write.format(file_format).options(**options).save(path)
 
 
 def read_feed(

@@ -29,6 +29,18 @@ def test_exports_come_back_exactly(spark, tmp_path, file_format):
     assert_same_rows(read_feed(spark, file_format, str(tmp_path / "export"), SCHEMA), table)
 
 
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_compressed_exports_are_small_exact_and_checked(spark, tmp_path, file_format):
+    moment, folder = datetime(2023, 3, 12, 2, 30, 0, 1), tmp_path / "export"
+    rows = [(text, n, moment, text) for n, text in enumerate(AWKWARD_TEXT)]
+    table = frame(spark, to_ddl(SCHEMA), [*rows, (None, None, None, None)]).coalesce(1)
+    write_feed(table, file_format, str(folder), compressed=True)
+    assert sum(file.stat().st_size for file in folder.glob("part-*")) < 10_000
+    assert_same_rows(read_feed(spark, file_format, str(folder), SCHEMA), table)
+    with pytest.raises(SchemaError, match="ward is missing"):
+        read_feed(spark, file_format, str(folder), SCHEMA | {"ward": "string"})
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_an_export_without_a_required_column_is_refused(spark, tmp_path, file_format):
     write_feed(frame(spark, "id bigint, note string", [(1, "x")]), file_format, str(tmp_path / "e"))
