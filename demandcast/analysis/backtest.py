@@ -20,9 +20,13 @@ from demandcast.operators.model import fit_series
 from demandcast.operators.ranking import order_statistics
 from demandcast.operators.timeline import apply_uplift, base_path
 from demandcast.operators.years import bits_from, blank_months, years_in_order
+from demandcast.sources.filesystem import source_bytes
 
 PAST_RUNS = range(1, 9)
 
+# A task replays about so many bytes of stored history, counted once for each run.
+REPLAYED_BYTES_PER_TASK = 16 * 1024**2
+
 
 def possible_runs(years: DataFrame, config: ForecastConfig) -> list[int]:
     """The ``years_back`` of all past runs that lie in or next to a year of the history."""
@@ -53,6 +57,21 @@ def _run_table(config: ForecastConfig, years_back: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(rows)})")
 
 
+def deal_series(years: DataFrame, keys: Sequence[str], n_runs: int) -> DataFrame:
+    """Bring each series together, in as many tasks as ``n_runs`` copies of the history need.
+
+    Spark would size the tasks by what they read, and not see that they sort it once for each run.
+    """
+    spark, n_bytes = years.sparkSession, source_bytes(years)
+    if n_bytes is None:
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        n_tasks = 1 + n_bytes * n_runs // REPLAYED_BYTES_PER_TASK
+    if n_tasks == 1:
+        return years.repartition(*keys)
+    return years.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def replay_models(
     years: DataFrame,
     keys: Sequence[str],
@@ -64,7 +83,7 @@ def replay_models(
 
     A row is a series' model with the ``years_back`` and ``run_date`` of its run.
     """
-    by_series = years.repartition(*keys)
+    by_series = deal_series(years, keys, len(years_back))
     runs = _run_table(config, years_back)
     repeated = by_series.select("*", F.inline(runs)).filter("cal_year <= year(run_date)")
     return fit_series(
@@ -76,10 +95,15 @@ def replay_models(
     )
 
 
-def with_observed(models: DataFrame, years: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``observed``, the series' whole history as a map from year to cells, to score against."""
+def with_observed(
+    models: DataFrame, years: DataFrame, keys: Sequence[str], n_runs: int
+) -> DataFrame:
+    """Add ``observed``, the series' whole history as a map from year to cells, to score against.
+
+    The history is dealt like the models of ``n_runs``, so these stay where they are.
+    """
     history = F.map_from_entries(years_in_order()).alias("observed")
-    return models.join(years.repartition(*keys).groupBy(*keys).agg(history), list(keys))
+    return models.join(deal_series(years, keys, n_runs).groupBy(*keys).agg(history), list(keys))
 
 
 def observed_actual() -> Column:
@@ -111,7 +135,8 @@ def replay(
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """The monthly forecasts of several runs, each beside the ``actual`` that followed, if any."""
-    models = with_observed(replay_models(years, keys, config, years_back, extra), years, keys)
+    models = replay_models(years, keys, config, years_back, extra)
+    models = with_observed(models, years, keys, len(years_back))
     return project_runs(models, config, years_back).withColumn("actual", observed_actual())
 
 

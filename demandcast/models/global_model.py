@@ -62,10 +62,11 @@ def demand_examples(years: DataFrame, keys: Sequence[str], config: ForecastConfi
     seen yet, its overall mean. A series' first months, for which ``has_past`` is false, have their
     own mean as baseline and no signals.
     """
-    replayed = _replayed_examples(years, keys, config).filter(F.isnotnull("actual"))
+    runs = backtest.possible_runs(years, config) or [1]
+    replayed = _replayed_examples(years, keys, config, runs).filter(F.isnotnull("actual"))
     months_ago = months_apart("month_start", F.lit(config.run_month))
     first = (
-        monthly_rows(years, keys)
+        monthly_rows(backtest.deal_series(years, keys, len(runs)), keys)
         .withColumn("years_back", F.ceil(months_ago / 12).cast("int"))
         .withColumn("earliest", F.max("years_back").over(Window.partitionBy(*keys)))
         .filter("years_back = earliest")
@@ -75,8 +76,9 @@ def demand_examples(years: DataFrame, keys: Sequence[str], config: ForecastConfi
     return replayed.union(first.select(*replayed.columns))
 
 
-def _replayed_examples(years: DataFrame, keys: Sequence[str], config: ForecastConfig) -> DataFrame:
-    years_back = backtest.possible_runs(years, config) or [1]
+def _replayed_examples(
+    years: DataFrame, keys: Sequence[str], config: ForecastConfig, years_back: Sequence[int]
+) -> DataFrame:
     extra = [
         month_counts(),
         (F.sum("amount") / F.sum("n_months")).alias("overall_mean"),
@@ -86,7 +88,7 @@ def _replayed_examples(years: DataFrame, keys: Sequence[str], config: ForecastCo
     months_ago = "pmod(month(run_date) - 1 - {moy}, 12)"
     last_quarter = cellwise(f"if({months_ago} < 3, {{cell}}, NULL)", "last_year")
     models = backtest.replay_models(years, keys, config, years_back, extra)
-    series = backtest.with_observed(models, years, keys).withColumns(
+    series = backtest.with_observed(models, years, keys, len(years_back)).withColumns(
         {
             "level": _typical_level(F.col("last_year")),
             "earlier_level": _typical_level(F.col("year_before")),

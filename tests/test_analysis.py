@@ -17,7 +17,8 @@ from demandcast.analysis import (
 )
 from demandcast.operators.outages import exclude_outages
 from demandcast.operators.years import annualise, monthly_rows
-from tests.support import counts_of, frame, year_of
+from demandcast.session import materialise
+from tests.support import assert_same_rows, counts_of, frame, year_of
 
 CONFIG = ForecastConfig(date(2024, 10, 15), MonthSpan.starting(date(2025, 4, 1)), (2020,))
 
@@ -79,6 +80,27 @@ def test_a_replayed_run_knows_nothing_of_its_future(spark):
     assert (row.forecast, row.actual) == (10, 7)
 
 
+def test_a_replay_takes_more_tasks_for_more_series_and_more_runs(spark, monkeypatch):
+    def stored_years(n_series: int):
+        month = "add_months(DATE '2016-01-01', id % 96) AS month_start"
+        columns = "id DIV 96 AS name", month, "pmod(xxhash64(id), 1000) AS actual"
+        counts = spark.range(96 * n_series).selectExpr(*columns)
+        return materialise(annualise(counts, ["name"]).coalesce(1), "history")
+
+    def replayed(years, n_runs: int):
+        return materialise(backtest.replay(years, ["name"], CONFIG, range(1, n_runs + 1)), "replay")
+
+    few, many = stored_years(100), stored_years(300)
+    expected = replayed(few, 2)
+    per_task = 20_000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(backtest, "REPLAYED_BYTES_PER_TASK", per_task, raising=False)
+    replays = replayed(few, 2), replayed(many, 2), replayed(few, 6)
+    # Each task that has rows writes one file.
+    n_tasks, *larger = (len(replay.inputFiles()) for replay in replays)
+    assert min(larger) > n_tasks
+    assert_same_rows(replays[0], expected)
+
+
 @pytest.mark.parametrize(
     ("run_date", "gaps"),
     [
