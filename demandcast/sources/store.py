@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from demandcast.session import concurrently
 from demandcast.sources.filesystem import FileSystem
+from demandcast.sources.write_tasks import deal_for_writing
 
 PARTITION = "stored_under"
 # Jobs that keep appending compact a partition when it has more folders than this.
@@ -49,12 +50,14 @@ def labelled(df: DataFrame, value: Column) -> DataFrame:
     return df.withColumn(PARTITION, partition_label(value))
 
 
-def partitioned(df: DataFrame, value: Column) -> DataFrame:
+def partitioned(df: DataFrame, value: Column, among: DataFrame | None = None) -> DataFrame:
     """``labelled``, for rows that do not lie together by ``value`` yet.
 
-    Rebalancing gives small partitions one file each and spreads large ones over many tasks.
+    Small partitions get one file each and large ones are spread over many tasks. To that end a
+    large ``df`` is measured at once, or the rows from ``among`` which it was picked, if given.
     """
-    return labelled(df, value).hint("rebalance", PARTITION)
+    measured = None if among is None else labelled(among, value)
+    return deal_for_writing(labelled(df, value), PARTITION, measured)
 
 
 def partitions_of(df: DataFrame, value: Column) -> list[str]:

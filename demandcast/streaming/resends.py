@@ -13,8 +13,8 @@ DELIVERIES_TABLE = "first_deliveries"
 DELIVERY_COLUMNS = ("attendance_id", "arrival_date", "dept_type", "ambulance_ts")
 
 
-def by_arrival_month(rows: DataFrame) -> DataFrame:
-    return partitioned(rows, F.trunc("arrival_date", "month"))
+def by_arrival_month(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    return partitioned(rows, F.trunc("arrival_date", "month"), among)
 
 
 def stored_on_same_days(tables: Transaction, table: str, batch: DataFrame) -> DataFrame:
@@ -35,13 +35,12 @@ def append_unseen(tables: Transaction, rows: DataFrame, table: str) -> None:
 
     The table is its own memory, in which a copy can only be on its original's ``arrival_date``.
     """
-    if not tables.has_table(table):
-        tables.append(table, by_arrival_month(rows.distinct()))
-        return
     with cached(rows.distinct()) as arrivals:
-        seen = stored_on_same_days(tables, table, arrivals)
-        unseen = join_null_safe(arrivals, seen, arrivals.columns, "left_anti")
-        tables.append(table, by_arrival_month(unseen))
+        unseen = arrivals
+        if tables.has_table(table):
+            seen = stored_on_same_days(tables, table, arrivals)
+            unseen = join_null_safe(arrivals, seen, arrivals.columns, "left_anti")
+        tables.append(table, by_arrival_month(unseen, among=arrivals))
 
 
 def drop_resends(tables: Transaction, attendances: DataFrame) -> None:
